@@ -1,0 +1,140 @@
+"""How many rows each cleaning step leaves, without writing any of the jobs' wide stage tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from bondsieve.functions.frames import derive, summarise, union_all
+from bondsieve.functions.trades import is_regular
+from bondsieve.operators import academic, academic_post, academic_pre, enhanced_post, enhanced_pre
+from bondsieve.operators.interdealer import drop_mirrored_buys, drop_mirrored_sells
+from bondsieve.operators.parties import IS_WASH
+from bondsieve.operators.prices import DEFAULT_CUTOFF, SIZED_TICK, filter_prices
+from bondsieve.schemas import ENHANCED
+from bondsieve.storage.scratch import materialize
+
+
+def academic_funnel(
+    pre_reports: DataFrame,
+    post_reports: DataFrame,
+    holidays: DataFrame,
+    cutoff: float = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """`stage` and `row_count` for the thirteen stages of the academic job."""
+    pre_trades = academic_pre.trades(pre_reports)
+    reversals = materialize(academic_pre.reversals(pre_reports, post_reports))
+    taken_back = materialize(
+        academic_pre.reversed_trades(academic_pre.occurrences(pre_trades, reversals.frame))
+    )
+    both_eras = academic.merge_eras(
+        derive(academic_pre.drop_reversed(pre_trades, taken_back.lookup), is_pre="true"),
+        academic_post.clean(post_reports),
+    )
+    merged = materialize(
+        both_eras.selectExpr(*academic.DEAL_COLUMNS, "lckd_in_fl", "is_pre"),
+        post_clean="count_if(is_pre IS NULL)",
+        pre_clean="count_if(is_pre)",
+        no_wash=f"count_if(NOT {IS_WASH})",
+    )
+    transactions = academic.to_transactions(merged.frame)
+    deduped = drop_mirrored_sells(transactions)
+    filtered = filter_prices(academic.with_real_dates(deduped), holidays, cutoff)
+    return union_all(
+        [
+            _counts(post_reports, post_raw="count(*)"),
+            _counts(
+                pre_reports,
+                pre_raw="count(*)",
+                pre_trades=f"count_if({academic_pre.IS_TRADE})",
+                reversals=reversals.rows,
+                reversed=taken_back.rows,
+            ),
+            _counts(transactions, **merged.figures, merged=merged.rows, transactions="count(*)"),
+            _counts(
+                deduped,
+                deduped="count(*)",
+                after_price_reversal=filtered.figures["after_price_reversal"],
+                after_median=filtered.figures["after_median"],
+            ),
+        ]
+    )
+
+
+def enhanced_funnel(
+    reports: DataFrame, holidays: DataFrame, cutoff: float = DEFAULT_CUTOFF
+) -> DataFrame:
+    """`stage` and `row_count` for the twelve stages of the enhanced job."""
+    corrected = materialize(enhanced_pre.corrected(reports))
+    pre_trades = enhanced_pre.drop_reversed(
+        corrected.frame, enhanced_pre.reversed_candidates(corrected.frame)
+    )
+    deciding = [*SIZED_TICK, "rpt_side_cd", "cntra_mp_id", f"{is_regular(ENHANCED)} AS is_regular"]
+    merged = materialize(
+        enhanced_post.clean(reports)
+        .selectExpr(*deciding, "false AS is_pre")
+        .union(pre_trades.selectExpr(*deciding, "true")),
+        post_clean="count_if(NOT is_pre)",
+        pre_clean="count_if(is_pre)",
+    )
+    transactions = materialize(drop_mirrored_buys(merged.frame))
+    filtered = filter_prices(transactions.frame, holidays, cutoff)
+    return union_all(
+        [
+            _counts(
+                reports,
+                raw="count(*)",
+                post_trades=f"count_if({enhanced_post.IS_TRADE})",
+                pre_trades=f"count_if({enhanced_pre.IS_TRADE})",
+            ),
+            _counts(
+                enhanced_pre.uncancelled(reports),
+                pre_uncancelled="count(*)",
+                pre_corrected=corrected.rows,
+                **merged.figures,
+                merged=merged.rows,
+                transactions=transactions.rows,
+            ),
+            _counts(
+                filtered.trades,
+                after_price_reversal=filtered.figures["after_price_reversal"],
+                after_median=filtered.figures["after_median"],
+                priced="count_if(is_regular)",
+            ),
+        ]
+    )
+
+
+def reversal_match_rates(
+    pre_reports: DataFrame, post_reports: DataFrame, enhanced_reports: DataFrame
+) -> DataFrame:
+    """Per feed: pre-era reversals and their matches. One reversal can match several trades."""
+    numbered = academic_pre.occurrences(
+        academic_pre.trades(pre_reports), academic_pre.reversals(pre_reports, post_reports)
+    )
+    corrected = materialize(enhanced_pre.corrected(enhanced_reports)).frame
+    tallies = union_all(
+        frame.selectExpr(f"'{feed}' AS feed", f"{reversals} AS reversals", f"{matched} AS matched")
+        for feed, frame, reversals, matched in [
+            ("academic", numbered.reversals, 1, 0),
+            ("academic", academic_pre.reversed_trades(numbered), 0, 1),
+            ("enhanced", corrected.filter(enhanced_pre.IS_REVERSAL), 1, 0),
+            ("enhanced", enhanced_pre.reversed_candidates(corrected), 0, "reversals"),
+        ]
+    )
+    sums = {
+        f"{feed}_{figure}": f"coalesce(sum(IF(feed = '{feed}', {figure}, 0)), 0)"
+        for feed in ("academic", "enhanced")
+        for figure in ("reversals", "matched")
+    }
+    feeds = summarise(tallies, [], **sums).selectExpr(
+        """stack(2, 'academic', academic_reversals, academic_matched,
+                    'enhanced', enhanced_reversals, enhanced_matched)
+           AS (feed, reversals, matched)"""
+    )
+    return derive(feeds, match_rate="try_divide(matched, reversals)")
+
+
+def _counts(frame: DataFrame, /, **stages: str | int) -> DataFrame:
+    """A row per stage, whose count is an aggregate of `frame` or was taken on an earlier pass."""
+    totals = summarise(frame, [], **{stage: f"BIGINT({count})" for stage, count in stages.items()})
+    return totals.unpivot([], list(stages), "stage", "row_count")

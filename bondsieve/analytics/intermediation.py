@@ -55,7 +55,9 @@ def _purchases(deduped: DataFrame) -> DataFrame:
            AS (dealer, sells, other)""",
     )
     legs = materialize(both_ends.filter(is_dealer("dealer")))
-    in_time = Ordering(["dealer", *_LOT], ["dt", "tm", "sells", "other", "price"]).measured(legs)
-    linked = with_neighbours(legs.frame, in_time, "IF(sells, node, NULL)", {"target": 1})
+    in_time = Ordering(["dealer", *_LOT], ["dt", "tm", "sells", "other", "price"])
+    linked = with_neighbours(
+        legs.frame, in_time.measured(legs.frame, legs.rows), "IF(sells, node, NULL)", {"target": 1}
+    )
     wanted = linked.filter("NOT sells AND (other = 'C' OR target IS NOT NULL)")
     return materialize(wanted.selectExpr(*_LOT, "node", "target")).frame

@@ -77,5 +77,6 @@ def trade_costs(trades: DataFrame, fewest_switches: int = FEWEST_SWITCHES) -> Da
 def _with_previous(trades: DataFrame, detail: str) -> DataFrame:
     """Ticks with `detail`, and as `previous` the price and detail of the day's trade before."""
     ticks = materialize(trades.selectExpr(*TICK, detail))
-    in_day = Ordering(BOND_DAY, ["trd_exctn_tm", "rptd_pr", detail]).measured(ticks)
+    order = ["trd_exctn_tm", "rptd_pr", detail]
+    in_day = Ordering(BOND_DAY, order).measured(ticks.frame, ticks.rows)
     return with_neighbours(ticks.frame, in_day, f"struct(rptd_pr, {detail})", {"previous": -1})

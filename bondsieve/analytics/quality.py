@@ -84,7 +84,7 @@ def delay_profile(pre_reports: DataFrame, post_reports: DataFrame) -> DataFrame:
     )
     return weighted_medians(
         delays.frame,
-        Ordering(keys, ["delay"]).measured(delays),
+        Ordering(keys, ["delay"]).measured(delays.frame, delays.rows),
         {"median_delay": "timed"},
         reports="sum(reports)",
         timed="sum(timed)",

@@ -44,6 +44,7 @@ def with_recent_prices(trades: DataFrame) -> DataFrame:
     """The distinct ticks with a time and a positive price, and the bond's five prices before.
 
     Trades of the same second are averaged into one price, and never count as before each other.
+    A day thus has no more prices than it has clock times, and needs no further split.
     """
     ticks = trades.filter("trd_exctn_tm IS NOT NULL AND rptd_pr > 0").selectExpr(*TICK).distinct()
     moments = summarise(ticks, _MOMENT, price="avg(rptd_pr)")

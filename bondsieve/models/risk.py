@@ -6,8 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -62,14 +61,12 @@ class RiskModel:
             maxIter=30,
             tol=1e-5,
         )
-        hasher = FeatureHasher(
-            inputCols=list(self.features), outputCol="features", numFeatures=self.weights
-        )
-        Pipeline(stages=[hasher, regression]).fit(training.frame).save(f"{model_dir}/model")
+        regression.fit(self._hashed(training.frame)).save(f"{model_dir}/model")
 
     def score(self, cases: DataFrame, model_dir: str) -> DataFrame:
         """Add `risk` from the saved model."""
-        predicted = PipelineModel.load(f"{model_dir}/model").transform(self._featured(cases))
+        model = LogisticRegressionModel.load(f"{model_dir}/model")
+        predicted = model.transform(self._hashed(self._featured(cases)))
         return predicted.select(*cases.columns, vector_to_array("probability")[1].alias("risk"))
 
     def evaluate(self, cases: DataFrame, is_training: str, model_dir: str) -> Evaluation:
@@ -88,6 +85,12 @@ class RiskModel:
             cases, **{name: f"coalesce(STRING({sql}), '?')" for name, sql in self.features.items()}
         )
 
+    def _hashed(self, featured: DataFrame) -> DataFrame:
+        hasher = FeatureHasher(
+            inputCols=list(self.features), outputCol="features", numFeatures=self.weights
+        )
+        return hasher.transform(featured)
+
 
 def assess(scored: DataFrame, label: str) -> dict[str, float | None]:
     """Number of cases, share of true labels, mean risk and area under the ROC curve.

@@ -17,15 +17,16 @@ from bondsieve.schemas import BOND_DAY
 FIRST_DAY = date(1970, 1, 1)
 LAST_DAY = date(2030, 12, 31)
 
-WINDOW_REACH = 4
-"""Trading days on each side of the centre of a nine-day window."""
+NINE_DAY_FRAME = "ORDER BY position RANGE BETWEEN 8 PRECEDING AND 8 FOLLOWING"
+"""A window frame that reaches four trading days to either side; `position` counts their halves."""
 
 MONTH_START = "trunc(trd_exctn_dt, 'month') AS month_start"
 
 IN_MONTH = "OVER (PARTITION BY trunc(cal_dt, 'month'))"
 """The window of a calendar row's month."""
 
-_MARGIN_DAYS = 31
+# A month, and two more days for each holiday, which is longer than any closure can last.
+_MARGIN_DAYS = "INT(31 + 2 * count(holiday_dt))"
 _CLOSED_DAYS = "collect_set(holiday_dt)"
 
 
@@ -40,13 +41,13 @@ def trading_calendar(
 
 
 def calendar_around(trades: DataFrame, holidays: DataFrame) -> DataFrame:
-    """A calendar that reaches a month of open days beyond every execution date and holiday.
+    """A calendar that reaches a month of open days beyond the first and last execution date.
 
     Besides the columns of `trading_calendar` it has `window_start` and `window_end`, the fourth
     trading day strictly before and after the date, and `position`. That counts half trading days:
     it is even on trading days and odd on the closed days between them.
     """
-    dates = holidays.selectExpr("holiday_dt", "holiday_dt AS cal_dt").union(
+    dates = holidays.selectExpr("holiday_dt", "DATE(NULL) AS cal_dt").union(
         trades.selectExpr("DATE(NULL)", "trd_exctn_dt")
     )
     span = summarise(
@@ -57,7 +58,7 @@ def calendar_around(trades: DataFrame, holidays: DataFrame) -> DataFrame:
         closed=_CLOSED_DAYS,
     )
     days = _calendar(span).selectExpr("*", "2 * idx + INT(NOT is_trading) AS position")
-    nearby = f"OVER (PARTITION BY first {nine_day_frame()})"
+    nearby = f"OVER (PARTITION BY first {NINE_DAY_FRAME})"
     return days.selectExpr(
         "* EXCEPT (first)",
         f"min(IF(is_trading, cal_dt, NULL)) {nearby} AS window_start",
@@ -65,12 +66,6 @@ def calendar_around(trades: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def nine_day_frame() -> str:
-    """SQL for a window frame over `position` that covers each row's nine-day window."""
-    reach = 2 * WINDOW_REACH
-    return f"ORDER BY position RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
-
-
 def with_calendar(
     rows: DataFrame, calendar: DataFrame, *columns: str, on: str = "trd_exctn_dt"
 ) -> DataFrame:

@@ -50,9 +50,9 @@ def uncancelled(reports: DataFrame) -> DataFrame:
     return without_match(trades(reports), cancels(reports), CANCEL_KEY)
 
 
-def corrected(reports: DataFrame) -> DataFrame:
+def corrected(reports: DataFrame, only_matched: bool = False) -> DataFrame:
     """The distinct uncancelled trades, each corrected one replaced by its last correction."""
-    return apply_corrections(uncancelled(reports), corrections(reports))
+    return apply_corrections(uncancelled(reports), corrections(reports), only_matched)
 
 
 def reversed_candidates(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Exact medians per bond-day and per centred window of nine trading days.
 
-Trades are first counted by bond, day and price, so the ninefold overlap of the windows multiplies
-distinct prices rather than trades. The middle is then read off a sorted running count, which
-spills to disk where Spark's own `median` would hold every value of a group in memory.
+Trades are first counted by bond, day and price. These *price levels* are shuffled once, to the one
+or two stretches of 32 days whose windows they fall in, and only there copied into each window. So
+the ninefold overlap multiplies distinct prices rather than trades, and never crosses the network.
+The middle is then read off a sorted running count, which spills to disk where Spark's own `median`
+would hold every value of a group in memory.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise
-from bondsieve.operators.calendar import bond_day_windows
+from bondsieve.operators.calendar import calendar_around, with_calendar
 from bondsieve.operators.joins import join_on
 from bondsieve.operators.ordering import Ordering, crowded_groups, with_running_totals
 from bondsieve.schemas import BOND_DAY
@@ -24,6 +26,8 @@ SUMMARY_POINTS = 128
 """Quantiles that stand for a busy day. They move a price's rank by at most 1/256 of the day."""
 
 _SKETCH_ACCURACY = 2000
+_STRETCH_DAYS = 32
+_STRETCH = ("cusip_id", "stretch")
 
 
 def weighted_medians(
@@ -54,26 +58,24 @@ def level_medians(levels: Materialized, holidays: DataFrame, counts: Sequence[st
 
     For a column `n` the result has `n_day_median`, `n_window_median` and the window's sum `n`.
     """
-    window_days = bond_day_windows(levels.frame, holidays).selectExpr(
-        "cusip_id",
-        "trd_exctn_dt AS centre",
-        "explode(sequence(window_start, window_end)) AS trd_exctn_dt",
+    calendar = calendar_around(levels.frame, holidays)
+    first, last = _stretch_of("window_start"), _stretch_of("window_end")
+    spread = derive(
+        with_calendar(levels.frame, calendar, "window_start", "window_end"),
+        stretch=f"explode(sequence({first}, {last}))",
     )
-    in_windows = derive(
-        join_on(levels.frame, window_days, BOND_DAY),
-        **{f"{count}_today": f"IF(trd_exctn_dt = centre, {count}, 0)" for count in counts},
-    ).drop("trd_exctn_dt")
-
-    crowded = crowded_groups(levels, BOND_DAY)
-    if crowded is not None:
-        around = join_on(window_days, crowded, BOND_DAY, "semi").select("cusip_id", "centre")
-        crowded = materialize(around.distinct()).lookup
-    medians = {f"{count}_day_median": f"{count}_today" for count in counts}
-    medians |= {f"{count}_window_median": count for count in counts}
-    by_price = Ordering(["cusip_id", "centre"], ["rptd_pr"], crowded=crowded)
-    sums = {count: f"sum({count})" for count in counts}
-    return weighted_medians(in_windows, by_price, medians, **sums).withColumnRenamed(
-        "centre", "trd_exctn_dt"
+    own_day = f"IF({_stretch_of('trd_exctn_dt')} = stretch, trd_exctn_dt, NULL)"
+    traded_days = f"collect_set({own_day}) OVER (PARTITION BY {', '.join(_STRETCH)})"
+    crowded = crowded_groups(spread, _STRETCH, at_most=levels.rows)
+    if crowded is None:
+        return _window_medians(derive(spread, centres=traded_days), counts)
+
+    calm = derive(join_on(spread, crowded, _STRETCH, "anti"), centres=traded_days)
+    hot = join_on(spread, crowded, _STRETCH, "semi")
+    hot_days = materialize(summarise(hot, _STRETCH, centres=f"collect_set({own_day})")).lookup
+    hot_windows = hot_days.selectExpr(*_STRETCH, "explode(centres) AS centre")
+    return _window_medians(calm, counts).union(
+        _window_medians(join_on(hot, hot_days, _STRETCH), counts, hot_windows)
     )
 
 
@@ -108,6 +110,32 @@ def approximate_window_medians(trades: DataFrame, holidays: DataFrame) -> DataFr
     return _named_medians(levels, holidays).selectExpr(*BOND_DAY, "window_trades", "median_9")
 
 
+def _stretch_of(date: str) -> str:
+    return f"unix_date({date}) DIV {_STRETCH_DAYS}"
+
+
+def _window_medians(
+    spread: DataFrame, counts: Sequence[str], crowded: DataFrame | None = None
+) -> DataFrame:
+    """Copy each level into the windows around its stretch's `centres`, and take the medians.
+
+    Windows are symmetric: a day lies in a centre's window just if the centre lies in the day's.
+    """
+    today = (f"IF(trd_exctn_dt = centre, {count}, 0) AS {count}_today" for count in counts)
+    in_windows = (
+        derive(spread, centre="explode_outer(centres)")
+        .filter("centre BETWEEN window_start AND window_end")
+        .selectExpr(*_STRETCH, "centre", "rptd_pr", *counts, *today)
+    )
+    medians = {f"{count}_day_median": f"{count}_today" for count in counts}
+    medians |= {f"{count}_window_median": count for count in counts}
+    by_price = Ordering([*_STRETCH, "centre"], ["rptd_pr"], crowded=crowded)
+    sums = {count: f"sum({count})" for count in counts}
+    return weighted_medians(in_windows, by_price, medians, **sums).selectExpr(
+        "cusip_id", "centre AS trd_exctn_dt", *medians, *counts
+    )
+
+
 def _named_medians(levels: DataFrame, holidays: DataFrame) -> DataFrame:
     return level_medians(materialize(levels), holidays, ["prices"]).selectExpr(
         *BOND_DAY,

@@ -2,7 +2,7 @@
 
 A plain window sorts a whole sequence in one task, and one bond, one dealer or one endlessly
 repeated report can hold a third of a table. Here a sequence is cut into consecutive *blocks*,
-usually its days. Windows run inside the blocks, and a second step over a row or two per block
+such as its months. Windows run inside the blocks, and a second step over a row or two per block
 joins them up. A block that is still too large for a task is *crowded*, and is cut further by range
 partitioning. The results are exactly those of the plain window.
 """
@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondsieve.functions.frames import derive, quoted, summarise
 from bondsieve.operators.joins import join_on
-from bondsieve.storage.scratch import Materialized, materialize
+from bondsieve.storage.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.bondsieve.maxGroupRows"
 DEFAULT_GROUP_ROWS = 250_000
@@ -44,23 +44,22 @@ class Ordering:
     def block_keys(self) -> list[str]:
         return [*self.keys, *self.blocks]
 
-    def measured(self, rows: DataFrame | Materialized) -> Ordering:
-        """This ordering with the crowded blocks of `rows` filled in."""
-        return replace(self, crowded=crowded_groups(rows, self.block_keys))
+    def measured(self, rows: DataFrame, at_most: int | None = None) -> Ordering:
+        """This ordering with the crowded blocks of `rows` filled in; see `crowded_groups`."""
+        return replace(self, crowded=crowded_groups(rows, self.block_keys, at_most))
 
 
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given to sort."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+def crowded_groups(
+    rows: DataFrame, keys: Sequence[str], at_most: int | None = None
+) -> DataFrame | None:
+    """The values of `keys` with too many rows for one task, or None if there are none.
 
-
-def crowded_groups(rows: DataFrame | Materialized, keys: Sequence[str]) -> DataFrame | None:
-    """The values of `keys` with too many rows for one task, or None. Runs a counting job."""
-    frame = rows.frame if isinstance(rows, Materialized) else rows
-    limit = group_limit(frame.sparkSession)
-    if isinstance(rows, Materialized) and rows.rows <= limit:
+    This runs a counting job, unless a known bound `at_most` on the size of a group settles it.
+    """
+    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    if at_most is not None and at_most <= limit:
         return None
-    sizes = summarise(frame, keys, _size="count(*)")
+    sizes = summarise(rows, keys, _size="count(*)")
     crowded = materialize(sizes.filter(f"_size > {limit}").drop("_size"))
     return crowded.lookup if crowded.rows else None
 
@@ -98,7 +97,8 @@ def with_row_numbers(rows: DataFrame, ordering: Ordering, name: str) -> DataFram
 def number_occurrences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `seq`, which is n on the n-th row with equal `keys`. Computes `rows` once."""
     saved = materialize(rows)
-    return with_row_numbers(saved.frame, Ordering(keys, order).measured(saved), "seq")
+    ordering = Ordering(keys, order).measured(saved.frame, saved.rows)
+    return with_row_numbers(saved.frame, ordering, "seq")
 
 
 def _spread(

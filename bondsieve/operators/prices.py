@@ -18,6 +18,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise, union_all
+from bondsieve.operators.calendar import MONTH_START
 from bondsieve.operators.joins import join_on, with_match
 from bondsieve.operators.medians import PRICE_LEVEL, bond_day_medians, level_medians
 from bondsieve.operators.ordering import Ordering, with_neighbours, with_row_numbers
@@ -66,24 +67,19 @@ def is_near(medians: Sequence[str], cutoff: float) -> str:
     return f"coalesce({' AND '.join(tests)}, false)"
 
 
-def trade_order(ticks: DataFrame) -> Ordering:
-    """Each bond's trades by date, time and price, then by any other column that `ticks` has."""
-    others = [column for column in ticks.columns if column not in TICK]
-    order = ["trd_exctn_tm", "rptd_pr", *others]
-    return Ordering(["cusip_id"], order, blocks=["trd_exctn_dt"]).measured(ticks)
+def with_adjacent_prices(ticks: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Add `price_before` and `price_after`, from the bond's neighbouring trades on any day.
 
-
-def with_adjacent_prices(ticks: DataFrame, ordering: Ordering | None = None) -> DataFrame:
-    """Add `price_before` and `price_after`, from the bond's neighbouring trades on any day."""
+    `at_most` is a bound on the number of ticks, if one is known.
+    """
     offsets = {"price_before": -1, "price_after": 1}
-    return with_neighbours(ticks, ordering or trade_order(ticks), "rptd_pr", offsets)
+    return with_neighbours(*_in_trade_order(ticks, at_most), "rptd_pr", offsets).drop("month_start")
 
 
 def price_changes(trades: DataFrame) -> DataFrame:
     """Number each bond's trades and give each its return and the returns before and after it."""
-    ticks = trades.selectExpr(*TICK)
     numbered = derive(
-        with_row_numbers(ticks, trade_order(ticks), "trade_no"),
+        with_row_numbers(*_in_trade_order(trades.selectExpr(*TICK)), "trade_no"),
         stretch=f"trade_no DIV {_TRADES_PER_STRETCH}",
     )
     by_number = Ordering(["cusip_id"], ["trade_no"], blocks=["stretch"])
@@ -143,11 +139,10 @@ def spikes_until_none(trades: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> Data
     Bad prices can hide each other, so dropping one may expose the next. Each further pass looks
     only at the bonds that lost a trade in the one before.
     """
-    ticks = trades.selectExpr(*SIZED_TICK)
-    ordering = trade_order(ticks)
+    ticks, at_most = trades.selectExpr(*SIZED_TICK), None
     dropped = []
     for number in count(1):
-        adjacent = with_adjacent_prices(ticks, ordering)
+        adjacent = with_adjacent_prices(ticks, at_most)
         tested = materialize(
             adjacent.selectExpr(*SIZED_TICK, f"{is_spike(cutoff)} AS spike"),
             spikes="count_if(spike)",
@@ -157,6 +152,7 @@ def spikes_until_none(trades: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> Data
         if not tested.figures["spikes"]:
             break
         ticks = with_match(tested.frame.filter("NOT spike").drop("spike"), spikes, ["cusip_id"])
+        at_most = tested.rows
     return union_all(dropped)
 
 
@@ -201,3 +197,10 @@ def cutoff_sweep(
         f"stack({len(rows)}, {', '.join(rows)})"
         " AS (cutoff_pct, reversal_dropped, median_dropped, kept, bond_days)"
     )
+
+
+def _in_trade_order(ticks: DataFrame, at_most: int | None = None) -> tuple[DataFrame, Ordering]:
+    """Order each bond's ticks by date, time, price and any other column, in blocks of a month."""
+    order = [*TICK[1:], *(column for column in ticks.columns if column not in TICK)]
+    monthly = ticks.selectExpr("*", MONTH_START)
+    return monthly, Ordering(["cusip_id"], order, ["month_start"]).measured(monthly, at_most)

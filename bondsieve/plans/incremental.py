@@ -17,16 +17,15 @@ from pyspark.sql import DataFrame
 from bondsieve import schemas
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.functions.trades import is_regular
-from bondsieve.operators import enhanced
-from bondsieve.operators.calendar import calendar_around, nine_day_frame, with_calendar
+from bondsieve.operators import enhanced, enhanced_post, enhanced_pre
+from bondsieve.operators.calendar import NINE_DAY_FRAME, calendar_around, with_calendar
 from bondsieve.operators.daily import daily_prices
 from bondsieve.operators.joins import join_on, with_match
 from bondsieve.operators.prices import DEFAULT_CUTOFF, SIZED_TICK, filter_prices
 from bondsieve.schemas import BOND_DAY
 from bondsieve.sources.tables import require_columns
-from bondsieve.storage.live import Change, LiveTables
+from bondsieve.storage.live import ENHANCED_DAY, Change, DatedRows, LiveTables, with_days
 from bondsieve.storage.scratch import materialize
-from bondsieve.streaming.merging import ENHANCED_DAY, DatedRows, with_days
 
 DAILY_PRICES = "daily_prices"
 
@@ -56,14 +55,17 @@ def apply_delivery(
     cleaned = _clean_again(tables, reports, touched)
 
     def untouched(table: str, model: DataFrame, days: set[int] | None) -> DataFrame:
-        return join_on(tables.read_like(table, model, days), touched.frame, BOND_DAY, "anti")
+        return join_on(tables.read_like(table, model, days), touched.lookup, BOND_DAY, "anti")
 
     traded = cleaned.selectExpr(*BOND_DAY).distinct()
-    all_traded = with_match(untouched(_TRADED_DAYS, traded, None), touched.frame, ["cusip_id"])
-    reach = with_days(_reach(all_traded.union(traded), touched.frame, holidays), ENHANCED_DAY)
-    context = join_on(untouched(_TRADES, cleaned, reach.days), reach.frame, BOND_DAY, "semi")
-    kept = filter_prices(context.union(cleaned), holidays, cutoff).trades
-    daily = _restate(tables, daily_prices(kept.filter("is_regular")), reach, number)
+    if tables.applied:
+        others = with_match(untouched(_TRADED_DAYS, traded, None), touched.lookup, ["cusip_id"])
+        reach = with_days(_reach(others.union(traded), touched.frame, holidays), ENHANCED_DAY)
+        context = join_on(untouched(_TRADES, cleaned, reach.days), reach.lookup, BOND_DAY, "semi")
+        prices = _price(context.union(cleaned), holidays, cutoff, number)
+        daily = Change(_restate(tables, prices, reach), ENHANCED_DAY, reach.days)
+    else:
+        daily = Change(_price(cleaned, holidays, cutoff, number), ENHANCED_DAY)
 
     def replacing(table: str, rows: DataFrame) -> Change:
         return Change(untouched(table, rows, touched.days).union(rows), ENHANCED_DAY, touched.days)
@@ -74,7 +76,7 @@ def apply_delivery(
             _REPORTS: Change(reports, ENHANCED_DAY),
             _TRADES: replacing(_TRADES, cleaned),
             _TRADED_DAYS: replacing(_TRADED_DAYS, traded),
-            DAILY_PRICES: Change(daily, ENHANCED_DAY, reach.days),
+            DAILY_PRICES: daily,
         },
     )
     return tables
@@ -83,11 +85,18 @@ def apply_delivery(
 def _clean_again(tables: LiveTables, reports: DataFrame, touched: DatedRows) -> DataFrame:
     """The transactions of the touched bond-days, from their earlier and their new reports."""
     earlier = tables.read_like(_REPORTS, reports, touched.days)
-    known = join_on(earlier, touched.frame, BOND_DAY, "semi").unionByName(reports)
-    trades = enhanced.transactions(known)
-    return materialize(
-        trades.selectExpr(*SIZED_TICK, f"{is_regular(schemas.ENHANCED)} AS is_regular")
-    ).frame
+    known = join_on(earlier, touched.lookup, BOND_DAY, "semi").unionByName(reports)
+    merged = enhanced_post.clean(known)
+    pre_era = materialize(known.filter(enhanced_pre.IN_ERA))
+    if pre_era.rows:
+        merged = merged.unionByName(enhanced_pre.clean(pre_era.frame))
+    regularity = f"{is_regular(schemas.ENHANCED)} AS is_regular"
+    return materialize(enhanced.to_transactions(merged).selectExpr(*SIZED_TICK, regularity)).frame
+
+
+def _price(trades: DataFrame, holidays: DataFrame, cutoff: float, number: int) -> DataFrame:
+    kept = filter_prices(trades, holidays, cutoff).trades
+    return derive(daily_prices(kept.filter("is_regular")), count_changed_in=f"{number:d}")
 
 
 def _reach(traded: DataFrame, touched: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -105,22 +114,21 @@ def _reach(traded: DataFrame, touched: DataFrame, holidays: DataFrame) -> DataFr
         turn="2 * count_if(traded) OVER (PARTITION BY cusip_id ORDER BY trd_exctn_dt)"
         " + INT(NOT traded)",
     )
-    next_door = "OVER (PARTITION BY cusip_id ORDER BY turn RANGE BETWEEN 2 PRECEDING AND 2 FOLLOWING)"
-    nine_days = f"OVER (PARTITION BY cusip_id {nine_day_frame()})"
-    for name, cause, window in [
+    next_door = "ORDER BY turn RANGE BETWEEN 2 PRECEDING AND 2 FOLLOWING"
+    for name, cause, frame in [
         ("retested", "touched", next_door),
-        ("repriced", "retested", nine_days),
-        ("in_a_median", "repriced", nine_days),
+        ("repriced", "retested", NINE_DAY_FRAME),
+        ("in_a_median", "repriced", NINE_DAY_FRAME),
         ("needed", "in_a_median", next_door),
     ]:
-        placed = derive(placed, **{name: f"any({cause}) {window}"})
+        placed = derive(placed, **{name: f"any({cause}) OVER (PARTITION BY cusip_id {frame})"})
     return placed.filter("needed").selectExpr(*BOND_DAY, "repriced")
 
 
-def _restate(tables: LiveTables, prices: DataFrame, reach: DatedRows, number: int) -> DataFrame:
+def _restate(tables: LiveTables, prices: DataFrame, reach: DatedRows) -> DataFrame:
     """All rows of the days in `reach`: new `prices` where repriced, the stored rows elsewhere."""
-    repriced = reach.frame.filter("repriced")
-    fresh = derive(join_on(prices, repriced, BOND_DAY, "semi"), count_changed_in=f"{number:d}")
+    repriced = reach.lookup.filter("repriced")
+    fresh = join_on(prices, repriced, BOND_DAY, "semi")
     stored = tables.read_like(DAILY_PRICES, fresh, reach.days)
     same_count = [*BOND_DAY, "transaction_number"]
     since = stored.selectExpr(*same_count, "count_changed_in AS since")

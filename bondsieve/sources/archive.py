@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bondsieve.functions.frames import summarise
+from bondsieve.functions.frames import derive, summarise
 from bondsieve.sources.delimited import parse_lines
 from bondsieve.sources.delivery import Loader
 from bondsieve.storage.files import Folder
+from bondsieve.storage.scratch import materialize
 
 LINES_PER_PART = 1_000_000
 
@@ -36,32 +37,32 @@ def unpack(
     if loaders is not None:
         files = files.filter(" OR ".join(f"({loader.selects})" for loader in loaders))
     sizes = summarise(lines, ["file_id"], parts=f"ceil(count(*) / {lines_per_part})")
-    sized = files.join(sizes, "file_id", "left").fillna({"parts": 1})
-    headers = sized.selectExpr(
+    sized = materialize(files.join(sizes, "file_id", "left").fillna({"parts": 1}))
+    headers = sized.frame.selectExpr(
         "file_id",
         "explode(sequence(0, parts - 1)) AS part",
         "BIGINT(NULL) AS line_id",
         "header_text AS line_text",
     )
-    bodies = lines.join(sized.select("file_id", "parts"), "file_id").selectExpr(
+    bodies = lines.join(sized.lookup, "file_id").selectExpr(
         "file_id", "pmod(xxhash64(line_id), parts)", "line_id", "line_text"
     )
-    delivery = Folder(files.sparkSession, delivery_dir)
+    spark = files.sparkSession
+    delivery = Folder(spark, delivery_dir)
     (
-        headers.union(bodies)
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", "line_id")
-        .drop("line_id")
-        .write.partitionBy("file_id", "part")
+        derive(headers.union(bodies), piece="file_id || '_' || part")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "piece")
+        .sortWithinPartitions("piece", "line_id")
+        .select("piece", "line_text")
+        .write.partitionBy("piece")
         .text(delivery.path_of(_STAGING))
     )
-    for file in files.select("file_id", "folder", "file_name").toLocalIterator():
-        written, target = f"{_STAGING}/file_id={file.file_id}", _target(file.folder, file.file_name)
-        parts = delivery.entries(written)
-        if len(parts) == 1:
-            (name,) = delivery.entries(f"{written}/{parts[0]}")
-            written = f"{written}/{parts[0]}/{name}"
-        delivery.move(written, target)
+    by_id = {str(file.file_id): file for file in sized.frame.drop("header_text").collect()}
+    for written in delivery.matching(f"{_STAGING}/piece=*/part-*"):
+        file_id, part = written.split("/")[1].removeprefix("piece=").split("_")
+        file = by_id[file_id]
+        target = _target(file.folder, file.file_name)
+        delivery.move(written, target if file.parts == 1 else f"{target}/part-{part}.txt")
     return delivery_dir
 
 

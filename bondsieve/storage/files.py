@@ -37,6 +37,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._locate(name)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The relative names of the entries that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._system.globStatus(self._locate(pattern)))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
     def make(self, name: str = "") -> None:
         self._system.mkdirs(self._locate(name))
 

@@ -14,14 +14,17 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bondsieve.functions.concurrency import side_by_side
+from bondsieve.functions.dates import date_number
 from bondsieve.functions.frames import derive
 from bondsieve.storage.files import Folder
-from bondsieve.storage.scratch import observed
+from bondsieve.storage.scratch import materialize, observed
 
 _MANIFESTS = "manifests"
 
@@ -46,6 +49,25 @@ def day_of(yyyymmdd: str) -> str:
     return f"IF({yyyymmdd} BETWEEN 0 AND {_SLOTS_PER_CHANGE - 1}, {yyyymmdd}, 0)"
 
 
+ACADEMIC_DAY = day_of("trd_exctn_dt")
+ENHANCED_DAY = day_of(date_number("trd_exctn_dt"))
+
+
+@dataclass(frozen=True)
+class DatedRows:
+    """Rows that are computed once, and the days that they fall on."""
+
+    frame: DataFrame
+    lookup: DataFrame
+    days: set[int]
+
+
+def with_days(rows: DataFrame, day: str) -> DatedRows:
+    """Compute `rows` and collect their distinct days, which the calendar bounds."""
+    saved = materialize(rows, days=f"to_json(collect_set({day}))")
+    return DatedRows(saved.frame, saved.lookup, set(json.loads(saved.figures["days"])))
+
+
 class LiveTables:
     """The tables in one folder, as of the last complete change."""
 
@@ -79,7 +101,7 @@ class LiveTables:
             for segment in segments
             for day in wanted.intersection(segment["days"])
         ]
-        if len(slots) < sum(segment["days_written"] for segment in segments):
+        if len(slots) < sum(segment["written"] for segment in segments):
             rows = rows.filter(f"_slot IN ({', '.join(f'{slot}L' for slot in slots)})")
         return rows.drop("_slot")
 
@@ -92,7 +114,8 @@ class LiveTables:
     def commit(self, label: str, changes: Mapping[str, Change]) -> None:
         """Apply changes to several tables as one step."""
         number = len(self._manifest["applied"]) + 1
-        tables = {name: self._write(name, change, number) for name, change in changes.items()}
+        writes = [partial(self._write, name, change, number) for name, change in changes.items()]
+        tables = dict(zip(changes, side_by_side(self._spark, writes), strict=True))
         manifest = {
             "applied": [*self._manifest["applied"], label],
             "tables": self._manifest["tables"] | tables,
@@ -126,7 +149,7 @@ class LiveTables:
             {**segment, "days": [day for day in segment["days"] if day not in replaced]}
             for segment in self._segments(table)
         ]
-        segments.append({"folder": folder, "change": number, "days": days, "days_written": len(days)})
+        segments.append({"folder": folder, "change": number, "days": days, "written": len(days)})
         return {
             "schema": slotted.schema.jsonValue(),
             "segments": [segment for segment in segments if segment["days"]],

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +60,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
+    """This application's own folder under the shared one. Only local mode may do without."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not shared:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            shared = Folder(spark, f"file:{tempfile.gettempdir()}").make_temporary("bondsieve")
-        context.setCheckpointDir(shared)
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, "")
+    current = context.getCheckpointDir()
+    if current is not None and urlparse(shared).path.strip("./") in current:
+        return current
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        shared = Folder(spark, f"file:{tempfile.gettempdir()}").make_temporary("bondsieve")
+    context.setCheckpointDir(shared)
     return context.getCheckpointDir()

@@ -114,12 +114,12 @@ class Stages:
             if marker and marker["basis"] == self._basis:
                 log.info("reusing %s", self._folder.path_of(run))
                 self.report.reused.append(name)
-                self.report.figures = {**marker["figures"], **self.report.figures}
+                self.report.figures.update(marker["figures"])
                 break
         else:
             run = f"{name}/run-{max(numbers, default=0) + 1:04d}"
             details = write(self._folder.path_of(run)) or {}
-            marker = {"basis": self._basis, "figures": self.report.figures, **details}
+            marker = {"basis": self._basis, "figures": dict(self.report.figures), **details}
             self._folder.write_json(f"{run}/{MARKER}", marker)
         self.report.paths[name] = self._folder.path_of(run)
         return marker

@@ -13,8 +13,8 @@ from bondsieve.operators.interdealer import LOT
 from bondsieve.operators.joins import join_on
 from bondsieve.operators.parties import IS_WASH
 from bondsieve.operators.prices import DEFAULT_CUTOFF, SIZED_TICK, is_spike, with_adjacent_prices
-from bondsieve.storage.live import Change, LiveTables
-from bondsieve.streaming.merging import ACADEMIC_DAY, ENHANCED_DAY, start_merging, with_days
+from bondsieve.storage.live import ACADEMIC_DAY, ENHANCED_DAY, Change, LiveTables, with_days
+from bondsieve.streaming.merging import start_merging
 
 SPIKES = "spikes"
 UNCONFIRMED = "unconfirmed"

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from bondsieve.functions.dates import REPORT_TIMESTAMP, date_number
 from bondsieve.functions.frames import summarise
 from bondsieve.operators.joins import join_on
-from bondsieve.storage.live import Change, LiveTables, day_of
-from bondsieve.streaming.merging import start_merging, with_days
+from bondsieve.storage.live import Change, LiveTables, day_of, with_days
+from bondsieve.streaming.merging import start_merging
 
 HOURLY_COUNTS = "hourly_counts"
 

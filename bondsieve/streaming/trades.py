@@ -12,8 +12,8 @@ from bondsieve.operators import academic_post, enhanced_post
 from bondsieve.operators.daily import daily_prices
 from bondsieve.operators.joins import without_match
 from bondsieve.schemas import ENHANCED
-from bondsieve.storage.live import Change, LiveTables
-from bondsieve.streaming.merging import ACADEMIC_DAY, ENHANCED_DAY, start_merging, with_days
+from bondsieve.storage.live import ACADEMIC_DAY, ENHANCED_DAY, Change, LiveTables, with_days
+from bondsieve.streaming.merging import start_merging
 
 TRADES = "trades"
 WITHDRAWALS = "withdrawals"

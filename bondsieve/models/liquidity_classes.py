@@ -19,28 +19,27 @@ def liquidity_classes(trades: DataFrame, model_dir: str, classes: int = CLASSES)
     """Each bond's three measures and its k-means `cluster_id`; 0 is the class that trades least.
 
     The clustering runs on standardised logarithms. Their scaling and the class means are saved as
-    `liquidity_classes.json` in `model_dir`.
+    `liquidity_classes.json` in `model_dir`. If all bonds are alike, there is nothing to fit.
     """
-    bonds = materialize(
-        summarise(
-            trades.filter("entrd_vol_qt > 0"),
-            ["cusip_id"],
-            trades="count(*)",
-            active_days="count(DISTINCT trd_exctn_dt)",
-            mean_volume="avg(entrd_vol_qt)",
-        )
+    measures = summarise(
+        trades.filter("entrd_vol_qt > 0"),
+        ["cusip_id"],
+        trades="count(*)",
+        active_days="count(DISTINCT trd_exctn_dt)",
+        mean_volume="avg(entrd_vol_qt)",
     )
-    if not bonds.rows:
-        return derive(bonds.frame, cluster_id="0")
     logarithms = {f"log_{measure}": f"ln({measure})" for measure in MEASURES}
-    points = derive(bonds.frame, **logarithms)
+    varied = " OR ".join(f"min({name}) < max({name})" for name in logarithms)
+    bonds = materialize(derive(measures, **logarithms), varied=varied)
+    if not bonds.figures["varied"]:
+        return bonds.frame.selectExpr("cusip_id", *MEASURES, "0 AS cluster_id")
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(logarithms), outputCol="point"),
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
             KMeans(k=classes, seed=1, maxIter=100, tol=0.01),
         ]
-    ).fit(points)
+    ).fit(bonds.frame)
     _, scaler, clustering = model.stages
     means = [mean.tolist() for mean in clustering.clusterCenters()]
     ranked = sorted(means)
@@ -54,6 +53,6 @@ def liquidity_classes(trades: DataFrame, model_dir: str, classes: int = CLASSES)
         },
     )
     places = ", ".join(str(ranked.index(mean)) for mean in means)
-    return model.transform(points).selectExpr(
+    return model.transform(bonds.frame).selectExpr(
         "cusip_id", *MEASURES, f"array({places})[prediction] AS cluster_id"
     )

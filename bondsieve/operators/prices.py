@@ -35,13 +35,24 @@ _TRADES_PER_STRETCH = 50_000
 
 @dataclass(frozen=True)
 class FilteredTrades:
-    """The trades that pass both price filters, and how many there were on the way."""
+    """The outcome of both price filters: the `rejected_ticks` among the `tested` trades."""
 
-    trades: DataFrame
+    tested: DataFrame
+    rejected_ticks: DataFrame
     entered: int
     reversal_dropped: int
     median_dropped: int
 
+    @property
+    def trades(self) -> DataFrame:
+        """The trades that pass."""
+        return join_on(self.tested, self.rejected_ticks, TICK, "anti")
+
+    @property
+    def rejects(self) -> DataFrame:
+        """The trades that fail, with `dropped_by` as 'reversal' or 'median'."""
+        return join_on(self.tested, self.rejected_ticks, TICK)
+
     @property
     def figures(self) -> dict[str, int]:
         after_reversal = self.entered - self.reversal_dropped
@@ -122,11 +133,13 @@ def filter_prices(
     failing = join_on(ticks.frame, medians, BOND_DAY, "left").filter(
         f"spike OR NOT {is_near(['median_9', 'median_price'], cutoff)}"
     )
-    rejected = materialize(
-        summarise(failing, TICK, copies="count(*)"), trades="coalesce(sum(copies), 0)"
+    verdicts = summarise(
+        failing, TICK, copies="count(*)", dropped_by="IF(any(spike), 'reversal', 'median')"
     )
+    rejected = materialize(verdicts, trades="coalesce(sum(copies), 0)")
     return FilteredTrades(
-        trades=join_on(trades, rejected.lookup, TICK, "anti"),
+        tested=trades,
+        rejected_ticks=rejected.lookup.drop("copies"),
         entered=ticks.rows,
         reversal_dropped=ticks.figures["spikes"],
         median_dropped=rejected.figures["trades"] - ticks.figures["spikes"],

@@ -53,4 +53,4 @@ class Extracts:
     ) -> DataFrame:
         loaded = cache(lambda: loader.read(self._listing))
         self.stages.table(f"{name}_rejects", lambda: loaded().rejects)
-        return self.stages.table(name, lambda: finish(loaded().rows), partition_by)
+        return self.stages.table(name, lambda: finish(loaded().rows), partition_by=partition_by)

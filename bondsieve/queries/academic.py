@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bondsieve.analytics import explanations, funnels
+from bondsieve.analytics import explanations
 from bondsieve.functions.frames import derive
 from bondsieve.operators import academic, academic_post, academic_pre
 from bondsieve.operators.near_matches import near_matches
 from bondsieve.plans import academic as jobs
+from bondsieve.plans import funnels
 from bondsieve.sources.tables import Tables
 from bondsieve.storage.scratch import scratch_folder
 
@@ -23,6 +24,11 @@ def academic_post_clean_linked(spark: SparkSession, data_dir: str) -> DataFrame:
     return academic_post.clean(Tables(spark, data_dir).academic_post, follow_pointers=True)
 
 
+def late_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standing post-era reports that reverse a trade from before the rule change."""
+    return academic_post.late_reversals(Tables(spark, data_dir).academic_post)
+
+
 def academic_reversal_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered reversals of pre-era trades, including those filed after the rule change."""
     tables = Tables(spark, data_dir)

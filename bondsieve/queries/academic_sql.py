@@ -102,6 +102,12 @@ POST_CLEAN_WITH_POINTERS = f"""
      AND r.prev_trd_cntrl_dt = t.systm_cntrl_dt AND r.prev_trd_cntrl_nb = t.systm_cntrl_nb
 """
 
+LATE_REVERSALS = f"""
+    WITH {STEPS}
+    SELECT * EXCLUDE (cancelled, reversed) FROM post_reversals
+    WHERE cusip_id <> '' AND trd_exctn_dt < 20120206
+"""
+
 REVERSAL_POOL = f"WITH {STEPS} FROM reversal_pool"
 REVERSAL_MATCHES = f"WITH {STEPS} FROM reversal_matches"
 PRE_CLEAN = f"WITH {STEPS} FROM pre_clean"

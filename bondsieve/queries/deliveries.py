@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bondsieve import schemas
 from bondsieve.analytics import names, quality
+from bondsieve.functions.frames import union_all
 from bondsieve.operators.daily import daily_prices
-from bondsieve.plans.academic import build_from_delivery
+from bondsieve.plans import academic, enhanced
 from bondsieve.plans.loading import Extracts
 from bondsieve.sources import archive, delivery
 from bondsieve.sources.tables import Tables
@@ -42,10 +43,24 @@ def enhanced_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def academic_files_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: from the delivered academic files to the eight bond-day samples."""
     tables = Tables(spark, data_dir)
-    work_dir = scratch_folder(spark, "academic")
-    files = archive.unpack(tables.delivery_files, tables.delivery_lines, f"{work_dir}/delivery")
-    holidays_path = tables.path("market_holidays")
-    return build_from_delivery(spark, files, holidays_path, f"{work_dir}/output").table
+    inputs = _unpack(tables, delivery.academic_loaders()), tables.path("market_holidays")
+    return academic.build_from_delivery(spark, *inputs, scratch_folder(spark, "academic")).table
+
+
+def enhanced_files_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: from the enhanced feed's delivered CSV extract to its bond-day table."""
+    tables = Tables(spark, data_dir)
+    inputs = _unpack(tables, [delivery.enhanced_loader()]), tables.path("market_holidays")
+    return enhanced.build_from_delivery(spark, *inputs, scratch_folder(spark, "enhanced")).table
+
+
+def rejected_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that their loader would set aside, with their file and fault."""
+    tables = Tables(spark, data_dir)
+    return union_all(
+        archive.read_archived(tables.delivery_files, tables.delivery_lines, loader).rejects
+        for loader in delivery.all_loaders()
+    )
 
 
 def delivery_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,16 +83,18 @@ def daily_prices_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.with_names(daily_prices(tables.trades), _name_history(tables))
 
 
+def _unpack(tables: Tables, loaders: list[delivery.Loader]) -> str:
+    delivery_dir = scratch_folder(tables.spark, "delivery")
+    return archive.unpack(tables.delivery_files, tables.delivery_lines, delivery_dir, loaders)
+
+
 def _extracts(tables: Tables, loader: delivery.Loader) -> Extracts:
-    work_dir = scratch_folder(tables.spark, "extracts")
-    files = archive.unpack(
-        tables.delivery_files, tables.delivery_lines, f"{work_dir}/delivery", [loader]
-    )
-    return Extracts(tables.spark, files, f"{work_dir}/output")
+    output_dir = scratch_folder(tables.spark, "extracts")
+    return Extracts(tables.spark, _unpack(tables, [loader]), output_dir)
 
 
 def _name_history(tables: Tables) -> DataFrame:
     listed = archive.read_archived(
         tables.delivery_files, tables.delivery_lines, delivery.bond_names_loader()
     )
-    return names.name_history(delivery.dated_names(listed))
+    return names.name_history(delivery.dated_names(listed.rows))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bondsieve import schemas
-from bondsieve.queries import academic_sql, prices_sql
+from bondsieve.queries import academic_sql, enhanced_sql, prices_sql
 from bondsieve.schemas import Layout
 
 _CSV_FIELD = '"(?:[^"]|"")*"|[^",]*'
@@ -88,6 +88,19 @@ DAILY_SAMPLES_FROM_FILES = f"""
     FROM ({academic_sql.DAILY_SAMPLES})
 """
 
+DAILY_PRICES_FROM_FILES = f"""
+    WITH enhanced_reports AS MATERIALIZED (FROM ({ENHANCED_EXTRACT}) WHERE trd_exctn_dt IS NOT NULL)
+    FROM ({enhanced_sql.DAILY_PRICES})
+"""
+
+REJECTED_LINES = f"""
+    WITH {_steps()}
+    SELECT folder, file_name,
+           if(line_text = '', 'empty', if(fields IS NULL, 'quoting', 'field_count')) AS fault,
+           line_text
+    FROM lines ANTI JOIN accepted USING (line_id) WHERE loader <> 'none'
+"""
+
 FILE_AUDIT = f"""
     WITH {_steps()}, known AS (SELECT DISTINCT loader, unnest(names) AS name FROM files)
     SELECT folder, file_name, loader,

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bondsieve.analytics import explanations, funnels
+from bondsieve.analytics import explanations
 from bondsieve.operators import corrections, enhanced, enhanced_post, enhanced_pre, interdealer
 from bondsieve.plans import enhanced as jobs
-from bondsieve.plans import incremental
+from bondsieve.plans import funnels, incremental
 from bondsieve.sources.tables import Tables
 from bondsieve.storage.scratch import scratch_folder
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bondsieve.operators import calendar, daily, medians, optional_filters, prices
 from bondsieve.plans.enhanced import build_from_transactions
+from bondsieve.plans.pricing import PriceOptions
 from bondsieve.schemas import ENHANCED
 from bondsieve.sources.tables import Tables
 from bondsieve.storage.scratch import scratch_folder
@@ -55,6 +56,12 @@ def median_price_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.median_filter(tables.trades, tables.holidays)
 
 
+def price_filter_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that the two price filters drop, and which filter drops each."""
+    tables = Tables(spark, data_dir)
+    return prices.filter_prices(tables.trades, tables.holidays).rejects
+
+
 def price_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two price filters drop and keep at cutoffs of 2, 5, 10 and 20 percent."""
     tables = Tables(spark, data_dir)
@@ -84,6 +91,16 @@ def daily_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: from the saved transactions through both price filters to the bond-day table."""
-    tables = Tables(spark, data_dir)
+    return _daily_prices(Tables(spark, data_dir), PriceOptions())
+
+
+def strict_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: as `snapshot_daily_prices`, without unpaid agency trades and unusual settlements."""
+    options = PriceOptions(drop_agency_without_commission=True, drop_unusual_settlement=True)
+    return _daily_prices(Tables(spark, data_dir), options)
+
+
+def _daily_prices(tables: Tables, options: PriceOptions) -> DataFrame:
     inputs = tables.path("saved_trades"), tables.path("market_holidays")
-    return build_from_transactions(spark, *inputs, scratch_folder(spark, "prices")).table
+    output_dir = scratch_folder(tables.spark, "prices")
+    return build_from_transactions(tables.spark, *inputs, output_dir, options).table

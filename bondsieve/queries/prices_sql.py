@@ -185,3 +185,17 @@ UNFILTERED_DAILY_SAMPLES = eight_samples("FROM saved_trades")
 PRICED_TRADES = regular(price_filtered("FROM saved_trades"))
 
 FILTERED_DAILY_PRICES = bond_day_prices(PRICED_TRADES)
+
+PRICE_FILTER_REJECTS = f"""
+    SELECT *, 'reversal' AS dropped_by FROM (FROM saved_trades EXCEPT ALL ({TRADES_WITHOUT_SPIKES}))
+    UNION ALL
+    SELECT *, 'median' FROM (
+        ({TRADES_WITHOUT_SPIKES}) EXCEPT ALL
+        SELECT * EXCLUDE (median_price, median_9) FROM ({price_filtered("FROM saved_trades")}))
+"""
+
+_ORDINARY_TRADES = f"""
+    SELECT * EXCLUDE (agency) FROM ({TRADES_WITHOUT_UNPAID_AGENCY})
+    INTERSECT ALL SELECT * EXCLUDE (settlement_lag) FROM ({USUALLY_SETTLED_TRADES})
+"""
+STRICT_DAILY_PRICES = bond_day_prices(regular(price_filtered(_ORDINARY_TRADES)))

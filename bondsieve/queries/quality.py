@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bondsieve.analytics import explanations, funnels, quality
+from bondsieve.analytics import explanations, quality
 from bondsieve.operators import academic, enhanced
+from bondsieve.plans import funnels
 from bondsieve.sources.tables import Tables
 
 

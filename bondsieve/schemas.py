@@ -183,6 +183,11 @@ DELIVERY_FILES: Layout = {
 DELIVERY_LINES: Layout = {"line_id": "bigint", "file_id": "bigint", "line_text": "string"}
 
 
+def ddl(layout: Layout) -> str:
+    """A layout as the schema string that Spark's readers take."""
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in layout.items())
+
+
 @dataclass(frozen=True)
 class Feed:
     """What a feed's cleaned trades call the columns that the shared price steps read."""

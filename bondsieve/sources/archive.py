@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise
-from bondsieve.sources.delimited import parse_lines
+from bondsieve.sources.delimited import Loaded, parse_lines
 from bondsieve.sources.delivery import Loader
 from bondsieve.storage.files import Folder
 from bondsieve.storage.scratch import materialize
@@ -17,8 +17,8 @@ LINES_PER_PART = 1_000_000
 _STAGING = "_unpacking"
 
 
-def read_archived(files: DataFrame, lines: DataFrame, loader: Loader) -> DataFrame:
-    """The rows that `loader` would read from the unpacked files, without unpacking them."""
+def read_archived(files: DataFrame, lines: DataFrame, loader: Loader) -> Loaded:
+    """What `loader` would read from the unpacked files, without unpacking them."""
     return parse_lines(files.filter(loader.selects), lines, loader.dialect, loader.layout)
 
 

@@ -23,6 +23,7 @@ from bondsieve.storage.scratch import broadcast_if_small, materialize
 
 ORIGIN = ("folder", "file_name")
 
+_REJECT_COLUMNS = (*ORIGIN, "fault", "line_text")
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _HEADER_READERS = 8
 
@@ -97,17 +98,17 @@ def read_files(listing: DataFrame, dialect: Dialect, layout: Layout) -> Loaded:
         repeats = copies.exceptAll(copies.distinct())
         accepted = accepted.union(repeats.filter("fault IS NULL"))
         rejected = rejected.union(repeats.filter("fault IS NOT NULL"))
-    return Loaded(
-        rows=_typed(accepted, dialect, columns),
-        rejects=rejected.selectExpr(*ORIGIN, "fault", "line_text"),
-    )
+    return Loaded(_typed(accepted, dialect, columns), rejected.selectExpr(*_REJECT_COLUMNS))
 
 
-def parse_lines(files: DataFrame, lines: DataFrame, dialect: Dialect, layout: Layout) -> DataFrame:
-    """The rows of `layout` from lines that are already in a table, linked to `files` by `file_id`."""
+def parse_lines(files: DataFrame, lines: DataFrame, dialect: Dialect, layout: Layout) -> Loaded:
+    """Parse `lines` that are already in a table, linked to their `files` by `file_id`."""
     placed = _with_places(derive(files, names=dialect.names("header_text")), layout)
     checked = _checked(lines.join(placed, "file_id"), dialect)
-    return _typed(checked.filter("fault IS NULL"), dialect, layout)
+    return Loaded(
+        rows=_typed(checked.filter("fault IS NULL"), dialect, layout),
+        rejects=checked.filter("fault IS NOT NULL").selectExpr(*_REJECT_COLUMNS),
+    )
 
 
 def _with_places(files: DataFrame, columns: Layout) -> DataFrame:

@@ -78,13 +78,12 @@ def enhanced_loader() -> Loader:
     return Loader("enhanced_csv_load", selects, COMMA_SEPARATED, schemas.ENHANCED_REPORTS)
 
 
+def academic_loaders(max_year: int = DEFAULT_MAX_YEAR) -> list[Loader]:
+    return [academic_pre_loader(), academic_post_loader(max_year), bond_names_loader(max_year)]
+
+
 def all_loaders(max_year: int = DEFAULT_MAX_YEAR) -> list[Loader]:
-    return [
-        academic_pre_loader(),
-        academic_post_loader(max_year),
-        bond_names_loader(max_year),
-        enhanced_loader(),
-    ]
+    return [*academic_loaders(max_year), enhanced_loader()]
 
 
 def list_files(spark: SparkSession, delivery_dir: str, streaming: bool = False) -> DataFrame:

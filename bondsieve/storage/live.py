@@ -74,7 +74,7 @@ class LiveTables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, folder)
-        self._manifest: dict[str, Any] = {"applied": [], "tables": {}}
+        self._manifest: dict[str, Any] = {"change": 0, "applied": [], "tables": {}}
         if manifests := self._folder.entries(_MANIFESTS):
             self._manifest = self._folder.read_json(f"{_MANIFESTS}/{manifests[-1]}")
 
@@ -89,21 +89,7 @@ class LiveTables:
 
     def read(self, table: str, days: Collection[int] | None = None) -> DataFrame:
         """A table's current rows, or those of some days."""
-        if table not in self._manifest["tables"]:
-            raise LookupError(f"nothing has been written to {self._folder.path_of(table)} yet")
-        wanted = self.days(table) if days is None else set(days)
-        segments = [segment for segment in self._segments(table) if wanted & set(segment["days"])]
-        schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
-        paths = [self._folder.path_of(segment["folder"]) for segment in segments]
-        rows = self._spark.read.schema(schema).parquet(*paths)
-        slots = [
-            segment["change"] * _SLOTS_PER_CHANGE + day
-            for segment in segments
-            for day in wanted.intersection(segment["days"])
-        ]
-        if len(slots) < sum(segment["written"] for segment in segments):
-            rows = rows.filter(f"_slot IN ({', '.join(f'{slot}L' for slot in slots)})")
-        return rows.drop("_slot")
+        return self._read_slots(table, days).drop("_slot")
 
     def read_like(self, table: str, model: DataFrame, days: Collection[int] | None) -> DataFrame:
         """As `read`, but a table without such rows reads as empty, with the columns of `model`."""
@@ -111,18 +97,28 @@ class LiveTables:
         is_empty = not stored if days is None else stored.isdisjoint(days)
         return model.limit(0) if is_empty else self.read(table, days)
 
-    def commit(self, label: str, changes: Mapping[str, Change]) -> None:
-        """Apply changes to several tables as one step."""
-        number = len(self._manifest["applied"]) + 1
+    def commit(self, label: str, changes: Mapping[str, Change], supersedes: str = "") -> None:
+        """Apply changes to several tables as one step. The label `supersedes` is forgotten."""
+        number = self._manifest["change"] + 1
         writes = [partial(self._write, name, change, number) for name, change in changes.items()]
         tables = dict(zip(changes, side_by_side(self._spark, writes), strict=True))
         manifest = {
-            "applied": [*self._manifest["applied"], label],
+            "change": number,
+            "applied": [*(earlier for earlier in self.applied if earlier != supersedes), label],
             "tables": self._manifest["tables"] | tables,
         }
         self._folder.write_json(f"{_MANIFESTS}/{number:010d}.json", manifest)
         self._manifest = manifest
 
+    def compact(self) -> None:
+        """Rewrite each table's current rows into one folder, which leaves all others unused."""
+        day = f"_slot % {_SLOTS_PER_CHANGE}"
+        changes = {
+            table: Change(self._read_slots(table, None), day, self.days(table))
+            for table in self._manifest["tables"]
+        }
+        self.commit("compaction", changes, supersedes="compaction")
+
     def unused_folders(self) -> list[str]:
         """Folders that hold no current row. They can be deleted while no change is under way."""
         return [
@@ -135,6 +131,22 @@ class LiveTables:
     def _segments(self, table: str) -> list[dict[str, Any]]:
         return self._manifest["tables"].get(table, {}).get("segments", [])
 
+    def _read_slots(self, table: str, days: Collection[int] | None) -> DataFrame:
+        if table not in self._manifest["tables"]:
+            raise LookupError(f"nothing has been written to {self._folder.path_of(table)} yet")
+        wanted = self.days(table) if days is None else set(days)
+        segments = [segment for segment in self._segments(table) if wanted & set(segment["days"])]
+        schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
+        paths = [self._folder.path_of(segment["folder"]) for segment in segments]
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        slots = [
+            f"{segment['change'] * _SLOTS_PER_CHANGE + day}L"
+            for segment in segments
+            for day in wanted.intersection(segment["days"])
+        ]
+        is_everything = len(slots) == sum(segment["written"] for segment in segments)
+        return rows if is_everything else rows.filter(f"_slot IN ({', '.join(slots)})")
+
     def _write(self, table: str, change: Change, number: int) -> dict[str, Any]:
         folder = f"{table}/{number:010d}-{uuid.uuid4().hex[:8]}"
         slotted = derive(change.rows, _slot=f"{number * _SLOTS_PER_CHANGE}L + {change.day}")

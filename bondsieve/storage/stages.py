@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from bondsieve.functions.frames import summarise
 from bondsieve.storage.files import Folder
-from bondsieve.storage.scratch import observed
+from bondsieve.storage.scratch import materialize, observed
 
 log = logging.getLogger(__name__)
 
@@ -54,14 +54,38 @@ class JobResult:
     report: Report
 
 
-class Stages:
-    """The stages under one output folder that belong to the given inputs and settings."""
+class ScratchStages:
+    """Stages that are counted and last for this run only."""
+
+    def __init__(self, spark: SparkSession, report: Report | None = None) -> None:
+        self.spark = spark
+        self.report = report or Report()
+
+    def note(self, **figures: Any) -> None:
+        """Log figures and add them to the report."""
+        for name, value in figures.items():
+            log.info("%s: %s", name, value)
+        self.report.figures.update(figures)
+
+    def table(
+        self, name: str, build: Callable[[], DataFrame], *, drop: Sequence[str] = (), **figures: str
+    ) -> DataFrame:
+        """Compute the stage `name`. Its row count is reported under that name.
+
+        The SQL aggregates `figures` are reported too; columns that only they need go in `drop`.
+        """
+        saved = materialize(build(), **figures)
+        self.note(**{name: saved.rows}, **saved.figures)
+        return saved.frame.drop(*drop)
+
+
+class Stages(ScratchStages):
+    """Stages that are saved under an output folder, each with the figures reported so far."""
 
     def __init__(
         self, spark: SparkSession, output_dir: str, basis: str = "", report: Report | None = None
     ) -> None:
-        self.spark = spark
-        self.report = report or Report()
+        super().__init__(spark, report)
         self._folder = Folder(spark, output_dir)
         self._basis = basis
 
@@ -71,26 +95,20 @@ class Stages:
         basis = hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()
         return Stages(self.spark, self._folder.path, basis, self.report)
 
-    def note(self, **figures: Any) -> None:
-        """Report figures. They are saved with the next stage, so a restart reports them again."""
-        for name, value in figures.items():
-            log.info("%s: %s", name, value)
-        self.report.figures.update(figures)
-
     def table(
         self,
         name: str,
         build: Callable[[], DataFrame],
+        *,
+        drop: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         **figures: str,
     ) -> DataFrame:
-        """The Parquet stage `name`; `build` is called only if it has to be made.
-
-        The row count is reported under `name`, and the SQL aggregates `figures` under theirs.
-        """
+        """The Parquet stage `name`; `build` is called only if that isn't complete yet."""
 
         def write(path: str) -> dict[str, Any]:
-            frame, observation = observed(build(), **figures)
+            watched, observation = observed(build(), **figures)
+            frame = watched.drop(*drop)
             frame.write.partitionBy(*partition_by).parquet(path)
             counts = observation.get
             self.note(**{name: counts.pop("rows")}, **counts)

@@ -98,7 +98,7 @@ def _merge_unconfirmed(tables: LiveTables, reports: DataFrame) -> dict[str, Chan
     )
     return {
         UNCONFIRMED: Change(unconfirmed.drop("period"), ACADEMIC_DAY, batch.days),
-        _CONFIRMATIONS: Change(confirmations, ACADEMIC_DAY),
+        _CONFIRMATIONS: Change(known, ACADEMIC_DAY, batch.days),
     }
 
 

@@ -29,12 +29,12 @@ def start_merging(
     it has caught up. Started again on the same folder it goes on where it stopped, and skips a
     batch that was committed just before the stop.
     """
+    tables = LiveTables(stream.sparkSession, store_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        tables = LiveTables(batch.sparkSession, store_dir)
         label = f"batch-{batch_id}"
         if label not in tables.applied:
-            tables.commit(label, merge(tables, batch))
+            tables.commit(label, merge(tables, batch), supersedes=f"batch-{batch_id - 1}")
         elif output_mode != "append":
             # Spark saves an aggregation's state only if the batch is run to its end.
             batch.write.format("noop").mode("append").save()

@@ -80,9 +80,9 @@ def _withdraw(
     days: set[int],
 ) -> dict[str, Change]:
     """Restate `days`: their stored and new trades, less their stored and new withdrawals."""
-    standing = without_match(
-        tables.read_like(TRADES, trades, days).unionByName(trades),
-        tables.read_like(WITHDRAWALS, withdrawals, days).unionByName(withdrawals),
-        keys,
-    )
-    return {TRADES: Change(standing, day, days), WITHDRAWALS: Change(withdrawals, day)}
+    all_trades = tables.read_like(TRADES, trades, days).unionByName(trades)
+    withdrawn = tables.read_like(WITHDRAWALS, withdrawals, days).unionByName(withdrawals)
+    return {
+        TRADES: Change(without_match(all_trades, withdrawn, keys), day, days),
+        WITHDRAWALS: Change(withdrawn, day, days),
+    }

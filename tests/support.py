@@ -1,4 +1,4 @@
-"""Helpers for building small tables and for comparing results."""
+"""Helpers for running plain SQL, comparing results and changing settings."""
 
 from __future__ import annotations
 

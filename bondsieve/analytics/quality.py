@@ -11,7 +11,6 @@ from bondsieve.functions.frames import derive, quoted, summarise, union_all
 from bondsieve.functions.trades import HAS_BOND
 from bondsieve.operators.medians import weighted_medians
 from bondsieve.operators.ordering import Ordering
-from bondsieve.sources.delimited import FAULT
 from bondsieve.sources.delivery import Loader
 from bondsieve.storage.scratch import materialize
 
@@ -37,13 +36,12 @@ def delivery_audit(files: DataFrame, lines: DataFrame, loaders: Sequence[Loader]
             names=by_loader(lambda loader: loader.dialect.names("header_text")),
         )
     )
-    checked = derive(
-        lines.join(described.lookup, "file_id"),
-        fields=by_loader(lambda loader: loader.dialect.split("line_text")),
-        width="size(names)",
-    )
+    fault = by_loader(lambda loader: loader.dialect.fault())
     counts = summarise(
-        checked, ["file_id"], line_count="count(*)", loaded=f"count_if({FAULT} IS NULL)"
+        derive(lines.join(described.lookup, "file_id"), width="array_size(names)"),
+        ["file_id"],
+        line_count="count(*)",
+        loaded=f"count_if(loader != 'none' AND {fault} IS NULL)",
     )
     expected = summarise(
         described.frame.selectExpr("loader", "explode(names) AS name"),
@@ -106,11 +104,23 @@ def _field_faults(name: str, reports: DataFrame) -> DataFrame:
         "bad_volume": "(entrd_vol_qt > 0) IS NOT TRUE",
         "bad_side": "(rpt_side_cd IN ('B', 'S')) IS NOT TRUE",
     }
-    distinct_rows = summarise(reports, [quoted(column) for column in types], _copies="count(*)")
+    # A 128-bit fingerprint stands for the whole row in the shuffle. Even among 10^12 rows, the
+    # chance that two different ones share it is below 10^-14.
+    content = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, types))
+    distinct_rows = summarise(
+        reports.selectExpr(
+            _REPORT_MONTH,
+            *(f"{test} AS {fault}" for fault, test in faults.items()),
+            f"xxhash64(1, {content}) AS high",
+            f"xxhash64(2, {content}) AS low",
+        ),
+        ["report_month", "high", "low", *faults],
+        copies="count(*)",
+    )
     return summarise(
         distinct_rows,
-        [f"'{name}' AS source_table", _REPORT_MONTH],
-        reports="sum(_copies)",
-        **{fault: f"sum(IF({test}, _copies, 0))" for fault, test in faults.items()},
-        repeats="sum(_copies - 1)",
+        [f"'{name}' AS source_table", "report_month"],
+        reports="sum(copies)",
+        **{fault: f"sum(IF({fault}, copies, 0))" for fault in faults},
+        repeats="sum(copies - 1)",
     )

@@ -10,6 +10,7 @@ from bondsieve.operators import academic_post, academic_pre
 from bondsieve.operators.interdealer import LOT, drop_mirrored_sells
 from bondsieve.operators.parties import add_locked_in_sides, drop_wash_trades
 from bondsieve.schemas import ACADEMIC_TRADE_COLUMNS
+from bondsieve.storage.scratch import materialize
 
 # Each era's own column names, and the unified ones.
 POST_NAMES = {
@@ -82,7 +83,8 @@ def transactions(pre_reports: DataFrame, post_reports: DataFrame) -> DataFrame:
 
 def distinct_deals(pre_reports: DataFrame, post_reports: DataFrame) -> DataFrame:
     """Every trade once, with only the columns that say who traded what and when."""
-    return drop_mirrored_sells(transactions(pre_reports, post_reports).selectExpr(*DEAL_COLUMNS))
+    deals = transactions(pre_reports, post_reports).selectExpr(*DEAL_COLUMNS)
+    return drop_mirrored_sells(materialize(deals).frame)
 
 
 def with_real_dates(trades: DataFrame) -> DataFrame:

@@ -17,8 +17,19 @@ from bondsieve.schemas import BOND_DAY
 FIRST_DAY = date(1970, 1, 1)
 LAST_DAY = date(2030, 12, 31)
 
-NINE_DAY_FRAME = "ORDER BY position RANGE BETWEEN 8 PRECEDING AND 8 FOLLOWING"
-"""A window frame that reaches four trading days to either side; `position` counts their halves."""
+WINDOW_REACH = 4
+"""Trading days on each side of the centre of a nine-day window."""
+
+# Trading day i has the `position` i * _STEP. The closed days after it lie i + 1 further on: short
+# of the next trading day, and just over four steps from the closed days four trading days away.
+_STEP = 10**8
+_POSITION = f"idx * {_STEP}L + IF(is_trading, 0, idx + 1)"
+
+NINE_DAY_FRAME = (
+    "ORDER BY position"
+    f" RANGE BETWEEN {WINDOW_REACH * _STEP} PRECEDING AND {WINDOW_REACH * _STEP} FOLLOWING"
+)
+"""A window frame from the fourth trading day strictly before a date to the fourth after it."""
 
 MONTH_START = "trunc(trd_exctn_dt, 'month') AS month_start"
 
@@ -44,8 +55,7 @@ def calendar_around(trades: DataFrame, holidays: DataFrame) -> DataFrame:
     """A calendar that reaches a month of open days beyond the first and last execution date.
 
     Besides the columns of `trading_calendar` it has `window_start` and `window_end`, the fourth
-    trading day strictly before and after the date, and `position`. That counts half trading days:
-    it is even on trading days and odd on the closed days between them.
+    trading day strictly before and after the date, and the `position` for `NINE_DAY_FRAME`.
     """
     dates = holidays.selectExpr("holiday_dt", "DATE(NULL) AS cal_dt").union(
         trades.selectExpr("DATE(NULL)", "trd_exctn_dt")
@@ -57,7 +67,7 @@ def calendar_around(trades: DataFrame, holidays: DataFrame) -> DataFrame:
         last=f"date_add(max(cal_dt), {_MARGIN_DAYS})",
         closed=_CLOSED_DAYS,
     )
-    days = _calendar(span).selectExpr("*", "2 * idx + INT(NOT is_trading) AS position")
+    days = _calendar(span).selectExpr("*", f"{_POSITION} AS position")
     nearby = f"OVER (PARTITION BY first {NINE_DAY_FRAME})"
     return days.selectExpr(
         "* EXCEPT (first)",
@@ -74,10 +84,10 @@ def with_calendar(
     return rows.join(days, F.expr(f"{on} = cal_dt"), "left").drop("cal_dt")
 
 
-def bond_day_windows(trades: DataFrame, holidays: DataFrame) -> DataFrame:
+def bond_day_windows(trades: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each bond-day with the bounds of the nine trading days centred on it."""
     bond_days = trades.selectExpr(*BOND_DAY).distinct()
-    return with_calendar(bond_days, calendar_around(trades, holidays), "window_start", "window_end")
+    return with_calendar(bond_days, calendar, "window_start", "window_end")
 
 
 def _calendar(span: DataFrame) -> DataFrame:

@@ -1,33 +1,116 @@
 """Exact medians per bond-day and per centred window of nine trading days.
 
-Trades are first counted by bond, day and price. These *price levels* are shuffled once, to the one
-or two stretches of 32 days whose windows they fall in, and only there copied into each window. So
-the ninefold overlap multiplies distinct prices rather than trades, and never crosses the network.
-The middle is then read off a sorted running count, which spills to disk where Spark's own `median`
-would hold every value of a group in memory.
+A count of trades per month divides the bonds in two. For an *ordinary* bond, each day's prices
+become a sorted array, and a window over a stretch of days merges nine of them at a time. That
+shuffles no price nine times and is several times faster than any join.
+
+A *heavy* bond has a month with too many trades for one task. Its trades are counted by day and
+price, and the middle is read off a sorted running count, which can spill and be split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise
-from bondsieve.operators.calendar import calendar_around, with_calendar
+from bondsieve.operators.calendar import (
+    MONTH_START,
+    NINE_DAY_FRAME,
+    WINDOW_REACH,
+    bond_day_windows,
+    calendar_around,
+    with_calendar,
+)
 from bondsieve.operators.joins import join_on
 from bondsieve.operators.ordering import Ordering, crowded_groups, with_running_totals
 from bondsieve.schemas import BOND_DAY
-from bondsieve.storage.scratch import Materialized, materialize
+from bondsieve.storage.scratch import materialize
 
 PRICE_LEVEL = (*BOND_DAY, "rptd_pr")
 
 SUMMARY_POINTS = 128
-"""Quantiles that stand for a busy day. They move a price's rank by at most 1/256 of the day."""
+"""Quantiles that stand for a heavy bond's day. They move a rank by at most 1/256 of the day."""
 
 _SKETCH_ACCURACY = 2000
-_STRETCH_DAYS = 32
-_STRETCH = ("cusip_id", "stretch")
+_STRETCH_TRADING_DAYS = 32
+
+
+@dataclass(frozen=True)
+class Medians:
+    """Per bond-day and price column `p`: `p_day`, `p_window` and the window's count `p_trades`."""
+
+    rows: DataFrame
+    ordinary_days: DataFrame
+    heavy_days: DataFrame | None
+
+    def per_day(self) -> DataFrame:
+        days = self.ordinary_days.drop("members")
+        return days if self.heavy_days is None else days.unionByName(self.heavy_days)
+
+    def per_row(self) -> DataFrame:
+        """The input rows with their day's medians. Ordinary bonds need no join for this."""
+        rows = self.ordinary_days.selectExpr("* EXCEPT (members)", "inline_outer(members)")
+        if self.heavy_days is None:
+            return rows
+        return rows.unionByName(join_on(self.rows, self.heavy_days, BOND_DAY))
+
+
+def crowded_months(trades: DataFrame, at_most: int | None = None) -> DataFrame | None:
+    """`cusip_id` and `month_start` where there are too many trades for one task, or None."""
+    return crowded_groups(trades, ["cusip_id", MONTH_START], at_most)
+
+
+def take_medians(
+    rows: DataFrame,
+    calendar: DataFrame,
+    crowded: DataFrame | None,
+    prices: Sequence[str] = ("rptd_pr",),
+) -> Medians:
+    """Medians of narrow `rows`, whose `crowded_months` are given.
+
+    Each of the `prices` columns is `rptd_pr` on the rows that count for it, and null elsewhere.
+    """
+    ordinary, heavy = _by_weight(rows, crowded)
+    ordinary_days = _array_medians(ordinary, calendar, prices)
+    if heavy is None:
+        return Medians(rows, ordinary_days, None)
+    counts = {f"{price}_trades": f"count({price})" for price in prices}
+    levels = summarise(heavy, PRICE_LEVEL, **counts)
+    return Medians(rows, ordinary_days, _counted_medians(levels, calendar, prices))
+
+
+def bond_day_medians(trades: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per bond-day: `median_price` of the day, `median_9` of its window and `window_trades`.
+
+    Each trade counts once, whatever its volume, and null prices are skipped.
+    """
+    calendar = calendar_around(trades, holidays)
+    medians = take_medians(trades.selectExpr(*PRICE_LEVEL), calendar, crowded_months(trades))
+    return medians.per_day().selectExpr(
+        *BOND_DAY,
+        "rptd_pr_day AS median_price",
+        "rptd_pr_window AS median_9",
+        "rptd_pr_trades AS window_trades",
+    )
+
+
+def approximate_window_medians(trades: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per bond-day: the exact `window_trades` and a `median_9` within 0.5% of the middle rank.
+
+    Each day of a heavy bond is replaced by evenly spaced quantiles from a sketch, which share its
+    count. Its windows then cost the same however many trades and distinct prices it has.
+    """
+    ordinary, heavy = _by_weight(trades.selectExpr(*PRICE_LEVEL), crowded_months(trades))
+    calendar = calendar_around(trades, holidays)
+    days = take_medians(ordinary, calendar, crowded=None).per_day()
+    if heavy is not None:
+        days = days.unionByName(_counted_medians(_sketched_levels(heavy), calendar, ["rptd_pr"]))
+    return days.selectExpr(
+        *BOND_DAY, "rptd_pr_trades AS window_trades", "rptd_pr_window AS median_9"
+    )
 
 
 def weighted_medians(
@@ -48,98 +131,87 @@ def weighted_medians(
     return summarise(ranked, ordering.keys, **aggregates)
 
 
-def price_levels(trades: DataFrame) -> DataFrame:
-    """One row per bond, day and price; `prices` counts its trades, and is 0 for a null price."""
-    return summarise(trades, PRICE_LEVEL, prices="count(rptd_pr)")
+def _by_weight(rows: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary and of the heavy bonds."""
+    if crowded is None:
+        return rows, None
+    return join_on(rows, crowded, ["cusip_id"], "anti"), join_on(rows, crowded, ["cusip_id"], "semi")
 
 
-def level_medians(levels: Materialized, holidays: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """Per bond-day, the medians of price levels under each of several `counts` columns.
+def _array_medians(rows: DataFrame, calendar: DataFrame, prices: Sequence[str]) -> DataFrame:
+    def middle(array: str) -> str:
+        lower, upper = f"(size({array}) - 1) DIV 2", f"size({array}) DIV 2"
+        return f"get({array}, INT({lower})) / 2 + get({array}, INT({upper})) / 2"
 
-    For a column `n` the result has `n_day_median`, `n_window_median` and the window's sum `n`.
-    """
-    calendar = calendar_around(levels.frame, holidays)
-    first, last = _stretch_of("window_start"), _stretch_of("window_end")
+    details = ", ".join(column for column in rows.columns if column not in BOND_DAY)
+    days = summarise(
+        rows,
+        BOND_DAY,
+        members=f"collect_list(struct({details}))",
+        **{price: f"sort_array(collect_list({price}))" for price in prices},
+    )
+    # A day near the end of its stretch also goes to the next one, whose windows reach it.
+    first, own, last = (
+        f"(idx + {shift}) DIV {_STRETCH_TRADING_DAYS}" for shift in (-WINDOW_REACH, 0, WINDOW_REACH)
+    )
     spread = derive(
-        with_calendar(levels.frame, calendar, "window_start", "window_end"),
+        with_calendar(days, calendar, "idx", "position"),
         stretch=f"explode(sequence({first}, {last}))",
     )
-    own_day = f"IF({_stretch_of('trd_exctn_dt')} = stretch, trd_exctn_dt, NULL)"
-    traded_days = f"collect_set({own_day}) OVER (PARTITION BY {', '.join(_STRETCH)})"
-    crowded = crowded_groups(spread, _STRETCH, at_most=levels.rows)
-    if crowded is None:
-        return _window_medians(derive(spread, centres=traded_days), counts)
-
-    calm = derive(join_on(spread, crowded, _STRETCH, "anti"), centres=traded_days)
-    hot = join_on(spread, crowded, _STRETCH, "semi")
-    hot_days = materialize(summarise(hot, _STRETCH, centres=f"collect_set({own_day})")).lookup
-    hot_windows = hot_days.selectExpr(*_STRETCH, "explode(centres) AS centre")
-    return _window_medians(calm, counts).union(
-        _window_medians(join_on(hot, hot_days, _STRETCH), counts, hot_windows)
+    window = f"OVER (PARTITION BY cusip_id, stretch {NINE_DAY_FRAME})"
+    merged = derive(
+        spread,
+        **{f"{price}_9": f"sort_array(flatten(collect_list({price}) {window}))" for price in prices},
+    )
+    return merged.filter(f"stretch = {own}").selectExpr(
+        *BOND_DAY,
+        "members",
+        *(f"{middle(price)} AS {price}_day" for price in prices),
+        *(f"{middle(f'{price}_9')} AS {price}_window" for price in prices),
+        *(f"BIGINT(size({price}_9)) AS {price}_trades" for price in prices),
     )
 
 
-def bond_day_medians(trades: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Per bond-day: `median_price` of the day, `median_9` of its window and `window_trades`.
-
-    Each trade counts once, whatever its volume, and null prices are skipped.
-    """
-    return _named_medians(price_levels(trades), holidays)
-
-
-def approximate_window_medians(trades: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Per bond-day: the exact `window_trades` and a `median_9` within 0.5% of the middle rank.
-
-    A day with many trades is replaced by evenly spaced quantiles from a sketch, which share its
-    count. The windows then cost the same however heavily a bond trades.
-    """
-    sizes = summarise(trades, BOND_DAY, size="count(rptd_pr)")
-    busy = materialize(sizes.filter(f"size > {SUMMARY_POINTS}").drop("size")).lookup
+def _counted_medians(levels: DataFrame, calendar: DataFrame, prices: Sequence[str]) -> DataFrame:
+    """Medians from rows of bond, day and price, with a count `<price>_trades` for each column."""
+    saved = materialize(levels)
+    window_days = bond_day_windows(saved.frame, calendar).selectExpr(
+        "cusip_id",
+        "trd_exctn_dt AS centre",
+        "explode(sequence(window_start, window_end)) AS trd_exctn_dt",
+    )
+    in_windows = derive(
+        join_on(saved.frame, window_days.hint("merge"), BOND_DAY),
+        **{f"{price}_today": f"IF(trd_exctn_dt = centre, {price}_trades, 0)" for price in prices},
+    ).drop("trd_exctn_dt")
+
+    crowded = crowded_groups(saved.frame, BOND_DAY, saved.rows)
+    if crowded is not None:
+        around = join_on(window_days, crowded, BOND_DAY, "semi").select("cusip_id", "centre")
+        crowded = materialize(around.distinct()).lookup
+    return weighted_medians(
+        in_windows,
+        Ordering(["cusip_id", "centre"], ["rptd_pr"], crowded=crowded),
+        {f"{price}_day": f"{price}_today" for price in prices}
+        | {f"{price}_window": f"{price}_trades" for price in prices},
+        **{f"{price}_trades": f"sum({price}_trades)" for price in prices},
+    ).withColumnRenamed("centre", "trd_exctn_dt")
+
+
+def _sketched_levels(trades: DataFrame) -> DataFrame:
     ranks = ", ".join(f"{(point + 0.5) / SUMMARY_POINTS}D" for point in range(SUMMARY_POINTS))
     sketches = summarise(
-        join_on(trades, busy, BOND_DAY, "semi"),
+        trades,
         BOND_DAY,
         size="count(rptd_pr)",
         quantiles=f"percentile_approx(rptd_pr, array({ranks}), {_SKETCH_ACCURACY})",
     )
-    share = f"size * (point + 1) DIV {SUMMARY_POINTS} - size * point DIV {SUMMARY_POINTS}"
-    summaries = sketches.selectExpr("*", "posexplode(quantiles) AS (point, rptd_pr)").selectExpr(
-        *PRICE_LEVEL, f"{share} AS prices"
-    )
-    levels = price_levels(join_on(trades, busy, BOND_DAY, "anti")).unionByName(summaries)
-    return _named_medians(levels, holidays).selectExpr(*BOND_DAY, "window_trades", "median_9")
-
-
-def _stretch_of(date: str) -> str:
-    return f"unix_date({date}) DIV {_STRETCH_DAYS}"
-
-
-def _window_medians(
-    spread: DataFrame, counts: Sequence[str], crowded: DataFrame | None = None
-) -> DataFrame:
-    """Copy each level into the windows around its stretch's `centres`, and take the medians.
-
-    Windows are symmetric: a day lies in a centre's window just if the centre lies in the day's.
-    """
-    today = (f"IF(trd_exctn_dt = centre, {count}, 0) AS {count}_today" for count in counts)
-    in_windows = (
-        derive(spread, centre="explode_outer(centres)")
-        .filter("centre BETWEEN window_start AND window_end")
-        .selectExpr(*_STRETCH, "centre", "rptd_pr", *counts, *today)
-    )
-    medians = {f"{count}_day_median": f"{count}_today" for count in counts}
-    medians |= {f"{count}_window_median": count for count in counts}
-    by_price = Ordering([*_STRETCH, "centre"], ["rptd_pr"], crowded=crowded)
-    sums = {count: f"sum({count})" for count in counts}
-    return weighted_medians(in_windows, by_price, medians, **sums).selectExpr(
-        "cusip_id", "centre AS trd_exctn_dt", *medians, *counts
-    )
 
+    def trades_below(point: str) -> str:
+        return f"(size * {point} + {SUMMARY_POINTS // 2}) DIV {SUMMARY_POINTS}"
 
-def _named_medians(levels: DataFrame, holidays: DataFrame) -> DataFrame:
-    return level_medians(materialize(levels), holidays, ["prices"]).selectExpr(
-        *BOND_DAY,
-        "prices_day_median AS median_price",
-        "prices_window_median AS median_9",
-        "prices AS window_trades",
+    return summarise(
+        sketches.selectExpr("*", "posexplode_outer(quantiles) AS (point, rptd_pr)"),
+        PRICE_LEVEL,
+        rptd_pr_trades=f"coalesce(sum({trades_below('(point + 1)')} - {trades_below('point')}), 0)",
     )

@@ -77,10 +77,13 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def with_neighbours(
-    rows: DataFrame, ordering: Ordering, value: str, offsets: Mapping[str, int]
+    rows: DataFrame, ordering: Ordering, value: str, offsets: Mapping[str, int], keep: str = "true"
 ) -> DataFrame:
-    """Add a column per offset: `value` that many rows later (earlier if negative), or null."""
-    return _spread(rows, ordering, lambda part, cut: _neighbours(part, cut, value, offsets))
+    """Add a column per offset: `value` that many rows later (earlier if negative), or null.
+
+    Only the rows that then meet the SQL condition `keep` are returned, or shuffled a second time.
+    """
+    return _spread(rows, ordering, lambda part, cut: _neighbours(part, cut, value, offsets, keep))
 
 
 def with_running_totals(rows: DataFrame, ordering: Ordering, weights: Sequence[str]) -> DataFrame:
@@ -128,7 +131,7 @@ def _cut(rows: DataFrame, ordering: Ordering) -> DataFrame:
 
 
 def _neighbours(
-    rows: DataFrame, ordering: Ordering, value: str, offsets: Mapping[str, int]
+    rows: DataFrame, ordering: Ordering, value: str, offsets: Mapping[str, int], keep: str
 ) -> DataFrame:
     def shifted(offset: int, window: str) -> str:
         return f"{'lead' if offset > 0 else 'lag'}({value}, {abs(offset)}) {window}"
@@ -139,7 +142,7 @@ def _neighbours(
     within = over(ordering.block_keys, ordering.order)
     near = [f"{shifted(offset, within)} AS {name}" for name, offset in offsets.items()]
     if not ordering.blocks:
-        return rows.selectExpr("*", *near)
+        return rows.selectExpr("*", *near).filter(keep)
 
     local = rows.selectExpr(
         "*",
@@ -149,15 +152,16 @@ def _neighbours(
     )
     reach = max(map(abs, offsets.values()))
     is_inner = f"{in_block(-reach)} AND {in_block(reach)}"
-    across = over(ordering.keys, [*ordering.blocks, "_place"])
-    edges = derive(
-        local.filter(f"NOT ({is_inner})"),
-        **{
-            name: f"IF({in_block(offset)}, {name}, {shifted(offset, across)})"
-            for name, offset in offsets.items()
-        },
+    # The rows at the edges of a sequence's blocks meet in one lane; all others stay by block.
+    lanes = local.filter(f"NOT ({is_inner}) OR {keep}").selectExpr(
+        "*", f"IF({is_inner}, xxhash64({', '.join(ordering.blocks)}), NULL) AS _lane"
     )
-    return local.filter(is_inner).unionByName(edges).drop("_place", "_size")
+    across = over([*ordering.keys, "_lane"], [*ordering.blocks, "_place"])
+    completed = {
+        name: f"IF({in_block(offset)}, {name}, {shifted(offset, across)})"
+        for name, offset in offsets.items()
+    }
+    return derive(lanes, **completed).filter(keep).drop("_place", "_size", "_lane")
 
 
 def _running_totals(rows: DataFrame, ordering: Ordering, weights: Sequence[str]) -> DataFrame:

@@ -18,19 +18,19 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise, union_all
-from bondsieve.operators.calendar import MONTH_START
+from bondsieve.operators.calendar import MONTH_START, calendar_around
 from bondsieve.operators.joins import join_on, with_match
-from bondsieve.operators.medians import PRICE_LEVEL, bond_day_medians, level_medians
+from bondsieve.operators.medians import PRICE_LEVEL, bond_day_medians, crowded_months, take_medians
 from bondsieve.operators.ordering import Ordering, with_neighbours, with_row_numbers
 from bondsieve.schemas import BOND_DAY
-from bondsieve.storage.scratch import materialize
+from bondsieve.storage.scratch import broadcast_if_small, materialize
 
 DEFAULT_CUTOFF = 0.1
 
 TICK = (*BOND_DAY, "trd_exctn_tm", "rptd_pr")
 SIZED_TICK = (*TICK, "entrd_vol_qt")
 
-_TRADES_PER_STRETCH = 50_000
+TRADES_PER_STRETCH = 50_000
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,6 @@ class FilteredTrades:
 
     tested: DataFrame
     rejected_ticks: DataFrame
-    entered: int
     reversal_dropped: int
     median_dropped: int
 
@@ -53,9 +52,9 @@ class FilteredTrades:
         """The trades that fail, with `dropped_by` as 'reversal' or 'median'."""
         return join_on(self.tested, self.rejected_ticks, TICK)
 
-    @property
     def figures(self) -> dict[str, int]:
-        after_reversal = self.entered - self.reversal_dropped
+        """What each filter drops and leaves. This counts the tested trades."""
+        after_reversal = self.tested.count() - self.reversal_dropped
         return {
             "price_reversal_dropped": self.reversal_dropped,
             "after_price_reversal": after_reversal,
@@ -78,24 +77,26 @@ def is_near(medians: Sequence[str], cutoff: float) -> str:
     return f"coalesce({' AND '.join(tests)}, false)"
 
 
-def with_adjacent_prices(ticks: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Add `price_before` and `price_after`, from the bond's neighbouring trades on any day.
-
-    `at_most` is a bound on the number of ticks, if one is known.
-    """
-    offsets = {"price_before": -1, "price_after": 1}
-    return with_neighbours(*_in_trade_order(ticks, at_most), "rptd_pr", offsets).drop("month_start")
+def find_spikes(
+    ticks: DataFrame, crowded: DataFrame | None, cutoff: float = DEFAULT_CUTOFF
+) -> DataFrame:
+    """The spikes among `ticks`, whose `crowded_months` are given, with their adjacent prices."""
+    return _with_adjacent_prices(ticks, crowded, keep=is_spike(cutoff))
 
 
 def price_changes(trades: DataFrame) -> DataFrame:
     """Number each bond's trades and give each its return and the returns before and after it."""
-    numbered = derive(
-        with_row_numbers(*_in_trade_order(trades.selectExpr(*TICK)), "trade_no"),
-        stretch=f"trade_no DIV {_TRADES_PER_STRETCH}",
+    ticks = trades.selectExpr(*TICK)
+    numbered = with_row_numbers(*_in_trade_order(ticks, crowded_months(ticks)), "trade_no")
+    # A trade near the end of its stretch also goes to the next one, where it is a neighbour.
+    first, own, last = (f"(trade_no + {shift}) DIV {TRADES_PER_STRETCH}" for shift in (-1, 0, 2))
+    adjacent = with_neighbours(
+        derive(numbered, stretch=f"explode(sequence({first}, {last}))"),
+        Ordering(["cusip_id", "stretch"], ["trade_no"]),
+        "rptd_pr",
+        {"second_before": -2, "before": -1, "after": 1},
     )
-    by_number = Ordering(["cusip_id"], ["trade_no"], blocks=["stretch"])
-    offsets = {"second_before": -2, "before": -1, "after": 1}
-    return with_neighbours(numbered, by_number, "rptd_pr", offsets).selectExpr(
+    return adjacent.filter(f"stretch = {own}").selectExpr(
         "cusip_id",
         "trade_no",
         "trd_exctn_dt",
@@ -109,8 +110,8 @@ def price_changes(trades: DataFrame) -> DataFrame:
 
 def reversal_filter(trades: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Drop the spikes. All trades are tested once, against their unfiltered neighbours."""
-    spikes = with_adjacent_prices(trades.selectExpr(*TICK)).filter(is_spike(cutoff))
-    return join_on(trades, spikes, TICK, "anti")
+    spikes = find_spikes(trades.selectExpr(*TICK), crowded_months(trades), cutoff)
+    return join_on(trades, materialize(spikes).lookup, TICK, "anti")
 
 
 def median_filter(
@@ -122,27 +123,31 @@ def median_filter(
 
 
 def filter_prices(
-    trades: DataFrame, holidays: DataFrame, cutoff: float = DEFAULT_CUTOFF
+    trades: DataFrame,
+    holidays: DataFrame,
+    cutoff: float = DEFAULT_CUTOFF,
+    at_most: int | None = None,
 ) -> FilteredTrades:
-    """Apply the reversal filter, then the median filter with medians over what the first kept."""
-    adjacent = with_adjacent_prices(trades.selectExpr(*TICK))
-    ticks = materialize(
-        adjacent.selectExpr(*TICK, f"{is_spike(cutoff)} AS spike"), spikes="count_if(spike)"
-    )
-    medians = bond_day_medians(ticks.frame.filter("NOT spike"), holidays)
-    failing = join_on(ticks.frame, medians, BOND_DAY, "left").filter(
-        f"spike OR NOT {is_near(['median_9', 'median_price'], cutoff)}"
-    )
-    verdicts = summarise(
-        failing, TICK, copies="count(*)", dropped_by="IF(any(spike), 'reversal', 'median')"
+    """Apply the reversal filter, then the median filter with medians over what the first kept.
+
+    A few columns of `trades` are read several times, so it should be a stored table. `at_most` is
+    a bound on its rows, if one is known.
+    """
+    ticks = trades.selectExpr(*TICK)
+    crowded = crowded_months(ticks, at_most)
+    spikes = materialize(find_spikes(ticks, crowded, cutoff))
+    calm = join_on(ticks, spikes.lookup, TICK, "anti")
+    tested = take_medians(calm, calendar_around(ticks, holidays), crowded).per_row()
+    far = tested.filter(f"NOT {is_near(['rptd_pr_window', 'rptd_pr_day'], cutoff)}")
+    strays = materialize(summarise(far, TICK, copies="count(*)"), trades="coalesce(sum(copies), 0)")
+    rejected = spikes.frame.selectExpr(*TICK, "'reversal' AS dropped_by").union(
+        strays.frame.selectExpr(*TICK, "'median'")
     )
-    rejected = materialize(verdicts, trades="coalesce(sum(copies), 0)")
     return FilteredTrades(
         tested=trades,
-        rejected_ticks=rejected.lookup.drop("copies"),
-        entered=ticks.rows,
-        reversal_dropped=ticks.figures["spikes"],
-        median_dropped=rejected.figures["trades"] - ticks.figures["spikes"],
+        rejected_ticks=broadcast_if_small(rejected, spikes.rows + strays.rows),
+        reversal_dropped=spikes.rows,
+        median_dropped=strays.figures["trades"],
     )
 
 
@@ -152,20 +157,16 @@ def spikes_until_none(trades: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> Data
     Bad prices can hide each other, so dropping one may expose the next. Each further pass looks
     only at the bonds that lost a trade in the one before.
     """
-    ticks, at_most = trades.selectExpr(*SIZED_TICK), None
+    ticks = trades.selectExpr(*SIZED_TICK)
+    crowded = crowded_months(ticks)
     dropped = []
     for number in count(1):
-        adjacent = with_adjacent_prices(ticks, at_most)
-        tested = materialize(
-            adjacent.selectExpr(*SIZED_TICK, f"{is_spike(cutoff)} AS spike"),
-            spikes="count_if(spike)",
-        )
-        spikes = tested.frame.filter("spike")
-        dropped.append(spikes.selectExpr(*SIZED_TICK, f"{number} AS dropped_in"))
-        if not tested.figures["spikes"]:
+        spikes = materialize(find_spikes(ticks, crowded, cutoff))
+        dropped.append(spikes.frame.selectExpr(*SIZED_TICK, f"{number} AS dropped_in"))
+        if not spikes.rows:
             break
-        ticks = with_match(tested.frame.filter("NOT spike").drop("spike"), spikes, ["cusip_id"])
-        at_most = tested.rows
+        left = join_on(ticks, spikes.lookup, TICK, "anti")
+        ticks = materialize(with_match(left, spikes.lookup, ["cusip_id"])).frame
     return union_all(dropped)
 
 
@@ -174,46 +175,43 @@ def cutoff_sweep(
 ) -> DataFrame:
     """Count what both filters drop and keep at each cutoff.
 
-    The cutoffs share one sort for the neighbours and one for the medians: each is just another
-    count column on the same price levels.
+    The cutoffs share all shuffles: each is just another price column, null on its own spikes.
     """
-    calm = {percent: f"calm_{percent}" for percent in percentages}
-    levels = materialize(
-        summarise(
-            with_adjacent_prices(trades.selectExpr(*TICK)),
-            PRICE_LEVEL,
-            trades="count(*)",
-            prices="count(rptd_pr)",
-            **{
-                name: f"count(IF({is_spike(percent / 100)}, NULL, rptd_pr))"
-                for percent, name in calm.items()
-            },
-        )
+    ticks = trades.selectExpr(*TICK)
+    crowded = crowded_months(ticks)
+    cutoffs = {f"calm_{percent}": percent / 100 for percent in percentages}
+    calm = _with_adjacent_prices(ticks, crowded).selectExpr(
+        *PRICE_LEVEL,
+        *(f"IF({is_spike(cutoff)}, NULL, rptd_pr) AS {name}" for name, cutoff in cutoffs.items()),
     )
-    medians = level_medians(levels, holidays, list(calm.values())).drop(*calm.values())
+    tested = take_medians(calm, calendar_around(ticks, holidays), crowded, list(cutoffs)).per_row()
 
-    per_day, overall, rows = {}, {}, []
-    for percent, name in calm.items():
-        near = is_near([f"{name}_window_median", f"{name}_day_median"], percent / 100)
+    per_day, overall, rows = {"trades": "count(*)"}, {}, []
+    for percent, (name, cutoff) in zip(percentages, cutoffs.items(), strict=True):
         spikes, kept, days = (f"{figure}_{percent}" for figure in ("spikes", "kept", "days"))
-        per_day |= {spikes: f"sum(prices - {name})", kept: f"sum(IF({near}, {name}, 0))"}
-        overall |= {
-            spikes: f"coalesce(sum({spikes}), 0)",
-            kept: f"coalesce(sum({kept}), 0)",
-            days: f"count_if({kept} > 0)",
-        }
+        near = is_near([f"{name}_window", f"{name}_day"], cutoff)
+        per_day[spikes] = f"count(rptd_pr) - count({name})"
+        per_day[kept] = f"count({name}) FILTER (WHERE {near})"
+        overall[days] = f"count_if({kept} > 0)"
         rows.append(f"{percent}, {spikes}, trades - {spikes} - {kept}, {kept}, {days}")
-    bond_days = summarise(
-        join_on(levels.frame, medians, BOND_DAY), BOND_DAY, trades="sum(trades)", **per_day
-    )
-    return summarise(bond_days, [], trades="coalesce(sum(trades), 0)", **overall).selectExpr(
+    overall |= {figure: f"coalesce(sum({figure}), 0)" for figure in per_day}
+    return summarise(summarise(tested, BOND_DAY, **per_day), [], **overall).selectExpr(
         f"stack({len(rows)}, {', '.join(rows)})"
         " AS (cutoff_pct, reversal_dropped, median_dropped, kept, bond_days)"
     )
 
 
-def _in_trade_order(ticks: DataFrame, at_most: int | None = None) -> tuple[DataFrame, Ordering]:
+def _with_adjacent_prices(
+    ticks: DataFrame, crowded: DataFrame | None, keep: str = "true"
+) -> DataFrame:
+    """Add `price_before` and `price_after`, from the bond's neighbouring trades on any day."""
+    offsets = {"price_before": -1, "price_after": 1}
+    adjacent = with_neighbours(*_in_trade_order(ticks, crowded), "rptd_pr", offsets, keep)
+    return adjacent.drop("month_start")
+
+
+def _in_trade_order(ticks: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, Ordering]:
     """Order each bond's ticks by date, time, price and any other column, in blocks of a month."""
     order = [*TICK[1:], *(column for column in ticks.columns if column not in TICK)]
-    monthly = ticks.selectExpr("*", MONTH_START)
-    return monthly, Ordering(["cusip_id"], order, ["month_start"]).measured(monthly, at_most)
+    ordering = Ordering(["cusip_id"], order, blocks=["month_start"], crowded=crowded)
+    return ticks.selectExpr("*", MONTH_START), ordering

@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame
 from bondsieve import schemas
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.functions.trades import is_regular
-from bondsieve.operators import enhanced, enhanced_post, enhanced_pre
+from bondsieve.operators import enhanced_post, enhanced_pre
 from bondsieve.operators.calendar import NINE_DAY_FRAME, calendar_around, with_calendar
 from bondsieve.operators.daily import daily_prices
+from bondsieve.operators.interdealer import drop_mirrored_buys
 from bondsieve.operators.joins import join_on, with_match
 from bondsieve.operators.prices import DEFAULT_CUTOFF, SIZED_TICK, filter_prices
 from bondsieve.schemas import BOND_DAY
 from bondsieve.sources.tables import require_columns
 from bondsieve.storage.live import ENHANCED_DAY, Change, DatedRows, LiveTables, with_days
-from bondsieve.storage.scratch import materialize
+from bondsieve.storage.scratch import Materialized, materialize
 
 DAILY_PRICES = "daily_prices"
 
@@ -52,7 +53,8 @@ def apply_delivery(
         return tables
     require_columns(reports, schemas.ENHANCED_REPORTS, label)
     touched = with_days(reports.selectExpr(*BOND_DAY).distinct(), ENHANCED_DAY)
-    cleaned = _clean_again(tables, reports, touched)
+    transactions = _clean_again(tables, reports, touched)
+    cleaned = transactions.frame
 
     def untouched(table: str, model: DataFrame, days: set[int] | None) -> DataFrame:
         return join_on(tables.read_like(table, model, days), touched.lookup, BOND_DAY, "anti")
@@ -62,10 +64,10 @@ def apply_delivery(
         others = with_match(untouched(_TRADED_DAYS, traded, None), touched.lookup, ["cusip_id"])
         reach = with_days(_reach(others.union(traded), touched.frame, holidays), ENHANCED_DAY)
         context = join_on(untouched(_TRADES, cleaned, reach.days), reach.lookup, BOND_DAY, "semi")
-        prices = _price(context.union(cleaned), holidays, cutoff, number)
+        prices = _price(materialize(context.union(cleaned)), holidays, cutoff, number)
         daily = Change(_restate(tables, prices, reach), ENHANCED_DAY, reach.days)
     else:
-        daily = Change(_price(cleaned, holidays, cutoff, number), ENHANCED_DAY)
+        daily = Change(_price(transactions, holidays, cutoff, number), ENHANCED_DAY)
 
     def replacing(table: str, rows: DataFrame) -> Change:
         return Change(untouched(table, rows, touched.days).union(rows), ENHANCED_DAY, touched.days)
@@ -82,7 +84,7 @@ def apply_delivery(
     return tables
 
 
-def _clean_again(tables: LiveTables, reports: DataFrame, touched: DatedRows) -> DataFrame:
+def _clean_again(tables: LiveTables, reports: DataFrame, touched: DatedRows) -> Materialized:
     """The transactions of the touched bond-days, from their earlier and their new reports."""
     earlier = tables.read_like(_REPORTS, reports, touched.days)
     known = join_on(earlier, touched.lookup, BOND_DAY, "semi").unionByName(reports)
@@ -91,11 +93,13 @@ def _clean_again(tables: LiveTables, reports: DataFrame, touched: DatedRows) ->
     if pre_era.rows:
         merged = merged.unionByName(enhanced_pre.clean(pre_era.frame))
     regularity = f"{is_regular(schemas.ENHANCED)} AS is_regular"
-    return materialize(enhanced.to_transactions(merged).selectExpr(*SIZED_TICK, regularity)).frame
+    sides = "rpt_side_cd", "cntra_mp_id"
+    narrow = materialize(merged.selectExpr(*SIZED_TICK, regularity, *sides)).frame
+    return materialize(drop_mirrored_buys(narrow).drop(*sides))
 
 
-def _price(trades: DataFrame, holidays: DataFrame, cutoff: float, number: int) -> DataFrame:
-    kept = filter_prices(trades, holidays, cutoff).trades
+def _price(trades: Materialized, holidays: DataFrame, cutoff: float, number: int) -> DataFrame:
+    kept = filter_prices(trades.frame, holidays, cutoff, trades.rows).trades
     return derive(daily_prices(kept.filter("is_regular")), count_changed_in=f"{number:d}")
 
 
@@ -108,7 +112,7 @@ def _reach(traded: DataFrame, touched: DataFrame, holidays: DataFrame) -> DataFr
         traded="any(NOT is_touch)",
     )
     days = materialize(days).frame
-    # Like `position`, `turn` counts in halves: a day that lost all its trades lies between two.
+    # `turn` rises by two per traded day, and a day that lost all its trades lies halfway between.
     placed = derive(
         with_calendar(days, calendar_around(days, holidays), "position"),
         turn="2 * count_if(traded) OVER (PARTITION BY cusip_id ORDER BY trd_exctn_dt)"

@@ -20,7 +20,8 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_day_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds of each bond-day's centred window of nine trading days."""
     tables = Tables(spark, data_dir)
-    return calendar.bond_day_windows(tables.trades, tables.holidays)
+    days = calendar.calendar_around(tables.trades, tables.holidays)
+    return calendar.bond_day_windows(tables.trades, days)
 
 
 def price_change(spark: SparkSession, data_dir: str) -> DataFrame:

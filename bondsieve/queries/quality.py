@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bondsieve.analytics import explanations, quality
+from bondsieve.functions.concurrency import side_by_side
 from bondsieve.operators import academic, enhanced
 from bondsieve.plans import funnels
 from bondsieve.sources.tables import Tables
@@ -37,7 +38,11 @@ def report_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two feeds' cleaned trades side by side, per bond-day."""
     tables = Tables(spark, data_dir)
-    deals = academic.distinct_deals(tables.academic_pre, tables.academic_post)
-    return explanations.reconcile_feeds(
-        academic.with_real_dates(deals), enhanced.transactions(tables.enhanced)
+    named, anonymous = side_by_side(
+        spark,
+        [
+            lambda: academic.distinct_deals(tables.academic_pre, tables.academic_post),
+            lambda: enhanced.transactions(tables.enhanced, columns=()),
+        ],
     )
+    return explanations.reconcile_feeds(academic.with_real_dates(named), anonymous)

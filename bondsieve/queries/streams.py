@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bondsieve.operators.prices import SIZED_TICK
 from bondsieve.sources import archive
 from bondsieve.sources.tables import Tables
 from bondsieve.storage.live import LiveTables
@@ -31,27 +32,27 @@ def stream_post_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provisional bond-day prices from the stream of enhanced reports."""
-    reports = Tables(spark, data_dir).enhanced
+    reports = Tables(spark, data_dir).enhanced.selectExpr(*trades.DAILY_PRICES_INPUT)
     return _backfill(reports, "trd_rpt_dt", trades.start_daily_prices).read(trades.DAILY_PRICES)
 
 
 def stream_unmatched_dealer_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interdealer reports that the counterparty didn't confirm within fifteen minutes."""
-    reports = Tables(spark, data_dir).academic_post
+    reports = Tables(spark, data_dir).academic_post.selectExpr(*alerts.CONFIRMATION_INPUT)
     stored = _backfill(reports, "trd_rpt_dt", alerts.start_unconfirmed_reports)
     return stored.read(alerts.UNCONFIRMED)
 
 
 def stream_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that jump and come back, flagged as soon as the bond's next trade is known."""
-    saved = Tables(spark, data_dir).trades
+    saved = Tables(spark, data_dir).trades.selectExpr(*SIZED_TICK)
     stored = _backfill(saved, "unix_date(trd_exctn_dt)", alerts.start_price_spikes)
     return stored.read(alerts.SPIKES)
 
 
 def stream_report_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, amendments and late trades of the enhanced feed per hour of filing."""
-    reports = Tables(spark, data_dir).enhanced
+    reports = Tables(spark, data_dir).enhanced.selectExpr(*monitoring.HOURLY_COUNTS_INPUT)
     stored = _backfill(reports, "trd_rpt_dt", monitoring.start_hourly_counts)
     return stored.read(monitoring.HOURLY_COUNTS)
 

@@ -44,6 +44,16 @@ class Dialect:
             WHEN {line} RLIKE r'^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z'
             THEN regexp_extract_all({line} || ',', r'({_CSV_FIELD}),') END"""
 
+    def fault(self) -> str:
+        """Why `line_text` gives no row under a header of `width` fields, or null if it does."""
+        count = f"octet_length(line_text) - octet_length(replace(line_text, '{self.separator}')) + 1"
+        if self.quoting:
+            count = f"""IF(contains(line_text, '"'), array_size({self.split("line_text")}), {count})"""
+        return f"""CASE WHEN line_text = '' THEN 'empty'
+                        WHEN {count} = width THEN NULL
+                        WHEN {count} IS NULL THEN 'quoting'
+                        ELSE 'field_count' END"""
+
     def text(self, field: str) -> str:
         """A raw field without its quotes or surrounding spaces."""
         if not self.quoting:
@@ -59,11 +69,6 @@ class Dialect:
 PIPE_SEPARATED = Dialect("|")
 COMMA_SEPARATED = Dialect(",", quoting=True)
 
-FAULT = """CASE WHEN line_text = '' THEN 'empty'
-                WHEN fields IS NULL THEN 'quoting'
-                WHEN NOT size(fields) <=> width THEN 'field_count' END"""
-"""Why a line gives no row, from its `line_text`, its `fields` and its header's `width`."""
-
 
 @dataclass(frozen=True)
 class Loaded:
@@ -83,7 +88,7 @@ def read_files(listing: DataFrame, dialect: Dialect, layout: Layout) -> Loaded:
     found = {name for file in named.select("names").collect() for name in file.names or ()}
     columns = {**layout, **dict.fromkeys(sorted(found - {*layout, *ORIGIN, ""}), "string")}
     files = broadcast_if_small(_with_places(named, columns), len(paths))
-    checked = _checked(_read_lines(listing, paths).join(files, "uri"), dialect)
+    checked = derive(_read_lines(listing, paths).join(files, "uri"), fault=dialect.fault())
 
     # A split can't tell a file's first line from a later copy of it, so all of them are set apart
     # with the malformed lines. Whatever is left after one per file is data.
@@ -104,7 +109,7 @@ def read_files(listing: DataFrame, dialect: Dialect, layout: Layout) -> Loaded:
 def parse_lines(files: DataFrame, lines: DataFrame, dialect: Dialect, layout: Layout) -> Loaded:
     """Parse `lines` that are already in a table, linked to their `files` by `file_id`."""
     placed = _with_places(derive(files, names=dialect.names("header_text")), layout)
-    checked = _checked(lines.join(placed, "file_id"), dialect)
+    checked = derive(lines.join(placed, "file_id"), fault=dialect.fault())
     return Loaded(
         rows=_typed(checked.filter("fault IS NULL"), dialect, layout),
         rejects=checked.filter("fault IS NOT NULL").selectExpr(*_REJECT_COLUMNS),
@@ -115,14 +120,10 @@ def _with_places(files: DataFrame, columns: Layout) -> DataFrame:
     """Replace each file's header `names` by their number and the place of each of `columns`."""
     places = ", ".join(f"INT(array_position(names, {_literal(name)})) - 1" for name in columns)
     return files.selectExpr(
-        "* EXCEPT (names)", "size(names) AS width", f"array({places}) AS places"
+        "* EXCEPT (names)", "array_size(names) AS width", f"array({places}) AS places"
     )
 
 
-def _checked(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    return derive(derive(lines, fields=dialect.split("line_text")), fault=FAULT)
-
-
 def _read_headers(listing: DataFrame) -> tuple[DataFrame, list[str]]:
     """`listing` with each file's `header_text`, and the paths. Reads one line of each file."""
     spark = listing.sparkSession
@@ -141,12 +142,13 @@ def _read_lines(listing: DataFrame, paths: Sequence[str]) -> DataFrame:
 
 
 def _typed(lines: DataFrame, dialect: Dialect, columns: Layout) -> DataFrame:
-    texts = (
-        f"{dialect.text(f'get(fields, places[{number}])')} AS {quoted(name)}"
-        for number, name in enumerate(columns)
+    split = lines.selectExpr(*ORIGIN, "places", f"{dialect.split('line_text')} AS fields")
+    in_order = f"transform(places, place -> {dialect.text('get(fields, place)')})"
+    values = (
+        f"{parse(f'texts[{number}]', kind)} AS {quoted(name)}"
+        for number, (name, kind) in enumerate(columns.items())
     )
-    values = (f"{parse(quoted(name), kind)} AS {quoted(name)}" for name, kind in columns.items())
-    return lines.selectExpr(*ORIGIN, *texts).selectExpr(*ORIGIN, *values)
+    return derive(split, texts=in_order).selectExpr(*ORIGIN, *values)
 
 
 def _literal(text: str) -> str:

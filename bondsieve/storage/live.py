@@ -24,7 +24,7 @@ from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.dates import date_number
 from bondsieve.functions.frames import derive
 from bondsieve.storage.files import Folder
-from bondsieve.storage.scratch import materialize, observed
+from bondsieve.storage.scratch import Materialized, materialize, observed
 
 _MANIFESTS = "manifests"
 
@@ -54,18 +54,16 @@ ENHANCED_DAY = day_of(date_number("trd_exctn_dt"))
 
 
 @dataclass(frozen=True)
-class DatedRows:
+class DatedRows(Materialized):
     """Rows that are computed once, and the days that they fall on."""
 
-    frame: DataFrame
-    lookup: DataFrame
     days: set[int]
 
 
 def with_days(rows: DataFrame, day: str) -> DatedRows:
     """Compute `rows` and collect their distinct days, which the calendar bounds."""
     saved = materialize(rows, days=f"to_json(collect_set({day}))")
-    return DatedRows(saved.frame, saved.lookup, set(json.loads(saved.figures["days"])))
+    return DatedRows(saved.frame, saved.rows, {}, set(json.loads(saved.figures["days"])))
 
 
 class LiveTables:

@@ -11,8 +11,9 @@ from bondsieve.functions.trades import IS_LOCKED_IN, is_dealer
 from bondsieve.operators import academic_post
 from bondsieve.operators.interdealer import LOT
 from bondsieve.operators.joins import join_on
+from bondsieve.operators.medians import crowded_months
 from bondsieve.operators.parties import IS_WASH
-from bondsieve.operators.prices import DEFAULT_CUTOFF, SIZED_TICK, is_spike, with_adjacent_prices
+from bondsieve.operators.prices import DEFAULT_CUTOFF, SIZED_TICK, find_spikes
 from bondsieve.storage.live import ACADEMIC_DAY, ENHANCED_DAY, Change, LiveTables, with_days
 from bondsieve.streaming.merging import start_merging
 
@@ -21,6 +22,19 @@ UNCONFIRMED = "unconfirmed"
 
 CONFIRMATION_SECONDS = 900
 
+CONFIRMATION_INPUT = (
+    "rec_ct_nb",
+    *LOT,
+    "rpt_side_cd",
+    *academic_post.GIVE_UP_IDS,
+    *academic_post.GIVE_UP_IDS.values(),
+    "trd_st_cd",
+    "asof_cd",
+    "lckd_in_fl",
+    "trd_rpt_dt",
+    "trd_rpt_tm",
+)
+
 _LAST_TRADES = "last_trades"
 _CONFIRMATIONS = "confirmations"
 
@@ -39,13 +53,13 @@ def start_price_spikes(
     """
 
     def merge(tables: LiveTables, arrivals: DataFrame) -> dict[str, Change]:
-        batch = with_days(arrivals.selectExpr(*SIZED_TICK), ENHANCED_DAY)
+        batch = with_days(arrivals, ENHANCED_DAY)
         seen = tables.days(_LAST_TRADES)
         if batch.days and seen and min(batch.days) <= max(seen):
             raise ValueError(f"trades of {min(batch.days)} came after those of {max(seen)}")
         ticks = tables.read_like(_LAST_TRADES, batch.frame, seen).union(batch.frame)
         # The older of two kept trades has no price before it, so it is never flagged again.
-        spikes = with_adjacent_prices(ticks).filter(is_spike(cutoff))
+        spikes = find_spikes(ticks, crowded_months(batch.frame, batch.rows), cutoff)
         backwards = ", ".join(f"{column} DESC NULLS FIRST" for column in SIZED_TICK[1:])
         aged = derive(ticks, age=f"row_number() OVER (PARTITION BY cusip_id ORDER BY {backwards})")
         return {
@@ -53,7 +67,7 @@ def start_price_spikes(
             _LAST_TRADES: Change(aged.filter("age <= 2").drop("age"), ENHANCED_DAY, seen),
         }
 
-    return start_merging(trades, store_dir, merge, every)
+    return start_merging(trades.selectExpr(*SIZED_TICK), store_dir, merge, every)
 
 
 def start_unconfirmed_reports(
@@ -64,7 +78,8 @@ def start_unconfirmed_reports(
     That is a mirrored report filed at most fifteen minutes away. It may arrive in any later batch,
     and then takes the report off the table.
     """
-    return start_merging(reports, store_dir, _merge_unconfirmed, every)
+    needed = reports.selectExpr(*CONFIRMATION_INPUT)
+    return start_merging(needed, store_dir, _merge_unconfirmed, every)
 
 
 def _merge_unconfirmed(tables: LiveTables, reports: DataFrame) -> dict[str, Change]:

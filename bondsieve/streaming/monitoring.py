@@ -13,6 +13,9 @@ from bondsieve.streaming.merging import start_merging
 
 HOURLY_COUNTS = "hourly_counts"
 
+_MESSAGE = ("msg_seq_nb", "cusip_id", "trc_st", "asof_cd")
+HOURLY_COUNTS_INPUT = ("trd_rpt_dt", "trd_rpt_tm", *_MESSAGE)
+
 _FILING_DAY = day_of(date_number("date_from_unix_date(floor(unix_seconds(hour_start) / 86400))"))
 
 
@@ -22,13 +25,8 @@ def hourly_counts(reports: DataFrame, max_lateness: str | None = None) -> DataFr
     By default no report is too late, so the state holds every message; keep it on disk with the
     RocksDB state store. `max_lateness`, such as '7 days', bounds it and ignores older resends.
     """
-    messages = (
-        reports.selectExpr(
-            f"{REPORT_TIMESTAMP} AS filed", "msg_seq_nb", "cusip_id", "trc_st", "asof_cd"
-        )
-        .filter("filed IS NOT NULL")
-        .fillna("")
-    )
+    timed = reports.selectExpr(f"{REPORT_TIMESTAMP} AS filed", *_MESSAGE)
+    messages = timed.filter("filed IS NOT NULL").fillna("")
     if max_lateness:
         messages = messages.withWatermark("filed", max_lateness)
     return summarise(

@@ -19,6 +19,15 @@ TRADES = "trades"
 WITHDRAWALS = "withdrawals"
 DAILY_PRICES = "daily_prices"
 
+DAILY_PRICES_INPUT = (
+    *enhanced_post.MESSAGE_KEY,
+    "trc_st",
+    "trd_rpt_dt",
+    "wis_fl",
+    "spcl_trd_fl",
+    "trdg_mkt_cd",
+)
+
 # The matching sell may not have come yet, so every dealer buy is left out.
 _IS_PRICED = f"""{HAS_POSITIVE_TERMS} AND {is_regular(ENHANCED)}
                  AND NOT (cntra_mp_id = 'D' AND rpt_side_cd = 'B')"""
@@ -35,7 +44,11 @@ def start_daily_prices(
     reports: DataFrame, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table `daily_prices` current from enhanced post reports, without price filters."""
-    return start_merging(reports, store_dir, _merge_enhanced, every)
+    relevant = reports.fillna("").filter(
+        f"{enhanced_post.IS_WITHDRAWAL} OR {enhanced_post.IS_TRADE} AND {_IS_PRICED}"
+    )
+    keyed = relevant.selectExpr(*enhanced_post.MESSAGE_KEY, f"{enhanced_post.IS_TRADE} AS is_trade")
+    return start_merging(keyed, store_dir, _merge_enhanced, every)
 
 
 def _merge_academic(tables: LiveTables, reports: DataFrame) -> dict[str, Change]:
@@ -51,18 +64,12 @@ def _merge_academic(tables: LiveTables, reports: DataFrame) -> dict[str, Change]
 
 
 def _merge_enhanced(tables: LiveTables, reports: DataFrame) -> dict[str, Change]:
-    keys = enhanced_post.MESSAGE_KEY
-    relevant = reports.fillna("").filter(
-        f"{enhanced_post.IS_WITHDRAWAL} OR {enhanced_post.IS_TRADE} AND {_IS_PRICED}"
-    )
-    batch = with_days(
-        relevant.selectExpr(*keys, f"{enhanced_post.IS_TRADE} AS is_trade"), ENHANCED_DAY
-    )
+    batch = with_days(reports, ENHANCED_DAY)
     changes = _withdraw(
         tables,
         batch.frame.filter("is_trade").drop("is_trade"),
         batch.frame.filter("NOT is_trade").drop("is_trade"),
-        keys,
+        enhanced_post.MESSAGE_KEY,
         ENHANCED_DAY,
         batch.days,
     )

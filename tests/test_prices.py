@@ -65,7 +65,7 @@ def test_windows_skip_any_closure_and_work_in_any_year(spark):
     holidays = table(spark, HOLIDAYS, [{"holiday_dt": day} for day in closed])
     for some in (days, days[2:3]):
         rows = trades(spark, *({"trd_exctn_dt": day} for day in some))
-        found = calendar.bond_day_windows(rows, holidays)
+        found = calendar.bond_day_windows(rows, calendar.calendar_around(rows, holidays))
         expected = [(day, *window_of(day, closed)) for day in some]
         assert values(found, "trd_exctn_dt", "window_start", "window_end") == expected
 
@@ -90,9 +90,11 @@ def test_medians_are_exact(spark, holidays, limit):
         assert window_trades == len(around)
 
 
-def test_approximate_medians_stay_within_their_rank_error(spark, holidays):
+@pytest.mark.parametrize("limit", [2000, 0], ids=["one heavy bond", "all heavy"])
+def test_approximate_medians_stay_within_their_rank_error(spark, holidays, limit):
     rows = random_trades(15_000)
-    found = medians.approximate_window_medians(trades(spark, *rows), holidays).collect()
+    with settings(spark, {GROUP_ROWS_SETTING: limit}):
+        found = medians.approximate_window_medians(trades(spark, *rows), holidays).collect()
     assert len(found) == len({(row["cusip_id"], row["trd_exctn_dt"]) for row in rows})
     for bond, day, window_trades, median in found:
         around = np.array(prices_between(rows, bond, *window_of(day)))
@@ -102,6 +104,15 @@ def test_approximate_medians_stay_within_their_rank_error(spark, holidays):
             assert min(np.mean(around <= median), np.mean(around >= median)) >= 0.495
 
 
+def test_returns_reach_across_months_and_stretches(spark, monkeypatch):
+    monkeypatch.setattr(prices, "TRADES_PER_STRETCH", 2)
+    changes = prices.price_changes(price_series(spark, bond=[1, 2, 6, 3, 0, 4, None, 5]))
+    returns = [None, 1, 2, -0.5, -1, None, None, None]
+    columns = "trade_no", "price_change", "price_change_lag", "price_change_lead"
+    expected = zip(range(1, 9), returns, [None, *returns[:-1]], [*returns[1:], None], strict=True)
+    assert values(changes, *columns) == list(expected)
+
+
 def test_only_a_jump_that_comes_back_is_a_spike(spark):
     rows = price_series(
         spark,
@@ -128,7 +139,7 @@ def test_medians_are_taken_after_the_spikes_are_gone(spark, holidays):
     filtered = prices.filter_prices(rows, holidays)
     assert values(filtered.trades, "trd_exctn_tm") == [1, 6, 7]
     assert values(filtered.rejects.filter("dropped_by = 'reversal'"), "trd_exctn_tm") == [2, 3]
-    assert (filtered.entered, filtered.reversal_dropped, filtered.median_dropped) == (8, 2, 3)
+    assert list(filtered.figures().values()) == [2, 6, 3, 3]
 
 
 def test_a_missing_term_makes_a_sum_unknown(spark):

@@ -30,11 +30,12 @@ def test_the_eight_samples_take_one_scan_and_one_shuffle(spark, tiny_dir, capsys
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
-def test_prices_are_copied_into_windows_after_their_only_shuffle(spark, tiny_dir, capsys):
+def test_medians_join_only_the_calendar_and_never_gather_a_whole_bond(spark, tiny_dir, capsys):
     tables = Tables(spark, tiny_dir)
     plan = plan_of(medians.bond_day_medians(tables.trades, tables.holidays), capsys)
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert plan.index("explode(centres") < plan.index("Exchange hashpartitioning")
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1
+    second_keys = re.findall(r"Exchange hashpartitioning\(cusip_id#\d+, (\w+)", plan)
+    assert second_keys == ["stretch", "trd_exctn_dt"]
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, capsys):

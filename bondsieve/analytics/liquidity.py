@@ -41,8 +41,9 @@ def monthly_liquidity(trades: DataFrame, calendar: DataFrame) -> DataFrame:
     days = summarise(
         steps, BOND_DAY, trades="count(*)", volume="sum(entrd_vol_qt)", impact=f"sum({impact})"
     )
+    open_days = f"count_if(is_trading) {IN_MONTH} AS open_days"
     return summarise(
-        with_calendar(days, calendar, "is_trading", f"count_if(is_trading) {IN_MONTH} AS open_days"),
+        with_calendar(days, calendar, "is_trading", open_days),
         ["cusip_id", MONTH_START],
         trades="sum(trades)",
         volume="sum(volume)",

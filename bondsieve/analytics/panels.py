@@ -11,7 +11,7 @@ CLOSING_DAYS = 5
 
 
 def daily_panel(daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every trading day from a bond's first price to its last, with the latest price and its age."""
+    """Each trading day from a bond's first price to its last: the latest price and its age."""
     priced = with_calendar(daily.filter("clean_price IS NOT NULL"), calendar, "idx AS price_idx")
     next_price = "lead(trd_exctn_dt) OVER (PARTITION BY cusip_id ORDER BY trd_exctn_dt)"
     spans = derive(priced, last_day=f"coalesce(date_sub({next_price}, 1), trd_exctn_dt)")

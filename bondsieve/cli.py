@@ -157,7 +157,9 @@ def _add_cutoff(command: argparse.ArgumentParser) -> None:
     def cutoff(text: str) -> float:
         return PriceOptions(float(text)).cutoff
 
-    command.add_argument("--cutoff", type=cutoff, default=DEFAULT_CUTOFF, help="of the price filters")
+    command.add_argument(
+        "--cutoff", type=cutoff, default=DEFAULT_CUTOFF, help="largest accepted price deviation"
+    )
 
 
 def _add_price_options(command: argparse.ArgumentParser) -> None:

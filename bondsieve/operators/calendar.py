@@ -93,9 +93,8 @@ def bond_day_windows(trades: DataFrame, calendar: DataFrame) -> DataFrame:
 def _calendar(span: DataFrame) -> DataFrame:
     """Spell out the one row `first`, `last`, `closed` as a row per date."""
     days = span.selectExpr("first", "closed", "explode(sequence(first, last)) AS cal_dt")
-    marked = days.selectExpr(
-        "first", "cal_dt", "weekday(cal_dt) < 5 AND NOT array_contains(closed, cal_dt) AS is_trading"
-    )
+    is_trading = "weekday(cal_dt) < 5 AND NOT array_contains(closed, cal_dt)"
+    marked = days.selectExpr("first", "cal_dt", f"{is_trading} AS is_trading")
     return marked.selectExpr(
         "*", "INT(count_if(is_trading) OVER (PARTITION BY first ORDER BY cal_dt)) AS idx"
     )

@@ -135,7 +135,8 @@ def _by_weight(rows: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, D
     """The rows of the ordinary and of the heavy bonds."""
     if crowded is None:
         return rows, None
-    return join_on(rows, crowded, ["cusip_id"], "anti"), join_on(rows, crowded, ["cusip_id"], "semi")
+    bond = ["cusip_id"]
+    return join_on(rows, crowded, bond, "anti"), join_on(rows, crowded, bond, "semi")
 
 
 def _array_medians(rows: DataFrame, calendar: DataFrame, prices: Sequence[str]) -> DataFrame:
@@ -159,11 +160,11 @@ def _array_medians(rows: DataFrame, calendar: DataFrame, prices: Sequence[str])
         stretch=f"explode(sequence({first}, {last}))",
     )
     window = f"OVER (PARTITION BY cusip_id, stretch {NINE_DAY_FRAME})"
-    merged = derive(
-        spread,
-        **{f"{price}_9": f"sort_array(flatten(collect_list({price}) {window}))" for price in prices},
-    )
-    return merged.filter(f"stretch = {own}").selectExpr(
+    merged = {
+        f"{price}_9": f"sort_array(flatten(collect_list({price}) {window}))" for price in prices
+    }
+    centres = derive(spread, **merged).filter(f"stretch = {own}")
+    return centres.selectExpr(
         *BOND_DAY,
         "members",
         *(f"{middle(price)} AS {price}_day" for price in prices),

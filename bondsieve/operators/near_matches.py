@@ -38,9 +38,7 @@ def near_matches(reversals: DataFrame, trades: DataFrame) -> DataFrame:
     its closest trade to a closer reversal tries again, until none has a near trade left.
     """
     waiting = materialize(_reports(reversals, unknown_filing=_END_OF_TIME)).frame
-    records = first_rows(
-        with_match(trades, waiting, ANCHOR), RECORD_KEY, ["trd_rpt_tm", *ANCHOR]
-    )
+    records = first_rows(with_match(trades, waiting, ANCHOR), RECORD_KEY, ["trd_rpt_tm", *ANCHOR])
     free = materialize(_reports(records, unknown_filing=-_END_OF_TIME)).frame
     found = []
     while True:
@@ -62,7 +60,7 @@ def _reports(reports: DataFrame, unknown_filing: int) -> DataFrame:
 
 
 def _closest_terms(waiting: DataFrame, free: DataFrame) -> DataFrame:
-    """The waiting reversals that have a near trade, with the terms `wanted` and how far they are."""
+    """The waiting reversals that have a near trade, with the terms `wanted` and their distance."""
     keys = [*ANCHOR, "terms"]
     offers = summarise(free, keys, filed="min(filed)", is_trade="true")
     requests = waiting.selectExpr(*keys, "filed", "false AS is_trade").distinct()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bondsieve.functions.frames import derive, quoted, summarise
 from bondsieve.operators.joins import join_on
+from bondsieve.session import shuffle_partitions
 from bondsieve.storage.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.bondsieve.maxGroupRows"
@@ -113,9 +114,15 @@ def _spread(
     calm = join_on(rows, ordering.crowded, ordering.block_keys, "anti")
     pieces = _cut(join_on(rows, ordering.crowded, ordering.block_keys, "semi"), ordering)
     by_piece = replace(ordering, blocks=[*ordering.blocks, "_piece"])
+
+    def step_by_piece(part: DataFrame) -> DataFrame:
+        # Repeated rows compress so well that Spark would otherwise merge the pieces again.
+        apart = part.repartition(shuffle_partitions(rows.sparkSession), *by_piece.block_keys)
+        return step(apart, by_piece).drop("_piece")
+
     if ordering.blocks:
-        return step(derive(calm, _piece="0").unionByName(pieces), by_piece).drop("_piece")
-    return step(calm, ordering).unionByName(step(pieces, by_piece).drop("_piece"))
+        return step_by_piece(derive(calm, _piece="0").unionByName(pieces))
+    return step(calm, ordering).unionByName(step_by_piece(pieces))
 
 
 def _cut(rows: DataFrame, ordering: Ordering) -> DataFrame:
@@ -124,9 +131,10 @@ def _cut(rows: DataFrame, ordering: Ordering) -> DataFrame:
     The row id lets a cut fall between identical rows. The first checkpoint fixes the ids and the
     second the sampled cuts, so that neither changes when a task is repeated.
     """
+    tasks = shuffle_partitions(rows.sparkSession)
     identified = materialize(derive(rows, _row="monotonically_increasing_id()")).frame
-    columns = [*ordering.block_keys, *ordering.order, "_row"]
-    ranges = identified.repartitionByRange(*(F.asc_nulls_last(quoted(name)) for name in columns))
+    columns = map(quoted, [*ordering.block_keys, *ordering.order, "_row"])
+    ranges = identified.repartitionByRange(tasks, *map(F.asc_nulls_last, columns))
     return materialize(derive(ranges, _piece="spark_partition_id()").drop("_row")).frame
 
 

@@ -21,9 +21,11 @@ from bondsieve.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (deliveries, academic, enhanced, prices, quality, dealers, market, streams, models)
+
 QUERIES: dict[str, Query] = {
     name: query
-    for module in (deliveries, academic, enhanced, prices, quality, dealers, market, streams, models)
+    for module in _MODULES
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }

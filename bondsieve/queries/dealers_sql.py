@@ -90,7 +90,8 @@ INTERMEDIATION_CHAINS = f"""
     WITH RECURSIVE {STEPS},
     transfers AS MATERIALIZED (
         SELECT *, row_number() OVER () AS id
-        FROM (SELECT DISTINCT cusip_id, entrd_vol_qt, trd_exctn_dt, trd_exctn_tm, {_PARTIES}, rptd_pr
+        FROM (SELECT DISTINCT cusip_id, entrd_vol_qt, trd_exctn_dt, trd_exctn_tm, rptd_pr,
+                              {_PARTIES}
               FROM deduped WHERE rpt_side_cd IN ('B', 'S') AND rptd_pr > 0 AND entrd_vol_qt > 0
                              AND trd_exctn_tm IS NOT NULL)),
     continuations AS MATERIALIZED (

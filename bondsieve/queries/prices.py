@@ -46,7 +46,7 @@ def bond_day_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_window_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine-day median from daily sketches, at a cost that doesn't grow with a day's trades."""
+    """The nine-day median: from daily sketches for heavily traded bonds, exact for the others."""
     tables = Tables(spark, data_dir)
     return medians.approximate_window_medians(tables.trades, tables.holidays)
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Row counts arrive as listener events, which a burst of task events must not crowd out.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # A whole job compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,3 +29,8 @@ def build_session(
     """Start a session. Without `master`, the choice is left to `spark-submit`."""
     builder = SparkSession.builder.appName("bondsieve").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle tasks. Given explicitly, Spark won't merge small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

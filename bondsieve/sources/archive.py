@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise
+from bondsieve.session import shuffle_partitions
 from bondsieve.sources.delimited import Loaded, parse_lines
 from bondsieve.sources.delivery import Loader
 from bondsieve.storage.files import Folder
@@ -51,7 +52,7 @@ def unpack(
     delivery = Folder(spark, delivery_dir)
     (
         derive(headers.union(bodies), piece="file_id || '_' || part")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "piece")
+        .repartition(shuffle_partitions(spark), "piece")
         .sortWithinPartitions("piece", "line_id")
         .select("piece", "line_text")
         .write.partitionBy("piece")

@@ -46,9 +46,11 @@ class Dialect:
 
     def fault(self) -> str:
         """Why `line_text` gives no row under a header of `width` fields, or null if it does."""
-        count = f"octet_length(line_text) - octet_length(replace(line_text, '{self.separator}')) + 1"
+        bare = f"replace(line_text, '{self.separator}')"
+        count = f"octet_length(line_text) - octet_length({bare}) + 1"
         if self.quoting:
-            count = f"""IF(contains(line_text, '"'), array_size({self.split("line_text")}), {count})"""
+            fields = self.split("line_text")
+            count = f"""IF(contains(line_text, '"'), array_size({fields}), {count})"""
         return f"""CASE WHEN line_text = '' THEN 'empty'
                         WHEN {count} = width THEN NULL
                         WHEN {count} IS NULL THEN 'quoting'
@@ -142,14 +144,15 @@ def _read_lines(listing: DataFrame, paths: Sequence[str]) -> DataFrame:
 
 
 def _typed(lines: DataFrame, dialect: Dialect, columns: Layout) -> DataFrame:
-    split = lines.selectExpr(*ORIGIN, "places", f"{dialect.split('line_text')} AS fields")
-    in_order = f"transform(places, place -> {dialect.text('get(fields, place)')})"
-    values = (
-        f"{parse(f'texts[{number}]', kind)} AS {quoted(name)}"
-        for number, (name, kind) in enumerate(columns.items())
+    texts = (
+        f"{dialect.text(f'get(fields, places[{number}])')} AS {quoted(name)}"
+        for number, name in enumerate(columns)
     )
-    return derive(split, texts=in_order).selectExpr(*ORIGIN, *values)
+    values = (f"{parse(quoted(name), kind)} AS {quoted(name)}" for name, kind in columns.items())
+    split = derive(lines, fields=dialect.split("line_text"))
+    return split.selectExpr(*ORIGIN, *texts).selectExpr(*ORIGIN, *values)
 
 
 def _literal(text: str) -> str:
+    """Text from a delivered header as a SQL value. In hexadecimal, it needs no escaping."""
     return f"STRING(X'{text.encode().hex()}')"

@@ -40,8 +40,8 @@ class Folder:
     def matching(self, pattern: str) -> list[str]:
         """The relative names of the entries that match a glob pattern."""
         depth = pattern.count("/") + 1
-        paths = (entry.getPath().toString() for entry in self._system.globStatus(self._locate(pattern)))
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
+        matches = self._system.globStatus(self._locate(pattern))
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
     def make(self, name: str = "") -> None:
         self._system.mkdirs(self._locate(name))

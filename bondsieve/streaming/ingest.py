@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bondsieve.functions.dates import date_number
 from bondsieve.sources.delimited import ORIGIN
 from bondsieve.sources.delivery import FILE_DATE, academic_post_loader, list_files
-from bondsieve.storage.live import Change, LiveTables, day_of
+from bondsieve.storage.live import Change, day_of
 from bondsieve.streaming.merging import start_merging
 
 REPORTS = "reports"
@@ -25,12 +25,14 @@ def start_file_ingest(
     The stream carries only the names of new files. Their content goes through the batch reader,
     so each file may bring its own header and a large one is still read by many tasks.
     """
-    return start_merging(list_files(spark, delivery_dir, streaming=True), store_dir, _load, every)
+    new_files = list_files(spark, delivery_dir, streaming=True)
+    return start_merging(new_files, store_dir, lambda _, files: load_files(files), every)
 
 
-def _load(_: LiveTables, new_files: DataFrame) -> dict[str, Change]:
+def load_files(listing: DataFrame) -> dict[str, Change]:
+    """The rows and the rejected lines that the listed files add to the tables."""
     loader = academic_post_loader(max_year=MAXYEAR)
-    loaded = loader.read(new_files)
+    loaded = loader.read(listing)
     return {
         REPORTS: Change(loaded.rows.selectExpr(*ORIGIN, *loader.layout), day_of("trd_rpt_dt")),
         REJECTS: Change(loaded.rejects, day_of(date_number(FILE_DATE))),

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bondsieve.functions.frames import derive, summarise
+from bondsieve.sources.delivery import list_files
 from bondsieve.storage.files import Folder
 from bondsieve.storage.live import LiveTables
-from bondsieve.streaming.ingest import start_file_ingest
+from bondsieve.streaming.ingest import load_files, start_file_ingest
 
 BATCHES = 3
 
@@ -52,9 +53,13 @@ def replay_delivery(
     work = Folder(spark, work_dir)
     unpack(work.path_of("waiting"))
     work.make("inbox")
+    inbox, store = work.path_of("inbox"), work.path_of("store")
     folders = work.entries("waiting")
     for first in range(batches):
         for folder in folders[first::batches]:
             work.move(f"waiting/{folder}", f"inbox/{folder}")
-        start_file_ingest(spark, work.path_of("inbox"), work.path_of("store")).awaitTermination()
-    return LiveTables(spark, work.path_of("store"))
+        start_file_ingest(spark, inbox, store).awaitTermination()
+    tables = LiveTables(spark, store)
+    if not tables.applied:
+        tables.commit("no files", load_files(list_files(spark, inbox)))
+    return tables

@@ -51,7 +51,8 @@ def table(
     rows = list(rows)
     assert all(set(row) <= set(layout) for row in rows)
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in layout.items())
-    return spark.createDataFrame(pa.Table.from_pylist([{**defaults, **row} for row in rows], schema))
+    filled = [{**defaults, **row} for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(filled, schema))
 
 
 def pre_reports(spark: SparkSession, *rows: Fields) -> DataFrame:

@@ -66,8 +66,8 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     plain = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
+        pa.field(name, pa.timestamp("us") if pa.types.is_timestamp(kind) else kind)
+        for name, kind in zip(table.column_names, table.schema.types, strict=True)
     ]
     table = table.cast(pa.schema(plain))
     exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field.type))

@@ -41,7 +41,8 @@ def network_trades(spark, neighbours):
 def test_centrality_solves_its_linear_system(network_trades, neighbours):
     names = sorted(neighbours)
     walk = np.array([[(b in neighbours[a]) / len(neighbours[b]) for b in names] for a in names])
-    exact = np.linalg.solve(np.eye(len(names)) - 0.85 * walk, np.full(len(names), 0.15 / len(names)))
+    size = len(names)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * walk, np.full(size, 0.15 / size))
     found = values(network.centrality(network_trades), "dealer_id", "degree", "centrality")
     assert [row[:2] for row in found] == [(name, len(neighbours[name])) for name in names]
     np.testing.assert_allclose([row[2] for row in found], exact, rtol=network.TOLERANCE)

@@ -42,7 +42,8 @@ def test_files_are_chosen_by_folder_name_and_date(spark, tmp_path):
         "2015/0044-corp-academic-2015-01-02.txt",
         "0044-corp-academic-2011-01-03.txt",
     ]
-    listing = delivery.list_files(spark, deliver(tmp_path, dict.fromkeys(pre + post + others, "A\n")))
+    root = deliver(tmp_path, dict.fromkeys(pre + post + others, "A\n"))
+    listing = delivery.list_files(spark, root)
     for loader, names in [
         (delivery.academic_pre_loader(), pre),
         (delivery.academic_post_loader(max_year=2014), post),
@@ -61,8 +62,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     }
     extracts = Extracts(spark, deliver(tmp_path / "in", files), str(tmp_path / "out"))
     names = extracts.bond_names()
-    columns = "file_year", "file_date", "cusip_id", "cpn_rt", "issuer_nm", "`new's.col`", "only_here"
-    assert values(names, *columns) == [
+    columns = "file_year", "file_date", "cusip_id", "cpn_rt", "issuer_nm"
+    assert values(names, *columns, "`new's.col`", "only_here") == [
         (2011, date(2011, 1, 3), "00123E104", 10.0, 'Müller "&" Co', "", ""),
         (2012, None, "007", None, "", "x", ""),
         (2012, None, "007", None, "", "x", ""),

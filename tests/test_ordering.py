@@ -57,8 +57,7 @@ def ordered(request, spark):
         if blocked
         else Ordering(["key"], ["block", "value", "weight"])
     )
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, {GROUP_ROWS_SETTING: limit, **unmerged}):
+    with settings(spark, {GROUP_ROWS_SETTING: limit}):
         measured = ordering.measured(frame)
         assert (measured.crowded is not None) == (limit == 10)
         yield frame, measured
@@ -85,8 +84,7 @@ def test_running_totals(ordered):
 
 def test_identical_rows_are_numbered_by_several_tasks(spark):
     copies = spark.range(4000).selectExpr("'same' AS key", "1 AS value")
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, {GROUP_ROWS_SETTING: 100, **unmerged}):
+    with settings(spark, {GROUP_ROWS_SETTING: 100}):
         numbered = number_occurrences(copies, ["key"], ["value"])
         rows = numbered.selectExpr("seq", "spark_partition_id() AS task").collect()
     assert sorted(row.seq for row in rows) == list(range(1, 4001))

@@ -42,10 +42,10 @@ def random_trades(count):
     rows = [
         {
             "cusip_id": draw.choice(["busy"] * 9 + ["quiet"]),
-            "trd_exctn_dt": date(2013, 6, 1) + timedelta(draw.choice([32, *draw.sample(range(70), 2)])),
+            "trd_exctn_dt": date(2013, 6, 1) + timedelta(day),
             "rptd_pr": draw.choice([None, 0.0, -1.0, *[draw.lognormvariate(4.6, 0.3)] * 30]),
         }
-        for _ in range(count)
+        for day in [draw.choice([32, *draw.sample(range(70), 2)]) for _ in range(count)]
     ]
     return [*rows, {"cusip_id": "unpriced", "trd_exctn_dt": date(2013, 7, 1), "rptd_pr": None}]
 
@@ -78,8 +78,7 @@ def test_the_calendar_counts_trading_days(holidays):
 @pytest.mark.parametrize("limit", [10_000, 40], ids=["plain", "crowded"])
 def test_medians_are_exact(spark, holidays, limit):
     rows = random_trades(400)
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, {GROUP_ROWS_SETTING: limit, **unmerged}):
+    with settings(spark, {GROUP_ROWS_SETTING: limit}):
         found = medians.bond_day_medians(trades(spark, *rows), holidays).collect()
     assert len(found) == len({(row["cusip_id"], row["trd_exctn_dt"]) for row in rows})
     for bond, day, day_median, window_median, window_trades in found:

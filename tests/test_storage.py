@@ -40,7 +40,8 @@ def test_a_stage_is_reused_only_for_the_same_inputs_and_settings(spark, tmp_path
 
     def run(rows, **options):
         stages = Stages(spark, str(tmp_path / "out")).given(str(tmp_path / "input"), **options)
-        assert stages.table("ids", lambda: spark.range(rows)).count() == stages.report.figures["ids"]
+        stage = stages.table("ids", lambda: spark.range(rows))
+        assert stage.count() == stages.report.figures["ids"]
         return stages.report.figures["ids"]
 
     assert [run(1), run(2), run(3, cutoff=0.2), run(4)] == [1, 1, 3, 1]

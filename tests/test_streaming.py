@@ -36,9 +36,10 @@ class Feed:
             commit(*arguments, **options)
             raise RuntimeError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(LiveTables, "commit", commit_and_stop)
-            self.send(batch)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                self.send(batch)
 
 
 def test_standing_trades_honour_early_and_late_withdrawals(spark, tmp_path, monkeypatch):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -27,13 +28,57 @@ NEVER_NULL = {
     "delivery_lines": {"line_id", "file_id", "line_text"},
 }
 
+_PARTIES = ["C", "A", "", "d1", "d1", "d2", "d2", "é"]
+_TIMES = [0, 100000, 100000, 101500, 101501, 106000]
+_NUMBERS = list(range(1, 25))
+
+# So few values per column that rows tie, match and point to each other by chance.
+FEW_VALUES = {
+    "cusip_id": ["TANGLE001", "TANGLE001", "TANGLE001", "tangle001", ""],
+    "trd_rpt_dt": [20120203, 20120203, 20120206, 20130701, 20140231],
+    "entrd_vol_qt": [0.0, 100_000.0, 100_000.0, 100_000.0],
+    "rptd_pr": [0.0, 100.0, 100.0, 100.0, 110.0, 150.0],
+    "rpt_side_cd": ["B", "B", "S", "S", "s"],
+    "asof_cd": ["", "", "", "A", "R", "D"],
+    "bond_sym_id": ["", "SYM"],
+    "trc_st": ["T", "T", "T", "T", "W", "C", "X", "N"],
+    "trd_st_cd": [*"T" * 12, "R", "X", "Y"],
+    "systm_cntrl_nb": list(range(150)),
+    "prev_trd_cntrl_nb": list(range(150)),
+    **dict.fromkeys(["systm_cntrl_dt", "prev_trd_cntrl_dt"], [20120206, 20130701]),
+    **dict.fromkeys(["exctn_tm", "trd_exctn_tm", "trd_rpt_tm"], _TIMES),
+    **dict.fromkeys(["rec_ct_nb", "msg_seq_nb", "orig_msg_seq_nb"], _NUMBERS),
+    **dict.fromkeys(["rptg_mkt_mp_id", "rptg_party_id", "cntra_party_id"], _PARTIES),
+    "cntra_mp_id": ["C", "D", "D", "d1"],
+}
+FEW_DATES = {
+    pa.int32(): [20120203, 20120203, 20120206, 20120231],
+    pa.date32(): [date(2012, 2, 3), date(2012, 2, 4), date(2012, 2, 6), date(2041, 1, 1)],
+}
+
+
+def tangle(table: pa.Table, rows: int, random: np.random.Generator) -> pa.Table:
+    """Some rows of a report table, with every deciding field drawn from a handful of values."""
+    choices = {**FEW_VALUES, "trd_exctn_dt": FEW_DATES[table["trd_exctn_dt"].type]}
+    sample = table.take(random.integers(20, size=rows))
+    return pa.table(
+        {
+            name: pa.array(random.choice(choices[name], rows).tolist(), table[name].type)
+            if name in choices
+            else sample[name]
+            for name in table.column_names
+        }
+    )
+
 
 def roughen(source: Path, target: Path, seed: int = 7) -> None:
-    """Copy the tables with repeated rows, one heavily repeated row and nulls, in a new order."""
+    """Copy the tables in a new order, with tangled rows, repeated rows and nulls."""
     random = np.random.default_rng(seed)
     shutil.copyfile(source / "delivery_files.parquet", target / "delivery_files.parquet")
     for name, filled in NEVER_NULL.items():
         table = pq.read_table(source / f"{name}.parquet")
+        if "trd_exctn_dt" in table.column_names:
+            table = pa.concat_tables([table, tangle(table, 1500, random)])
         rows = np.arange(table.num_rows)
         if name != "delivery_lines":
             rows = np.concatenate([rows, random.choice(rows, len(rows) // 5), np.full(300, 5)])

@@ -6,8 +6,6 @@ it repeats its trade's terms, and the n-th reversal with some terms takes back t
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.dates import REPORT_TIMESTAMP
@@ -42,13 +40,8 @@ IS_REVERSAL = f"({_STANDS} AND asof_cd = 'R')"
 
 GIVE_UP_IDS = {"rptg_mkt_mp_id": "rptg_side_gvp_mp_id", "cntra_mp_id": "cntra_gvp_id"}
 
-
-@dataclass(frozen=True)
-class Occurrences:
-    """Reversals and the trades that share a reversal's terms, each with `trd_rpt_ts` and `seq`."""
-
-    reversals: DataFrame
-    trades: DataFrame
+# Equal terms and equal `seq`: at most one trade and one reversal per reporter.
+_SAME_PLACE = f"OVER (PARTITION BY {', '.join(TERMS)}, seq)"
 
 
 def normalise(reports: DataFrame) -> DataFrame:
@@ -80,26 +73,24 @@ def number_by_filing(reports: DataFrame, *apart: str) -> DataFrame:
     )
 
 
-def occurrences(all_trades: DataFrame, all_reversals: DataFrame) -> Occurrences:
-    """Number both sides. Only the few trades that some reversal could mean are ever sorted."""
+def occurrences(all_trades: DataFrame, all_reversals: DataFrame) -> DataFrame:
+    """The reversals and the few trades that share one's terms, each side numbered by filing.
+
+    `reverses` tells them apart.
+    """
     contested = with_match(all_trades.selectExpr(*MATCH_COLUMNS), all_reversals, TERMS)
     both = derive(all_reversals, reverses="true").union(derive(contested, reverses="false"))
-    numbered = number_by_filing(both, "reverses")
-    return Occurrences(
-        reversals=numbered.filter("reverses").drop("reverses"),
-        trades=numbered.filter("NOT reverses").drop("reverses"),
-    )
+    return number_by_filing(both, "reverses")
 
 
-def reversed_trades(numbered: Occurrences) -> DataFrame:
-    """One row per bond-day and record number that a reversal takes back.
+def reversed_trades(numbered: DataFrame) -> DataFrame:
+    """From `occurrences`: one row per bond-day and record number that a reversal takes back.
 
     A reversal matches every trade with its terms and `seq`, from any reporter, that was not filed
-    after it. Only the latest reversal per terms and `seq` can matter, so no pairs are formed.
+    after it. Only the latest such reversal can matter, so no pairs are formed.
     """
-    keys = [*TERMS, "seq"]
-    latest = summarise(numbered.reversals, keys, reversed_at="max(trd_rpt_ts)")
-    matched = join_on(numbered.trades, latest, keys, "semi", "reversed_at >= trd_rpt_ts")
+    compared = derive(numbered, reversed_at=f"max(IF(reverses, trd_rpt_ts, NULL)) {_SAME_PLACE}")
+    matched = compared.filter("NOT reverses AND reversed_at >= trd_rpt_ts")
     record = ["rec_ct_nb", "trd_exctn_dt", "cusip_id"]
     details = ["rptd_pr", "entrd_vol_qt", "rpt_side_cd", "cntra_mp_id"]
     return first_rows(
@@ -121,22 +112,23 @@ def clean(pre_reports: DataFrame, post_reports: DataFrame) -> DataFrame:
     return drop_reversed(standing, reversed_trades(numbered))
 
 
-def unmatched_reversals(numbered: Occurrences) -> DataFrame:
-    """The reversals that take nothing back, with the count of `equal_trades` and a `reason`.
+def unmatched_reversals(numbered: DataFrame) -> DataFrame:
+    """From `occurrences`: the reversals that take nothing back, `equal_trades` and a `reason`.
 
     That is 'no_equal_trade', 'surplus' (more reversals than trades) or 'timing' (filed before the
     trade, or at an unknown time).
     """
-    keys = [*TERMS, "seq"]
-    same_place = summarise(numbered.trades, keys, placed="count(*)", earliest="min(trd_rpt_ts)")
-    same_terms = summarise(numbered.trades, TERMS, equal_trades="count(*)")
-    unmatched = join_on(numbered.reversals, same_place, keys, "left").filter(
-        "(trd_rpt_ts >= earliest) IS NOT TRUE"
+    compared = derive(
+        numbered,
+        placed=f"count_if(NOT reverses) {_SAME_PLACE}",
+        earliest=f"min(IF(reverses, NULL, trd_rpt_ts)) {_SAME_PLACE}",
     )
+    unmatched = compared.filter("reverses AND (trd_rpt_ts >= earliest) IS NOT TRUE")
+    same_terms = summarise(numbered.filter("NOT reverses"), TERMS, equal_trades="count(*)")
     return derive(
         join_on(unmatched, same_terms, TERMS, "left"),
         equal_trades="coalesce(equal_trades, 0)",
         reason="""CASE WHEN equal_trades IS NULL THEN 'no_equal_trade'
-                       WHEN placed IS NULL THEN 'surplus'
+                       WHEN placed = 0 THEN 'surplus'
                        ELSE 'timing' END""",
-    ).drop("placed", "earliest")
+    ).drop("reverses", "placed", "earliest")

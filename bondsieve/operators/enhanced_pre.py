@@ -66,8 +66,10 @@ def reversed_candidates(rows: DataFrame) -> DataFrame:
     )
     contested = with_match(reports, reports.filter("reverses"), TERMS)
     numbered = number_occurrences(contested, [*TERMS, "bond_sym_id", "reverses"], FILING_ORDER)
-    places = summarise(numbered.filter("reverses"), [*TERMS, "seq"], reversals="count(*)")
-    return join_on(numbered.filter("NOT reverses"), places, [*TERMS, "seq"])
+    # Equal terms and equal `seq`: at most one candidate and one reversal per symbol.
+    same_place = f"OVER (PARTITION BY {', '.join(TERMS)}, seq)"
+    counted = derive(numbered, reversals=f"count_if(reverses) {same_place}")
+    return counted.filter("NOT reverses AND reversals > 0")
 
 
 def drop_reversed(rows: DataFrame, taken_back: DataFrame) -> DataFrame:

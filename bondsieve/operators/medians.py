@@ -176,20 +176,22 @@ def _array_medians(rows: DataFrame, calendar: DataFrame, prices: Sequence[str])
 def _counted_medians(levels: DataFrame, calendar: DataFrame, prices: Sequence[str]) -> DataFrame:
     """Medians from rows of bond, day and price, with a count `<price>_trades` for each column."""
     saved = materialize(levels)
-    window_days = bond_day_windows(saved.frame, calendar).selectExpr(
-        "cusip_id",
-        "trd_exctn_dt AS centre",
-        "explode(sequence(window_start, window_end)) AS trd_exctn_dt",
+    window_days = materialize(
+        bond_day_windows(saved.frame, calendar).selectExpr(
+            "cusip_id",
+            "trd_exctn_dt AS centre",
+            "explode(sequence(window_start, window_end)) AS trd_exctn_dt",
+        )
     )
     in_windows = derive(
-        join_on(saved.frame, window_days.hint("merge"), BOND_DAY),
+        join_on(saved.frame, window_days.lookup, BOND_DAY),
         **{f"{price}_today": f"IF(trd_exctn_dt = centre, {price}_trades, 0)" for price in prices},
     ).drop("trd_exctn_dt")
 
     crowded = crowded_groups(saved.frame, BOND_DAY, saved.rows)
     if crowded is not None:
-        around = join_on(window_days, crowded, BOND_DAY, "semi").select("cusip_id", "centre")
-        crowded = materialize(around.distinct()).lookup
+        around = join_on(window_days.frame, crowded, BOND_DAY, "semi")
+        crowded = materialize(around.select("cusip_id", "centre").distinct()).lookup
     return weighted_medians(
         in_windows,
         Ordering(["cusip_id", "centre"], ["rptd_pr"], crowded=crowded),

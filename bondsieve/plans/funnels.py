@@ -1,4 +1,4 @@
-"""The jobs' figures as tables. The jobs run as usual, but save none of their stages."""
+"""The jobs' figures as tables. The jobs run on the deciding columns only and save no stage."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 
 from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.frames import derive
+from bondsieve.operators.academic import DEAL_COLUMNS
+from bondsieve.operators.prices import DEFAULT_CUTOFF, SIZED_TICK
 from bondsieve.plans.academic import AcademicJob
 from bondsieve.plans.enhanced import EnhancedJob, filtered_trades
-from bondsieve.plans.pricing import DEFAULT_OPTIONS, PriceOptions
+from bondsieve.plans.pricing import PriceOptions
 from bondsieve.storage.stages import ScratchStages
 
 ACADEMIC_STAGES = (
@@ -50,20 +52,23 @@ def academic_funnel(
     pre_reports: DataFrame,
     post_reports: DataFrame,
     holidays: DataFrame,
-    options: PriceOptions = DEFAULT_OPTIONS,
+    cutoff: float = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """`stage` and `row_count` for each stage of the academic job."""
     stages = ScratchStages(holidays.sparkSession)
-    AcademicJob(stages, pre_reports, post_reports).filtered_trades(holidays, options)
+    job = AcademicJob(stages, pre_reports, post_reports, [*DEAL_COLUMNS, "lckd_in_fl"])
+    job.filtered_trades(holidays, PriceOptions(cutoff))
     return _funnel(stages, ACADEMIC_STAGES)
 
 
 def enhanced_funnel(
-    reports: DataFrame, holidays: DataFrame, options: PriceOptions = DEFAULT_OPTIONS
+    reports: DataFrame, holidays: DataFrame, cutoff: float = DEFAULT_CUTOFF
 ) -> DataFrame:
     """`stage` and `row_count` for each stage of the enhanced job."""
     stages = ScratchStages(holidays.sparkSession)
-    filtered_trades(stages, EnhancedJob(stages, reports).transactions, holidays, options)
+    codes = ["rpt_side_cd", "cntra_mp_id", "wis_fl", "spcl_trd_fl", "trdg_mkt_cd"]
+    job = EnhancedJob(stages, reports, [*SIZED_TICK, *codes])
+    filtered_trades(stages, job.transactions, holidays, PriceOptions(cutoff))
     return _funnel(stages, ENHANCED_STAGES)
 
 

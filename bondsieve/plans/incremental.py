@@ -12,10 +12,13 @@ delivery can influence is computed again:
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from bondsieve import schemas
-from bondsieve.functions.frames import derive, summarise
+from bondsieve.functions.concurrency import side_by_side
+from bondsieve.functions.frames import derive
 from bondsieve.functions.trades import is_regular
 from bondsieve.operators import enhanced_post, enhanced_pre
 from bondsieve.operators.calendar import NINE_DAY_FRAME, calendar_around, with_calendar
@@ -51,36 +54,30 @@ def apply_delivery(
     label = f"delivery-{number}"
     if label in tables.applied:
         return tables
-    require_columns(reports, schemas.ENHANCED_REPORTS, label)
+    layout = schemas.ENHANCED_REPORTS
+    reports = require_columns(reports, layout, label).selectExpr(*layout)
     touched = with_days(reports.selectExpr(*BOND_DAY).distinct(), ENHANCED_DAY)
-    transactions = _clean_again(tables, reports, touched)
-    cleaned = transactions.frame
-
-    def untouched(table: str, model: DataFrame, days: set[int] | None) -> DataFrame:
-        return join_on(tables.read_like(table, model, days), touched.lookup, BOND_DAY, "anti")
-
-    traded = cleaned.selectExpr(*BOND_DAY).distinct()
+    clean_again = partial(_clean_again, tables, reports, touched)
     if tables.applied:
-        others = with_match(untouched(_TRADED_DAYS, traded, None), touched.lookup, ["cusip_id"])
-        reach = with_days(_reach(others.union(traded), touched.frame, holidays), ENHANCED_DAY)
-        context = join_on(untouched(_TRADES, cleaned, reach.days), reach.lookup, BOND_DAY, "semi")
-        prices = _price(materialize(context.union(cleaned)), holidays, cutoff, number)
+        find_reach = partial(_reach, tables, touched, holidays)
+        cleaned, reach = side_by_side(reports.sparkSession, [clean_again, find_reach])
+        context = join_on(
+            tables.read(_TRADES, reach.days), reach.lookup.filter("NOT touched"), BOND_DAY, "semi"
+        )
+        prices = _price(materialize(context.union(cleaned.frame)), holidays, cutoff, number)
         daily = Change(_restate(tables, prices, reach), ENHANCED_DAY, reach.days)
     else:
-        daily = Change(_price(transactions, holidays, cutoff, number), ENHANCED_DAY)
-
-    def replacing(table: str, rows: DataFrame) -> Change:
-        return Change(untouched(table, rows, touched.days).union(rows), ENHANCED_DAY, touched.days)
-
-    tables.commit(
-        label,
-        {
-            _REPORTS: Change(reports, ENHANCED_DAY),
-            _TRADES: replacing(_TRADES, cleaned),
-            _TRADED_DAYS: replacing(_TRADED_DAYS, traded),
-            DAILY_PRICES: daily,
-        },
-    )
+        cleaned = clean_again()
+        daily = Change(_price(cleaned, holidays, cutoff, number), ENHANCED_DAY)
+
+    traded_days = cleaned.frame.selectExpr(*BOND_DAY).distinct()
+    changes = {
+        _REPORTS: Change(reports, ENHANCED_DAY),
+        _TRADES: _replace_touched(tables, _TRADES, cleaned.frame, touched),
+        _TRADED_DAYS: _replace_touched(tables, _TRADED_DAYS, traded_days, touched),
+        DAILY_PRICES: daily,
+    }
+    tables.commit(label, changes)
     return tables
 
 
@@ -103,20 +100,18 @@ def _price(trades: Materialized, holidays: DataFrame, cutoff: float, number: int
     return derive(daily_prices(kept.filter("is_regular")), count_changed_in=f"{number:d}")
 
 
-def _reach(traded: DataFrame, touched: DataFrame, holidays: DataFrame) -> DataFrame:
+def _reach(tables: LiveTables, touched: DatedRows, holidays: DataFrame) -> DatedRows:
     """The bond-days whose trades are needed; `repriced` marks those whose result may change."""
-    days = summarise(
-        derive(traded, is_touch="false").union(derive(touched, is_touch="true")),
-        BOND_DAY,
-        touched="any(is_touch)",
-        traded="any(NOT is_touch)",
-    )
-    days = materialize(days).frame
-    # `turn` rises by two per traded day, and a day that lost all its trades lies halfway between.
+    traded = tables.read(_TRADED_DAYS)
+    same_bonds = with_match(traded, touched.lookup, ["cusip_id"])
+    others = join_on(same_bonds, touched.lookup, BOND_DAY, "anti")
+    days = derive(others, touched="false").union(derive(touched.frame, touched="true"))
+    # A touched day may have lost all its trades, so it never shields the day behind it: `turn`
+    # rises by two per untouched day, and the touched ones lie halfway between.
+    so_far = "OVER (PARTITION BY cusip_id ORDER BY trd_exctn_dt)"
     placed = derive(
-        with_calendar(days, calendar_around(days, holidays), "position"),
-        turn="2 * count_if(traded) OVER (PARTITION BY cusip_id ORDER BY trd_exctn_dt)"
-        " + INT(NOT traded)",
+        with_calendar(days, calendar_around(traded.union(touched.frame), holidays), "position"),
+        turn=f"2 * count_if(NOT touched) {so_far} + INT(touched)",
     )
     next_door = "ORDER BY turn RANGE BETWEEN 2 PRECEDING AND 2 FOLLOWING"
     for name, cause, frame in [
@@ -126,14 +121,15 @@ def _reach(traded: DataFrame, touched: DataFrame, holidays: DataFrame) -> DataFr
         ("needed", "in_a_median", next_door),
     ]:
         placed = derive(placed, **{name: f"any({cause}) OVER (PARTITION BY cusip_id {frame})"})
-    return placed.filter("needed").selectExpr(*BOND_DAY, "repriced")
+    needed = placed.filter("needed").selectExpr(*BOND_DAY, "touched", "repriced")
+    return with_days(needed, ENHANCED_DAY)
 
 
 def _restate(tables: LiveTables, prices: DataFrame, reach: DatedRows) -> DataFrame:
     """All rows of the days in `reach`: new `prices` where repriced, the stored rows elsewhere."""
     repriced = reach.lookup.filter("repriced")
     fresh = join_on(prices, repriced, BOND_DAY, "semi")
-    stored = tables.read_like(DAILY_PRICES, fresh, reach.days)
+    stored = tables.read(DAILY_PRICES, reach.days)
     same_count = [*BOND_DAY, "transaction_number"]
     since = stored.selectExpr(*same_count, "count_changed_in AS since")
     dated = derive(
@@ -141,3 +137,8 @@ def _restate(tables: LiveTables, prices: DataFrame, reach: DatedRows) -> DataFra
         count_changed_in="coalesce(since, count_changed_in)",
     )
     return join_on(stored, repriced, BOND_DAY, "anti").union(dated.drop("since"))
+
+
+def _replace_touched(tables: LiveTables, table: str, rows: DataFrame, touched: DatedRows) -> Change:
+    others = join_on(tables.read_like(table, rows, touched.days), touched.lookup, BOND_DAY, "anti")
+    return Change(others.union(rows), ENHANCED_DAY, touched.days)

@@ -108,7 +108,7 @@ def _extracts(tables: Tables) -> tuple[str, str]:
     return tables.path("academic_pre_reports"), tables.path("academic_post_reports")
 
 
-def _occurrences(tables: Tables) -> academic_pre.Occurrences:
+def _occurrences(tables: Tables) -> DataFrame:
     return academic_pre.occurrences(
         academic_pre.trades(tables.academic_pre),
         academic_pre.reversals(tables.academic_pre, tables.academic_post),

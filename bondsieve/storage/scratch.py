@@ -32,9 +32,9 @@ class Materialized:
 
 
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
-    """Hint a broadcast if the counted `rows` are few; otherwise the join shuffles."""
+    """Hint a broadcast join if the counted `rows` are few, and else a sort-merge join."""
     limit = int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(frame) if rows <= limit else frame
+    return F.broadcast(frame) if rows <= limit else frame.hint("merge")
 
 
 def materialize(frame: DataFrame, /, **figures: str) -> Materialized:

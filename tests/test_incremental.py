@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, timedelta
 
 from bondsieve.plans.incremental import DAILY_PRICES, apply_delivery
@@ -46,18 +47,40 @@ SECOND = [
 THIRD = [trade("never", 0, 100), trade("gone", 0, 99, 2)]
 
 
+def random_deliveries():
+    """Many sparse bonds with jumpy prices, where each later report tips verdicts far around it."""
+    draw = random.Random(1)
+    filed = []
+    for trades_per_bond in (20, 1, 1):
+        cancels = [{**row, "trc_st": "X"} for row in draw.sample(filed, len(filed) // 25)]
+        new = [
+            trade(
+                f"random {bond}",
+                draw.randrange([20, 45, 120][bond % 3]),
+                draw.choice([100, 100, 108, 125, 125]),
+                draw.randrange(10**6),
+            )
+            for bond in range(600)
+            for _ in range(trades_per_bond)
+        ]
+        filed += new
+        yield new + cancels
+
+
 def test_deliveries_restate_the_days_they_can_influence(spark, holidays, tmp_path):
     store = str(tmp_path / "store")
     holidays.write.parquet(str(tmp_path / "market_holidays.parquet"))
-    for number, rows in enumerate([FIRST, SECOND, THIRD], start=1):
-        reports = enhanced_post_reports(spark, *rows)
+    deliveries = zip([FIRST, SECOND, THIRD], random_deliveries(), strict=True)
+    for number, (by_hand, at_random) in enumerate(deliveries, start=1):
+        reports = enhanced_post_reports(spark, *by_hand, *at_random)
         reports.write.mode("append").parquet(str(tmp_path / "enhanced_reports.parquet"))
         stored = apply_delivery(store, number, reports, holidays).read(DAILY_PRICES)
         expected = run_sql(enhanced_sql.DAILY_PRICES, tmp_path)
         assert_same_rows(stored.drop("count_changed_in"), expected)
 
     day = f"datediff(trd_exctn_dt, DATE '{MONDAY}')"
-    assert values(stored, "cusip_id", day, "count_changed_in") == [
+    worked_out = stored.filter("cusip_id NOT LIKE 'random%'")
+    assert values(worked_out, "cusip_id", day, "count_changed_in") == [
         ("gone", 0, 3),
         ("revived", 0, 1),
         ("revived", 50, 2),

@@ -50,7 +50,7 @@ def apply_delivery(
     `count_changed_in` is the last delivery that inserted a row or changed its number of trades.
     All deliveries to one folder must use the same holidays and cutoff.
     """
-    tables = LiveTables(reports.sparkSession, store_dir)
+    tables = LiveTables(reports.sparkSession, store_dir, cutoff=cutoff)
     label = f"delivery-{number}"
     if label in tables.applied:
         return tables

@@ -1,23 +1,32 @@
-"""Load delivered text files into typed Parquet extracts, and set malformed lines aside."""
+"""Load text files into typed Parquet extracts.
+
+Beside each extract `x` lies `x_rejects` with the lines that gave no row, their file and fault.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bondsieve.schemas import Layout
 from bondsieve.sources import delivery
-from bondsieve.sources.delimited import ORIGIN
+from bondsieve.sources.delimited import ORIGIN, Loaded
 from bondsieve.sources.delivery import DEFAULT_MAX_YEAR, Loader
+from bondsieve.sources.tables import read_table
 from bondsieve.storage.stages import Stages
 
 
-class Extracts:
-    """The extracts of one delivery. Each is written when it is first asked for.
+def read_input(stages: Stages, name: str, path: str, layout: Layout) -> DataFrame:
+    """A job's checked input. A path that ends in `.csv` is first loaded as the extract `name`."""
+    if not path.rstrip("/").lower().endswith(".csv"):
+        return read_table(stages.spark, path, layout)
+    return _extract(stages, name, partial(delivery.read_csv, stages.spark, path, layout))
 
-    Beside each extract `x` lies `x_rejects` with the lines that gave no row, their file and fault.
-    """
+
+class Extracts:
+    """The extracts of one delivery. Each is written when it is first asked for."""
 
     def __init__(
         self,
@@ -31,26 +40,30 @@ class Extracts:
         self._max_year = max_year
 
     def academic_pre(self) -> DataFrame:
-        return self._extract("pre_extract", delivery.academic_pre_loader())
+        return self._load("pre_extract", delivery.academic_pre_loader())
 
     def academic_post(self) -> DataFrame:
-        return self._extract("post_extract", delivery.academic_post_loader(self._max_year))
+        return self._load("post_extract", delivery.academic_post_loader(self._max_year))
 
     def enhanced(self) -> DataFrame:
-        return self._extract("enhanced_extract", delivery.enhanced_loader())
+        return self._load("enhanced_extract", delivery.enhanced_loader())
 
     def bond_names(self) -> DataFrame:
         """The bond files' rows with `file_year` and `file_date`, saved as one folder per year."""
-        loader = delivery.bond_names_loader(self._max_year)
-        return self._extract("bond_names", loader, delivery.dated_names, ["file_year"])
+        read = partial(delivery.bond_names_loader(self._max_year).read, self._listing)
+        return _extract(self.stages, "bond_names", read, delivery.dated_names, ["file_year"])
 
-    def _extract(
-        self,
-        name: str,
-        loader: Loader,
-        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop(*ORIGIN),
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        loaded = cache(lambda: loader.read(self._listing))
-        self.stages.table(f"{name}_rejects", lambda: loaded().rejects)
-        return self.stages.table(name, lambda: finish(loaded().rows), partition_by=partition_by)
+    def _load(self, name: str, loader: Loader) -> DataFrame:
+        return _extract(self.stages, name, partial(loader.read, self._listing))
+
+
+def _extract(
+    stages: Stages,
+    name: str,
+    read: Callable[[], Loaded],
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop(*ORIGIN),
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    loaded = cache(read)
+    stages.table(f"{name}_rejects", lambda: loaded().rejects)
+    return stages.table(name, lambda: finish(loaded().rows), partition_by=partition_by)

@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Row counts arrive as listener events, which a burst of task events must not crowd out.
     "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # A whole job compiles more classes than the default cache of 100 holds.

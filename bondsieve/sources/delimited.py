@@ -1,8 +1,8 @@
 """Delimited text files whose headers differ from file to file.
 
 Spark's CSV reader binds the fields of all files by position and forgives broken quoting. So the
-files are read as plain lines instead, in one splittable scan, and each line looks up where its own
-file keeps which column.
+files are read as plain lines instead, all together and in splits, and each line looks up where its
+own file keeps which column. A cheap first pass finds the malformed lines; a second parses the rest.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from bondsieve.functions.frames import derive, quoted
 from bondsieve.functions.parsing import parse
 from bondsieve.schemas import Layout
+from bondsieve.sources.tables import LayoutError
 from bondsieve.storage.files import Folder
 from bondsieve.storage.scratch import broadcast_if_small, materialize
 
@@ -80,14 +81,21 @@ class Loaded:
     rejects: DataFrame
 
 
-def read_files(listing: DataFrame, dialect: Dialect, layout: Layout) -> Loaded:
+def read_files(
+    listing: DataFrame, dialect: Dialect, layout: Layout, all_required: bool = False
+) -> Loaded:
     """Read the files in `listing`, which has `path`, `uri`, `folder` and `file_name`.
 
-    The rows have the columns of `layout` and, as text, every further column of any file.
+    The rows have the columns of `layout` and, as text, every further column of any file. A column
+    that a file lacks is blank on its rows, or an error if `all_required`.
     """
     headers, paths = _read_headers(listing)
     named = derive(headers, names=dialect.names("header_text"))
-    found = {name for file in named.select("names").collect() for name in file.names or ()}
+    found: set[str] = set()
+    for file_name, names in named.select("file_name", "names").collect():
+        found.update(names or ())
+        if all_required and (missing := [name for name in layout if name not in (names or ())]):
+            raise LayoutError(f"{file_name}: the header lacks {', '.join(missing)}")
     columns = {**layout, **dict.fromkeys(sorted(found - {*layout, *ORIGIN, ""}), "string")}
     files = broadcast_if_small(_with_places(named, columns), len(paths))
     checked = derive(_read_lines(listing, paths).join(files, "uri"), fault=dialect.fault())
@@ -98,6 +106,8 @@ def read_files(listing: DataFrame, dialect: Dialect, layout: Layout) -> Loaded:
     apart = materialize(
         checked.filter(f"NOT ({is_ordinary})"), headers="count_if(line_text = header_text)"
     )
+    if apart.figures["headers"] < len(paths):
+        raise LayoutError("a file is not plain UTF-8 text, or changed while it was read")
     accepted = checked.filter(is_ordinary)
     rejected = apart.frame.filter("line_text != header_text")
     if apart.figures["headers"] > len(paths):

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from bondsieve import schemas
 from bondsieve.functions.dates import real_date
@@ -92,15 +93,17 @@ def list_files(spark: SparkSession, delivery_dir: str, streaming: bool = False)
     With `streaming`, the result is a stream that announces each file once.
     """
     root = Folder(spark, delivery_dir).qualified_path()
-    reader = spark.readStream if streaming else spark.read
-    files = reader.load(root, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup="true")
     steps = f"split(substr(path, {len(root) + 2}), '/')"
-    return files.selectExpr(
-        "path",
-        "_metadata.file_path AS uri",
-        f"get({steps}, 0) AS folder",
-        f"get({steps}, 1) AS file_name",
-    ).filter("file_name IS NOT NULL")
+    reader = spark.readStream if streaming else spark.read
+    files = _files_under(reader, root, folder=f"get({steps}, 0)", file_name=f"get({steps}, 1)")
+    return files.filter("file_name IS NOT NULL")
+
+
+def read_csv(spark: SparkSession, path: str, layout: Layout) -> Loaded:
+    """Read a comma-separated file, or a folder of them, that must have every column of `layout`."""
+    folder, file_name = (f"element_at(split(path, '/'), {place})" for place in (-2, -1))
+    files = _files_under(spark.read, path, folder, file_name)
+    return read_files(files, COMMA_SEPARATED, layout, all_required=True)
 
 
 def dated_names(rows: DataFrame) -> DataFrame:
@@ -112,3 +115,12 @@ def dated_names(rows: DataFrame) -> DataFrame:
 
 def _is_tagged(tag: str) -> str:
     return f"contains(lower(file_name), '{tag}')"
+
+
+def _files_under(
+    reader: DataFrameReader | DataStreamReader, root: str, folder: str, file_name: str
+) -> DataFrame:
+    files = reader.load(root, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup="true")
+    return files.selectExpr(
+        "path", "_metadata.file_path AS uri", f"{folder} AS folder", f"{file_name} AS file_name"
+    )

@@ -67,14 +67,19 @@ def with_days(rows: DataFrame, day: str) -> DatedRows:
 
 
 class LiveTables:
-    """The tables in one folder, as of the last complete change."""
+    """The tables in one folder, as of the last complete change.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    A writer names the `settings` that shape the tables, and is refused if they were made otherwise.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **settings: Any) -> None:
         self._spark = spark
         self._folder = Folder(spark, folder)
-        self._manifest: dict[str, Any] = {"change": 0, "applied": [], "tables": {}}
+        self._manifest = {"change": 0, "settings": settings, "applied": [], "tables": {}}
         if manifests := self._folder.entries(_MANIFESTS):
             self._manifest = self._folder.read_json(f"{_MANIFESTS}/{manifests[-1]}")
+        if settings and settings != self._manifest["settings"]:
+            raise ValueError(f"{folder} was made with {self._manifest['settings']}, not {settings}")
 
     @property
     def applied(self) -> list[str]:
@@ -102,6 +107,7 @@ class LiveTables:
         tables = dict(zip(changes, side_by_side(self._spark, writes), strict=True))
         manifest = {
             "change": number,
+            "settings": self._manifest["settings"],
             "applied": [*(earlier for earlier in self.applied if earlier != supersedes), label],
             "tables": self._manifest["tables"] | tables,
         }

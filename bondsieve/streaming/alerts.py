@@ -67,7 +67,7 @@ def start_price_spikes(
             _LAST_TRADES: Change(aged.filter("age <= 2").drop("age"), ENHANCED_DAY, seen),
         }
 
-    return start_merging(trades.selectExpr(*SIZED_TICK), store_dir, merge, every)
+    return start_merging(trades.selectExpr(*SIZED_TICK), store_dir, merge, every, cutoff=cutoff)
 
 
 def start_unconfirmed_reports(

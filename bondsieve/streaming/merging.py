@@ -22,14 +22,15 @@ def start_merging(
     merge: Merge,
     every: str | None = None,
     output_mode: str = "append",
+    **settings: float,
 ) -> StreamingQuery:
     """Apply `merge` to each micro-batch and commit its changes to the tables in `store_dir`.
 
     With `every`, such as '1 minute', the query runs until it is stopped; otherwise it ends when
     it has caught up. Started again on the same folder it goes on where it stopped, and skips a
-    batch that was committed just before the stop.
+    batch that was committed just before the stop. The job's `settings` must stay the same.
     """
-    tables = LiveTables(stream.sparkSession, store_dir)
+    tables = LiveTables(stream.sparkSession, store_dir, **settings)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"

@@ -22,8 +22,9 @@ _FILING_DAY = day_of(date_number("date_from_unix_date(floor(unix_seconds(hour_st
 def hourly_counts(reports: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """Count distinct messages, amendments and late trades per hour of filing.
 
-    By default no report is too late, so the state holds every message; keep it on disk with the
-    RocksDB state store. `max_lateness`, such as '7 days', bounds it and ignores older resends.
+    By default no report is too late, so the state holds every message. It belongs on disk, in the
+    RocksDB state store that `build_session` selects. `max_lateness`, such as '7 days', bounds the
+    state instead, and ignores older reports.
     """
     timed = reports.selectExpr(f"{REPORT_TIMESTAMP} AS filed", *_MESSAGE)
     messages = timed.filter("filed IS NOT NULL").fillna("")

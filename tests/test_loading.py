@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from bondsieve import schemas
-from bondsieve.plans.loading import Extracts
+from bondsieve.plans.loading import Extracts, read_input
 from bondsieve.sources import archive, delivery
+from bondsieve.sources.tables import LayoutError, Tables
+from bondsieve.storage.stages import Stages, write_csv
 from tests.builders import table, values
 from tests.support import assert_same_rows, settings
 
@@ -116,6 +119,23 @@ def test_a_delivery_without_such_files_gives_an_empty_extract(spark, tmp_path):
     assert extract.isEmpty()
 
 
+def test_a_file_that_is_not_plain_text_is_refused(spark, tmp_path):
+    (tmp_path / "enhanced").mkdir()
+    (tmp_path / "enhanced/all.csv.gz").write_bytes(gzip.compress(b"cusip_id\nX\n"))
+    with pytest.raises(LayoutError, match="not plain"):
+        delivery.enhanced_loader().read(delivery.list_files(spark, str(tmp_path)))
+
+
+def test_an_extract_survives_the_trip_through_csv(spark, tiny_dir, tmp_path):
+    reports = Tables(spark, tiny_dir).academic_post
+    path = str(tmp_path / "post.csv")
+    write_csv(reports.repartition(2), path)
+    stages = Stages(spark, str(tmp_path / "out"))
+    assert_same_rows(read_input(stages, "post", path, schemas.ACADEMIC_POST), reports.fillna(""))
+    with pytest.raises(LayoutError, match="lacks prev_rec_ct_nb"):
+        read_input(stages, "pre", path, schemas.ACADEMIC_PRE)
+
+
 def test_unpacking_restores_a_file_exactly(spark, tmp_path):
     lines = ["b|ü", "", " a | ", "b|ü"]
     archive.unpack(*archived(spark, "2011", "Bonds.TXT", "X|Y", lines), str(tmp_path))

@@ -1,4 +1,4 @@
-"""Every query that plain SQL can state equals that SQL, on a roughened copy of the tables."""
+"""Every query on a roughened copy of the tables, against its plain SQL where it has one."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from bondsieve.operators.academic_pre import RECORD_KEY
 from bondsieve.queries import (
     academic,
     academic_sql,
@@ -17,6 +18,7 @@ from bondsieve.queries import (
     enhanced_sql,
     market,
     market_sql,
+    models,
     prices,
     prices_sql,
     quality,
@@ -24,6 +26,7 @@ from bondsieve.queries import (
     streams,
     streams_sql,
 )
+from bondsieve.queries.catalog import QUERIES
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -105,6 +108,19 @@ STATEMENTS = {
     streams.stream_report_rate: streams_sql.HOURLY_COUNTS,
 }
 
+# The queries that no SQL states, with their keys. Their own test modules check the values.
+KEYS = {
+    academic.reversal_near_match: list(RECORD_KEY),
+    prices.approx_window_median: ["cusip_id", "trd_exctn_dt"],
+    dealers.approx_dealer_reach: ["dealer_id", "trade_year"],
+    dealers.dealer_centrality: ["dealer_id"],
+    dealers.dealer_core_numbers: ["dealer_id"],
+    market.approx_trade_size_quantiles: ["trade_year", "cntra_mp_id"],
+    models.cancel_risk_model: ["cusip_id", "trd_exctn_dt", "systm_cntrl_nb"],
+    models.price_outlier_model: ["cusip_id", "trd_exctn_dt", "trd_exctn_tm", "rptd_pr"],
+    models.bond_liquidity_clusters: ["cusip_id"],
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, rough_dir):
@@ -112,7 +128,7 @@ def results(request, spark, rough_dir):
     selected = [
         item.callspec.params["query"]
         for item in request.session.items
-        if item.module is request.module
+        if "results" in item.fixturenames
     ]
 
     def run(query):
@@ -128,3 +144,13 @@ def test_query_equals_its_sql(query, results, rough_dir):
     expected = run_sql(STATEMENTS[query], rough_dir)
     assert expected.num_rows > 0
     assert_same_rows(results[query].result(), expected)
+
+
+@pytest.mark.parametrize("query", KEYS, ids=lambda query: query.__name__)
+def test_query_has_one_row_per_key(query, results):
+    rows = results[query].result()
+    assert rows.group_by(KEYS[query]).aggregate([]).num_rows == rows.num_rows > 0
+
+
+def test_no_query_is_left_out():
+    assert {*STATEMENTS, *KEYS} == set(QUERIES.values())

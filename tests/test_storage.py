@@ -101,3 +101,10 @@ def test_compaction_keeps_the_rows_in_one_folder(spark, tmp_path):
     tables.compact()
     assert values(tables.read("t"), "day", "note") == [(1, "a"), (2, "B")]
     assert len({Path(file).parent for file in tables.read("t").inputFiles()}) == 1
+
+
+def test_tables_refuse_a_writer_with_other_settings(spark, tmp_path):
+    LiveTables(spark, str(tmp_path), cutoff=0.1).commit("one", {})
+    assert LiveTables(spark, str(tmp_path), cutoff=0.1).applied == ["one"]
+    with pytest.raises(ValueError, match="cutoff"):
+        LiveTables(spark, str(tmp_path), cutoff=0.2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -99,6 +100,14 @@ def test_resent_messages_count_once_even_after_a_stop(spark, tmp_path, monkeypat
     ]
 
 
+def test_a_limit_on_lateness_ignores_older_reports(spark, tmp_path):
+    start = partial(monitoring.start_hourly_counts, max_lateness="1 day")
+    feed = Feed(start, tmp_path, monitoring.HOURLY_COUNTS)
+    feed.send(enhanced_post_reports(spark, {"trd_rpt_dt": 20130710}))
+    later = [{"trd_rpt_dt": 20130701}, {"trd_rpt_dt": 20130710, "msg_seq_nb": 2}]
+    assert values(feed.send(enhanced_post_reports(spark, *later)), "messages") == [2]
+
+
 def test_each_delivered_file_is_ingested_once(spark, tmp_path):
     def deliver(name, text):
         path = tmp_path / "delivery" / name

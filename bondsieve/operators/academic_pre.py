@@ -16,6 +16,7 @@ from bondsieve.operators.joins import join_on, with_match
 from bondsieve.operators.ordering import first_rows, number_occurrences
 from bondsieve.operators.parties import apply_give_ups
 from bondsieve.schemas import BOND_DAY
+from bondsieve.storage.scratch import Materialized, materialize
 
 TERMS = (*BOND_DAY, "rptd_pr", "entrd_vol_qt", "rpt_side_cd", "cntra_mp_id")
 RECORD_KEY = (*TERMS, "rec_ct_nb", "trd_rpt_dt")
@@ -73,13 +74,13 @@ def number_by_filing(reports: DataFrame, *apart: str) -> DataFrame:
     )
 
 
-def occurrences(all_trades: DataFrame, all_reversals: DataFrame) -> DataFrame:
-    """The reversals and the few trades that share one's terms, each side numbered by filing.
+def occurrences(all_trades: DataFrame, pool: Materialized) -> DataFrame:
+    """A `pool` of reversals and the few trades that share one's terms, each numbered by filing.
 
     `reverses` tells them apart.
     """
-    contested = with_match(all_trades.selectExpr(*MATCH_COLUMNS), all_reversals, TERMS)
-    both = derive(all_reversals, reverses="true").union(derive(contested, reverses="false"))
+    contested = with_match(all_trades.selectExpr(*MATCH_COLUMNS), pool.lookup, TERMS)
+    both = derive(pool.frame, reverses="true").union(derive(contested, reverses="false"))
     return number_by_filing(both, "reverses")
 
 
@@ -107,9 +108,21 @@ def drop_reversed(all_trades: DataFrame, taken_back: DataFrame) -> DataFrame:
 
 def clean(pre_reports: DataFrame, post_reports: DataFrame) -> DataFrame:
     """The trades that were neither cancelled, replaced nor reversed."""
+    return clean_with_figures(pre_reports, post_reports)[0]
+
+
+def clean_with_figures(
+    pre_reports: DataFrame, post_reports: DataFrame
+) -> tuple[DataFrame, dict[str, float | None]]:
+    """`clean`, and how many reversals there were and how many records they took back."""
     standing = trades(pre_reports)
-    numbered = occurrences(standing, reversals(pre_reports, post_reports))
-    return drop_reversed(standing, reversed_trades(numbered))
+    pool = materialize(reversals(pre_reports, post_reports))
+    taken_back = materialize(reversed_trades(occurrences(standing, pool)))
+    return drop_reversed(standing, taken_back.lookup), {
+        "reversals": pool.rows,
+        "reversed": taken_back.rows,
+        "reversal_match_rate": taken_back.rows / pool.rows if pool.rows else None,
+    }
 
 
 def unmatched_reversals(numbered: DataFrame) -> DataFrame:

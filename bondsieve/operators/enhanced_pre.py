@@ -82,7 +82,7 @@ def drop_reversed(rows: DataFrame, taken_back: DataFrame) -> DataFrame:
         taken_back.selectExpr(*REPORT_KEY, "-1")
     )
     tallies = summarise(votes, REPORT_KEY, _votes="count(*)", _survivors="sum(vote)")
-    joined = join_on(rows, tallies.filter("_votes > 1"), REPORT_KEY, "left")
+    joined = join_on(rows, materialize(tallies.filter("_votes > 1")).lookup, REPORT_KEY, "left")
     copies = f"INT(coalesce(_survivors, INT({IS_CANDIDATE})))"
     repeated = joined.selectExpr("*", f"explode(array_repeat(true, {copies})) AS _copy")
     return repeated.drop("_votes", "_survivors", "_copy")
@@ -90,5 +90,17 @@ def drop_reversed(rows: DataFrame, taken_back: DataFrame) -> DataFrame:
 
 def clean(reports: DataFrame) -> DataFrame:
     """The era's trades after cancels, corrections and reversals."""
-    rows = materialize(corrected(reports)).frame
-    return drop_reversed(rows, reversed_candidates(rows))
+    return clean_with_figures(reports)[0]
+
+
+def clean_with_figures(reports: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
+    """`clean`, and the numbers of corrected rows, of reversals and of their matches."""
+    rows = materialize(corrected(reports), reversals=f"count_if({IS_REVERSAL})")
+    taken_back = materialize(reversed_candidates(rows.frame), pairs="coalesce(sum(reversals), 0)")
+    reversals, pairs = rows.figures["reversals"], taken_back.figures["pairs"]
+    return drop_reversed(rows.frame, taken_back.frame), {
+        "pre_corrected": rows.rows,
+        "reversals": reversals,
+        "reversal_pairs": pairs,
+        "reversal_match_rate": pairs / reversals if reversals else None,
+    }

@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from bondsieve.operators.joins import join_on
-from bondsieve.storage.scratch import Materialized, broadcast_if_small, materialize
+from bondsieve.storage.scratch import (
+    Materialized,
+    broadcast_if_small,
+    materialize,
+    materialize_as_table,
+)
+
+_OPEN_WALKS = "count_if(NOT ended)"
+_PASSES_PER_TABLE = 6
 
 
 def follow_pointers(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -21,19 +29,18 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
     started = join_on(pointers, nodes, [*scope, "target"], "left").selectExpr(
         *scope, "node", "target", "1L AS steps", "is_node IS NULL OR target IS NULL AS ended"
     )
-    walks = _count_open(started)
+    walks, passes = materialize(started, open=_OPEN_WALKS), 0
     while walks.figures["open"]:
-        before, walks = walks, _count_open(_double(walks, scope))
+        passes += 1
+        # A checkpoint keeps Spark's size estimate, which each self-join squares. A table resets it.
+        save = materialize if passes % _PASSES_PER_TABLE else materialize_as_table
+        before, walks = walks, save(_double(walks, scope), open=_OPEN_WALKS)
         # The open walk nearest to an end always reaches it, so no progress means only circles.
         if walks.figures["open"] == before.figures["open"]:
             break
     return walks.frame
 
 
-def _count_open(walks: DataFrame) -> Materialized:
-    return materialize(walks, open="count_if(NOT ended)")
-
-
 def _double(walks: Materialized, scope: Sequence[str]) -> DataFrame:
     onward = walks.frame.selectExpr(
         *scope, "node AS via", "target AS goal", "steps AS more", "ended AS arrives"

@@ -11,7 +11,7 @@ from bondsieve.operators.near_matches import near_matches
 from bondsieve.plans import academic as jobs
 from bondsieve.plans import funnels
 from bondsieve.sources.tables import Tables
-from bondsieve.storage.scratch import scratch_folder
+from bondsieve.storage.scratch import materialize, scratch_folder
 
 
 def academic_post_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +111,5 @@ def _extracts(tables: Tables) -> tuple[str, str]:
 def _occurrences(tables: Tables) -> DataFrame:
     return academic_pre.occurrences(
         academic_pre.trades(tables.academic_pre),
-        academic_pre.reversals(tables.academic_pre, tables.academic_post),
+        materialize(academic_pre.reversals(tables.academic_pre, tables.academic_post)),
     )

@@ -46,6 +46,16 @@ def materialize(frame: DataFrame, /, **figures: str) -> Materialized:
     return Materialized(saved, values.pop("rows"), values)
 
 
+def materialize_as_table(frame: DataFrame, /, **figures: str) -> Materialized:
+    """As `materialize`, but through Parquet: slower, and Spark learns the result's true size."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    watched, observation = observed(frame, **figures)
+    watched.write.parquet(path)
+    values = observation.get
+    return Materialized(spark.read.schema(frame.schema).parquet(path), values.pop("rows"), values)
+
+
 def observed(frame: DataFrame, /, **figures: str) -> tuple[DataFrame, Observation]:
     """`frame`, set up so that its next action also takes `rows` and the aggregates `figures`."""
     observation = Observation()

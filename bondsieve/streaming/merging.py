@@ -22,7 +22,7 @@ def start_merging(
     merge: Merge,
     every: str | None = None,
     output_mode: str = "append",
-    **settings: float,
+    **settings: float | bool,
 ) -> StreamingQuery:
     """Apply `merge` to each micro-batch and commit its changes to the tables in `store_dir`.
 

@@ -1,4 +1,4 @@
-"""Hourly message counts of the enhanced feed, as a stateful windowed aggregation."""
+"""Hourly counts of the enhanced feed's messages, in which a resent message counts once."""
 
 from __future__ import annotations
 
@@ -13,25 +13,32 @@ from bondsieve.streaming.merging import start_merging
 
 HOURLY_COUNTS = "hourly_counts"
 
+_MESSAGES = "messages"
 _MESSAGE = ("msg_seq_nb", "cusip_id", "trc_st", "asof_cd")
-HOURLY_COUNTS_INPUT = ("trd_rpt_dt", "trd_rpt_tm", *_MESSAGE)
 
-_FILING_DAY = day_of(date_number("date_from_unix_date(floor(unix_seconds(hour_start) / 86400))"))
+HOURLY_COUNTS_INPUT = ("trd_rpt_dt", "trd_rpt_tm", *_MESSAGE)
 
 
-def hourly_counts(reports: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Count distinct messages, amendments and late trades per hour of filing.
+def start_hourly_counts(
+    reports: DataFrame, store_dir: str, every: str | None = None, max_lateness: str | None = None
+) -> StreamingQuery:
+    """Keep the table `hourly_counts` of messages, amendments and late trades by hour of filing.
 
-    By default no report is too late, so the state holds every message. It belongs on disk, in the
-    RocksDB state store that `build_session` selects. `max_lateness`, such as '7 days', bounds the
-    state instead, and ignores older reports.
+    By default no report is too late, and all messages are remembered in a stored table. With
+    `max_lateness`, such as '7 days', older reports are ignored. A watermark then bounds what must
+    be remembered, and Spark's own state store takes over, which is cheaper for frequent batches.
     """
     timed = reports.selectExpr(f"{REPORT_TIMESTAMP} AS filed", *_MESSAGE)
     messages = timed.filter("filed IS NOT NULL").fillna("")
-    if max_lateness:
-        messages = messages.withWatermark("filed", max_lateness)
+    if max_lateness is None:
+        return start_merging(messages, store_dir, _count_days_again, every, watermarked=False)
+    counts = _count_hours(messages.withWatermark("filed", max_lateness).dropDuplicates())
+    return start_merging(counts, store_dir, _upsert_hours, every, "update", watermarked=True)
+
+
+def _count_hours(messages: DataFrame) -> DataFrame:
     return summarise(
-        messages.dropDuplicates(),
+        messages,
         ["window(filed, '1 hour')"],
         messages="count(*)",
         amendments="count_if(trc_st IN ('X', 'C', 'W', 'R', 'Y') OR asof_cd = 'R')",
@@ -39,16 +46,22 @@ def hourly_counts(reports: DataFrame, max_lateness: str | None = None) -> DataFr
     ).selectExpr("window.start AS hour_start", "* EXCEPT (window)")
 
 
-def start_hourly_counts(
-    reports: DataFrame, store_dir: str, every: str | None = None, max_lateness: str | None = None
-) -> StreamingQuery:
-    """Keep the table `hourly_counts` current; each batch replaces the hours that it changed."""
-    counts = hourly_counts(reports, max_lateness)
-    return start_merging(counts, store_dir, _upsert_hours, every, output_mode="update")
+def _count_days_again(tables: LiveTables, messages: DataFrame) -> dict[str, Change]:
+    batch = with_days(messages, _utc_day("filed"))
+    known = tables.read_like(_MESSAGES, batch.frame, batch.days).union(batch.frame).distinct()
+    return {
+        _MESSAGES: Change(known, _utc_day("filed"), batch.days),
+        HOURLY_COUNTS: Change(_count_hours(known), _utc_day("hour_start"), batch.days),
+    }
 
 
 def _upsert_hours(tables: LiveTables, hours: DataFrame) -> dict[str, Change]:
-    batch = with_days(hours, _FILING_DAY)
+    day = _utc_day("hour_start")
+    batch = with_days(hours, day)
     stored = tables.read_like(HOURLY_COUNTS, batch.frame, batch.days)
-    current = join_on(stored, batch.frame, ["hour_start"], "anti").union(batch.frame)
-    return {HOURLY_COUNTS: Change(current, _FILING_DAY, batch.days)}
+    current = join_on(stored, batch.lookup, ["hour_start"], "anti").union(batch.frame)
+    return {HOURLY_COUNTS: Change(current, day, batch.days)}
+
+
+def _utc_day(timestamp: str) -> str:
+    return day_of(date_number(f"date_from_unix_date(floor(unix_seconds({timestamp}) / 86400))"))

@@ -91,5 +91,5 @@ def _withdraw(
     withdrawn = tables.read_like(WITHDRAWALS, withdrawals, days).unionByName(withdrawals)
     return {
         TRADES: Change(without_match(all_trades, withdrawn, keys), day, days),
-        WITHDRAWALS: Change(withdrawn, day, days),
+        WITHDRAWALS: Change(withdrawn.distinct(), day, days),
     }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bondsieve.operators import academic, academic_post, academic_pre, interdealer
 from bondsieve.operators.ordering import GROUP_ROWS_SETTING
+from bondsieve.storage.scratch import materialize
 from tests.builders import post_reports, pre_reports, values
 from tests.support import settings
 
@@ -11,7 +12,8 @@ REVERSAL = {"asof_cd": "R", "trd_rpt_dt": 20110302}
 
 
 def numbered(pre, post):
-    return academic_pre.occurrences(academic_pre.trades(pre), academic_pre.reversals(pre, post))
+    pool = materialize(academic_pre.reversals(pre, post))
+    return academic_pre.occurrences(academic_pre.trades(pre), pool)
 
 
 def transactions(spark, *rows):

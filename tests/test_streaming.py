@@ -88,8 +88,10 @@ def test_a_spike_is_flagged_once_its_next_trade_arrives(spark, tmp_path):
         send(3, 103)
 
 
-def test_resent_messages_count_once_even_after_a_stop(spark, tmp_path, monkeypatch):
-    feed = Feed(monitoring.start_hourly_counts, tmp_path, monitoring.HOURLY_COUNTS)
+@pytest.mark.parametrize("lateness", [None, "7 days"])
+def test_resent_messages_count_once_even_after_a_stop(spark, tmp_path, monkeypatch, lateness):
+    start = partial(monitoring.start_hourly_counts, max_lateness=lateness)
+    feed = Feed(start, tmp_path, monitoring.HOURLY_COUNTS)
     first = [{"asof_cd": None}, {"trd_rpt_tm": 5, "asof_cd": "A"}, {"trd_rpt_tm": 999999}]
     feed.send_and_stop(enhanced_post_reports(spark, *first), monkeypatch)
     hours = feed.send(enhanced_post_reports(spark, {"asof_cd": ""}, {"trc_st": "X"}))

@@ -20,7 +20,7 @@ _REPORT_MONTH = f"{month_of('trd_rpt_dt')} AS report_month"
 
 
 def delivery_audit(files: DataFrame, lines: DataFrame, loaders: Sequence[Loader]) -> DataFrame:
-    """Per archived file: its loader, how many lines that accepts, and the columns it lacks.
+    """Per delivered file: its loader, how many lines that accepts, and the columns it lacks.
 
     A column is lacking if another file of the same loader has it.
     """

@@ -12,12 +12,14 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from bondsieve import schemas
+from bondsieve.analytics.quality import delivery_audit
 from bondsieve.operators.prices import DEFAULT_CUTOFF
 from bondsieve.plans import academic, enhanced, incremental
 from bondsieve.plans.pricing import PriceOptions
 from bondsieve.queries.catalog import QUERIES
 from bondsieve.session import build_session
-from bondsieve.sources.delivery import DEFAULT_MAX_YEAR
+from bondsieve.sources.delimited import read_unparsed
+from bondsieve.sources.delivery import DEFAULT_MAX_YEAR, all_loaders, list_files
 from bondsieve.sources.tables import LayoutError, read_table
 from bondsieve.storage.live import LiveTables
 from bondsieve.storage.stages import JobResult, write_csv
@@ -50,6 +52,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
 
+def run_audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check a delivery before loading it: print each file's loader, line counts and gaps."""
+    files, lines = read_unparsed(list_files(spark, args.delivery))
+    audit = delivery_audit(files, lines, all_loaders(args.max_year))
+    for file in audit.orderBy("folder", "file_name").toLocalIterator():
+        print(json.dumps(file.asDict()))
+
+
 def run_academic(spark: SparkSession, args: argparse.Namespace) -> None:
     """Academic feed: from the two era extracts to the eight daily samples."""
     inputs = args.pre, args.post, args.holidays
@@ -102,6 +112,13 @@ def run_export(spark: SparkSession, args: argparse.Namespace) -> None:
     write_csv(LiveTables(spark, args.store).read(args.table), args.output)
 
 
+def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the tables of an idle store, and print the folders that can then be deleted."""
+    tables = LiveTables(spark, args.store)
+    tables.compact()
+    print(*tables.unused_folders(), sep="\n")
+
+
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of the standard tables; show it, or save it as Parquet."""
     result = QUERIES[args.query](spark, args.data)
@@ -124,11 +141,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{path}", required=True, metavar="PATH")
         return command
 
+    _add_max_year(add("audit", run_audit, "delivery"))
     _add_price_options(add("academic", run_academic, "pre", "post", "holidays", "output"))
     add("academic-trades", run_academic_trades, "pre", "post", "output")
 
     command = add("academic-files", run_academic_files, "delivery", "holidays", "output")
-    command.add_argument("--max-year", type=int, default=DEFAULT_MAX_YEAR, help="last folder read")
+    _add_max_year(command)
     _add_price_options(command)
 
     command = add("enhanced", run_enhanced, "holidays", "output")
@@ -146,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
 
     add("export", run_export, "store", "output").add_argument("table")
+    add("compact", run_compact, "store")
 
     command = add("query", run_query, "data")
     command.add_argument("query", choices=list(QUERIES), metavar="QUERY")
@@ -153,6 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_max_year(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--max-year", type=int, default=DEFAULT_MAX_YEAR, help="last folder read")
+
+
 def _add_cutoff(command: argparse.ArgumentParser) -> None:
     def cutoff(text: str) -> float:
         return PriceOptions(float(text)).cutoff

@@ -135,8 +135,8 @@ def _by_weight(rows: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, D
     """The rows of the ordinary and of the heavy bonds."""
     if crowded is None:
         return rows, None
-    bond = ["cusip_id"]
-    return join_on(rows, crowded, bond, "anti"), join_on(rows, crowded, bond, "semi")
+    heavy = materialize(crowded.select("cusip_id").distinct()).lookup
+    return join_on(rows, heavy, ["cusip_id"], "anti"), join_on(rows, heavy, ["cusip_id"], "semi")
 
 
 def _array_medians(rows: DataFrame, calendar: DataFrame, prices: Sequence[str]) -> DataFrame:

@@ -62,8 +62,25 @@ def _reports(reports: DataFrame, unknown_filing: int) -> DataFrame:
 def _closest_terms(waiting: DataFrame, free: DataFrame) -> DataFrame:
     """The waiting reversals that have a near trade, with the terms `wanted` and their distance."""
     keys = [*ANCHOR, "terms"]
+    options = derive(
+        join_on(waiting, _adjacent_terms(waiting, free), keys, condition="offered <= filed"),
+        slip="IF(wanted = terms, -1, slip)",
+        gap="""greatest(abs(wanted.entrd_vol_qt - terms.entrd_vol_qt),
+                        abs(wanted.rptd_pr - terms.rptd_pr),
+                        abs(DOUBLE(wanted.trd_exctn_dt) - terms.trd_exctn_dt))""",
+    )
+    return first_rows(options.drop("offered"), [*keys, "record"], ["slip", "gap", "wanted"])
+
+
+def _adjacent_terms(waiting: DataFrame, free: DataFrame) -> DataFrame:
+    """For each reversal's `terms`, the trades' terms next below and above in each loose term.
+
+    `slip` is that term's place, and `offered` is when the first such trade was filed. Each side is
+    folded to its distinct terms, so a window holds only the distinct values of one term.
+    """
+    keys = [*ANCHOR, "terms"]
     offers = summarise(free, keys, filed="min(filed)", is_trade="true")
-    requests = waiting.selectExpr(*keys, "filed", "false AS is_trade").distinct()
+    requests = summarise(waiting, keys, filed="max(filed)", is_trade="false")
     blanked = (
         ", ".join(f"IF({other == term}, NULL, terms.{other})" for other in LOOSE_TERMS)
         for term in LOOSE_TERMS
@@ -79,23 +96,8 @@ def _closest_terms(waiting: DataFrame, free: DataFrame) -> DataFrame:
         f"last(offer, true) OVER ({block} ORDER BY terms {direction})"
         for direction in ("ASC", "DESC")
     )
-    options = (
-        derive(placed, below=below, above=above)
-        .filter("NOT is_trade")
-        .selectExpr(*keys, "filed", "slip", "inline(array(below, above)) AS (wanted, offered)")
-        .filter("offered <= filed")
-    )
-    ranked = options.selectExpr(
-        *keys,
-        "filed",
-        "wanted",
-        "IF(wanted = terms, -1, slip) AS slip",
-        """greatest(abs(wanted.entrd_vol_qt - terms.entrd_vol_qt),
-                    abs(wanted.rptd_pr - terms.rptd_pr),
-                    abs(DOUBLE(wanted.trd_exctn_dt) - terms.trd_exctn_dt)) AS gap""",
-    )
-    best = first_rows(ranked, [*keys, "filed"], ["slip", "gap", "wanted"])
-    return join_on(waiting, best, [*keys, "filed"])
+    adjacent = derive(placed, below=below, above=above).filter("NOT is_trade")
+    return adjacent.selectExpr(*keys, "slip", "inline(array(below, above)) AS (wanted, offered)")
 
 
 def _share_out(wishes: DataFrame, free: DataFrame) -> DataFrame:

@@ -3,6 +3,6 @@
 Jobs write their stages into a new scratch folder here. To keep their outputs, call the entry points
 in `bondsieve.plans` and `bondsieve.streaming` with a folder of your own.
 
-Each module `x` has a companion `x_sql` that states the same results in plain DuckDB SQL, without
+A module `x_sql` states the results of the module `x` in plain DuckDB SQL, where SQL can, without
 any regard for scale. The tests compare the two.
 """

@@ -111,13 +111,21 @@ def read_files(
     accepted = checked.filter(is_ordinary)
     rejected = apart.frame.filter("line_text != header_text")
     if apart.figures["headers"] > len(paths):
-        copies = apart.frame.filter("line_text = header_text")
-        repeats = copies.exceptAll(copies.distinct())
+        repeats = _repeated_headers(apart.frame)
         accepted = accepted.union(repeats.filter("fault IS NULL"))
         rejected = rejected.union(repeats.filter("fault IS NOT NULL"))
     return Loaded(_typed(accepted, dialect, columns), rejected.selectExpr(*_REJECT_COLUMNS))
 
 
+def read_unparsed(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed files with their headers, and the lines after these, linked by `file_id`."""
+    headers, paths = _read_headers(listing)
+    parts = derive(headers, file_id="xxhash64(folder, file_name)")
+    lines = _read_lines(listing, paths).join(broadcast_if_small(parts, len(paths)), "uri")
+    bodies = lines.filter("line_text != header_text").union(_repeated_headers(lines))
+    return parts.drop("uri").dropDuplicates(["file_id"]), bodies.select("file_id", "line_text")
+
+
 def parse_lines(files: DataFrame, lines: DataFrame, dialect: Dialect, layout: Layout) -> Loaded:
     """Parse `lines` that are already in a table, linked to their `files` by `file_id`."""
     placed = _with_places(derive(files, names=dialect.names("header_text")), layout)
@@ -153,6 +161,12 @@ def _read_lines(listing: DataFrame, paths: Sequence[str]) -> DataFrame:
     return lines.selectExpr("_metadata.file_path AS uri", "value AS line_text")
 
 
+def _repeated_headers(lines: DataFrame) -> DataFrame:
+    """The lines that equal their file's header, less one per file."""
+    copies = lines.filter("line_text = header_text")
+    return copies.exceptAll(copies.distinct())
+
+
 def _typed(lines: DataFrame, dialect: Dialect, columns: Layout) -> DataFrame:
     texts = (
         f"{dialect.text(f'get(fields, places[{number}])')} AS {quoted(name)}"

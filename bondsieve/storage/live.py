@@ -121,7 +121,8 @@ class LiveTables:
             table: Change(self._read_slots(table, None), day, self.days(table))
             for table in self._manifest["tables"]
         }
-        self.commit("compaction", changes, supersedes="compaction")
+        if changes:
+            self.commit("compaction", changes, supersedes="compaction")
 
     def unused_folders(self) -> list[str]:
         """Folders that hold no current row. They can be deleted while no change is under way."""

@@ -125,26 +125,32 @@ class Stages(ScratchStages):
         return JobResult(table, self.report)
 
     def _ensure(self, name: str, write: Callable[[str], dict[str, Any] | None]) -> dict[str, Any]:
+        """The marker of a complete run of `name`, which `write` makes if there is none."""
         matches = map(_RUN_NAME.fullmatch, self._folder.entries(name))
         numbers = sorted((int(match[1]) for match in matches if match), reverse=True)
-        for run in (f"{name}/run-{number:04d}" for number in numbers):
-            marker = self._marker(run)
-            if marker and marker["basis"] == self._basis:
-                log.info("reusing %s", self._folder.path_of(run))
-                self.report.reused.append(name)
-                self.report.figures.update(marker["figures"])
-                break
-        else:
-            run = f"{name}/run-{max(numbers, default=0) + 1:04d}"
-            details = write(self._folder.path_of(run)) or {}
-            marker = {"basis": self._basis, "figures": dict(self.report.figures), **details}
-            self._folder.write_json(f"{run}/{MARKER}", marker)
+        for number in numbers:
+            if marker := self._reuse(name, f"{name}/run-{number:04d}"):
+                return marker
+        run = f"{name}/run-{max(numbers, default=0) + 1:04d}"
+        details = write(self._folder.path_of(run)) or {}
+        marker = {"basis": self._basis, "figures": dict(self.report.figures), **details}
+        self._folder.write_json(f"{run}/{MARKER}", marker)
         self.report.paths[name] = self._folder.path_of(run)
         return marker
 
-    def _marker(self, run: str) -> dict[str, Any] | None:
-        name = f"{run}/{MARKER}"
-        return self._folder.read_json(name) if self._folder.exists(name) else None
+    def _reuse(self, name: str, run: str) -> dict[str, Any] | None:
+        """The marker of `run`, if that is complete and has this basis."""
+        if not self._folder.exists(f"{run}/{MARKER}"):
+            return None
+        marker = self._folder.read_json(f"{run}/{MARKER}")
+        if marker["basis"] != self._basis:
+            return None
+        if name not in self.report.paths:
+            log.info("reusing %s", self._folder.path_of(run))
+            self.report.reused.append(name)
+        self.report.figures.update(marker["figures"])
+        self.report.paths[name] = self._folder.path_of(run)
+        return marker
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

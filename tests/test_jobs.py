@@ -7,15 +7,17 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from bondsieve import cli, schemas
 from bondsieve.operators.daily import sample_rules
 from bondsieve.plans import academic, enhanced
 from bondsieve.plans.pricing import PriceOptions
-from bondsieve.queries import academic_sql, enhanced_sql, quality_sql
-from bondsieve.sources.tables import LayoutError
-from tests.builders import trades, values
+from bondsieve.queries import academic_sql, deliveries_sql, enhanced_sql, quality_sql
+from bondsieve.sources import archive
+from bondsieve.sources.tables import LayoutError, Tables
+from tests.builders import enhanced_post_reports, trades, values
 from tests.support import assert_same_rows, run_sql
 
 
@@ -124,3 +126,21 @@ def test_the_command_line_lists_and_saves_queries(spark, tmp_path, capsys):
     trades(spark, {}).write.parquet(str(tmp_path / "saved_trades.parquet"))
     cli.main(["query", "daily_vwap", f"--data={tmp_path}", f"--output={tmp_path / 'out'}"])
     assert values(spark.read.parquet(str(tmp_path / "out")), "trd_exctn_dt") == [date(2013, 7, 1)]
+
+
+def test_the_audit_of_a_folder_equals_that_of_its_archive(spark, tiny_dir, tmp_path, capsys):
+    tables = Tables(spark, tiny_dir)
+    archive.unpack(tables.delivery_files, tables.delivery_lines, str(tmp_path), lines_per_part=20)
+    cli.main(["audit", f"--delivery={tmp_path}"])
+    printed = pa.Table.from_pylist(list(map(json.loads, capsys.readouterr().out.splitlines())))
+    assert_same_rows(printed, run_sql(deliveries_sql.FILE_AUDIT, tiny_dir))
+
+
+def test_the_command_line_streams_compacts_and_exports(spark, tmp_path, capsys):
+    enhanced_post_reports(spark, {}).write.parquet(str(tmp_path / "input"))
+    store = f"--store={tmp_path / 'store'}"
+    cli.main(["stream", "daily-prices", f"--input={tmp_path / 'input'}", store])
+    cli.main(["compact", store])
+    assert "daily_prices/0000000001-" in capsys.readouterr().out
+    cli.main(["export", "daily_prices", store, f"--output={tmp_path / 'out'}"])
+    assert [row["clean_price"] for row in read_csv(tmp_path / "out")] == ["100.0"]

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from bondsieve.operators.academic_pre import RECORD_KEY
+from bondsieve.operators.ordering import GROUP_ROWS_SETTING
 from bondsieve.queries import (
     academic,
     academic_sql,
@@ -27,6 +30,7 @@ from bondsieve.queries import (
     streams_sql,
 )
 from bondsieve.queries.catalog import QUERIES
+from bondsieve.storage.scratch import BROADCAST_ROWS_SETTING
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -121,34 +125,83 @@ KEYS = {
     models.bond_liquidity_clusters: ["cusip_id"],
 }
 
+# Between them, these reach every operator that treats large groups or join sides differently.
+SPLITTING = [
+    academic.academic_daily_prices,
+    enhanced.enhanced_pre_clean,
+    enhanced.correction_chain_roots,
+    prices.price_change,
+    prices.price_cutoff_sweep,
+    prices.price_reversal_fixpoint,
+    quality.report_delay_profile,
+    dealers.interdealer_pairs,
+    dealers.intermediation_chains,
+]
+
+WHOLE_JOBS = [
+    deliveries.academic_files_to_daily,
+    enhanced.enhanced_cleaning_funnel,
+    prices.price_cutoff_sweep,
+    streams.stream_file_ingest,
+    streams.stream_daily_prices,
+]
+
+
+@pytest.fixture(scope="module")
+def setups(spark, rough_dir, tmp_path_factory):
+    """A session and a data folder for each way of running a query."""
+    cramped = spark.newSession()
+    cramped.conf.set(GROUP_ROWS_SETTING, "5")
+    cramped.conf.set(BROADCAST_ROWS_SETTING, "0")
+    empty_dir = tmp_path_factory.mktemp("empty")
+    for file in Path(rough_dir).iterdir():
+        pq.write_table(pq.read_schema(file).empty_table(), empty_dir / file.name)
+    return {
+        "usual": (spark, rough_dir),
+        "cramped": (cramped, rough_dir),
+        "empty": (spark, str(empty_dir)),
+    }
+
 
 @pytest.fixture(scope="module")
-def results(request, spark, rough_dir):
-    """The selected queries' results. On small tables Spark mostly plans, so they run together."""
+def results(request, setups):
+    """The selected tests' results. On small tables Spark mostly plans, so they run together."""
     selected = [
-        item.callspec.params["query"]
+        (item.callspec.params["setup"], item.callspec.params["query"])
         for item in request.session.items
         if "results" in item.fixturenames
     ]
 
-    def run(query):
-        return query(spark, rough_dir).toArrow()
+    def run(setup, query):
+        return query(*setups[setup]).toArrow()
 
     pool = ThreadPoolExecutor(5)
-    yield {query: pool.submit(run, query) for query in selected}
+    yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(query, results, rough_dir):
-    expected = run_sql(STATEMENTS[query], rough_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(results[query].result(), expected)
+def cases(**queries_by_setup):
+    return pytest.mark.parametrize(
+        ("setup", "query"),
+        [
+            pytest.param(setup, query, id=f"{setup}-{query.__name__}")
+            for setup, queries in queries_by_setup.items()
+            for query in queries
+        ],
+    )
+
+
+@cases(usual=STATEMENTS, cramped=SPLITTING, empty=WHOLE_JOBS)
+def test_query_equals_its_sql(setup, query, setups, results):
+    _, data_dir = setups[setup]
+    expected = run_sql(STATEMENTS[query], data_dir)
+    assert expected.num_rows > 0 or setup == "empty"
+    assert_same_rows(results[setup, query].result(), expected)
 
 
-@pytest.mark.parametrize("query", KEYS, ids=lambda query: query.__name__)
-def test_query_has_one_row_per_key(query, results):
-    rows = results[query].result()
+@cases(usual=KEYS)
+def test_query_has_one_row_per_key(setup, query, results):
+    rows = results[setup, query].result()
     assert rows.group_by(KEYS[query]).aggregate([]).num_rows == rows.num_rows > 0
 
 

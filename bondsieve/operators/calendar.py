@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bondsieve.functions.frames import summarise
 from bondsieve.schemas import BOND_DAY
 
+# The span of the published calendar.
 FIRST_DAY = date(1970, 1, 1)
 LAST_DAY = date(2030, 12, 31)
 

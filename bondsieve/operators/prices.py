@@ -25,6 +25,7 @@ from bondsieve.operators.ordering import Ordering, with_neighbours, with_row_num
 from bondsieve.schemas import BOND_DAY
 from bondsieve.storage.scratch import broadcast_if_small, materialize
 
+# The largest relative price deviation that both filters accept.
 DEFAULT_CUTOFF = 0.1
 
 TICK = (*BOND_DAY, "trd_exctn_tm", "rptd_pr")

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 Layout = Mapping[str, str]
 """Column names, in order, with their Spark SQL types."""
 
+# The first day of the post era.
 RULE_CHANGE = 20120206
 
 BOND_DAY = ("cusip_id", "trd_exctn_dt")
@@ -128,6 +129,7 @@ ACADEMIC_TRADE_COLUMNS = (
     "dissem_fl",
 )
 
+# The columns of a cleaned enhanced trade. A report also has those that link it to other reports.
 ENHANCED_TRADES: Layout = {
     "cusip_id": "string",
     "trd_exctn_dt": "date",

@@ -22,6 +22,7 @@ from bondsieve.schemas import RULE_CHANGE, Layout
 from bondsieve.sources.delimited import COMMA_SEPARATED, PIPE_SEPARATED, Dialect, Loaded, read_files
 from bondsieve.storage.files import Folder
 
+# The first and, by default, the last year folder that is read.
 FIRST_YEAR = 2002
 DEFAULT_MAX_YEAR = 2021
 

@@ -37,6 +37,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._locate(name)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_count(self, name: str) -> int:
+        """The number of files under a subfolder, at any depth and hidden ones included."""
+        return self._system.getContentSummary(self._locate(name)).getFileCount()
+
     def matching(self, pattern: str) -> list[str]:
         """The relative names of the entries that match a glob pattern."""
         depth = pattern.count("/") + 1

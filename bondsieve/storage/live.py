@@ -94,11 +94,9 @@ class LiveTables:
         """A table's current rows, or those of some days."""
         return self._read_slots(table, days).drop("_slot")
 
-    def read_like(self, table: str, model: DataFrame, days: Collection[int] | None) -> DataFrame:
+    def read_like(self, table: str, model: DataFrame, days: Collection[int]) -> DataFrame:
         """As `read`, but a table without such rows reads as empty, with the columns of `model`."""
-        stored = self.days(table)
-        is_empty = not stored if days is None else stored.isdisjoint(days)
-        return model.limit(0) if is_empty else self.read(table, days)
+        return model.limit(0) if self.days(table).isdisjoint(days) else self.read(table, days)
 
     def commit(self, label: str, changes: Mapping[str, Change], supersedes: str = "") -> None:
         """Apply changes to several tables as one step. The label `supersedes` is forgotten."""

@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bondsieve import __version__
 from bondsieve.functions.frames import summarise
 from bondsieve.storage.files import Folder
 from bondsieve.storage.scratch import materialize, observed
@@ -91,7 +92,7 @@ class Stages(ScratchStages):
 
     def given(self, *input_paths: str, **settings: Any) -> Stages:
         """The later stages, which also depend on these input files and settings."""
-        facts = [self._basis, settings, _signature(self.spark, input_paths)]
+        facts = [__version__, self._basis, settings, _signature(self.spark, input_paths)]
         basis = hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()
         return Stages(self.spark, self._folder.path, basis, self.report)
 
@@ -133,17 +134,22 @@ class Stages(ScratchStages):
                 return marker
         run = f"{name}/run-{max(numbers, default=0) + 1:04d}"
         details = write(self._folder.path_of(run)) or {}
-        marker = {"basis": self._basis, "figures": dict(self.report.figures), **details}
+        marker = {
+            "basis": self._basis,
+            "files": self._folder.file_count(run) + 1,
+            "figures": dict(self.report.figures),
+            **details,
+        }
         self._folder.write_json(f"{run}/{MARKER}", marker)
         self.report.paths[name] = self._folder.path_of(run)
         return marker
 
     def _reuse(self, name: str, run: str) -> dict[str, Any] | None:
-        """The marker of `run`, if that is complete and has this basis."""
+        """The marker of `run`, if that has this basis and still all its files, the marker too."""
         if not self._folder.exists(f"{run}/{MARKER}"):
             return None
         marker = self._folder.read_json(f"{run}/{MARKER}")
-        if marker["basis"] != self._basis:
+        if marker["basis"] != self._basis or marker["files"] != self._folder.file_count(run):
             return None
         if name not in self.report.paths:
             log.info("reusing %s", self._folder.path_of(run))

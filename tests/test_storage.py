@@ -58,6 +58,15 @@ def test_a_half_written_stage_is_left_alone(spark, tmp_path):
     assert debris.read_text() == "PAR1"
 
 
+def test_a_stage_that_lost_a_file_is_made_again(spark, tmp_path):
+    def run():
+        return Stages(spark, str(tmp_path)).table("ids", lambda: spark.range(0, 4, 1, 2)).count()
+
+    assert run() == 4
+    next(tmp_path.glob("ids/run-0001/part-*")).unlink()
+    assert run() == 4
+
+
 def test_an_empty_sample_still_gets_a_csv_file(spark, tmp_path):
     write_csv_per_value(days(spark, (1, "a")), str(tmp_path / "out"), "note", ["a", "b"])
     texts = {file.parent.name: file.read_text() for file in tmp_path.glob("out/*/*.csv")}
@@ -82,6 +91,12 @@ def test_live_tables_append_replace_and_delete_by_day(spark, tmp_path):
     assert len(reopened.unused_folders()) == 3
 
 
+def test_decades_of_days_can_be_read_in_part(spark, tmp_path):
+    tables = LiveTables(spark, str(tmp_path))
+    tables.commit("one", {"t": Change(spark.range(20_000), "id")})
+    assert tables.read("t", range(0, 20_000, 2)).count() == 10_000
+
+
 def test_a_failed_change_leaves_every_table_as_it_was(spark, tmp_path):
     rows = days(spark, (1, "a"))
     LiveTables(spark, str(tmp_path)).commit("one", dict.fromkeys("st", Change(rows, "day")))

@@ -27,7 +27,7 @@ from bondsieve.operators.calendar import (
 from bondsieve.operators.joins import join_on
 from bondsieve.operators.ordering import Ordering, crowded_groups, with_running_totals
 from bondsieve.schemas import BOND_DAY
-from bondsieve.storage.scratch import materialize
+from bondsieve.storage.scratch import Materialized, materialize
 
 PRICE_LEVEL = (*BOND_DAY, "rptd_pr")
 
@@ -36,6 +36,11 @@ SUMMARY_POINTS = 128
 
 _SKETCH_ACCURACY = 2000
 _STRETCH_TRADING_DAYS = 32
+_PUBLIC_NAMES = {
+    "rptd_pr_day": "median_price",
+    "rptd_pr_window": "median_9",
+    "rptd_pr_trades": "window_trades",
+}
 
 
 @dataclass(frozen=True)
@@ -44,18 +49,29 @@ class Medians:
 
     rows: DataFrame
     ordinary_days: DataFrame
-    heavy_days: DataFrame | None
+    heavy_days: Materialized | None
 
     def per_day(self) -> DataFrame:
         days = self.ordinary_days.drop("members")
-        return days if self.heavy_days is None else days.unionByName(self.heavy_days)
+        return days if self.heavy_days is None else days.unionByName(self.heavy_days.frame)
 
     def per_row(self) -> DataFrame:
         """The input rows with their day's medians. Ordinary bonds need no join for this."""
-        rows = self.ordinary_days.selectExpr("* EXCEPT (members)", "inline_outer(members)")
+        ordinary = self.ordinary_days.selectExpr("* EXCEPT (members)", "inline_outer(members)")
+        return self._with_heavy(ordinary, self.rows)
+
+    def joined_to(self, trades: DataFrame) -> DataFrame:
+        """Wider rows with their day's medians. A heavy bond's days are joined on their own."""
+        ordinary = trades
+        if self.heavy_days is not None:
+            ordinary = join_on(trades, self.heavy_days.lookup, BOND_DAY, "anti")
+        joined = join_on(ordinary, self.ordinary_days.drop("members"), BOND_DAY)
+        return self._with_heavy(joined, trades)
+
+    def _with_heavy(self, ordinary: DataFrame, rows: DataFrame) -> DataFrame:
         if self.heavy_days is None:
-            return rows
-        return rows.unionByName(join_on(self.rows, self.heavy_days, BOND_DAY))
+            return ordinary
+        return ordinary.unionByName(join_on(rows, self.heavy_days.lookup, BOND_DAY))
 
 
 def crowded_months(trades: DataFrame, at_most: int | None = None) -> DataFrame | None:
@@ -79,7 +95,7 @@ def take_medians(
         return Medians(rows, ordinary_days, None)
     counts = {f"{price}_trades": f"count({price})" for price in prices}
     levels = summarise(heavy, PRICE_LEVEL, **counts)
-    return Medians(rows, ordinary_days, _counted_medians(levels, calendar, prices))
+    return Medians(rows, ordinary_days, materialize(_counted_medians(levels, calendar, prices)))
 
 
 def bond_day_medians(trades: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -87,14 +103,13 @@ def bond_day_medians(trades: DataFrame, holidays: DataFrame) -> DataFrame:
 
     Each trade counts once, whatever its volume, and null prices are skipped.
     """
-    calendar = calendar_around(trades, holidays)
-    medians = take_medians(trades.selectExpr(*PRICE_LEVEL), calendar, crowded_months(trades))
-    return medians.per_day().selectExpr(
-        *BOND_DAY,
-        "rptd_pr_day AS median_price",
-        "rptd_pr_window AS median_9",
-        "rptd_pr_trades AS window_trades",
-    )
+    return _price_medians(trades, holidays).per_day().withColumnsRenamed(_PUBLIC_NAMES)
+
+
+def with_medians(trades: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add the `median_price` and `median_9` of each trade's bond-day."""
+    joined = _price_medians(trades, holidays).joined_to(trades)
+    return joined.drop("rptd_pr_trades").withColumnsRenamed(_PUBLIC_NAMES)
 
 
 def approximate_window_medians(trades: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -108,9 +123,7 @@ def approximate_window_medians(trades: DataFrame, holidays: DataFrame) -> DataFr
     days = take_medians(ordinary, calendar, crowded=None).per_day()
     if heavy is not None:
         days = days.unionByName(_counted_medians(_sketched_levels(heavy), calendar, ["rptd_pr"]))
-    return days.selectExpr(
-        *BOND_DAY, "rptd_pr_trades AS window_trades", "rptd_pr_window AS median_9"
-    )
+    return days.withColumnsRenamed(_PUBLIC_NAMES).selectExpr(*BOND_DAY, "window_trades", "median_9")
 
 
 def weighted_medians(
@@ -131,6 +144,11 @@ def weighted_medians(
     return summarise(ranked, ordering.keys, **aggregates)
 
 
+def _price_medians(trades: DataFrame, holidays: DataFrame) -> Medians:
+    calendar = calendar_around(trades, holidays)
+    return take_medians(trades.selectExpr(*PRICE_LEVEL), calendar, crowded_months(trades))
+
+
 def _by_weight(rows: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the ordinary and of the heavy bonds."""
     if crowded is None:

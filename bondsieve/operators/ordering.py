@@ -115,14 +115,14 @@ def _spread(
     pieces = _cut(join_on(rows, ordering.crowded, ordering.block_keys, "semi"), ordering)
     by_piece = replace(ordering, blocks=[*ordering.blocks, "_piece"])
 
-    def step_by_piece(part: DataFrame) -> DataFrame:
+    def step_by_piece(part: DataFrame, *spread_by: str) -> DataFrame:
         # Repeated rows compress so well that Spark would otherwise merge the pieces again.
-        apart = part.repartition(shuffle_partitions(rows.sparkSession), *by_piece.block_keys)
+        apart = part.repartition(shuffle_partitions(rows.sparkSession), *spread_by)
         return step(apart, by_piece).drop("_piece")
 
     if ordering.blocks:
-        return step_by_piece(derive(calm, _piece="0").unionByName(pieces))
-    return step(calm, ordering).unionByName(step_by_piece(pieces))
+        return step_by_piece(derive(calm, _piece="0").unionByName(pieces), *by_piece.block_keys)
+    return step(calm, ordering).unionByName(step_by_piece(pieces, "_piece"))
 
 
 def _cut(rows: DataFrame, ordering: Ordering) -> DataFrame:
@@ -188,7 +188,7 @@ def _running_totals(rows: DataFrame, ordering: Ordering, weights: Sequence[str])
         *totals,
         *(f"coalesce(sum({weight}) {before}, 0) AS {weight}_before" for weight in weights),
     )
-    joined = join_on(rows.selectExpr("*", *so_far), offsets, ordering.block_keys)
+    joined = join_on(rows.selectExpr("*", *so_far), materialize(offsets).lookup, [*keys, *blocks])
     return derive(
         joined, **{f"{weight}_so_far": f"{weight}_before + {weight}_so_far" for weight in weights}
     ).drop(*(f"{weight}_before" for weight in weights))

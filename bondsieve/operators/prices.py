@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from bondsieve.functions.frames import derive, summarise, union_all
 from bondsieve.operators.calendar import MONTH_START, calendar_around
 from bondsieve.operators.joins import join_on, with_match
-from bondsieve.operators.medians import PRICE_LEVEL, bond_day_medians, crowded_months, take_medians
+from bondsieve.operators.medians import PRICE_LEVEL, crowded_months, take_medians, with_medians
 from bondsieve.operators.ordering import Ordering, with_neighbours, with_row_numbers
 from bondsieve.schemas import BOND_DAY
 from bondsieve.storage.scratch import broadcast_if_small, materialize
@@ -119,8 +119,7 @@ def median_filter(
     trades: DataFrame, holidays: DataFrame, cutoff: float = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Keep the trades near both medians, and add these as `median_price` and `median_9`."""
-    medians = bond_day_medians(trades, holidays).drop("window_trades")
-    return join_on(trades, medians, BOND_DAY).filter(is_near(["median_9", "median_price"], cutoff))
+    return with_medians(trades, holidays).filter(is_near(["median_9", "median_price"], cutoff))
 
 
 def filter_prices(

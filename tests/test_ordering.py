@@ -83,8 +83,8 @@ def test_running_totals(ordered):
 
 
 def test_identical_rows_are_numbered_by_several_tasks(spark):
-    copies = spark.range(4000).selectExpr("'same' AS key", "1 AS value")
-    with settings(spark, {GROUP_ROWS_SETTING: 100}):
+    copies = spark.range(4000).selectExpr("99.5D AS key", "1 AS value")
+    with settings(spark, {GROUP_ROWS_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
         numbered = number_occurrences(copies, ["key"], ["value"])
         rows = numbered.selectExpr("seq", "spark_partition_id() AS task").collect()
     assert sorted(row.seq for row in rows) == list(range(1, 4001))

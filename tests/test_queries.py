@@ -131,6 +131,7 @@ SPLITTING = [
     enhanced.enhanced_pre_clean,
     enhanced.correction_chain_roots,
     prices.price_change,
+    prices.median_price_filter,
     prices.price_cutoff_sweep,
     prices.price_reversal_fixpoint,
     quality.report_delay_profile,

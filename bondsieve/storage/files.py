@@ -67,11 +67,14 @@ class Folder:
             raise OSError(f"cannot move {self.path_of(source)} to {self.path_of(target)}")
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode("utf-8"))
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._locate(draft), False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import urlparse
@@ -15,6 +17,7 @@ from bondsieve.storage.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS_SETTING = "spark.bondsieve.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,20 @@ def observed(frame: DataFrame, /, **figures: str) -> tuple[DataFrame, Observatio
     return frame.observe(observation, *columns), observation
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark frees an action's shuffle files as soon as the action ends.
+
+    Otherwise they stay until a garbage collection, and a job's steps add up on the disks.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach and that lasts as long as the session."""
     return Folder(spark, _checkpoint_folder(spark)).make_temporary(purpose)

@@ -37,7 +37,8 @@ class SmallWorld:
                 graph._insert(np.arange(done, end), top, degree, beam)
                 done = end
         # A ring through all nodes keeps those reachable that pruning has cut off.
-        whole[0][:, -1] = np.roll(np.arange(len(vectors)), -1)
+        following = np.roll(np.arange(len(vectors)), -1)
+        whole[0][:, -1] = np.where((whole[0].T == following).any(axis=0), -1, following)
         return cls(vectors, whole)
 
     @classmethod

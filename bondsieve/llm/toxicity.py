@@ -87,8 +87,10 @@ def learn_lexicon(
     their ids, and has at most `max_terms` fitted terms. A new term weighs the share of toxic
     documents among those that use it, times the posterior chance that this is no accident. Uses
     amid the same neighbouring words count as about one, so copies of a toxic text don't condemn
-    its harmless words. Null labels are ignored, and an id with both labels counts as toxic.
-    Without examples of both kinds, the starting lexicon is returned.
+    its harmless words. Likewise a stem needs several different words behind it.
+
+    Null labels are ignored, and an id with both labels counts as toxic. Without examples of both
+    kinds, the starting lexicon is returned.
     """
     prepare_workers(docs.sparkSession)
     known = summarise(labels.where("doc_id IS NOT NULL"), ["doc_id"], toxic="max(toxic) > 0")
@@ -185,16 +187,19 @@ def _terms(word: str) -> list[str]:
 
 
 def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents per term: toxic ones by the words around one use of it, clean ones as null."""
+    """Documents per term and setting, which is null for clean documents.
+
+    In a toxic one, a word's setting is the words around one of its uses, and a stem's is the word.
+    """
     for batch in batches:
         uses: Counter[tuple[str, int | None]] = Counter()
         for text, toxic in zip(strings(batch["text"]), batch["toxic"].to_pylist(), strict=True):
             tokens = _TOKEN.findall(_normalised(text))
             settings = {}
             for word, place in {word: place for place, word in enumerate(tokens)}.items():
-                around = tokens[max(0, place - 2) : place + 3]
-                setting = crc32(" ".join(around).encode()) if toxic else None
-                settings.update(dict.fromkeys(_terms(word), setting))
+                settings.update(dict.fromkeys(_terms(word), crc32(word.encode()) if toxic else None))
+                if toxic:
+                    settings[word] = crc32(" ".join(tokens[max(0, place - 2) : place + 3]).encode())
             uses.update(use for use in settings.items() if len(use[0]) <= _LONGEST_TERM)
         yield pa.record_batch(
             {

@@ -1,23 +1,26 @@
 """The undirected network of dealers who have traded with each other.
 
-Both measures are iterated joins of a row per dealer with the links. Several steps run as one Spark
-job, and a reliable checkpoint after each job keeps the plan short and survives lost executors.
+All measures are iterated joins of a row per dealer with the links. Reliable checkpoints between
+the steps keep the plan short and survive lost executors.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from bondsieve.analytics.dealers import BETWEEN_DEALERS
+from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.operators.parties import IS_WASH
-from bondsieve.storage.scratch import Materialized, materialize
+from bondsieve.operators.pointers import follow_pointers
+from bondsieve.storage.scratch import Materialized, broadcast_if_small, materialize
 
 DAMPING = 0.85
 TOLERANCE = 1e-8
 
 _CENTRALITY_STEPS_PER_JOB = 7
-_CORE_STEPS_PER_JOB = 3
 
 
 def centrality(
@@ -44,20 +47,12 @@ def centrality(
 
 
 def core_numbers(trades: DataFrame) -> DataFrame:
-    """Each linked dealer's `degree`, k-core number and the lowest dealer id it can reach.
-
-    Starting from its degree, a dealer repeatedly takes the h-index of its neighbours' values, which
-    falls to the core number (Lü et al., 2016). Component labels travel along in the same joins.
-    """
+    """Each linked dealer's `degree`, k-core number and the lowest dealer id it can reach."""
     links = _links(trades)
-    state = derive(_degrees(links), core_number="degree", component_id="dealer_id")
-    while True:
-        for _ in range(_CORE_STEPS_PER_JOB):
-            state = _core_step(state, links)
-        saved = materialize(state, changed="count_if(changed)")
-        state = saved.frame
-        if not saved.figures["changed"]:
-            return state.selectExpr("dealer_id", "degree", "INT(core_number)", "component_id")
+    cores, components = side_by_side(
+        trades.sparkSession, [partial(_cores, links), partial(_components, links)]
+    )
+    return cores.join(components, "dealer_id")
 
 
 def _links(trades: DataFrame) -> Materialized:
@@ -94,20 +89,58 @@ def _centrality_step(
     )
 
 
-def _core_step(state: DataFrame, links: Materialized) -> DataFrame:
-    heard = summarise(
-        state.join(links.lookup, "dealer_id"),
-        ["receiver", "own", "core_number"],
-        neighbours="count_if(NOT own)",
-        component_id="min(component_id)",
-    )
-    at_least = "sum(neighbours) OVER (PARTITION BY receiver ORDER BY core_number DESC)"
-    h_index, lowest = "max(least(core_number, at_least))", "min(component_id)"
-    return summarise(
-        derive(heard, at_least=at_least),
-        ["receiver AS dealer_id"],
-        degree="sum(neighbours)",
-        core_number=h_index,
-        component_id=lowest,
-        changed=f"{h_index} != {_own('core_number')} OR {lowest} != {_own('component_id')}",
-    )
+def _cores(links: Materialized) -> DataFrame:
+    """`dealer_id`, `degree` and `core_number`.
+
+    Starting from its degree, a dealer repeatedly takes the h-index of its neighbours' values, which
+    falls to the core number (Lü et al., 2016). Only a dealer beside a changed one does so again.
+    """
+    neighbours = links.frame.filter("NOT own")
+    per_dealer = partial(broadcast_if_small, rows=links.figures["dealers"])
+    state = derive(_degrees(links), core_number="degree", changed="true")
+    while (saved := materialize(state, changed="count_if(changed)")).figures["changed"]:
+        changed = per_dealer(saved.frame.filter("changed"))
+        woken = neighbours.join(changed, "dealer_id", "semi").select("receiver").distinct()
+        heard = neighbours.join(per_dealer(woken), "receiver", "semi")
+        values = summarise(
+            heard.join(per_dealer(saved.frame), "dealer_id"),
+            ["receiver", "core_number"],
+            neighbours="count(*)",
+        )
+        at_least = "sum(neighbours) OVER (PARTITION BY receiver ORDER BY core_number DESC)"
+        h_indexes = summarise(
+            derive(values, at_least=at_least),
+            ["receiver AS dealer_id"],
+            h_index="max(least(core_number, at_least))",
+        )
+        state = derive(
+            saved.frame.join(per_dealer(h_indexes), "dealer_id", "left"),
+            core_number="least(core_number, h_index)",
+            changed="(h_index < core_number) IS TRUE",
+        ).drop("h_index")
+    return saved.frame.selectExpr("dealer_id", "degree", "INT(core_number)")
+
+
+def _components(links: Materialized) -> DataFrame:
+    """`dealer_id` and `component_id`, in a number of passes that grows only logarithmically.
+
+    Each group of dealers points to its lowest neighbouring group, if that is lower. Whole chains
+    of such pointers then merge, and only the links between different groups go on.
+    """
+    labels = links.frame.filter("own").selectExpr("dealer_id", "dealer_id AS component_id")
+    downward = links.frame.filter("dealer_id > receiver").select("dealer_id", "receiver")
+    between = downward.toDF("high", "low")
+    while (open_links := materialize(between)).rows:
+        pointers = summarise(open_links.frame, ["high AS node"], target="min(low)")
+        walks = follow_pointers(materialize(pointers).frame, []).select("node", "target")
+        merged = broadcast_if_small(walks, links.figures["dealers"])
+        labels = _renamed(labels, "component_id", merged)
+        moved = _renamed(_renamed(open_links.frame, "high", merged), "low", merged)
+        ends = {"high": "greatest(high, low)", "low": "least(high, low)"}
+        between = derive(moved.filter("high != low"), **ends).distinct()
+    return labels
+
+
+def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    joined = rows.join(names.toDF(column, "new_name"), column, "left")
+    return derive(joined, **{column: f"coalesce(new_name, {column})"}).select(*rows.columns)

@@ -17,7 +17,12 @@ from bondsieve.functions.dates import REPORT_SECOND
 from bondsieve.functions.frames import derive, summarise, union_all
 from bondsieve.operators.academic_pre import RECORD_KEY
 from bondsieve.operators.joins import join_on, with_match
-from bondsieve.operators.ordering import first_rows, number_occurrences
+from bondsieve.operators.ordering import (
+    Ordering,
+    first_rows,
+    number_occurrences,
+    with_nearest_values,
+)
 from bondsieve.storage.scratch import materialize
 
 ANCHOR = ("cusip_id", "rptg_mkt_mp_id", "rpt_side_cd", "exctn_tm")
@@ -76,28 +81,31 @@ def _adjacent_terms(waiting: DataFrame, free: DataFrame) -> DataFrame:
     """For each reversal's `terms`, the trades' terms next below and above in each loose term.
 
     `slip` is that term's place, and `offered` is when the first such trade was filed. Each side is
-    folded to its distinct terms, so a window holds only the distinct values of one term.
+    folded to its distinct terms, and a block with too many of them is split across tasks.
     """
     keys = [*ANCHOR, "terms"]
-    offers = summarise(free, keys, filed="min(filed)", is_trade="true")
-    requests = summarise(waiting, keys, filed="max(filed)", is_trade="false")
+    offers = summarise(free, keys, filed="min(filed)", is_request="false")
+    requests = summarise(waiting, keys, filed="max(filed)", is_request="true")
     blanked = (
         ", ".join(f"IF({other == term}, NULL, terms.{other})" for other in LOOSE_TERMS)
         for term in LOOSE_TERMS
     )
     variants = ", ".join(f"struct({fields})" for fields in blanked)
-    block = f"PARTITION BY {', '.join(ANCHOR)}, slip, rest"
-    placed = derive(
-        offers.union(requests).selectExpr("*", f"posexplode(array({variants})) AS (slip, rest)"),
-        offer=f"""IF(is_trade AND filed <= max(IF(is_trade, NULL, filed)) OVER ({block}),
-                     struct(terms, filed), NULL)""",
+    placed = f"posexplode(array({variants})) AS (slip, rest)"
+    block = [*ANCHOR, "slip", "rest"]
+    asked = requests.selectExpr("*", placed)
+    latest = summarise(asked, block, latest="max(filed)")
+    in_time = join_on(offers.selectExpr("*", placed), latest, block, "semi", "filed <= latest")
+    both = materialize(
+        derive(in_time.union(asked), offer="IF(is_request, NULL, struct(terms, filed))")
     )
-    below, above = (
-        f"last(offer, true) OVER ({block} ORDER BY terms {direction})"
-        for direction in ("ASC", "DESC")
+    by_terms = Ordering(block, ["terms", "is_request"]).measured(both.frame, both.rows)
+    above = "IF(offer_before.terms = terms, offer_before, offer_after)"
+    return (
+        with_nearest_values(both.frame, by_terms, ["offer"])
+        .filter("is_request")
+        .selectExpr(*keys, "slip", f"inline(array(offer_before, {above})) AS (wanted, offered)")
     )
-    adjacent = derive(placed, below=below, above=above).filter("NOT is_trade")
-    return adjacent.selectExpr(*keys, "slip", "inline(array(below, above)) AS (wanted, offered)")
 
 
 def _share_out(wishes: DataFrame, free: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondsieve.functions.frames import derive, quoted, summarise
@@ -50,6 +50,11 @@ class Ordering:
         return replace(self, crowded=crowded_groups(rows, self.block_keys, at_most))
 
 
+def group_limit(spark: SparkSession) -> int:
+    """The most rows of one group that a task takes."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
 def crowded_groups(
     rows: DataFrame, keys: Sequence[str], at_most: int | None = None
 ) -> DataFrame | None:
@@ -57,7 +62,7 @@ def crowded_groups(
 
     This runs a counting job, unless a known bound `at_most` on the size of a group settles it.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    limit = group_limit(rows.sparkSession)
     if at_most is not None and at_most <= limit:
         return None
     sizes = summarise(rows, keys, _size="count(*)")
@@ -87,6 +92,11 @@ def with_neighbours(
     return _spread(rows, ordering, lambda part, cut: _neighbours(part, cut, value, offsets, keep))
 
 
+def with_nearest_values(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
+    """Add `<column>_before` and `<column>_after`, its nearest other values that aren't null."""
+    return _spread(rows, ordering, lambda part, cut: _nearest_values(part, cut, columns))
+
+
 def with_running_totals(rows: DataFrame, ordering: Ordering, weights: Sequence[str]) -> DataFrame:
     """Add `<weight>_so_far`, up to and including the row, and its sequence's `<weight>_total`."""
     return _spread(rows, ordering, lambda part, cut: _running_totals(part, cut, weights))
@@ -98,11 +108,13 @@ def with_row_numbers(rows: DataFrame, ordering: Ordering, name: str) -> DataFram
     return counted.drop("_one", "_one_total").withColumnRenamed("_one_so_far", name)
 
 
-def number_occurrences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `seq`, which is n on the n-th row with equal `keys`. Computes `rows` once."""
+def number_occurrences(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "seq"
+) -> DataFrame:
+    """Add a column that is n on the n-th row with equal `keys`. Computes `rows` once."""
     saved = materialize(rows)
     ordering = Ordering(keys, order).measured(saved.frame, saved.rows)
-    return with_row_numbers(saved.frame, ordering, "seq")
+    return with_row_numbers(saved.frame, ordering, name)
 
 
 def _spread(
@@ -172,6 +184,31 @@ def _neighbours(
     return derive(lanes, **completed).filter(keep).drop("_place", "_size", "_lane")
 
 
+def _nearest_values(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
+    looks = [
+        (column, function, f"{column}_{side}", f"{column}_{other_side}")
+        for column in columns
+        for function, side, other_side in [("lag", "before", "after"), ("lead", "after", "before")]
+    ]
+    within = over(ordering.block_keys, ordering.order)
+    local = derive(
+        rows, **{name: f"{look}({column}) IGNORE NULLS {within}" for column, look, name, _ in looks}
+    )
+    if not ordering.blocks:
+        return local
+
+    # A block hands on its value that has none after it, and hands back the one with none before.
+    handed = {f"_{name}": f"max(IF({far} IS NULL, {column}, NULL))" for column, _, name, far in looks}
+    across = over(ordering.keys, ordering.blocks)
+    received = derive(
+        summarise(local, ordering.block_keys, **handed),
+        **{f"_{name}": f"{look}(_{name}) IGNORE NULLS {across}" for _, look, name, _ in looks},
+    )
+    joined = join_on(local, materialize(received).lookup, ordering.block_keys)
+    completed = {name: f"coalesce({name}, _{name})" for _, _, name, _ in looks}
+    return derive(joined, **completed).drop(*handed)
+
+
 def _running_totals(rows: DataFrame, ordering: Ordering, weights: Sequence[str]) -> DataFrame:
     keys, blocks = ordering.keys, ordering.blocks
     within = over(ordering.block_keys, ordering.order, _SO_FAR)

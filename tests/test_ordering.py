@@ -14,6 +14,7 @@ from bondsieve.operators.ordering import (
     Ordering,
     crowded_groups,
     number_occurrences,
+    with_nearest_values,
     with_neighbours,
     with_running_totals,
 )
@@ -73,6 +74,21 @@ def test_neighbours(ordered):
     assert Counter(map(tuple, with_neighbours(*ordered, "value", offsets).collect())) == expected
 
 
+def test_nearest_values(ordered):
+    def nearest(rows):
+        return next((row[2] for row in rows if row[3] == 0 and row[2] is not None), None)
+
+    expected = Counter(
+        (*row, nearest(reversed(rows[:at])), nearest(rows[at + 1 :]))
+        for rows in sequences(random_rows())
+        for at, row in enumerate(rows)
+    )
+    frame, ordering = ordered
+    sparse = frame.selectExpr("*", "IF(weight = 0, value, NULL) AS rare")
+    found = with_nearest_values(sparse, ordering, ["rare"]).drop("rare")
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 def test_running_totals(ordered):
     expected = Counter(
         (*row, so_far, sum(row[3] for row in rows))

@@ -22,6 +22,15 @@ def unused_name(wanted: str, taken: Iterable[str]) -> str:
     return wanted
 
 
+def aside_names(names: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """New names for further columns of a delivery whose own `names` mean something else here."""
+    aside: dict[str, str] = {}
+    used = list(taken)
+    for name in sorted(names):
+        aside[name] = unused_name(f"delivered_{name}", [*used, *aside.values()])
+    return aside
+
+
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns. Every expression sees the columns as they were before."""
     return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})

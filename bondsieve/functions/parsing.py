@@ -6,17 +6,23 @@ Spark's own casts are too generous for this: they read `Infinity`, `12d` or `0x1
 
 from __future__ import annotations
 
+CLOCK_TIME = "clock_time"
+"""In place of a type: an int that may also be written as H:MM:SS or HH:MM:SS."""
+
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DATE = r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})\z"
+_TIME = r"^(?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def parse(text: str, sql_type: str) -> str:
-    """`text` as a string, int, bigint, double or date. Absent text is ''."""
+    """`text` as a string, int, bigint, double, date or `CLOCK_TIME`. Absent text is ''."""
     if sql_type == "string":
         return f"coalesce({text}, '')"
     if sql_type in ("int", "bigint"):
         return f"try_cast({_if_like(text, _WHOLE_NUMBER)} AS {sql_type})"
+    if sql_type == CLOCK_TIME:
+        return f"coalesce(INT(replace({_if_like(text, _TIME)}, ':')), {parse(text, 'int')})"
     if sql_type == "double":
         number = f"try_cast({_if_like(text, _DECIMAL_NUMBER)} AS double)"
         return f"IF(abs({number}) < DOUBLE('Infinity'), {number}, NULL)"

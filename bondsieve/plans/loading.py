@@ -1,28 +1,40 @@
 """Load text files into typed Parquet extracts.
 
 Beside each extract `x` lies `x_rejects` with the lines that gave no row, their file and fault.
+The figure `x_unparsed` counts, per column, the values that had text but loaded as null.
 """
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable, Sequence
 from functools import cache, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bondsieve.schemas import Layout
 from bondsieve.sources import delivery
-from bondsieve.sources.delimited import ORIGIN, Loaded
+from bondsieve.sources.delimited import ORIGIN, Loaded, text_columns
 from bondsieve.sources.delivery import DEFAULT_MAX_YEAR, Loader
 from bondsieve.sources.tables import read_table
 from bondsieve.storage.stages import Stages
 
+log = logging.getLogger(__name__)
 
-def read_input(stages: Stages, name: str, path: str, layout: Layout) -> DataFrame:
-    """A job's checked input. A path that ends in `.csv` is first loaded as the extract `name`."""
+
+def read_input(
+    stages: Stages, name: str, path: str, layout: Layout, csv_layout: Layout | None = None
+) -> DataFrame:
+    """A job's checked input. A path that ends in `.csv` is first loaded as the extract `name`.
+
+    `csv_layout` says how that is parsed, if not by the types in `layout`.
+    """
     if not path.rstrip("/").lower().endswith(".csv"):
         return read_table(stages.spark, path, layout)
-    return _extract(stages, name, partial(delivery.read_csv, stages.spark, path, layout))
+    layout = csv_layout or layout
+    return _extract(stages, name, layout, partial(delivery.read_csv, stages.spark, path, layout))
 
 
 class Extracts:
@@ -34,10 +46,14 @@ class Extracts:
         delivery_dir: str,
         output_dir: str,
         max_year: int = DEFAULT_MAX_YEAR,
+        clock_times: bool = False,
     ) -> None:
-        self.stages = Stages(spark, output_dir).given(delivery_dir, max_year=max_year)
+        settings = {"max_year": max_year, "clock_times": clock_times}
+        self.stages = Stages(spark, output_dir).given(delivery_dir, **settings)
+        self._delivery_dir = delivery_dir
         self._listing = delivery.list_files(spark, delivery_dir)
         self._max_year = max_year
+        self._clock_times = clock_times
 
     def academic_pre(self) -> DataFrame:
         return self._load("pre_extract", delivery.academic_pre_loader())
@@ -46,24 +62,41 @@ class Extracts:
         return self._load("post_extract", delivery.academic_post_loader(self._max_year))
 
     def enhanced(self) -> DataFrame:
-        return self._load("enhanced_extract", delivery.enhanced_loader())
+        return self._load("enhanced_extract", delivery.enhanced_loader(self._clock_times))
 
     def bond_names(self) -> DataFrame:
         """The bond files' rows with `file_year` and `file_date`, saved as one folder per year."""
-        read = partial(delivery.bond_names_loader(self._max_year).read, self._listing)
-        return _extract(self.stages, "bond_names", read, delivery.dated_names, ["file_year"])
+        loader = delivery.bond_names_loader(self._max_year)
+        return self._load("bond_names", loader, finish=delivery.dated_names, by=["file_year"])
 
-    def _load(self, name: str, loader: Loader) -> DataFrame:
-        return _extract(self.stages, name, partial(loader.read, self._listing))
+    def _load(self, name: str, loader: Loader, **options: Any) -> DataFrame:
+        delivery.require_readable(self.stages.spark, self._delivery_dir, loader)
+        read = partial(loader.read, self._listing)
+        return _extract(self.stages, name, loader.layout, read, **options)
 
 
 def _extract(
     stages: Stages,
     name: str,
+    layout: Layout,
     read: Callable[[], Loaded],
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop(*ORIGIN),
-    partition_by: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    loaded = cache(read)
+    loaded, texts = cache(read), text_columns(layout)
     stages.table(f"{name}_rejects", lambda: loaded().rejects)
-    return stages.table(name, lambda: finish(loaded().rows), partition_by=partition_by)
+
+    def build() -> DataFrame:
+        further = {folder: names for folder, names in loaded().further.items() if names}
+        stages.note(**{f"{name}_further_columns": further})
+        return finish(loaded().parsed)
+
+    counts = ", ".join(
+        f"nullif(count_if({text} != '' AND {column} IS NULL), 0) AS {column}"
+        for column, text in texts.items()
+    )
+    figure = {f"{name}_unparsed": f"to_json(struct({counts}), map('ignoreNullFields', 'true'))"}
+    rows = stages.table(name, build, drop=list(texts.values()), partition_by=by, **figure)
+    for column, count in json.loads(stages.report.figures[f"{name}_unparsed"]).items():
+        log.warning("%s: %d values of %s did not parse and are null", name, count, column)
+    return rows

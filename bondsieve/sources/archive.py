@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise
+from bondsieve.operators.ordering import Ordering, with_row_numbers
 from bondsieve.session import shuffle_partitions
 from bondsieve.sources.delimited import Loaded, parse_lines
-from bondsieve.sources.delivery import Loader
+from bondsieve.sources.delivery import Loader, stored_name
 from bondsieve.storage.files import Folder
 from bondsieve.storage.scratch import materialize
 
@@ -33,21 +34,28 @@ def unpack(
     """Write the archived files, or those that `loaders` take, into the new `delivery_dir`.
 
     A file of more than `lines_per_part` lines becomes a folder of parts, which separate tasks
-    write. Spark chooses the names of what it writes, so each file is renamed afterwards.
+    write. Each has the header, and in order of name they hold the lines in order. Spark chooses
+    the names of what it writes, so each file is given its `stored_name` afterwards.
     """
     if loaders is not None:
         files = files.filter(" OR ".join(f"({loader.selects})" for loader in loaders))
     sizes = summarise(lines, ["file_id"], parts=f"ceil(count(*) / {lines_per_part})")
-    sized = materialize(files.join(sizes, "file_id", "left").fillna({"parts": 1}))
+    counted = files.join(sizes, "file_id", "left").fillna({"parts": 1})
+    sized = materialize(counted, long_files="count_if(parts > 1)")
     headers = sized.frame.selectExpr(
         "file_id",
         "explode(sequence(0, parts - 1)) AS part",
         "BIGINT(NULL) AS line_id",
         "header_text AS line_text",
     )
-    bodies = lines.join(sized.lookup, "file_id").selectExpr(
-        "file_id", "pmod(xxhash64(line_id), parts)", "line_id", "line_text"
-    )
+    short = lines.join(sized.lookup.filter("parts = 1"), "file_id", "semi")
+    bodies = short.selectExpr("file_id", "0", "line_id", "line_text")
+    if sized.figures["long_files"]:
+        long_files = sized.lookup.filter("parts > 1").select("file_id")
+        in_file = Ordering(["file_id"], ["line_id"], crowded=long_files)
+        numbered = with_row_numbers(lines.join(long_files, "file_id", "semi"), in_file, "line_no")
+        part = f"(line_no - 1) DIV {lines_per_part}"
+        bodies = bodies.union(numbered.selectExpr("file_id", part, "line_id", "line_text"))
     spark = files.sparkSession
     delivery = Folder(spark, delivery_dir)
     (
@@ -63,7 +71,7 @@ def unpack(
         file_id, part = written.split("/")[1].removeprefix("piece=").split("_")
         file = by_id[file_id]
         target = _target(file.folder, file.file_name)
-        delivery.move(written, target if file.parts == 1 else f"{target}/part-{part}.txt")
+        delivery.move(written, target if file.parts == 1 else f"{target}/part-{part:0>6}.txt")
     return delivery_dir
 
 
@@ -71,4 +79,4 @@ def _target(folder: str, file_name: str) -> str:
     for name in (folder, file_name):
         if name in ("", ".", "..") or "/" in name:
             raise ValueError(f"archived name {name!r} would leave its folder")
-    return f"{folder}/{file_name}"
+    return f"{stored_name(folder)}/{stored_name(file_name)}"

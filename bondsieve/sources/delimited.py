@@ -8,14 +8,15 @@ own file keeps which column. A cheap first pass finds the malformed lines; a sec
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bondsieve.functions.frames import derive, quoted
+from bondsieve.functions.frames import aside_names, derive, quoted
 from bondsieve.functions.parsing import parse
 from bondsieve.schemas import Layout
 from bondsieve.sources.tables import LayoutError
@@ -24,6 +25,7 @@ from bondsieve.storage.scratch import broadcast_if_small, materialize
 
 ORIGIN = ("folder", "file_name")
 
+_RESERVED = (*ORIGIN, "file_year", "file_date")
 _REJECT_COLUMNS = (*ORIGIN, "fault", "line_text")
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _HEADER_READERS = 8
@@ -75,10 +77,26 @@ COMMA_SEPARATED = Dialect(",", quoting=True)
 
 @dataclass(frozen=True)
 class Loaded:
-    """Typed `rows`, and the `rejects` with their `fault`. Both name their folder and file."""
+    """Typed `rows`, and the `rejects` with their `fault`. Both name their folder and file.
 
-    rows: DataFrame
+    `parsed` has the rows with the texts of their numbers and dates, in the columns that `texts`
+    names; such a text is null if the file lacks the column. `further` maps each folder to the
+    further columns of its files, as their header names with their names in the rows.
+    """
+
+    parsed: DataFrame
+    texts: Mapping[str, str]
     rejects: DataFrame
+    further: Mapping[str, Mapping[str, str]]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.parsed.drop(*self.texts.values())
+
+
+def text_columns(layout: Layout) -> dict[str, str]:
+    """For each column that has to be parsed, the column that holds its delivered text."""
+    return {name: f"_text_{name}" for name, kind in layout.items() if kind != "string"}
 
 
 def read_files(
@@ -87,17 +105,20 @@ def read_files(
     """Read the files in `listing`, which has `path`, `uri`, `folder` and `file_name`.
 
     The rows have the columns of `layout` and, as text, every further column of any file. A column
-    that a file lacks is blank on its rows, or an error if `all_required`.
+    that a file lacks is blank on its rows, or an error if `all_required`. A further column is
+    named `delivered_<name>` if its name starts with `_` or says where a row comes from.
     """
     headers, paths = _read_headers(listing)
+    if all_required and not paths:
+        raise LayoutError("there is no file to read; names may not start with '.' or '_'")
     named = derive(headers, names=dialect.names("header_text"))
-    found: set[str] = set()
-    for file_name, names in named.select("file_name", "names").collect():
-        found.update(names or ())
+    found: dict[str, set[str]] = defaultdict(set)
+    for folder, file_name, names in named.select(*ORIGIN, "names").collect():
+        found[folder].update(set(names or ()) - {*layout, ""})
         if all_required and (missing := [name for name in layout if name not in (names or ())]):
             raise LayoutError(f"{file_name}: the header lacks {', '.join(missing)}")
-    columns = {**layout, **dict.fromkeys(sorted(found - {*layout, *ORIGIN, ""}), "string")}
-    files = broadcast_if_small(_with_places(named, columns), len(paths))
+    further = _column_names(set().union(*found.values()))
+    files = broadcast_if_small(_with_places(named, [*layout, *further]), len(paths))
     checked = derive(_read_lines(listing, paths).join(files, "uri"), fault=dialect.fault())
 
     # A split can't tell a file's first line from a later copy of it, so all of them are set apart
@@ -114,7 +135,12 @@ def read_files(
         repeats = _repeated_headers(apart.frame)
         accepted = accepted.union(repeats.filter("fault IS NULL"))
         rejected = rejected.union(repeats.filter("fault IS NOT NULL"))
-    return Loaded(_typed(accepted, dialect, columns), rejected.selectExpr(*_REJECT_COLUMNS))
+    return Loaded(
+        parsed=_typed(accepted, dialect, {**layout, **dict.fromkeys(further.values(), "string")}),
+        texts=text_columns(layout),
+        rejects=rejected.selectExpr(*_REJECT_COLUMNS),
+        further={key: {name: further[name] for name in sorted(found[key])} for key in found},
+    )
 
 
 def read_unparsed(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -131,12 +157,19 @@ def parse_lines(files: DataFrame, lines: DataFrame, dialect: Dialect, layout: La
     placed = _with_places(derive(files, names=dialect.names("header_text")), layout)
     checked = derive(lines.join(placed, "file_id"), fault=dialect.fault())
     return Loaded(
-        rows=_typed(checked.filter("fault IS NULL"), dialect, layout),
+        parsed=_typed(checked.filter("fault IS NULL"), dialect, layout),
+        texts=text_columns(layout),
         rejects=checked.filter("fault IS NOT NULL").selectExpr(*_REJECT_COLUMNS),
+        further={},
     )
 
 
-def _with_places(files: DataFrame, columns: Layout) -> DataFrame:
+def _column_names(further: set[str]) -> dict[str, str]:
+    reserved = [name for name in further if name in _RESERVED or name.startswith("_")]
+    return {name: name for name in sorted(further)} | aside_names(reserved, further)
+
+
+def _with_places(files: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace each file's header `names` by their number and the place of each of `columns`."""
     places = ", ".join(f"INT(array_position(names, {_literal(name)})) - 1" for name in columns)
     return files.selectExpr(
@@ -173,8 +206,9 @@ def _typed(lines: DataFrame, dialect: Dialect, columns: Layout) -> DataFrame:
         for number, name in enumerate(columns)
     )
     values = (f"{parse(quoted(name), kind)} AS {quoted(name)}" for name, kind in columns.items())
+    unparsed = (f"{name} AS {text}" for name, text in text_columns(columns).items())
     split = derive(lines, fields=dialect.split("line_text"))
-    return split.selectExpr(*ORIGIN, *texts).selectExpr(*ORIGIN, *values)
+    return split.selectExpr(*ORIGIN, *texts).selectExpr(*ORIGIN, *values, *unparsed)
 
 
 def _literal(text: str) -> str:

@@ -5,22 +5,28 @@
     delivery/enhanced/enhanced.csv
 
 A large file may also come as a folder of that name, holding parts that each start with the header.
-As everywhere in Spark, names that start with `.` or `_` are taken to be unfinished and are skipped.
+
+Spark cannot read a file under certain names, such as one that starts with `.` or `_`. Under its
+`stored_name` it is read, and is known by its delivered name. Otherwise a loader that selects it
+fails and says so.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from bondsieve import schemas
 from bondsieve.functions.dates import real_date
-from bondsieve.functions.parsing import first_date_in
+from bondsieve.functions.parsing import CLOCK_TIME, first_date_in
 from bondsieve.schemas import RULE_CHANGE, Layout
 from bondsieve.sources.delimited import COMMA_SEPARATED, PIPE_SEPARATED, Dialect, Loaded, read_files
-from bondsieve.storage.files import Folder
+from bondsieve.sources.tables import LayoutError, arriving_files
+from bondsieve.storage.files import Folder, is_hidden
 
 # The first and, by default, the last year folder that is read.
 FIRST_YEAR = 2002
@@ -37,6 +43,10 @@ _CHANGE_YEAR = RULE_CHANGE // 10000
 _CHANGE_DATE = real_date(str(RULE_CHANGE))
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_ESCAPED = "%~"
+# A colon reads as the end of a URI scheme, and these endings as compression.
+_MISREAD = re.compile(r":|\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$", re.IGNORECASE)
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -74,10 +84,11 @@ def bond_names_loader(max_year: int = DEFAULT_MAX_YEAR) -> Loader:
     return Loader("bond_names_load", selects, PIPE_SEPARATED, schemas.BOND_NAMES)
 
 
-def enhanced_loader() -> Loader:
-    """The comma-separated extracts of the enhanced feed."""
-    selects = "folder = 'enhanced'"
-    return Loader("enhanced_csv_load", selects, COMMA_SEPARATED, schemas.ENHANCED_REPORTS)
+def enhanced_loader(clock_times: bool = False) -> Loader:
+    """The enhanced feed's comma-separated extracts. `clock_times` also reads times as HH:MM:SS."""
+    times = dict.fromkeys(["trd_exctn_tm", "trd_rpt_tm"], CLOCK_TIME) if clock_times else {}
+    layout = {**schemas.ENHANCED_REPORTS, **times}
+    return Loader("enhanced_csv_load", "folder = 'enhanced'", COMMA_SEPARATED, layout)
 
 
 def academic_loaders(max_year: int = DEFAULT_MAX_YEAR) -> list[Loader]:
@@ -88,16 +99,41 @@ def all_loaders(max_year: int = DEFAULT_MAX_YEAR) -> list[Loader]:
     return [*academic_loaders(max_year), enhanced_loader()]
 
 
+def stored_name(name: str) -> str:
+    """The name under which Spark can read a plain text file that was delivered as `name`."""
+    if not (is_hidden(name) or name.startswith(_ESCAPED) or _MISREAD.search(name)):
+        return name
+    return _ESCAPED + re.sub("[%+.:]", lambda mark: f"%{ord(mark[0]):X}", name)
+
+
 def list_files(spark: SparkSession, delivery_dir: str, streaming: bool = False) -> DataFrame:
-    """`path`, `uri`, `folder` and `file_name` of every delivered file; no content is read.
+    """`path`, `uri`, `folder` and `file_name` of every readable file; no content is read.
 
     With `streaming`, the result is a stream that announces each file once.
     """
     root = Folder(spark, delivery_dir).qualified_path()
     steps = f"split(substr(path, {len(root) + 2}), '/')"
-    reader = spark.readStream if streaming else spark.read
-    files = _files_under(reader, root, folder=f"get({steps}, 0)", file_name=f"get({steps}, 1)")
-    return files.filter("file_name IS NOT NULL")
+    reader = arriving_files(spark) if streaming else spark.read
+    folder, file_name = (_delivered_name(f"get({steps}, {depth})") for depth in (0, 1))
+    return _files_under(reader, root, folder, file_name).filter("file_name IS NOT NULL")
+
+
+def require_readable(spark: SparkSession, delivery_dir: str, *loaders: Loader) -> None:
+    """Fail if one of the `loaders` selects a file that `list_files` misses for its name."""
+    delivery = Folder(spark, delivery_dir)
+    hidden = [
+        {"folder": folder, "file_name": name}
+        for folder in delivery.entries()
+        for name in delivery.hidden_entries(folder)
+    ]
+    if not hidden:
+        return
+    selected = " OR ".join(f"({loader.selects})" for loader in loaders)
+    if file := spark.createDataFrame(pa.Table.from_pylist(hidden)).filter(selected).first():
+        raise LayoutError(
+            f"{file.folder}/{file.file_name} cannot be read under that name;"
+            f" rename it to {stored_name(file.file_name)}, or take it out of the delivery"
+        )
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout) -> Loaded:
@@ -114,6 +150,11 @@ def dated_names(rows: DataFrame) -> DataFrame:
     )
 
 
+def _delivered_name(stored: str) -> str:
+    unescaped = f"try_url_decode(substr({stored}, {len(_ESCAPED) + 1}))"
+    return f"coalesce(IF(startswith({stored}, '{_ESCAPED}'), {unescaped}, NULL), {stored})"
+
+
 def _is_tagged(tag: str) -> str:
     return f"contains(lower(file_name), '{tag}')"
 

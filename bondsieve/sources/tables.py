@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from bondsieve import schemas
 from bondsieve.schemas import Layout
@@ -33,6 +34,15 @@ def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return require_columns(spark.read.parquet(path), layout, path)
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes files of any age.
+
+    By default Spark skips a file that is a week older than the newest it has seen, as a late one
+    is that was moved or copied in with its old modification time.
+    """
+    return spark.readStream.option("maxFileAge", "10000000d")
+
+
 @dataclass(frozen=True)
 class Tables:
     """A data folder that holds each input as `<table name>.parquet`."""

@@ -9,6 +9,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers take a file of this name to be unfinished or not data."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 class Folder:
     """A folder and the files under it, addressed by relative names."""
 
@@ -32,10 +37,15 @@ class Folder:
 
     def entries(self, name: str = "") -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it doesn't exist."""
-        if not self.exists(name):
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._locate(name)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(entry for entry in self._statuses(name) if not is_hidden(entry))
+
+    def hidden_entries(self, name: str = "") -> list[str]:
+        """The names in a subfolder that Spark passes over, other than those of empty files."""
+        return [
+            entry
+            for entry, status in self._statuses(name).items()
+            if is_hidden(entry) and (status.getLen() or status.isDirectory())
+        ]
 
     def file_count(self, name: str) -> int:
         """The number of files under a subfolder, at any depth and hidden ones included."""
@@ -95,5 +105,9 @@ class Folder:
     def read_json(self, name: str) -> Any:
         return json.loads(self.first_line(name))
 
+    def _statuses(self, name: str) -> dict[str, Any]:
+        found = self._system.listStatus(self._locate(name)) if self.exists(name) else []
+        return {status.getPath().getName(): status for status in found}
+
     def _locate(self, name: str) -> Any:
         return self._to_path(self.path_of(name))

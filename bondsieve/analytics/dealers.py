@@ -17,6 +17,11 @@ TRADE_YEAR = f"{year_of('trd_exctn_dt')} AS trade_year"
 BY_DEALER = is_dealer("rptg_party_id")
 BETWEEN_DEALERS = f"{BY_DEALER} AND {is_dealer('cntra_party_id')}"
 
+MOVES_INVENTORY = (
+    f"{BY_DEALER} AND rpt_side_cd IN ('B', 'S') AND entrd_vol_qt > 0 AND entrd_vol_qt < 1e15"
+)
+FACE_AMOUNT = "try_cast(entrd_vol_qt AS decimal(18, 2))"
+
 QUICK_RESALE_SECONDS = 900
 
 # A theta sketch of 2^13 entries is exact up to that many values, and within about 1% beyond.
@@ -37,15 +42,11 @@ def wash_trading(merged: DataFrame) -> DataFrame:
 
 def inventory(transactions: DataFrame) -> DataFrame:
     """Each dealer's daily purchases, sales and running position per bond, in exact decimals."""
-    usable = transactions.filter(
-        f"{BY_DEALER} AND rpt_side_cd IN ('B', 'S') AND entrd_vol_qt > 0 AND entrd_vol_qt < 1e15"
-    )
-    amount = "CAST(entrd_vol_qt AS decimal(18, 2))"
     days = summarise(
-        usable,
+        transactions.filter(MOVES_INVENTORY),
         [DEALER, *BOND_DAY],
-        bought=f"CAST(sum(IF(rpt_side_cd = 'B', {amount}, 0)) AS decimal(30, 2))",
-        sold=f"CAST(sum(IF(rpt_side_cd = 'S', {amount}, 0)) AS decimal(30, 2))",
+        bought=f"CAST(sum(IF(rpt_side_cd = 'B', {FACE_AMOUNT}, 0)) AS decimal(30, 2))",
+        sold=f"CAST(sum(IF(rpt_side_cd = 'S', {FACE_AMOUNT}, 0)) AS decimal(30, 2))",
     )
     so_far = "OVER (PARTITION BY dealer_id, cusip_id ORDER BY trd_exctn_dt)"
     return derive(days, net_position=f"CAST(sum(bought - sold) {so_far} AS decimal(30, 2))")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.functions.trades import HAS_POSITIVE_TERMS, NOTIONAL, weighted_price
-from bondsieve.operators.calendar import IN_MONTH, MONTH_START, with_calendar
+from bondsieve.operators.calendar import MONTH_START, Calendar
 from bondsieve.operators.daily import INSTITUTIONAL_FLOOR
 from bondsieve.operators.ordering import Ordering, with_neighbours
 from bondsieve.operators.prices import TICK
@@ -34,22 +34,27 @@ def customer_bid_ask(trades: DataFrame) -> DataFrame:
     ).filter("bid_trades > 0 AND ask_trades > 0")
 
 
-def monthly_liquidity(trades: DataFrame, calendar: DataFrame) -> DataFrame:
+def monthly_liquidity(trades: DataFrame, calendar: Calendar) -> DataFrame:
     """Per bond and month: trading days without a trade, and the mean price move per million."""
     steps = _with_previous(trades.filter(HAS_POSITIVE_TERMS), "entrd_vol_qt")
     impact = "try_divide(abs(rptd_pr / previous.rptd_pr - 1), entrd_vol_qt / 1000000)"
     days = summarise(
         steps, BOND_DAY, trades="count(*)", volume="sum(entrd_vol_qt)", impact=f"sum({impact})"
     )
-    open_days = f"count_if(is_trading) {IN_MONTH} AS open_days"
-    return summarise(
-        with_calendar(days, calendar, "is_trading", open_days),
+    months = summarise(
+        days,
         ["cusip_id", MONTH_START],
         trades="sum(trades)",
         volume="sum(volume)",
-        idle_days="INT(max(open_days) - count_if(is_trading))",
+        busy_days=f"count_if({calendar.is_trading('trd_exctn_dt')})",
         price_impact="try_divide(sum(impact), sum(trades - 1))",
     )
+    open_days = calendar.days_between("date_sub(month_start, 1)", "last_day(month_start)")
+    return months.selectExpr(
+        "* EXCEPT (busy_days, price_impact)",
+        f"INT({open_days} - busy_days) AS idle_days",
+        "price_impact",
+    )
 
 
 def trade_costs(trades: DataFrame, fewest_switches: int = FEWEST_SWITCHES) -> DataFrame:

@@ -5,39 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise
-from bondsieve.operators.calendar import IN_MONTH, MONTH_START, with_calendar
+from bondsieve.operators.calendar import MONTH_START, Calendar
 
 CLOSING_DAYS = 5
 
 
-def daily_panel(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+def daily_panel(daily: DataFrame, calendar: Calendar) -> DataFrame:
     """Each trading day from a bond's first price to its last: the latest price and its age."""
-    priced = with_calendar(daily.filter("clean_price IS NOT NULL"), calendar, "idx AS price_idx")
+    priced = daily.filter("clean_price IS NOT NULL")
     next_price = "lead(trd_exctn_dt) OVER (PARTITION BY cusip_id ORDER BY trd_exctn_dt)"
     spans = derive(priced, last_day=f"coalesce(date_sub({next_price}, 1), trd_exctn_dt)")
     carried = derive(spans, day="explode(sequence(trd_exctn_dt, last_day))")
-    return (
-        with_calendar(carried, calendar, "is_trading", "idx", on="day")
-        .filter("is_trading")
-        .selectExpr(
-            "cusip_id",
-            "day AS cal_dt",
-            "trd_exctn_dt AS price_dt",
-            "clean_price",
-            "idx - price_idx AS stale_days",
-            "IF(day = trd_exctn_dt, volume, 0D) AS volume",
-        )
+    return carried.filter(calendar.is_trading("day")).selectExpr(
+        "cusip_id",
+        "day AS cal_dt",
+        "trd_exctn_dt AS price_dt",
+        "clean_price",
+        f"{calendar.days_between('trd_exctn_dt', 'day')} AS stale_days",
+        "IF(day = trd_exctn_dt, volume, 0D) AS volume",
     )
 
 
-def monthly_returns(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+def monthly_returns(daily: DataFrame, calendar: Calendar) -> DataFrame:
     """Each month's last price, if it is from the last five trading days, over the month before's.
 
     Coupons and accrued interest are left out.
     """
-    closing = with_calendar(
-        daily.filter("clean_price > 0"), calendar, f"max(idx) {IN_MONTH} - idx AS days_to_go"
-    ).filter(f"days_to_go < {CLOSING_DAYS}")
+    days_to_go = calendar.days_between("trd_exctn_dt", "last_day(trd_exctn_dt)")
+    closing = daily.filter(f"IF(clean_price > 0, {days_to_go}, NULL) < {CLOSING_DAYS}")
     months = summarise(
         closing,
         ["cusip_id", MONTH_START],

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.dates import REPORT_DELAY, month_of, real_date, second_of_day
 from bondsieve.functions.frames import derive, quoted, summarise, union_all
 from bondsieve.functions.trades import HAS_BOND
+from bondsieve.operators.joins import join_on
 from bondsieve.operators.medians import weighted_medians
 from bondsieve.operators.ordering import Ordering
+from bondsieve.sources.delimited import ORIGIN, Loaded
 from bondsieve.sources.delivery import Loader
 from bondsieve.storage.scratch import materialize
 
@@ -60,6 +63,35 @@ def delivery_audit(files: DataFrame, lines: DataFrame, loaders: Sequence[Loader]
     )
 
 
+def unparsed_values(loads: Mapping[str, Loaded]) -> DataFrame:
+    """Per named load and column of numbers or dates: why its values are null.
+
+    The column was `absent` from the file, the field was `blank`, or its text stayed `unparsed`.
+    For the last, the result also has the number of files and the commonest text.
+    """
+    keys = ["loader", "column_name"]
+    fields = union_all(_parsed_fields(name, loaded) for name, loaded in loads.items())
+    by_file = summarise(fields, [*keys, "outcome", "text", "file"], fields="count(*)")
+    counted = materialize(by_file).frame
+    outcomes = ("absent", "blank", "unparsed")
+    totals = summarise(
+        counted,
+        keys,
+        loaded="sum(fields)",
+        **{outcome: f"sum(IF(outcome = '{outcome}', fields, 0))" for outcome in outcomes},
+        unparsed_files="count(DISTINCT file)",
+    )
+    texts = summarise(counted.filter("text IS NOT NULL"), [*keys, "text"], rarity="-sum(fields)")
+    commonest = summarise(texts, keys, commonest_text="min(struct(rarity, text)).text")
+    expected = [
+        {"loader": name, "column_name": column}
+        for name, loaded in loads.items()
+        for column in loaded.texts
+    ]
+    listed = fields.sparkSession.createDataFrame(pa.Table.from_pylist(expected))
+    return listed.join(totals, keys, "left").fillna(0).join(commonest, keys, "left")
+
+
 def field_quality(report_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per named report table and report month: counts of faulty fields and of repeated rows."""
     return union_all(_field_faults(name, table) for name, table in report_tables.items())
@@ -91,6 +123,25 @@ def delay_profile(pre_reports: DataFrame, post_reports: DataFrame) -> DataFrame:
     ).selectExpr(*keys, "reports", "timed", "late_reports", "median_delay", "max_delay")
 
 
+def _parsed_fields(loader: str, loaded: Loaded) -> DataFrame:
+    """A row per number or date with its `outcome`, and its `text` and `file` if it didn't parse."""
+    cells = ", ".join(f"'{name}', {text}, {name} IS NULL" for name, text in loaded.texts.items())
+    fields = derive(
+        loaded.parsed.selectExpr(
+            *ORIGIN, f"stack({len(loaded.texts)}, {cells}) AS (column_name, text, is_null)"
+        ),
+        outcome="""CASE WHEN text IS NULL THEN 'absent' WHEN text = '' THEN 'blank'
+                        WHEN is_null THEN 'unparsed' ELSE 'parsed' END""",
+    )
+    return fields.selectExpr(
+        f"'{loader}' AS loader",
+        "column_name",
+        "outcome",
+        "IF(outcome = 'unparsed', text, NULL) AS text",
+        "IF(outcome = 'unparsed', folder || '/' || file_name, NULL) AS file",
+    )
+
+
 def _field_faults(name: str, reports: DataFrame) -> DataFrame:
     types = dict(reports.dtypes)
     executed_on = "trd_exctn_dt" if types["trd_exctn_dt"] == "date" else real_date("trd_exctn_dt")
@@ -104,23 +155,19 @@ def _field_faults(name: str, reports: DataFrame) -> DataFrame:
         "bad_volume": "(entrd_vol_qt > 0) IS NOT TRUE",
         "bad_side": "(rpt_side_cd IN ('B', 'S')) IS NOT TRUE",
     }
-    # A 128-bit fingerprint stands for the whole row in the shuffle. Even among 10^12 rows, the
-    # chance that two different ones share it is below 10^-14.
-    content = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, types))
-    distinct_rows = summarise(
-        reports.selectExpr(
-            _REPORT_MONTH,
-            *(f"{test} AS {fault}" for fault, test in faults.items()),
-            f"xxhash64(1, {content}) AS high",
-            f"xxhash64(2, {content}) AS low",
-        ),
-        ["report_month", "high", "low", *faults],
-        copies="count(*)",
-    )
-    return summarise(
-        distinct_rows,
-        [f"'{name}' AS source_table", "report_month"],
-        reports="sum(copies)",
-        **{fault: f"sum(IF({fault}, copies, 0))" for fault in faults},
-        repeats="sum(copies - 1)",
+    counts = summarise(
+        reports,
+        [f"'{name}' AS source_table", _REPORT_MONTH],
+        reports="count(*)",
+        **{fault: f"count_if({test})" for fault, test in faults.items()},
     )
+    return join_on(counts, _repeats(reports), ["report_month"], "left").fillna(0, ["repeats"])
+
+
+def _repeats(reports: DataFrame) -> DataFrame:
+    """The surplus copies of whole rows per month. Only rows that share a hash are compared."""
+    columns = list(map(quoted, reports.columns))
+    hashed = derive(reports, _hash=f"xxhash64({', '.join(columns)})")
+    shared = summarise(hashed, ["_hash"], _copies="count(*)").filter("_copies > 1")
+    alike = summarise(join_on(hashed, shared, ["_hash"], "semi"), columns, _copies="count(*)")
+    return summarise(alike, [_REPORT_MONTH], repeats="sum(_copies - 1)")

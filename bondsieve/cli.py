@@ -14,13 +14,13 @@ from pyspark.sql import SparkSession
 from bondsieve import schemas
 from bondsieve.analytics.quality import delivery_audit
 from bondsieve.operators.prices import DEFAULT_CUTOFF
-from bondsieve.plans import academic, enhanced, incremental
+from bondsieve.plans import academic, enhanced, export, incremental
 from bondsieve.plans.pricing import PriceOptions
 from bondsieve.queries.catalog import QUERIES
 from bondsieve.session import build_session
 from bondsieve.sources.delimited import read_unparsed
-from bondsieve.sources.delivery import DEFAULT_MAX_YEAR, all_loaders, list_files
-from bondsieve.sources.tables import LayoutError, read_table
+from bondsieve.sources.delivery import DEFAULT_MAX_YEAR, all_loaders, list_files, require_readable
+from bondsieve.sources.tables import LayoutError, arriving_files, read_table
 from bondsieve.storage.live import LiveTables
 from bondsieve.storage.stages import JobResult, write_csv
 from bondsieve.streaming import alerts, ingest, monitoring, trades
@@ -54,12 +54,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run_audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a delivery before loading it: print each file's loader, line counts and gaps."""
-    files, lines = read_unparsed(list_files(spark, args.delivery))
-    audit = delivery_audit(files, lines, all_loaders(args.max_year))
+    loaders = all_loaders(args.max_year)
+    require_readable(spark, args.delivery, *loaders)
+    audit = delivery_audit(*read_unparsed(list_files(spark, args.delivery)), loaders)
     for file in audit.orderBy("folder", "file_name").toLocalIterator():
         print(json.dumps(file.asDict()))
 
 
+def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Academic feed: only load a delivery, into CSV extracts and yearly bond names."""
+    _print(export.export_delivery(spark, args.delivery, args.output, args.max_year))
+
+
 def run_academic(spark: SparkSession, args: argparse.Namespace) -> None:
     """Academic feed: from the two era extracts to the eight daily samples."""
     inputs = args.pre, args.post, args.holidays
@@ -71,6 +77,12 @@ def run_academic_trades(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(academic.build_deduped_trades(spark, args.pre, args.post, args.output))
 
 
+def run_academic_prices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Academic feed: from a saved transaction table to the eight daily samples."""
+    inputs = args.transactions, args.holidays
+    _print(academic.build_from_transactions(spark, *inputs, args.output, _options(args)))
+
+
 def run_academic_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Academic feed: from delivered text files to extracts, bond names and the daily samples."""
     inputs = args.delivery, args.holidays
@@ -79,13 +91,13 @@ def run_academic_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_enhanced(spark: SparkSession, args: argparse.Namespace) -> None:
     """Enhanced feed: from a delivery, a report table or saved transactions to daily prices."""
+    common = args.holidays, args.output, _options(args)
     if args.delivery:
-        build, source = enhanced.build_from_delivery, args.delivery
+        _print(enhanced.build_from_delivery(spark, args.delivery, *common, args.clock_times))
     elif args.reports:
-        build, source = enhanced.build_daily_prices, args.reports
+        _print(enhanced.build_daily_prices(spark, args.reports, *common, args.clock_times))
     else:
-        build, source = enhanced.build_from_transactions, args.transactions
-    _print(build(spark, source, args.holidays, args.output, _options(args)))
+        _print(enhanced.build_from_transactions(spark, args.transactions, *common))
 
 
 def run_upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,7 +114,7 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
         query = ingest.start_file_ingest(spark, args.input, args.store, args.every)
     else:
         start, layout = PARQUET_STREAMS[args.job]
-        stream = spark.readStream.schema(schemas.ddl(layout)).parquet(args.input)
+        stream = arriving_files(spark).schema(schemas.ddl(layout)).parquet(args.input)
         query = start(stream, args.store, args.every)
     query.awaitTermination()
 
@@ -142,9 +154,13 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     _add_max_year(add("audit", run_audit, "delivery"))
+    _add_max_year(add("load", run_load, "delivery", "output"))
     _add_price_options(add("academic", run_academic, "pre", "post", "holidays", "output"))
     add("academic-trades", run_academic_trades, "pre", "post", "output")
 
+    command = add("academic-prices", run_academic_prices, "transactions", "holidays", "output")
+    _add_price_options(command)
+
     command = add("academic-files", run_academic_files, "delivery", "holidays", "output")
     _add_max_year(command)
     _add_price_options(command)
@@ -153,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     sources = command.add_mutually_exclusive_group(required=True)
     for source in ("delivery", "reports", "transactions"):
         sources.add_argument(f"--{source}", metavar="PATH")
+    command.add_argument("--clock-times", action="store_true", help="CSV times may be HH:MM:SS")
     _add_price_options(command)
 
     command = add("upsert", run_upsert, "reports", "holidays", "store")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.dates import real_date
-from bondsieve.functions.frames import derive, quoted
+from bondsieve.functions.frames import aside_names, derive, quoted
 from bondsieve.operators import academic_post, academic_pre
 from bondsieve.operators.interdealer import LOT, drop_mirrored_sells
 from bondsieve.operators.parties import add_locked_in_sides, drop_wash_trades
-from bondsieve.schemas import ACADEMIC_TRADE_COLUMNS
+from bondsieve.schemas import ACADEMIC_POST, ACADEMIC_TRADE_COLUMNS, Layout
 from bondsieve.storage.scratch import materialize
 
 # Each era's own column names, and the unified ones.
@@ -50,17 +52,22 @@ BOOKKEEPING_COLUMNS = (
     "prev_rec_ct_nb",
 )
 
+_UNIFIED_TYPES = {POST_NAMES.get(name, name): kind for name, kind in ACADEMIC_POST.items()}
+TRANSACTION_LAYOUT: Layout = {name: _UNIFIED_TYPES[name] for name in ACADEMIC_TRADE_COLUMNS}
+
 DEAL_COLUMNS = (*LOT, "trd_exctn_tm", "rpt_side_cd", "rptg_party_id", "cntra_party_id")
 
 
 def merge_eras(pre_trades: DataFrame, post_trades: DataFrame) -> DataFrame:
-    """Unite the cleaned trades. A further column that only one era has is null in the other."""
-    merged = post_trades.withColumnsRenamed(POST_NAMES).unionByName(
-        pre_trades.withColumnsRenamed(PRE_NAMES), allowMissingColumns=True
+    """Unite the cleaned trades. A further column that only one era has is null in the other.
+
+    One that has the unified name of another column is carried as `delivered_<name>`.
+    """
+    merged = _unified(post_trades, POST_NAMES).unionByName(
+        _unified(pre_trades, PRE_NAMES), allowMissingColumns=True
     )
-    present = [name for name in merged.columns if name not in BOOKKEEPING_COLUMNS]
-    known = [name for name in ACADEMIC_TRADE_COLUMNS if name in present]
-    further = [name for name in present if name not in known]
+    known = [name for name in ACADEMIC_TRADE_COLUMNS if name in merged.columns]
+    further = [name for name in merged.columns if name not in known]
     return merged.selectExpr(*map(quoted, known + further))
 
 
@@ -88,5 +95,12 @@ def distinct_deals(pre_reports: DataFrame, post_reports: DataFrame) -> DataFrame
 
 
 def with_real_dates(trades: DataFrame) -> DataFrame:
-    """Turn the execution date into a date, dropping the trades whose date is impossible."""
-    return derive(trades, trd_exctn_dt=real_date("trd_exctn_dt")).filter("trd_exctn_dt IS NOT NULL")
+    """Turn the execution date into a date, or into null where it is impossible."""
+    return derive(trades, trd_exctn_dt=real_date("trd_exctn_dt"))
+
+
+def _unified(trades: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    targets = {new for old, new in names.items() if old in trades.columns}
+    in_the_way = [name for name in trades.columns if name.lower() in targets]
+    cleared = trades.withColumnsRenamed(aside_names(in_the_way, trades.columns))
+    return cleared.withColumnsRenamed(dict(names)).drop(*BOOKKEEPING_COLUMNS)

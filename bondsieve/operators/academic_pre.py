@@ -6,6 +6,8 @@ it repeats its trade's terms, and the n-th reversal with some terms takes back t
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.dates import REPORT_TIMESTAMP
@@ -58,11 +60,8 @@ def trades(reports: DataFrame) -> DataFrame:
 
 def reversals(pre_reports: DataFrame, post_reports: DataFrame) -> DataFrame:
     """The distinct reversals of this era's trades, including those filed after the change."""
-    on_time = normalise(pre_reports.filter(IS_REVERSAL))
-    late = academic_post.late_reversals(post_reports).withColumnsRenamed(
-        {"rptg_party_id": "rptg_mkt_mp_id", "cntra_party_id": "cntra_mp_id"}
-    )
-    return on_time.selectExpr(*MATCH_COLUMNS).union(late.selectExpr(*MATCH_COLUMNS)).distinct()
+    on_time = normalise(pre_reports.filter(IS_REVERSAL)).selectExpr(*MATCH_COLUMNS)
+    return on_time.union(_late_reversals(post_reports)).distinct()
 
 
 def number_by_filing(reports: DataFrame, *apart: str) -> DataFrame:
@@ -114,12 +113,19 @@ def clean(pre_reports: DataFrame, post_reports: DataFrame) -> DataFrame:
 def clean_with_figures(
     pre_reports: DataFrame, post_reports: DataFrame
 ) -> tuple[DataFrame, dict[str, float | None]]:
-    """`clean`, and how many reversals there were and how many records they took back."""
+    """`clean`, and the numbers of reports, trades, reversals and records these took back."""
     standing = trades(pre_reports)
-    pool = materialize(reversals(pre_reports, post_reports))
+    tallied = materialize(
+        _tally_reports(pre_reports, post_reports),
+        pre_raw="coalesce(sum(reports), 0)",
+        pre_trades="coalesce(sum(trades), 0)",
+        reversals="count_if(pooled)",
+    )
+    pooled = tallied.frame.filter("pooled").select(*MATCH_COLUMNS)
+    pool = replace(tallied, frame=pooled, rows=tallied.figures["reversals"])
     taken_back = materialize(reversed_trades(occurrences(standing, pool)))
     return drop_reversed(standing, taken_back.lookup), {
-        "reversals": pool.rows,
+        **tallied.figures,
         "reversed": taken_back.rows,
         "reversal_match_rate": taken_back.rows / pool.rows if pool.rows else None,
     }
@@ -145,3 +151,21 @@ def unmatched_reversals(numbered: DataFrame) -> DataFrame:
                        WHEN placed = 0 THEN 'surplus'
                        ELSE 'timing' END""",
     ).drop("reverses", "placed", "earliest")
+
+
+def _late_reversals(post_reports: DataFrame) -> DataFrame:
+    late = academic_post.late_reversals(post_reports)
+    renamed = derive(late, rptg_mkt_mp_id="rptg_party_id", cntra_mp_id="cntra_party_id")
+    return renamed.selectExpr(*MATCH_COLUMNS)
+
+
+def _tally_reports(pre_reports: DataFrame, post_reports: DataFrame) -> DataFrame:
+    """The rows of `reversals` as `pooled`, and one for all other reports, each with its counts."""
+    own = normalise(pre_reports).selectExpr(
+        *(f"IF({IS_REVERSAL}, {name}, NULL) AS {name}" for name in MATCH_COLUMNS),
+        f"{IS_REVERSAL} AS pooled",
+        f"{IS_TRADE} AS is_trade",
+    )
+    late = derive(_late_reversals(post_reports), pooled="true", is_trade="NULL")
+    counts = {"reports": "count(is_trade)", "trades": "count_if(is_trade)"}
+    return summarise(own.union(late), [*MATCH_COLUMNS, "pooled"], **counts)

@@ -1,30 +1,33 @@
 """The trading calendar: Mondays to Fridays that aren't listed as holidays.
 
-A calendar has one row per date, some 22,000 for sixty years, however many trades there are. So it
-is built in one task and broadcast.
+The trading days up to a date are its weekdays less its holidays. The first is arithmetic and the
+second a binary search in the holiday list. So any date is answered where it stands, without a
+table of days, a join or a look at the other dates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from bondsieve.functions.frames import summarise
+from bondsieve.functions.frames import derive
 from bondsieve.schemas import BOND_DAY
 
 # The span of the published calendar.
 FIRST_DAY = date(1970, 1, 1)
 LAST_DAY = date(2030, 12, 31)
 
+MAX_HOLIDAYS = 100_000
+"""The list travels with every task, so a longer one is refused. Sixty years have about 600."""
+
 WINDOW_REACH = 4
 """Trading days on each side of the centre of a nine-day window."""
 
-# Trading day i has the `position` i * _STEP. The closed days after it lie i + 1 further on: short
+# Trading day i has the position i * _STEP. The closed days after it lie i + 1 further on: short
 # of the next trading day, and just over four steps from the closed days four trading days away.
 _STEP = 10**8
-_POSITION = f"idx * {_STEP}L + IF(is_trading, 0, idx + 1)"
 
 NINE_DAY_FRAME = (
     "ORDER BY position"
@@ -34,68 +37,92 @@ NINE_DAY_FRAME = (
 
 MONTH_START = "trunc(trd_exctn_dt, 'month') AS month_start"
 
-IN_MONTH = "OVER (PARTITION BY trunc(cal_dt, 'month'))"
-"""The window of a calendar row's month."""
+# Days are numbered from a Monday long before the year 1. This is the number of 1 January 1970.
+_EPOCH = 7 * 200_000 + 3
+
+
+class Calendar:
+    """SQL for trading-day arithmetic, from a table with the column `holiday_dt`."""
+
+    def __init__(self, holidays: DataFrame) -> None:
+        on_weekdays = holidays.filter("weekday(holiday_dt) < 5").selectExpr(_number("holiday_dt"))
+        listed = on_weekdays.take(MAX_HOLIDAYS + 1)
+        if len(listed) > MAX_HOLIDAYS:
+            raise ValueError(f"a holiday table may list at most {MAX_HOLIDAYS} weekdays")
+        self._closed = sorted({number for (number,) in listed})
+
+    def is_trading(self, day: str) -> str:
+        closed = f"array_contains({_array(self._closed)}, {_number(day)})"
+        return f"(weekday({day}) < 5 AND NOT {closed})"
+
+    def index(self, day: str) -> str:
+        """A count of trading days that rises by one on each of them and stays level between."""
+        weekdays = "number DIV 7 * 5 + least(number % 7 + 1, 5)"
+        return _let("number", _number(day), f"INT({weekdays}) - {_rank(self._closed, 'number')}")
+
+    def days_between(self, start: str, end: str) -> str:
+        """The trading days after `start`, up to and including `end`."""
+        return f"({self.index(end)} - {self.index(start)})"
+
+    def trading_day(self, index: str) -> str:
+        """The trading day that has this `index`."""
+        reopenings = [day // 7 * 5 + day % 7 + 1 - rank for rank, day in enumerate(self._closed)]
+        earlier_weekdays = _let("wanted", index, f"wanted - 1 + {_rank(reopenings, 'wanted')}")
+        number = _let("weekdays", earlier_weekdays, "weekdays DIV 5 * 7 + weekdays % 5")
+        return f"date_from_unix_date(INT({number}) - {_EPOCH})"
+
+    def window_start(self, day: str) -> str:
+        """The fourth trading day strictly before `day`."""
+        return self.trading_day(f"{self.index(f'date_sub({day}, 1)')} + 1 - {WINDOW_REACH}")
+
+    def window_end(self, day: str) -> str:
+        """The fourth trading day strictly after `day`."""
+        return self.trading_day(f"{self.index(day)} + {WINDOW_REACH}")
 
-# A month, and two more days for each holiday, which is longer than any closure can last.
-_MARGIN_DAYS = "INT(31 + 2 * count(holiday_dt))"
-_CLOSED_DAYS = "collect_set(holiday_dt)"
+    def with_positions(self, rows: DataFrame) -> DataFrame:
+        """Add the execution date's index as `idx`, and its `position` for `NINE_DAY_FRAME`."""
+        position = f"idx * {_STEP}L + IF({self.is_trading('trd_exctn_dt')}, 0, idx + 1)"
+        return derive(derive(rows, idx=self.index("trd_exctn_dt")), position=position)
 
 
 def trading_calendar(
     holidays: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """`cal_dt`, `is_trading` and `idx`, the number of trading days from `first_day` through it."""
-    span = summarise(
-        holidays, [], first=f"DATE '{first_day}'", last=f"DATE '{last_day}'", closed=_CLOSED_DAYS
+    calendar, first = Calendar(holidays), f"DATE '{first_day}'"
+    offsets = holidays.sparkSession.range((last_day - first_day).days + 1)
+    return derive(
+        offsets.selectExpr(f"date_add({first}, INT(id)) AS cal_dt"),
+        is_trading=calendar.is_trading("cal_dt"),
+        idx=calendar.days_between(f"date_sub({first}, 1)", "cal_dt"),
     )
-    return _calendar(span).drop("first")
 
 
-def calendar_around(trades: DataFrame, holidays: DataFrame) -> DataFrame:
-    """A calendar that reaches a month of open days beyond the first and last execution date.
-
-    Besides the columns of `trading_calendar` it has `window_start` and `window_end`, the fourth
-    trading day strictly before and after the date, and the `position` for `NINE_DAY_FRAME`.
-    """
-    dates = holidays.selectExpr("holiday_dt", "DATE(NULL) AS cal_dt").union(
-        trades.selectExpr("DATE(NULL)", "trd_exctn_dt")
-    )
-    span = summarise(
-        dates,
-        [],
-        first=f"date_sub(min(cal_dt), {_MARGIN_DAYS})",
-        last=f"date_add(max(cal_dt), {_MARGIN_DAYS})",
-        closed=_CLOSED_DAYS,
-    )
-    days = _calendar(span).selectExpr("*", f"{_POSITION} AS position")
-    nearby = f"OVER (PARTITION BY first {NINE_DAY_FRAME})"
-    return days.selectExpr(
-        "* EXCEPT (first)",
-        f"min(IF(is_trading, cal_dt, NULL)) {nearby} AS window_start",
-        f"max(IF(is_trading, cal_dt, NULL)) {nearby} AS window_end",
+def bond_day_windows(trades: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each bond-day with the bounds of the nine trading days centred on it."""
+    return derive(
+        trades.selectExpr(*BOND_DAY).distinct(),
+        window_start=calendar.window_start("trd_exctn_dt"),
+        window_end=calendar.window_end("trd_exctn_dt"),
     )
 
 
-def with_calendar(
-    rows: DataFrame, calendar: DataFrame, *columns: str, on: str = "trd_exctn_dt"
-) -> DataFrame:
-    """Add calendar `columns`, given as SQL expressions, for each row's date `on`."""
-    days = F.broadcast(calendar.selectExpr("cal_dt", *columns))
-    return rows.join(days, F.expr(f"{on} = cal_dt"), "left").drop("cal_dt")
+def _number(day: str) -> str:
+    return f"unix_date({day}) + {_EPOCH}"
 
 
-def bond_day_windows(trades: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each bond-day with the bounds of the nine trading days centred on it."""
-    bond_days = trades.selectExpr(*BOND_DAY).distinct()
-    return with_calendar(bond_days, calendar, "window_start", "window_end")
+def _array(numbers: Sequence[int]) -> str:
+    """One literal for the parser, which the optimizer folds into a constant array."""
+    return f"from_json('{list(numbers)}', 'array<int>')"
 
 
-def _calendar(span: DataFrame) -> DataFrame:
-    """Spell out the one row `first`, `last`, `closed` as a row per date."""
-    days = span.selectExpr("first", "closed", "explode(sequence(first, last)) AS cal_dt")
-    is_trading = "weekday(cal_dt) < 5 AND NOT array_contains(closed, cal_dt)"
-    marked = days.selectExpr("first", "cal_dt", f"{is_trading} AS is_trading")
-    return marked.selectExpr(
-        "*", "INT(count_if(is_trading) OVER (PARTITION BY first ORDER BY cal_dt)) AS idx"
-    )
+def _let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`, computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _rank(ascending: Sequence[int], value: str) -> str:
+    """How many of the numbers are at most `value`, by binary search."""
+    steps = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
+    return f"""aggregate({_array(steps)}, 0, (found, step) ->
+        IF(get({_array(ascending)}, found + step - 1) <= {value}, found + step, found))"""

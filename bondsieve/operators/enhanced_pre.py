@@ -6,15 +6,17 @@ earlier correction. Reversals only repeat their trade's terms and are matched by
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.functions.trades import HAS_BOND
-from bondsieve.operators.corrections import apply_corrections
+from bondsieve.operators.corrections import apply_corrections, mark_corrections, standing_rows
 from bondsieve.operators.joins import join_on, with_match, without_match
 from bondsieve.operators.ordering import number_occurrences
 from bondsieve.schemas import BOND_DAY, RULE_CHANGE
-from bondsieve.storage.scratch import materialize
+from bondsieve.storage.scratch import materialize, materialize_as_table
 
 CANCEL_KEY = (*BOND_DAY, "trd_exctn_tm", "entrd_vol_qt", "rptd_pr", "trd_rpt_dt", "msg_seq_nb")
 TERMS = (*BOND_DAY, "entrd_vol_qt", "rptd_pr", "rpt_side_cd", "cntra_mp_id")
@@ -88,19 +90,36 @@ def drop_reversed(rows: DataFrame, taken_back: DataFrame) -> DataFrame:
     return repeated.drop("_votes", "_survivors", "_copy")
 
 
+@dataclass(frozen=True)
+class Matched:
+    """The era's corrected `rows`, those that reversals have `taken_back`, and counts of both."""
+
+    rows: DataFrame
+    taken_back: DataFrame | None
+    figures: dict[str, float | None]
+
+    def trades(self) -> DataFrame:
+        return self.rows if self.taken_back is None else drop_reversed(self.rows, self.taken_back)
+
+
+def match_reversals(reports: DataFrame) -> Matched:
+    """Apply the cancels and corrections, and find what the reversals take back."""
+    marked = materialize_as_table(
+        mark_corrections(uncancelled(reports), corrections(reports)),
+        pre_uncancelled="coalesce(sum(_trades), 0)",
+        pre_corrected="count_if(_replaced IS NULL)",
+        reversals=f"count_if(_replaced IS NULL AND {IS_REVERSAL})",
+    )
+    rows, reversals = standing_rows(marked.frame), marked.figures["reversals"]
+    taken_back, pairs = None, 0
+    if marked.rows:
+        found = materialize(reversed_candidates(rows), pairs="coalesce(sum(reversals), 0)")
+        taken_back, pairs = found.frame, found.figures["pairs"]
+    rate = pairs / reversals if reversals else None
+    figures = {**marked.figures, "reversal_pairs": pairs, "reversal_match_rate": rate}
+    return Matched(rows, taken_back, figures)
+
+
 def clean(reports: DataFrame) -> DataFrame:
     """The era's trades after cancels, corrections and reversals."""
-    return clean_with_figures(reports)[0]
-
-
-def clean_with_figures(reports: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
-    """`clean`, and the numbers of corrected rows, of reversals and of their matches."""
-    rows = materialize(corrected(reports), reversals=f"count_if({IS_REVERSAL})")
-    taken_back = materialize(reversed_candidates(rows.frame), pairs="coalesce(sum(reversals), 0)")
-    reversals, pairs = rows.figures["reversals"], taken_back.figures["pairs"]
-    return drop_reversed(rows.frame, taken_back.frame), {
-        "pre_corrected": rows.rows,
-        "reversals": reversals,
-        "reversal_pairs": pairs,
-        "reversal_match_rate": pairs / reversals if reversals else None,
-    }
+    return match_reversals(reports).trades()

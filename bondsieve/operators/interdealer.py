@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.functions.trades import BUYER, SELLER
-from bondsieve.operators.joins import join_on, without_match
+from bondsieve.operators.joins import join_on
 from bondsieve.operators.ordering import number_occurrences
 from bondsieve.schemas import BOND_DAY
+from bondsieve.storage.scratch import materialize
 
 # Execution times are self-reported and often differ, so they identify nothing.
 LOT = (*BOND_DAY, "rptd_pr", "entrd_vol_qt")
 DEAL = (*LOT, "buyer_id", "seller_id")
 
 _WITH_CLIENT = "cntra_party_id IN ('C', 'A')"
+_IS_DEALER_SIDE = f"NOT {_WITH_CLIENT} AND rpt_side_cd IN ('B', 'S')"
 _SIDE_COUNTS = {"buys": "count_if(rpt_side_cd = 'B')", "sells": "count_if(rpt_side_cd = 'S')"}
 
 
@@ -24,19 +26,23 @@ def drop_mirrored_sells(transactions: DataFrame) -> DataFrame:
     Trades with customers and affiliates stay; dealer rows of an unknown side go. Counting both
     sides settles most deals, and only those with more sells than buys are sorted.
     """
-    sides = _dealer_sides(transactions)
-    short_of_buys = summarise(sides, DEAL, **_SIDE_COUNTS).filter("sells > buys").drop("sells")
-    sells = join_on(sides.filter("rpt_side_cd = 'S'"), short_of_buys, DEAL)
-    unmirrored = number_occurrences(sells, DEAL, ["trd_exctn_tm", *transactions.columns])
+    sides = derive(transactions.filter(_IS_DEALER_SIDE), _buyer=BUYER, _seller=SELLER)
+    deal = [*LOT, "_buyer", "_seller"]
+    short_of_buys = summarise(sides, deal, **_SIDE_COUNTS).filter("sells > buys")
+    sells = join_on(
+        sides.filter("rpt_side_cd = 'S'"), short_of_buys.selectExpr(*deal, "buys AS _buys"), deal
+    )
+    unmirrored = number_occurrences(sells, deal, ["trd_exctn_tm", *transactions.columns], "_seq")
     return transactions.filter(f"{_WITH_CLIENT} OR rpt_side_cd = 'B'").unionByName(
-        unmirrored.filter("seq > buys").drop("buyer_id", "seller_id", "buys", "seq")
+        unmirrored.filter("_seq > _buys").drop("_buyer", "_seller", "_buys", "_seq")
     )
 
 
 def pair_dealer_reports(transactions: DataFrame) -> DataFrame:
     """Academic feed: put the n-th buy report of each deal beside its n-th sell report."""
     order = ["trd_exctn_tm", "rec_ct_nb"]
-    sides = _dealer_sides(transactions).selectExpr(*DEAL, "rpt_side_cd = 'B' AS buys", *order)
+    named = derive(transactions.filter(_IS_DEALER_SIDE), buyer_id=BUYER, seller_id=SELLER)
+    sides = named.selectExpr(*DEAL, "rpt_side_cd = 'B' AS buys", *order)
     return summarise(
         number_occurrences(sides, [*DEAL, "buys"], order),
         [*DEAL, "INT(seq) AS seq"],
@@ -48,15 +54,25 @@ def pair_dealer_reports(transactions: DataFrame) -> DataFrame:
     )
 
 
-def drop_mirrored_buys(trades: DataFrame) -> DataFrame:
+def drop_mirrored_buys(trades: DataFrame, /, **counted: str) -> tuple[DataFrame, dict[str, int]]:
     """Enhanced feed: one dealer sell removes every dealer buy of the same lot.
 
     Without dealer ids the reports cannot be paired one to one. Dealer rows of an unknown side go.
+    A first pass over a few columns finds the lots that dealers sold, and also counts the `trades`
+    that meet each of the `counted` conditions.
     """
-    buys = trades.filter("cntra_mp_id = 'D' AND rpt_side_cd = 'B'")
-    sells = trades.filter("cntra_mp_id = 'D' AND rpt_side_cd = 'S'")
-    kept = trades.filter("cntra_mp_id != 'D' OR rpt_side_cd = 'S'")
-    return kept.union(without_match(buys, sells, LOT))
+    is_sale = "(cntra_mp_id = 'D' AND rpt_side_cd = 'S')"
+    lots = summarise(
+        trades,
+        [f"{is_sale} AS _sold", *(f"IF({is_sale}, {term}, NULL) AS {term}" for term in LOT)],
+        _trades="count(*)",
+        **{name: f"count_if({condition})" for name, condition in counted.items()},
+    )
+    saved = materialize(lots, **{name: f"coalesce(sum({name}), 0)" for name in counted})
+    sided = trades.filter("cntra_mp_id != 'D' OR rpt_side_cd IN ('B', 'S')")
+    is_purchase = "cntra_mp_id = 'D' AND rpt_side_cd = 'B'"
+    sold = saved.lookup.filter("_sold").select(*LOT)
+    return join_on(sided, sold, LOT, "anti", is_purchase), saved.figures
 
 
 def two_sided_lots(trades: DataFrame) -> DataFrame:
@@ -64,8 +80,3 @@ def two_sided_lots(trades: DataFrame) -> DataFrame:
     keys = [*BOND_DAY, "entrd_vol_qt", "rptd_pr"]
     lots = summarise(trades.filter("cntra_mp_id = 'D'"), keys, **_SIDE_COUNTS)
     return derive(lots.filter("buys > 0 AND sells > 0"), excess_buys="greatest(buys - sells, 0)")
-
-
-def _dealer_sides(transactions: DataFrame) -> DataFrame:
-    sides = transactions.filter(f"NOT {_WITH_CLIENT} AND rpt_side_cd IN ('B', 'S')")
-    return derive(sides, buyer_id=BUYER, seller_id=SELLER)

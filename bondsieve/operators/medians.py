@@ -20,9 +20,8 @@ from bondsieve.operators.calendar import (
     MONTH_START,
     NINE_DAY_FRAME,
     WINDOW_REACH,
+    Calendar,
     bond_day_windows,
-    calendar_around,
-    with_calendar,
 )
 from bondsieve.operators.joins import join_on
 from bondsieve.operators.ordering import Ordering, crowded_groups, with_running_totals
@@ -32,7 +31,7 @@ from bondsieve.storage.scratch import Materialized, materialize
 PRICE_LEVEL = (*BOND_DAY, "rptd_pr")
 
 SUMMARY_POINTS = 128
-"""Quantiles that stand for a heavy bond's day. They move a rank by at most 1/256 of the day."""
+"""The quantiles that stand for a day in `approximate_window_medians`."""
 
 _SKETCH_ACCURACY = 2000
 _STRETCH_TRADING_DAYS = 32
@@ -81,7 +80,7 @@ def crowded_months(trades: DataFrame, at_most: int | None = None) -> DataFrame |
 
 def take_medians(
     rows: DataFrame,
-    calendar: DataFrame,
+    calendar: Calendar,
     crowded: DataFrame | None,
     prices: Sequence[str] = ("rptd_pr",),
 ) -> Medians:
@@ -113,17 +112,35 @@ def with_medians(trades: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def approximate_window_medians(trades: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Per bond-day: the exact `window_trades` and a `median_9` within 0.5% of the middle rank.
+    """Per bond-day: the exact `window_trades`, and a `median_9` with 49% of them on either side.
 
-    Each day of a heavy bond is replaced by evenly spaced quantiles from a sketch, which share its
-    count. Its windows then cost the same however many trades and distinct prices it has.
+    Every day of every bond is summarised by evenly spaced quantiles from a mergeable sketch, which
+    share its count. A window then costs the same however many trades and prices it has.
     """
-    ordinary, heavy = _by_weight(trades.selectExpr(*PRICE_LEVEL), crowded_months(trades))
-    calendar = calendar_around(trades, holidays)
-    days = take_medians(ordinary, calendar, crowded=None).per_day()
-    if heavy is not None:
-        days = days.unionByName(_counted_medians(_sketched_levels(heavy), calendar, ["rptd_pr"]))
-    return days.withColumnsRenamed(_PUBLIC_NAMES).selectExpr(*BOND_DAY, "window_trades", "median_9")
+    ranks = ", ".join(f"{(point + 0.5) / SUMMARY_POINTS}D" for point in range(SUMMARY_POINTS))
+    sketches = summarise(
+        trades,
+        BOND_DAY,
+        trades="count(rptd_pr)",
+        points=f"least(count(rptd_pr), {SUMMARY_POINTS})",
+        quantiles=f"percentile_approx(rptd_pr, array({ranks}), {_SKETCH_ACCURACY})",
+    )
+
+    def trades_through(point: str) -> str:
+        return f"(trades * {point} + points DIV 2) DIV points"
+
+    summary = f"""transform(sequence(1, nullif(points, 0)), point -> struct(
+        quantiles[INT((2 * point - 1) * {SUMMARY_POINTS} DIV (2 * points))] AS price,
+        {trades_through("point")} - {trades_through("(point - 1)")} AS weight))"""
+    days = sketches.selectExpr(*BOND_DAY, f"{summary} AS summary")
+    merged = derive(
+        _with_merged_windows(days, Calendar(holidays), ["summary"]),
+        window_trades="aggregate(summary_9, 0L, (total, point) -> total + point.weight)",
+    )
+    middle = """aggregate(summary_9, struct(DOUBLE(NULL) AS price, 0L AS weight), (passed, point) ->
+        IF(2 * passed.weight >= window_trades, passed,
+           struct(point.price AS price, passed.weight + point.weight AS weight))).price"""
+    return merged.selectExpr(*BOND_DAY, "window_trades", f"{middle} AS median_9")
 
 
 def weighted_medians(
@@ -145,8 +162,7 @@ def weighted_medians(
 
 
 def _price_medians(trades: DataFrame, holidays: DataFrame) -> Medians:
-    calendar = calendar_around(trades, holidays)
-    return take_medians(trades.selectExpr(*PRICE_LEVEL), calendar, crowded_months(trades))
+    return take_medians(trades.selectExpr(*PRICE_LEVEL), Calendar(holidays), crowded_months(trades))
 
 
 def _by_weight(rows: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
@@ -157,7 +173,7 @@ def _by_weight(rows: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, D
     return join_on(rows, heavy, ["cusip_id"], "anti"), join_on(rows, heavy, ["cusip_id"], "semi")
 
 
-def _array_medians(rows: DataFrame, calendar: DataFrame, prices: Sequence[str]) -> DataFrame:
+def _array_medians(rows: DataFrame, calendar: Calendar, prices: Sequence[str]) -> DataFrame:
     def middle(array: str) -> str:
         lower, upper = f"(size({array}) - 1) DIV 2", f"size({array}) DIV 2"
         return f"get({array}, INT({lower})) / 2 + get({array}, INT({upper})) / 2"
@@ -169,20 +185,7 @@ def _array_medians(rows: DataFrame, calendar: DataFrame, prices: Sequence[str])
         members=f"collect_list(struct({details}))",
         **{price: f"sort_array(collect_list({price}))" for price in prices},
     )
-    # A day near the end of its stretch also goes to the next one, whose windows reach it.
-    first, own, last = (
-        f"(idx + {shift}) DIV {_STRETCH_TRADING_DAYS}" for shift in (-WINDOW_REACH, 0, WINDOW_REACH)
-    )
-    spread = derive(
-        with_calendar(days, calendar, "idx", "position"),
-        stretch=f"explode(sequence({first}, {last}))",
-    )
-    window = f"OVER (PARTITION BY cusip_id, stretch {NINE_DAY_FRAME})"
-    merged = {
-        f"{price}_9": f"sort_array(flatten(collect_list({price}) {window}))" for price in prices
-    }
-    centres = derive(spread, **merged).filter(f"stretch = {own}")
-    return centres.selectExpr(
+    return _with_merged_windows(days, calendar, prices).selectExpr(
         *BOND_DAY,
         "members",
         *(f"{middle(price)} AS {price}_day" for price in prices),
@@ -191,7 +194,19 @@ def _array_medians(rows: DataFrame, calendar: DataFrame, prices: Sequence[str])
     )
 
 
-def _counted_medians(levels: DataFrame, calendar: DataFrame, prices: Sequence[str]) -> DataFrame:
+def _with_merged_windows(days: DataFrame, calendar: Calendar, arrays: Sequence[str]) -> DataFrame:
+    """Add to each bond-day `<array>_9`, the sorted elements of that array over its window."""
+    # A day near the end of its stretch also goes to the next one, whose windows reach it.
+    first, own, last = (
+        f"(idx + {shift}) DIV {_STRETCH_TRADING_DAYS}" for shift in (-WINDOW_REACH, 0, WINDOW_REACH)
+    )
+    spread = derive(calendar.with_positions(days), stretch=f"explode(sequence({first}, {last}))")
+    window = f"OVER (PARTITION BY cusip_id, stretch {NINE_DAY_FRAME})"
+    merged = {f"{name}_9": f"sort_array(flatten(collect_list({name}) {window}))" for name in arrays}
+    return derive(spread, **merged).filter(f"stretch = {own}")
+
+
+def _counted_medians(levels: DataFrame, calendar: Calendar, prices: Sequence[str]) -> DataFrame:
     """Medians from rows of bond, day and price, with a count `<price>_trades` for each column."""
     saved = materialize(levels)
     window_days = materialize(
@@ -217,22 +232,3 @@ def _counted_medians(levels: DataFrame, calendar: DataFrame, prices: Sequence[st
         | {f"{price}_window": f"{price}_trades" for price in prices},
         **{f"{price}_trades": f"sum({price}_trades)" for price in prices},
     ).withColumnRenamed("centre", "trd_exctn_dt")
-
-
-def _sketched_levels(trades: DataFrame) -> DataFrame:
-    ranks = ", ".join(f"{(point + 0.5) / SUMMARY_POINTS}D" for point in range(SUMMARY_POINTS))
-    sketches = summarise(
-        trades,
-        BOND_DAY,
-        size="count(rptd_pr)",
-        quantiles=f"percentile_approx(rptd_pr, array({ranks}), {_SKETCH_ACCURACY})",
-    )
-
-    def trades_below(point: str) -> str:
-        return f"(size * {point} + {SUMMARY_POINTS // 2}) DIV {SUMMARY_POINTS}"
-
-    return summarise(
-        sketches.selectExpr("*", "posexplode_outer(quantiles) AS (point, rptd_pr)"),
-        PRICE_LEVEL,
-        rptd_pr_trades=f"coalesce(sum({trades_below('(point + 1)')} - {trades_below('point')}), 0)",
-    )

@@ -11,17 +11,19 @@ identifies a spike exactly, because a trade next to an equal price is never one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 
-from bondsieve.functions.frames import derive, summarise, union_all
-from bondsieve.operators.calendar import MONTH_START, calendar_around
+from bondsieve.functions.concurrency import side_by_side
+from bondsieve.functions.frames import derive, summarise
+from bondsieve.operators.calendar import MONTH_START, Calendar
 from bondsieve.operators.joins import join_on, with_match
 from bondsieve.operators.medians import PRICE_LEVEL, crowded_months, take_medians, with_medians
-from bondsieve.operators.ordering import Ordering, with_neighbours, with_row_numbers
+from bondsieve.operators.ordering import Ordering, group_limit, with_neighbours, with_row_numbers
 from bondsieve.schemas import BOND_DAY
 from bondsieve.storage.scratch import broadcast_if_small, materialize
 
@@ -36,12 +38,14 @@ TRADES_PER_STRETCH = 50_000
 
 @dataclass(frozen=True)
 class FilteredTrades:
-    """The outcome of both price filters: the `rejected_ticks` among the `tested` trades."""
+    """The outcome of both price filters: the `rejected_ticks` among the `tested` trades.
+
+    `figures` has the trades at the start, and what each screen and filter drops and leaves.
+    """
 
     tested: DataFrame
     rejected_ticks: DataFrame
-    reversal_dropped: int
-    median_dropped: int
+    figures: dict[str, int]
 
     @property
     def trades(self) -> DataFrame:
@@ -53,16 +57,6 @@ class FilteredTrades:
         """The trades that fail, with `dropped_by` as 'reversal' or 'median'."""
         return join_on(self.tested, self.rejected_ticks, TICK)
 
-    def figures(self) -> dict[str, int]:
-        """What each filter drops and leaves. This counts the tested trades."""
-        after_reversal = self.tested.count() - self.reversal_dropped
-        return {
-            "price_reversal_dropped": self.reversal_dropped,
-            "after_price_reversal": after_reversal,
-            "median_dropped": self.median_dropped,
-            "after_median": after_reversal - self.median_dropped,
-        }
-
 
 def is_spike(cutoff: float) -> str:
     """SQL: the price jumps away from `price_before`, and `price_after` is back near that."""
@@ -126,48 +120,77 @@ def filter_prices(
     trades: DataFrame,
     holidays: DataFrame,
     cutoff: float = DEFAULT_CUTOFF,
-    at_most: int | None = None,
+    screens: Mapping[str, str] | None = None,
 ) -> FilteredTrades:
     """Apply the reversal filter, then the median filter with medians over what the first kept.
 
-    A few columns of `trades` are read several times, so it should be a stored table. `at_most` is
-    a bound on its rows, if one is known.
+    Only the trades that pass all `screens`, which are named SQL conditions, are tested. A few
+    columns of `trades` are read several times, so it should be a stored table.
     """
-    ticks = trades.selectExpr(*TICK)
-    crowded = crowded_months(ticks, at_most)
+    passes, counts = "true", {"before_price_filters": "count(*)"}
+    for name, condition in (screens or {}).items():
+        passes += f" AND ({condition})"
+        counts[f"after_{name}"] = f"count_if({passes})"
+    # One count per bond-month gives all these figures and shows which months are crowded.
+    count_months = partial(
+        materialize,
+        summarise(trades, ["cusip_id", MONTH_START], tested=f"count_if({passes})", **counts),
+        largest="coalesce(max(tested), 0)",
+        **{name: f"coalesce(sum({name}), 0)" for name in counts},
+    )
+    months, calendar = side_by_side(trades.sparkSession, [count_months, partial(Calendar, holidays)])
+    crowded, limit = None, group_limit(trades.sparkSession)
+    if months.figures["largest"] > limit:
+        large = months.frame.filter(f"tested > {limit}").select("cusip_id", "month_start")
+        crowded = materialize(large).lookup
+
+    tested = trades.filter(passes)
+    ticks = tested.selectExpr(*TICK)
     spikes = materialize(find_spikes(ticks, crowded, cutoff))
-    calm = join_on(ticks, spikes.lookup, TICK, "anti")
-    tested = take_medians(calm, calendar_around(ticks, holidays), crowded).per_row()
-    far = tested.filter(f"NOT {is_near(['rptd_pr_window', 'rptd_pr_day'], cutoff)}")
+    calm = take_medians(join_on(ticks, spikes.lookup, TICK, "anti"), calendar, crowded).per_row()
+    far = calm.filter(f"NOT {is_near(['rptd_pr_window', 'rptd_pr_day'], cutoff)}")
     strays = materialize(summarise(far, TICK, copies="count(*)"), trades="coalesce(sum(copies), 0)")
     rejected = spikes.frame.selectExpr(*TICK, "'reversal' AS dropped_by").union(
         strays.frame.selectExpr(*TICK, "'median'")
     )
-    return FilteredTrades(
-        tested=trades,
-        rejected_ticks=broadcast_if_small(rejected, spikes.rows + strays.rows),
-        reversal_dropped=spikes.rows,
-        median_dropped=strays.figures["trades"],
-    )
+
+    left = [months.figures[name] for name in counts]
+    left += [left[-1] - spikes.rows, left[-1] - spikes.rows - strays.figures["trades"]]
+    figures = {"before_price_filters": left[0]}
+    for step, name in enumerate([*(screens or {}), "price_reversal", "median"]):
+        figures |= {f"{name}_dropped": left[step] - left[step + 1], f"after_{name}": left[step + 1]}
+    return FilteredTrades(tested, broadcast_if_small(rejected, spikes.rows + strays.rows), figures)
 
 
 def spikes_until_none(trades: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Repeat the reversal filter until it finds nothing; return what it drops, with `dropped_in`.
 
-    Bad prices can hide each other, so dropping one may expose the next. Each further pass looks
-    only at the bonds that lost a trade in the one before.
+    Bad prices can hide each other, so dropping one may expose the next. Only a trade right beside
+    a dropped one has a new neighbour, and both its neighbours lie at most two places from a
+    dropped one. So the trades are numbered once, and each further pass sorts just those few.
     """
     ticks = trades.selectExpr(*SIZED_TICK)
     crowded = crowded_months(ticks)
-    dropped = []
-    for number in count(1):
-        spikes = materialize(find_spikes(ticks, crowded, cutoff))
-        dropped.append(spikes.frame.selectExpr(*SIZED_TICK, f"{number} AS dropped_in"))
+    spikes = materialize(find_spikes(ticks, crowded, cutoff))
+    affected = with_match(ticks, spikes.lookup, ["cusip_id"])
+    numbered = materialize(with_row_numbers(*_in_trade_order(affected, crowded), "trade_no")).frame
+    columns, place = [*SIZED_TICK, "trade_no"], ["cusip_id", "trade_no"]
+    dropped = join_on(numbered, spikes.lookup, TICK, "semi").selectExpr(*columns, "1 AS dropped_in")
+    for number in count(2):
         if not spikes.rows:
             break
-        left = join_on(ticks, spikes.lookup, TICK, "anti")
-        ticks = materialize(with_match(left, spikes.lookup, ["cusip_id"])).frame
-    return union_all(dropped)
+        dropped = materialize(dropped).frame
+        around = with_match(dropped, spikes.lookup, ["cusip_id"]).selectExpr(
+            *place, "explode(sequence(-2, 2)) AS step"
+        )
+        places = summarise(around, ["cusip_id", "trade_no + step AS trade_no"], gap="min(abs(step))")
+        nearby = materialize(
+            join_on(numbered.select(*columns), materialize(places.filter("gap > 0")).lookup, place)
+        )
+        exposed = find_spikes(nearby.frame, crowded_months(nearby.frame, nearby.rows), cutoff)
+        spikes = materialize(exposed.filter("gap = 1"))
+        dropped = dropped.union(spikes.frame.selectExpr(*columns, f"{number}"))
+    return dropped.drop("trade_no")
 
 
 def cutoff_sweep(
@@ -184,7 +207,7 @@ def cutoff_sweep(
         *PRICE_LEVEL,
         *(f"IF({is_spike(cutoff)}, NULL, rptd_pr) AS {name}" for name, cutoff in cutoffs.items()),
     )
-    tested = take_medians(calm, calendar_around(ticks, holidays), crowded, list(cutoffs)).per_row()
+    tested = take_medians(calm, Calendar(holidays), crowded, list(cutoffs)).per_row()
 
     per_day, overall, rows = {"trades": "count(*)"}, {}, []
     for percent, (name, cutoff) in zip(percentages, cutoffs.items(), strict=True):

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.frames import derive
+from bondsieve.operators import academic_pre, enhanced_pre
 from bondsieve.operators.academic import DEAL_COLUMNS
 from bondsieve.operators.prices import DEFAULT_CUTOFF, SIZED_TICK
-from bondsieve.plans.academic import AcademicJob
-from bondsieve.plans.enhanced import EnhancedJob, filtered_trades
+from bondsieve.plans import academic, enhanced
 from bondsieve.plans.pricing import PriceOptions
 from bondsieve.storage.stages import ScratchStages
 
@@ -56,8 +57,8 @@ def academic_funnel(
 ) -> DataFrame:
     """`stage` and `row_count` for each stage of the academic job."""
     stages = ScratchStages(holidays.sparkSession)
-    job = AcademicJob(stages, pre_reports, post_reports, [*DEAL_COLUMNS, "lckd_in_fl"])
-    job.filtered_trades(holidays, PriceOptions(cutoff))
+    job = academic.AcademicJob(stages, pre_reports, post_reports, [*DEAL_COLUMNS, "lckd_in_fl"])
+    academic.filtered_trades(stages, job.deduped(), holidays, PriceOptions(cutoff))
     return _funnel(stages, ACADEMIC_STAGES)
 
 
@@ -67,8 +68,8 @@ def enhanced_funnel(
     """`stage` and `row_count` for each stage of the enhanced job."""
     stages = ScratchStages(holidays.sparkSession)
     codes = ["rpt_side_cd", "cntra_mp_id", "wis_fl", "spcl_trd_fl", "trdg_mkt_cd"]
-    job = EnhancedJob(stages, reports, [*SIZED_TICK, *codes])
-    filtered_trades(stages, job.transactions, holidays, PriceOptions(cutoff))
+    cleaned = partial(enhanced.transactions, stages, reports, *SIZED_TICK, *codes)
+    enhanced.filtered_trades(stages, cleaned, holidays, PriceOptions(cutoff))
     return _funnel(stages, ENHANCED_STAGES)
 
 
@@ -77,10 +78,13 @@ def reversal_match_rates(
 ) -> DataFrame:
     """Per feed: pre-era reversals and their matches. One reversal can match several trades."""
     spark = enhanced_reports.sparkSession
-    academic = AcademicJob(ScratchStages(spark), pre_reports, post_reports)
-    enhanced = EnhancedJob(ScratchStages(spark), enhanced_reports)
-    side_by_side(spark, [academic.pre_era_trades, enhanced.pre_era_trades])
-    named, anonymous = academic.stages.report.figures, enhanced.stages.report.figures
+    named, anonymous = side_by_side(
+        spark,
+        [
+            lambda: academic_pre.clean_with_figures(pre_reports, post_reports)[1],
+            lambda: enhanced_pre.match_reversals(enhanced_reports).figures,
+        ],
+    )
     feeds = {
         "feed": ["academic", "enhanced"],
         "reversals": [named["reversals"], anonymous["reversals"]],

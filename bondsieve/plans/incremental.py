@@ -8,6 +8,8 @@ delivery can influence is computed again:
    filter may now decide otherwise.
 3. Any of these days can move the nine-day medians around it, so all days within that reach are
    priced again. That in turn needs the same two steps of surrounding days, unchanged, as context.
+
+New trades are appended to the store, and only a slot that loses a trade is rewritten.
 """
 
 from __future__ import annotations
@@ -20,16 +22,22 @@ from bondsieve import schemas
 from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.frames import derive
 from bondsieve.functions.trades import is_regular
-from bondsieve.operators import enhanced_post, enhanced_pre
-from bondsieve.operators.calendar import NINE_DAY_FRAME, calendar_around, with_calendar
+from bondsieve.operators import enhanced
+from bondsieve.operators.calendar import NINE_DAY_FRAME, Calendar
 from bondsieve.operators.daily import daily_prices
-from bondsieve.operators.interdealer import drop_mirrored_buys
 from bondsieve.operators.joins import join_on, with_match
 from bondsieve.operators.prices import DEFAULT_CUTOFF, SIZED_TICK, filter_prices
 from bondsieve.schemas import BOND_DAY
 from bondsieve.sources.tables import require_columns
-from bondsieve.storage.live import ENHANCED_DAY, Change, DatedRows, LiveTables, with_days
-from bondsieve.storage.scratch import Materialized, materialize
+from bondsieve.storage.live import (
+    ENHANCED_SLOT,
+    SLOTS_PER_BUCKET,
+    Change,
+    LiveTables,
+    SlottedRows,
+    with_slots,
+)
+from bondsieve.storage.scratch import materialize
 
 DAILY_PRICES = "daily_prices"
 
@@ -56,61 +64,60 @@ def apply_delivery(
         return tables
     layout = schemas.ENHANCED_REPORTS
     reports = require_columns(reports, layout, label).selectExpr(*layout)
-    touched = with_days(reports.selectExpr(*BOND_DAY).distinct(), ENHANCED_DAY)
+    touched = with_slots(reports.selectExpr(*BOND_DAY).distinct(), ENHANCED_SLOT)
     clean_again = partial(_clean_again, tables, reports, touched)
     if tables.applied:
         find_reach = partial(_reach, tables, touched, holidays)
         cleaned, reach = side_by_side(reports.sparkSession, [clean_again, find_reach])
-        context = join_on(
-            tables.read(_TRADES, reach.days), reach.lookup.filter("NOT touched"), BOND_DAY, "semi"
-        )
-        prices = _price(materialize(context.union(cleaned.frame)), holidays, cutoff, number)
-        daily = Change(_restate(tables, prices, reach), ENHANCED_DAY, reach.days)
     else:
-        cleaned = clean_again()
-        daily = Change(_price(cleaned, holidays, cutoff, number), ENHANCED_DAY)
-
-    traded_days = cleaned.frame.selectExpr(*BOND_DAY).distinct()
-    changes = {
-        _REPORTS: Change(reports, ENHANCED_DAY),
-        _TRADES: _replace_touched(tables, _TRADES, cleaned.frame, touched),
-        _TRADED_DAYS: _replace_touched(tables, _TRADED_DAYS, traded_days, touched),
-        DAILY_PRICES: daily,
+        cleaned, reach = clean_again(), None
+
+    def price_again() -> Change:
+        if reach is None:
+            return Change(_price(cleaned, holidays, cutoff, number), ENHANCED_SLOT)
+        unchanged = reach.lookup.filter("NOT touched")
+        context = join_on(tables.read(_TRADES, reach.slots), unchanged, BOND_DAY, "semi")
+        prices = _price(materialize(context.union(cleaned)).frame, holidays, cutoff, number)
+        return Change(_restate(tables, prices, reach), ENHANCED_SLOT, reach.slots)
+
+    traded_days = cleaned.selectExpr(*BOND_DAY).distinct()
+    updates = {
+        DAILY_PRICES: price_again,
+        _TRADES: partial(_update_touched, tables, _TRADES, cleaned, touched),
+        _TRADED_DAYS: partial(_update_touched, tables, _TRADED_DAYS, traded_days, touched),
     }
-    tables.commit(label, changes)
+    changes = dict(zip(updates, side_by_side(reports.sparkSession, updates.values()), strict=True))
+    tables.commit(label, {_REPORTS: Change(reports, ENHANCED_SLOT), **changes})
     return tables
 
 
-def _clean_again(tables: LiveTables, reports: DataFrame, touched: DatedRows) -> Materialized:
+def _clean_again(tables: LiveTables, reports: DataFrame, touched: SlottedRows) -> DataFrame:
     """The transactions of the touched bond-days, from their earlier and their new reports."""
-    earlier = tables.read_like(_REPORTS, reports, touched.days)
+    earlier = tables.read_like(_REPORTS, reports, touched.slots)
     known = join_on(earlier, touched.lookup, BOND_DAY, "semi").unionByName(reports)
-    merged = enhanced_post.clean(known)
-    pre_era = materialize(known.filter(enhanced_pre.IN_ERA))
-    if pre_era.rows:
-        merged = merged.unionByName(enhanced_pre.clean(pre_era.frame))
+    if tables.applied:
+        known = materialize(known).frame
     regularity = f"{is_regular(schemas.ENHANCED)} AS is_regular"
-    sides = "rpt_side_cd", "cntra_mp_id"
-    narrow = materialize(merged.selectExpr(*SIZED_TICK, regularity, *sides)).frame
-    return materialize(drop_mirrored_buys(narrow).drop(*sides))
+    return materialize(enhanced.transactions(known).selectExpr(*SIZED_TICK, regularity)).frame
 
 
-def _price(trades: Materialized, holidays: DataFrame, cutoff: float, number: int) -> DataFrame:
-    kept = filter_prices(trades.frame, holidays, cutoff, trades.rows).trades
+def _price(trades: DataFrame, holidays: DataFrame, cutoff: float, number: int) -> DataFrame:
+    kept = filter_prices(trades, holidays, cutoff).trades
     return derive(daily_prices(kept.filter("is_regular")), count_changed_in=f"{number:d}")
 
 
-def _reach(tables: LiveTables, touched: DatedRows, holidays: DataFrame) -> DatedRows:
+def _reach(tables: LiveTables, touched: SlottedRows, holidays: DataFrame) -> SlottedRows:
     """The bond-days whose trades are needed; `repriced` marks those whose result may change."""
-    traded = tables.read(_TRADED_DAYS)
-    same_bonds = with_match(traded, touched.lookup, ["cusip_id"])
+    buckets = {slot // SLOTS_PER_BUCKET for slot in touched.slots}
+    slots = [slot for slot in tables.slots(_TRADED_DAYS) if slot // SLOTS_PER_BUCKET in buckets]
+    same_bonds = with_match(tables.read(_TRADED_DAYS, slots), touched.lookup, ["cusip_id"])
     others = join_on(same_bonds, touched.lookup, BOND_DAY, "anti")
     days = derive(others, touched="false").union(derive(touched.frame, touched="true"))
     # A touched day may have lost all its trades, so it never shields the day behind it: `turn`
     # rises by two per untouched day, and the touched ones lie halfway between.
     so_far = "OVER (PARTITION BY cusip_id ORDER BY trd_exctn_dt)"
     placed = derive(
-        with_calendar(days, calendar_around(traded.union(touched.frame), holidays), "position"),
+        Calendar(holidays).with_positions(days),
         turn=f"2 * count_if(NOT touched) {so_far} + INT(touched)",
     )
     next_door = "ORDER BY turn RANGE BETWEEN 2 PRECEDING AND 2 FOLLOWING"
@@ -122,14 +129,14 @@ def _reach(tables: LiveTables, touched: DatedRows, holidays: DataFrame) -> Dated
     ]:
         placed = derive(placed, **{name: f"any({cause}) OVER (PARTITION BY cusip_id {frame})"})
     needed = placed.filter("needed").selectExpr(*BOND_DAY, "touched", "repriced")
-    return with_days(needed, ENHANCED_DAY)
+    return with_slots(needed, ENHANCED_SLOT)
 
 
-def _restate(tables: LiveTables, prices: DataFrame, reach: DatedRows) -> DataFrame:
-    """All rows of the days in `reach`: new `prices` where repriced, the stored rows elsewhere."""
+def _restate(tables: LiveTables, prices: DataFrame, reach: SlottedRows) -> DataFrame:
+    """All rows of the slots in `reach`: new `prices` where repriced, the stored rows elsewhere."""
     repriced = reach.lookup.filter("repriced")
     fresh = join_on(prices, repriced, BOND_DAY, "semi")
-    stored = tables.read(DAILY_PRICES, reach.days)
+    stored = tables.read(DAILY_PRICES, reach.slots)
     same_count = [*BOND_DAY, "transaction_number"]
     since = stored.selectExpr(*same_count, "count_changed_in AS since")
     dated = derive(
@@ -139,6 +146,11 @@ def _restate(tables: LiveTables, prices: DataFrame, reach: DatedRows) -> DataFra
     return join_on(stored, repriced, BOND_DAY, "anti").union(dated.drop("since"))
 
 
-def _replace_touched(tables: LiveTables, table: str, rows: DataFrame, touched: DatedRows) -> Change:
-    others = join_on(tables.read_like(table, rows, touched.days), touched.lookup, BOND_DAY, "anti")
-    return Change(others.union(rows), ENHANCED_DAY, touched.days)
+def _update_touched(tables: LiveTables, table: str, rows: DataFrame, touched: SlottedRows) -> Change:
+    """The least change after which a table has `rows` on the touched bond-days."""
+    if tables.slots(table).isdisjoint(touched.slots):
+        return Change(rows, ENHANCED_SLOT)
+    before = join_on(tables.read(table, touched.slots), touched.lookup, BOND_DAY, "semi")
+    gone = with_slots(before.exceptAll(rows), ENHANCED_SLOT)
+    rewritten = tables.read_like(table, rows, gone.slots).exceptAll(gone.frame)
+    return Change(rewritten.union(rows.exceptAll(before)), ENHANCED_SLOT, gone.slots)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bondsieve.analytics import dealers, intermediation, network
+from bondsieve.analytics import dealers, holdings, intermediation, network
 from bondsieve.operators import academic, academic_post, interdealer
 from bondsieve.sources.tables import Tables
 
@@ -24,6 +24,11 @@ def dealer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealers.inventory(academic.transactions(*_reports(spark, data_dir)))
 
 
+def dealer_holding_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dealer's purchases and sales of a bond, matched first in, first out."""
+    return holdings.holding_lots(academic.transactions(*_reports(spark, data_dir)))
+
+
 def dealer_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly network of who sells to whom, with each trade counted once."""
     return dealers.yearly_network(academic.distinct_deals(*_reports(spark, data_dir)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bondsieve.queries.academic_sql import STEPS
-from bondsieve.queries.common_sql import as_seconds, same
+from bondsieve.queries.common_sql import as_date, as_seconds, same
 
 _YEAR = "(trd_exctn_dt // 10000)::INT AS trade_year"
 _PARTIES = """if(rpt_side_cd = 'B', cntra_party_id, rptg_party_id) AS seller_id,
@@ -52,6 +52,34 @@ INVENTORY = f"""
     FROM days
 """
 
+HOLDING_LOTS = f"""
+    WITH {STEPS},
+    usable AS (
+        SELECT rptg_party_id AS dealer_id, cusip_id, rpt_side_cd, trd_exctn_tm, rptd_pr AS price,
+               {as_date("trd_exctn_dt")} AS day,
+               try_cast(entrd_vol_qt::VARCHAR AS DECIMAL(30, 2)) AS amount
+        FROM transactions
+        WHERE rptg_party_id NOT IN {_NO_DEALER} AND rpt_side_cd IN ('B', 'S')
+          AND entrd_vol_qt < 1e15 AND amount > 0 AND rptd_pr > 0 AND day IS NOT NULL),
+    stacked AS (
+        SELECT dealer_id, cusip_id, rpt_side_cd, day, price, row_number() OVER w AS number,
+               sum(amount) OVER w - amount AS low, sum(amount) OVER w AS high
+        FROM usable
+        WINDOW w AS (PARTITION BY dealer_id, cusip_id, rpt_side_cd
+                     ORDER BY day, trd_exctn_tm, price, amount ROWS UNBOUNDED PRECEDING)),
+    endless AS MATERIALIZED (
+        FROM stacked UNION ALL
+        SELECT dealer_id, cusip_id, side, NULL, NULL, 0, max(if(rpt_side_cd = side, high, 0)),
+               max(high)
+        FROM stacked, (VALUES ('B'), ('S')) AS sides(side) GROUP BY dealer_id, cusip_id, side)
+    SELECT dealer_id, cusip_id, b.number AS buy_no, s.number AS sell_no,
+           (least(b.high, s.high) - greatest(b.low, s.low))::DECIMAL(30, 2) AS face_amount,
+           b.day AS buy_dt, b.price AS buy_price, s.day AS sell_dt, s.price AS sell_price,
+           (s.day - b.day)::INT AS held_days, s.price / b.price AS price_ratio
+    FROM endless b JOIN endless s USING (dealer_id, cusip_id)
+    WHERE b.rpt_side_cd = 'B' AND s.rpt_side_cd = 'S' AND face_amount > 0
+"""
+
 YEARLY_NETWORK = f"""
     WITH {STEPS}
     SELECT *, trades / sum(trades) OVER (PARTITION BY trade_year, seller_id) AS seller_share

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bondsieve import schemas
-from bondsieve.analytics import names, quality
+from bondsieve.analytics import names, quality, yields
+from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.frames import union_all
-from bondsieve.operators.daily import daily_prices
-from bondsieve.plans import academic, enhanced
+from bondsieve.operators.daily import daily_prices, regular_trades
+from bondsieve.operators.prices import filter_prices
+from bondsieve.plans import academic, enhanced, export
 from bondsieve.plans.loading import Extracts
 from bondsieve.sources import archive, delivery
 from bondsieve.sources.tables import Tables
@@ -54,6 +58,22 @@ def enhanced_files_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return enhanced.build_from_delivery(spark, *inputs, scratch_folder(spark, "enhanced")).table
 
 
+def delivery_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: write both era extracts and the yearly bond names as CSV, and account for them."""
+    delivery_dir = _unpack(Tables(spark, data_dir), delivery.academic_loaders())
+    return export.export_delivery(spark, delivery_dir, scratch_folder(spark, "export")).table
+
+
+def unparsed_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loader and column: how many delivered values turn null because they don't parse."""
+    loaders = delivery.all_loaders()
+    listing = delivery.list_files(spark, _unpack(Tables(spark, data_dir), loaders))
+    loads = side_by_side(spark, [partial(loader.read, listing) for loader in loaders])
+    return quality.unparsed_values(
+        {loader.name: loaded for loader, loaded in zip(loaders, loads, strict=True)}
+    )
+
+
 def rejected_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that their loader would set aside, with their file and fault."""
     tables = Tables(spark, data_dir)
@@ -83,6 +103,13 @@ def daily_prices_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.with_names(daily_prices(tables.trades), _name_history(tables))
 
 
+def daily_yield_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dirty price, yield and duration per bond-day, with the coupon and maturity known by then."""
+    tables = Tables(spark, data_dir)
+    trades = regular_trades(filter_prices(tables.trades, tables.holidays).trades, schemas.ENHANCED)
+    return yields.yields_and_durations(yields.with_terms(daily_prices(trades), _names(tables)))
+
+
 def _unpack(tables: Tables, loaders: list[delivery.Loader]) -> str:
     delivery_dir = scratch_folder(tables.spark, "delivery")
     return archive.unpack(tables.delivery_files, tables.delivery_lines, delivery_dir, loaders)
@@ -94,7 +121,11 @@ def _extracts(tables: Tables, loader: delivery.Loader) -> Extracts:
 
 
 def _name_history(tables: Tables) -> DataFrame:
+    return names.name_history(_names(tables))
+
+
+def _names(tables: Tables) -> DataFrame:
     listed = archive.read_archived(
         tables.delivery_files, tables.delivery_lines, delivery.bond_names_loader()
     )
-    return names.name_history(delivery.dated_names(listed.rows))
+    return delivery.dated_names(listed.rows)

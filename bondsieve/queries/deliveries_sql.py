@@ -5,6 +5,7 @@ from __future__ import annotations
 from bondsieve import schemas
 from bondsieve.queries import academic_sql, enhanced_sql, prices_sql
 from bondsieve.schemas import Layout
+from bondsieve.sources.delivery import all_loaders
 
 _CSV_FIELD = '"(?:[^"]|"")*"|[^",]*'
 
@@ -17,19 +18,20 @@ def _fields(line: str) -> str:
               FOR f IN regexp_extract_all({line} || ',', '({_CSV_FIELD}),', 1)] END"""
 
 
-def _typed(layout: Layout) -> str:
-    def value(name: str, kind: str) -> str:
-        text = f"fields[list_position(names, '{name}')]"
-        if kind == "string":
-            return f"coalesce({text}, '')"
-        if kind == "date":
-            return rf"""if(regexp_full_match({text}, '\d{{4}}-\d\d-\d\d|\d{{8}}'),
-                           try_strptime(replace({text}, '-', ''), '%Y%m%d')::DATE, NULL)"""
-        pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?" if kind == "double" else r"[+-]?\d+"
-        number = f"try_cast({text} AS {kind})"
-        return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({number}), {number}, NULL)"
+def _value(text: str, kind: str) -> str:
+    if kind == "string":
+        return f"coalesce({text}, '')"
+    if kind == "date":
+        return rf"""if(regexp_full_match({text}, '\d{{4}}-\d\d-\d\d|\d{{8}}'),
+                       try_strptime(replace({text}, '-', ''), '%Y%m%d')::DATE, NULL)"""
+    pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?" if kind == "double" else r"[+-]?\d+"
+    number = f"try_cast({text} AS {kind})"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({number}), {number}, NULL)"
+
 
-    return ", ".join(f"{value(name, kind)} AS {name}" for name, kind in layout.items())
+def _typed(layout: Layout) -> str:
+    texts = {name: f"fields[list_position(names, '{name}')]" for name in layout}
+    return ", ".join(f"{_value(texts[name], kind)} AS {name}" for name, kind in layout.items())
 
 
 def _steps(max_year: int = 2021) -> str:
@@ -114,6 +116,58 @@ FILE_AUDIT = f"""
     FROM files f
 """
 
+_LISTED_COLUMNS = ", ".join(
+    str((loader.name, name, kind)) for loader in all_loaders() for name, kind in loader.layout.items()
+)
+_SPELLINGS = " ".join(
+    f"WHEN '{kind}' THEN ({_value('text', kind)})::VARCHAR"
+    for kind in ("string", "int", "bigint", "double", "date")
+)
+_CELL = f"fields[list_position(names, column_name)] AS text, CASE kind {_SPELLINGS} END AS value"
+
+UNPARSED_VALUES = f"""
+    WITH {_steps()}, listed(loader, column_name, kind) AS (VALUES {_LISTED_COLUMNS}),
+    cells AS (
+        SELECT loader, column_name, file_id, {_CELL},
+               if(text <> '' AND value IS NULL, text, NULL) AS bad_text
+        FROM listed LEFT JOIN accepted USING (loader) WHERE kind <> 'string')
+    SELECT loader, column_name, count(file_id) AS loaded,
+           count(file_id) FILTER (text IS NULL) AS absent, count(*) FILTER (text = '') AS blank,
+           count(bad_text) AS unparsed,
+           count(DISTINCT file_id) FILTER (bad_text IS NOT NULL) AS unparsed_files,
+           first(bad_text ORDER BY copies DESC, bad_text) AS commonest_text
+    FROM (SELECT *, count(bad_text) OVER (PARTITION BY loader, column_name, bad_text) AS copies
+          FROM cells)
+    GROUP BY ALL
+"""
+
+EXPORT_ACCOUNT = f"""
+    WITH {_steps()}, listed(loader, column_name, kind) AS (VALUES {_LISTED_COLUMNS}),
+    outputs AS (
+        SELECT file_id, loader, names AS header,
+               CASE loader WHEN 'academic_pre_load' THEN 'pre' WHEN 'academic_post_load' THEN 'post'
+                           WHEN 'bond_names_load' THEN 'names_' || file_year END AS output_name
+        FROM files WHERE output_name IS NOT NULL),
+    written AS (
+        SELECT output_name, column_name, coalesce(max(kind), 'string') AS kind
+        FROM (SELECT output_name, column_name, kind FROM outputs JOIN listed USING (loader)
+              UNION ALL SELECT output_name, unnest(header), NULL FROM outputs)
+        WHERE column_name <> '' GROUP BY ALL),
+    exported AS (FROM accepted JOIN outputs USING (file_id, loader)),
+    cells AS (
+        SELECT * EXCLUDE (text)
+        FROM (SELECT output_name, column_name, kind, {_CELL}
+              FROM exported JOIN written USING (output_name))
+        UNION ALL
+        SELECT output_name, unnest(['file_year', 'file_date']), 'not text',
+               unnest([file_year::VARCHAR, file_date::VARCHAR])
+        FROM exported WHERE loader = 'bond_names_load')
+    SELECT output_name, column_name, count(*) AS row_count, count(nullif(value, '')) AS filled,
+           count(DISTINCT nullif(value, '')) AS distinct_values,
+           sum(if(kind = 'string', length(value), NULL))::BIGINT AS text_length
+    FROM cells GROUP BY ALL
+"""
+
 NAME_HISTORY = f"""
     WITH listed AS (
         SELECT DISTINCT ON (cusip_id, file_date) cusip_id, file_date, bond_sym_id, issuer_nm

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bondsieve.analytics import liquidity, market, panels
-from bondsieve.operators.calendar import calendar_around
+from bondsieve.analytics import indices, liquidity, market, panels
+from bondsieve.operators.calendar import Calendar
 from bondsieve.operators.daily import daily_prices, regular_trades
 from bondsieve.operators.prices import filter_prices
 from bondsieve.schemas import ENHANCED
@@ -20,19 +20,32 @@ def customer_bid_ask(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bond-day prices on every trading day, carried forward and marked with their age."""
     tables = Tables(spark, data_dir)
-    return panels.daily_panel(daily_prices(_priced_trades(tables)), _calendar(tables))
+    return panels.daily_panel(daily_prices(_priced_trades(tables)), Calendar(tables.holidays))
 
 
 def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end prices and monthly price returns."""
     tables = Tables(spark, data_dir)
-    return panels.monthly_returns(daily_prices(_priced_trades(tables)), _calendar(tables))
+    return panels.monthly_returns(daily_prices(_priced_trades(tables)), Calendar(tables.holidays))
 
 
 def bond_liquidity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bond's idle days and price impact per month."""
     tables = Tables(spark, data_dir)
-    return liquidity.monthly_liquidity(_priced_trades(tables), _calendar(tables))
+    return liquidity.monthly_liquidity(_priced_trades(tables), Calendar(tables.holidays))
+
+
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly price index of the whole market, from each bond's successive monthly prices."""
+    return indices.repeat_sales_index(daily_prices(_priced_trades(Tables(spark, data_dir))))
+
+
+def liquidity_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five portfolios, sorted each month by liquidity, earn in the following month."""
+    tables = Tables(spark, data_dir)
+    trades, calendar = _priced_trades(tables), Calendar(tables.holidays)
+    returns = panels.monthly_returns(daily_prices(trades), calendar)
+    return indices.liquidity_portfolios(returns, liquidity.monthly_liquidity(trades, calendar))
 
 
 def trade_cost_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +70,3 @@ def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _priced_trades(tables: Tables) -> DataFrame:
     return regular_trades(filter_prices(tables.trades, tables.holidays).trades, ENHANCED)
-
-
-def _calendar(tables: Tables) -> DataFrame:
-    return calendar_around(tables.trades, tables.holidays)

@@ -68,6 +68,23 @@ MONTHLY_LIQUIDITY = f"""
     GROUP BY ALL
 """
 
+PORTFOLIO_RETURNS = f"""
+    WITH returns AS MATERIALIZED ({MONTHLY_RETURNS}),
+    held AS (
+        SELECT cusip_id, (month_start + INTERVAL 1 MONTH)::DATE AS held_in, volume,
+               5 * (row_number() OVER (PARTITION BY month_start
+                                       ORDER BY round(price_impact, 9), cusip_id) - 1)
+                 // count(*) OVER (PARTITION BY month_start) + 1 AS place
+        FROM returns JOIN ({MONTHLY_LIQUIDITY}) USING (cusip_id, month_start)
+        WHERE price_impact IS NOT NULL)
+    SELECT held_in AS month_start, place::INT AS portfolio, count(*) AS bonds,
+           count(gross_return) AS priced_bonds, avg(gross_return) AS equal_return,
+           sum(gross_return * volume) / sum(volume) FILTER (gross_return IS NOT NULL)
+               AS weighted_return
+    FROM held h LEFT JOIN returns r ON r.cusip_id = h.cusip_id AND r.month_start = held_in
+    GROUP BY ALL
+"""
+
 TRADE_COSTS = f"""
     WITH directed AS (
         SELECT *, CASE WHEN cntra_mp_id = 'C' AND rpt_side_cd = 'S' THEN 1

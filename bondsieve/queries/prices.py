@@ -20,8 +20,7 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_day_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds of each bond-day's centred window of nine trading days."""
     tables = Tables(spark, data_dir)
-    days = calendar.calendar_around(tables.trades, tables.holidays)
-    return calendar.bond_day_windows(tables.trades, days)
+    return calendar.bond_day_windows(tables.trades, calendar.Calendar(tables.holidays))
 
 
 def price_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def bond_day_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_window_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine-day median: from daily sketches for heavily traded bonds, exact for the others."""
+    """The nine-day median, approximated from a bounded summary of each bond-day."""
     tables = Tables(spark, data_dir)
     return medians.approximate_window_medians(tables.trades, tables.holidays)
 

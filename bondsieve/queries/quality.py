@@ -42,7 +42,8 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: academic.distinct_deals(tables.academic_pre, tables.academic_post),
-            lambda: enhanced.transactions(tables.enhanced, columns=()),
+            lambda: enhanced.transactions(tables.enhanced),
         ],
     )
-    return explanations.reconcile_feeds(academic.with_real_dates(named), anonymous)
+    dated = academic.with_real_dates(named).filter("trd_exctn_dt IS NOT NULL")
+    return explanations.reconcile_feeds(dated, anonymous)

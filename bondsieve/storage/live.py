@@ -1,11 +1,12 @@
 """Tables that change over time, kept as plain Parquet.
 
 A *change* writes one new folder per table and then a manifest that lists, for every table, which
-days of which folders are current. The manifest appears whole or not at all. So readers always see
+slots of which folders are current. The manifest appears whole or not at all. So readers always see
 all tables at the same change, a stop leaves the last state intact, and a change that is offered a
 second time is recognised by its label. There must be one writer at a time.
 
-Rows are clustered by day, and a change reads and rewrites only the days that it touches.
+A *slot* is one day of one bucket of bonds. New rows are appended, and a slot is rewritten only
+when a row has to leave it.
 """
 
 from __future__ import annotations
@@ -17,53 +18,66 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bondsieve.functions.concurrency import side_by_side
-from bondsieve.functions.dates import date_number
+from bondsieve.functions.dates import date_number, real_date
 from bondsieve.functions.frames import derive
 from bondsieve.storage.files import Folder
-from bondsieve.storage.scratch import Materialized, materialize, observed
+from bondsieve.storage.scratch import Materialized, broadcast_if_small, materialize, observed
+
+BOND_BUCKETS = 16
 
 _MANIFESTS = "manifests"
+_SLOTS_IN_A_FILTER = 1_000
 
-# A row's `_slot` is its change's number followed by the eight digits of its day.
-_SLOTS_PER_CHANGE = 10**8
+# A slot is a bucket's two digits and a day's eight. A row's `_slot` starts with its change's number.
+SLOTS_PER_BUCKET = 10**8
+_SLOTS_PER_CHANGE = 100 * SLOTS_PER_BUCKET
 
 
 @dataclass(frozen=True)
 class Change:
-    """Add `rows` to a table, after removing all its earlier rows of the days `replaced`.
+    """Add `rows` to a table, after removing all its earlier rows in the slots `replaced`.
 
-    `day` is SQL for a row's day, as `day_of` gives it.
+    `slot` is SQL for a row's slot, as `slot_of` gives it.
     """
 
     rows: DataFrame
-    day: str
+    slot: str
     replaced: Collection[int] = ()
 
 
-def day_of(yyyymmdd: str) -> str:
-    """SQL for the day under which a row is stored. Values beyond eight digits share day 0."""
-    return f"IF({yyyymmdd} BETWEEN 0 AND {_SLOTS_PER_CHANGE - 1}, {yyyymmdd}, 0)"
+def slot_of(date: str, bucket: str = "0") -> str:
+    """SQL for the slot of a row. Null dates, and those outside the years 1 to 9999, share day 0."""
+    day = f"IF(year({date}) BETWEEN 1 AND 9999, {date_number(date)}, 0)"
+    return f"({bucket} * {SLOTS_PER_BUCKET}L + {day})"
 
 
-ACADEMIC_DAY = day_of("trd_exctn_dt")
-ENHANCED_DAY = day_of(date_number("trd_exctn_dt"))
+_BOND_BUCKET = f"pmod(xxhash64(cusip_id), {BOND_BUCKETS})"
+ACADEMIC_SLOT = slot_of(real_date("trd_exctn_dt"), _BOND_BUCKET)
+ENHANCED_SLOT = slot_of("trd_exctn_dt", _BOND_BUCKET)
 
 
 @dataclass(frozen=True)
-class DatedRows(Materialized):
-    """Rows that are computed once, and the days that they fall on."""
+class SlottedRows(Materialized):
+    """Rows that are computed once, their `slots`, and those of the rows that were `marked`."""
 
-    days: set[int]
+    slots: set[int]
+    marked: set[int]
 
 
-def with_days(rows: DataFrame, day: str) -> DatedRows:
-    """Compute `rows` and collect their distinct days, which the calendar bounds."""
-    saved = materialize(rows, days=f"to_json(collect_set({day}))")
-    return DatedRows(saved.frame, saved.rows, {}, set(json.loads(saved.figures["days"])))
+def with_slots(rows: DataFrame, slot: str, mark: str = "false") -> SlottedRows:
+    """Compute `rows` and collect their distinct slots, which the calendar bounds."""
+    saved = materialize(
+        derive(rows, _slot=slot),
+        slots="to_json(collect_set(_slot))",
+        marked=f"to_json(collect_set(IF({mark}, _slot, NULL)))",
+    )
+    slots, marked = (set(json.loads(saved.figures[name])) for name in ("slots", "marked"))
+    return SlottedRows(saved.frame.drop("_slot"), saved.rows, {}, slots, marked)
 
 
 class LiveTables:
@@ -78,6 +92,8 @@ class LiveTables:
         self._manifest = {"change": 0, "settings": settings, "applied": [], "tables": {}}
         if manifests := self._folder.entries(_MANIFESTS):
             self._manifest = self._folder.read_json(f"{_MANIFESTS}/{manifests[-1]}")
+            if self._manifest.get("buckets") != BOND_BUCKETS:
+                raise ValueError(f"{folder} is laid out for another version; build it again")
         if settings and settings != self._manifest["settings"]:
             raise ValueError(f"{folder} was made with {self._manifest['settings']}, not {settings}")
 
@@ -86,17 +102,17 @@ class LiveTables:
         """The labels of the changes so far, oldest first."""
         return list(self._manifest["applied"])
 
-    def days(self, table: str) -> set[int]:
-        """The days on which a table has rows."""
-        return {day for segment in self._segments(table) for day in segment["days"]}
+    def slots(self, table: str) -> set[int]:
+        """The slots in which a table has rows."""
+        return {slot for segment in self._segments(table) for slot in segment["slots"]}
 
-    def read(self, table: str, days: Collection[int] | None = None) -> DataFrame:
-        """A table's current rows, or those of some days."""
-        return self._read_slots(table, days).drop("_slot")
+    def read(self, table: str, slots: Collection[int] | None = None) -> DataFrame:
+        """A table's current rows, or those in some slots."""
+        return self._read_slots(table, slots).drop("_slot")
 
-    def read_like(self, table: str, model: DataFrame, days: Collection[int]) -> DataFrame:
+    def read_like(self, table: str, model: DataFrame, slots: Collection[int]) -> DataFrame:
         """As `read`, but a table without such rows reads as empty, with the columns of `model`."""
-        return model.limit(0) if self.days(table).isdisjoint(days) else self.read(table, days)
+        return model.limit(0) if self.slots(table).isdisjoint(slots) else self.read(table, slots)
 
     def commit(self, label: str, changes: Mapping[str, Change], supersedes: str = "") -> None:
         """Apply changes to several tables as one step. The label `supersedes` is forgotten."""
@@ -105,6 +121,7 @@ class LiveTables:
         tables = dict(zip(changes, side_by_side(self._spark, writes), strict=True))
         manifest = {
             "change": number,
+            "buckets": BOND_BUCKETS,
             "settings": self._manifest["settings"],
             "applied": [*(earlier for earlier in self.applied if earlier != supersedes), label],
             "tables": self._manifest["tables"] | tables,
@@ -114,9 +131,9 @@ class LiveTables:
 
     def compact(self) -> None:
         """Rewrite each table's current rows into one folder, which leaves all others unused."""
-        day = f"_slot % {_SLOTS_PER_CHANGE}"
+        slot = f"_slot % {_SLOTS_PER_CHANGE}"
         changes = {
-            table: Change(self._read_slots(table, None), day, self.days(table))
+            table: Change(self._read_slots(table, None), slot, self.slots(table))
             for table in self._manifest["tables"]
         }
         if changes:
@@ -134,38 +151,42 @@ class LiveTables:
     def _segments(self, table: str) -> list[dict[str, Any]]:
         return self._manifest["tables"].get(table, {}).get("segments", [])
 
-    def _read_slots(self, table: str, days: Collection[int] | None) -> DataFrame:
+    def _read_slots(self, table: str, slots: Collection[int] | None) -> DataFrame:
         if table not in self._manifest["tables"]:
             raise LookupError(f"nothing has been written to {self._folder.path_of(table)} yet")
-        wanted = self.days(table) if days is None else set(days)
-        segments = [segment for segment in self._segments(table) if wanted & set(segment["days"])]
+        wanted = self.slots(table) if slots is None else set(slots)
+        segments = [each for each in self._segments(table) if not wanted.isdisjoint(each["slots"])]
         schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
         paths = [self._folder.path_of(segment["folder"]) for segment in segments]
         rows = self._spark.read.schema(schema).parquet(*paths)
-        slots = [
-            f"{segment['change'] * _SLOTS_PER_CHANGE + day}L"
+        current = [
+            segment["change"] * _SLOTS_PER_CHANGE + slot
             for segment in segments
-            for day in wanted.intersection(segment["days"])
+            for slot in wanted.intersection(segment["slots"])
         ]
-        is_everything = len(slots) == sum(segment["written"] for segment in segments)
-        return rows if is_everything else rows.filter(f"_slot IN ({', '.join(slots)})")
+        if len(current) == sum(segment["written"] for segment in segments):
+            return rows
+        if len(current) <= _SLOTS_IN_A_FILTER:
+            return rows.filter(f"_slot IN ({', '.join(map(str, current))})")
+        listed = self._spark.createDataFrame(pa.table({"_slot": current}))
+        return rows.join(broadcast_if_small(listed, len(current)), "_slot", "semi")
 
     def _write(self, table: str, change: Change, number: int) -> dict[str, Any]:
         folder = f"{table}/{number:010d}-{uuid.uuid4().hex[:8]}"
-        slotted = derive(change.rows, _slot=f"{number * _SLOTS_PER_CHANGE}L + {change.day}")
+        slotted = derive(change.rows, _slot=f"{number * _SLOTS_PER_CHANGE}L + {change.slot}")
         clustered, observation = observed(
             slotted.hint("rebalance", "_slot").sortWithinPartitions("_slot"),
-            days=f"to_json(collect_set(_slot % {_SLOTS_PER_CHANGE}))",
+            slots=f"to_json(collect_set(_slot % {_SLOTS_PER_CHANGE}))",
         )
         clustered.write.parquet(self._folder.path_of(folder))
-        days = sorted(json.loads(observation.get["days"]))
+        slots = sorted(json.loads(observation.get["slots"]))
         replaced = set(change.replaced)
         segments = [
-            {**segment, "days": [day for day in segment["days"] if day not in replaced]}
+            {**segment, "slots": [slot for slot in segment["slots"] if slot not in replaced]}
             for segment in self._segments(table)
         ]
-        segments.append({"folder": folder, "change": number, "days": days, "written": len(days)})
+        segments.append({"folder": folder, "change": number, "slots": slots, "written": len(slots)})
         return {
             "schema": slotted.schema.jsonValue(),
-            "segments": [segment for segment in segments if segment["days"]],
+            "segments": [segment for segment in segments if segment["slots"]],
         }

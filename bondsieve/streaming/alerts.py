@@ -14,7 +14,7 @@ from bondsieve.operators.joins import join_on
 from bondsieve.operators.medians import crowded_months
 from bondsieve.operators.parties import IS_WASH
 from bondsieve.operators.prices import DEFAULT_CUTOFF, SIZED_TICK, find_spikes
-from bondsieve.storage.live import ACADEMIC_DAY, ENHANCED_DAY, Change, LiveTables, with_days
+from bondsieve.storage.live import ACADEMIC_SLOT, Change, LiveTables, slot_of, with_slots
 from bondsieve.streaming.merging import start_merging
 
 SPIKES = "spikes"
@@ -38,6 +38,7 @@ CONFIRMATION_INPUT = (
 _LAST_TRADES = "last_trades"
 _CONFIRMATIONS = "confirmations"
 
+_WHOLE_DAY = slot_of("trd_exctn_dt")
 _REPORT = (*LOT, "rpt_side_cd", "rptg_party_id", "cntra_party_id")
 _FILED = "unix_seconds(trd_rpt_ts)"
 _PERIOD = f"floor({_FILED} / {CONFIRMATION_SECONDS})"
@@ -53,18 +54,18 @@ def start_price_spikes(
     """
 
     def merge(tables: LiveTables, arrivals: DataFrame) -> dict[str, Change]:
-        batch = with_days(arrivals, ENHANCED_DAY)
-        seen = tables.days(_LAST_TRADES)
-        if batch.days and seen and min(batch.days) <= max(seen):
-            raise ValueError(f"trades of {min(batch.days)} came after those of {max(seen)}")
+        batch = with_slots(arrivals, _WHOLE_DAY)
+        seen = tables.slots(_LAST_TRADES)
+        if batch.slots and seen and min(batch.slots) <= max(seen):
+            raise ValueError(f"trades of {min(batch.slots)} came after those of {max(seen)}")
         ticks = tables.read_like(_LAST_TRADES, batch.frame, seen).union(batch.frame)
         # The older of two kept trades has no price before it, so it is never flagged again.
         spikes = find_spikes(ticks, crowded_months(batch.frame, batch.rows), cutoff)
         backwards = ", ".join(f"{column} DESC NULLS FIRST" for column in SIZED_TICK[1:])
         aged = derive(ticks, age=f"row_number() OVER (PARTITION BY cusip_id ORDER BY {backwards})")
         return {
-            SPIKES: Change(spikes, ENHANCED_DAY),
-            _LAST_TRADES: Change(aged.filter("age <= 2").drop("age"), ENHANCED_DAY, seen),
+            SPIKES: Change(spikes, _WHOLE_DAY),
+            _LAST_TRADES: Change(aged.filter("age <= 2").drop("age"), _WHOLE_DAY, seen),
         }
 
     return start_merging(trades.selectExpr(*SIZED_TICK), store_dir, merge, every, cutoff=cutoff)
@@ -83,7 +84,7 @@ def start_unconfirmed_reports(
 
 
 def _merge_unconfirmed(tables: LiveTables, reports: DataFrame) -> dict[str, Change]:
-    batch = with_days(_two_sided_reports(reports), ACADEMIC_DAY)
+    batch = with_slots(_two_sided_reports(reports), ACADEMIC_SLOT)
     # Of the equal reports in a quarter of an hour, the first and the last confirm all that any of
     # them does. So each report is tested against three rows at most, however many copies there are.
     confirmations = summarise(
@@ -98,12 +99,12 @@ def _merge_unconfirmed(tables: LiveTables, reports: DataFrame) -> dict[str, Chan
         latest=f"max({_FILED})",
     )
     known = summarise(
-        tables.read_like(_CONFIRMATIONS, confirmations, batch.days).union(confirmations),
+        tables.read_like(_CONFIRMATIONS, confirmations, batch.slots).union(confirmations),
         [*_REPORT, "period"],
         earliest="min(earliest)",
         latest="max(latest)",
     )
-    open_reports = tables.read_like(UNCONFIRMED, batch.frame, batch.days).union(batch.frame)
+    open_reports = tables.read_like(UNCONFIRMED, batch.frame, batch.slots).union(batch.frame)
     unconfirmed = join_on(
         derive(open_reports, period=_PERIOD),
         derive(known, period="explode(array(period - 1, period, period + 1))"),
@@ -112,8 +113,8 @@ def _merge_unconfirmed(tables: LiveTables, reports: DataFrame) -> dict[str, Chan
         f"{_FILED} BETWEEN earliest - {CONFIRMATION_SECONDS} AND latest + {CONFIRMATION_SECONDS}",
     )
     return {
-        UNCONFIRMED: Change(unconfirmed.drop("period"), ACADEMIC_DAY, batch.days),
-        _CONFIRMATIONS: Change(known, ACADEMIC_DAY, batch.days),
+        UNCONFIRMED: Change(unconfirmed.drop("period"), ACADEMIC_SLOT, batch.slots),
+        _CONFIRMATIONS: Change(confirmations, ACADEMIC_SLOT),
     }
 
 

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import MAXYEAR
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bondsieve.functions.dates import date_number
+from bondsieve.functions.dates import real_date
 from bondsieve.sources.delimited import ORIGIN
-from bondsieve.sources.delivery import FILE_DATE, academic_post_loader, list_files
-from bondsieve.storage.live import Change, day_of
+from bondsieve.sources.delivery import FILE_DATE, academic_post_loader, list_files, require_readable
+from bondsieve.sources.tables import LayoutError
+from bondsieve.storage.live import Change, LiveTables, slot_of
 from bondsieve.streaming.merging import start_merging
 
+log = logging.getLogger(__name__)
+
 REPORTS = "reports"
 REJECTS = "rejects"
 
+_LOADER = academic_post_loader(max_year=MAXYEAR)
+
 
 def start_file_ingest(
     spark: SparkSession, delivery_dir: str, store_dir: str, every: str | None = None
@@ -24,16 +30,27 @@ def start_file_ingest(
 
     The stream carries only the names of new files. Their content goes through the batch reader,
     so each file may bring its own header and a large one is still read by many tasks.
+
+    A selected file with a name that Spark hides keeps the stream from starting. Once it runs, such
+    a file may just be on its way in, and gets a warning with each batch.
     """
-    new_files = list_files(spark, delivery_dir, streaming=True)
-    return start_merging(new_files, store_dir, lambda _, files: load_files(files), every)
+
+    def merge(_: LiveTables, new_files: DataFrame) -> dict[str, Change]:
+        try:
+            require_readable(spark, delivery_dir, _LOADER)
+        except LayoutError as error:
+            log.warning("%s", error)
+        return load_files(new_files)
+
+    require_readable(spark, delivery_dir, _LOADER)
+    return start_merging(list_files(spark, delivery_dir, streaming=True), store_dir, merge, every)
 
 
 def load_files(listing: DataFrame) -> dict[str, Change]:
     """The rows and the rejected lines that the listed files add to the tables."""
-    loader = academic_post_loader(max_year=MAXYEAR)
-    loaded = loader.read(listing)
+    loaded = _LOADER.read(listing)
+    reports = loaded.rows.selectExpr(*ORIGIN, *_LOADER.layout)
     return {
-        REPORTS: Change(loaded.rows.selectExpr(*ORIGIN, *loader.layout), day_of("trd_rpt_dt")),
-        REJECTS: Change(loaded.rejects, day_of(date_number(FILE_DATE))),
+        REPORTS: Change(reports, slot_of(real_date("trd_rpt_dt"))),
+        REJECTS: Change(loaded.rejects, slot_of(FILE_DATE)),
     }

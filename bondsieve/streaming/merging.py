@@ -21,8 +21,7 @@ def start_merging(
     store_dir: str,
     merge: Merge,
     every: str | None = None,
-    output_mode: str = "append",
-    **settings: float | bool,
+    **settings: float,
 ) -> StreamingQuery:
     """Apply `merge` to each micro-batch and commit its changes to the tables in `store_dir`.
 
@@ -36,14 +35,8 @@ def start_merging(
         label = f"batch-{batch_id}"
         if label not in tables.applied:
             tables.commit(label, merge(tables, batch), supersedes=f"batch-{batch_id - 1}")
-        elif output_mode != "append":
-            # Spark saves an aggregation's state only if the batch is run to its end.
-            batch.write.format("noop").mode("append").save()
-
-    writer = (
-        stream.writeStream.foreachBatch(merge_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{store_dir}/progress")
-    )
+
+    progress = f"{store_dir}/progress"
+    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start()

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bondsieve.functions.dates import REPORT_TIMESTAMP, date_number
+from bondsieve.functions.dates import REPORT_TIMESTAMP
 from bondsieve.functions.frames import summarise
 from bondsieve.operators.joins import join_on
-from bondsieve.storage.live import Change, LiveTables, day_of, with_days
+from bondsieve.storage.live import Change, LiveTables, slot_of, with_slots
 from bondsieve.streaming.merging import start_merging
 
 HOURLY_COUNTS = "hourly_counts"
@@ -20,48 +20,33 @@ HOURLY_COUNTS_INPUT = ("trd_rpt_dt", "trd_rpt_tm", *_MESSAGE)
 
 
 def start_hourly_counts(
-    reports: DataFrame, store_dir: str, every: str | None = None, max_lateness: str | None = None
+    reports: DataFrame, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table `hourly_counts` of messages, amendments and late trades by hour of filing.
 
-    By default no report is too late, and all messages are remembered in a stored table. With
-    `max_lateness`, such as '7 days', older reports are ignored. A watermark then bounds what must
-    be remembered, and Spark's own state store takes over, which is cheaper for frequent batches.
+    No report is too late: all messages are remembered in a stored table, which only grows.
     """
     timed = reports.selectExpr(f"{REPORT_TIMESTAMP} AS filed", *_MESSAGE)
-    messages = timed.filter("filed IS NOT NULL").fillna("")
-    if max_lateness is None:
-        return start_merging(messages, store_dir, _count_days_again, every, watermarked=False)
-    counts = _count_hours(messages.withWatermark("filed", max_lateness).dropDuplicates())
-    return start_merging(counts, store_dir, _upsert_hours, every, "update", watermarked=True)
+    return start_merging(timed.filter("filed IS NOT NULL").fillna(""), store_dir, _merge, every)
 
 
-def _count_hours(messages: DataFrame) -> DataFrame:
-    return summarise(
-        messages,
+def _merge(tables: LiveTables, messages: DataFrame) -> dict[str, Change]:
+    batch = with_slots(messages.distinct(), _hour_slot("filed"))
+    known = tables.read_like(_MESSAGES, batch.frame, batch.slots)
+    new = join_on(batch.frame, known, messages.columns, "anti")
+    hours = summarise(
+        known.union(new),
         ["window(filed, '1 hour')"],
         messages="count(*)",
         amendments="count_if(trc_st IN ('X', 'C', 'W', 'R', 'Y') OR asof_cd = 'R')",
         late_trades="count_if(trc_st = 'T' AND asof_cd = 'A')",
     ).selectExpr("window.start AS hour_start", "* EXCEPT (window)")
-
-
-def _count_days_again(tables: LiveTables, messages: DataFrame) -> dict[str, Change]:
-    batch = with_days(messages, _utc_day("filed"))
-    known = tables.read_like(_MESSAGES, batch.frame, batch.days).union(batch.frame).distinct()
     return {
-        _MESSAGES: Change(known, _utc_day("filed"), batch.days),
-        HOURLY_COUNTS: Change(_count_hours(known), _utc_day("hour_start"), batch.days),
+        _MESSAGES: Change(new, _hour_slot("filed")),
+        HOURLY_COUNTS: Change(hours, _hour_slot("hour_start"), batch.slots),
     }
 
 
-def _upsert_hours(tables: LiveTables, hours: DataFrame) -> dict[str, Change]:
-    day = _utc_day("hour_start")
-    batch = with_days(hours, day)
-    stored = tables.read_like(HOURLY_COUNTS, batch.frame, batch.days)
-    current = join_on(stored, batch.lookup, ["hour_start"], "anti").union(batch.frame)
-    return {HOURLY_COUNTS: Change(current, day, batch.days)}
-
-
-def _utc_day(timestamp: str) -> str:
-    return day_of(date_number(f"date_from_unix_date(floor(unix_seconds({timestamp}) / 86400))"))
+def _hour_slot(timestamp: str) -> str:
+    hours = f"floor(unix_seconds({timestamp}) / 3600)"
+    return slot_of(f"date_from_unix_date(floor({hours} / 24))", f"pmod({hours}, 24)")

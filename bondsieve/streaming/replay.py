@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.sources.delivery import list_files
+from bondsieve.sources.tables import arriving_files
 from bondsieve.storage.files import Folder
 from bondsieve.storage.live import LiveTables
 from bondsieve.streaming.ingest import load_files, start_file_ingest
@@ -38,7 +39,7 @@ def replay_table(
         waiting = ["batch=0"]
         table.write.parquet(work.path_of("waiting/batch=0"))
     work.make("inbox")
-    arrivals = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
+    arrivals = arriving_files(spark).schema(table.schema).option("recursiveFileLookup", "true")
     stream = arrivals.parquet(work.path_of("inbox"))
     for number in sorted(int(name.removeprefix("batch=")) for name in waiting):
         work.move(f"waiting/batch={number}", f"inbox/{number}")

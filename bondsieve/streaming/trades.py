@@ -12,7 +12,14 @@ from bondsieve.operators import academic_post, enhanced_post
 from bondsieve.operators.daily import daily_prices
 from bondsieve.operators.joins import without_match
 from bondsieve.schemas import ENHANCED
-from bondsieve.storage.live import ACADEMIC_DAY, ENHANCED_DAY, Change, LiveTables, with_days
+from bondsieve.storage.live import (
+    ACADEMIC_SLOT,
+    ENHANCED_SLOT,
+    Change,
+    LiveTables,
+    SlottedRows,
+    with_slots,
+)
 from bondsieve.streaming.merging import start_merging
 
 TRADES = "trades"
@@ -52,29 +59,31 @@ def start_daily_prices(
 
 
 def _merge_academic(tables: LiveTables, reports: DataFrame) -> dict[str, Change]:
-    batch = with_days(reports, ACADEMIC_DAY)
+    batch = with_slots(reports, ACADEMIC_SLOT, mark=academic_post.IS_WITHDRAWAL)
     return _withdraw(
         tables,
         academic_post.trades(batch.frame),
         academic_post.withdrawals(batch.frame),
         academic_post.CONTROL_KEY,
-        ACADEMIC_DAY,
-        batch.days,
+        ACADEMIC_SLOT,
+        batch,
     )
 
 
 def _merge_enhanced(tables: LiveTables, reports: DataFrame) -> dict[str, Change]:
-    batch = with_days(reports, ENHANCED_DAY)
+    batch = with_slots(reports, ENHANCED_SLOT, mark="NOT is_trade")
     changes = _withdraw(
         tables,
         batch.frame.filter("is_trade").drop("is_trade"),
         batch.frame.filter("NOT is_trade").drop("is_trade"),
         enhanced_post.MESSAGE_KEY,
-        ENHANCED_DAY,
-        batch.days,
+        ENHANCED_SLOT,
+        batch,
     )
-    # Summing the touched days anew, rather than subtracting, leaves no floating-point residue.
-    changes[DAILY_PRICES] = Change(daily_prices(changes[TRADES].rows), ENHANCED_DAY, batch.days)
+    # Summing the touched slots anew, rather than subtracting, leaves no floating-point residue.
+    written = changes[TRADES].rows
+    standing = tables.read_like(TRADES, written, batch.slots - batch.marked).unionByName(written)
+    changes[DAILY_PRICES] = Change(daily_prices(standing), ENHANCED_SLOT, batch.slots)
     return changes
 
 
@@ -83,13 +92,13 @@ def _withdraw(
     trades: DataFrame,
     withdrawals: DataFrame,
     keys: Sequence[str],
-    day: str,
-    days: set[int],
+    slot: str,
+    batch: SlottedRows,
 ) -> dict[str, Change]:
-    """Restate `days`: their stored and new trades, less their stored and new withdrawals."""
-    all_trades = tables.read_like(TRADES, trades, days).unionByName(trades)
-    withdrawn = tables.read_like(WITHDRAWALS, withdrawals, days).unionByName(withdrawals)
+    """Append a batch's trades that stand, and rewrite only the slots that its withdrawals mark."""
+    at_risk = tables.read_like(TRADES, trades, batch.marked).unionByName(trades)
+    withdrawn = tables.read_like(WITHDRAWALS, withdrawals, batch.slots).unionByName(withdrawals)
     return {
-        TRADES: Change(without_match(all_trades, withdrawn, keys), day, days),
-        WITHDRAWALS: Change(withdrawn.distinct(), day, days),
+        TRADES: Change(without_match(at_risk, withdrawn, keys), slot, batch.marked),
+        WITHDRAWALS: Change(withdrawals.distinct(), slot),
     }

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -47,6 +48,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left[name].equals(right[name]), name
 
 
+def rows_written_last(store: Path, table: str) -> int:
+    """How many rows the latest change wrote to a live table."""
+    return pq.read_table(max((store / table).iterdir())).num_rows
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for a while."""

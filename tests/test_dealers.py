@@ -10,7 +10,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from bondsieve.analytics import dealers, intermediation, network
+from bondsieve.analytics import dealers, holdings, intermediation, network
 from bondsieve.operators import academic_post
 from tests.builders import post_reports, values
 
@@ -74,6 +74,32 @@ def test_a_network_without_links_has_no_rows(spark):
     assert network.core_numbers(customers_only).isEmpty()
 
 
+def test_a_long_path_of_dealers_is_one_component_of_core_one(spark):
+    path = [f"d{number:02}" for number in random.Random(0).sample(range(31), 31)]
+    links = ({"rptg_party_id": a, "cntra_party_id": b} for a, b in pairwise(path))
+    found = network.core_numbers(post_reports(spark, *links))
+    assert values(found, "core_number", "component_id") == [(1, "d00")] * 31
+
+
+def test_lots_leave_in_the_order_they_came(spark):
+    moves = [("B", 1, 10, 100), ("B", 2, 5, 80), ("S", 3, 4, 110), ("S", 11, 8, 120)]
+    moves += [("S", 32, 1, 100), ("S", 12, 0.004, 100), ("S", 12, 1, 0)]
+    rows = [
+        {"rpt_side_cd": side, "trd_exctn_dt": 20130700 + day, "entrd_vol_qt": face, "rptd_pr": price}
+        for side, day, face, price in moves
+    ]
+    short_sale = {"cusip_id": "short", "rpt_side_cd": "S", "entrd_vol_qt": 0.125}
+    reports = post_reports(spark, *rows, short_sale).withColumnRenamed("exctn_tm", "trd_exctn_tm")
+    columns = "buy_no", "sell_no", "face_amount", "held_days", "price_ratio"
+    assert values(holdings.holding_lots(reports), *columns) == [
+        (0, 1, Decimal("0.13"), None, None),
+        (1, 1, 4, 2, 1.1),
+        (1, 2, 6, 10, 1.2),
+        (2, 0, 3, None, None),
+        (2, 2, 2, 9, 1.5),
+    ]
+
+
 def test_reach_is_close_and_ignores_repeats(spark):
     reports = spark.range(120_000).selectExpr(
         "IF(id < 3, 'small', IF(id < 10, '', 'large')) AS rptg_party_id",

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from bondsieve.plans.incremental import DAILY_PRICES, apply_delivery
 from bondsieve.queries import enhanced_sql
 from tests.builders import enhanced_post_reports, values
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_written_last, run_sql
 
 MONDAY = date(2013, 7, 8)
 
@@ -95,3 +95,13 @@ def test_deliveries_restate_the_days_they_can_influence(spark, holidays, tmp_pat
     again = apply_delivery(store, 2, enhanced_post_reports(spark, *SECOND), holidays)
     assert again.applied == ["delivery-1", "delivery-2", "delivery-3"]
     assert_same_rows(again.read(DAILY_PRICES), stored)
+
+
+def test_a_delivery_rewrites_only_the_bucket_that_loses_a_trade(spark, holidays, tmp_path):
+    def deliver(number, *reports):
+        apply_delivery(str(tmp_path), number, enhanced_post_reports(spark, *reports), holidays)
+        return rows_written_last(tmp_path, "trades")
+
+    assert deliver(1, *(trade(f"bond {number}", 0, 100) for number in range(320))) == 320
+    assert deliver(2, trade("bond 0", 0, 101, 2)) == 1
+    assert 0 < deliver(3, cancel("bond 1", 0, 100)) < 40

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from bondsieve import cli, schemas
+from bondsieve.functions.frames import derive
 from bondsieve.operators.daily import sample_rules
 from bondsieve.plans import academic, enhanced
 from bondsieve.plans.pricing import PriceOptions
@@ -64,6 +65,50 @@ def test_the_academic_job_goes_on_after_a_stop(spark, tiny_dir, tmp_path, monkey
     assert deduped.report.reused == ["deduped"]
     assert len(read_csv(deduped.report.paths["deduped_csv"])) == counts["deduped"]
 
+    saved = result.report.paths["transactions"]
+    restarted = academic.build_from_transactions(spark, saved, inputs[2], str(tmp_path / "prices"))
+    assert_same_rows(restarted.table, expected)
+    for stage in ("transactions", "deduped", "after_price_reversal", "after_median"):
+        assert restarted.report.figures[stage] == counts[stage]
+
+
+def test_added_columns_change_no_price_and_stay_in_the_extract(spark, tiny_dir, tmp_path):
+    tables = Tables(spark, tiny_dir)
+    added = """CASE WHEN file_id % 2 = 0 OR file_name NOT ILIKE '%academic%' THEN ''
+        WHEN folder = '2013' THEN '|TRC_ST|SEQ|BUYS|FILE_NAME|RPTG_MKT_MP_ID|PREV_REC_CT_NB|_SEQ|A.B'
+        WHEN folder = '2011' THEN '|TRD_EXCTN_TM|SEQ|POOLED|FOLDER|SAMPLE' ELSE '' END"""
+    files = derive(tables.delivery_files, added=added, header_text=f"header_text || {added}")
+    lines = tables.delivery_lines.join(files, "file_id").selectExpr(
+        "line_id", "file_id", "line_text || added AS line_text"
+    )
+    inputs = archive.unpack(files, lines, f"{tmp_path}/in"), tables.path("market_holidays")
+    result = academic.build_from_delivery(spark, *inputs, f"{tmp_path}/out")
+    assert_same_rows(result.table, run_sql(deliveries_sql.DAILY_SAMPLES_FROM_FILES, tiny_dir))
+
+    def saved(stage, *columns):
+        rows = spark.read.parquet(result.report.paths[stage]).filter("buys != ''")
+        return set(values(rows, *columns))
+
+    kept = saved("post_extract", "trc_st", "seq", "buys", "delivered_file_name")
+    assert kept == {("TRC_ST", "SEQ", "BUYS", "FILE_NAME")}
+    assert saved("deduped", "delivered_trc_st", "seq", "`a.b`") == {("TRC_ST", "SEQ", "A.B")}
+
+
+def test_every_status_code_is_reported_as_itself(spark, tmp_path):
+    codes = [" T ", "T", "XYZ"]
+    reports = enhanced_post_reports(spark, *({"trc_st": code} for code in codes))
+    reports.write.parquet(f"{tmp_path}/reports")
+    report = enhanced.build_transactions(spark, f"{tmp_path}/reports", f"{tmp_path}/out").report
+    assert values(spark.read.parquet(report.paths["status_counts"]), "trc_st") == codes
+
+
+def test_each_step_of_the_price_stage_counts_what_it_drops(spark, holidays):
+    usual, unpaid = {"days_to_sttl_ct": 1}, {"buy_cpcty_cd": "A", "cmsn_trd": "N"}
+    rows = trades(spark, {"trd_exctn_dt": None}, unpaid, unpaid, {}, {}, {}, usual)
+    figures = PriceOptions(0.1, True, True).apply(rows, holidays, schemas.ENHANCED).figures
+    dropped = [figures[f"{step}_dropped"] for step in ("date_test", "agency", "settlement")]
+    assert (figures["before_price_filters"], dropped, figures["after_median"]) == (7, [1, 2, 3], 1)
+
 
 def test_another_cutoff_repeats_only_the_price_stages(spark, tiny_dir, tmp_path):
     inputs = f"{tiny_dir}/enhanced_reports.parquet", f"{tiny_dir}/market_holidays.parquet"
@@ -72,8 +117,8 @@ def test_another_cutoff_repeats_only_the_price_stages(spark, tiny_dir, tmp_path)
     assert {stage: first.figures[stage] for stage in counts} == counts
     rates = pairs(quality_sql.REVERSAL_MATCH_RATES, tiny_dir, "feed", "match_rate")
     assert first.figures["reversal_match_rate"] == rates["enhanced"]
-    statuses = pairs(enhanced_sql.STATUS_COUNTS, tiny_dir, "trc_st", "reports")
-    assert first.figures["status_counts"] == statuses
+    statuses = spark.read.parquet(first.paths["status_counts"])
+    assert_same_rows(statuses, run_sql(enhanced_sql.STATUS_COUNTS, tiny_dir))
 
     strict = enhanced.build_daily_prices(spark, *inputs, str(tmp_path), PriceOptions(0.01)).report
     assert strict.reused == ["transactions"]

@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 
 from bondsieve import schemas
+from bondsieve.analytics.quality import delivery_audit, unparsed_values
+from bondsieve.plans.export import export_delivery
 from bondsieve.plans.loading import Extracts, read_input
 from bondsieve.sources import archive, delivery
 from bondsieve.sources.tables import LayoutError, Tables
@@ -146,7 +148,9 @@ def test_a_long_file_is_unpacked_in_parts_that_read_as_one(spark, tmp_path):
     lines = [f"{number}|1.5" for number in range(100)]
     tables = archived(spark, "2011", "0044-corp-bond.txt", "CUSIP_ID|CPN_RT", lines)
     archive.unpack(*tables, str(tmp_path), lines_per_part=30)
-    assert len(list((tmp_path / "2011/0044-corp-bond.txt").glob("part-*"))) == 4
+    parts = sorted((tmp_path / "2011/0044-corp-bond.txt").glob("part-*"))
+    assert len(parts) == 4
+    assert [line for part in parts for line in part.read_text().splitlines()[1:]] == lines
     loader = delivery.bond_names_loader()
     unpacked = loader.read(delivery.list_files(spark, str(tmp_path))).rows
     assert unpacked.count() == 100
@@ -156,3 +160,73 @@ def test_a_long_file_is_unpacked_in_parts_that_read_as_one(spark, tmp_path):
 def test_unpacking_stays_inside_its_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="would leave its folder"):
         archive.unpack(*archived(spark, "..", "escape.txt", "X", []), str(tmp_path / "in"))
+
+
+def test_archived_files_load_under_any_name(spark, tmp_path):
+    patterns = ["_{}", ".{}", "{} resent 10:30 +1%41", "%~{}%2E", "{}.gz", "{}._COPYING_", "{} [*]"]
+    tags = {"2011": "0044-corp-academic", "2013": "0044-corp-academic", "2014": "0044-corp-bond"}
+    names = [
+        (folder, pattern.format(tag))
+        for folder, tag in {**tags, "enhanced": "all"}.items()
+        for pattern in patterns
+    ]
+    rows = [{"file_id": n, "folder": a, "file_name": b} for n, (a, b) in enumerate(names)]
+    files = table(spark, schemas.DELIVERY_FILES, rows, header_text="CUSIP_ID")
+    numbers = ({"file_id": number, "line_id": number} for number in range(len(names)))
+    lines = table(spark, schemas.DELIVERY_LINES, numbers, line_text="X")
+    listing = delivery.list_files(spark, archive.unpack(files, lines, str(tmp_path)))
+    audit = delivery_audit(files, lines, delivery.all_loaders()).collect()
+    assert sum(file.loaded for file in audit) == len(names)
+    for loader in delivery.all_loaders():
+        expected = sorted(file[:2] for file in audit if file.loader == loader.name)
+        assert values(loader.read(listing).rows, "folder", "file_name") == expected
+
+
+def test_a_selected_file_with_a_hidden_name_stops_its_loader(spark, tmp_path):
+    files = {"2011/_0044-corp-bond.txt": "A\n", "2011/.notes": "A\n", "enhanced/_SUCCESS": ""}
+    extracts = Extracts(spark, deliver(tmp_path / "in", files), str(tmp_path / "out"))
+    with pytest.raises(LayoutError, match="2011/_0044-corp-bond.txt .* %~_0044-corp-bond%2Etxt"):
+        extracts.bond_names()
+    assert extracts.enhanced().isEmpty()
+
+
+def test_clock_times_are_an_option_and_warn_without_it(spark, tmp_path, caplog):
+    times = ["9:30:05", "23:59:59", "93005", "10:75:00", "24:00:00", "9:30:05", "", "999999"]
+    text = "\n".join(["MSG_SEQ_NB,TRD_EXCTN_TM", *(f"{n},{time}" for n, time in enumerate(times))])
+    root = deliver(tmp_path / "in", {"enhanced/all.csv": text})
+
+    def load(**options):
+        reports = Extracts(spark, root, str(tmp_path / "out"), **options).enhanced()
+        return [time for _, time in values(reports, "msg_seq_nb", "trd_exctn_tm")]
+
+    assert load() == [None, None, 93005, None, None, None, None, 999999]
+    assert load(clock_times=True) == [93005, 235959, 93005, None, None, 93005, None, 999999]
+    assert [message for message in caplog.messages if "did not parse" in message] == [
+        f"enhanced_extract: {count} values of trd_exctn_tm did not parse and are null"
+        for count in (5, 2)
+    ]
+    loaded = delivery.enhanced_loader().read(delivery.list_files(spark, root))
+    counts = {row.column_name: row[2:] for row in unparsed_values({"all": loaded}).collect()}
+    assert counts["trd_exctn_tm"] == (8, 0, 1, 5, 1, "9:30:05")
+    assert counts["rptd_pr"] == (8, 8, 0, 0, 0, None)
+
+
+def test_each_year_is_exported_with_its_own_columns_and_only_once(spark, tmp_path):
+    files = {
+        "2011/0044-corp-bond.txt": 'CUSIP_ID|CPN_RT|FILE_NAME\n007|1e1|"ü,\\\n007|10|\n',
+        "2012/0044-corp-bond.txt": "CUSIP_ID\n#8\n",
+    }
+    root = deliver(tmp_path / "in", files)
+    export_delivery(spark, root, str(tmp_path / "out"))
+    result = export_delivery(spark, root, str(tmp_path / "out"))
+    header = ",".join(["file_year", "file_date", *schemas.BOND_NAMES])
+    written = Path(result.report.paths["csv"]).glob("*/*.csv")
+    assert {file.parent.name: file.read_text().splitlines()[0] for file in written} == {
+        "names_2011": f"{header},file_name",
+        "names_2012": header,
+    }
+    account = {row[:2]: row[2:] for row in result.table.collect()}
+    assert account["names_2011", "cusip_id"] == (2, 2, 1, 6)
+    assert account["names_2011", "cpn_rt"] == (2, 2, 1, None)
+    assert account["names_2011", "file_name"] == (2, 1, 1, 4)
+    assert account["names_2012", "issuer_nm"] == (1, 0, 0, 0)

@@ -7,7 +7,7 @@ from datetime import date
 import numpy as np
 
 from bondsieve.analytics import market, names, panels
-from bondsieve.operators.calendar import calendar_around
+from bondsieve.operators.calendar import Calendar
 from bondsieve.operators.daily import daily_prices
 from bondsieve.schemas import BOND_NAMES
 from tests.builders import table, trades, values
@@ -20,7 +20,7 @@ def priced_days(spark, prices):
 
 def test_the_panel_carries_a_holidays_price_onto_trading_days(spark, holidays):
     daily = priced_days(spark, {(7, 2): 1, (7, 4): 2, (7, 8): None, (7, 9): 3})
-    panel = panels.daily_panel(daily, calendar_around(daily, holidays))
+    panel = panels.daily_panel(daily, Calendar(holidays))
     assert values(panel, "day(cal_dt)", "clean_price", "stale_days", "volume") == [
         (2, 1, 0, 50_000),
         (3, 1, 1, 0),
@@ -32,7 +32,7 @@ def test_the_panel_carries_a_holidays_price_onto_trading_days(spark, holidays):
 
 def test_a_month_needs_a_price_in_its_last_five_trading_days(spark, holidays):
     daily = priced_days(spark, {(4, 24): 100, (5, 28): 1, (5, 31): 110, (6, 23): 1, (7, 27): 90})
-    returns = panels.monthly_returns(daily, calendar_around(daily, holidays))
+    returns = panels.monthly_returns(daily, Calendar(holidays))
     expected = [(4, 100, None), (5, 110, 1.1), (7, 90, None)]
     assert values(returns, "month(month_start)", "end_price", "gross_return") == expected
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import statistics
 from datetime import date, timedelta
 
@@ -59,15 +60,30 @@ def prices_between(rows, bond, start, end):
     ]
 
 
-def test_windows_skip_any_closure_and_work_in_any_year(spark):
-    closed = [date(2013, 1, 1) + timedelta(day) for day in range(200)]
-    days = [date(1961, 5, 6), date(2012, 12, 31), date(2013, 3, 3), date(2045, 1, 2)]
+@pytest.mark.parametrize("closure", [0, 1, 200])
+def test_windows_skip_any_closure_and_work_in_any_year(spark, closure):
+    draw, start = random.Random(closure), date(2013, 1, 1)
+    closed = [start + timedelta(day) for day in [*range(closure), *draw.sample(range(600), closure)]]
+    days = [start + timedelta(day) for day in range(-20, 620)]
+    days = [date(1000, 1, 15), date(1961, 5, 6), *days, date(2045, 1, 2), date(9999, 1, 1)]
     holidays = table(spark, HOLIDAYS, [{"holiday_dt": day} for day in closed])
-    for some in (days, days[2:3]):
-        rows = trades(spark, *({"trd_exctn_dt": day} for day in some))
-        found = calendar.bond_day_windows(rows, calendar.calendar_around(rows, holidays))
-        expected = [(day, *window_of(day, closed)) for day in some]
-        assert values(found, "trd_exctn_dt", "window_start", "window_end") == expected
+    rows = trades(spark, *({"trd_exctn_dt": day} for day in days))
+    found = calendar.bond_day_windows(rows, calendar.Calendar(holidays))
+    expected = [(day, *window_of(day, closed)) for day in days]
+    assert values(found, "trd_exctn_dt", "window_start", "window_end") == expected
+
+
+def test_trades_thousands_of_years_apart_need_no_days_between(spark, holidays, capsys):
+    rows = trades(spark, *({"trd_exctn_dt": date(year, 6, 2)} for year in (1000, 9999)))
+    assert values(medians.bond_day_medians(rows, holidays), "window_trades") == [1, 1]
+    calendar.bond_day_windows(rows, calendar.Calendar(holidays)).explain()
+    assert not re.search("Generate|Range|Join|Window", capsys.readouterr().out)
+
+
+def test_an_outsized_holiday_table_is_refused(holidays, monkeypatch):
+    monkeypatch.setattr(calendar, "MAX_HOLIDAYS", 1)
+    with pytest.raises(ValueError, match="at most 1 weekdays"):
+        calendar.Calendar(holidays)
 
 
 def test_the_calendar_counts_trading_days(holidays):
@@ -89,11 +105,14 @@ def test_medians_are_exact(spark, holidays, limit):
         assert window_trades == len(around)
 
 
-@pytest.mark.parametrize("limit", [2000, 0], ids=["one heavy bond", "all heavy"])
-def test_approximate_medians_stay_within_their_rank_error(spark, holidays, limit):
-    rows = random_trades(15_000)
-    with settings(spark, {GROUP_ROWS_SETTING: limit}):
-        found = medians.approximate_window_medians(trades(spark, *rows), holidays).collect()
+def test_approximate_medians_stay_within_their_rank_error(spark, holidays):
+    sizes = [1, 2, 3, 100, 127, 128, 129, 130, 131, 200, 255, 257, 385, 1_000, 40_000]
+    rows = random_trades(15_000) + [
+        {"cusip_id": f"{size} in a day", "trd_exctn_dt": date(2013, 7, 1), "rptd_pr": price}
+        for size in sizes
+        for price in range(size)
+    ]
+    found = medians.approximate_window_medians(trades(spark, *rows), holidays).collect()
     assert len(found) == len({(row["cusip_id"], row["trd_exctn_dt"]) for row in rows})
     for bond, day, window_trades, median in found:
         around = np.array(prices_between(rows, bond, *window_of(day)))
@@ -132,13 +151,32 @@ def test_repeating_the_filter_uncovers_hidden_spikes(spark):
     assert values(prices.spikes_until_none(rows), "dropped_in", "rptd_pr") == [(1, 300), (2, 115)]
 
 
+def test_nested_spikes_go_one_layer_per_pass(spark):
+    draw = random.Random(4)
+    series = {f"bond_{n}": [draw.uniform(100, 135) for _ in range(60)] for n in range(50)}
+    series["nested"] = [163, 137, 119, 153, 103, 169, 97, 167, 113, 149, 83, 109, 89, 157]
+    expected = []
+    for bond, left in series.items():
+        for number in range(1, len(left)):
+            spikes = [
+                at
+                for at in range(1, len(left) - 1)
+                if abs(left[at] / left[at - 1] - 1) > 0.1 > abs(left[at + 1] / left[at - 1] - 1)
+            ]
+            expected += [(bond, number, left[at]) for at in spikes]
+            left = [price for at, price in enumerate(left) if at not in spikes]
+    assert max(number for _, number, _ in expected) == 5
+    found = prices.spikes_until_none(price_series(spark, **series))
+    assert values(found, "cusip_id", "dropped_in", "rptd_pr") == sorted(expected)
+
+
 def test_medians_are_taken_after_the_spikes_are_gone(spark, holidays):
     series = [None, 100, 200, 100, 200, 200, 100, 100]
     rows = trades(spark, *({"trd_exctn_tm": at, "rptd_pr": p} for at, p in enumerate(series)))
     filtered = prices.filter_prices(rows, holidays)
     assert values(filtered.trades, "trd_exctn_tm") == [1, 6, 7]
     assert values(filtered.rejects.filter("dropped_by = 'reversal'"), "trd_exctn_tm") == [2, 3]
-    assert list(filtered.figures().values()) == [2, 6, 3, 3]
+    assert list(filtered.figures.values()) == [8, 2, 6, 3, 3]
 
 
 def test_a_missing_term_makes_a_sum_unknown(spark):

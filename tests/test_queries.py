@@ -42,6 +42,8 @@ STATEMENTS = {
     deliveries.enhanced_files_to_daily: deliveries_sql.DAILY_PRICES_FROM_FILES,
     deliveries.delivery_file_audit: deliveries_sql.FILE_AUDIT,
     deliveries.rejected_delivery_lines: deliveries_sql.REJECTED_LINES,
+    deliveries.delivery_csv_export: deliveries_sql.EXPORT_ACCOUNT,
+    deliveries.unparsed_field_values: deliveries_sql.UNPARSED_VALUES,
     deliveries.bond_name_history: deliveries_sql.NAME_HISTORY,
     deliveries.daily_prices_with_names: deliveries_sql.NAMED_DAILY_PRICES,
     academic.academic_post_clean: academic_sql.POST_CLEAN,
@@ -93,6 +95,7 @@ STATEMENTS = {
     dealers.wash_trades_by_dealer: dealers_sql.WASH_TRADING,
     dealers.interdealer_pairs: dealers_sql.PAIRED_DEALER_REPORTS,
     dealers.dealer_inventory: dealers_sql.INVENTORY,
+    dealers.dealer_holding_lots: dealers_sql.HOLDING_LOTS,
     dealers.dealer_network: dealers_sql.YEARLY_NETWORK,
     dealers.dealer_concentration: dealers_sql.CONCENTRATION,
     dealers.intermediation_chains: dealers_sql.INTERMEDIATION_CHAINS,
@@ -101,6 +104,7 @@ STATEMENTS = {
     market.daily_panel: market_sql.DAILY_PANEL,
     market.monthly_returns: market_sql.MONTHLY_RETURNS,
     market.bond_liquidity_monthly: market_sql.MONTHLY_LIQUIDITY,
+    market.liquidity_portfolio_returns: market_sql.PORTFOLIO_RETURNS,
     market.trade_cost_regression: market_sql.TRADE_COSTS,
     market.most_traded_bonds: market_sql.MOST_TRADED_BONDS,
     market.market_activity_totals: market_sql.ACTIVITY_TOTALS,
@@ -115,6 +119,8 @@ STATEMENTS = {
 # The queries that no SQL states, with their keys. Their own test modules check the values.
 KEYS = {
     academic.reversal_near_match: list(RECORD_KEY),
+    deliveries.daily_yield_duration: ["cusip_id", "trd_exctn_dt"],
+    market.repeat_sales_index: ["month_start"],
     prices.approx_window_median: ["cusip_id", "trd_exctn_dt"],
     dealers.approx_dealer_reach: ["dealer_id", "trade_year"],
     dealers.dealer_centrality: ["dealer_id"],
@@ -137,10 +143,14 @@ SPLITTING = [
     quality.report_delay_profile,
     dealers.interdealer_pairs,
     dealers.intermediation_chains,
+    dealers.dealer_holding_lots,
+    market.liquidity_portfolio_returns,
 ]
 
 WHOLE_JOBS = [
     deliveries.academic_files_to_daily,
+    deliveries.delivery_csv_export,
+    deliveries.unparsed_field_values,
     enhanced.enhanced_cleaning_funnel,
     prices.price_cutoff_sweep,
     streams.stream_file_ingest,

@@ -30,10 +30,10 @@ def test_the_eight_samples_take_one_scan_and_one_shuffle(spark, tiny_dir, capsys
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
-def test_medians_join_only_the_calendar_and_never_gather_a_whole_bond(spark, tiny_dir, capsys):
+def test_medians_scan_once_join_nothing_and_never_gather_a_whole_bond(spark, tiny_dir, capsys):
     tables = Tables(spark, tiny_dir)
     plan = plan_of(medians.bond_day_medians(tables.trades, tables.holidays), capsys)
-    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1
+    assert (plan.count("FileScan"), plan.count("Join"), plan.count("Broadcast")) == (1, 0, 0)
     second_keys = re.findall(r"Exchange hashpartitioning\(cusip_id#\d+, (\w+)", plan)
     assert second_keys == ["stretch", "trd_exctn_dt"]
 

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import UTC, date, datetime
-from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bondsieve import cli
+from bondsieve.sources.tables import LayoutError
 from bondsieve.storage.live import LiveTables
 from bondsieve.streaming import alerts, ingest, monitoring
 from bondsieve.streaming import trades as live_trades
 from tests.builders import enhanced_post_reports, post_reports, trades, values
+from tests.support import rows_written_last
+
+
+def age(path: Path, days: int) -> None:
+    modified = time.time() - days * 86_400
+    os.utime(path, (modified, modified))
 
 
 class Feed:
@@ -65,7 +75,7 @@ def test_a_bond_day_goes_with_its_last_trade(spark, tmp_path):
 def test_a_late_mirror_confirms_reports_within_fifteen_minutes(spark, tmp_path):
     feed = Feed(alerts.start_unconfirmed_reports, tmp_path, alerts.UNCONFIRMED)
     times = [100459, 100500, 102000, 103500, 103501]
-    buys = ({"rec_ct_nb": time, "trd_rpt_tm": time, "cntra_party_id": "d2"} for time in times)
+    buys = ({"rec_ct_nb": at, "trd_rpt_tm": at, "cntra_party_id": "d2"} for at in times)
     assert values(feed.send(post_reports(spark, *buys)), "rec_ct_nb") == times
     sell = {"rpt_side_cd": "S", "rptg_party_id": "d2", "cntra_party_id": "d1", "trd_rpt_tm": 102000}
     assert values(feed.send(post_reports(spark, sell)), "rec_ct_nb") == [100459, 103501]
@@ -88,10 +98,8 @@ def test_a_spike_is_flagged_once_its_next_trade_arrives(spark, tmp_path):
         send(3, 103)
 
 
-@pytest.mark.parametrize("lateness", [None, "7 days"])
-def test_resent_messages_count_once_even_after_a_stop(spark, tmp_path, monkeypatch, lateness):
-    start = partial(monitoring.start_hourly_counts, max_lateness=lateness)
-    feed = Feed(start, tmp_path, monitoring.HOURLY_COUNTS)
+def test_resent_messages_count_once_even_after_a_stop(spark, tmp_path, monkeypatch):
+    feed = Feed(monitoring.start_hourly_counts, tmp_path, monitoring.HOURLY_COUNTS)
     first = [{"asof_cd": None}, {"trd_rpt_tm": 5, "asof_cd": "A"}, {"trd_rpt_tm": 999999}]
     feed.send_and_stop(enhanced_post_reports(spark, *first), monkeypatch)
     hours = feed.send(enhanced_post_reports(spark, {"asof_cd": ""}, {"trc_st": "X"}))
@@ -102,19 +110,41 @@ def test_resent_messages_count_once_even_after_a_stop(spark, tmp_path, monkeypat
     ]
 
 
-def test_a_limit_on_lateness_ignores_older_reports(spark, tmp_path):
-    start = partial(monitoring.start_hourly_counts, max_lateness="1 day")
-    feed = Feed(start, tmp_path, monitoring.HOURLY_COUNTS)
+def test_no_report_is_too_late_for_its_hour(spark, tmp_path):
+    feed = Feed(monitoring.start_hourly_counts, tmp_path, monitoring.HOURLY_COUNTS)
     feed.send(enhanced_post_reports(spark, {"trd_rpt_dt": 20130710}))
-    later = [{"trd_rpt_dt": 20130701}, {"trd_rpt_dt": 20130710, "msg_seq_nb": 2}]
-    assert values(feed.send(enhanced_post_reports(spark, *later)), "messages") == [2]
+    later = [{"trd_rpt_dt": 20120701}, {"trd_rpt_dt": 20130710, "msg_seq_nb": 2}]
+    assert values(feed.send(enhanced_post_reports(spark, *later)), "messages") == [1, 2]
+    assert rows_written_last(tmp_path / "store", "messages") == 2
+
+
+def test_only_the_bucket_that_a_withdrawal_hits_is_rewritten(spark, tmp_path):
+    feed = Feed(live_trades.start_standing_trades, tmp_path, live_trades.TRADES)
+    feed.send(post_reports(spark, *({"cusip_id": f"bond {number}"} for number in range(320))))
+    feed.send(post_reports(spark, {"cusip_id": "bond 0", "systm_cntrl_nb": 2}))
+    assert rows_written_last(tmp_path / "store", live_trades.TRADES) == 1
+    assert feed.send(post_reports(spark, {"cusip_id": "bond 1", "trd_st_cd": "X"})).count() == 320
+    assert rows_written_last(tmp_path / "store", live_trades.TRADES) < 40
+
+
+def test_a_file_a_year_older_than_the_newest_is_streamed_once(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    inbox.mkdir()
+    for number, days_old in enumerate([0, 365, 1]):
+        path = inbox / f"{number}.parquet"
+        pq.write_table(post_reports(spark, {"systm_cntrl_nb": number}).toArrow(), path)
+        age(path, days_old)
+        cli.main(["stream", "standing-trades", f"--input={inbox}", f"--store={store}"])
+    stored = LiveTables(spark, str(store)).read(live_trades.TRADES)
+    assert values(stored, "systm_cntrl_nb") == [0, 1, 2]
 
 
 def test_each_delivered_file_is_ingested_once(spark, tmp_path):
-    def deliver(name, text):
+    def deliver(name, text, days_old=0):
         path = tmp_path / "delivery" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(text)
+        age(path, days_old)
         store = str(tmp_path / "store")
         ingest.start_file_ingest(spark, str(tmp_path / "delivery"), store).awaitTermination()
         return LiveTables(spark, store)
@@ -122,7 +152,7 @@ def test_each_delivered_file_is_ingested_once(spark, tmp_path):
     # The trailer line is made up for the test.
     deliver("2035/0044-corp-academic-b.txt", "REC_CT_NB|CUSIP_ID\n1|X\nCount: 1\n")
     deliver("2011/0044-corp-academic-a.txt", "REC_CT_NB|CUSIP_ID\n9|X\n")
-    tables = deliver("2013/0044-corp-academic-a.txt", "new|cusip_id|rec_ct_nb\n|Y|2\n")
+    tables = deliver("2013/0044-corp-academic-a.txt", "new|cusip_id|rec_ct_nb\n|Y|2\n", days_old=365)
     assert values(tables.read(ingest.REPORTS), "rec_ct_nb", "cusip_id", "folder") == [
         (1, "X", "2035"),
         (2, "Y", "2013"),
@@ -130,3 +160,5 @@ def test_each_delivered_file_is_ingested_once(spark, tmp_path):
     assert values(tables.read(ingest.REJECTS), "file_name", "line_text") == [
         ("0044-corp-academic-b.txt", "Count: 1")
     ]
+    with pytest.raises(LayoutError, match="2013/_0044-corp-academic-c.txt"):
+        deliver("2013/_0044-corp-academic-c.txt", "REC_CT_NB\n3\n")

@@ -1,7 +1,7 @@
 """Connected components of a graph with 64-bit nodes, by alternating large and small stars.
 
 The rounds are those of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-They never add links, and a hub's neighbours are reduced by partial aggregation and splittable joins.
+They never add links, and a hub's links meet only in joins that Spark can split.
 """
 
 from __future__ import annotations

@@ -197,7 +197,7 @@ def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = _TOKEN.findall(_normalised(text))
             settings = {}
             for word, place in {word: place for place, word in enumerate(tokens)}.items():
-                settings.update(dict.fromkeys(_terms(word), crc32(word.encode()) if toxic else None))
+                settings |= dict.fromkeys(_terms(word), crc32(word.encode()) if toxic else None)
                 if toxic:
                     settings[word] = crc32(" ".join(tokens[max(0, place - 2) : place + 3]).encode())
             uses.update(use for use in settings.items() if len(use[0]) <= _LONGEST_TERM)

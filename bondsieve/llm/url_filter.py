@@ -1,8 +1,9 @@
-"""Allow or block pages by rules, and by their host's standing in the link graph, in Spark SQL alone.
+"""Allow or block pages by rules and by their host's place in the link graph, in Spark SQL alone.
 
 Trust flows along links from trusted hosts by personalised PageRank (Gyöngyi et al., "Combating Web
 Spam with TrustRank", 2004). Distrust flows against the links from blocked hosts, since it is
-linking to a bad host that taints (Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank", 2006).
+linking to a bad host that taints (Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank",
+2006).
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def judge_urls(
     suspect_words: Sequence[str] = SUSPECT_WORDS,
     max_distrust_share: float = 0.5,
 ) -> DataFrame:
-    """Per page: `page_id`, `host`, `path`, `rule`, `verdict`, and its host's `trust` and `distrust`.
+    """Per page: `page_id`, `host`, `path`, `rule`, `verdict`, `trust` and `distrust`.
 
     The longest rule that fits decides, and of equally long ones a blocking rule. Other pages are
     blocked if distrust is more than `max_distrust_share` of their host's two scores. The seeds

@@ -1,4 +1,4 @@
-"""What Python workers need before they run an operator: this package, and batches of modest size."""
+"""What Python workers need to run an operator: this package, and batches of modest size."""
 
 from __future__ import annotations
 

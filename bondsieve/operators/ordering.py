@@ -198,7 +198,9 @@ def _nearest_values(rows: DataFrame, ordering: Ordering, columns: Sequence[str])
         return local
 
     # A block hands on its value that has none after it, and hands back the one with none before.
-    handed = {f"_{name}": f"max(IF({far} IS NULL, {column}, NULL))" for column, _, name, far in looks}
+    handed = {
+        f"_{name}": f"max(IF({far} IS NULL, {column}, NULL))" for column, _, name, far in looks
+    }
     across = over(ordering.keys, ordering.blocks)
     received = derive(
         summarise(local, ordering.block_keys, **handed),

@@ -138,8 +138,9 @@ def filter_prices(
         largest="coalesce(max(tested), 0)",
         **{name: f"coalesce(sum({name}), 0)" for name in counts},
     )
-    months, calendar = side_by_side(trades.sparkSession, [count_months, partial(Calendar, holidays)])
-    crowded, limit = None, group_limit(trades.sparkSession)
+    spark = trades.sparkSession
+    months, calendar = side_by_side(spark, [count_months, partial(Calendar, holidays)])
+    crowded, limit = None, group_limit(spark)
     if months.figures["largest"] > limit:
         large = months.frame.filter(f"tested > {limit}").select("cusip_id", "month_start")
         crowded = materialize(large).lookup
@@ -183,10 +184,9 @@ def spikes_until_none(trades: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> Data
         around = with_match(dropped, spikes.lookup, ["cusip_id"]).selectExpr(
             *place, "explode(sequence(-2, 2)) AS step"
         )
-        places = summarise(around, ["cusip_id", "trade_no + step AS trade_no"], gap="min(abs(step))")
-        nearby = materialize(
-            join_on(numbered.select(*columns), materialize(places.filter("gap > 0")).lookup, place)
-        )
+        gaps = summarise(around, ["cusip_id", "trade_no + step AS trade_no"], gap="min(abs(step))")
+        wanted = materialize(gaps.filter("gap > 0")).lookup
+        nearby = materialize(join_on(numbered.select(*columns), wanted, place))
         exposed = find_spikes(nearby.frame, crowded_months(nearby.frame, nearby.rows), cutoff)
         spikes = materialize(exposed.filter("gap = 1"))
         dropped = dropped.union(spikes.frame.selectExpr(*columns, f"{number}"))

@@ -146,7 +146,9 @@ def _restate(tables: LiveTables, prices: DataFrame, reach: SlottedRows) -> DataF
     return join_on(stored, repriced, BOND_DAY, "anti").union(dated.drop("since"))
 
 
-def _update_touched(tables: LiveTables, table: str, rows: DataFrame, touched: SlottedRows) -> Change:
+def _update_touched(
+    tables: LiveTables, table: str, rows: DataFrame, touched: SlottedRows
+) -> Change:
     """The least change after which a table has `rows` on the touched bond-days."""
     if tables.slots(table).isdisjoint(touched.slots):
         return Change(rows, ENHANCED_SLOT)

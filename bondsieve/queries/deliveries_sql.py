@@ -117,7 +117,7 @@ FILE_AUDIT = f"""
 """
 
 _LISTED_COLUMNS = ", ".join(
-    str((loader.name, name, kind)) for loader in all_loaders() for name, kind in loader.layout.items()
+    str((loader.name, *column)) for loader in all_loaders() for column in loader.layout.items()
 )
 _SPELLINGS = " ".join(
     f"WHEN '{kind}' THEN ({_value('text', kind)})::VARCHAR"

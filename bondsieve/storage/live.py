@@ -33,7 +33,7 @@ BOND_BUCKETS = 16
 _MANIFESTS = "manifests"
 _SLOTS_IN_A_FILTER = 1_000
 
-# A slot is a bucket's two digits and a day's eight. A row's `_slot` starts with its change's number.
+# A slot is a bucket's two digits and a day's eight. In `_slot`, the change's number comes first.
 SLOTS_PER_BUCKET = 10**8
 _SLOTS_PER_CHANGE = 100 * SLOTS_PER_BUCKET
 

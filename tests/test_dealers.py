@@ -85,8 +85,8 @@ def test_lots_leave_in_the_order_they_came(spark):
     moves = [("B", 1, 10, 100), ("B", 2, 5, 80), ("S", 3, 4, 110), ("S", 11, 8, 120)]
     moves += [("S", 32, 1, 100), ("S", 12, 0.004, 100), ("S", 12, 1, 0)]
     rows = [
-        {"rpt_side_cd": side, "trd_exctn_dt": 20130700 + day, "entrd_vol_qt": face, "rptd_pr": price}
-        for side, day, face, price in moves
+        {"rpt_side_cd": side, "trd_exctn_dt": 20130700 + day, "entrd_vol_qt": face, "rptd_pr": paid}
+        for side, day, face, paid in moves
     ]
     short_sale = {"cusip_id": "short", "rpt_side_cd": "S", "entrd_vol_qt": 0.125}
     reports = post_reports(spark, *rows, short_sale).withColumnRenamed("exctn_tm", "trd_exctn_tm")

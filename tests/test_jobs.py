@@ -75,7 +75,8 @@ def test_the_academic_job_goes_on_after_a_stop(spark, tiny_dir, tmp_path, monkey
 def test_added_columns_change_no_price_and_stay_in_the_extract(spark, tiny_dir, tmp_path):
     tables = Tables(spark, tiny_dir)
     added = """CASE WHEN file_id % 2 = 0 OR file_name NOT ILIKE '%academic%' THEN ''
-        WHEN folder = '2013' THEN '|TRC_ST|SEQ|BUYS|FILE_NAME|RPTG_MKT_MP_ID|PREV_REC_CT_NB|_SEQ|A.B'
+        WHEN folder = '2013'
+        THEN '|TRC_ST|SEQ|BUYS|FILE_NAME|RPTG_MKT_MP_ID|PREV_REC_CT_NB|_SEQ|A.B'
         WHEN folder = '2011' THEN '|TRD_EXCTN_TM|SEQ|POOLED|FOLDER|SAMPLE' ELSE '' END"""
     files = derive(tables.delivery_files, added=added, header_text=f"header_text || {added}")
     lines = tables.delivery_lines.join(files, "file_id").selectExpr(

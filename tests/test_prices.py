@@ -63,7 +63,8 @@ def prices_between(rows, bond, start, end):
 @pytest.mark.parametrize("closure", [0, 1, 200])
 def test_windows_skip_any_closure_and_work_in_any_year(spark, closure):
     draw, start = random.Random(closure), date(2013, 1, 1)
-    closed = [start + timedelta(day) for day in [*range(closure), *draw.sample(range(600), closure)]]
+    offsets = [*range(closure), *draw.sample(range(600), closure)]
+    closed = [start + timedelta(day) for day in offsets]
     days = [start + timedelta(day) for day in range(-20, 620)]
     days = [date(1000, 1, 15), date(1961, 5, 6), *days, date(2045, 1, 2), date(9999, 1, 1)]
     holidays = table(spark, HOLIDAYS, [{"holiday_dt": day} for day in closed])

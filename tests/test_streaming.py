@@ -152,7 +152,7 @@ def test_each_delivered_file_is_ingested_once(spark, tmp_path):
     # The trailer line is made up for the test.
     deliver("2035/0044-corp-academic-b.txt", "REC_CT_NB|CUSIP_ID\n1|X\nCount: 1\n")
     deliver("2011/0044-corp-academic-a.txt", "REC_CT_NB|CUSIP_ID\n9|X\n")
-    tables = deliver("2013/0044-corp-academic-a.txt", "new|cusip_id|rec_ct_nb\n|Y|2\n", days_old=365)
+    tables = deliver("2013/0044-corp-academic-a.txt", "new|cusip_id|rec_ct_nb\n|Y|2\n", 365)
     assert values(tables.read(ingest.REPORTS), "rec_ct_nb", "cusip_id", "folder") == [
         (1, "X", "2035"),
         (2, "Y", "2013"),

@@ -98,8 +98,11 @@ def judge_quality(
         100 * F.col("n_repeat_words") > thresholds.max_repeated_percent * F.col("n_words")
     )
     kept = ~failed & (F.col("log_ratio") >= thresholds.min_log_ratio)
-    counts = measured.columns[:-1]
-    return measured.select(*counts, failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
+    # Spark pushes no filter through a generator. Further down, a caller's filter would spell the
+    # arrays out inside the lambdas above, and so split a text again for each of its words.
+    settled = measured.selectExpr("doc_id", "inline(array(struct(* EXCEPT (doc_id))))")
+    counts = settled.columns[:-1]
+    return settled.select(*counts, failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
 
 def _with_ngrams(docs: DataFrame, buckets: int, *carried: str) -> DataFrame:

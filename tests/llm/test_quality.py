@@ -51,6 +51,12 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     assert sorted(row.doc_id for row in judged if row.kept) == list(range(300))
 
 
+def test_a_filter_on_the_verdict_splits_no_text_again(spark, capsys):
+    judge_quality(documents(spark, ODD_ROWS), [0.0]).where("kept").explain()
+    # Once each for words, tokens and symbols.
+    assert capsys.readouterr().out.count("regexp_extract_all") == 3
+
+
 def test_no_rows_and_no_trusted_texts(spark):
     empty = documents(spark, [])
     assert fit_log_ratios(empty, documents(spark, ODD_ROWS), buckets=8) == [0.0] * 8

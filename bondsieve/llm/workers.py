@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from importlib.resources import files
 from importlib.resources.abc import Traversable
@@ -17,6 +18,7 @@ DEFAULT_BATCH_BYTES = 4 << 20
 
 _PACKAGE = "bondsieve"
 _ARCHIVE = f"{_PACKAGE}-sources.zip"
+_SENDING = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -26,8 +28,12 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
+    with _SENDING:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            _send_sources(spark)
+
+
+def _send_sources(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         _add_sources(archive, files(_PACKAGE), _PACKAGE)

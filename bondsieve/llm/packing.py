@@ -22,9 +22,11 @@ from bondsieve.functions.frames import summarise
 from bondsieve.llm.batches import cut_bytes, offsets_of
 from bondsieve.llm.word_encoder import encoder_for
 from bondsieve.llm.workers import prepare_workers
+from bondsieve.session import shuffle_partitions
 
 DOCUMENTS_PER_SHARD = 8192
 _SEQUENCES_PER_SHARD = 1 << 32
+_MAX_OPEN_SEQUENCES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -112,8 +114,9 @@ def best_fit(pieces: DataFrame, shards: int, capacity: Capacity = DEFAULT_CAPACI
     prepare_workers(pieces.sparkSession)
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
     unplaced = pieces.drop("sequence_id", "offset").withColumn("sequence_id", shard)
-    ordered = unplaced.repartitionById(shards, F.col("sequence_id").cast("int"))
-    ordered = ordered.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
+    tasks = min(shards, shuffle_partitions(pieces.sparkSession))
+    dealt = unplaced.repartitionById(tasks, F.col("sequence_id").cast("int"))
+    ordered = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sequences = None, _OpenSequences(capacity)
@@ -147,14 +150,18 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 class _OpenSequences:
-    """The room left in the sequences of one shard, a column for each."""
+    """The room left in the sequences of one shard, a column for each.
+
+    If very long or endlessly repeated documents overfill the shard, all its sequences so far are
+    closed. That bounds the memory and the time per piece.
+    """
 
     def __init__(self, capacity: Capacity) -> None:
         self._limits = capacity.limits
         self._longest = capacity.longest_piece
         self._scale = np.array(capacity.weights) / self._limits
         self._room = np.empty((3, 1), np.int64)
-        self._count = 0
+        self._count = self._closed = 0
 
     def place(self, length: int) -> tuple[int, int]:
         """Take room for a piece; return its sequence and its offset there."""
@@ -171,9 +178,11 @@ class _OpenSequences:
             chosen = self._open()
         offset = int(self._limits[0] - self._room[0, chosen])
         self._room[:, chosen] -= demand[:, 0]
-        return chosen, offset
+        return self._closed + chosen, offset
 
     def _open(self) -> int:
+        if self._count == _MAX_OPEN_SEQUENCES:
+            self._count, self._closed = 0, self._closed + self._count
         if self._count == self._room.shape[1]:
             self._room = np.hstack([self._room, self._room])
         self._room[:, self._count] = self._limits

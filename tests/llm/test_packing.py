@@ -76,6 +76,11 @@ def test_shards_stay_near_the_lower_bound_whatever_the_partitioning(spark):
     assert in_order(best_fit(pieces.repartition(5), 4).collect()) == in_order(placed)
 
 
+def test_an_endlessly_repeated_piece_is_placed_every_time(spark):
+    copies = spark.range(70_000).selectExpr("1L AS doc_id", "0 AS piece", "1500L AS length")
+    assert best_fit(copies, 8).select("sequence_id").distinct().count() == 70_000
+
+
 def test_a_null_length_takes_no_room_and_an_oversized_piece_is_refused(spark):
     assert {row.offset for row in best_fit(pieces_of(spark, [None, 7]), 1).collect()} == {0, 7}
     with pytest.raises(PythonException, match="fits no sequence"):

@@ -8,13 +8,13 @@ character may be split between tokens.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
@@ -33,6 +33,11 @@ _STAND_IN_OF_BYTE = {byte: 256 + number for number, byte in enumerate(_UNPRINTAB
 _BYTE_OF_STAND_IN = {stand_in: byte for byte, stand_in in _STAND_IN_OF_BYTE.items()}
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
+_ENCODED = "token_ids array<int>, starts array<int>, ends array<int>"
+_DECODED = "decoded_bytes binary, decoded_text string"
+
+Columns = dict[str, pa.Array]
+
 
 def tokenizer_from_ranks(path: str) -> Tokenizer:
     """A tokenizer for a file with one base64 token and its rank per line. Ranks become ids.
@@ -68,30 +73,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     ordinary text. Null and empty texts give empty arrays. Every row is encoded by itself, also
     one with a null or repeated id, and no rows give no rows.
     """
-    prepare_workers(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    spellings, spelling_offsets = flat_bytes(_token_bytes(tokenizer))
-    continues = spellings & 0xC0 == 0x80
-    characters_begun = np.diff(offsets_of(~continues)[spelling_offsets]).astype(np.int32)
-    characters_touched = characters_begun + continues[spelling_offsets[:-1]]
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, offsets = encoder_for(definition).encode(batch["text"])
-            running = offsets_of(characters_begun[ids]).astype(np.int32)
-            ends = running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "token_ids": pa.ListArray.from_arrays(offsets, ids),
-                    "starts": pa.ListArray.from_arrays(offsets, ends - characters_touched[ids]),
-                    "ends": pa.ListArray.from_arrays(offsets, ends),
-                }
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode_batches, "doc_id long, token_ids array<int>, starts array<int>, ends array<int>"
-    )
+    return _map_texts(docs, _Codec(docs.sparkSession, tokenizer).encode, _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -101,35 +83,66 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     character in the text. So does a null or unknown id. A null array decodes as empty. Columns
     that already have one of the two names are replaced.
     """
-    prepare_workers(encoded.sparkSession)
-    table = encoded.sparkSession.sparkContext.broadcast(_token_bytes(tokenizer))
+    codec = _Codec(encoded.sparkSession, tokenizer)
 
-    @F.arrow_udf("bytes binary, repaired string")
+    @F.arrow_udf(_DECODED)
     def join_tokens(token_ids: pa.Array) -> pa.Array:
-        unknown = len(table.value) - 1
+        return pa.record_batch(codec.decode(token_ids)).to_struct_array()
+
+    name = unused_name("decoded", encoded.columns)
+    results = {field: F.col(name)[field] for field in ("decoded_bytes", "decoded_text")}
+    return encoded.withColumn(name, join_tokens("token_ids")).withColumns(results).drop(name)
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The result of `encode` and then `decode`, with one Python worker per task instead of two."""
+    codec = _Codec(docs.sparkSession, tokenizer)
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        encoded = codec.encode(texts)
+        return encoded | codec.decode(encoded["token_ids"])
+
+    return _map_texts(docs, there_and_back, f"{_ENCODED}, {_DECODED}")
+
+
+class _Codec:
+    """Encodes and decodes one batch. Its vocabulary, which has a fixed size, is broadcast."""
+
+    def __init__(self, spark: SparkSession, tokenizer: Tokenizer) -> None:
+        prepare_workers(spark)
+        vocabulary = tokenizer.get_vocab()
+        # The bytes of every token by id, and last those that stand for an unknown id.
+        spellings = [_UNKNOWN] * (max(vocabulary.values()) + 2)
+        for token, number in vocabulary.items():
+            spellings[number] = token.translate(_BYTE_OF_STAND_IN).encode("latin-1")
+        self._spellings = spark.sparkContext.broadcast(pa.array(spellings, pa.binary()))
+        self._definition = spark.sparkContext.broadcast(tokenizer.to_str())
+
+    def encode(self, texts: pa.Array) -> Columns:
+        spellings, spelling_offsets = flat_bytes(self._spellings.value)
+        continues = spellings & 0xC0 == 0x80
+        characters_begun = np.diff(offsets_of(~continues)[spelling_offsets]).astype(np.int32)
+        characters_touched = characters_begun + continues[spelling_offsets[:-1]]
+        ids, offsets = encoder_for(self._definition).encode(texts)
+        running = offsets_of(characters_begun[ids]).astype(np.int32)
+        ends = running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets))
+        flat = {"token_ids": ids, "starts": ends - characters_touched[ids], "ends": ends}
+        return {name: pa.ListArray.from_arrays(offsets, values) for name, values in flat.items()}
+
+    def decode(self, token_ids: pa.Array) -> Columns:
+        unknown = len(self._spellings.value) - 1
         ids = token_ids.flatten().fill_null(unknown).to_numpy()
         known_ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-        data, byte_offsets = flat_bytes(table.value.take(known_ids))
+        data, byte_offsets = flat_bytes(self._spellings.value.take(known_ids))
         counts = pc.list_value_length(token_ids).fill_null(0).to_numpy()
         whole = cut_bytes(data, byte_offsets[offsets_of(counts)])
-        texts = pa.array(strings(whole), pa.string())
-        repaired = pc.if_else(pc.equal(texts.cast(pa.binary()), whole), None, texts)
-        return pa.StructArray.from_arrays([whole, repaired], ["bytes", "repaired"])
+        return {"decoded_bytes": whole, "decoded_text": pa.array(strings(whole), pa.string())}
 
-    name = unused_name("decoded", encoded.columns)
-    decoded = F.col(name)
-    text = F.coalesce(decoded["repaired"], decoded["bytes"].cast("string"))
-    return (
-        encoded.withColumn(name, join_tokens("token_ids"))
-        .withColumns({"decoded_bytes": decoded["bytes"], "decoded_text": text})
-        .drop(name)
-    )
 
+def _map_texts(docs: DataFrame, convert: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["doc_id"], **convert(batch["text"])})
 
-def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
-    """The bytes of every token by id, and last those that stand for an unknown id."""
-    vocabulary = tokenizer.get_vocab()
-    spellings = [_UNKNOWN] * (max(vocabulary.values()) + 2)
-    for token, number in vocabulary.items():
-        spellings[number] = token.translate(_BYTE_OF_STAND_IN).encode("latin-1")
-    return pa.array(spellings, pa.binary())
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(convert_batches, f"doc_id long, {schema}")

@@ -67,8 +67,7 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its token count, and digests of the ids and the bytes."""
     tokenizer = byte_bpe.tokenizer_from_ranks(vocabulary_path(BYTE_RANKS))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
-    return byte_bpe.decode(encoded, tokenizer).selectExpr(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
@@ -89,8 +88,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's identifiers by kind, and all its spans, disclosing terms included."""
 
     def listed(spans: str) -> Column:
-        each = F.expr(f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))")
-        return F.array_join(each, ",")
+        each = f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))"
+        return F.array_join(F.expr(each), ",")
 
     counts = [
         F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}")

@@ -24,9 +24,16 @@ _WORDS = r"regexp_extract_all(text, r'[^\x20\x09-\x0D]+', 0)"
 # A run of ASCII punctuation is a token of its own, so that markup and decoration are counted.
 _TOKENS = r"regexp_extract_all(text, r'\p{Punct}+|[^\s\p{Punct}]+', 0)"
 _LINES = r"filter(split(text, r'\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')"
-# Sorted, equal three-word windows are neighbours. The last two are short and so equal no other.
-_WINDOWS = """sort_array(transform(words, (word, at) ->
-    struct(concat_ws(' ', word, get(words, at + 1), get(words, at + 2)) AS window, at)))"""
+# Each three-word window as its hash and its place in one number, which sorts far faster than text.
+_HASHED_WINDOWS = """sort_array(transform(words, (word, at) ->
+    shiftleft(bigint(hash(word, get(words, at + 1), get(words, at + 2))), 32) | at))"""
+_SHARED_HASHES = """filter(hashed, (this, rank) ->
+    shiftright(this ^ get(hashed, rank - 1), 32) = 0
+    OR shiftright(this ^ get(hashed, rank + 1), 32) = 0)"""
+# Only those that share a hash are spelled out. The last two are short and so equal no other.
+_WINDOWS = f"""sort_array(transform(transform({_SHARED_HASHES}, this -> int(this & {2**32 - 1})),
+    at -> struct(concat_ws(' ', words[at], get(words, at + 1), get(words, at + 2)) AS window,
+                 at)))"""
 _REPEATED_WINDOWS = """filter(windows, (this, rank) ->
     this.window = get(windows, rank - 1).window OR this.window = get(windows, rank + 1).window)"""
 _REPEATED_WORDS = f"""size(array_distinct(flatten(
@@ -85,7 +92,7 @@ def judge_quality(
     table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<double>")
     total = F.aggregate("ngrams", F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
     parts = derive(_with_ngrams(docs, len(log_ratios), "doc_id"), words=_WORDS, lines=_LINES)
-    measured = derive(parts, windows=_WINDOWS).select(
+    measured = derive(derive(parts, hashed=_HASHED_WINDOWS), windows=_WINDOWS).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),

@@ -7,6 +7,7 @@ the steps keep the plan short and survive lost executors.
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,13 @@ from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.operators.parties import IS_WASH
 from bondsieve.operators.pointers import follow_pointers
-from bondsieve.storage.scratch import Materialized, broadcast_if_small, materialize
+from bondsieve.storage.scratch import (
+    Materialized,
+    broadcast_if_small,
+    materialize,
+    materialize_as_table,
+    materialize_pass,
+)
 
 DAMPING = 0.85
 TOLERANCE = 1e-8
@@ -98,7 +105,10 @@ def _cores(links: Materialized) -> DataFrame:
     neighbours = links.frame.filter("NOT own")
     per_dealer = partial(broadcast_if_small, rows=links.figures["dealers"])
     state = derive(_degrees(links), core_number="degree", changed="true")
-    while (saved := materialize(state, changed="count_if(changed)")).figures["changed"]:
+    for number in count(1):
+        saved = materialize_pass(state, number, changed="count_if(changed)")
+        if not saved.figures["changed"]:
+            break
         changed = per_dealer(saved.frame.filter("changed"))
         woken = neighbours.join(changed, "dealer_id", "semi").select("receiver").distinct()
         heard = neighbours.join(per_dealer(woken), "receiver", "semi")
@@ -132,7 +142,7 @@ def _components(links: Materialized) -> DataFrame:
     between = downward.toDF("high", "low")
     while (open_links := materialize(between)).rows:
         pointers = summarise(open_links.frame, ["high AS node"], target="min(low)")
-        walks = follow_pointers(materialize(pointers).frame, []).select("node", "target")
+        walks = follow_pointers(materialize_as_table(pointers).frame, []).select("node", "target")
         merged = broadcast_if_small(walks, links.figures["dealers"])
         labels = _renamed(labels, "component_id", merged)
         moved = _renamed(_renamed(open_links.frame, "high", merged), "low", merged)

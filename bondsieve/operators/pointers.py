@@ -11,11 +11,10 @@ from bondsieve.storage.scratch import (
     Materialized,
     broadcast_if_small,
     materialize,
-    materialize_as_table,
+    materialize_pass,
 )
 
 _OPEN_WALKS = "count_if(NOT ended)"
-_PASSES_PER_TABLE = 6
 
 
 def follow_pointers(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -32,9 +31,7 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
     walks, passes = materialize(started, open=_OPEN_WALKS), 0
     while walks.figures["open"]:
         passes += 1
-        # A checkpoint keeps Spark's size estimate, which each self-join squares. A table resets it.
-        save = materialize if passes % _PASSES_PER_TABLE else materialize_as_table
-        before, walks = walks, save(_double(walks, scope), open=_OPEN_WALKS)
+        before, walks = walks, materialize_pass(_double(walks, scope), passes, open=_OPEN_WALKS)
         # The open walk nearest to an end always reaches it, so no progress means only circles.
         if walks.figures["open"] == before.figures["open"]:
             break

@@ -17,6 +17,7 @@ from bondsieve.storage.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS_SETTING = "spark.bondsieve.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
+_PASSES_PER_TABLE = 6
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -59,6 +60,16 @@ def materialize_as_table(frame: DataFrame, /, **figures: str) -> Materialized:
     return Materialized(spark.read.schema(frame.schema).parquet(path), values.pop("rows"), values)
 
 
+def materialize_pass(frame: DataFrame, number: int, /, **figures: str) -> Materialized:
+    """As `materialize`, for pass `number` of a loop that joins its result with itself.
+
+    A checkpoint keeps Spark's size estimate, which each such join squares until merely planning
+    the next one takes minutes. So every few passes go through a table.
+    """
+    save = materialize if number % _PASSES_PER_TABLE else materialize_as_table
+    return save(frame, **figures)
+
+
 def observed(frame: DataFrame, /, **figures: str) -> tuple[DataFrame, Observation]:
     """`frame`, set up so that its next action also takes `rows` and the aggregates `figures`."""
     observation = Observation()

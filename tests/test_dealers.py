@@ -75,10 +75,10 @@ def test_a_network_without_links_has_no_rows(spark):
 
 
 def test_a_long_path_of_dealers_is_one_component_of_core_one(spark):
-    path = [f"d{number:02}" for number in random.Random(0).sample(range(31), 31)]
+    path = [f"d{number:02}" for number in random.Random(0).sample(range(61), 61)]
     links = ({"rptg_party_id": a, "cntra_party_id": b} for a, b in pairwise(path))
     found = network.core_numbers(post_reports(spark, *links))
-    assert values(found, "core_number", "component_id") == [(1, "d00")] * 31
+    assert values(found, "core_number", "component_id") == [(1, "d00")] * 61
 
 
 def test_lots_leave_in_the_order_they_came(spark):

@@ -137,7 +137,7 @@ def _passages(texts: DataFrame) -> DataFrame:
 def _term_frequencies(passages: DataFrame) -> DataFrame:
     """Each `term` of each `text` with its dampened frequency `tf`, keyed by the other columns."""
     keys = [name for name in passages.columns if name != "text"]
-    terms = passages.repartition(*keys).selectExpr(*keys, f"explode({_TERMS}) AS term")
+    terms = passages.dropDuplicates(keys).selectExpr(*keys, f"explode({_TERMS}) AS term")
     return summarise(terms, [*keys, "term"], tf="1 + ln(count(*))")
 
 

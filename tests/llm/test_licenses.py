@@ -58,9 +58,9 @@ def test_files_inherit_from_the_nearest_licence_file_above_them(spark):
 
 
 def test_similarity_is_the_cosine_of_tf_idf_vectors_and_the_root_bequeaths(spark):
-    rows = [(1, "LICENSE", "license red red"), (2, "a/b", "red")]
+    rows = [(1, "LICENSE", "license red red")] * 2 + [(2, "a/b", "red")]
     templates = {"Red": ["license red"], "Blue": ["license blue"]}
-    of_license, of_red = (1 + math.log(3 / 2)) * math.log(2), math.log(3)
+    of_license, of_red = (1 + math.log(4 / 3)) * math.log(2), math.log(3)
     twice = (1 + math.log(2)) * of_red
     cosine = (of_license**2 + twice * of_red) / math.hypot(of_license, twice)
     cosine /= math.hypot(of_license, of_red)

@@ -75,7 +75,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: in
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, and `ids`
     as little-endian 32-bit integers. A null or empty text is one piece of just `end_id`. Rows with
-    a null or repeated id are documents like any other, and no rows give no rows.
+    a null or repeated id are documents like any other, and no rows give no rows. The text of a
+    special token is ordinary text, so that no document can forge one.
     """
     prepare_workers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))

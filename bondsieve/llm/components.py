@@ -1,6 +1,6 @@
 """Connected components of a graph with 64-bit nodes, by alternating large and small stars.
 
-The rounds are those of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+The passes are those of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 They never add links, and a hub's links meet only in joins that Spark can split.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.llm.batches import gathered
 from bondsieve.llm.workers import prepare_workers
-from bondsieve.storage.scratch import materialize
+from bondsieve.storage.scratch import materialize, materialize_pass
 
 LINK_SCHEMA = "node long, root long"
 
@@ -25,7 +25,7 @@ def component_roots(links: DataFrame, links_per_task: int = 1 << 19) -> DataFram
     """For each linked `node` but the smallest of its component, that smallest one as `root`.
 
     `links` has two columns of nodes, in either order. Tasks first shrink up to `links_per_task`
-    links at a time to stars, which spares the rounds most of their work.
+    links at a time to stars, which spares the passes most of their work.
     """
     prepare_workers(links.sparkSession)
     saved = materialize(links.toDF("node", "root"))
@@ -40,9 +40,11 @@ def component_roots(links: DataFrame, links_per_task: int = 1 << 19) -> DataFram
 
     tasks = max(1, math.ceil(saved.rows / links_per_task))
     stars = materialize(saved.frame.repartition(tasks).mapInArrow(local_stars, LINK_SCHEMA))
-    changed = stars.rows
+    changed, passes = stars.rows, 0
     while changed:
-        stars = materialize(_small_stars(_large_stars(stars.frame)), changed="count_if(moved)")
+        passes += 1
+        relinked = _small_stars(_large_stars(stars.frame))
+        stars = materialize_pass(relinked, passes, changed="count_if(moved)")
         changed = stars.figures["changed"]
     return stars.frame.select("node", "root")
 

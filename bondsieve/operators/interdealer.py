@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bondsieve.functions.frames import derive, summarise
+from bondsieve.functions.frames import derive, summarise, union_all
 from bondsieve.functions.trades import BUYER, SELLER
 from bondsieve.operators.joins import join_on
 from bondsieve.operators.ordering import number_occurrences
 from bondsieve.schemas import BOND_DAY
-from bondsieve.storage.scratch import materialize
+from bondsieve.storage.scratch import Materialized, broadcast_if_small, materialize
 
 # Execution times are self-reported and often differ, so they identify nothing.
 LOT = (*BOND_DAY, "rptd_pr", "entrd_vol_qt")
@@ -54,25 +54,28 @@ def pair_dealer_reports(transactions: DataFrame) -> DataFrame:
     )
 
 
-def drop_mirrored_buys(trades: DataFrame, /, **counted: str) -> tuple[DataFrame, dict[str, int]]:
+def sold_lots(trades: DataFrame) -> Materialized:
+    """Enhanced feed: the lots that a dealer sold to a dealer, and the figure `trades` of all rows.
+
+    All other trades fold into one row that isn't `sold`, so the same narrow pass counts them.
+    """
+    is_sale = "(cntra_mp_id = 'D' AND rpt_side_cd = 'S')"
+    keys = [f"{is_sale} AS sold", *(f"IF({is_sale}, {term}, NULL) AS {term}" for term in LOT)]
+    lots = summarise(trades, keys, trades="count(*)")
+    return materialize(lots, trades="coalesce(sum(trades), 0)")
+
+
+def drop_mirrored_buys(trades: DataFrame, *lots: Materialized) -> DataFrame:
     """Enhanced feed: one dealer sell removes every dealer buy of the same lot.
 
     Without dealer ids the reports cannot be paired one to one. Dealer rows of an unknown side go.
-    A first pass over a few columns finds the lots that dealers sold, and also counts the `trades`
-    that meet each of the `counted` conditions.
+    `lots` are the `sold_lots` of the parts that `trades` is made of, if these are known already.
     """
-    is_sale = "(cntra_mp_id = 'D' AND rpt_side_cd = 'S')"
-    lots = summarise(
-        trades,
-        [f"{is_sale} AS _sold", *(f"IF({is_sale}, {term}, NULL) AS {term}" for term in LOT)],
-        _trades="count(*)",
-        **{name: f"count_if({condition})" for name, condition in counted.items()},
-    )
-    saved = materialize(lots, **{name: f"coalesce(sum({name}), 0)" for name in counted})
+    lots = lots or (sold_lots(trades),)
+    sold = union_all(part.frame for part in lots).filter("sold").select(*LOT)
+    lookup = broadcast_if_small(sold, sum(part.rows for part in lots))
     sided = trades.filter("cntra_mp_id != 'D' OR rpt_side_cd IN ('B', 'S')")
-    is_purchase = "cntra_mp_id = 'D' AND rpt_side_cd = 'B'"
-    sold = saved.lookup.filter("_sold").select(*LOT)
-    return join_on(sided, sold, LOT, "anti", is_purchase), saved.figures
+    return join_on(sided, lookup, LOT, "anti", "cntra_mp_id = 'D' AND rpt_side_cd = 'B'")
 
 
 def two_sided_lots(trades: DataFrame) -> DataFrame:

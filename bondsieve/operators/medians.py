@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.operators.calendar import (
     MONTH_START,
@@ -132,9 +134,10 @@ def approximate_window_medians(trades: DataFrame, holidays: DataFrame) -> DataFr
     summary = f"""transform(sequence(1, nullif(points, 0)), point -> struct(
         quantiles[INT((2 * point - 1) * {SUMMARY_POINTS} DIV (2 * points))] AS price,
         {trades_through("point")} - {trades_through("(point - 1)")} AS weight))"""
+    calendar = Calendar(holidays)
     days = sketches.selectExpr(*BOND_DAY, f"{summary} AS summary")
     merged = derive(
-        _with_merged_windows(days, Calendar(holidays), ["summary"]),
+        _with_merged_windows(_in_stretches(days, calendar), calendar, ["summary"]),
         window_trades="aggregate(summary_9, 0L, (total, point) -> total + point.weight)",
     )
     middle = """aggregate(summary_9, struct(DOUBLE(NULL) AS price, 0L AS weight), (passed, point) ->
@@ -162,7 +165,8 @@ def weighted_medians(
 
 
 def _price_medians(trades: DataFrame, holidays: DataFrame) -> Medians:
-    return take_medians(trades.selectExpr(*PRICE_LEVEL), Calendar(holidays), crowded_months(trades))
+    steps = [partial(Calendar, holidays), partial(crowded_months, trades)]
+    return take_medians(trades.selectExpr(*PRICE_LEVEL), *side_by_side(trades.sparkSession, steps))
 
 
 def _by_weight(rows: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
@@ -179,9 +183,10 @@ def _array_medians(rows: DataFrame, calendar: Calendar, prices: Sequence[str]) -
         return f"get({array}, INT({lower})) / 2 + get({array}, INT({upper})) / 2"
 
     details = ", ".join(column for column in rows.columns if column not in BOND_DAY)
+    # Lists don't shrink by partial aggregation, so one shuffle serves the days and their windows.
     days = summarise(
-        rows,
-        BOND_DAY,
+        _in_stretches(rows, calendar).repartition("cusip_id", "stretch"),
+        ["cusip_id", "stretch", "trd_exctn_dt"],
         members=f"collect_list(struct({details}))",
         **{price: f"sort_array(collect_list({price}))" for price in prices},
     )
@@ -194,16 +199,21 @@ def _array_medians(rows: DataFrame, calendar: Calendar, prices: Sequence[str]) -
     )
 
 
+def _stretch(shift: int = 0) -> str:
+    return f"(idx + {shift}) DIV {_STRETCH_TRADING_DAYS}"
+
+
+def _in_stretches(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each row with its own `stretch` of days, and again with the next if its windows reach it."""
+    reaching = f"explode(sequence({_stretch(-WINDOW_REACH)}, {_stretch(WINDOW_REACH)}))"
+    return derive(derive(rows, idx=calendar.index("trd_exctn_dt")), stretch=reaching).drop("idx")
+
+
 def _with_merged_windows(days: DataFrame, calendar: Calendar, arrays: Sequence[str]) -> DataFrame:
-    """Add to each bond-day `<array>_9`, the sorted elements of that array over its window."""
-    # A day near the end of its stretch also goes to the next one, whose windows reach it.
-    first, own, last = (
-        f"(idx + {shift}) DIV {_STRETCH_TRADING_DAYS}" for shift in (-WINDOW_REACH, 0, WINDOW_REACH)
-    )
-    spread = derive(calendar.with_positions(days), stretch=f"explode(sequence({first}, {last}))")
+    """From bond-days in stretches: each once, with each array's sorted window as `<array>_9`."""
     window = f"OVER (PARTITION BY cusip_id, stretch {NINE_DAY_FRAME})"
     merged = {f"{name}_9": f"sort_array(flatten(collect_list({name}) {window}))" for name in arrays}
-    return derive(spread, **merged).filter(f"stretch = {own}")
+    return derive(calendar.with_positions(days), **merged).filter(f"stretch = {_stretch()}")
 
 
 def _counted_medians(levels: DataFrame, calendar: Calendar, prices: Sequence[str]) -> DataFrame:

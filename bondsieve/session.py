@@ -11,6 +11,8 @@ SETTINGS = {
     # A few bonds and dealers dominate every join, so skewed partitions are always worth a split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Reports compress well, so even a small shuffle holds enough work for several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,6 +23,8 @@ SETTINGS = {
     # A whole job compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the whole plan anew after every stage, even without a web page to show it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -35,7 +35,7 @@ def test_medians_scan_once_join_nothing_and_never_gather_a_whole_bond(spark, tin
     plan = plan_of(medians.bond_day_medians(tables.trades, tables.holidays), capsys)
     assert (plan.count("FileScan"), plan.count("Join"), plan.count("Broadcast")) == (1, 0, 0)
     second_keys = re.findall(r"Exchange hashpartitioning\(cusip_id#\d+, (\w+)", plan)
-    assert second_keys == ["stretch", "trd_exctn_dt"]
+    assert second_keys == ["stretch"]
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, capsys):

@@ -52,6 +52,8 @@ class WordEncoder:
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
         id_bytes, byte_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        # The remembered words are copied as they grow, and Arrow would hold on to every old copy.
+        pa.default_memory_pool().release_unused()
         return id_bytes.view("<i4"), byte_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondsieve.llm.batches import cut_bytes, flat_bytes, gathered, joined_items, run_offsets
+from bondsieve.session import shuffle_partitions
 
 # An anchor at `at` in a batch's bytes, and the starts of the first and last window that it serves.
 ANCHOR = np.dtype([("hash", "u8"), ("row", "i4"), ("at", "i4"), ("first", "i4"), ("last", "i4")])
@@ -54,7 +55,8 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator
 def recurring_anchors(docs: DataFrame, window: int) -> DataFrame:
     """`doc_id` and the byte `positions` of its anchors whose substring may occur more than once."""
     corpus_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, math.ceil(corpus_bytes * 4 / window / _SIGHTINGS_AT_ONCE))
+    needed = math.ceil(corpus_bytes * 4 / window / _SIGHTINGS_AT_ONCE)
+    buckets = max(needed, shuffle_partitions(docs.sparkSession))
     deal = partial(_deal_sightings, window=window, buckets=buckets)
     # In a fixed order, a task that is run again sends every sighting to the same bucket again.
     ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")

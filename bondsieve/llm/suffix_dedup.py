@@ -40,6 +40,7 @@ from bondsieve.llm.suffix_runs import (
     suffix_layout,
 )
 from bondsieve.llm.workers import prepare_workers
+from bondsieve.session import shuffle_partitions
 from bondsieve.storage.scratch import materialize_as_table, releasing_shuffles
 
 MAX_RANGES = 1 << 15
@@ -141,7 +142,7 @@ def _plan_routing(
     texts: DataFrame, anchors: DataFrame, count: int, window: int, suffixes_per_task: int
 ) -> _Routing:
     """Choose splitters, and find the crowded anchors, in a bounded sample of the suffixes."""
-    parts = max(1, math.ceil(count / suffixes_per_task))
+    parts = max(shuffle_partitions(texts.sparkSession), math.ceil(count / suffixes_per_task))
     ranges = min(parts, MAX_RANGES)
     wanted = ranges * _SAMPLES_PER_RANGE
     drawn = (
@@ -156,13 +157,13 @@ def _plan_routing(
     sample = np.sort(np.array(found, f"S{anchor_length(window)}"))
     distinct, counts = np.unique(sample, return_counts=True)
     crowded = counts >= _CROWDED_SAMPLES
-    windows_per_anchor = window / 4
+    crowd_windows = count * counts[crowded].sum() / max(len(sample), 1) * window / 4
     return _Routing(
         window=window,
         splitters=np.unique(sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]),
         lanes=math.ceil(parts / ranges),
         crowded=distinct[crowded],
-        crowd_parts=1 + int(parts * windows_per_anchor * counts[crowded].sum() / wanted),
+        crowd_parts=max(parts, math.ceil(crowd_windows / suffixes_per_task)),
     )
 
 

@@ -96,12 +96,15 @@ def disclosures(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return _disclosures(docs, _mentions(docs, policy), policy)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.xxhash64("text").alias("text_key"), "text")
+
+
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
     """One row per document and entity, with the terms that stand near the entity there."""
     prepare_workers(docs.sparkSession)
     find = partial(_find_mentions, window=policy.window_words)
-    keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    found = keyed.mapInArrow(find, "text_key long, entity string, terms array<string>")
+    found = _keyed(docs).mapInArrow(find, "text_key long, entity string, terms array<string>")
     return materialize(found).frame
 
 
@@ -127,23 +130,39 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
 
 
 def _with_disclosing_terms(docs: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
-    """`docs` with one more column, and from it the terms that disclose a row's own entities."""
+    """`docs` with one more column, and from it a row's terms that disclose its own entities.
+
+    Texts meet disclosures by term. By entity, one that is in every footer would bring all its
+    terms to all those texts.
+    """
     mentions = _mentions(docs, policy)
-    exposed = mentions.select("text_key", "entity").distinct()
+    with releasing_shuffles(docs.sparkSession):
+        risky = _as_lookup(_disclosures(docs, mentions, policy), "entity || term")
+    exposed = materialize(
+        mentions.join(risky.select("entity").distinct(), "entity", "left_semi")
+        .select("text_key", "entity")
+        .distinct()
+    )
+    texts = _keyed(docs).join(exposed.lookup.select("text_key"), "text_key", "left_semi")
+    used = texts.mapInArrow(_list_terms, "text_key long, term string").join(risky, "term")
     by_text = summarise(
-        exposed.join(_disclosures(docs, mentions, policy), "entity"),
+        used.join(exposed.frame, ["text_key", "entity"], "left_semi"),
         ["text_key"],
         terms="collect_set(term)",
     )
-    with releasing_shuffles(docs.sparkSession):
-        saved = materialize(by_text, size="sum(octet_length(concat_ws('', terms)))")
     name = unused_name("disclosing", docs.columns)
-    weight = saved.rows + (saved.figures["size"] or 0) // _BYTES_PER_LOOKUP_ROW
-    lookup = broadcast_if_small(saved.frame.select(F.struct("*").alias(name)), weight)
+    lookup = _as_lookup(by_text, "concat_ws('', terms)").select(F.struct("*").alias(name))
     found = F.col(name)
     return docs.join(lookup, F.xxhash64("text") == found["text_key"], "left"), found["terms"]
 
 
+def _as_lookup(rows: DataFrame, content: str) -> DataFrame:
+    """`rows` as a join side, broadcast only if they are few and their text `content` is short."""
+    saved = materialize(rows, size=f"coalesce(sum(octet_length({content})), 0)")
+    weight = saved.rows + saved.figures["size"] // _BYTES_PER_LOOKUP_ROW
+    return broadcast_if_small(saved.frame, weight)
+
+
 def _generalised(term: str) -> str:
     return f"{term[:_KEPT_LETTERS]}*"
 
@@ -166,6 +185,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": list(counts), "documents": list(counts.values())})
 
 
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [list(_terms_of(_WORD.findall(text))) for text in strings(batch["text"])]
+        terms = pa.array(found, pa.list_(pa.string()))
+        keys = batch["text_key"].take(terms.value_parent_indices())
+        yield pa.record_batch({"text_key": keys, "term": terms.flatten()})
+
+
 def _words_outside(text: str, spans: Iterable[Span]) -> list[re.Match[str]]:
     covered = bytearray(len(text))
     for span in spans:

@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.llm.batches import gathered
 from bondsieve.llm.workers import prepare_workers
-from bondsieve.storage.scratch import materialize, materialize_pass
+from bondsieve.storage.scratch import (
+    Materialized,
+    broadcast_if_small,
+    materialize,
+    materialize_pass,
+)
 
 LINK_SCHEMA = "node long, root long"
 
@@ -43,10 +48,10 @@ def component_roots(links: DataFrame, links_per_task: int = 1 << 19) -> DataFram
     changed, passes = stars.rows, 0
     while changed:
         passes += 1
-        relinked = _small_stars(_large_stars(stars.frame))
+        relinked = _small_stars(_large_stars(stars))
         stars = materialize_pass(relinked, passes, changed="count_if(moved)")
         changed = stars.figures["changed"]
-    return stars.frame.select("node", "root")
+    return stars.lookup.select("node", "root")
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -64,10 +69,10 @@ def star_links(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[leaves], "root": nodes[roots[leaves]]})
 
 
-def _large_stars(links: DataFrame) -> DataFrame:
+def _large_stars(links: Materialized) -> DataFrame:
     """Move the smaller end of each link on to its own smallest neighbour."""
-    lowest = summarise(links, ["node"], lowest="min(root)").toDF("root", "lowest")
-    return links.join(lowest, "root", "left").selectExpr(
+    lowest = summarise(links.frame, ["node"], lowest="min(root)").toDF("root", "lowest")
+    return links.frame.join(broadcast_if_small(lowest, links.rows), "root", "left").selectExpr(
         "node", "coalesce(lowest, root) AS root", "lowest IS NOT NULL AS moved"
     )
 

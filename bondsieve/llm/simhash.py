@@ -78,10 +78,12 @@ def drop_near_duplicates(
     A row without an id cannot be told from its class, so it goes only if it is an exact repeat.
     """
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    verdicts = summarise(classes, ["doc_id"], stays="bool_or(doc_id = component_id)")
-    copies = materialize(verdicts.where("NOT stays").select("doc_id")).lookup
+    ids = summarise(classes, ["doc_id"], stays="bool_or(doc_id = component_id)", uses="count(*)")
+    odd = materialize(ids.where("NOT stays OR uses > 1"), repeated="count_if(uses > 1)")
+    copies = odd.lookup.where("NOT stays").select("doc_id")
     kept = docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    # Unique ids rule out repeated rows, and so spare the texts a shuffle.
+    return kept.dropDuplicates(["doc_id", "text"]) if odd.figures["repeated"] else kept
 
 
 def spanning_links(distinct: DataFrame, max_distance: int, bucket_size: int = 1024) -> DataFrame:

@@ -22,14 +22,15 @@ from bondsieve.functions.frames import derive
 from bondsieve.llm.batches import offsets_of
 from bondsieve.llm.small_world import SmallWorld
 from bondsieve.llm.workers import prepare_workers
+from bondsieve.session import shuffle_partitions
 from bondsieve.storage.scratch import materialize_as_table
 
 INDEX_SCHEMA = """shard int, dimension int, degree int, vectors binary, neighbours array<int>,
     vec_ids array<long>, id_offsets array<long>"""
 _BLOCK_SCHEMA = "block int, dimension int, query_ids array<long>, queries binary"
+_SHARD_KEY = ("shard", "dimension")
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> abs(x) < double('inf'))"""
-_MAX_SEARCH_TASKS = 1 << 17
 
 
 def build_index(
@@ -61,7 +62,7 @@ def build_index(
             }
         )
 
-    shards, _ = _in_groups(vectors, shard_size)
+    shards = _in_groups(vectors, shard_size)
     return materialize_as_table(shards.applyInArrow(index_shard, INDEX_SCHEMA)).frame
 
 
@@ -75,19 +76,20 @@ def search_index(
     """
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in batch.to_struct_array():
-                yield from _search_shard(pair, count, max(beam, 2 * count))
+        shard = None
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            if not row["block"].is_valid:
+                shard = row
+            elif shard is not None and all(row[key] == shard[key] for key in _SHARD_KEY):
+                yield from _search_shard(shard, row, count, max(beam, 2 * count))
 
     shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
-    groups, blocks = _in_groups(queries, block_size)
-    visits = groups.applyInArrow(_pack_block, _BLOCK_SCHEMA).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    )
-    tasks = min(shards * blocks, _MAX_SEARCH_TASKS)
+    blocks = _in_groups(queries, block_size).applyInArrow(_pack_block, _BLOCK_SCHEMA)
+    visits = derive(blocks, shard=f"explode(sequence(0, {shards - 1}))")
+    # Each graph reaches its task once, and the blocks of queries stream in behind it.
     found = (
-        index.join(visits.hint("merge"), ["shard", "dimension"])
-        .repartitionById(tasks, F.expr(f"int((bigint(block) * {shards} + shard) % {tasks})"))
+        _spread(index.unionByName(visits, allowMissingColumns=True), "shard", shards)
+        .sortWithinPartitions(*_SHARD_KEY, "block")
         .mapInArrow(search_shards, "query_id long, vec_id long, score double")
     )
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
@@ -95,15 +97,20 @@ def search_index(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _in_groups(vectors: DataFrame, size: int) -> tuple[GroupedData, int]:
-    """The usable rows, dealt by id into groups of about `size`, and the number of those."""
+def _spread(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Deal the `count` values of the column `number` evenly over tasks, however small they are."""
+    return rows.repartitionById(min(count, shuffle_partitions(rows.sparkSession)), number)
+
+
+def _in_groups(vectors: DataFrame, size: int) -> GroupedData:
+    """The usable rows, dealt by id into groups of about `size`."""
     prepare_workers(vectors.sparkSession)
     usable = vectors.where(_USABLE).selectExpr(
         "bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS dimension"
     )
     groups = max(1, math.ceil(usable.count() / size))
     dealt = derive(usable, group=f"int(pmod(xxhash64(vec_id), {groups}))")
-    return dealt.repartitionById(groups, "group").groupBy("group", "dimension"), groups
+    return _spread(dealt, "group", groups).groupBy("group", "dimension")
 
 
 def _one_vector_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -127,17 +134,19 @@ def _pack_block(rows: pa.Table) -> pa.Table:
     )
 
 
-def _search_shard(pair: pa.StructScalar, count: int, beam: int) -> Iterator[pa.RecordBatch]:
+def _search_shard(
+    shard: pa.StructScalar, block: pa.StructScalar, count: int, beam: int
+) -> Iterator[pa.RecordBatch]:
     """The `count` best rows of one shard for each query of one block."""
     vectors, queries = (
-        np.frombuffer(pair[name].as_py(), "<f8").reshape(-1, pair["dimension"].as_py())
-        for name in ("vectors", "queries")
+        np.frombuffer(packed.as_py(), "<f8").reshape(-1, shard["dimension"].as_py())
+        for packed in (shard["vectors"], block["queries"])
     )
-    neighbours, vec_ids, id_offsets, query_ids = (
-        pair[name].values.to_numpy()
-        for name in ("neighbours", "vec_ids", "id_offsets", "query_ids")
+    neighbours, vec_ids, id_offsets = (
+        shard[name].values.to_numpy() for name in ("neighbours", "vec_ids", "id_offsets")
     )
-    graph = SmallWorld.from_flat(vectors, neighbours, pair["degree"].as_py())
+    query_ids = block["query_ids"].values.to_numpy()
+    graph = SmallWorld.from_flat(vectors, neighbours, shard["degree"].as_py())
     for first in range(0, len(queries), graph.wave):
         found = graph.search(queries[first : first + graph.wave], beam)
         query, node = first + np.nonzero(found >= 0)[0], found[found >= 0]

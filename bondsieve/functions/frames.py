@@ -31,6 +31,11 @@ def aside_names(names: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     return aside
 
 
+def let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`, computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns. Every expression sees the columns as they were before."""
     return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})

@@ -1,18 +1,19 @@
 """The trading calendar: Mondays to Fridays that aren't listed as holidays.
 
 The trading days up to a date are its weekdays less its holidays. The first is arithmetic and the
-second a binary search in the holiday list. So any date is answered where it stands, without a
+second a look at a bitmap of the holidays. So any date is answered where it stands, without a
 table of days, a join or a look at the other dates.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from bondsieve.functions.frames import derive
+from bondsieve.functions.frames import derive, let
 from bondsieve.schemas import BOND_DAY
 
 # The span of the published calendar.
@@ -50,15 +51,24 @@ class Calendar:
         if len(listed) > MAX_HOLIDAYS:
             raise ValueError(f"a holiday table may list at most {MAX_HOLIDAYS} weekdays")
         self._closed = sorted({number for (number,) in listed})
+        # A word per 64 days, from the day before the first holiday to the day after the last.
+        self._first = min(self._closed, default=0) - 1
+        self._last = max(self._closed, default=0) + 1
+        self._words = [0] * ((self._last - self._first) // 64 + 1)
+        for word, bit in (divmod(number - self._first, 64) for number in self._closed):
+            self._words[word] += 1 << bit if bit < 63 else -(1 << bit)
+        self._before_word = [
+            bisect_left(self._closed, start) for start in range(self._first, self._last + 1, 64)
+        ]
 
     def is_trading(self, day: str) -> str:
-        closed = f"array_contains({_array(self._closed)}, {_number(day)})"
-        return f"(weekday({day}) < 5 AND NOT {closed})"
+        return f"(weekday({day}) < 5 AND {self._bits_through(day)} >= 0)"
 
     def index(self, day: str) -> str:
         """A count of trading days that rises by one on each of them and stays level between."""
-        weekdays = "number DIV 7 * 5 + least(number % 7 + 1, 5)"
-        return _let("number", _number(day), f"INT({weekdays}) - {_rank(self._closed, 'number')}")
+        weekdays = f"INT({_number(day)} DIV 7) * 5 + least({_number(day)} % 7 + 1, 5)"
+        earlier = f"{_array(self._before_word)}[shiftright({self._place(day)}, 6)]"
+        return f"({weekdays} - {earlier} - bit_count({self._bits_through(day)}))"
 
     def days_between(self, start: str, end: str) -> str:
         """The trading days after `start`, up to and including `end`."""
@@ -67,8 +77,8 @@ class Calendar:
     def trading_day(self, index: str) -> str:
         """The trading day that has this `index`."""
         reopenings = [day // 7 * 5 + day % 7 + 1 - rank for rank, day in enumerate(self._closed)]
-        earlier_weekdays = _let("wanted", index, f"wanted - 1 + {_rank(reopenings, 'wanted')}")
-        number = _let("weekdays", earlier_weekdays, "weekdays DIV 5 * 7 + weekdays % 5")
+        earlier_weekdays = let("wanted", index, f"wanted - 1 + {_rank(reopenings, 'wanted')}")
+        number = let("weekdays", earlier_weekdays, "weekdays DIV 5 * 7 + weekdays % 5")
         return f"date_from_unix_date(INT({number}) - {_EPOCH})"
 
     def window_start(self, day: str) -> str:
@@ -84,6 +94,14 @@ class Calendar:
         position = f"idx * {_STEP}L + IF({self.is_trading('trd_exctn_dt')}, 0, idx + 1)"
         return derive(derive(rows, idx=self.index("trd_exctn_dt")), position=position)
 
+    def _place(self, day: str) -> str:
+        return f"(least(greatest({_number(day)}, {self._first}), {self._last}) - ({self._first}))"
+
+    def _bits_through(self, day: str) -> str:
+        """The day's word of the bitmap, shifted so that its own bit is the highest."""
+        word = f"{_array(self._words, 'bigint')}[shiftright({self._place(day)}, 6)]"
+        return f"shiftleft({word}, 63 - {self._place(day)} % 64)"
+
 
 def trading_calendar(
     holidays: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
@@ -108,17 +126,12 @@ def bond_day_windows(trades: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _number(day: str) -> str:
-    return f"unix_date({day}) + {_EPOCH}"
+    return f"(unix_date({day}) + {_EPOCH})"
 
 
-def _array(numbers: Sequence[int]) -> str:
+def _array(numbers: Sequence[int], kind: str = "int") -> str:
     """One literal for the parser, which the optimizer folds into a constant array."""
-    return f"from_json('{list(numbers)}', 'array<int>')"
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """`body`, in which `name` stands for `value`, computed once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return f"from_json('{list(numbers)}', 'array<{kind}>')"
 
 
 def _rank(ascending: Sequence[int], value: str) -> str:

@@ -11,8 +11,6 @@ SETTINGS = {
     # A few bonds and dealers dominate every join, so skewed partitions are always worth a split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Reports compress well, so even a small shuffle holds enough work for several cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (

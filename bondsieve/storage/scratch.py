@@ -35,9 +35,14 @@ class Materialized:
         return broadcast_if_small(self.frame, self.rows)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most rows that a broadcast side of a join may have."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     """Hint a broadcast join if the counted `rows` are few, and else a sort-merge join."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    limit = broadcast_limit(frame.sparkSession)
     return F.broadcast(frame) if rows <= limit else frame.hint("merge")
 
 

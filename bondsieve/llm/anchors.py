@@ -23,11 +23,13 @@ from bondsieve.session import shuffle_partitions
 
 # An anchor at `at` in a batch's bytes, and the starts of the first and last window that it serves.
 ANCHOR = np.dtype([("hash", "u8"), ("row", "i4"), ("at", "i4"), ("first", "i4"), ("last", "i4")])
-_SIGHTING = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("position", "i4"), ("repeated", "?")])
+# The first of several equal sightings counts the `uses` of them all, and the others have none.
+_SIGHTING = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("position", "i4"), ("uses", "u4")])
 
 _BLOCK_WINDOWS = 1 << 15
 _PLACE_BITS = np.uint64((1 << 17) - 1)
 _SIGHTINGS_AT_ONCE = 1 << 19
+_FREQUENT_USES = 32
 
 
 def anchor_length(window: int) -> int:
@@ -53,19 +55,25 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator
 
 
 def recurring_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """`doc_id` and the byte `positions` of its anchors whose substring may occur more than once."""
+    """`doc_id` and the byte `positions` of its anchors whose substring may occur more than once.
+
+    One document per frequent substring also lists it in `frequent`, with its `position` there and
+    its `uses` in the whole corpus.
+    """
     corpus_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     needed = math.ceil(corpus_bytes * 4 / window / _SIGHTINGS_AT_ONCE)
     buckets = max(needed, shuffle_partitions(docs.sparkSession))
     deal = partial(_deal_sightings, window=window, buckets=buckets)
     # In a fixed order, a task that is run again sends every sighting to the same bucket again.
     ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    frequent = F.when(F.col("uses") >= _FREQUENT_USES, F.struct("position", "uses"))
     return (
         ordered.mapInArrow(deal, "bucket long, sightings binary")
         .groupBy("bucket")
-        .applyInArrow(_keep_recurring, "doc_id long, position int")
+        .applyInArrow(_keep_recurring, "doc_id long, position int, uses long")
         .groupBy("doc_id")
-        .agg(F.collect_set("position").alias("positions"))
+        .agg(F.collect_set("position"), F.collect_list(frequent))
+        .toDF("doc_id", "positions", "frequent")
     )
 
 
@@ -96,7 +104,7 @@ def _sightings(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.nd
         data, offsets = flat_bytes(batch["text"])
         doc_ids = batch["doc_id"].to_numpy()
         for anchors in find_anchors(data, offsets, window):
-            sightings = np.zeros(len(anchors), _SIGHTING)
+            sightings = np.ones(len(anchors), _SIGHTING)
             sightings["hash"] = anchors["hash"]
             sightings["doc_id"] = doc_ids[anchors["row"]]
             sightings["position"] = anchors["at"] - offsets[anchors["row"]]
@@ -108,8 +116,9 @@ def _deal_sightings(
 ) -> Iterator[pa.RecordBatch]:
     """Send one sighting per hash to the hash's bucket. Further ones are settled and go anywhere."""
     for unordered in gathered(_sightings(batches, window), _SIGHTINGS_AT_ONCE):
-        sightings, further = _mark_repeated(unordered)
-        salt = np.arange(len(sightings), dtype=np.uint64) * further
+        sightings, uses = _count_uses(unordered)
+        sightings["uses"] = uses
+        salt = np.arange(len(sightings), dtype=np.uint64) * (uses == 0)
         bucket = ((sightings["hash"] + salt) % np.uint64(buckets)).view(np.int64)
         order = np.lexsort((sightings["doc_id"], bucket))
         offsets = run_offsets(bucket[order])
@@ -122,14 +131,15 @@ def _deal_sightings(
 
 
 def _keep_recurring(bucket: pa.Table) -> pa.Table:
-    sightings, _ = _mark_repeated(joined_items(bucket["sightings"], _SIGHTING))
-    recurring = sightings["repeated"]
-    return pa.table({name: sightings[name][recurring] for name in ("doc_id", "position")})
+    sightings, uses = _count_uses(joined_items(bucket["sightings"], _SIGHTING))
+    columns = {"doc_id": sightings["doc_id"], "position": sightings["position"], "uses": uses}
+    return pa.table({name: values[uses != 1] for name, values in columns.items()})
 
 
-def _mark_repeated(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sightings by hash, with equal ones marked, and which of them follow an equal one."""
+def _count_uses(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sightings by hash, and the uses of each hash gathered on its first sighting."""
     ordered = sightings[np.argsort(sightings["hash"])]
-    further = np.append(False, ordered["hash"][1:] == ordered["hash"][:-1])
-    ordered["repeated"] |= further | np.roll(further, -1)
-    return ordered, further
+    firsts = run_offsets(ordered["hash"])[:-1]
+    uses = np.zeros(len(ordered), np.int64)
+    uses[firsts] = np.add.reduceat(ordered["uses"], firsts, dtype=np.int64)
+    return ordered, uses

@@ -44,8 +44,10 @@ from bondsieve.session import shuffle_partitions
 from bondsieve.storage.scratch import materialize_as_table, releasing_shuffles
 
 MAX_RANGES = 1 << 15
+MAX_CROWDED_ANCHORS = 1 << 19
 _SAMPLES_PER_RANGE = 16
-_CROWDED_SAMPLES = 6
+# An anchor is crowded if its suffixes alone would fill this share of an average part.
+_CROWDED_SHARE = 0.375
 _SIGN_BIT = np.uint64(1 << 63)
 _REMAINDER = "removed array<struct<start: int, end: int>>, kept_bytes binary, kept_text string"
 
@@ -141,29 +143,36 @@ def repeated_spans(docs: DataFrame, min_bytes: int, suffixes_per_task: int) -> D
 def _plan_routing(
     texts: DataFrame, anchors: DataFrame, count: int, window: int, suffixes_per_task: int
 ) -> _Routing:
-    """Choose splitters, and find the crowded anchors, in a bounded sample of the suffixes."""
+    """Choose splitters from a bounded sample, and the most crowded anchors by their counts."""
     parts = max(shuffle_partitions(texts.sparkSession), math.ceil(count / suffixes_per_task))
     ranges = min(parts, MAX_RANGES)
     wanted = ranges * _SAMPLES_PER_RANGE
     drawn = (
-        anchors.select("doc_id", F.explode("positions").alias("position"))
+        anchors.selectExpr("doc_id", "explode(positions) AS position", "0L AS uses")
         .sample(min(1.0, wanted / max(count, 1)), seed=0)
         .limit(2 * wanted)
     )
-    prefixes = texts.join(F.broadcast(drawn), "doc_id").selectExpr(
-        f"substring(CAST(text AS BINARY), position + 1, {anchor_length(window)})"
+    crowded = (
+        anchors.select("doc_id", F.inline("frequent"))
+        .where(F.col("uses") >= _CROWDED_SHARE * count / parts)
+        .orderBy(F.desc("uses"), "doc_id", "position")
+        .limit(MAX_CROWDED_ANCHORS)
     )
-    found = prefixes.limit(2 * wanted).toArrow()[0].to_pylist()
-    sample = np.sort(np.array(found, f"S{anchor_length(window)}"))
-    distinct, counts = np.unique(sample, return_counts=True)
-    crowded = counts >= _CROWDED_SAMPLES
-    crowd_windows = count * counts[crowded].sum() / max(len(sample), 1) * window / 4
+    spelled = texts.join(F.broadcast(drawn.union(crowded)), "doc_id").selectExpr(
+        "doc_id",
+        "position",
+        "uses",
+        f"substring(CAST(text AS BINARY), position + 1, {anchor_length(window)}) AS anchor",
+    )
+    found = spelled.dropDuplicates(["doc_id", "position", "uses"]).toArrow()
+    prefixes = np.array(found["anchor"].fill_null(b"").to_pylist(), f"S{anchor_length(window)}")
+    uses = found["uses"].to_numpy()
     return _Routing(
         window=window,
-        splitters=np.unique(sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]),
+        splitters=np.unique(np.sort(prefixes[uses == 0])[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]),
         lanes=math.ceil(parts / ranges),
-        crowded=distinct[crowded],
-        crowd_parts=max(parts, math.ceil(crowd_windows / suffixes_per_task)),
+        crowded=np.unique(prefixes[uses > 0]),
+        crowd_parts=max(parts, math.ceil(uses.sum() * window / 4 / suffixes_per_task)),
     )
 
 

@@ -1,12 +1,11 @@
 """Connected components of a graph with 64-bit nodes, by alternating large and small stars.
 
 The passes are those of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-They never add links, and a hub's links meet only in joins that Spark can split.
+They never add links, and a hub's links are split over many tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,13 +14,9 @@ from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.llm.batches import gathered
+from bondsieve.llm.skew import Skewed
 from bondsieve.llm.workers import prepare_workers
-from bondsieve.storage.scratch import (
-    Materialized,
-    broadcast_if_small,
-    materialize,
-    materialize_pass,
-)
+from bondsieve.storage.scratch import Materialized, materialize, materialize_pass
 
 LINK_SCHEMA = "node long, root long"
 
@@ -29,11 +24,10 @@ LINK_SCHEMA = "node long, root long"
 def component_roots(links: DataFrame, links_per_task: int = 1 << 19) -> DataFrame:
     """For each linked `node` but the smallest of its component, that smallest one as `root`.
 
-    `links` has two columns of nodes, in either order. Tasks first shrink up to `links_per_task`
-    links at a time to stars, which spares the passes most of their work.
+    `links` has two columns of nodes, in either order. Each task first shrinks its own links to
+    stars, `links_per_task` at a time. That leaves a hub one link to a smaller node per such block.
     """
     prepare_workers(links.sparkSession)
-    saved = materialize(links.toDF("node", "root"))
 
     def local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (np.column_stack(batch.columns) for batch in batches)
@@ -43,8 +37,8 @@ def component_roots(links: DataFrame, links_per_task: int = 1 << 19) -> DataFram
             unite(roots, ends[:, 0], ends[:, 1])
             yield star_links(nodes, roots)
 
-    tasks = max(1, math.ceil(saved.rows / links_per_task))
-    stars = materialize(saved.frame.repartition(tasks).mapInArrow(local_stars, LINK_SCHEMA))
+    # Saved first, so that the workers that found the links are free for this step.
+    stars = materialize(materialize(links).frame.mapInArrow(local_stars, LINK_SCHEMA))
     changed, passes = stars.rows, 0
     while changed:
         passes += 1
@@ -72,7 +66,8 @@ def star_links(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
 def _large_stars(links: Materialized) -> DataFrame:
     """Move the smaller end of each link on to its own smallest neighbour."""
     lowest = summarise(links.frame, ["node"], lowest="min(root)").toDF("root", "lowest")
-    return links.frame.join(broadcast_if_small(lowest, links.rows), "root", "left").selectExpr(
+    joined = Skewed(links.frame, ["root"]).join(lowest, links.rows, "left")
+    return joined.selectExpr(
         "node", "coalesce(lowest, root) AS root", "lowest IS NOT NULL AS moved"
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.llm.license_templates import FALLBACK_LICENSE, TEMPLATES
+from bondsieve.llm.skew import Skewed
 from bondsieve.storage.scratch import materialize
 
 Templates = Mapping[str, Sequence[str]]
@@ -63,7 +64,9 @@ def scan_licenses(
             folder="left(path, length(path) - length(substring_index(path, '/', -1)))",
         )
     ).frame
-    return own.join(_nearest_licenses(own), "folder", "left").selectExpr(
+    nearest = materialize(_nearest_licenses(own))
+    placed = Skewed(own, ["folder"]).join(nearest.frame, nearest.rows, "left")
+    return placed.selectExpr(
         "doc_id",
         "path",
         "coalesce(own, above.own).license AS license",
@@ -76,18 +79,15 @@ def scan_licenses(
 
 def _nearest_licenses(files: DataFrame) -> DataFrame:
     """For each `folder`, the best licence file of the deepest folder at or `above` it with one."""
-    declared = summarise(
-        files.where("is_license_file"), ["folder AS ancestor"], best="min(struct(own, path))"
+    license_files = files.where("is_license_file")
+    declared = materialize(
+        summarise(license_files, ["folder AS ancestor"], best="min(struct(own, path))")
     )
     ancestors = """explode(transform(split(folder, '/'), (name, depth) ->
         if(depth = 0, '', substring_index(folder, '/', depth) || '/'))) AS ancestor"""
     lineage = files.select("folder").distinct().selectExpr("folder", ancestors)
-    nearest = summarise(
-        lineage.join(materialize(declared).lookup, "ancestor"),
-        ["folder"],
-        above="max_by(best, length(ancestor))",
-    )
-    return materialize(nearest).lookup
+    inherited = Skewed(lineage, ["ancestor"]).join(declared.frame, declared.rows)
+    return summarise(inherited, ["folder"], above="max_by(best, length(ancestor))")
 
 
 def _similarities(texts: DataFrame, count: int, templates: Templates) -> DataFrame:

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from bondsieve.functions.frames import derive, summarise, unused_name
 from bondsieve.llm.batches import strings
 from bondsieve.llm.identifiers import Span, entity_of, find_identifiers
+from bondsieve.llm.skew import Skewed
 from bondsieve.llm.workers import prepare_workers
-from bondsieve.storage.scratch import broadcast_if_small, materialize, releasing_shuffles
+from bondsieve.storage.scratch import materialize, releasing_shuffles
 
 _WORD = re.compile(r"\w+")
 _KEPT_LETTERS = 3
@@ -137,30 +138,29 @@ def _with_disclosing_terms(docs: DataFrame, policy: Policy) -> tuple[DataFrame,
     """
     mentions = _mentions(docs, policy)
     with releasing_shuffles(docs.sparkSession):
-        risky = _as_lookup(_disclosures(docs, mentions, policy), "entity || term")
-    exposed = materialize(
-        mentions.join(risky.select("entity").distinct(), "entity", "left_semi")
-        .select("text_key", "entity")
-        .distinct()
-    )
-    texts = _keyed(docs).join(exposed.lookup.select("text_key"), "text_key", "left_semi")
-    used = texts.mapInArrow(_list_terms, "text_key long, term string").join(risky, "term")
+        risky, weight = _weighed(_disclosures(docs, mentions, policy), "entity || term")
+    by_entity = Skewed(mentions.select("entity", "text_key"), ["entity"])
+    entities = risky.select("entity").distinct()
+    exposed = materialize(by_entity.join(entities, weight, "left_semi").distinct())
+    text_keys = exposed.frame.select("text_key")
+    texts = Skewed(_keyed(docs), ["text_key"]).join(text_keys, exposed.rows, "left_semi")
+    terms = texts.mapInArrow(_list_terms, "text_key long, term string")
+    used = Skewed(terms, ["term"]).join(risky.select("term", "entity"), weight).distinct()
     by_text = summarise(
         used.join(exposed.frame, ["text_key", "entity"], "left_semi"),
         ["text_key"],
         terms="collect_set(term)",
     )
-    name = unused_name("disclosing", docs.columns)
-    lookup = _as_lookup(by_text, "concat_ws('', terms)").select(F.struct("*").alias(name))
-    found = F.col(name)
-    return docs.join(lookup, F.xxhash64("text") == found["text_key"], "left"), found["terms"]
+    key, name = (unused_name(wanted, docs.columns) for wanted in ("text_key", "disclosing"))
+    lookup, weight = _weighed(by_text, "concat_ws('', terms)")
+    copies = Skewed(docs.withColumn(key, F.xxhash64("text")), [key])
+    return copies.join(lookup.toDF(key, name), weight, "left").drop(key), F.col(name)
 
 
-def _as_lookup(rows: DataFrame, content: str) -> DataFrame:
-    """`rows` as a join side, broadcast only if they are few and their text `content` is short."""
+def _weighed(rows: DataFrame, content: str) -> tuple[DataFrame, int]:
+    """`rows` computed once, and how many short rows they and their text `content` amount to."""
     saved = materialize(rows, size=f"coalesce(sum(octet_length({content})), 0)")
-    weight = saved.rows + saved.figures["size"] // _BYTES_PER_LOOKUP_ROW
-    return broadcast_if_small(saved.frame, weight)
+    return saved.frame, saved.rows + saved.figures["size"] // _BYTES_PER_LOOKUP_ROW
 
 
 def _generalised(term: str) -> str:

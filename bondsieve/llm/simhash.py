@@ -23,9 +23,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondsieve.functions.frames import summarise, union_all
+from bondsieve.functions.frames import derive, summarise, union_all
 from bondsieve.llm.batches import utf8
 from bondsieve.llm.components import LINK_SCHEMA, component_roots, star_links, unite
+from bondsieve.llm.skew import Skewed
 from bondsieve.llm.workers import prepare_workers
 from bondsieve.storage.scratch import materialize
 
@@ -63,11 +64,12 @@ def near_duplicate_classes(
     marked = materialize(fingerprints(docs, shingle_words)).frame
     distinct = materialize(summarise(marked, ["fingerprint"], first_id="min(doc_id)")).frame
     roots = component_roots(spanning_links(distinct, max_distance, bucket_size))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").selectExpr(
-        "fingerprint", "first_id", "coalesce(root, fingerprint) AS root"
-    )
-    named = rooted.join(summarise(rooted, ["root"], component_id="min(first_id)"), "root")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    linked = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    rooted = materialize(derive(linked, root="coalesce(root, fingerprint)"))
+    names = summarise(rooted.frame, ["root"], component_id="min(first_id)")
+    named = Skewed(rooted.frame, ["root"]).join(names, rooted.rows)
+    classes = Skewed(marked, ["fingerprint"]).join(named, rooted.rows)
+    return classes.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -1,0 +1,55 @@
+"""Joins in which one key, such as a host or a group of copies, may hold much of one side."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bondsieve.functions.frames import summarise, unused_name
+from bondsieve.session import shuffle_partitions
+from bondsieve.storage.scratch import broadcast_limit, materialize
+
+
+@dataclass(frozen=True)
+class Skewed:
+    """`rows` as the left side of joins on `keys` that send no frequent key to a single task.
+
+    A key gets one *lane* for each task's even share of the rows that it holds. Its rows take the
+    lane of the partition they come from. That also spreads equal rows and null keys, and a task
+    that runs again chooses the same lanes.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+    def join(self, table: DataFrame, at_most: int, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join with a `table` that has `at_most` so many rows.
+
+        A small table is broadcast. The rows of any other are copied to each lane of their key.
+        """
+        if at_most <= broadcast_limit(table.sparkSession):
+            return self.rows.join(F.broadcast(table), list(self.keys), how)
+        lane = unused_name("lane", [*self.rows.columns, *table.columns])
+        own = F.pmod(F.spark_partition_id(), F.col(lane))
+        every = F.explode(F.sequence(F.lit(0), F.col(lane) - 1))
+        spread = self._with_lane_count(self.rows, lane).withColumn(lane, own)
+        copied = self._with_lane_count(table, lane).withColumn(lane, every)
+        return spread.join(copied.hint("merge"), [*self.keys, lane], how).drop(lane)
+
+    @cached_property
+    def _frequent(self) -> DataFrame:
+        """The hashed `key` and the `lanes` of keys with several: fewer rows than shuffle tasks."""
+        hashed = self.rows.select(F.xxhash64(*self.keys).alias("key"))
+        sizes = materialize(summarise(hashed, ["key"], members="count(*)"), total="sum(members)")
+        share = (sizes.figures["total"] or 1) / shuffle_partitions(self.rows.sparkSession)
+        lanes = F.ceil(F.col("members") / share).cast("int").alias("lanes")
+        return sizes.frame.select("key", lanes).where("lanes > 1")
+
+    def _with_lane_count(self, side: DataFrame, name: str) -> DataFrame:
+        frequent = F.broadcast(self._frequent.select(F.struct("key", "lanes").alias(name)))
+        joined = side.join(frequent, F.xxhash64(*self.keys) == F.col(name)["key"], "left")
+        return joined.withColumn(name, F.coalesce(F.col(name)["lanes"], F.lit(1)))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondsieve.functions.frames import derive, summarise
+from bondsieve.llm.skew import Skewed
 from bondsieve.storage.scratch import materialize
 
 # Words that make a host a blocked seed when they stand between dots or hyphens in its name.
@@ -67,7 +68,8 @@ def judge_urls(
     blocked = F.col("blocked") | F.arrays_overlap(F.split("host", "[.-]"), words)
     seeds = hosts.where(blocked | F.col("allowed")).select("host", (~blocked).alias("trusted"))
     scores = materialize(propagate(host_links(pages), seeds).withColumnRenamed("host", "server"))
-    scored = ruled.join(scores.lookup, _server(F.col("host")) == F.col("server"), "left")
+    by_server = Skewed(ruled.withColumn("server", _server(F.col("host"))), ["server"])
+    scored = by_server.join(scores.frame, scores.rows, "left")
     distrusted = F.col("distrust") > max_distrust_share * F.expr("trust + distrust")
     verdict = F.coalesce("verdict", F.when(distrusted, "block").otherwise("allow"))
     return scored.fillna(0.0, ["trust", "distrust"]).withColumn("verdict", verdict).drop("server")
@@ -113,8 +115,10 @@ def propagate(
             "stack(2, true, source, target, false, target, source) AS (trusted, host, next)"
         )
     ).frame
-    degrees = summarise(both_ways, walker, degree="count(*)")
-    steps = materialize(both_ways.join(degrees, walker)).frame
+    degrees = materialize(summarise(both_ways, walker, degree="count(*)"))
+    with_degrees = Skewed(both_ways, walker).join(degrees.frame, degrees.rows)
+    # Dealt by both ends, a hub's links lie in every partition and so fill all its lanes.
+    steps = Skewed(materialize(with_degrees.repartition("host", "next")).frame, walker)
 
     seed_counts = F.broadcast(summarise(seeds, ["trusted"], seeds="count(*)"))
     start = seeds.join(seed_counts, "trusted").selectExpr(
@@ -124,7 +128,7 @@ def propagate(
     state = materialize(start, under_way=under_way)
     while state.figures["under_way"] >= tolerance:
         arriving = f"{damping}D * moving / degree"
-        moved = steps.join(state.frame.where("moving > 0"), walker).selectExpr(
+        moved = steps.join(state.frame.where("moving > 0"), state.rows).selectExpr(
             "trusted", "next AS host", f"{arriving} AS visits", f"{arriving} AS moving"
         )
         everything = derive(state.frame, moving="0D").unionByName(moved)

@@ -13,9 +13,9 @@ Row = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """
-    component_id decoded disclosing file fingerprint folder group hashes host ids key left length
-    ngrams offset own part piece positions repeats root rule score sequence_id spans start terms
-    text_key toxic verdict version words
+    component_id decoded disclosing file fingerprint folder group hashes host ids key lane left
+    length ngrams offset own part piece positions repeats root rule score sequence_id spans start
+    terms text_key toxic verdict version words
 """.split()
 
 

@@ -33,6 +33,7 @@ def test_every_template_is_found_in_a_header_below_a_reservation_of_rights(spark
     assert [(row.license, row.basis) for row in found] == [(name, "notice") for name, _ in cases]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_files_inherit_from_the_nearest_licence_file_above_them(spark):
     apache, late = "Licensed under the Apache License, Version 2.0", "Licensed under CC BY-NC 4.0."
     tree = [

@@ -16,6 +16,7 @@ from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, with_clashing
 NEAR_COPIES = [(100 + edit, f"{prose(5, 900)} {prose(edit, edit)}") for edit in range(40)]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_classes_of_near_copies_and_odd_rows(spark):
     rows = [(key, plain.fingerprint(text)) for key, text in ODD_ROWS + NEAR_COPIES]
     values = sorted({value for _, value in rows})

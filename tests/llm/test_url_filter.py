@@ -41,6 +41,7 @@ def test_links_lead_to_other_hosts_once(spark):
     assert in_order(links.collect()) == [("a.org", f"{name}.org") for name in ("b", "c", "mail")]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_trust_follows_links_and_distrust_runs_against_them(spark):
     targets = {
         "good.org": ["friend.org", "vouched.org"],

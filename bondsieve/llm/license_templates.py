@@ -1,7 +1,7 @@
 """Notices and passages that identify common licences, by SPDX identifier.
 
-Each licence has its usual one-line notices and, where there is one, its standard header or the
-opening of its text.
+Each licence has its usual one-line notices and, where there is one, its standard header, the
+opening of its text, or the whole text if that is short.
 """
 
 from __future__ import annotations
@@ -19,6 +19,17 @@ _BSD_ENDORSEMENT = """
     endorse or promote products derived from this software without specific prior written
     permission."""
 
+_BSD_DISCLAIMER = """
+    This software is provided by the copyright holders and contributors "as is" and any express or
+    implied warranties, including, but not limited to, the implied warranties of merchantability and
+    fitness for a particular purpose are disclaimed. In no event shall the copyright holder or
+    contributors be liable for any direct, indirect, incidental, special, exemplary, or
+    consequential damages (including, but not limited to, procurement of substitute goods or
+    services; loss of use, data, or profits; or business interruption) however caused and on any
+    theory of liability, whether in contract, strict liability, or tort (including negligence or
+    otherwise) arising in any way out of the use of this software, even if advised of the
+    possibility of such damage."""
+
 _MIT_GRANT = """
     Permission is hereby granted, free of charge, to any person obtaining a copy of this software
     and associated documentation files (the "Software"), to deal in the Software without
@@ -66,10 +77,16 @@ def _creative_commons(code: str, terms: str) -> tuple[str, ...]:
 _WORDINGS = {
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", _APACHE_HEADER),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_CONDITIONS),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License.",
+        _BSD_CONDITIONS,
+        _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    ),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
+        _BSD_ENDORSEMENT,
         _BSD_CONDITIONS + _BSD_ENDORSEMENT,
+        _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
     ),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
@@ -77,7 +94,7 @@ _WORDINGS = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal.",),
+    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal.", "CC0 1.0 Universal"),
     "GPL-2.0": _gnu("GNU General Public License", "2"),
     "GPL-3.0": _gnu("GNU General Public License", "3"),
     "ISC": ("Licensed under the ISC License.", _ISC_GRANT),

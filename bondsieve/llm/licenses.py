@@ -26,7 +26,7 @@ _TERMS = r"regexp_extract_all(text, r'[a-z0-9]++(?:(?<=[0-9])\.[0-9]+)?', 0)"
 # A line without letters or digits ends a paragraph, also inside a comment block.
 _PASSAGE_SEPARATORS = (r"\n[^\n\p{L}\p{N}]*+\n", r"\n", r"\.\s")
 # A passage is a possible notice if it has one of these words.
-_CUE = "licen[cs]|copyright|rights reserved|permission|redistribut|public domain"
+_CUE = "licen[cs]|copyright|rights reserved|permission|redistribut|public domain|cc0"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|html|lesser))?$"
 
 
@@ -93,6 +93,9 @@ def _nearest_licenses(files: DataFrame) -> DataFrame:
 def _similarities(texts: DataFrame, count: int, templates: Templates) -> DataFrame:
     """`file`, `license` and `similarity` for each passage and template that share a term.
 
+    Where a template names its licence, as the first part of the identifier does, so must the
+    passage: "released under this license" is close to the MIT notice, but is none.
+
     A term that no template has only lengthens a passage's vector, and weighs as much as the
     templates' median term. Whatever is broadcast here is bounded by the templates.
     """
@@ -104,11 +107,13 @@ def _similarities(texts: DataFrame, count: int, templates: Templates) -> DataFra
     idf = materialize(
         _inverse_frequencies(texts, count, template_terms, len(wordings)), usual="median(idf)"
     )
+    is_name = "term = lower(substring_index(license, '-', 1))"
     postings = template_terms.join(F.broadcast(idf.frame), "term").selectExpr(
         "term",
         "template",
         "license",
         "tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template)) AS template_weight",
+        f"{is_name} OR NOT bool_or({is_name}) OVER (PARTITION BY template) AS identifies",
     )
     weighted = derive(
         _term_frequencies(_passages(texts)).join(F.broadcast(idf.frame), "term", "left"),
@@ -121,7 +126,8 @@ def _similarities(texts: DataFrame, count: int, templates: Templates) -> DataFra
         vectors.join(F.broadcast(postings), "term"),
         ["file", "passage", "template", "license"],
         similarity="round(sum(weight * template_weight), 9)",
-    )
+        identified="bool_or(identifies)",
+    ).where("identified")
 
 
 def _passages(texts: DataFrame) -> DataFrame:

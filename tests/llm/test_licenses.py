@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import textwrap
 
 import pytest
@@ -58,6 +59,22 @@ def test_files_inherit_from_the_nearest_licence_file_above_them(spark):
     )
 
 
+def test_related_licences_are_told_apart_and_an_unnamed_one_is_not_guessed(spark):
+    def with_bullets(name: str) -> str:
+        paragraphs = re.sub(r"\d\. |(?=This software is)", "\n\n* ", TEMPLATES[name][-2])
+        return f"Copyright 2020 Made-Up Authors\n\n{paragraphs}"
+
+    expected = {
+        with_bullets("BSD-2-Clause"): "BSD-2-Clause",
+        with_bullets("BSD-3-Clause"): "BSD-3-Clause",
+        "Released under the License.": "NOASSERTION",
+        "Licensed under the Made-Up License, Version 2.0.": "NOASSERTION",
+    }
+    rows = [(key, f"{key}/LICENSE", text) for key, text in enumerate(expected)]
+    found = sorted(scan_licenses(files(spark, rows)).collect())
+    assert [row.license for row in found] == list(expected.values())
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors_and_the_root_bequeaths(spark):
     rows = [(1, "LICENSE", "license red red")] * 2 + [(2, "a/b", "red")]
     templates = {"Red": ["license red"], "Blue": ["license blue"]}

@@ -166,6 +166,26 @@ def test_the_command_line_runs_a_job_with_an_optional_filter(spark, holidays, tm
     ]
 
 
+def test_the_command_line_prices_saved_academic_transactions(spark, tiny_dir, tmp_path, capsys):
+    eras = [f"--{era}={tiny_dir}/academic_{era}_reports.parquet" for era in ("pre", "post")]
+    cli.main(["academic-trades", *eras, f"--output={tmp_path / 'trades'}"])
+    saved = json.loads(capsys.readouterr().out)["paths"]["transactions"]
+    inputs = [f"--transactions={saved}", f"--holidays={tiny_dir}/market_holidays.parquet"]
+    cli.main(["academic-prices", *inputs, f"--output={tmp_path / 'prices'}"])
+    samples = spark.read.parquet(json.loads(capsys.readouterr().out)["paths"]["daily_samples"])
+    expected = run_sql(academic_sql.DAILY_SAMPLES, tiny_dir)
+    assert_same_rows(samples.select(*expected.column_names), expected)
+
+
+def test_the_command_line_only_loads_a_delivery(spark, tmp_path, capsys):
+    year = tmp_path / "delivery" / "2012"
+    year.mkdir(parents=True)
+    (year / "0044-corp-bond-2012-03-01.txt").write_text("CUSIP_ID|ISSUER_NM\n007|Acme\n")
+    cli.main(["load", f"--delivery={year.parent}", f"--output={tmp_path / 'out'}"])
+    (row,) = read_csv(Path(json.loads(capsys.readouterr().out)["paths"]["csv"], "names_2012"))
+    assert (row["cusip_id"], row["issuer_nm"], row["file_date"]) == ("007", "Acme", "2012-03-01")
+
+
 def test_the_command_line_lists_and_saves_queries(spark, tmp_path, capsys):
     cli.main(["list"])
     assert "daily_vwap" in capsys.readouterr().out

@@ -49,13 +49,11 @@ class Policy:
     """When a term discloses an entity.
 
     It must give away at least `max_disclosure` of the entity's information, and stand within
-    `window_words` of it in `min_settings` different surroundings. Copies of one passage are thus
-    no evidence, and neither is a single meeting.
+    `window_words` of it. A single meeting counts, and so does each copy of a passage.
     """
 
     max_disclosure: float = 0.8
     window_words: int = 10
-    min_settings: int = 2
 
 
 DEFAULT_POLICY = Policy()
@@ -116,8 +114,7 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
         settings.selectExpr("entity", "explode(terms) AS term", "documents"),
         ["entity", "term"],
         with_both="sum(documents)",
-        settings="count(*)",
-    ).where(F.col("settings") >= policy.min_settings)
+    )
     entities = summarise(mentions, ["entity"], with_entity="count(*)")
     partial_counts = docs.select("text").mapInArrow(_count_terms, "term string, documents long")
     terms = summarise(partial_counts, ["term"], with_term="sum(documents)")
@@ -219,7 +216,10 @@ def _find_mentions(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
 
 
 def _spans(text: str, disclosing: Collection[str] | None) -> list[Span]:
-    spans = find_identifiers(text)
+    return _with_terms(text, find_identifiers(text), disclosing)
+
+
+def _with_terms(text: str, spans: list[Span], disclosing: Collection[str] | None) -> list[Span]:
     if not disclosing:
         return spans
     terms = set(disclosing)
@@ -230,8 +230,20 @@ def _spans(text: str, disclosing: Collection[str] | None) -> list[Span]:
     return spans
 
 
+def _open_and_hidden_identifiers(text: str) -> list[Span]:
+    """Hidden ones are found before any term is masked, which could leave part of one readable."""
+    found = []
+    while spans := find_identifiers(text):
+        found += spans
+        letters = list(text)
+        for span in spans:
+            letters[span.start : span.end] = "]" * (span.end - span.start)
+        text = "".join(letters)
+    return found
+
+
 def _sanitised(text: str, disclosing: Collection[str] | None) -> str:
-    spans = _spans(text, disclosing)
+    spans = _with_terms(text, _open_and_hidden_identifiers(text), disclosing)
     while spans:
         pieces, done = [], 0
         for span in sorted(spans, key=lambda span: (span.start, -span.end)):

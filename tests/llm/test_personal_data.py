@@ -41,11 +41,13 @@ def test_hostile_texts_take_linear_time(unit):
 
 
 def test_disclosure_is_the_share_of_an_entitys_information_that_a_term_gives(spark):
-    found = {row.term: row for row in disclosures(documents(spark, CORPUS)).collect()}
-    assert {row.entity for row in found.values()} == {"email:zb@example.org"}
+    found = {row[:2]: row.disclosure for row in disclosures(documents(spark, CORPUS)).collect()}
     share = math.log((3 / 100) / (3 / 100 * 4 / 100)) / -math.log(3 / 100)
-    assert {term: row.disclosure for term, row in found.items()} == pytest.approx(
-        {"beekeeper": 1.0, "zyxby": share, "zyx*": share}
+    of_address = {"beekeeper": 1.0, "zyxby": share, "zyx*": share}
+    of_number = ["quorn", "quo*", "may", "may*", "be", "be*", "reached", "rea*"]
+    assert found == pytest.approx(
+        {("email:zb@example.org", term): value for term, value in of_address.items()}
+        | {("phone:15550100199", term): 1.0 for term in of_number}
     )
 
 
@@ -57,13 +59,24 @@ def test_disclosing_terms_are_generalised_or_removed_where_the_entity_is(spark,
     assert masked.columns == docs.columns
     assert dict(masked.select("doc_id", "text").collect()) == {
         **dict(CORPUS),
-        **{key: "Quorn may be reached on [PHONE]" for key, _ in COPIES},
+        **{key: f"{'[REDACTED] ' * 4}on [PHONE]" for key, _ in COPIES},
         0: "[REDACTED] the bee* wrote from [EMAIL] today",
         1: "ask [REDACTED], the bee*, at [EMAIL]",
         2: f"[EMAIL] is [REDACTED] the bee* {'and so on ' * 9}says [REDACTED]",
     }
 
 
+def test_a_name_is_masked_beside_a_lone_address_and_in_a_shared_signature(spark):
+    # The people and their addresses are made up for the test.
+    filler = "and so on " * 4
+    signed = [(100 + n, f"{n} {filler}Vexley vx@example.net") for n in range(8, 11)]
+    rows = [*OTHERS, (0, "ask Jorvik at jk@example.org"), *signed]
+    masked = dict(sanitise(documents(spark, rows)).collect())
+    assert masked[0] == "ask [REDACTED] at [EMAIL]"
+    assert all(masked[key].endswith(f"{filler}[REDACTED] [EMAIL]") for key, _ in signed)
+    assert all(masked[key] == text for key, text in OTHERS)
+
+
 def test_overlapping_and_hidden_identifiers_are_all_masked(spark):
     rows = [(1, "root@10.0.0.1!"), (2, "10.0.0.1 4111 1111 1111 1111"), (3, None), (4, "")]
     masked = dict(sanitise(documents(spark, rows)).collect())

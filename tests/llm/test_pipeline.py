@@ -35,7 +35,9 @@ def test_each_stage_does_its_part_and_leaves_the_rest_alone(spark, tmp_path):
         assert docs.schema == source.schema
 
     gone = {2, 3, 8, 100, 102}
-    rewritten = {10: "x", 104: f"{prose(104, 300)} ", 105: "Write to [EMAIL] now."}
+    # No other document has the words around the address, so each of them gives it away.
+    masked = "[REDACTED] [REDACTED] [EMAIL] [REDACTED]."
+    rewritten = {10: "x", 104: f"{prose(104, 300)} ", 105: masked}
     kept = {(key, rewritten.get(key, text)) for key, text in ODD_ROWS + PLANTED if key not in gone}
     assert in_order(docs.select("doc_id", "text", "n_chars", "score").collect()) == in_order(
         (key, text, None if text is None else len(text), "own score") for key, text in kept

@@ -3,7 +3,7 @@
 Every identifier that `identifiers` finds is a protected entity c. Knowing it is worth
 IC(c) = -log p(c), and a term t gives away PMI(c; t) = log p(c, t) / (p(c) p(t)) of that. A term
 *discloses* c if this share reaches a threshold (Sánchez and Batet, "C-sanitized", 2016). All
-probabilities are shares of the corpus's documents; c and t co-occur if they stand close together.
+probabilities are shares of the corpus's documents; c and t co-occur if one document has both.
 
 Wherever a document mentions c, each of its terms that discloses c is generalised to its first
 letters, or removed if those still disclose c. Documents without an identifier stay as they are.
@@ -12,11 +12,10 @@ letters, or removed if those still disclose c. Documents without an identifier s
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
+import sys
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,7 +26,7 @@ from bondsieve.llm.batches import strings
 from bondsieve.llm.identifiers import Span, entity_of, find_identifiers
 from bondsieve.llm.skew import Skewed
 from bondsieve.llm.workers import prepare_workers
-from bondsieve.storage.scratch import materialize, releasing_shuffles
+from bondsieve.storage.scratch import Materialized, materialize, releasing_shuffles
 
 _WORD = re.compile(r"\w+")
 _KEPT_LETTERS = 3
@@ -39,21 +38,17 @@ _SPANS = pa.list_(
         {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "replacement": pa.string()}
     )
 )
-_MENTIONS = pa.schema(
-    {"text_key": pa.int64(), "entity": pa.string(), "terms": pa.list_(pa.string())}
-)
 
 
 @dataclass(frozen=True)
 class Policy:
     """When a term discloses an entity.
 
-    It must give away at least `max_disclosure` of the entity's information, and stand within
-    `window_words` of it. A single meeting counts, and so does each copy of a passage.
+    It must give away at least `max_disclosure` of the entity's information. Every document with
+    both counts, however far apart they stand: a single one as well, and each copy.
     """
 
     max_disclosure: float = 0.8
-    window_words: int = 10
 
 
 DEFAULT_POLICY = Policy()
@@ -92,62 +87,100 @@ def sanitise(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 def disclosures(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each `entity`, each `term` that discloses it, and the share given away as `disclosure`."""
-    return _disclosures(docs, _mentions(docs, policy), policy)
+    texts = _mentioning_texts(docs)
+    entities = _entities(texts)
+    corpus = docs.count()
+    disclosing = _disclosing(_meetings(docs, texts, entities, corpus, policy), corpus, policy)
+    return entities.frame.join(disclosing, "cohort").select("entity", "term", "disclosure")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("text").alias("text_key"), "text")
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """One row per document and entity, with the terms that stand near the entity there."""
+def _mentioning_texts(docs: DataFrame) -> DataFrame:
+    """Each distinct `text` with an identifier, its `text_key`, `entities` and count of `copies`."""
     prepare_workers(docs.sparkSession)
-    find = partial(_find_mentions, window=policy.window_words)
-    found = _keyed(docs).mapInArrow(find, "text_key long, entity string, terms array<string>")
-    return materialize(found).frame
-
-
-def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    corpus = float(docs.count())
-    settings = summarise(mentions, ["entity", "terms"], documents="count(*)")
-    pairs = summarise(
-        settings.selectExpr("entity", "explode(terms) AS term", "documents"),
-        ["entity", "term"],
-        with_both="sum(documents)",
+    found = _keyed(docs).mapInArrow(
+        _find_mentions, "text_key long, text string, entities array<string>"
+    )
+    distinct = summarise(
+        found, ["text_key"], text="first(text)", entities="first(entities)", copies="count(*)"
     )
-    entities = summarise(mentions, ["entity"], with_entity="count(*)")
+    with releasing_shuffles(docs.sparkSession):
+        return materialize(distinct).frame
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("text_key", "copies", "explode(entities) AS entity")
+
+
+def _entities(texts: DataFrame) -> Materialized:
+    """Each `entity`, its number of documents `with_entity`, and its `cohort`.
+
+    A cohort is the entities that are in exactly the same texts. They score alike, so a long list
+    of addresses is paired with its terms once and not once per address.
+    """
+    entities = summarise(
+        _mentions(texts),
+        ["entity"],
+        with_entity="sum(copies)",
+        cohort="xxhash64(min(text_key), bit_xor(text_key), sum(copies))",
+    )
+    return materialize(entities, commonest="coalesce(max(with_entity), 1)")
+
+
+def _meetings(
+    docs: DataFrame, texts: DataFrame, entities: Materialized, corpus: int, policy: Policy
+) -> DataFrame:
+    """One row for each text, cohort in it and term in it, with the counts of their documents.
+
+    Only terms that cannot disclose are left out: those so common that they would miss the
+    threshold even if they were in all of the entity's documents.
+    """
+
+    def within_reach(with_entity: Column) -> Column:
+        # The threshold solved for `with_term` at with_both = with_entity, plus 1 against rounding.
+        factor = F.pow(corpus / with_entity, 1 - max(policy.max_disclosure, 0.0))
+        return F.col("with_term") <= with_entity * factor + 1
+
     partial_counts = docs.select("text").mapInArrow(_count_terms, "term string, documents long")
-    terms = summarise(partial_counts, ["term"], with_term="sum(documents)")
+    counts = summarise(partial_counts, ["term"], with_term="sum(documents)")
+    rare = counts.where(within_reach(F.lit(entities.figures["commonest"])))
+    terms = texts.select("text_key", "text").mapInArrow(_list_terms, "text_key long, term string")
+    # The vocabulary grows with the corpus, so it is neither saved nor broadcast.
+    counted = Skewed(terms, ["term"]).join(rare, sys.maxsize)
+    mentioned = Skewed(_mentions(texts), ["entity"]).join(entities.frame, entities.rows)
+    cohorts = mentioned.drop("entity").distinct().hint("merge")
+    return counted.join(cohorts, "text_key").where(within_reach(F.col("with_entity")))
+
+
+def _disclosing(meetings: DataFrame, corpus: int, policy: Policy) -> DataFrame:
+    keys = ["cohort", "term", "with_entity", "with_term"]
     scored = derive(
-        pairs.join(entities, "entity").join(terms, "term"),
+        summarise(meetings, keys, with_both="sum(copies)"),
         disclosure=f"""try_divide(ln(with_both / with_term * {corpus}D / with_entity),
                                   ln({corpus}D / with_entity))""",
     )
     disclosing = scored.where(F.col("disclosure") >= policy.max_disclosure)
-    return disclosing.select("entity", "term", "disclosure")
+    return disclosing.select("cohort", "term", "disclosure")
 
 
 def _with_disclosing_terms(docs: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
     """`docs` with one more column, and from it a row's terms that disclose its own entities.
 
-    Texts meet disclosures by term. By entity, one that is in every footer would bring all its
-    terms to all those texts.
+    Texts meet disclosures by cohort and term. By cohort alone, an entity that is in every footer
+    would bring all its terms to all those texts.
     """
-    mentions = _mentions(docs, policy)
+    texts = _mentioning_texts(docs)
+    entities = _entities(texts)
+    corpus = docs.count()
+    pair = ["cohort", "term"]
     with releasing_shuffles(docs.sparkSession):
-        risky, weight = _weighed(_disclosures(docs, mentions, policy), "entity || term")
-    by_entity = Skewed(mentions.select("entity", "text_key"), ["entity"])
-    entities = risky.select("entity").distinct()
-    exposed = materialize(by_entity.join(entities, weight, "left_semi").distinct())
-    text_keys = exposed.frame.select("text_key")
-    texts = Skewed(_keyed(docs), ["text_key"]).join(text_keys, exposed.rows, "left_semi")
-    terms = texts.mapInArrow(_list_terms, "text_key long, term string")
-    used = Skewed(terms, ["term"]).join(risky.select("term", "entity"), weight).distinct()
-    by_text = summarise(
-        used.join(exposed.frame, ["text_key", "entity"], "left_semi"),
-        ["text_key"],
-        terms="collect_set(term)",
-    )
+        meetings = materialize(_meetings(docs, texts, entities, corpus, policy)).frame
+        risky, weight = _weighed(_disclosing(meetings, corpus, policy).select(*pair), "term")
+    used = Skewed(meetings.select("text_key", *pair), pair).join(risky, weight, "left_semi")
+    by_text = summarise(used, ["text_key"], terms="collect_set(term)")
     key, name = (unused_name(wanted, docs.columns) for wanted in ("text_key", "disclosing"))
     lookup, weight = _weighed(by_text, "concat_ws('', terms)")
     copies = Skewed(docs.withColumn(key, F.xxhash64("text")), [key])
@@ -197,22 +230,14 @@ def _words_outside(text: str, spans: Iterable[Span]) -> list[re.Match[str]]:
     return [word for word in _WORD.finditer(text) if covered.find(1, *word.span()) < 0]
 
 
-def _find_mentions(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _find_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for key, text in zip(batch["text_key"].to_pylist(), strings(batch["text"]), strict=True):
-            spans = find_identifiers(text)
-            words = _words_outside(text, spans) if spans else []
-            near = defaultdict(set)
-            for span in spans:
-                place = bisect_left(words, span.start, key=re.Match.start)
-                around = words[max(0, place - window) : place + window]
-                near[entity_of(text, span)].update(word[0] for word in around)
-            rows += [
-                {"text_key": key, "entity": entity, "terms": sorted(_terms_of(around))}
-                for entity, around in near.items()
-            ]
-        yield pa.RecordBatch.from_pylist(rows, _MENTIONS)
+        found = [
+            sorted({entity_of(text, span) for span in find_identifiers(text)})
+            for text in strings(batch["text"])
+        ]
+        listed = batch.append_column("entities", pa.array(found, pa.list_(pa.string())))
+        yield listed.filter(pa.array(map(bool, found), pa.bool_()))
 
 
 def _spans(text: str, disclosing: Collection[str] | None) -> list[Span]:

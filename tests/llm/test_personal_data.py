@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+import random
+import re
 import time
+from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bondsieve.llm.identifiers import find_identifiers
-from bondsieve.llm.personal_data import disclosures, find_personal_data, sanitise
+from bondsieve.llm.personal_data import Policy, disclosures, find_personal_data, sanitise
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, documents, in_order, with_clashing_columns
 from tests.support import settings as session_settings
@@ -43,8 +47,9 @@ def test_hostile_texts_take_linear_time(unit):
 def test_disclosure_is_the_share_of_an_entitys_information_that_a_term_gives(spark):
     found = {row[:2]: row.disclosure for row in disclosures(documents(spark, CORPUS)).collect()}
     share = math.log((3 / 100) / (3 / 100 * 4 / 100)) / -math.log(3 / 100)
-    of_address = {"beekeeper": 1.0, "zyxby": share, "zyx*": share}
-    of_number = ["quorn", "quo*", "may", "may*", "be", "be*", "reached", "rea*"]
+    only_there = "beekeeper says say* zb zb* example exa* org org*".split()
+    of_address = dict.fromkeys(only_there, 1.0) | {"zyxby": share, "zyx*": share}
+    of_number = "quorn quo* may may* be be* reached rea* 1 1* 555 555* 010 010* 0199 019*".split()
     assert found == pytest.approx(
         {("email:zb@example.org", term): value for term, value in of_address.items()}
         | {("phone:15550100199", term): 1.0 for term in of_number}
@@ -62,7 +67,7 @@ def test_disclosing_terms_are_generalised_or_removed_where_the_entity_is(spark,
         **{key: f"{'[REDACTED] ' * 4}on [PHONE]" for key, _ in COPIES},
         0: "[REDACTED] the bee* wrote from [EMAIL] today",
         1: "ask [REDACTED], the bee*, at [EMAIL]",
-        2: f"[EMAIL] is [REDACTED] the bee* {'and so on ' * 9}says [REDACTED]",
+        2: f"[EMAIL] is [REDACTED] the bee* {'and so on ' * 9}[REDACTED] [REDACTED]",
     }
 
 
@@ -77,6 +82,41 @@ def test_a_name_is_masked_beside_a_lone_address_and_in_a_shared_signature(spark)
     assert all(masked[key] == text for key, text in OTHERS)
 
 
+def test_a_name_discloses_an_address_however_far_away_it_stands(spark):
+    # The byline and its address are made up for the test.
+    body = "and so on " * 30
+    rows = [*OTHERS, (0, f"Jorvik {body}jk@example.org"), (1, f"Jorvik wrote {body}jk@example.org")]
+    masked = dict(sanitise(documents(spark, rows)).collect())
+    assert masked[0] == f"[REDACTED] {body}[EMAIL]"
+    assert masked[1] == f"[REDACTED] wrote {body}[EMAIL]"
+
+
+@pytest.mark.usefixtures("either_join")
+def test_disclosures_are_those_of_counting_every_pair_in_whole_documents(spark):
+    # The words and addresses are made up for the test.
+    chance, texts = random.Random(0), ["w1 w59 a@x.y b@x.y c@x.y"]
+    words, weights = [f"w{n}" for n in range(150)], [1 / n for n in range(1, 151)]
+    for _ in range(120):
+        addresses = [f"w{chance.randrange(40)}@x.y" for _ in range(chance.randrange(3))]
+        text = " ".join(chance.choices(words, weights, k=8) + addresses)
+        texts += [text] * chance.choice([1, 1, 4])
+    with_entity, with_term, with_both = Counter(), Counter(), Counter()
+    for text in texts:
+        entities = {f"email:{word}" for word in text.split() if "@" in word}
+        terms = {term for word in re.findall(r"\w+", text) for term in (word, f"{word[:3]}*")}
+        with_entity.update(entities)
+        with_term.update(terms)
+        with_both.update(product(entities, terms))
+    shares = {
+        (entity, term): 1 + math.log(both / with_term[term], len(texts) / with_entity[entity])
+        for (entity, term), both in with_both.items()
+    }
+    expected = {pair: share for pair, share in shares.items() if share >= Policy().max_disclosure}
+    assert 0 < len(expected) < len(shares)
+    found = disclosures(documents(spark, enumerate(texts))).collect()
+    assert {row[:2]: row.disclosure for row in found} == pytest.approx(expected)
+
+
 def test_overlapping_and_hidden_identifiers_are_all_masked(spark):
     rows = [(1, "root@10.0.0.1!"), (2, "10.0.0.1 4111 1111 1111 1111"), (3, None), (4, "")]
     masked = dict(sanitise(documents(spark, rows)).collect())

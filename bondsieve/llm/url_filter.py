@@ -105,7 +105,8 @@ def propagate(
 
     `links` has distinct `source` and `target` hosts, and `seeds` distinct hosts with a boolean
     `trusted`. Each score sums to 1 if it has a seed: a walk starts again at a seed with chance
-    1 - `damping`, and always at a dead end. Steps go on until less than `tolerance` is under way.
+    1 - `damping`, and always at a dead end. Steps go on until they reach no new host and less than
+    `tolerance` of what one seed starts with is under way, so more seeds never shorten a walk.
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
@@ -120,13 +121,12 @@ def propagate(
     # Dealt by both ends, a hub's links lie in every partition and so fill all its lanes.
     steps = Skewed(materialize(with_degrees.repartition("host", "next")).frame, walker)
 
-    seed_counts = F.broadcast(summarise(seeds, ["trusted"], seeds="count(*)"))
-    start = seeds.join(seed_counts, "trusted").selectExpr(
-        *walker, "1 / seeds AS visits", "1 / seeds AS moving"
-    )
+    start = seeds.selectExpr(*walker, "1D AS visits", "1D AS moving")
     under_way = "coalesce(sum(moving), 0)"
     state = materialize(start, under_way=under_way)
-    while state.figures["under_way"] >= tolerance:
+    reached = 0
+    while state.rows > reached or state.figures["under_way"] >= tolerance:
+        reached = state.rows
         arriving = f"{damping}D * moving / degree"
         moved = steps.join(state.frame.where("moving > 0"), state.rows).selectExpr(
             "trusted", "next AS host", f"{arriving} AS visits", f"{arriving} AS moving"

@@ -82,6 +82,20 @@ def test_scores_are_personalised_page_ranks(spark):
         assert [scores.get(host, 0) for host in range(count)] == pytest.approx(exact, abs=1e-3)
 
 
+def test_unrelated_seeds_do_not_change_how_far_distrust_reaches(spark):
+    chain = [("a.org", "b.org"), ("b.org", "spam.org"), ("spam.org", "")]
+    others = [(f"spam.n{number}.org", "") for number in range(20_000)]
+    rows = [(None, f"http://{host}/", f'<a href="//{target}">') for host, target in chain + others]
+    assert judge_urls(pages(spark, rows), []).where("verdict = 'allow'").collect() == []
+
+
+def test_a_walk_goes_on_below_the_tolerance_while_it_reaches_new_hosts(spark):
+    links = spark.createDataFrame([(n + 1, n) for n in range(4)], "source string, target string")
+    seeds = spark.createDataFrame([(0, False)], "host string, trusted boolean")
+    found = sorted(propagate(links, seeds, damping=0.001).collect())
+    assert [row.distrust / 0.001 ** int(row.host) for row in found] == pytest.approx([0.999] * 5)
+
+
 def test_no_rows_and_no_rules(spark):
     assert judge_urls(pages(spark, []), URL_RULES).collect() == []
     (row,) = judge_urls(pages(spark, [(1, "http://a.org", "x" * 500_000)]), [], []).collect()

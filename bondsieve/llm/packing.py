@@ -8,6 +8,7 @@ task holds only the room left in one shard's sequences, never the pieces.
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +27,8 @@ from bondsieve.session import shuffle_partitions
 
 DOCUMENTS_PER_SHARD = 8192
 _SEQUENCES_PER_SHARD = 1 << 32
-_MAX_OPEN_SEQUENCES = 1 << 16
+
+_Room = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
@@ -151,41 +153,67 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 class _OpenSequences:
-    """The room left in the sequences of one shard, a column for each.
+    """The room left in the sequences of one shard, none of which is ever closed.
 
-    If very long or endlessly repeated documents overfill the shard, all its sequences so far are
-    closed. That bounds the memory and the time per piece.
+    Sequences with equal room share a column, with their numbers in a heap of `[first, end]` runs.
+    Very long or endlessly repeated documents give equal pieces, so memory and the time per piece
+    grow with a shard's distinct documents and not with its sequences.
     """
 
     def __init__(self, capacity: Capacity) -> None:
-        self._limits = capacity.limits
+        self._limits: _Room = tuple(capacity.limits.tolist())
         self._longest = capacity.longest_piece
-        self._scale = np.array(capacity.weights) / self._limits
+        self._scale = np.array(capacity.weights) / capacity.limits
         self._room = np.empty((3, 1), np.int64)
-        self._count = self._closed = 0
+        self._columns: dict[_Room, int] = {}
+        self._runs: list[list[list[int]]] = []
+        self._count = 0
 
     def place(self, length: int) -> tuple[int, int]:
         """Take room for a piece; return its sequence and its offset there."""
         if not 0 <= length <= self._longest:
             raise ValueError(f"a piece of {length} tokens fits no sequence")
         demand = np.array([[length], [1], [length * length]])
-        roomy = np.flatnonzero(self._room[0, : self._count] >= length)
+        roomy = np.flatnonzero(self._room[0, : len(self._runs)] >= length)
         left = self._room[:, roomy] - demand
         fits = (left >= 0).all(axis=0)
         if fits.any():
             norms = np.linalg.norm(left[:, fits] * self._scale[:, None], axis=0)
-            chosen = int(roomy[fits][norms.argmin()])
+            best = roomy[fits][norms == norms.min()].tolist()
+            sequence, room = self._take(min(best, key=lambda column: self._runs[column][0]))
+        else:
+            sequence, room = self._count, self._limits
+            self._count += 1
+        tokens, documents, attention = room
+        self._put(sequence, (tokens - length, documents - 1, attention - length * length))
+        return sequence, self._limits[0] - tokens
+
+    def _take(self, column: int) -> tuple[int, _Room]:
+        """Remove a column's earliest sequence. The last column takes the place of an empty one."""
+        runs, room = self._runs[column], self._room_in(column)
+        sequence = runs[0][0]
+        runs[0][0] += 1
+        if runs[0][0] == runs[0][1]:
+            heapq.heappop(runs)
+        if not runs:
+            last = len(self._runs) - 1
+            self._columns[self._room_in(last)] = column
+            self._room[:, column], self._runs[column] = self._room[:, last], self._runs[last]
+            del self._columns[room], self._runs[last]
+        return sequence, room
+
+    def _put(self, sequence: int, room: _Room) -> None:
+        column = self._columns.setdefault(room, len(self._runs))
+        if column == len(self._runs):
+            if column == self._room.shape[1]:
+                self._room = np.hstack([self._room, self._room])
+            self._room[:, column] = room
+            self._runs.append([])
+        runs = self._runs[column]
+        if runs and runs[-1][1] == sequence:
+            runs[-1][1] += 1
         else:
-            chosen = self._open()
-        offset = int(self._limits[0] - self._room[0, chosen])
-        self._room[:, chosen] -= demand[:, 0]
-        return self._closed + chosen, offset
-
-    def _open(self) -> int:
-        if self._count == _MAX_OPEN_SEQUENCES:
-            self._count, self._closed = 0, self._closed + self._count
-        if self._count == self._room.shape[1]:
-            self._room = np.hstack([self._room, self._room])
-        self._room[:, self._count] = self._limits
-        self._count += 1
-        return self._count - 1
+            heapq.heappush(runs, [sequence, sequence + 1])
+
+    def _room_in(self, column: int) -> _Room:
+        return tuple(self._room[:, column].tolist())

@@ -81,6 +81,13 @@ def test_an_endlessly_repeated_piece_is_placed_every_time(spark):
     assert best_fit(copies, 8).select("sequence_id").distinct().count() == 70_000
 
 
+def test_short_pieces_fill_the_gaps_however_many_sequences_a_shard_has(spark):
+    pieces = spark.range(140_000).selectExpr(
+        "id AS doc_id", "0 AS piece", "if(id < 70000, 1500L, 500L) AS length"
+    )
+    assert best_fit(pieces, 1).select("sequence_id").distinct().count() == 70_000
+
+
 def test_a_null_length_takes_no_room_and_an_oversized_piece_is_refused(spark):
     assert {row.offset for row in best_fit(pieces_of(spark, [None, 7]), 1).collect()} == {0, 7}
     with pytest.raises(PythonException, match="fits no sequence"):

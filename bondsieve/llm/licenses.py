@@ -25,8 +25,6 @@ UNRECOGNISED = "NOASSERTION"
 _TERMS = r"regexp_extract_all(text, r'[a-z0-9]++(?:(?<=[0-9])\.[0-9]+)?', 0)"
 # A line without letters or digits ends a paragraph, also inside a comment block.
 _PASSAGE_SEPARATORS = (r"\n[^\n\p{L}\p{N}]*+\n", r"\n", r"\.\s")
-# A passage is a possible notice if it has one of these words.
-_CUE = "licen[cs]|copyright|rights reserved|permission|redistribut|public domain|cc0"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|html|lesser))?$"
 
 
@@ -52,7 +50,7 @@ def scan_licenses(
         f"coalesce(path RLIKE r'{_LICENSE_FILE}', false) AS is_license_file",
     )
     listing = materialize(texts.drop("text"))
-    similarities = _similarities(texts, listing.rows, templates)
+    similarities = _similarities(texts, listing.rows, templates, min_similarity)
     matches = similarities.where(F.col("similarity") >= min_similarity)
     ranked = f"struct(int(license = '{FALLBACK_LICENSE}') AS tier, -similarity AS gap, license)"
     best = summarise(matches, ["file"], own=f"min({ranked})")
@@ -90,11 +88,14 @@ def _nearest_licenses(files: DataFrame) -> DataFrame:
     return summarise(inherited, ["folder"], above="max_by(best, length(ancestor))")
 
 
-def _similarities(texts: DataFrame, count: int, templates: Templates) -> DataFrame:
-    """`file`, `license` and `similarity` for each passage and template that share a term.
+def _similarities(
+    texts: DataFrame, count: int, templates: Templates, min_similarity: float
+) -> DataFrame:
+    """`file`, `license` and `similarity` for all passages that could reach `min_similarity`.
 
     Where a template names its licence, as the first part of the identifier does, so must the
-    passage: "released under this license" is close to the MIT notice, but is none.
+    passage: "released under this license" is close to the MIT notice, but is none. Nor is one
+    plain word on its own, like the German "mit", except in a licence file or as a whole template.
 
     A term that no template has only lengthens a passage's vector, and weighs as much as the
     templates' median term. Whatever is broadcast here is bounded by the templates.
@@ -108,36 +109,58 @@ def _similarities(texts: DataFrame, count: int, templates: Templates) -> DataFra
         _inverse_frequencies(texts, count, template_terms, len(wordings)), usual="median(idf)"
     )
     is_name = "term = lower(substring_index(license, '-', 1))"
-    postings = template_terms.join(F.broadcast(idf.frame), "term").selectExpr(
+    weights = template_terms.join(F.broadcast(idf.frame), "term").selectExpr(
         "term",
         "template",
         "license",
         "tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template)) AS template_weight",
         f"{is_name} OR NOT bool_or({is_name}) OVER (PARTITION BY template) AS identifies",
     )
+    postings = materialize(weights).frame
+    passages = _passages(texts, _cues(postings, min_similarity))
     weighted = derive(
-        _term_frequencies(_passages(texts)).join(F.broadcast(idf.frame), "term", "left"),
+        _term_frequencies(passages).join(F.broadcast(idf.frame), "term", "left"),
         weight=f"tf * coalesce(idf, {idf.figures['usual']}D)",
     )
+    passage = ["file", "is_license_file", "passage"]
+    in_passage = f"OVER (PARTITION BY {', '.join(passage)})"
     vectors = derive(
-        weighted, weight="weight / sqrt(sum(weight * weight) OVER (PARTITION BY file, passage))"
+        weighted,
+        weight=f"weight / sqrt(sum(weight * weight) {in_passage})",
+        lone_word=f"count(*) {in_passage} = 1 AND term NOT RLIKE '[0-9]'",
     )
     return summarise(
         vectors.join(F.broadcast(postings), "term"),
-        ["file", "passage", "template", "license"],
+        [*passage, "lone_word", "template", "license"],
         similarity="round(sum(weight * template_weight), 9)",
         identified="bool_or(identifies)",
-    ).where("identified")
+    ).where("identified AND (NOT lone_word OR is_license_file OR similarity = 1)")
 
 
-def _passages(texts: DataFrame) -> DataFrame:
-    """The paragraphs, lines and sentences that have a cue word, and licence files as a whole."""
-    pieces = ", ".join(f"split(text, r'{separator}')" for separator in _PASSAGE_SEPARATORS)
-    cued = f"filter(concat({pieces}), piece -> piece RLIKE '{_CUE}')"
-    passages = f"array_distinct(concat({cued}, if(is_license_file, array(text), array())))"
-    return texts.where(f"is_license_file OR text RLIKE '{_CUE}'").selectExpr(
-        "file", f"posexplode({passages}) AS (passage, text)"
+def _cues(postings: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of which every passage that matches a template has at least one.
+
+    That is the template's name if a passage must have it, and else its heaviest terms: a cosine is
+    at most the length of the part of the template's vector that the passage shares, and the
+    lighter terms together are too short. The margin covers the rounding of similarities.
+    """
+    bounds = derive(
+        postings,
+        named="NOT bool_and(identifies) OVER (PARTITION BY template)",
+        reach="""sqrt(sum(pow(template_weight, 2))
+            OVER (PARTITION BY template ORDER BY template_weight, term))""",
     )
+    needed = F.col("identifies") & (F.col("named") | (F.col("reach") >= min_similarity - 1e-8))
+    return sorted({row.term for row in bounds.where(needed).select("term").collect()})
+
+
+def _passages(texts: DataFrame, cues: list[str]) -> DataFrame:
+    """The paragraphs, lines and sentences with one of the `cues`, and licence files as a whole."""
+    cued = F.arrays_overlap(F.expr(_TERMS), F.lit(cues).cast("array<string>"))
+    pieces = ", ".join(f"split(text, r'{separator}')" for separator in _PASSAGE_SEPARATORS)
+    passages = f"array_distinct(concat({pieces}, if(is_license_file, array(text), array())))"
+    split = f"posexplode({passages}) AS (passage, text)"
+    return texts.where(cued).selectExpr("file", "is_license_file", split).where(cued)
 
 
 def _term_frequencies(passages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 import textwrap
+from itertools import combinations
 
 import pytest
 
@@ -86,5 +87,27 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors_and_the_root_bequeaths(spark
         assert (row.license, row.similarity) == ("Red", pytest.approx(cosine))
 
 
+def test_a_notice_needs_no_word_beyond_those_of_its_template(spark):
+    headers = ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"]
+    rows = [(key, f"{key}/a.txt", f"{line}\n{prose(key, 80)}") for key, line in enumerate(headers)]
+    found = scan_licenses(files(spark, rows)).collect()
+    assert [(row.license, row.basis) for row in found] == [("CC-BY-NC-4.0", "notice")] * 2
+
+
+def test_every_part_of_a_callers_template_that_is_similar_enough_is_found(spark):
+    # All six words are equally frequent, so a part's cosine is the root of its share of them.
+    words = "share these pages freely among friends".split()
+    parts = [part for size in range(1, 7) for part in combinations(words, size)]
+    rows = [(key, f"{key}/a.txt", " ".join(part)) for key, part in enumerate(parts)]
+    found = sorted(scan_licenses(files(spark, rows), {"Own": [" ".join(words)]}).collect())
+    assert [row.license for row in found] == ["Own" if len(part) >= 3 else None for part in parts]
+
+
+def test_one_plain_word_names_a_licence_only_in_a_licence_file(spark):
+    rows = [(1, "a/de.txt", "Komm doch\nmit."), (2, "b/LICENSE", "MIT"), (3, "c/x.txt", "CC0")]
+    found = scan_licenses(files(spark, rows), {"MIT": ["MIT terms"], "CC0": ["CC0 terms"]})
+    assert [row.license for row in sorted(found.collect())] == [None, "MIT", "CC0"]
+
+
 def test_no_rows(spark):
     assert scan_licenses(files(spark, [])).collect() == []

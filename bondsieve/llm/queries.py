@@ -15,6 +15,7 @@ from bondsieve.llm import (
     packing,
     personal_data,
     quality,
+    sentence_pieces,
     simhash,
     suffix_dedup,
     toxicity,
@@ -25,6 +26,7 @@ from bondsieve.llm.word_encoder import vocabulary_path
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = (
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),
@@ -126,3 +128,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings")
     index = neighbours.build_index(vectors)
     return neighbours.search_index(index, vectors.where("vec_id % 20 = 0"), count=20)
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document: token count, digests, and the bytes that pieces span."""
+    docs = read_table(spark, data_dir, "documents")
+    return sentence_pieces.round_trip(docs, vocabulary_path(PIECE_MODEL), add_end=True).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
+        "sha2(decoded_text, 256) AS decoded_sha256",
+        "bigint(coalesce(try_element_at(ends, -2) - starts[0], 0)) AS n_spanned_bytes",
+    )

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import base64
+import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -104,3 +105,48 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query: int, count: int) -> lis
     scores = (vectors.astype(float) * vectors[ids == query].astype(float)).sum(axis=1)
     order = ids[np.lexsort((ids, -scores))]
     return order[order != query][:count].tolist()
+
+
+def hard_negatives(
+    rows: Iterable[tuple], anchors: Iterable[int], band: tuple[int, int] = (30, 90)
+) -> list[tuple]:
+    """From usable rows of id, vector and label: every anchor against every row."""
+    points = {key: ([math.floor(256 * float(x)) for x in xs], label) for key, xs, label in rows}
+    mined = []
+    for anchor in anchors:
+        own, own_label = points[anchor]
+        ranked = sorted(
+            (-math.sumprod(own, vector), key, label == own_label)
+            for key, (vector, label) in points.items()
+            if key != anchor and len(vector) == len(own)
+        )
+        others = [(key, -score) for score, key, same in ranked if not same]
+        for positive, level in [(key, -score) for score, key, same in ranked if same][:5]:
+            hard = [row for row in others if band[0] * level <= 100 * row[1] <= band[1] * level]
+            for rank, (negative, score) in enumerate(hard[:10], 1):
+                mined.append((anchor, positive, rank, negative, level, score))
+    return mined
+
+
+def spelling_variants(counts: Mapping[str, int]) -> list[tuple]:
+    """Word, form, root, count, near words and the form's count, by trying every single edit."""
+    letters = set("".join(counts))
+    near, forms = {}, {}
+    for word, count in counts.items():
+        edits = {
+            word[:at] + letter + word[at + skipped :]
+            for at in range(len(word) + 1)
+            for letter in ("", *letters)
+            for skipped in (0, 1)
+        }
+        near[word] = sorted((-counts[other], other) for other in (edits - {word}) & counts.keys())
+        if near[word] and -near[word][0][0] >= 10 * count:
+            forms[word] = near[word][0][1]
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), count, len(near[word]), counts.get(forms.get(word)))
+        for word, count in counts.items()
+    ]

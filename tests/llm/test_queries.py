@@ -8,6 +8,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from bondsieve.llm import queries
@@ -124,3 +125,13 @@ def test_nearest_embeddings(spark, data_root):
     found = queries.nearest_embeddings(spark, data_dir).select("query_id", "vec_id").collect()
     assert len(found) == len(exact)
     assert len(exact.intersection(found)) >= 0.95 * len(exact)
+
+
+def test_sentence_piece_digests_equal_the_librarys(spark, tiny_dir, texts):
+    library = SentencePieceProcessor(model_file=vocabulary_path(queries.PIECE_MODEL))
+    expected = {}
+    for key, text in texts.items():
+        ids = library.encode(text, add_eos=True)
+        digests = digest(" ".join(map(str, ids))), digest(library.decode(ids))
+        expected[key] = (len(ids), *digests, len(text.encode()))
+    assert by_id(queries.sentence_piece_round_trip(spark, tiny_dir)) == expected

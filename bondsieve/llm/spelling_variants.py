@@ -59,14 +59,29 @@ class PartEnum:
         count = self.groups * self.parts
         digests = f"""transform(sequence(0, {count - 1}), part -> aggregate(
             bits, 0L, (digest, bit) -> IF(pmod(bit, {count}) = part, digest ^ bit, digest)))"""
-        choices = (
-            ", ".join(f"{part}, digests[{part}]" for part in kept)
-            for first in range(0, count, self.parts)
-            for kept in combinations(range(first, first + self.parts), self.parts - self._left_out)
-        )
+        choices = (", ".join(f"{part}, digests[{part}]" for part in kept) for kept in self._choices)
         each = f"array({', '.join(f'xxhash64({choice})' for choice in choices)})"
         return let("digests", let("bits", f"IF({word} = '', array(), {bits})", digests), each)
 
+    @property
+    def enough_for_one_bit(self) -> list[int]:
+        """The numbers of a few signatures of which one survives any single differing bit."""
+        numbers, in_all = [], set(range(self.groups * self.parts))
+        while in_all:
+            overlaps = [len(in_all.intersection(kept)) for kept in self._choices]
+            numbers.append(overlaps.index(min(overlaps)))
+            in_all.intersection_update(self._choices[numbers[-1]])
+        return numbers
+
+    @property
+    def _choices(self) -> list[tuple[int, ...]]:
+        """The parts that each signature keeps."""
+        return [
+            kept
+            for first in range(0, self.groups * self.parts, self.parts)
+            for kept in combinations(range(first, first + self.parts), self.parts - self._left_out)
+        ]
+
     @property
     def _left_out(self) -> int:
         return math.ceil((_MAX_DIFFERING_BITS + 1) / self.groups) - 1
@@ -111,7 +126,7 @@ def group_variants(
     words = materialize(
         derive(summarise(counted, ["word"], n="sum(n)"), signatures=scheme.signatures("word"))
     )
-    both_ways = near_pairs(words.frame, block_size).selectExpr(
+    both_ways = _near_pairs(words.frame, scheme, block_size).selectExpr(
         "stack(2, word, other, other_n, other, word, n) AS (word, other, other_n)"
     )
     neighbours = summarise(
@@ -134,16 +149,19 @@ def group_variants(
     )
 
 
-def near_pairs(words: DataFrame, block_size: int) -> DataFrame:
+def _near_pairs(words: DataFrame, scheme: PartEnum, block_size: int) -> DataFrame:
     """Every near pair once, as `word`, `n`, `other` and `other_n`, of words with `signatures`."""
-    signed = _in_blocks(words, block_size).selectExpr(
-        "word", "n", "length(word) > size AS longer", "block", "explode(signatures) AS signature"
-    )
-    left = signed.selectExpr("block ^ signature AS key", "word", "n", "longer")
-    right = left.toDF("key", "other", "other_n", "other_longer")
-    # No test is on one side alone, so both sides share one shuffle.
-    is_near = "NOT (longer AND other_longer) AND word < other AND levenshtein(word, other, 1) = 1"
-    return left.join(right, "key").where(is_near).select("word", "n", "other", "other_n").distinct()
+    # A longer word differs from its partners in one bit only.
+    few = ", ".join(f"signatures[{number}]" for number in scheme.enough_for_one_bit)
+    signed = derive(
+        _in_blocks(words, block_size),
+        longer="length(word) > size",
+        signature=f"explode(IF(length(word) > size, array({few}), signatures))",
+    ).selectExpr("block ^ signature AS key", "word", "n", "longer")
+    partners = signed.toDF("key", "other", "other_n", "grown")
+    matches = signed.where("NOT longer").join(partners, "key")
+    near = matches.where("(grown OR word < other) AND levenshtein(word, other, 1) = 1")
+    return near.select("word", "n", "other", "other_n").distinct()
 
 
 def _in_blocks(words: DataFrame, block_size: int) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.trades import HAS_BOND
-from bondsieve.operators.joins import without_match
 from bondsieve.operators.parties import apply_give_ups
+from bondsieve.operators.sieve import sieve_out
 from bondsieve.schemas import BOND_DAY, RULE_CHANGE
 
 CONTROL_KEY = (*BOND_DAY, "systm_cntrl_nb")
@@ -49,13 +49,13 @@ def clean(reports: DataFrame, follow_pointers: bool = False) -> DataFrame:
     Some reversals have a control number of their own and only point to their trade's. These remove
     their trade only with `follow_pointers`.
     """
-    standing = without_match(trades(reports), withdrawals(reports), CONTROL_KEY)
+    standing = sieve_out(trades(reports), withdrawals(reports), CONTROL_KEY)
     if not follow_pointers:
         return standing
     targets = _uncancelled(reports, REVERSES_POST_TRADE).selectExpr(
         *BOND_DAY, "prev_trd_cntrl_dt AS systm_cntrl_dt", "prev_trd_cntrl_nb AS systm_cntrl_nb"
     )
-    return without_match(standing, targets.dropna(), [*CONTROL_KEY, "systm_cntrl_dt"])
+    return sieve_out(standing, targets.dropna(), [*CONTROL_KEY, "systm_cntrl_dt"])
 
 
 def late_reversals(reports: DataFrame) -> DataFrame:
@@ -65,4 +65,4 @@ def late_reversals(reports: DataFrame) -> DataFrame:
 
 def _uncancelled(reports: DataFrame, condition: str) -> DataFrame:
     notices = reports.filter(f"{HAS_BOND} AND {condition}")
-    return without_match(notices, reports.filter(IS_CANCEL), CONTROL_KEY)
+    return sieve_out(notices, reports.filter(IS_CANCEL), CONTROL_KEY)

@@ -14,9 +14,10 @@ from bondsieve.functions.dates import REPORT_TIMESTAMP
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.functions.trades import HAS_BOND
 from bondsieve.operators import academic_post
-from bondsieve.operators.joins import join_on, with_match
+from bondsieve.operators.joins import join_on
 from bondsieve.operators.ordering import first_rows, number_occurrences
 from bondsieve.operators.parties import apply_give_ups
+from bondsieve.operators.sieve import sieved_join
 from bondsieve.schemas import BOND_DAY
 from bondsieve.storage.scratch import Materialized, materialize
 
@@ -78,7 +79,8 @@ def occurrences(all_trades: DataFrame, pool: Materialized) -> DataFrame:
 
     `reverses` tells them apart.
     """
-    contested = with_match(all_trades.selectExpr(*MATCH_COLUMNS), pool.lookup, TERMS)
+    terms = replace(pool, frame=pool.frame.select(*TERMS).distinct())
+    contested = sieved_join(all_trades.selectExpr(*MATCH_COLUMNS), terms, TERMS, "semi")
     both = derive(pool.frame, reverses="true").union(derive(contested, reverses="false"))
     return number_by_filing(both, "reverses")
 
@@ -100,9 +102,9 @@ def reversed_trades(numbered: DataFrame) -> DataFrame:
     )
 
 
-def drop_reversed(all_trades: DataFrame, taken_back: DataFrame) -> DataFrame:
+def drop_reversed(all_trades: DataFrame, taken_back: DataFrame | Materialized) -> DataFrame:
     """Drop every copy of the trades that `reversed_trades` found."""
-    return join_on(all_trades, taken_back, RECORD_KEY, "anti")
+    return sieved_join(all_trades, taken_back, RECORD_KEY, "anti")
 
 
 def clean(pre_reports: DataFrame, post_reports: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def clean_with_figures(
     pooled = tallied.frame.filter("pooled").select(*MATCH_COLUMNS)
     pool = replace(tallied, frame=pooled, rows=tallied.figures["reversals"])
     taken_back = materialize(reversed_trades(occurrences(standing, pool)))
-    return drop_reversed(standing, taken_back.lookup), {
+    return drop_reversed(standing, taken_back), {
         **tallied.figures,
         "reversed": taken_back.rows,
         "reversal_match_rate": taken_back.rows / pool.rows if pool.rows else None,

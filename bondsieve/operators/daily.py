@@ -15,8 +15,8 @@ RETAIL_FLOOR = 10_000
 INSTITUTIONAL_FLOOR = 100_000
 
 
-def daily_prices(trades: DataFrame, keys: Sequence[str] = BOND_DAY) -> DataFrame:
-    """`clean_price`, `volume` and `transaction_number` per bond-day.
+def daily_prices(trades: DataFrame, keys: Sequence[str] = BOND_DAY, **further: str) -> DataFrame:
+    """`clean_price`, `volume`, `transaction_number` and any `further` SQL aggregates per bond-day.
 
     A sum with a missing term is unknown: one null volume makes the volume and the price null, and
     one null price makes the price null. So does a total volume of 0.
@@ -30,6 +30,7 @@ def daily_prices(trades: DataFrame, keys: Sequence[str] = BOND_DAY) -> DataFrame
         ),
         volume="IF(count(entrd_vol_qt) = count(*), sum(entrd_vol_qt), NULL)",
         transaction_number="count(*)",
+        **further,
     )
 
 

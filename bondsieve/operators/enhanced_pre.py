@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.functions.trades import HAS_BOND
-from bondsieve.operators.corrections import apply_corrections, mark_corrections, standing_rows
-from bondsieve.operators.joins import join_on, with_match, without_match
+from bondsieve.operators.corrections import mark_corrections, standing_rows
 from bondsieve.operators.ordering import number_occurrences
+from bondsieve.operators.sieve import sieve_out, sieved_join
 from bondsieve.schemas import BOND_DAY, RULE_CHANGE
 from bondsieve.storage.scratch import materialize, materialize_as_table
 
@@ -49,12 +49,12 @@ def corrections(reports: DataFrame) -> DataFrame:
 
 def uncancelled(reports: DataFrame) -> DataFrame:
     """The trades that were not cancelled on their report day."""
-    return without_match(trades(reports), cancels(reports), CANCEL_KEY)
+    return sieve_out(trades(reports), cancels(reports), CANCEL_KEY)
 
 
 def corrected(reports: DataFrame, only_matched: bool = False) -> DataFrame:
     """The distinct uncancelled trades, each corrected one replaced by its last correction."""
-    return apply_corrections(uncancelled(reports), corrections(reports), only_matched)
+    return standing_rows(_marked(reports, only_matched))
 
 
 def reversed_candidates(rows: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ def reversed_candidates(rows: DataFrame) -> DataFrame:
     reports = rows.filter(f"{IS_REVERSAL} OR {IS_CANDIDATE}").selectExpr(
         *REPORT_KEY, "bond_sym_id", f"{IS_REVERSAL} AS reverses"
     )
-    contested = with_match(reports, reports.filter("reverses"), TERMS)
+    terms = reports.filter("reverses").select(*TERMS).distinct()
+    contested = sieved_join(reports, terms, TERMS, "semi")
     numbered = number_occurrences(contested, [*TERMS, "bond_sym_id", "reverses"], FILING_ORDER)
     # Equal terms and equal `seq`: at most one candidate and one reversal per symbol.
     same_place = f"OVER (PARTITION BY {', '.join(TERMS)}, seq)"
@@ -84,7 +85,7 @@ def drop_reversed(rows: DataFrame, taken_back: DataFrame) -> DataFrame:
         taken_back.selectExpr(*REPORT_KEY, "-1")
     )
     tallies = summarise(votes, REPORT_KEY, _votes="count(*)", _survivors="sum(vote)")
-    joined = join_on(rows, materialize(tallies.filter("_votes > 1")).lookup, REPORT_KEY, "left")
+    joined = sieved_join(rows, materialize(tallies.filter("_votes > 1")), REPORT_KEY, "left")
     copies = f"INT(coalesce(_survivors, INT({IS_CANDIDATE})))"
     repeated = joined.selectExpr("*", f"explode(array_repeat(true, {copies})) AS _copy")
     return repeated.drop("_votes", "_survivors", "_copy")
@@ -105,7 +106,7 @@ class Matched:
 def match_reversals(reports: DataFrame) -> Matched:
     """Apply the cancels and corrections, and find what the reversals take back."""
     marked = materialize_as_table(
-        mark_corrections(uncancelled(reports), corrections(reports)),
+        _marked(reports),
         pre_uncancelled="coalesce(sum(_trades), 0)",
         pre_corrected="count_if(_replaced IS NULL)",
         reversals=f"count_if(_replaced IS NULL AND {IS_REVERSAL})",
@@ -123,3 +124,8 @@ def match_reversals(reports: DataFrame) -> Matched:
 def clean(reports: DataFrame) -> DataFrame:
     """The era's trades after cancels, corrections and reversals."""
     return match_reversals(reports).trades()
+
+
+def _marked(reports: DataFrame, only_matched: bool = False) -> DataFrame:
+    cancelled = cancels(reports).select(*CANCEL_KEY)
+    return mark_corrections(trades(reports), corrections(reports), only_matched, cancelled)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from bondsieve.functions.frames import derive, summarise, union_all
+from bondsieve.functions.frames import derive, summarise
 from bondsieve.functions.trades import BUYER, SELLER
-from bondsieve.operators.joins import join_on
 from bondsieve.operators.ordering import number_occurrences
+from bondsieve.operators.sieve import sieved_join
 from bondsieve.schemas import BOND_DAY
-from bondsieve.storage.scratch import Materialized, broadcast_if_small, materialize
+from bondsieve.storage.scratch import Materialized, materialize, observed
 
 # Execution times are self-reported and often differ, so they identify nothing.
 LOT = (*BOND_DAY, "rptd_pr", "entrd_vol_qt")
@@ -17,6 +19,8 @@ DEAL = (*LOT, "buyer_id", "seller_id")
 
 _WITH_CLIENT = "cntra_party_id IN ('C', 'A')"
 _IS_DEALER_SIDE = f"NOT {_WITH_CLIENT} AND rpt_side_cd IN ('B', 'S')"
+_IS_DEALER_BUY = "(cntra_mp_id = 'D' AND rpt_side_cd = 'B')"
+_IS_DEALER_SELL = "(cntra_mp_id = 'D' AND rpt_side_cd = 'S')"
 _SIDE_COUNTS = {"buys": "count_if(rpt_side_cd = 'B')", "sells": "count_if(rpt_side_cd = 'S')"}
 
 
@@ -29,7 +33,7 @@ def drop_mirrored_sells(transactions: DataFrame) -> DataFrame:
     sides = derive(transactions.filter(_IS_DEALER_SIDE), _buyer=BUYER, _seller=SELLER)
     deal = [*LOT, "_buyer", "_seller"]
     short_of_buys = summarise(sides, deal, **_SIDE_COUNTS).filter("sells > buys")
-    sells = join_on(
+    sells = sieved_join(
         sides.filter("rpt_side_cd = 'S'"), short_of_buys.selectExpr(*deal, "buys AS _buys"), deal
     )
     unmirrored = number_occurrences(sells, deal, ["trd_exctn_tm", *transactions.columns], "_seq")
@@ -54,28 +58,28 @@ def pair_dealer_reports(transactions: DataFrame) -> DataFrame:
     )
 
 
-def sold_lots(trades: DataFrame) -> Materialized:
-    """Enhanced feed: the lots that a dealer sold to a dealer, and the figure `trades` of all rows.
+def unsold_lots(trades: DataFrame, /, **counts: str) -> Materialized:
+    """Enhanced feed: the few lots that a dealer bought from a dealer and none reported as sold.
 
-    All other trades fold into one row that isn't `sold`, so the same narrow pass counts them.
+    All other trades fold into one row, so the same narrow pass takes the SQL `counts` over all.
     """
-    is_sale = "(cntra_mp_id = 'D' AND rpt_side_cd = 'S')"
-    keys = [f"{is_sale} AS sold", *(f"IF({is_sale}, {term}, NULL) AS {term}" for term in LOT)]
-    lots = summarise(trades, keys, trades="count(*)")
-    return materialize(lots, trades="coalesce(sum(trades), 0)")
+    keys = [f"IF(cntra_mp_id = 'D', {term}, NULL) AS {term}" for term in LOT]
+    is_unsold = f"count_if({_IS_DEALER_BUY}) > 0 AND count_if({_IS_DEALER_SELL}) = 0"
+    totals = {name: f"coalesce(sum({name}), 0)" for name in counts}
+    lots, observation = observed(summarise(trades, keys, _unsold=is_unsold, **counts), **totals)
+    unsold = materialize(lots.filter("_unsold").select(*LOT, "_unsold"))
+    return replace(unsold, figures={name: observation.get[name] for name in counts})
 
 
-def drop_mirrored_buys(trades: DataFrame, *lots: Materialized) -> DataFrame:
+def drop_mirrored_buys(trades: DataFrame, unsold: Materialized | None = None) -> DataFrame:
     """Enhanced feed: one dealer sell removes every dealer buy of the same lot.
 
     Without dealer ids the reports cannot be paired one to one. Dealer rows of an unknown side go.
-    `lots` are the `sold_lots` of the parts that `trades` is made of, if these are known already.
+    Most dealer buys go too, so the join looks for those that stay, and no other trade is shuffled.
+    `unsold` has the `unsold_lots` of `trades`, if these are known already.
     """
-    lots = lots or (sold_lots(trades),)
-    sold = union_all(part.frame for part in lots).filter("sold").select(*LOT)
-    lookup = broadcast_if_small(sold, sum(part.rows for part in lots))
-    sided = trades.filter("cntra_mp_id != 'D' OR rpt_side_cd IN ('B', 'S')")
-    return join_on(sided, lookup, LOT, "anti", "cntra_mp_id = 'D' AND rpt_side_cd = 'B'")
+    marked = sieved_join(trades, unsold or unsold_lots(trades), LOT, "left", only=_IS_DEALER_BUY)
+    return marked.filter("cntra_mp_id != 'D' OR rpt_side_cd = 'S' OR _unsold").drop("_unsold")
 
 
 def two_sided_lots(trades: DataFrame) -> DataFrame:

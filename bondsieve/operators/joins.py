@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bondsieve.functions.frames import quoted
+
 
 def join_on(
     left: DataFrame,
@@ -28,6 +30,29 @@ def join_on(
     return joined if how in ("semi", "anti") else joined.drop(*renamed.values())
 
 
+def key_hash(typed: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of `keys` with the types they have in `typed`, for either side of a join.
+
+    Equal numbers of different types would otherwise hash differently.
+    """
+    kinds = dict(typed.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {kinds[key]})' for key in keys)})"
+
+
+def join_by_route(
+    left: DataFrame, right: DataFrame, route: str, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As `join_on`, but shuffled and sorted by `route` alone, a column that equal keys share.
+
+    Sides that are already partitioned by it stay where they are.
+    """
+    renamed = {name: f"_right_{name}" for name in (route, *keys)}
+    # Inside a function, Spark doesn't take these comparisons for further keys to shuffle by.
+    equal_keys = f"least(true, {', '.join(f'{key} <=> {renamed[key]}' for key in keys)})"
+    condition = F.expr(f"{route} = {renamed[route]} AND {equal_keys}")
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
 def with_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `left` whose keys occur in `right`. Repeats in `right` are folded first."""
     return join_on(left, right.selectExpr(*keys).distinct(), keys, "semi")

@@ -1,11 +1,12 @@
 """Exact medians per bond-day and per centred window of nine trading days.
 
-A count of trades per month divides the bonds in two. For an *ordinary* bond, each day's prices
-become a sorted array, and a window over a stretch of days merges nine of them at a time. That
-shuffles no price nine times and is several times faster than any join.
+A count of trades per month divides the bond-days in two. An *ordinary* day's prices become a sorted
+array, and a window over a stretch of days merges nine of them at a time. That shuffles no price
+nine times and is several times faster than any join.
 
-A *heavy* bond has a month with too many trades for one task. Its trades are counted by day and
-price, and the middle is read off a sorted running count, which can spill and be split.
+A *heavy* day's window reaches into a month with too many trades for one task. Its medians are
+selected: counts per narrow price band show which band holds the middle, and only the prices in
+that band are sorted. The other days of the same bond stay ordinary.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from bondsieve.operators.calendar import (
     bond_day_windows,
 )
 from bondsieve.operators.joins import join_on
-from bondsieve.operators.ordering import Ordering, crowded_groups, with_running_totals
+from bondsieve.operators.ordering import BLOCK, Ordering, crowded_groups, with_running_totals
 from bondsieve.schemas import BOND_DAY
 from bondsieve.storage.scratch import Materialized, materialize
 
@@ -37,6 +38,10 @@ SUMMARY_POINTS = 128
 
 _SKETCH_ACCURACY = 2000
 _STRETCH_TRADING_DAYS = 32
+# Rises with the price, by one for each hundredth of a percent.
+_PRICE_BAND = "signum(rptd_pr) * rint(log1p(abs(rptd_pr)) * 10000)"
+# One median to select: of which price column, and whether of a day or of the window around it.
+_TARGET = ("cusip_id", "centre", "series", "scope")
 _PUBLIC_NAMES = {
     "rptd_pr_day": "median_price",
     "rptd_pr_window": "median_9",
@@ -57,12 +62,12 @@ class Medians:
         return days if self.heavy_days is None else days.unionByName(self.heavy_days.frame)
 
     def per_row(self) -> DataFrame:
-        """The input rows with their day's medians. Ordinary bonds need no join for this."""
+        """The input rows with their day's medians. Ordinary days need no join for this."""
         ordinary = self.ordinary_days.selectExpr("* EXCEPT (members)", "inline_outer(members)")
         return self._with_heavy(ordinary, self.rows)
 
     def joined_to(self, trades: DataFrame) -> DataFrame:
-        """Wider rows with their day's medians. A heavy bond's days are joined on their own."""
+        """Wider rows with their day's medians. The heavy days are joined on their own."""
         ordinary = trades
         if self.heavy_days is not None:
             ordinary = join_on(trades, self.heavy_days.lookup, BOND_DAY, "anti")
@@ -89,14 +94,22 @@ def take_medians(
     """Medians of narrow `rows`, whose `crowded_months` are given.
 
     Each of the `prices` columns is `rptd_pr` on the rows that count for it, and null elsewhere.
+    Rows that come partitioned by the `BLOCK` of their bond and month are gathered where they are.
     """
-    ordinary, heavy = _by_weight(rows, crowded)
-    ordinary_days = _array_medians(ordinary, calendar, prices)
-    if heavy is None:
-        return Medians(rows, ordinary_days, None)
-    counts = {f"{price}_trades": f"count({price})" for price in prices}
-    levels = summarise(heavy, PRICE_LEVEL, **counts)
-    return Medians(rows, ordinary_days, materialize(_counted_medians(levels, calendar, prices)))
+    if crowded is None:
+        return Medians(rows.drop(BLOCK), _array_medians(rows, calendar, prices), None)
+    nearby = materialize(_days_around(crowded, calendar)).lookup
+    uncrowded = join_on(rows, nearby.filter("steps = 0"), BOND_DAY, "anti")
+    days = _array_medians(uncrowded, calendar, prices)
+    ordinary_days = join_on(days, nearby.filter("steps <= 1"), BOND_DAY, "anti")
+
+    counts = ", ".join(f"'{price}', count({price})" for price in prices)
+    levels = summarise(
+        join_on(rows, nearby, BOND_DAY), [*PRICE_LEVEL, "steps"], counts=f"map({counts})"
+    ).selectExpr("* EXCEPT (counts)", "explode(counts) AS (series, trades)")
+    banded = materialize(derive(levels, band=_PRICE_BAND)).frame
+    heavy_days = materialize(_selected_medians(banded, calendar, prices))
+    return Medians(rows.drop(BLOCK), ordinary_days, heavy_days)
 
 
 def bond_day_medians(trades: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -168,12 +181,19 @@ def _price_medians(trades: DataFrame, holidays: DataFrame) -> Medians:
     return take_medians(trades.selectExpr(*PRICE_LEVEL), *side_by_side(trades.sparkSession, steps))
 
 
-def _by_weight(rows: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the ordinary and of the heavy bonds."""
-    if crowded is None:
-        return rows, None
-    heavy = materialize(crowded.select("cusip_id").distinct()).lookup
-    return join_on(rows, heavy, ["cusip_id"], "anti"), join_on(rows, heavy, ["cusip_id"], "semi")
+def _days_around(crowded: DataFrame, calendar: Calendar) -> DataFrame:
+    """The bond-days at most two half windows, or `steps`, from a crowded month.
+
+    Those up to one step away are heavy, and their windows lie within two.
+    """
+    spans = derive(crowded, start_0="month_start", end_0="last_day(month_start)")
+    for step in (1, 2):
+        start = calendar.window_start(f"start_{step - 1}")
+        end = calendar.window_end(f"end_{step - 1}")
+        spans = derive(spans, **{f"start_{step}": start, f"end_{step}": end})
+    outside = (f"INT(trd_exctn_dt NOT BETWEEN start_{step} AND end_{step})" for step in (0, 1))
+    days = derive(spans, trd_exctn_dt="explode(sequence(start_2, end_2))")
+    return summarise(days, BOND_DAY, steps=f"min({' + '.join(outside)})")
 
 
 def _array_medians(rows: DataFrame, calendar: Calendar, prices: Sequence[str]) -> DataFrame:
@@ -181,10 +201,11 @@ def _array_medians(rows: DataFrame, calendar: Calendar, prices: Sequence[str]) -
         lower, upper = f"(size({array}) - 1) DIV 2", f"size({array}) DIV 2"
         return f"get({array}, INT({lower})) / 2 + get({array}, INT({upper})) / 2"
 
-    details = ", ".join(column for column in rows.columns if column not in BOND_DAY)
+    keys = [column for column in rows.columns if column in (*BOND_DAY, BLOCK)]
+    details = ", ".join(column for column in rows.columns if column not in keys)
     days = summarise(
         rows,
-        BOND_DAY,
+        keys,
         members=f"collect_list(struct({details}))",
         **{price: f"sort_array(collect_list({price}))" for price in prices},
     )
@@ -209,29 +230,49 @@ def _with_merged_windows(days: DataFrame, calendar: Calendar, arrays: Sequence[s
     return derive(spread, **merged).filter(f"stretch = {own}")
 
 
-def _counted_medians(levels: DataFrame, calendar: Calendar, prices: Sequence[str]) -> DataFrame:
-    """Medians from rows of bond, day and price, with a count `<price>_trades` for each column."""
-    saved = materialize(levels)
-    window_days = materialize(
-        bond_day_windows(saved.frame, calendar).selectExpr(
-            "cusip_id",
-            "trd_exctn_dt AS centre",
-            "explode(sequence(window_start, window_end)) AS trd_exctn_dt",
-        )
+def _selected_medians(levels: DataFrame, calendar: Calendar, prices: Sequence[str]) -> DataFrame:
+    """The heavy days' medians, from the `trades` of each `series` per bond, day and price."""
+    brackets = materialize(_middle_bands(levels, calendar), largest="coalesce(max(levels), 0)")
+    inside = join_on(levels, brackets.lookup, [*BOND_DAY, "series", "band"])
+    candidates = inside.select(*_TARGET, "band", "below", "total", "rptd_pr", "trades")
+    in_band = Ordering([*_TARGET, "band"], ["rptd_pr"])
+    ranked = with_running_totals(
+        candidates, in_band.measured(candidates, brackets.figures["largest"]), ["trades"]
+    )
+    results = {}
+    for price in prices:
+        for scope in ("day", "window"):
+            own = f"series = '{price}' AND scope = '{scope}'"
+            lower, upper = (
+                f"min(IF({own} AND 2 * (below + trades_so_far) {reaches} total, rptd_pr, NULL))"
+                for reaches in (">=", ">")
+            )
+            results[f"{price}_{scope}"] = f"{lower} / 2 + {upper} / 2"
+        results[f"{price}_trades"] = f"max(IF(series = '{price}', total, 0))"
+    return summarise(ranked, ["cusip_id", "centre AS trd_exctn_dt"], **results)
+
+
+def _middle_bands(levels: DataFrame, calendar: Calendar) -> DataFrame:
+    """For each median and each day that counts for it, the price bands that hold the middle.
+
+    Of the median's `total` trades, so many lie `below` the band, and it has so many `levels`.
+    """
+    days = bond_day_windows(levels.filter("steps <= 1"), calendar).selectExpr(
+        "cusip_id",
+        "trd_exctn_dt AS centre",
+        "explode(sequence(window_start, window_end)) AS trd_exctn_dt",
+    )
+    scopes = "explode(IF(trd_exctn_dt = centre, array('day', 'window'), array('window')))"
+    members = materialize(derive(days, scope=scopes)).lookup
+    daily = summarise(levels, [*BOND_DAY, "series", "band"], trades="sum(trades)", size="count(*)")
+    bands = summarise(
+        join_on(daily, members, BOND_DAY).repartition(*_TARGET),
+        [*_TARGET, "band"],
+        trades="sum(trades)",
+        levels="sum(size)",
     )
-    in_windows = derive(
-        join_on(saved.frame, window_days.lookup, BOND_DAY),
-        **{f"{price}_today": f"IF(trd_exctn_dt = centre, {price}_trades, 0)" for price in prices},
-    ).drop("trd_exctn_dt")
-
-    crowded = crowded_groups(saved.frame, BOND_DAY, saved.rows)
-    if crowded is not None:
-        around = join_on(window_days.frame, crowded, BOND_DAY, "semi")
-        crowded = materialize(around.select("cusip_id", "centre").distinct()).lookup
-    return weighted_medians(
-        in_windows,
-        Ordering(["cusip_id", "centre"], ["rptd_pr"], crowded=crowded),
-        {f"{price}_day": f"{price}_today" for price in prices}
-        | {f"{price}_window": f"{price}_trades" for price in prices},
-        **{f"{price}_trades": f"sum({price}_trades)" for price in prices},
-    ).withColumnRenamed("centre", "trd_exctn_dt")
+    ranked = with_running_totals(bands, Ordering(_TARGET, ["band"]), ["trades"])
+    placed = derive(ranked, below="trades_so_far - trades", total="trades_total")
+    middle = placed.filter("total BETWEEN 2 * below AND 2 * trades_so_far")
+    brackets = middle.select(*_TARGET, "band", "below", "total", "levels")
+    return join_on(brackets, members, ["cusip_id", "centre", "scope"])

@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondsieve.functions.frames import derive, quoted, summarise
-from bondsieve.operators.joins import join_on
+from bondsieve.operators.joins import join_by_route, join_on
 from bondsieve.session import shuffle_partitions
 from bondsieve.storage.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.bondsieve.maxGroupRows"
 DEFAULT_GROUP_ROWS = 250_000
 
+BLOCK = "_block"
+"""The column that `in_blocks` adds for Spark to partition by."""
+
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -92,6 +95,43 @@ def with_neighbours(
     return _spread(rows, ordering, lambda part, cut: _neighbours(part, cut, value, offsets, keep))
 
 
+def in_blocks(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """Cut the crowded blocks into pieces, and add `BLOCK`, a hash of each row's block and piece."""
+    if ordering.crowded is None:
+        pieces = derive(rows, _piece="0")
+    else:
+        calm, cut = _calm_and_cut(rows, ordering)
+        pieces = derive(calm, _piece="0").unionByName(cut)
+    return derive(pieces, **{BLOCK: f"xxhash64({', '.join(ordering.block_keys)}, _piece)"})
+
+
+def with_adjacent(
+    blocked: DataFrame, ordering: Ordering, value: str, before: str, after: str
+) -> DataFrame:
+    """Add to the rows of `in_blocks` the `value` of the row `before` and `after` each, or null.
+
+    What lies beyond each block's edges is found first and joined in. So all rows are shuffled just
+    once, by `BLOCK`, or not at all if they are stored by it, and a later step can use that too.
+    """
+    keys = [*ordering.block_keys, "_piece"]
+    nulls_last = (f"{name} IS NULL, {name}" for name in map(quoted, ordering.order))
+    row = f"struct({', '.join(nulls_last)}, {value} AS _value)"
+    edges = summarise(blocked, [BLOCK, *keys], _first=f"min({row})", _last=f"max({row})")
+    across = over(ordering.keys, [*ordering.blocks, "_piece"])
+    beyond = edges.selectExpr(
+        BLOCK,
+        *keys,
+        f"lag(_last._value) {across} AS {before}",
+        f"lead(_first._value) {across} AS {after}",
+    )
+    within = over([BLOCK, *keys], ordering.order)
+    adjacent = {
+        name: f"IF({look}(true) {within}, {look}({value}) {within}, {name})"
+        for name, look in [(before, "lag"), (after, "lead")]
+    }
+    return derive(join_by_route(blocked, beyond, BLOCK, keys, "left"), **adjacent).drop("_piece")
+
+
 def with_nearest_values(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Add `<column>_before` and `<column>_after`, its nearest other values that aren't null."""
     return _spread(rows, ordering, lambda part, cut: _nearest_values(part, cut, columns))
@@ -123,8 +163,7 @@ def _spread(
     """Run `step` with the crowded blocks cut into pieces."""
     if ordering.crowded is None:
         return step(rows, ordering)
-    calm = join_on(rows, ordering.crowded, ordering.block_keys, "anti")
-    pieces = _cut(join_on(rows, ordering.crowded, ordering.block_keys, "semi"), ordering)
+    calm, pieces = _calm_and_cut(rows, ordering)
     by_piece = replace(ordering, blocks=[*ordering.blocks, "_piece"])
 
     def step_by_piece(part: DataFrame, *spread_by: str) -> DataFrame:
@@ -137,6 +176,12 @@ def _spread(
     return step(calm, ordering).unionByName(step_by_piece(pieces, "_piece"))
 
 
+def _calm_and_cut(rows: DataFrame, ordering: Ordering) -> tuple[DataFrame, DataFrame]:
+    """The rows of the blocks that fit a task, and those of the crowded ones in pieces."""
+    calm = join_on(rows, ordering.crowded, ordering.block_keys, "anti")
+    return calm, _cut(join_on(rows, ordering.crowded, ordering.block_keys, "semi"), ordering)
+
+
 def _cut(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """Add `_piece`, which rises with the sort order and has about equally many rows per value.
 

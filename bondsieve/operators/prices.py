@@ -5,14 +5,14 @@ the bond's next trade. The *median filter* then drops prices that lie more than
 the median of their day or of the nine trading days around it.
 
 Both verdicts depend only on a trade's *tick*: its bond, date, time and price. So they are reached
-on these four columns, and the full rows meet only the few rejected ticks, in one anti-join. A tick
+on these four columns, and the full rows meet only the few rejected ticks, in a sieved join. A tick
 identifies a spike exactly, because a trade next to an equal price is never one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 
@@ -23,9 +23,18 @@ from bondsieve.functions.frames import derive, summarise
 from bondsieve.operators.calendar import MONTH_START, Calendar
 from bondsieve.operators.joins import join_on, with_match
 from bondsieve.operators.medians import PRICE_LEVEL, crowded_months, take_medians, with_medians
-from bondsieve.operators.ordering import Ordering, group_limit, with_neighbours, with_row_numbers
+from bondsieve.operators.ordering import (
+    BLOCK,
+    Ordering,
+    group_limit,
+    in_blocks,
+    with_adjacent,
+    with_neighbours,
+    with_row_numbers,
+)
+from bondsieve.operators.sieve import sieved_join
 from bondsieve.schemas import BOND_DAY
-from bondsieve.storage.scratch import broadcast_if_small, materialize
+from bondsieve.storage.scratch import Materialized, is_small, materialize
 
 # The largest relative price deviation that both filters accept.
 DEFAULT_CUTOFF = 0.1
@@ -35,6 +44,9 @@ SIZED_TICK = (*TICK, "entrd_vol_qt")
 
 TRADES_PER_STRETCH = 50_000
 
+TickStore = Callable[[Callable[[], DataFrame], str, Sequence[str]], DataFrame]
+"""Gives the ticks that a function builds from a saved table, bucketed by a column and sorted."""
+
 
 @dataclass(frozen=True)
 class FilteredTrades:
@@ -44,18 +56,18 @@ class FilteredTrades:
     """
 
     tested: DataFrame
-    rejected_ticks: DataFrame
+    rejected_ticks: Materialized
     figures: dict[str, int]
 
     @property
     def trades(self) -> DataFrame:
         """The trades that pass."""
-        return join_on(self.tested, self.rejected_ticks, TICK, "anti")
+        return sieved_join(self.tested, self.rejected_ticks, TICK, "anti")
 
     @property
     def rejects(self) -> DataFrame:
         """The trades that fail, with `dropped_by` as 'reversal' or 'median'."""
-        return join_on(self.tested, self.rejected_ticks, TICK)
+        return sieved_join(self.tested, self.rejected_ticks, TICK)
 
 
 def is_spike(cutoff: float) -> str:
@@ -76,7 +88,9 @@ def find_spikes(
     ticks: DataFrame, crowded: DataFrame | None, cutoff: float = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The spikes among `ticks`, whose `crowded_months` are given, with their adjacent prices."""
-    return _with_adjacent_prices(ticks, crowded, keep=is_spike(cutoff))
+    offsets = {"price_before": -1, "price_after": 1}
+    spikes = with_neighbours(*_in_trade_order(ticks, crowded), "rptd_pr", offsets, is_spike(cutoff))
+    return spikes.drop("month_start")
 
 
 def price_changes(trades: DataFrame) -> DataFrame:
@@ -106,7 +120,7 @@ def price_changes(trades: DataFrame) -> DataFrame:
 def reversal_filter(trades: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Drop the spikes. All trades are tested once, against their unfiltered neighbours."""
     spikes = find_spikes(trades.selectExpr(*TICK), crowded_months(trades), cutoff)
-    return join_on(trades, materialize(spikes).lookup, TICK, "anti")
+    return sieved_join(trades, materialize(spikes), TICK, "anti")
 
 
 def median_filter(
@@ -121,11 +135,13 @@ def filter_prices(
     holidays: DataFrame,
     cutoff: float = DEFAULT_CUTOFF,
     screens: Mapping[str, str] | None = None,
+    store: TickStore | None = None,
 ) -> FilteredTrades:
     """Apply the reversal filter, then the median filter with medians over what the first kept.
 
     Only the trades that pass all `screens`, which are named SQL conditions, are tested. A few
-    columns of `trades` are read several times, so it should be a stored table.
+    columns of `trades` are read several times, so it should be a stored table. A `store` keeps
+    the ticks of a large table by bond and month, so that another cutoff needn't arrange them again.
     """
     passes, counts = "true", {"before_price_filters": "count(*)"}
     for name, condition in (screens or {}).items():
@@ -146,21 +162,33 @@ def filter_prices(
         crowded = materialize(large).lookup
 
     tested = trades.filter(passes)
-    ticks = tested.selectExpr(*TICK)
-    spikes = materialize(find_spikes(ticks, crowded, cutoff))
-    calm = take_medians(join_on(ticks, spikes.lookup, TICK, "anti"), calendar, crowded).per_row()
-    far = calm.filter(f"NOT {is_near(['rptd_pr_window', 'rptd_pr_day'], cutoff)}")
-    strays = materialize(summarise(far, TICK, copies="count(*)"), trades="coalesce(sum(copies), 0)")
-    rejected = spikes.frame.selectExpr(*TICK, "'reversal' AS dropped_by").union(
-        strays.frame.selectExpr(*TICK, "'median'")
+    adjacent = adjacent_ticks(tested, crowded, None if is_small(trades) else store)
+    calm = adjacent.selectExpr(*TICK, BLOCK, f"IF({is_spike(cutoff)}, NULL, rptd_pr) AS calm")
+    judged = take_medians(calm, calendar, crowded, ["calm"]).per_row()
+    failing = judged.filter(f"calm IS NULL OR NOT {is_near(['calm_window', 'calm_day'], cutoff)}")
+    verdict = "IF(calm <=> rptd_pr, 'median', 'reversal') AS dropped_by"
+    rejected = materialize(
+        summarise(failing, [*TICK, verdict], copies="count(*)"),
+        spikes="count_if(dropped_by = 'reversal')",
+        trades="coalesce(sum(copies), 0)",
     )
 
     left = [months.figures[name] for name in counts]
-    left += [left[-1] - spikes.rows, left[-1] - spikes.rows - strays.figures["trades"]]
+    left += [left[-1] - rejected.figures["spikes"], left[-1] - rejected.figures["trades"]]
     figures = {"before_price_filters": left[0]}
     for step, name in enumerate([*(screens or {}), "price_reversal", "median"]):
         figures |= {f"{name}_dropped": left[step] - left[step + 1], f"after_{name}": left[step + 1]}
-    return FilteredTrades(tested, broadcast_if_small(rejected, spikes.rows + strays.rows), figures)
+    return FilteredTrades(tested, replace(rejected, frame=rejected.frame.drop("copies")), figures)
+
+
+def adjacent_ticks(
+    trades: DataFrame, crowded: DataFrame | None, store: TickStore | None = None
+) -> DataFrame:
+    """All ticks with their `price_before` and `price_after`, partitioned by `BLOCK`."""
+    ticks, ordering = _in_trade_order(trades.selectExpr(*TICK), crowded)
+    arrange = partial(in_blocks, ticks, ordering)
+    blocked = arrange() if store is None else store(arrange, BLOCK, ordering.order)
+    return with_adjacent(blocked, ordering, "rptd_pr", "price_before", "price_after")
 
 
 def spikes_until_none(trades: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
@@ -200,11 +228,11 @@ def cutoff_sweep(
 
     The cutoffs share all shuffles: each is just another price column, null on its own spikes.
     """
-    ticks = trades.selectExpr(*TICK)
-    crowded = crowded_months(ticks)
+    crowded = crowded_months(trades)
     cutoffs = {f"calm_{percent}": percent / 100 for percent in percentages}
-    calm = _with_adjacent_prices(ticks, crowded).selectExpr(
+    calm = adjacent_ticks(trades, crowded).selectExpr(
         *PRICE_LEVEL,
+        BLOCK,
         *(f"IF({is_spike(cutoff)}, NULL, rptd_pr) AS {name}" for name, cutoff in cutoffs.items()),
     )
     tested = take_medians(calm, Calendar(holidays), crowded, list(cutoffs)).per_row()
@@ -224,15 +252,6 @@ def cutoff_sweep(
     )
 
 
-def _with_adjacent_prices(
-    ticks: DataFrame, crowded: DataFrame | None, keep: str = "true"
-) -> DataFrame:
-    """Add `price_before` and `price_after`, from the bond's neighbouring trades on any day."""
-    offsets = {"price_before": -1, "price_after": 1}
-    adjacent = with_neighbours(*_in_trade_order(ticks, crowded), "rptd_pr", offsets, keep)
-    return adjacent.drop("month_start")
-
-
 def _in_trade_order(ticks: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, Ordering]:
     """Order each bond's ticks by date, time, price and any other column, in blocks of a month."""
     order = [*TICK[1:], *(column for column in ticks.columns if column not in TICK)]

@@ -17,6 +17,7 @@ from bondsieve.storage.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS_SETTING = "spark.bondsieve.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
+_BYTES_PER_ROW = 50
 _PASSES_PER_TABLE = 6
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -46,6 +47,17 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= limit else frame.hint("merge")
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether Spark would broadcast `frame` by the size of its input files, without running a job.
+
+    Measuring or rearranging so little costs more than it can save.
+    """
+    spark = frame.sparkSession
+    estimate = int(str(frame._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimate < min(threshold, _BYTES_PER_ROW * broadcast_limit(spark))
+
+
 def materialize(frame: DataFrame, /, **figures: str) -> Materialized:
     """Compute `frame` once into a reliable checkpoint, taking the SQL aggregates `figures`."""
     _checkpoint_folder(frame.sparkSession)

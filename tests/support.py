@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -11,8 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from bondsieve.storage.files import Folder
+
 TABLES = (
     "academic_pre_reports",
     "academic_post_reports",
@@ -78,3 +82,44 @@ def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     table = table.cast(pa.schema(plain))
     exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field.type))
     return table.take(pc.sort_indices(table, [(field.name, "ascending") for field in exact_first]))
+
+
+def run_and_list_shuffles(frame: DataFrame) -> list[tuple[list[str], int]]:
+    """Compute `frame`, and give the columns and the number of rows of each shuffle on the way."""
+    frame.toArrow()
+    found, waiting = [], [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((list(node.schema().fieldNames()), rows))
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(at) for at in range(node.children().size())]
+    return found
+
+
+class Stopped(Exception):
+    """Stands for the end of the whole process."""
+
+
+@contextmanager
+def stopping_at_move(number: int) -> Iterator[None]:
+    """Expect the block to stop instead of making its rename with this number, counted from 0."""
+    moves = count()
+
+    def guarded(move):
+        def move_or_stop(*arguments):
+            if next(moves) >= number:
+                raise Stopped
+            move(*arguments)
+
+        return move_or_stop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        for name in ("move", "move_over"):
+            patch.setattr(Folder, name, guarded(getattr(Folder, name)))
+        yield

@@ -92,7 +92,7 @@ def test_the_calendar_counts_trading_days(holidays):
     assert values(days, "idx") == [0, 1, 2, 3, 3, 4, 4, 4, 5]
 
 
-@pytest.mark.parametrize("limit", [10_000, 40], ids=["plain", "crowded"])
+@pytest.mark.parametrize("limit", [10_000, 150, 40], ids=["plain", "one month", "crowded"])
 def test_medians_are_exact(spark, holidays, limit):
     rows = random_trades(400)
     with settings(spark, {GROUP_ROWS_SETTING: limit}):
@@ -106,6 +106,35 @@ def test_medians_are_exact(spark, holidays, limit):
         assert window_trades == len(around)
 
 
+def test_a_crowded_month_leaves_other_days_ordinary_and_sorts_few_prices(
+    spark, holidays, monkeypatch
+):
+    draw, sorted_rows = random.Random(2), []
+    days = [date(2013, 1, 1) + timedelta(day) for day in [*range(365), *[195] * 5000]]
+    rows = [{"trd_exctn_dt": day, "rptd_pr": draw.gauss(100, 2)} for day in days]
+    running_totals = medians.with_running_totals
+
+    def counting(frame, ordering, weights):
+        if ordering.order == ["rptd_pr"]:
+            sorted_rows.append(frame.count())
+        return running_totals(frame, ordering, weights)
+
+    monkeypatch.setattr(medians, "with_running_totals", counting)
+    levels = trades(spark, *rows).select(*medians.PRICE_LEVEL)
+    with settings(spark, {GROUP_ROWS_SETTING: 1000}):
+        crowded = medians.crowded_months(levels)
+        taken = medians.take_medians(levels, calendar.Calendar(holidays), crowded)
+    heavy = values(taken.heavy_days.frame, "trd_exctn_dt")
+    assert (heavy[0], heavy[-1]) == (date(2013, 6, 25), date(2013, 8, 6))
+    assert sum(sorted_rows) < 500
+    found = values(taken.per_day(), "trd_exctn_dt", "rptd_pr_window")
+    assert len(found) == 365
+    for day, median in found:
+        start, end = window_of(day)
+        around = [row["rptd_pr"] for row in rows if start <= row["trd_exctn_dt"] <= end]
+        assert median == statistics.median(around)
+
+
 def test_approximate_medians_stay_within_their_rank_error(spark, holidays):
     sizes = [1, 2, 3, 100, 127, 128, 129, 130, 131, 200, 255, 257, 385, 1_000, 40_000]
     rows = random_trades(15_000) + [

@@ -80,8 +80,8 @@ def export_delivery(
 
     Each has its loader's columns and the further ones of its own files. Nothing is cleaned. The
     result accounts for the written files, per output and column: rows, filled and distinct values,
-    and the length of all text. The report's path `csv` names the current outputs; a later run keeps
-    them if the delivery is unchanged, and else writes a new set.
+    and the length of all text. The outputs lie in `<output_dir>/csv`. A later run keeps them if
+    the delivery is unchanged, and else puts a whole new set in their place.
     """
     extracts = Extracts(spark, delivery_dir, output_dir, max_year)
     stages, groups = extracts.stages, list(_outputs(extracts, max_year))

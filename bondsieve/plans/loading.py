@@ -1,44 +1,87 @@
-"""Load text files into typed Parquet extracts.
+"""Load text files into typed Parquet extracts, and keep these in step with their delivery.
 
 Beside each extract `x` lies `x_rejects` with the lines that gave no row, their file and fault.
-The figure `x_unparsed` counts, per column, the values that had text but loaded as null.
+The figure `x_unparsed` counts, per column, the newly loaded values that had text but turned null.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import cache, partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bondsieve import __version__, schemas
+from bondsieve.functions.concurrency import side_by_side
+from bondsieve.functions.frames import derive, summarise, union_all
 from bondsieve.schemas import Layout
 from bondsieve.sources import delivery
 from bondsieve.sources.delimited import ORIGIN, Loaded, text_columns
-from bondsieve.sources.delivery import DEFAULT_MAX_YEAR, Loader
+from bondsieve.sources.delivery import DEFAULT_MAX_YEAR, FILE_DATE, FOLDER_YEAR, Loader
 from bondsieve.sources.tables import read_table
-from bondsieve.storage.stages import Stages
+from bondsieve.storage.files import Folder
+from bondsieve.storage.scratch import observed
+from bondsieve.storage.stages import JobResult, Stages
+from bondsieve.storage.yearly import YEAR, Year, YearlyExtract
 
 log = logging.getLogger(__name__)
 
+YEARLY_LAYOUTS: dict[str, Layout] = {
+    "pre_extract": schemas.ACADEMIC_PRE,
+    "post_extract": schemas.ACADEMIC_POST,
+    "bond_names": {"file_date": "date", **schemas.BOND_NAMES},
+}
+
+
+def refresh_delivery(
+    spark: SparkSession,
+    delivery_dir: str,
+    output_dir: str,
+    max_year: int = DEFAULT_MAX_YEAR,
+    label: str = "",
+) -> JobResult:
+    """Bring the stored era extracts and bond names in step with an academic delivery.
+
+    Only the years in which a file was added, replaced or withdrawn are read and rewritten. The
+    figures `x_reloaded` and `x_dropped` name them, and those that have lost all their files.
+
+    The result accounts for what is stored, per `extract` and `file_year`: rows, distinct bonds,
+    positive volume, and as `loaded_in` the `label` of the refresh that last wrote the year.
+    """
+    extracts = Extracts(spark, delivery_dir, output_dir, max_year, label=label)
+    side_by_side(spark, [extracts.academic_pre, extracts.academic_post, extracts.bond_names])
+    accounts = (_account(stored_extract(spark, output_dir, name)) for name in YEARLY_LAYOUTS)
+    return extracts.stages.result(union_all(accounts))
+
+
+def stored_extract(spark: SparkSession, output_dir: str, name: str) -> YearlyExtract:
+    """`pre_extract`, `post_extract` or `bond_names` as last loaded, without its delivery."""
+    return YearlyExtract(spark, output_dir, name, YEARLY_LAYOUTS[name])
+
 
 def read_input(
     stages: Stages, name: str, path: str, layout: Layout, csv_layout: Layout | None = None
 ) -> DataFrame:
-    """A job's checked input. A path that ends in `.csv` is first loaded as the extract `name`.
+    """A job's checked input. A path that ends in `.csv` or `.csv.gz` is first loaded as `name`.
 
     `csv_layout` says how that is parsed, if not by the types in `layout`.
     """
-    if not path.rstrip("/").lower().endswith(".csv"):
+    if not delivery.is_csv(path):
         return read_table(stages.spark, path, layout)
     layout = csv_layout or layout
     return _extract(stages, name, layout, partial(delivery.read_csv, stages.spark, path, layout))
 
 
+def as_filed(reports: DataFrame, before: int | None) -> DataFrame:
+    """The reports that were known `before` a yyyymmdd date, or all of them."""
+    return reports if before is None else reports.filter(F.col("trd_rpt_dt") < before)
+
+
 class Extracts:
-    """The extracts of one delivery. Each is written when it is first asked for."""
+    """The extracts of one delivery. Each is brought up to date when it is asked for."""
 
     def __init__(
         self,
@@ -47,56 +90,106 @@ class Extracts:
         output_dir: str,
         max_year: int = DEFAULT_MAX_YEAR,
         clock_times: bool = False,
+        label: str = "",
     ) -> None:
-        settings = {"max_year": max_year, "clock_times": clock_times}
-        self.stages = Stages(spark, output_dir).given(delivery_dir, **settings)
-        self._delivery_dir = delivery_dir
         self._listing = delivery.list_files(spark, delivery_dir)
-        self._max_year = max_year
-        self._clock_times = clock_times
+        self._signatures = delivery.signatures(self._listing, delivery.all_loaders(max_year))
+        settings = {"files": self._signatures, "clock_times": clock_times}
+        self.stages = Stages(spark, output_dir).given(**settings)
+        self._delivery_dir, self._output = delivery_dir, Folder(spark, output_dir)
+        self._max_year, self._clock_times, self._label = max_year, clock_times, label
 
     def academic_pre(self) -> DataFrame:
-        return self._load("pre_extract", delivery.academic_pre_loader())
+        return self._refresh("pre_extract", delivery.academic_pre_loader()).drop(YEAR)
 
     def academic_post(self) -> DataFrame:
-        return self._load("post_extract", delivery.academic_post_loader(self._max_year))
-
-    def enhanced(self) -> DataFrame:
-        return self._load("enhanced_extract", delivery.enhanced_loader(self._clock_times))
+        loader = delivery.academic_post_loader(self._max_year)
+        return self._refresh("post_extract", loader).drop(YEAR)
 
     def bond_names(self) -> DataFrame:
-        """The bond files' rows with `file_year` and `file_date`, saved as one folder per year."""
+        """The bond files' rows with `file_year` and `file_date`."""
         loader = delivery.bond_names_loader(self._max_year)
-        return self._load("bond_names", loader, finish=delivery.dated_names, by=["file_year"])
+        return self._refresh("bond_names", loader, file_date=FILE_DATE)
 
-    def _load(self, name: str, loader: Loader, **options: Any) -> DataFrame:
+    def enhanced(self) -> DataFrame:
+        """The enhanced reports. They are not delivered by year, so any change reloads them all."""
+        loader = delivery.enhanced_loader(self._clock_times)
         delivery.require_readable(self.stages.spark, self._delivery_dir, loader)
         read = partial(loader.read, self._listing)
-        return _extract(self.stages, name, loader.layout, read, **options)
-
-
-def _extract(
-    stages: Stages,
-    name: str,
-    layout: Layout,
-    read: Callable[[], Loaded],
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop(*ORIGIN),
-    by: Sequence[str] = (),
-) -> DataFrame:
-    loaded, texts = cache(read), text_columns(layout)
+        return _extract(self.stages, "enhanced_extract", loader.layout, read)
+
+    def _refresh(self, name: str, loader: Loader, /, **from_origin: str) -> DataFrame:
+        """Reload the changed years of an extract, with SQL columns `from_origin`, and read all."""
+        stages = self.stages
+        delivery.require_readable(stages.spark, self._delivery_dir, loader)
+        signed = self._signatures[loader.name]
+        wanted = {year: f"{__version__}:{signature}" for year, signature in signed.items()}
+        stored = stored_extract(stages.spark, self._output.path, name)
+        stale, dropped = stored.outdated(wanted), sorted(stored.years.keys() - wanted.keys())
+        counts = None
+        if stale:
+            loaded = loader.read(self._listing.filter(F.col("folder").isin(stale)))
+            dated = derive(loaded.parsed, **{YEAR: FOLDER_YEAR}, **from_origin)
+            rows, of_rows = observed(dated, unparsed=_unparsed_counts(loader.layout))
+            rejects, of_rejects = observed(derive(loaded.rejects, **{YEAR: FOLDER_YEAR}))
+            years = {
+                year: Year(wanted[year], loaded.further.get(year, {}), self._label)
+                for year in stale
+            }
+            typed = rows.drop(*ORIGIN, *loaded.texts.values())
+            stored.rewrite(years, typed, rejects, dropped=dropped)
+            stages.note(**{f"{name}_unparsed": of_rows.get["unparsed"]})
+            _warn_of_unparsed(stages, name)
+            if len(stale) == len(wanted):
+                counts = of_rows.get["rows"], of_rejects.get["rows"]
+        elif dropped:
+            stored.rewrite({}, dropped=dropped)
+        elif name not in stages.report.paths:
+            stages.report.reused.append(name)
+
+        # Counting a Parquet table reads its footers and none of its columns.
+        counts = counts or (stored.rows().count(), stored.rejects().count())
+        further = {year: facts.further for year, facts in stored.years.items() if facts.further}
+        changes = {"further_columns": further, "reloaded": stale, "dropped": dropped}
+        stages.note(**dict(zip(stored.tables, counts, strict=True)))
+        stages.note(**{f"{name}_{figure}": value for figure, value in changes.items()})
+        stages.report.paths.update({table: self._output.path_of(table) for table in stored.tables})
+        return stored.rows()
+
+
+def _extract(stages: Stages, name: str, layout: Layout, read: Callable[[], Loaded]) -> DataFrame:
+    loaded = cache(read)
     stages.table(f"{name}_rejects", lambda: loaded().rejects)
+    helpers = [*ORIGIN, *text_columns(layout).values()]
+    figure = {f"{name}_unparsed": _unparsed_counts(layout)}
+    rows = stages.table(name, lambda: loaded().parsed, drop=helpers, **figure)
+    _warn_of_unparsed(stages, name)
+    return rows
 
-    def build() -> DataFrame:
-        further = {folder: names for folder, names in loaded().further.items() if names}
-        stages.note(**{f"{name}_further_columns": further})
-        return finish(loaded().parsed)
 
+def _unparsed_counts(layout: Layout) -> str:
     counts = ", ".join(
         f"nullif(count_if({text} != '' AND {column} IS NULL), 0) AS {column}"
-        for column, text in texts.items()
+        for column, text in text_columns(layout).items()
     )
-    figure = {f"{name}_unparsed": f"to_json(struct({counts}), map('ignoreNullFields', 'true'))"}
-    rows = stages.table(name, build, drop=list(texts.values()), partition_by=by, **figure)
+    return f"to_json(struct({counts}), map('ignoreNullFields', 'true'))"
+
+
+def _warn_of_unparsed(stages: Stages, name: str) -> None:
     for column, count in json.loads(stages.report.figures[f"{name}_unparsed"]).items():
         log.warning("%s: %d values of %s did not parse and are null", name, count, column)
-    return rows
+
+
+def _account(stored: YearlyExtract) -> DataFrame:
+    rows = stored.rows()
+    volume = "entrd_vol_qt" if ("entrd_vol_qt", "double") in rows.dtypes else "0D"
+    labels = (
+        F.lit(part) for name, year in stored.years.items() for part in (int(name), year.loaded_in)
+    )
+    return summarise(
+        rows,
+        [f"'{stored.tables[0]}' AS extract", YEAR],
+        row_count="count(*)",
+        bonds="count(DISTINCT nullif(cusip_id, ''))",
+        volume=f"sum(greatest({volume}, 0))",
+    ).withColumn("loaded_in", F.create_map(*labels).cast("map<int, string>")[F.col(YEAR)])

@@ -173,6 +173,14 @@ BOND_NAMES: Layout = {
     "grade_cd": "string",
 }
 
+DAILY_PRICES: Layout = {
+    "cusip_id": "string",
+    "trd_exctn_dt": "date",
+    "clean_price": "double",
+    "volume": "double",
+    "transaction_number": "bigint",
+}
+
 HOLIDAYS: Layout = {"holiday_dt": "date"}
 
 DELIVERY_FILES: Layout = {

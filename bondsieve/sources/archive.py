@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,6 @@ from bondsieve.storage.scratch import materialize
 
 LINES_PER_PART = 1_000_000
 
-_STAGING = "_unpacking"
-
 
 def read_archived(files: DataFrame, lines: DataFrame, loader: Loader) -> Loaded:
     """What `loader` would read from the unpacked files, without unpacking them."""
@@ -30,12 +29,14 @@ def unpack(
     delivery_dir: str,
     loaders: Sequence[Loader] | None = None,
     lines_per_part: int = LINES_PER_PART,
+    compress: bool = False,
 ) -> str:
-    """Write the archived files, or those that `loaders` take, into the new `delivery_dir`.
+    """Write the archived files, or those that `loaders` take, into `delivery_dir`, as new files.
 
     A file of more than `lines_per_part` lines becomes a folder of parts, which separate tasks
     write. Each has the header, and in order of name they hold the lines in order. Spark chooses
-    the names of what it writes, so each file is given its `stored_name` afterwards.
+    the names of what it writes, so each file is given its `stored_name` afterwards. With
+    `compress`, the files are written with gzip and their names end in `.gz`.
     """
     if loaders is not None:
         files = files.filter(" OR ".join(f"({loader.selects})" for loader in loaders))
@@ -57,21 +58,24 @@ def unpack(
         part = f"(line_no - 1) DIV {lines_per_part}"
         bodies = bodies.union(numbered.selectExpr("file_id", part, "line_id", "line_text"))
     spark = files.sparkSession
-    delivery = Folder(spark, delivery_dir)
+    delivery, staging = Folder(spark, delivery_dir), f"_unpacking-{uuid.uuid4().hex}"
+    codec, ending = ("gzip", ".gz") if compress else ("none", "")
     (
         derive(headers.union(bodies), piece="file_id || '_' || part")
         .repartition(shuffle_partitions(spark), "piece")
         .sortWithinPartitions("piece", "line_id")
         .select("piece", "line_text")
         .write.partitionBy("piece")
-        .text(delivery.path_of(_STAGING))
+        .text(delivery.path_of(staging), compression=codec)
     )
     by_id = {str(file.file_id): file for file in sized.frame.drop("header_text").collect()}
-    for written in delivery.matching(f"{_STAGING}/piece=*/part-*"):
+    for written in delivery.matching(f"{staging}/piece=*/part-*"):
         file_id, part = written.split("/")[1].removeprefix("piece=").split("_")
         file = by_id[file_id]
-        target = _target(file.folder, file.file_name)
-        delivery.move(written, target if file.parts == 1 else f"{target}/part-{part:0>6}.txt")
+        target = _target(file.folder, file.file_name) + ending
+        if file.parts > 1:
+            target += f"/part-{part:0>6}.txt{ending}"
+        delivery.move(written, target)
     return delivery_dir
 
 

@@ -2,33 +2,36 @@
 
 Spark's CSV reader binds the fields of all files by position and forgives broken quoting. So the
 files are read as plain lines instead, all together and in splits, and each line looks up where its
-own file keeps which column. A cheap first pass finds the malformed lines; a second parses the rest.
+own file keeps which column. A cheap first pass finds each file's header, and whether all its lines
+fit that. Only the other files are searched for their malformed lines, and a last pass parses the
+rest. Only tasks open files, and they decompress those whose names end like `.gz` or `.bz2`.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from bondsieve.functions.frames import aside_names, derive, quoted
+from bondsieve.functions.frames import derive, quoted, summarise
 from bondsieve.functions.parsing import parse
+from bondsieve.operators.ordering import group_limit
 from bondsieve.schemas import Layout
 from bondsieve.sources.tables import LayoutError
-from bondsieve.storage.files import Folder
 from bondsieve.storage.scratch import broadcast_if_small, materialize
 
 ORIGIN = ("folder", "file_name")
 
-_RESERVED = (*ORIGIN, "file_year", "file_date")
+_TAKEN_NAME = re.compile("(delivered_)*(_.*|folder|file_name|file_year|file_date)")
 _REJECT_COLUMNS = (*ORIGIN, "fault", "line_text")
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_HEADER_READERS = 8
+# Data lines have dates or amounts. If a file's only line without is its header, it has no copy.
+_HAS_NUMBER = "RLIKE '[0-9]{4}'"
 
 
 @dataclass(frozen=True)
@@ -47,16 +50,19 @@ class Dialect:
             WHEN {line} RLIKE r'^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z'
             THEN regexp_extract_all({line} || ',', r'({_CSV_FIELD}),') END"""
 
+    def width(self, line: str) -> str:
+        """The number of fields: 0 if the line is empty, and -1 if it misuses quotes."""
+        count = f"octet_length({line}) - octet_length(replace({line}, '{self.separator}')) + 1"
+        if self.quoting:
+            fields = f"coalesce(array_size({self.split(line)}), -1)"
+            count = f"""IF(contains({line}, '"'), {fields}, {count})"""
+        return f"IF({line} = '', 0, {count})"
+
     def fault(self) -> str:
         """Why `line_text` gives no row under a header of `width` fields, or null if it does."""
-        bare = f"replace(line_text, '{self.separator}')"
-        count = f"octet_length(line_text) - octet_length({bare}) + 1"
-        if self.quoting:
-            fields = self.split("line_text")
-            count = f"""IF(contains(line_text, '"'), array_size({fields}), {count})"""
         return f"""CASE WHEN line_text = '' THEN 'empty'
-                        WHEN {count} = width THEN NULL
-                        WHEN {count} IS NULL THEN 'quoting'
+                        WHEN {self.width("line_text")} = width THEN NULL
+                        WHEN {self.width("line_text")} = -1 THEN 'quoting'
                         ELSE 'field_count' END"""
 
     def text(self, field: str) -> str:
@@ -108,33 +114,56 @@ def read_files(
     that a file lacks is blank on its rows, or an error if `all_required`. A further column is
     named `delivered_<name>` if its name starts with `_` or says where a row comes from.
     """
-    headers, paths = _read_headers(listing)
-    if all_required and not paths:
+    spark = listing.sparkSession
+    outlines, paths = _describe(listing, dialect)
+    known = f"array({', '.join(map(_literal, layout))})"
+    missing = f"nullif(array_join(array_except({known}, coalesce(names, array())), ', '), '')"
+    described = materialize(
+        derive(outlines, names=dialect.names("header_text")),
+        unreadable="min(IF(is_valid_utf8(header_text), NULL, folder || '/' || file_name))",
+        lacking=f"min(file_name || ': the header lacks ' || {missing})",
+        further=f"to_json(collect_set(struct(folder, array_except(names, {known}) AS names)))",
+        irregular="to_json(collect_list(IF(is_regular, NULL, path)))",
+        bulky="to_json(collect_list(IF(is_bulky, path, NULL)))",
+        bulky_lines="sum(IF(is_bulky, lines, 0))",
+    )
+    figures = described.figures
+    if figures["unreadable"]:
+        raise LayoutError(f"{figures['unreadable']} is neither UTF-8 text nor named as compressed")
+    if all_required and not described.rows:
         raise LayoutError("there is no file to read; names may not start with '.' or '_'")
-    named = derive(headers, names=dialect.names("header_text"))
+    if all_required and figures["lacking"]:
+        raise LayoutError(figures["lacking"])
     found: dict[str, set[str]] = defaultdict(set)
-    for folder, file_name, names in named.select(*ORIGIN, "names").collect():
-        found[folder].update(set(names or ()) - {*layout, ""})
-        if all_required and (missing := [name for name in layout if name not in (names or ())]):
-            raise LayoutError(f"{file_name}: the header lacks {', '.join(missing)}")
-    further = _column_names(set().union(*found.values()))
-    files = broadcast_if_small(_with_places(named, [*layout, *further]), len(paths))
-    checked = derive(_read_lines(listing, paths).join(files, "uri"), fault=dialect.fault())
-
-    # A split can't tell a file's first line from a later copy of it, so all of them are set apart
-    # with the malformed lines. Whatever is left after one per file is data.
+    for header in json.loads(figures["further"]):
+        found[header["folder"]].update(filter(None, header.get("names") or ()))
+    further = {name: _column_name(name) for name in sorted(set().union(*found.values()))}
+    headers = described.lookup.select("uri", *ORIGIN, "header_text", "names")
+    files = _with_places(headers, [*layout, *further])
+
+    def checked(lines: DataFrame) -> DataFrame:
+        return derive(lines.join(files, "uri"), fault=dialect.fault())
+
+    bulky, irregular = (json.loads(figures[kind]) for kind in ("bulky", "irregular"))
+    lines = _read_lines(spark, sorted(set(paths).difference(bulky)))
+    if bulky:
+        tasks = math.ceil(figures["bulky_lines"] / group_limit(spark))
+        lines = lines.union(_read_lines(spark, bulky).repartition(tasks))
     is_ordinary = "fault IS NULL AND line_text != header_text"
-    apart = materialize(
-        checked.filter(f"NOT ({is_ordinary})"), headers="count_if(line_text = header_text)"
-    )
-    if apart.figures["headers"] < len(paths):
-        raise LayoutError("a file is not plain UTF-8 text, or changed while it was read")
-    accepted = checked.filter(is_ordinary)
-    rejected = apart.frame.filter("line_text != header_text")
-    if apart.figures["headers"] > len(paths):
-        repeats = _repeated_headers(apart.frame)
-        accepted = accepted.union(repeats.filter("fault IS NULL"))
-        rejected = rejected.union(repeats.filter("fault IS NOT NULL"))
+    accepted = checked(lines).filter(is_ordinary)
+    rejected = accepted.limit(0)
+    if irregular:
+        # A split can't tell a file's first line from a later copy of it, so all of them are set
+        # apart with the malformed lines. Whatever is left after one per file is data.
+        unusual = checked(_read_lines(spark, irregular)).filter(f"NOT ({is_ordinary})")
+        apart = materialize(unusual, headers="count_if(line_text = header_text)")
+        if apart.figures["headers"] < len(irregular):
+            raise LayoutError("a file changed while it was read")
+        rejected = apart.frame.filter("line_text != header_text")
+        if apart.figures["headers"] > len(irregular):
+            repeats = _repeated_headers(apart.frame)
+            accepted = accepted.union(repeats.filter("fault IS NULL"))
+            rejected = rejected.union(repeats.filter("fault IS NOT NULL"))
     return Loaded(
         parsed=_typed(accepted, dialect, {**layout, **dict.fromkeys(further.values(), "string")}),
         texts=text_columns(layout),
@@ -145,9 +174,11 @@ def read_files(
 
 def read_unparsed(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The listed files with their headers, and the lines after these, linked by `file_id`."""
-    headers, paths = _read_headers(listing)
-    parts = derive(headers, file_id="xxhash64(folder, file_name)")
-    lines = _read_lines(listing, paths).join(broadcast_if_small(parts, len(paths)), "uri")
+    outlines, paths = _describe(listing, PIPE_SEPARATED)
+    headers = materialize(outlines.select("uri", *ORIGIN, "header_text"))
+    parts = derive(headers.frame, file_id="xxhash64(folder, file_name)")
+    every_line = _read_lines(listing.sparkSession, paths)
+    lines = every_line.join(broadcast_if_small(parts, headers.rows), "uri")
     bodies = lines.filter("line_text != header_text").union(_repeated_headers(lines))
     return parts.drop("uri").dropDuplicates(["file_id"]), bodies.select("file_id", "line_text")
 
@@ -164,9 +195,9 @@ def parse_lines(files: DataFrame, lines: DataFrame, dialect: Dialect, layout: La
     )
 
 
-def _column_names(further: set[str]) -> dict[str, str]:
-    reserved = [name for name in further if name in _RESERVED or name.startswith("_")]
-    return {name: name for name in sorted(further)} | aside_names(reserved, further)
+def _column_name(delivered: str) -> str:
+    """What a further column is called here. No two get the same name, whichever files they meet."""
+    return f"delivered_{delivered}" if _TAKEN_NAME.fullmatch(delivered) else delivered
 
 
 def _with_places(files: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -177,21 +208,44 @@ def _with_places(files: DataFrame, columns: Iterable[str]) -> DataFrame:
     )
 
 
-def _read_headers(listing: DataFrame) -> tuple[DataFrame, list[str]]:
-    """`listing` with each file's `header_text`, and the paths. Reads one line of each file."""
+def _describe(listing: DataFrame, dialect: Dialect) -> tuple[DataFrame, list[str]]:
+    """The listed files that have lines, with their `header_text` and `lines`, and all the paths.
+
+    A file `is_regular` if all lines after the header surely give rows. It `is_bulky` if it is
+    compressed and a split of it, which is usually all of it, has too many lines for one task.
+    """
     spark = listing.sparkSession
     files = listing.select("path", "uri", *ORIGIN).toArrow()
     paths = files["path"].to_pylist()
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        headers = list(pool.map(lambda path: Folder(spark, path).first_line(""), paths))
-    described = files.append_column("header_text", pa.array(headers, pa.string()))
-    return spark.createDataFrame(described.drop_columns("path")), paths
+    lines = _read_lines(
+        spark,
+        paths,
+        "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place",
+        "_metadata.file_size",
+    )
+    shapes = summarise(
+        derive(lines, width=dialect.width("line_text"), is_wordy=f"line_text NOT {_HAS_NUMBER}"),
+        ["uri", "file_size"],
+        header_text="min_by(line_text, place)",
+        lines="count(*)",
+        widths="collect_set(width)",
+        wordy="count_if(is_wordy)",
+        first_split="count(place)",
+        text_bytes="sum(octet_length(line_text))",
+    )
+    has_one_header = f"wordy = 1 AND header_text NOT {_HAS_NUMBER}"
+    judged = derive(
+        shapes,
+        is_regular=f"size(widths) = 1 AND widths[0] > 0 AND {has_one_header}",
+        is_bulky=f"text_bytes > file_size AND first_split > {group_limit(spark)}",
+    )
+    return judged.join(broadcast_if_small(spark.createDataFrame(files), len(paths)), "uri"), paths
 
 
-def _read_lines(listing: DataFrame, paths: Sequence[str]) -> DataFrame:
+def _read_lines(spark: SparkSession, paths: Sequence[str], *columns: str) -> DataFrame:
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    lines = listing.sparkSession.read.text(literal_paths)
-    return lines.selectExpr("_metadata.file_path AS uri", "value AS line_text")
+    lines = spark.read.text(literal_paths)
+    return lines.selectExpr("_metadata.file_path AS uri", "value AS line_text", *columns)
 
 
 def _repeated_headers(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@
     delivery/enhanced/enhanced.csv
 
 A large file may also come as a folder of that name, holding parts that each start with the header.
+Any file may be compressed, with an ending such as `.gz` or `.bz2` after its name.
 
 Spark cannot read a file under certain names, such as one that starts with `.` or `_`. Under its
 `stored_name` it is read, and is known by its delivered name. Otherwise a loader that selects it
@@ -14,6 +15,7 @@ fails and says so.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,6 +24,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from bondsieve import schemas
 from bondsieve.functions.dates import real_date
+from bondsieve.functions.frames import derive, summarise
 from bondsieve.functions.parsing import CLOCK_TIME, first_date_in
 from bondsieve.schemas import RULE_CHANGE, Layout
 from bondsieve.sources.delimited import COMMA_SEPARATED, PIPE_SEPARATED, Dialect, Loaded, read_files
@@ -44,8 +47,10 @@ _CHANGE_DATE = real_date(str(RULE_CHANGE))
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _ESCAPED = "%~"
-# A colon reads as the end of a URI scheme, and these endings as compression.
-_MISREAD = re.compile(r":|\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$", re.IGNORECASE)
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)"
+# A colon reads as the end of a URI scheme, and such an ending as compression.
+_MISREAD = re.compile(rf":|{_COMPRESSED}$", re.IGNORECASE)
+_CSV_PATH = re.compile(rf"\.csv(?:{_COMPRESSED})?/*$", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -109,7 +114,8 @@ def stored_name(name: str) -> str:
 def list_files(spark: SparkSession, delivery_dir: str, streaming: bool = False) -> DataFrame:
     """`path`, `uri`, `folder` and `file_name` of every readable file; no content is read.
 
-    With `streaming`, the result is a stream that announces each file once.
+    A file's `stamp` changes when it is rewritten. With `streaming`, the result is a stream that
+    announces each file once.
     """
     root = Folder(spark, delivery_dir).qualified_path()
     steps = f"split(substr(path, {len(root) + 2}), '/')"
@@ -118,6 +124,17 @@ def list_files(spark: SparkSession, delivery_dir: str, streaming: bool = False)
     return _files_under(reader, root, folder, file_name).filter("file_name IS NOT NULL")
 
 
+def signatures(listing: DataFrame, loaders: Sequence[Loader]) -> dict[str, dict[str, str]]:
+    """Per loader and folder, a text that changes when a file is added, rewritten or withdrawn."""
+    takers = ", ".join(f"IF({loader.selects}, '{loader.name}', NULL)" for loader in loaders)
+    taken = derive(listing, loader=f"explode(array_compact(array({takers})))")
+    signed = summarise(taken, ["loader", "folder"], signature="count(*) || ':' || bit_xor(stamp)")
+    found: dict[str, dict[str, str]] = {loader.name: {} for loader in loaders}
+    for loader, folder, signature in signed.collect():
+        found[loader][folder] = signature
+    return found
+
+
 def require_readable(spark: SparkSession, delivery_dir: str, *loaders: Loader) -> None:
     """Fail if one of the `loaders` selects a file that `list_files` misses for its name."""
     delivery = Folder(spark, delivery_dir)
@@ -136,6 +153,11 @@ def require_readable(spark: SparkSession, delivery_dir: str, *loaders: Loader) -
         )
 
 
+def is_csv(path: str) -> bool:
+    """Whether a file or folder is named as comma-separated text, compressed or not."""
+    return bool(_CSV_PATH.search(path))
+
+
 def read_csv(spark: SparkSession, path: str, layout: Layout) -> Loaded:
     """Read a comma-separated file, or a folder of them, that must have every column of `layout`."""
     folder, file_name = (f"element_at(split(path, '/'), {place})" for place in (-2, -1))
@@ -164,5 +186,9 @@ def _files_under(
 ) -> DataFrame:
     files = reader.load(root, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup="true")
     return files.selectExpr(
-        "path", "_metadata.file_path AS uri", f"{folder} AS folder", f"{file_name} AS file_name"
+        "path",
+        "_metadata.file_path AS uri",
+        f"{folder} AS folder",
+        f"{file_name} AS file_name",
+        "xxhash64(path, length, modificationTime) AS stamp",
     )

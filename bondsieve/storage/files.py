@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers take a file of this name to be unfinished or not data."""
@@ -19,6 +24,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._gateway = spark.sparkContext._gateway
         self._jvm = spark.sparkContext._jvm
         self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
@@ -35,6 +41,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._locate(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._system.getFileStatus(self._locate(name)).isFile()
+
     def entries(self, name: str = "") -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it doesn't exist."""
         return sorted(entry for entry in self._statuses(name) if not is_hidden(entry))
@@ -76,34 +85,56 @@ class Folder:
         if not self._system.rename(self._locate(source), destination):
             raise OSError(f"cannot move {self.path_of(source)} to {self.path_of(target)}")
 
+    def move_over(self, source: str, target: str) -> None:
+        """Rename a file in one step, in place of any file `target`.
+
+        On a local file system and on HDFS, a reader finds either the old or the new file whole.
+        """
+        paths = self._locate(source), self._locate(target)
+        if self._has_checksum_files():
+            if not self._system.getRawFileSystem().rename(*paths):
+                raise OSError(f"cannot move {self.path_of(source)} to {self.path_of(target)}")
+            return
+        option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = self._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(*paths, overwrite)
+
+    def concatenate(self, name: str, opening: bytes, sources: Iterable[str]) -> None:
+        """Create a file of `opening` and then the files `sources`, streamed through a buffer."""
+        # A checksum in a file of its own could not be replaced in the same step as its data.
+        system = self._system.getRawFileSystem() if self._has_checksum_files() else self._system
+        copy = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(system.create(self._locate(name), False)) as whole:
+            whole.write(opening)
+            for source in sources:
+                with closing(self._system.open(self._locate(source))) as part:
+                    copy(part, whole, _COPY_BUFFER_BYTES)
+
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode("utf-8"))
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._locate(draft), False)
-        try:
+        with closing(self._system.create(self._locate(draft), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
         self.move(draft, name)
 
-    def first_line(self, name: str) -> str:
-        """The first line of a UTF-8 file, without its line break or a byte order mark."""
-        stream = self._system.open(self._locate(name))
-        try:
-            decoder = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            line = getattr(self._jvm, "java.io.BufferedReader")(decoder).readLine()
-        finally:
-            stream.close()
-        return (line or "").removeprefix("\N{BYTE ORDER MARK}")
-
     def write_json(self, name: str, value: Any) -> None:
         self.write_text(name, json.dumps(value) + "\n")
 
     def read_json(self, name: str) -> Any:
-        return json.loads(self.first_line(name))
+        """The value that `write_json` wrote, on one line."""
+        with closing(self._system.open(self._locate(name))) as stream:
+            decoder = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+            return json.loads(getattr(self._jvm, "java.io.BufferedReader")(decoder).readLine())
+
+    def _has_checksum_files(self) -> bool:
+        kind = "org.apache.hadoop.fs.ChecksumFileSystem"
+        return is_instance_of(self._gateway, self._system, kind)
 
     def _statuses(self, name: str) -> dict[str, Any]:
         found = self._system.listStatus(self._locate(name)) if self.exists(name) else []

@@ -1,8 +1,7 @@
 """Stage tables that let a job go on after a stop.
 
-Each attempt at a stage writes a new folder, `<output>/<stage>/run-0001` and so on, and then marks
-it with `_stage.json`. A later run reuses a marked folder if it was made from the same inputs and
-settings. Nothing is ever overwritten or deleted: a half-written folder is just passed over.
+The stage `x` lies at `<output>/x`, where `publishing` puts it once it is complete. A later run
+reuses it, or brings back an earlier edition, if that was made from the same inputs and settings.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -20,13 +18,14 @@ from pyspark.sql.types import StructType
 
 from bondsieve import __version__
 from bondsieve.functions.frames import summarise
+from bondsieve.session import shuffle_partitions
+from bondsieve.storage.buckets import Buckets
 from bondsieve.storage.files import Folder
+from bondsieve.storage.publishing import Publication
 from bondsieve.storage.scratch import materialize, observed
 
 log = logging.getLogger(__name__)
 
-MARKER = "_stage.json"
-
 # Standard CSV that keeps padded codes as they are. Null is an empty field and '' is "".
 CSV_OPTIONS = {
     "header": "true",
@@ -35,8 +34,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_RUN_NAME = re.compile(r"run-(\d+)")
-
 
 @dataclass
 class Report:
@@ -88,29 +85,23 @@ class Stages(ScratchStages):
     ) -> None:
         super().__init__(spark, report)
         self._folder = Folder(spark, output_dir)
-        self._basis = basis
+        self.basis = basis
 
     def given(self, *input_paths: str, **settings: Any) -> Stages:
         """The later stages, which also depend on these input files and settings."""
-        facts = [__version__, self._basis, settings, _signature(self.spark, input_paths)]
+        facts = [__version__, self.basis, settings, _signature(self.spark, input_paths)]
         basis = hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()
         return Stages(self.spark, self._folder.path, basis, self.report)
 
     def table(
-        self,
-        name: str,
-        build: Callable[[], DataFrame],
-        *,
-        drop: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        **figures: str,
+        self, name: str, build: Callable[[], DataFrame], *, drop: Sequence[str] = (), **figures: str
     ) -> DataFrame:
         """The Parquet stage `name`; `build` is called only if that isn't complete yet."""
 
         def write(path: str) -> dict[str, Any]:
             watched, observation = observed(build(), **figures)
             frame = watched.drop(*drop)
-            frame.write.partitionBy(*partition_by).parquet(path)
+            frame.write.parquet(path)
             counts = observation.get
             self.note(**{name: counts.pop("rows")}, **counts)
             return {"schema": frame.schema.jsonValue()}
@@ -118,6 +109,20 @@ class Stages(ScratchStages):
         schema = StructType.fromJson(self._ensure(name, write)["schema"])
         return self.spark.read.schema(schema).parquet(self.report.paths[name])
 
+    def bucketed(
+        self, name: str, build: Callable[[], DataFrame], key: str, order: Sequence[str]
+    ) -> DataFrame:
+        """The stage `name` in sorted buckets, which later steps group by `key` without shuffles."""
+
+        def write(path: str) -> dict[str, Any]:
+            frame, count = build(), shuffle_partitions(self.spark)
+            Buckets(count, key, order).write(frame, path)
+            return {"schema": frame.schema.jsonValue(), "buckets": count}
+
+        facts = self._ensure(name, write)
+        schema, path = StructType.fromJson(facts["schema"]), self.report.paths[name]
+        return Buckets(facts["buckets"], key, order).read(self.spark, path, schema)
+
     def export(self, name: str, write: Callable[[str], None]) -> None:
         """Have `write` fill the folder of the output `name`, unless that is already complete."""
         self._ensure(name, write)
@@ -126,37 +131,23 @@ class Stages(ScratchStages):
         return JobResult(table, self.report)
 
     def _ensure(self, name: str, write: Callable[[str], dict[str, Any] | None]) -> dict[str, Any]:
-        """The marker of a complete run of `name`, which `write` makes if there is none."""
-        matches = map(_RUN_NAME.fullmatch, self._folder.entries(name))
-        numbers = sorted((int(match[1]) for match in matches if match), reverse=True)
-        for number in numbers:
-            if marker := self._reuse(name, f"{name}/run-{number:04d}"):
-                return marker
-        run = f"{name}/run-{max(numbers, default=0) + 1:04d}"
-        details = write(self._folder.path_of(run)) or {}
-        marker = {
-            "basis": self._basis,
-            "files": self._folder.file_count(run) + 1,
-            "figures": dict(self.report.figures),
-            **details,
-        }
-        self._folder.write_json(f"{run}/{MARKER}", marker)
-        self.report.paths[name] = self._folder.path_of(run)
-        return marker
-
-    def _reuse(self, name: str, run: str) -> dict[str, Any] | None:
-        """The marker of `run`, if that has this basis and still all its files, the marker too."""
-        if not self._folder.exists(f"{run}/{MARKER}"):
-            return None
-        marker = self._folder.read_json(f"{run}/{MARKER}")
-        if marker["basis"] != self._basis or marker["files"] != self._folder.file_count(run):
-            return None
-        if name not in self.report.paths:
-            log.info("reusing %s", self._folder.path_of(run))
-            self.report.reused.append(name)
-        self.report.figures.update(marker["figures"])
-        self.report.paths[name] = self._folder.path_of(run)
-        return marker
+        """The facts of a complete stage `name` with this basis; `write` makes one if need be."""
+        output = Publication.resumed(self.spark, self._folder.path, name)
+        output.require_own([name])
+        for edition in output.editions():
+            if edition.facts["basis"] == self.basis and not output.damaged(edition):
+                output.restore(edition)
+                self.report.figures.update(edition.facts["figures"])
+                if name not in self.report.paths:
+                    log.info("reusing %s", self._folder.path_of(name))
+                    self.report.reused.append(name)
+                break
+        else:
+            details = write(output.draft.path_of(name)) or {}
+            facts = {"basis": self.basis, "figures": dict(self.report.figures), **details}
+            output.publish(facts, [name])
+        self.report.paths[name] = self._folder.path_of(name)
+        return output.current.facts
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import date
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -79,6 +80,15 @@ def trades(spark: SparkSession, *rows: Fields) -> DataFrame:
     return table(spark, schemas.ENHANCED_TRADES, rows, **_PLAIN, trd_exctn_dt=date(2013, 7, 1))
 
 
+def deliver(root: Path, files: Mapping[str, str]) -> str:
+    """Write text files under `root`, by their relative names."""
+    for name, text in files.items():
+        path = root / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    return str(root)
+
+
 def values(frame: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several; nulls come last."""
     rows = sorted(

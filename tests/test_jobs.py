@@ -15,11 +15,11 @@ from bondsieve.functions.frames import derive
 from bondsieve.operators.daily import sample_rules
 from bondsieve.plans import academic, enhanced
 from bondsieve.plans.pricing import PriceOptions
-from bondsieve.queries import academic_sql, deliveries_sql, enhanced_sql, quality_sql
+from bondsieve.queries import academic_sql, deliveries_sql, enhanced_sql, prices_sql, quality_sql
 from bondsieve.sources import archive
 from bondsieve.sources.tables import LayoutError, Tables
 from tests.builders import enhanced_post_reports, trades, values
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, settings
 
 
 def read_csv(folder):
@@ -43,7 +43,7 @@ def test_the_academic_job_goes_on_after_a_stop(spark, tiny_dir, tmp_path, monkey
 
     result = academic.build_daily_samples(spark, *inputs, str(tmp_path))
     assert result.report.reused == ["transactions"]
-    assert result.report.paths["deduped"].endswith("run-0002")
+    assert result.report.paths["deduped"] == str(tmp_path / "deduped")
     expected = run_sql(academic_sql.DAILY_SAMPLES, tiny_dir)
     assert_same_rows(result.table, expected)
 
@@ -130,6 +130,15 @@ def test_another_cutoff_repeats_only_the_price_stages(spark, tiny_dir, tmp_path)
     assert again.figures == first.figures
 
 
+def test_another_cutoff_reuses_the_arranged_ticks_of_a_large_table(spark, tiny_dir, tmp_path):
+    inputs = f"{tiny_dir}/saved_trades.parquet", f"{tiny_dir}/market_holidays.parquet"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        enhanced.build_from_transactions(spark, *inputs, str(tmp_path), PriceOptions(0.01))
+        result = enhanced.build_from_transactions(spark, *inputs, str(tmp_path))
+    assert result.report.reused == ["ticks"]
+    assert_same_rows(result.table, run_sql(prices_sql.FILTERED_DAILY_PRICES, tiny_dir))
+
+
 def test_a_job_names_the_columns_that_its_input_lacks(spark, tiny_dir, tmp_path):
     with pytest.raises(LayoutError, match="msg_seq_nb is missing"):
         enhanced.build_transactions(spark, f"{tiny_dir}/saved_trades.parquet", str(tmp_path))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 from datetime import date
 from pathlib import Path
@@ -10,23 +11,16 @@ import pytest
 
 from bondsieve import schemas
 from bondsieve.analytics.quality import delivery_audit, unparsed_values
+from bondsieve.operators.ordering import GROUP_ROWS_SETTING
 from bondsieve.plans.export import export_delivery
 from bondsieve.plans.loading import Extracts, read_input
 from bondsieve.sources import archive, delivery
 from bondsieve.sources.tables import LayoutError, Tables
 from bondsieve.storage.stages import Stages, write_csv
-from tests.builders import table, values
+from tests.builders import deliver, table, values
 from tests.support import assert_same_rows, settings
 
 
-def deliver(root: Path, files: dict[str, str]) -> str:
-    for name, text in files.items():
-        path = root / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(text.encode())
-    return str(root)
-
-
 def archived(spark, folder, file_name, header, lines):
     file = {"file_id": 1, "folder": folder, "file_name": file_name, "header_text": header}
     rows = ({"line_id": -at, "line_text": line} for at, line in enumerate(reversed(lines)))
@@ -121,13 +115,62 @@ def test_a_delivery_without_such_files_gives_an_empty_extract(spark, tmp_path):
     assert extract.isEmpty()
 
 
-def test_a_file_that_is_not_plain_text_is_refused(spark, tmp_path):
+def test_a_compressed_file_without_its_ending_is_refused(spark, tmp_path):
     (tmp_path / "enhanced").mkdir()
-    (tmp_path / "enhanced/all.csv.gz").write_bytes(gzip.compress(b"cusip_id\nX\n"))
-    with pytest.raises(LayoutError, match="not plain"):
+    (tmp_path / "enhanced/all.csv").write_bytes(gzip.compress(b"cusip_id\nX\n"))
+    with pytest.raises(LayoutError, match="enhanced/all.csv is neither UTF-8 text"):
         delivery.enhanced_loader().read(delivery.list_files(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize(("ending", "compress"), [(".gz", gzip.compress), (".bz2", bz2.compress)])
+def test_a_compressed_delivery_loads_like_a_plain_one(spark, tiny_dir, tmp_path, ending, compress):
+    tables = Tables(spark, tiny_dir)
+    archive.unpack(tables.delivery_files, tables.delivery_lines, str(tmp_path / "plain"))
+    for number, file in enumerate(sorted(tmp_path.glob("plain/[!_]*/[!.]*"))):
+        copy = tmp_path / "mixed" / file.parent.name / (file.name + ending * (number % 4 > 0))
+        copy.parent.mkdir(parents=True, exist_ok=True)
+        copy.write_bytes(compress(file.read_bytes()) if number % 4 else file.read_bytes())
+    listing = delivery.list_files(spark, str(tmp_path / "mixed"))
+    for loader in delivery.academic_post_loader(), delivery.bond_names_loader():
+        loaded = loader.read(listing)
+        expected = archive.read_archived(tables.delivery_files, tables.delivery_lines, loader)
+        assert_same_rows(loaded.rows.select(*loader.layout), expected.rows.select(*loader.layout))
+        assert_same_rows(loaded.rejects.drop("file_name"), expected.rejects.drop("file_name"))
+
+
+def test_a_long_compressed_file_is_parsed_by_many_tasks(spark, tmp_path):
+    lines = ["msg_seq_nb,cusip_id", *(f"{number},X" for number in range(5000)), "cut off"]
+    (tmp_path / "all.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    assert delivery.is_csv(str(tmp_path / "all.csv.gz"))
+    with settings(spark, {GROUP_ROWS_SETTING: 1000}):
+        loaded = delivery.read_csv(spark, str(tmp_path / "all.csv.gz"), {"msg_seq_nb": "int"})
+    found = values(loaded.rows, "msg_seq_nb", "spark_partition_id()")
+    assert [number for number, _ in found] == list(range(5000))
+    assert len({task for _, task in found}) == 6
+    assert values(loaded.rejects, "line_text") == ["cut off"]
+
+
+def test_only_tasks_open_the_files_of_a_large_delivery(spark, tmp_path):
+    def bytes_read(by_tasks: bool) -> int:
+        if by_tasks:
+            spark._jsc.sc().listenerBus().waitUntilEmpty()
+            return spark._jsc.sc().statusStore().executorSummary("driver").totalInputBytes()
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    # Unlike the rest of a file, a header is long enough to show in the bytes that are read.
+    padding = " " * 10_000
+    texts = ["{0}rec_ct_nb|cusip_id\n{1}|X\n", "CUSIP_ID|note|REC_CT_NB{0}\nX|new|{1}\n"]
+    numbers = range(10_000, 12_000)
+    files = {f"2011/0044-corp-academic-{n}.txt": texts[n % 2].format(padding, n) for n in numbers}
+    listing = delivery.list_files(spark, deliver(tmp_path, files))
+    outside_tasks = bytes_read(False) - bytes_read(True)
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 8}):
+        loaded = delivery.academic_pre_loader().read(listing)
+    assert values(loaded.rows, "rec_ct_nb", "note") == [(n, "new" * (n % 2)) for n in numbers]
+    assert bytes_read(False) - bytes_read(True) - outside_tasks < 0.1 * len(files) * len(padding)
+
+
 def test_an_extract_survives_the_trip_through_csv(spark, tiny_dir, tmp_path):
     reports = Tables(spark, tiny_dir).academic_post
     path = str(tmp_path / "post.csv")
@@ -230,3 +273,13 @@ def test_each_year_is_exported_with_its_own_columns_and_only_once(spark, tmp_pat
     assert account["names_2011", "cpn_rt"] == (2, 2, 1, None)
     assert account["names_2011", "file_name"] == (2, 1, 1, 4)
     assert account["names_2012", "issuer_nm"] == (1, 0, 0, 0)
+
+
+def test_an_export_takes_the_place_of_the_last_when_the_delivery_changes(spark, tmp_path):
+    root = deliver(tmp_path / "in", {"2011/0044-corp-bond-a.txt": "CUSIP_ID\nA\n"})
+    export_delivery(spark, root, str(tmp_path / "out"))
+    deliver(tmp_path / "in", {"2011/0044-corp-bond-b.txt": "CUSIP_ID\nB\n"})
+    result = export_delivery(spark, root, str(tmp_path / "out"))
+    assert result.report.paths["csv"] == str(tmp_path / "out/csv")
+    written = spark.read.csv(str(tmp_path / "out/csv"), header=True, recursiveFileLookup=True)
+    assert values(written, "cusip_id") == ["A", "B"]

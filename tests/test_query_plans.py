@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
-from bondsieve.operators import academic_post, medians
-from bondsieve.queries import academic, prices
+from pyspark.sql import functions as F
+
+from bondsieve.operators import academic_post, enhanced_pre, interdealer, medians
+from bondsieve.operators.calendar import Calendar
+from bondsieve.operators.prices import adjacent_ticks, filter_prices
+from bondsieve.queries import academic, enhanced_sql, prices
 from bondsieve.sources.tables import Tables
 from bondsieve.storage.scratch import BROADCAST_ROWS_SETTING, materialize
-from tests.support import settings
+from bondsieve.storage.stages import Stages
+from tests.support import assert_same_rows, run_and_list_shuffles, run_sql, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -18,6 +24,11 @@ def plan_of(frame, capsys, mode="simple"):
     return capsys.readouterr().out
 
 
+def full_rows_shuffled(trades):
+    """The most rows in any one shuffle that carries more than keys."""
+    return max(rows for columns, rows in run_and_list_shuffles(trades) if "yld_pt" in columns)
+
+
 def test_status_tests_reach_the_scan_and_withdrawals_read_few_columns(spark, tiny_dir, capsys):
     plan = plan_of(academic.academic_post_clean(spark, tiny_dir), capsys, "formatted")
     assert all("In(trd_st_cd" in pushed for pushed in re.findall(r"PushedFilters: .*", plan))
@@ -46,17 +57,59 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, capsys):
         assert ("BroadcastExchange" in plan) == expected
 
 
-def test_a_hot_key_is_split_when_withdrawals_are_too_many_to_broadcast(spark, small_dir, capsys):
+def test_a_repeated_trade_reaches_several_tasks_however_withdrawals_are_joined(spark, small_dir):
     reports = Tables(spark, small_dir).academic_post
-    copies = reports.filter(academic_post.IS_TRADE).limit(1)
+    copies = academic_post.clean(reports).limit(1).withColumn("cusip_id", F.lit("REPEATED"))
     hot = copies.selectExpr("*", "explode(sequence(1, 300000)) AS copy").drop("copy")
-    skewed = materialize(reports.union(hot).repartition(8)).frame
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, {**NO_BROADCAST, **small_partitions}):
-        cleaned = academic_post.clean(skewed)
-        cleaned.toArrow()
-        assert "skew=true" in plan_of(cleaned, capsys)
+    skewed = materialize(reports.unionByName(hot).repartition(8)).frame
+    for changed in ({}, NO_BROADCAST, {BROADCAST_ROWS_SETTING: 0, **NO_BROADCAST}):
+        with settings(spark, changed):
+            placed = academic_post.clean(skewed).select("cusip_id", F.spark_partition_id())
+            tasks = placed.groupBy(*placed.columns).count().filter("cusip_id = 'REPEATED'")
+            shares = [row["count"] for row in tasks.collect()]
+        assert sum(shares) == 300_000 and max(shares) < 100_000
+
+
+def test_rejected_prices_leave_without_a_shuffle_of_all_trades(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    with settings(spark, {BROADCAST_ROWS_SETTING: 0, **NO_BROADCAST}):
+        filtered = filter_prices(tables.trades, tables.holidays)
+        moved = full_rows_shuffled(filtered.trades)
+    figures = filtered.figures
+    dropped = figures["before_price_filters"] - figures["after_median"]
+    assert dropped <= moved < dropped + 0.02 * figures["after_median"]
+
+
+def test_only_trades_that_share_a_message_are_compared_in_full(spark, small_dir):
+    reports = Tables(spark, small_dir).enhanced
+    with settings(spark, NO_BROADCAST):
+        corrected = enhanced_pre.corrected(reports)
+        assert 0 < full_rows_shuffled(corrected) < 0.2 * enhanced_pre.trades(reports).count()
+        assert_same_rows(corrected, run_sql(enhanced_sql.PRE_CORRECTED, small_dir))
+
+
+def test_only_dealer_buys_that_may_stay_meet_the_join_with_the_lots(spark, small_dir):
+    trades = Tables(spark, small_dir).trades.fillna("")
+    is_buy = "cntra_mp_id = 'D' AND rpt_side_cd = 'B'"
+    with settings(spark, {BROADCAST_ROWS_SETTING: 0, **NO_BROADCAST}):
+        once = interdealer.drop_mirrored_buys(trades)
+        moved = full_rows_shuffled(once)
+    kept = once.filter(is_buy).count()
+    assert 0 < kept <= moved < kept + 0.02 * trades.filter(is_buy).count()
+    assert_same_rows(once, interdealer.drop_mirrored_buys(trades))
+
+
+def test_saved_ticks_are_ordered_and_gathered_by_day_without_a_shuffle(spark, small_dir, tmp_path):
+    tables = Tables(spark, small_dir)
+
+    def tick_shuffles(stages):
+        store = partial(stages.bucketed, "ticks") if stages else None
+        ticks = adjacent_ticks(tables.trades, None, store)
+        judged = medians.take_medians(ticks, Calendar(tables.holidays), None).per_row()
+        return sum("trd_exctn_tm" in columns for columns, _ in run_and_list_shuffles(judged))
+
+    first, restarted = (Stages(spark, str(tmp_path / "it's 100% odd")) for _ in range(2))
+    with settings(spark, NO_BROADCAST):
+        assert [tick_shuffles(stages) for stages in (None, first, restarted)] == [1, 0, 0]
+    assert restarted.report.reused == ["ticks"]
+    assert spark.catalog.listTables() == []

@@ -50,7 +50,7 @@ def test_a_stage_is_reused_only_for_the_same_inputs_and_settings(spark, tmp_path
 
 
 def test_a_half_written_stage_is_left_alone(spark, tmp_path):
-    debris = tmp_path / "ids" / "run-0001" / "part-0.parquet"
+    debris = tmp_path / "_editions/ids/000001/ids/part-0.parquet"
     debris.parent.mkdir(parents=True)
     # Made up for the test: what a writer leaves when it is cut off.
     debris.write_text("PAR1")
@@ -63,7 +63,7 @@ def test_a_stage_that_lost_a_file_is_made_again(spark, tmp_path):
         return Stages(spark, str(tmp_path)).table("ids", lambda: spark.range(0, 4, 1, 2)).count()
 
     assert run() == 4
-    next(tmp_path.glob("ids/run-0001/part-*")).unlink()
+    next(tmp_path.glob("ids/part-*")).unlink()
     assert run() == 4
 
 

@@ -56,10 +56,30 @@ def centrality(
 def core_numbers(trades: DataFrame) -> DataFrame:
     """Each linked dealer's `degree`, k-core number and the lowest dealer id it can reach."""
     links = _links(trades)
-    cores, components = side_by_side(
-        trades.sparkSession, [partial(_cores, links), partial(_components, links)]
-    )
-    return cores.join(components, "dealer_id")
+    downward = links.frame.filter("dealer_id > receiver").select("dealer_id", "receiver")
+    connect = partial(components, links.frame.filter("own"), downward, links.figures["dealers"])
+    cores, groups = side_by_side(trades.sparkSession, [partial(_cores, links), connect])
+    return cores.join(groups, "dealer_id")
+
+
+def components(dealers: DataFrame, downward: DataFrame, at_most: int) -> DataFrame:
+    """`dealer_id` and `component_id`, in a number of passes that grows only logarithmically.
+
+    There are `at_most` so many `dealers`, and `downward` links pairs of a higher and a lower one.
+    Each group of dealers points to its lowest neighbouring group, if that is lower. Whole chains
+    of such pointers then merge, and only the links between different groups go on.
+    """
+    labels = dealers.selectExpr("dealer_id", "dealer_id AS component_id")
+    between = downward.toDF("high", "low")
+    while (open_links := materialize(between)).rows:
+        pointers = summarise(open_links.frame, ["high AS node"], target="min(low)")
+        walks = follow_pointers(materialize_as_table(pointers).frame, []).select("node", "target")
+        merged = broadcast_if_small(walks, at_most)
+        labels = _renamed(labels, "component_id", merged)
+        moved = _renamed(_renamed(open_links.frame, "high", merged), "low", merged)
+        ends = {"high": "greatest(high, low)", "low": "least(high, low)"}
+        between = derive(moved.filter("high != low"), **ends).distinct()
+    return labels
 
 
 def _links(trades: DataFrame) -> Materialized:
@@ -131,26 +151,6 @@ def _cores(links: Materialized) -> DataFrame:
     return saved.frame.selectExpr("dealer_id", "degree", "INT(core_number)")
 
 
-def _components(links: Materialized) -> DataFrame:
-    """`dealer_id` and `component_id`, in a number of passes that grows only logarithmically.
-
-    Each group of dealers points to its lowest neighbouring group, if that is lower. Whole chains
-    of such pointers then merge, and only the links between different groups go on.
-    """
-    labels = links.frame.filter("own").selectExpr("dealer_id", "dealer_id AS component_id")
-    downward = links.frame.filter("dealer_id > receiver").select("dealer_id", "receiver")
-    between = downward.toDF("high", "low")
-    while (open_links := materialize(between)).rows:
-        pointers = summarise(open_links.frame, ["high AS node"], target="min(low)")
-        walks = follow_pointers(materialize_as_table(pointers).frame, []).select("node", "target")
-        merged = broadcast_if_small(walks, links.figures["dealers"])
-        labels = _renamed(labels, "component_id", merged)
-        moved = _renamed(_renamed(open_links.frame, "high", merged), "low", merged)
-        ends = {"high": "greatest(high, low)", "low": "least(high, low)"}
-        between = derive(moved.filter("high != low"), **ends).distinct()
-    return labels
-
-
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     joined = rows.join(names.toDF(column, "new_name"), column, "left")
     return derive(joined, **{column: f"coalesce(new_name, {column})"}).select(*rows.columns)

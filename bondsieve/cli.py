@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from bondsieve import schemas
 from bondsieve.analytics.quality import delivery_audit
 from bondsieve.operators.prices import DEFAULT_CUTOFF
-from bondsieve.plans import academic, enhanced, export, incremental
+from bondsieve.plans import academic, curves, enhanced, export, incremental, loading, release
 from bondsieve.plans.pricing import PriceOptions
 from bondsieve.queries.catalog import QUERIES
 from bondsieve.session import build_session
@@ -22,7 +22,7 @@ from bondsieve.sources.delimited import read_unparsed
 from bondsieve.sources.delivery import DEFAULT_MAX_YEAR, all_loaders, list_files, require_readable
 from bondsieve.sources.tables import LayoutError, arriving_files, read_table
 from bondsieve.storage.live import LiveTables
-from bondsieve.storage.stages import JobResult, write_csv
+from bondsieve.storage.stages import JobResult, Report, write_csv
 from bondsieve.streaming import alerts, ingest, monitoring, trades
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("bondsieve").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except LayoutError as error:
+    except (LayoutError, FileExistsError) as error:
         parser.error(str(error))
 
 
@@ -66,6 +66,11 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(export.export_delivery(spark, args.delivery, args.output, args.max_year))
 
 
+def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Academic feed: reload those years of the extracts and bond names whose files changed."""
+    _print(loading.refresh_delivery(spark, args.delivery, args.output, args.max_year, args.label))
+
+
 def run_academic(spark: SparkSession, args: argparse.Namespace) -> None:
     """Academic feed: from the two era extracts to the eight daily samples."""
     inputs = args.pre, args.post, args.holidays
@@ -100,6 +105,17 @@ def run_enhanced(spark: SparkSession, args: argparse.Namespace) -> None:
         _print(enhanced.build_from_transactions(spark, args.transactions, *common))
 
 
+def run_release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Both feeds: publish the daily tables and the distinct trades as one CSV file each."""
+    inputs = release.Inputs(args.pre, args.post, args.reports, args.holidays)
+    _print(release.publish_release(spark, inputs, args.output, _options(args), args.filed_before))
+
+
+def run_curves(spark: SparkSession, args: argparse.Namespace) -> None:
+    """From saved daily prices and bond names to a yield curve per month and credit grade."""
+    _print(curves.build_yield_curves(spark, args.daily, args.names, args.output))
+
+
 def run_upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Enhanced feed: merge one numbered delivery of reports into the stored daily prices."""
     reports = read_table(spark, args.reports, schemas.ENHANCED_REPORTS)
@@ -158,6 +174,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_price_options(add("academic", run_academic, "pre", "post", "holidays", "output"))
     add("academic-trades", run_academic_trades, "pre", "post", "output")
 
+    command = add("refresh", run_refresh, "delivery", "output")
+    command.add_argument("--label", default="", help="kept with each year that this run loads")
+    _add_max_year(command)
+
     command = add("academic-prices", run_academic_prices, "transactions", "holidays", "output")
     _add_price_options(command)
 
@@ -172,6 +192,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--clock-times", action="store_true", help="CSV times may be HH:MM:SS")
     _add_price_options(command)
 
+    command = add("release", run_release, "pre", "post", "reports", "holidays", "output")
+    command.add_argument("--filed-before", type=int, metavar="YYYYMMDD", help="skip later reports")
+    _add_price_options(command)
+
+    add("curves", run_curves, "daily", "names", "output")
+
     command = add("upsert", run_upsert, "reports", "holidays", "store")
     command.add_argument("--number", type=int, required=True, help="the delivery's number")
     _add_cutoff(command)
@@ -214,5 +240,6 @@ def _options(args: argparse.Namespace) -> PriceOptions:
     )
 
 
-def _print(result: JobResult) -> None:
-    print(json.dumps(asdict(result.report), indent=2))
+def _print(result: JobResult | Report) -> None:
+    report = result.report if isinstance(result, JobResult) else result
+    print(json.dumps(asdict(report), indent=2))

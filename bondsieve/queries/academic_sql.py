@@ -115,9 +115,11 @@ MERGED_ERAS = f"WITH {STEPS} FROM merged"
 TRANSACTIONS = f"WITH {STEPS} FROM transactions"
 DEDUPED_TRADES = f"WITH {STEPS} FROM deduped"
 
-_SAMPLED = """SELECT *, wis_cd AS wis_fl, spcl_pr_fl AS spcl_trd_fl, cntra_party_id AS cntra_mp_id
-              FROM filtered"""
-DAILY_SAMPLES = f"WITH {STEPS} FROM ({eight_samples(_SAMPLED)})"
+PRICED_TRADES = """
+    SELECT *, wis_cd AS wis_fl, spcl_pr_fl AS spcl_trd_fl, cntra_party_id AS cntra_mp_id
+    FROM filtered
+"""
+DAILY_SAMPLES = f"WITH {STEPS} FROM ({eight_samples(PRICED_TRADES)})"
 
 _STAGE_TABLES = {
     "post_raw": "academic_post_reports",

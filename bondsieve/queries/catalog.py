@@ -16,16 +16,18 @@ from bondsieve.queries import (
     models,
     prices,
     quality,
+    releases,
     streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (deliveries, academic, enhanced, prices, quality, dealers, market, streams, models)
+_JOBS = (deliveries, academic, enhanced, prices, releases, streams)
+_STUDIES = (quality, dealers, market, models)
 
 QUERIES: dict[str, Query] = {
     name: query
-    for module in _MODULES
+    for module in (*_JOBS, *_STUDIES)
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }

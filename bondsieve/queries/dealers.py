@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bondsieve.analytics import dealers, holdings, intermediation, network
+from bondsieve.analytics import dealers, holdings, intermediation, markups, network
 from bondsieve.operators import academic, academic_post, interdealer
+from bondsieve.plans.academic import AcademicJob, filtered_trades
+from bondsieve.plans.pricing import DEFAULT_OPTIONS
 from bondsieve.sources.tables import Tables
+from bondsieve.storage.scratch import scratch_folder
+from bondsieve.storage.stages import Stages
 
 
 def wash_trades_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +43,14 @@ def dealer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealers.concentration(academic.transactions(*_reports(spark, data_dir)))
 
 
+def dealer_markup_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less each dealer charges than others do for the same bond and trade size."""
+    tables, stages = Tables(spark, data_dir), Stages(spark, scratch_folder(spark, "markups"))
+    job = AcademicJob(stages, tables.academic_pre, tables.academic_post)
+    trades = filtered_trades(stages, job.deduped(), tables.holidays, DEFAULT_OPTIONS)
+    return markups.dealer_effects(markups.customer_markups(trades))
+
+
 def intermediation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot that a customer sells, followed through any number of dealers to its last buyer."""
     return intermediation.intermediation_chains(academic.distinct_deals(*_reports(spark, data_dir)))

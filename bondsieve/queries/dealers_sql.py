@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from bondsieve.queries.academic_sql import STEPS
+from bondsieve.queries.academic_sql import PRICED_TRADES, STEPS
 from bondsieve.queries.common_sql import as_date, as_seconds, same
+from bondsieve.queries.prices_sql import regular
 
 _YEAR = "(trd_exctn_dt // 10000)::INT AS trade_year"
 _PARTIES = """if(rpt_side_cd = 'B', cntra_party_id, rptg_party_id) AS seller_id,
@@ -141,3 +142,17 @@ INTERMEDIATION_CHAINS = f"""
     FROM (FROM chains ANTI JOIN continuations USING (id)) c
     JOIN transfers a ON a.id = c.first_id JOIN transfers z ON z.id = c.id
 """
+
+CUSTOMER_MARKUPS = f"""
+    WITH {STEPS},
+    usable AS (
+        SELECT *, entrd_vol_qt * rptd_pr / 100 AS notional FROM ({regular(PRICED_TRADES)})
+        WHERE notional >= 10000 AND rptd_pr > 0 AND rptg_party_id NOT IN {_NO_DEALER}),
+    bases AS (
+        SELECT cusip_id, trd_exctn_dt, sum(rptd_pr * entrd_vol_qt) / sum(entrd_vol_qt) AS base
+        FROM usable WHERE cntra_party_id NOT IN {_NO_DEALER} GROUP BY ALL)
+    SELECT rptg_party_id AS dealer_id, cusip_id, notional >= 100000 AS is_large, count(*) AS trades,
+           sum(ln(rptd_pr / base) * if(rpt_side_cd = 'B', -1, 1)) AS markup
+    FROM usable JOIN bases USING (cusip_id, trd_exctn_dt)
+    WHERE cntra_party_id = 'C' AND rpt_side_cd IN ('B', 'S') GROUP BY ALL
+"""

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bondsieve import schemas
-from bondsieve.analytics import names, quality, yields
+from bondsieve.analytics import grades, names, quality, yields
 from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.frames import union_all
 from bondsieve.operators.daily import daily_prices, regular_trades
 from bondsieve.operators.prices import filter_prices
-from bondsieve.plans import academic, enhanced, export
+from bondsieve.plans import academic, curves, enhanced, export
 from bondsieve.plans.loading import Extracts
 from bondsieve.sources import archive, delivery
 from bondsieve.sources.tables import Tables
@@ -106,8 +106,24 @@ def daily_prices_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_yield_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dirty price, yield and duration per bond-day, with the coupon and maturity known by then."""
     tables = Tables(spark, data_dir)
-    trades = regular_trades(filter_prices(tables.trades, tables.holidays).trades, schemas.ENHANCED)
-    return yields.yields_and_durations(yields.with_terms(daily_prices(trades), _names(tables)))
+    daily = daily_prices(_priced_trades(tables))
+    return yields.yields_and_durations(yields.with_terms(daily, _names(tables)))
+
+
+def grade_change_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upgrade and downgrade, with the return against the market and the customer flows."""
+    tables = Tables(spark, data_dir)
+    return grades.grade_changes(_priced_trades(tables), _names(tables))
+
+
+def grade_yield_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: a yield curve per month and credit grade, and how far each bond lies from it."""
+    tables, stages = Tables(spark, data_dir), Stages(spark, scratch_folder(spark, "curves"))
+    return curves.yield_curves(stages, daily_prices(_priced_trades(tables)), _names(tables))
+
+
+def _priced_trades(tables: Tables) -> DataFrame:
+    return regular_trades(filter_prices(tables.trades, tables.holidays).trades, schemas.ENHANCED)
 
 
 def _unpack(tables: Tables, loaders: list[delivery.Loader]) -> str:

@@ -18,7 +18,8 @@ def _fields(line: str) -> str:
               FOR f IN regexp_extract_all({line} || ',', '({_CSV_FIELD}),', 1)] END"""
 
 
-def _value(text: str, kind: str) -> str:
+def parsed_value(text: str, kind: str) -> str:
+    """Delivered text as a value of a type, or null."""
     if kind == "string":
         return f"coalesce({text}, '')"
     if kind == "date":
@@ -31,10 +32,11 @@ def _value(text: str, kind: str) -> str:
 
 def _typed(layout: Layout) -> str:
     texts = {name: f"fields[list_position(names, '{name}')]" for name in layout}
-    return ", ".join(f"{_value(texts[name], kind)} AS {name}" for name, kind in layout.items())
+    return ", ".join(f"{parsed_value(texts[name], layout[name])} AS {name}" for name in layout)
 
 
-def _steps(max_year: int = 2021) -> str:
+def loading_steps(max_year: int = 2021) -> str:
+    """Common table expressions: the `files`, their `lines`, and those that are `accepted`."""
     return rf"""
     described AS (
         SELECT *, if(regexp_full_match(folder, '\d{{4}}'), try_cast(folder AS INT), NULL)
@@ -58,29 +60,29 @@ def _steps(max_year: int = 2021) -> str:
 
 
 PRE_EXTRACT = f"""
-    WITH {_steps()}
+    WITH {loading_steps()}
     SELECT {_typed(schemas.ACADEMIC_PRE)} FROM accepted WHERE loader = 'academic_pre_load'
 """
 
 POST_EXTRACT = f"""
-    WITH {_steps()}
+    WITH {loading_steps()}
     SELECT {_typed(schemas.ACADEMIC_POST)} FROM accepted WHERE loader = 'academic_post_load'
 """
 
 POST_REPORTS_OF_ALL_YEARS = f"""
-    WITH {_steps(max_year=9999)}
+    WITH {loading_steps(max_year=9999)}
     SELECT folder, file_name, {_typed(schemas.ACADEMIC_POST)}
     FROM accepted WHERE loader = 'academic_post_load'
 """
 
 BOND_NAMES = f"""
-    WITH {_steps()}
+    WITH {loading_steps()}
     SELECT file_year, file_date, {_typed(schemas.BOND_NAMES)}
     FROM accepted WHERE loader = 'bond_names_load'
 """
 
 ENHANCED_EXTRACT = f"""
-    WITH {_steps()}
+    WITH {loading_steps()}
     SELECT {_typed(schemas.ENHANCED_REPORTS)} FROM accepted WHERE loader = 'enhanced_csv_load'
 """
 
@@ -96,7 +98,7 @@ DAILY_PRICES_FROM_FILES = f"""
 """
 
 REJECTED_LINES = f"""
-    WITH {_steps()}
+    WITH {loading_steps()}
     SELECT folder, file_name,
            if(line_text = '', 'empty', if(fields IS NULL, 'quoting', 'field_count')) AS fault,
            line_text
@@ -104,7 +106,7 @@ REJECTED_LINES = f"""
 """
 
 FILE_AUDIT = f"""
-    WITH {_steps()}, known AS (SELECT DISTINCT loader, unnest(names) AS name FROM files)
+    WITH {loading_steps()}, known AS (SELECT DISTINCT loader, unnest(names) AS name FROM files)
     SELECT folder, file_name, loader,
            (SELECT count(*) FROM lines l WHERE l.file_id = f.file_id) AS line_count,
            (SELECT count(*) FROM accepted a WHERE a.file_id = f.file_id) AS loaded,
@@ -120,13 +122,13 @@ _LISTED_COLUMNS = ", ".join(
     str((loader.name, *column)) for loader in all_loaders() for column in loader.layout.items()
 )
 _SPELLINGS = " ".join(
-    f"WHEN '{kind}' THEN ({_value('text', kind)})::VARCHAR"
+    f"WHEN '{kind}' THEN ({parsed_value('text', kind)})::VARCHAR"
     for kind in ("string", "int", "bigint", "double", "date")
 )
 _CELL = f"fields[list_position(names, column_name)] AS text, CASE kind {_SPELLINGS} END AS value"
 
 UNPARSED_VALUES = f"""
-    WITH {_steps()}, listed(loader, column_name, kind) AS (VALUES {_LISTED_COLUMNS}),
+    WITH {loading_steps()}, listed(loader, column_name, kind) AS (VALUES {_LISTED_COLUMNS}),
     cells AS (
         SELECT loader, column_name, file_id, {_CELL},
                if(text <> '' AND value IS NULL, text, NULL) AS bad_text
@@ -142,7 +144,7 @@ UNPARSED_VALUES = f"""
 """
 
 EXPORT_ACCOUNT = f"""
-    WITH {_steps()}, listed(loader, column_name, kind) AS (VALUES {_LISTED_COLUMNS}),
+    WITH {loading_steps()}, listed(loader, column_name, kind) AS (VALUES {_LISTED_COLUMNS}),
     outputs AS (
         SELECT file_id, loader, names AS header,
                CASE loader WHEN 'academic_pre_load' THEN 'pre' WHEN 'academic_post_load' THEN 'post'

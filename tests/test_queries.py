@@ -26,6 +26,8 @@ from bondsieve.queries import (
     prices_sql,
     quality,
     quality_sql,
+    releases,
+    releases_sql,
     streams,
     streams_sql,
 )
@@ -34,6 +36,7 @@ from bondsieve.storage.scratch import BROADCAST_ROWS_SETTING
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
+    releases.daily_tables_release: releases_sql.RELEASED_RECORDS,
     deliveries.academic_pre_load: deliveries_sql.PRE_EXTRACT,
     deliveries.academic_post_load: deliveries_sql.POST_EXTRACT,
     deliveries.bond_names_load: deliveries_sql.BOND_NAMES,
@@ -120,6 +123,9 @@ STATEMENTS = {
 KEYS = {
     academic.reversal_near_match: list(RECORD_KEY),
     deliveries.daily_yield_duration: ["cusip_id", "trd_exctn_dt"],
+    deliveries.grade_change_study: ["cusip_id", "event_dt"],
+    deliveries.grade_yield_curves: ["cusip_id", "month_start"],
+    dealers.dealer_markup_effects: ["dealer_id"],
     market.repeat_sales_index: ["month_start"],
     prices.approx_window_median: ["cusip_id", "trd_exctn_dt"],
     dealers.approx_dealer_reach: ["dealer_id", "trade_year"],
@@ -135,6 +141,7 @@ KEYS = {
 SPLITTING = [
     academic.academic_daily_prices,
     enhanced.enhanced_pre_clean,
+    enhanced.enhanced_transactions,
     enhanced.correction_chain_roots,
     prices.price_change,
     prices.median_price_filter,

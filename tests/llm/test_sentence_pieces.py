@@ -22,8 +22,9 @@ MODEL_PATH = vocabulary_path(PIECE_MODEL)
 
 # Text that character maps shorten, lengthen, join, drop or turn into spaces, and broken UTF-8.
 FRAGMENTS = [
-    *(text.encode() for text in "a|B|the| |  |\n|\t|\x00|\x01|▁|ﬁ|Ａ|½|㍿|¨|e|́|é".split("|")),
-    *(text.encode() for text in "　|​|﻿|ᄀ|ᅡ|ᆨ|ｶ|ﾞ|ﷺ|🫠|<s>|<Ａ>|<".split("|")),
+    *"a|B|the| |  |\n|\t|\x00|\x01|▁|ﬁ|Ａ|½|㍿|¨|e|\u0301|é".encode().split(b"|"),
+    *"\u3000|\u200b|\ufeff|\u1100|\u1161|\u11a8|\uff76|\uff9e|\ufdfa".encode().split(b"|"),
+    *"🫠|<s>|<Ａ>|<".encode().split(b"|"),
     b"\xff",
     b"\xe2\x96",
 ]

@@ -17,6 +17,9 @@ class Symbol(IntEnum):
     WORD = auto()
     FILLER = auto()
     ABUSE = auto()
+    AMBIGUOUS = auto()
+    THING = auto()
+    SPEAKER = auto()
     VIOLENCE = auto()
     INTENT = auto()
     TARGET = auto()
@@ -25,10 +28,11 @@ class Symbol(IntEnum):
     QUOTE = auto()
     PAUSE = auto()
     INSULT_HEAD = auto()
+    REMARK_HEAD = auto()
     THREAT_HEAD = auto()
 
 
-HEADS = (Symbol.INSULT_HEAD, Symbol.THREAT_HEAD)
+HEADS = (Symbol.INSULT_HEAD, Symbol.REMARK_HEAD, Symbol.THREAT_HEAD)
 
 # The state an arc leads to, the symbol it writes, and its weight.
 Arc = tuple[Hashable, Symbol, float]
@@ -40,6 +44,7 @@ class Weights:
 
     threat_without_intent: float = 0.4
     insult_without_target: float = 0.8
+    remark_without_target: float = 0.25
     threat_without_target: float = 0.05
     negated: float = 0.15
     reported: float = 0.25
@@ -103,16 +108,22 @@ class Grammar:
 
 
 def _insult() -> Transducer:
-    """Any abusive word may be the head of an insult. The others only strengthen it."""
+    """Any abusive word may be the head of an insult. The others only strengthen it.
 
-    def arcs(state: Hashable, symbol: Symbol) -> Iterator[Arc]:
-        if symbol is Symbol.ABUSE:
-            yield state, Symbol.INSULT_HEAD, 1.0
-            yield state, Symbol.FILLER, 1.0
+    After "the" or "is", an ambiguous word heads a mere remark, unless a target stands near it.
+    """
+
+    def arcs(after_thing: bool, symbol: Symbol) -> Iterator[Arc]:
+        if symbol in (Symbol.ABUSE, Symbol.AMBIGUOUS):
+            is_remark = after_thing and symbol is Symbol.AMBIGUOUS
+            yield False, Symbol.REMARK_HEAD if is_remark else Symbol.INSULT_HEAD, 1.0
+            yield after_thing, Symbol.FILLER, 1.0
+        elif symbol is Symbol.THING:
+            yield True, Symbol.FILLER, 1.0
         else:
-            yield state, symbol, 1.0
+            yield after_thing and symbol is Symbol.FILLER, symbol, 1.0
 
-    return Transducer(None, arcs)
+    return Transducer(False, arcs)
 
 
 def _threat(weights: Weights) -> Transducer:
@@ -140,6 +151,7 @@ def _target(weights: Weights) -> Transducer:
         None: 0.0,
         Symbol.TARGET: 1.0,
         Symbol.INSULT_HEAD: weights.insult_without_target,
+        Symbol.REMARK_HEAD: weights.remark_without_target,
         Symbol.THREAT_HEAD: weights.threat_without_target,
     }
 
@@ -149,7 +161,7 @@ def _target(weights: Weights) -> Transducer:
             if head is None:
                 yield aimed if reach else (symbol, weights.target_distance), symbol, 1.0
         elif symbol is not Symbol.TARGET:
-            yield (head, max(0, reach - (symbol is Symbol.WORD))), symbol, 1.0
+            yield (head, max(0, reach - (symbol in (Symbol.WORD, Symbol.SPEAKER)))), symbol, 1.0
         elif head is None:
             yield (None, weights.target_distance), symbol, 1.0
         else:
@@ -170,14 +182,16 @@ def _negation(weights: Weights) -> Transducer:
 
 
 def _reported_speech(weights: Weights) -> Transducer:
-    """Weaken a head that stands inside quotation marks or after a verb of reporting."""
+    """Weaken a head inside quotation marks, or after someone else's verb of reporting."""
 
-    def arcs(state: tuple[bool, bool], symbol: Symbol) -> Iterator[Arc]:
-        reported, quoted = state
+    def arcs(state: tuple[bool, bool, bool], symbol: Symbol) -> Iterator[Arc]:
+        reported, quoted, own = state
         weight = weights.reported if (reported or quoted) and symbol in HEADS else 1.0
         if symbol is Symbol.QUOTE:
-            yield (False, not quoted), symbol, weight
+            yield (False, not quoted, False), symbol, weight
         else:
-            yield (reported or symbol is Symbol.REPORTING, quoted), symbol, weight
+            reported = reported or (symbol is Symbol.REPORTING and not own)
+            own = symbol is Symbol.SPEAKER or (own and symbol in (Symbol.FILLER, Symbol.TARGET))
+            yield (reported, quoted, own), symbol, weight
 
-    return Transducer((False, False), arcs)
+    return Transducer((False, False, False), arcs)

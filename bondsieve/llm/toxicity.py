@@ -7,7 +7,6 @@ stem followed by `*`. `learn_lexicon` finds such terms in labelled documents of
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 from collections import Counter
@@ -36,14 +35,13 @@ DEFAULT_WEIGHTS = Weights()
 
 _VIOLENCE_WEIGHT = 0.95
 _STEM_LENGTHS = (4, 5)
-_LONGEST_TERM = 64
-_COUNTED_CLAUSES = 3
 # Before any evidence, about one term in 5,000 is taken to be abusive.
 _PRIOR_LOG_ODDS = -8.5
 _LEAST_TOXIC_SHARE = 0.9
 _LEAST_WEIGHT = 0.1
 
 _TOKEN = re.compile(r"""\w+(?:'\w+)?|["“”„«»,:]""")
+_QUOTE = re.compile(f"[{''.join(words.FUNCTION_WORDS[Symbol.QUOTE])}]")
 _SENTENCE_END = re.compile(r"""[.!?;]+["”»]?|\n""")
 _CONJUNCTION = re.compile(rf"\b(?:{'|'.join(words.CONJUNCTIONS)})\b")
 _VERDICT = pa.struct({"score": pa.float64(), "n_clauses": pa.int64(), "worst_clause": pa.string()})
@@ -54,9 +52,11 @@ def score_toxicity(
 ) -> DataFrame:
     """`doc_id`, a `score` from 0 to 1, the number of matched clauses and the worst of them.
 
-    The score is the chance that any of the three strongest distinct clauses is abusive, so length
-    alone doesn't raise it. It depends on the text only: null and empty texts score 0, and rows
-    with a null or repeated id are scored like any other. No rows give no rows.
+    The score is the chance that some distinct clause is abusive. Every clause adds to it, but each
+    weaker one less, so a very long text doesn't pile weak matches up to a verdict. Of equally bad
+    clauses, the first by code point is the worst. The score depends on the text only: null and
+    empty texts score 0, and rows with a null or repeated id are scored like any other. No rows
+    give no rows.
     """
     prepare_workers(docs.sparkSession)
     verdict = _verdict(lexicon, weights).alias("verdict")
@@ -75,16 +75,12 @@ def drop_toxic(
 
 
 def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_toxic: int = 5_000,
-    max_clean: int = 25_000,
-    max_terms: int = 10_000,
+    docs: DataFrame, labels: DataFrame, max_toxic: int = 5_000, max_clean: int = 25_000
 ) -> Lexicon:
     """The starting lexicon, reweighted and extended from `labels` (`doc_id`, `toxic` 0 or 1).
 
     It is fitted on at most `max_toxic` and `max_clean` labelled documents, drawn by the hash of
-    their ids, and has at most `max_terms` fitted terms. A new term weighs the share of toxic
+    their ids, and keeps every term that these support. A new term weighs the share of toxic
     documents among those that use it, times the posterior chance that this is no accident. Uses
     amid the same neighbouring words count as about one, so copies of a toxic text don't condemn
     its harmless words. Likewise a stem needs several different words behind it.
@@ -119,13 +115,9 @@ def learn_lexicon(
     starting = F.create_map(*(F.lit(part) for item in STARTING_LEXICON.items() for part in item))
     revised = (F.col("toxic") + 2 * starting[F.col("term")]) / F.expr("toxic + clean + 2")
     convincing = (F.col("share") >= _LEAST_TOXIC_SHARE) & (learnt >= _LEAST_WEIGHT)
-    fitted = (
-        shares.where(revised.isNotNull() | convincing)
-        .select("term", F.coalesce(revised, learnt).alias("weight"), revised.isNull().alias("new"))
-        .orderBy("new", F.desc("weight"), "term")
-        .limit(max_terms)
-    )
-    return {**STARTING_LEXICON, **{row.term: row.weight for row in fitted.collect()}}
+    fitted = shares.where(revised.isNotNull() | convincing)
+    weights = fitted.select("term", F.coalesce(revised, learnt))
+    return {**STARTING_LEXICON, **dict(weights.collect())}
 
 
 class ClauseScorer:
@@ -147,16 +139,16 @@ class ClauseScorer:
         text = _normalised(text)
         if not self._may_have_head(text):
             return 0.0, 0, None
-        sentences = filter(self._may_have_head, _SENTENCE_END.split(text))
+        sentences = filter(self._may_have_head, _SENTENCE_END.split(_without_open_quote(text)))
         clauses = {part.strip() for sentence in sentences for part in _CONJUNCTION.split(sentence)}
         matched = [
             (score, clause)
             for clause in clauses
             if (score := self._grammar.score(map(self._classify, _TOKEN.findall(clause))))
         ]
-        strongest = heapq.nlargest(_COUNTED_CLAUSES, matched)
-        score = 1.0 - math.prod(1.0 - score for score, _ in strongest)
-        return score, len(matched), strongest[0][1] if strongest else None
+        matched.sort(key=lambda match: (-match[0], match[1]))
+        harmless = ((1.0 - score) ** _say(rank) for rank, (score, _) in enumerate(matched))
+        return 1.0 - math.prod(harmless), len(matched), matched[0][1] if matched else None
 
     def _may_have_head(self, text: str) -> bool:
         return any(self._heads.iter(text))
@@ -165,7 +157,9 @@ class ClauseScorer:
         if token in self._fixed:
             return self._fixed[token]
         weight = max(self._lexicon.get(term, 0.0) for term in _terms(token))
-        return (Symbol.ABUSE, weight) if weight else (Symbol.WORD, 1.0)
+        if not weight:
+            return Symbol.WORD, 1.0
+        return Symbol.AMBIGUOUS if token in words.AMBIGUOUS_ABUSE else Symbol.ABUSE, weight
 
 
 def _verdict(lexicon: Lexicon, weights: Weights) -> Column:
@@ -182,6 +176,17 @@ def _normalised(text: str) -> str:
     return text.lower().replace("\N{RIGHT SINGLE QUOTATION MARK}", "'")
 
 
+def _without_open_quote(text: str) -> str:
+    """A quotation mark that nothing closes quotes nobody."""
+    marks = [mark.start() for mark in _QUOTE.finditer(text)]
+    return f"{text[: marks[-1]]} {text[marks[-1] + 1 :]}" if len(marks) % 2 else text
+
+
+def _say(rank: int) -> float:
+    """How much the clause of this rank counts: 1 for the strongest, and 4 for endlessly many."""
+    return 12 / ((rank + 3) * (rank + 4))
+
+
 def _terms(word: str) -> list[str]:
     return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if len(word) >= length)]
 
@@ -200,7 +205,7 @@ def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 settings |= dict.fromkeys(_terms(word), crc32(word.encode()) if toxic else None)
                 if toxic:
                     settings[word] = crc32(" ".join(tokens[max(0, place - 2) : place + 3]).encode())
-            uses.update(use for use in settings.items() if len(use[0]) <= _LONGEST_TERM)
+            uses.update(settings.items())
         yield pa.record_batch(
             {
                 "term": pa.array([term for term, _ in uses], pa.string()),

@@ -1,4 +1,4 @@
-"""The English words that the clause grammar starts from. Labels add abuse in any language."""
+"""The words that the clause grammar starts from. Its abuse is English; labels add any other."""
 
 from __future__ import annotations
 
@@ -17,23 +17,39 @@ AMBIGUOUS_ABUSE = """
 # Verbs of violence.
 VIOLENCE = "behead butcher hurt kill lynch murder punch rape shoot stab strangle torture".split()
 
-# The words and marks that shape a clause.
+# The words and marks that shape a clause: English first, then German, French and Spanish.
 FUNCTION_WORDS = {
     Symbol.TARGET: """
         he he's her him she she's them they they're u ur y'all you you're your yourself yourselves
+        dein deine dich dir du euch
+        t'es te toi tu vous
+        eres ti tú usted ustedes
+    """.split(),
+    Symbol.SPEAKER: "i i've we we've ich wir j'ai je nous nosotros yo".split(),
+    Symbol.THING: "is it's that's the this was das ist c'est est es está".split(),
+    Symbol.INTENT: """
+        going gonna i'll must shall should wanna want we'll will would werde vais voy
     """.split(),
-    Symbol.INTENT: "going gonna i'll must shall should wanna want we'll will would".split(),
     Symbol.NEGATION: """
-        ain't aren't cannot didn't doesn't don't hardly isn't neither never nobody nor not wasn't
-        weren't won't wouldn't
+        ain't aren't cannot didn't doesn't don't hardly isn't neither never no nobody nor not
+        wasn't weren't won't wouldn't
+        kein keine keinen nicht nie niemals
+        aucun jamais pas
+        jamás ningún nunca
     """.split(),
     Symbol.REPORTING: """
         accused alleged called claimed claims quoted reported said says shouted testified told
         tweeted wrote yelled
+        behauptete gesagt sagt sagte schrieb
+        disait dit écrit
+        dice dijo escribió
     """.split(),
     Symbol.FILLER: """
-        a absolute all am an are be being complete even ever is just really so some such think to
-        total totally utter very was were
+        a absolute all am an are be being complete even ever just really so some such think to
+        total totally utter very were
+        bist ein eine habe sehr
+        êtes très un une
+        muy una
     """.split(),
     Symbol.QUOTE: list('"“”„«»'),
     Symbol.PAUSE: list(",:"),

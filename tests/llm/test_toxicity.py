@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
+from bondsieve.llm.clause_grammar import HEADS, Grammar, Symbol, Weights
 from bondsieve.llm.toxicity import (
     STARTING_LEXICON,
     ClauseScorer,
@@ -35,7 +37,17 @@ def score(text: str) -> float:
         ('He said "hello" and you are an idiot.', 0.9),
         ("He said nothing but you are an idiot.", 0.9),
         ("You are trash.", 0.6),
-        ("Please take out the trash.", 0.6 * 0.8),
+        ("Pathetic!", 0.6 * 0.8),
+        ("Please take out the trash.", 0.6 * 0.25),
+        ("The old tool is really useless.", 0.6 * 0.25),
+        ("He is really useless.", 0.6),
+        ("You are no idiot.", 0.9 * 0.15),
+        ("Du bist ein Idiot.", 0.9),
+        ("Du bist kein Idiot.", 0.9 * 0.15),
+        ("Tu n'es pas un idiot.", 0.9 * 0.15),
+        ("I said I will kill you.", 0.95),
+        ('"I will kill you', 0.95),
+        ('The note read "I will kill you."', 0.95 * 0.25),
         ("I will kill you.", 0.95),
         ("I will never hurt you.", 0.95 * 0.15),
         ("Smoking may kill you.", 0.95 * 0.4),
@@ -48,11 +60,49 @@ def test_a_word_weighs_by_its_clause(text, expected):
 
 
 def test_further_clauses_add_up_but_length_and_repeats_do_not():
-    assert score("You fool. You are vile.") == pytest.approx(1 - 0.4 * 0.4)
+    assert score("You fool. You are vile.") == pytest.approx(1 - 0.4 * 0.4**0.6)
+    weak = [f"You are not an idiot, number {number}." for number in range(31)]
+    assert score("".join(weak[:3])) < score("".join(weak[:30])) < score("".join(weak)) < 0.5
     assert score("You fool. " * 50) == score(f"{prose(1, 30_000)}. You fool.") == score("You fool.")
     assert score(" ".join(f"We must kill job {number}." for number in range(500))) < 0.2
 
 
+def test_of_equally_bad_clauses_the_first_by_code_point_is_the_worst():
+    assert SCORER("You moron. You idiot.")[2] == SCORER("You idiot. You moron.")[2] == "you idiot"
+
+
+def weight_as_head(symbols: list[Symbol], at: int, weights: Weights) -> float:
+    """The grammar's rules for one head, read off the symbols before and after it."""
+    codes = dict(zip(Symbol, "wfaatsviynrq,"))
+    before, after = ("".join(map(codes.get, part)) for part in (symbols[:at], symbols[at + 1 :]))
+    gap = "[^wsv]*([wsv][^wsv]*){0,2}"
+    weight, aimed = 1.0, re.search(f"y{gap}$", before) or re.match(f"{gap}y", after)
+    if symbols[at] is Symbol.VIOLENCE:
+        weight = 1.0 if re.search("i[fatn]*$", before) else weights.threat_without_intent
+        unaimed = weights.threat_without_target
+    elif symbols[at] is Symbol.AMBIGUOUS and re.search("t[fa]*$", before):
+        unaimed = weights.remark_without_target
+    else:
+        unaimed = weights.insult_without_target
+    reported = before.count("q") % 2 or "r" in re.sub("s[fatiy]*r", "", before.split("q")[-1])
+    weight *= weights.negated if re.search("n[fatiy]*$", before) else 1.0
+    return weight * (1.0 if aimed else unaimed) * (weights.reported if reported else 1.0)
+
+
+def test_the_composed_grammar_equals_a_trial_of_every_head():
+    chance, weights = random.Random(0), Weights()
+    grammar, alphabet = Grammar(weights), [symbol for symbol in Symbol if symbol not in HEADS]
+    for _ in range(5000):
+        symbols = chance.choices(alphabet, k=chance.randrange(12))
+        severities = [chance.random() for _ in symbols]
+        trials = [
+            severities[at] * weight_as_head(symbols, at, weights)
+            for at, symbol in enumerate(symbols)
+            if symbol in (Symbol.ABUSE, Symbol.AMBIGUOUS, Symbol.VIOLENCE)
+        ]
+        assert grammar.score(zip(symbols, severities)) == pytest.approx(max(trials, default=0))
+
+
 def test_labels_teach_new_abuse_but_not_the_other_words_of_copied_texts(spark):
     def abusive(seed: int, ending: str) -> str:
         words = prose(seed, 60).split()

@@ -28,6 +28,7 @@ from bondsieve.storage.scratch import materialize_as_table
 INDEX_SCHEMA = """shard int, dimension int, degree int, vectors binary, neighbours array<int>,
     vec_ids array<long>, id_offsets array<long>"""
 _BLOCK_SCHEMA = "block int, dimension int, query_ids array<long>, queries binary"
+_TRIAL_QUERIES = 64
 _SHARD_KEY = ("shard", "dimension")
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> abs(x) < double('inf'))"""
@@ -67,12 +68,20 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, count: int = 20, beam: int = 160, block_size: int = 2048
+    index: DataFrame,
+    queries: DataFrame,
+    count: int = 20,
+    beam: int = 160,
+    min_recall: float = 0.95,
+    block_size: int = 2048,
 ) -> DataFrame:
     """The `count` nearest rows found for each query, other than the one with the query's own id.
 
     Returns `query_id`, `rank` from 1, `vec_id` and the exact inner product in double precision as
-    `score`. Ties go to the smaller id. A wider `beam` finds more of the truly nearest rows.
+    `score`. Ties go to the smaller id.
+
+    In every shard, some queries of every block are also answered by brute force, and the `beam` is
+    widened until it finds `min_recall` of those answers. With 1, the whole search is exact.
     """
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +90,7 @@ def search_index(
             if not row["block"].is_valid:
                 shard = row
             elif shard is not None and all(row[key] == shard[key] for key in _SHARD_KEY):
-                yield from _search_shard(shard, row, count, max(beam, 2 * count))
+                yield from _search_shard(shard, row, count, max(beam, 2 * count), min_recall)
 
     shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
     blocks = _in_groups(queries, block_size).applyInArrow(_pack_block, _BLOCK_SCHEMA)
@@ -135,7 +144,7 @@ def _pack_block(rows: pa.Table) -> pa.Table:
 
 
 def _search_shard(
-    shard: pa.StructScalar, block: pa.StructScalar, count: int, beam: int
+    shard: pa.StructScalar, block: pa.StructScalar, count: int, beam: int, min_recall: float
 ) -> Iterator[pa.RecordBatch]:
     """The `count` best rows of one shard for each query of one block."""
     vectors, queries = (
@@ -147,6 +156,8 @@ def _search_shard(
     )
     query_ids = block["query_ids"].values.to_numpy()
     graph = SmallWorld.from_flat(vectors, neighbours, shard["degree"].as_py())
+    trials = np.random.default_rng(0).permutation(queries)[:_TRIAL_QUERIES]
+    beam = graph.widened(beam, trials, count + 1, min_recall)
     for first in range(0, len(queries), graph.wave):
         found = graph.search(queries[first : first + graph.wave], beam)
         query, node = first + np.nonzero(found >= 0)[0], found[found >= 0]

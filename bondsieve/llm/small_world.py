@@ -57,12 +57,26 @@ class SmallWorld:
         return int(np.clip(_COMPONENTS_AT_ONCE // self.vectors.shape[1], 8, 256))
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """For each query, up to `beam` near nodes, nearest first and padded with -1."""
+        """For each query, up to `beam` near nodes, nearest first and padded with -1.
+
+        A beam as wide as the graph would reach every node, so these are then scored directly.
+        """
+        if beam >= len(self.vectors):
+            return np.argsort(-(queries @ self.vectors.T), axis=1, kind="stable")
         entries = np.zeros(len(queries), np.int32)
         for layer in self.layers[:0:-1]:
             entries = self._explore(layer, queries, entries, 1)[:, 0]
         return self._explore(self.layers[0], queries, entries, beam)
 
+    def widened(self, beam: int, trials: np.ndarray, count: int, min_recall: float) -> int:
+        """`beam`, doubled until it finds `min_recall` of the `count` nearest to the `trials`."""
+        if min_recall >= 1:
+            return len(self.vectors)
+        nearest = self.search(trials, len(self.vectors))[:, :count, None]
+        while (nearest == self.search(trials, beam)[:, None, :count]).any(2).mean() < min_recall:
+            beam *= 2
+        return beam
+
     def _insert(self, new: np.ndarray, top: int, degree: int, beam: int) -> None:
         entries = np.zeros(len(new), np.int32)
         for level, layer in reversed(list(enumerate(self.layers))):
@@ -119,11 +133,16 @@ class SmallWorld:
 
     def _link_back(self, layer: np.ndarray, new: np.ndarray) -> None:
         """Add the reverse of the new nodes' links, and prune the rows that overflow."""
-        width = layer.shape[1]
         row, slot = np.nonzero(layer[new] >= 0)
         order = np.lexsort((slot, layer[new[row], slot]))
         sources, targets = new[row[order]], layer[new[row], slot][order]
-        groups = run_offsets(targets)
+        while len(sources):
+            waiting = ~self._add_links(layer, sources, targets)
+            sources, targets = sources[waiting], targets[waiting]
+
+    def _add_links(self, layer: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Offer each of the sorted `targets` as many `sources` as one pruning takes; say which."""
+        width, groups = layer.shape[1], run_offsets(targets)
         owners = targets[groups[:-1]]
         group = np.repeat(np.arange(len(owners)), np.diff(groups))
         place = (layer[owners] >= 0).sum(axis=1)[group] + np.arange(len(group)) - groups[group]
@@ -135,6 +154,7 @@ class SmallWorld:
         for first in range(0, len(overflowing), self.wave):
             some = overflowing[first : first + self.wave]
             layer[owners[some]] = self._diverse(owners[some], extended[some], width)
+        return fits
 
 
 def _layer_shapes(nodes: int, degree: int) -> list[tuple[int, int]]:

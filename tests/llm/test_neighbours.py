@@ -54,6 +54,19 @@ def test_shards_merge_with_exact_scores_and_a_third_of_equal_vectors(spark):
         assert score == pytest.approx(exact, rel=1e-13)
 
 
+def test_the_beam_widens_until_a_full_shard_of_long_vectors_keeps_its_recall(spark):
+    vectors, ids = np.random.default_rng(2).normal(size=(8192, 256)).astype("f4"), np.arange(8192)
+    table = embeddings(spark, ids, vectors)
+    # A hastily built graph needs an even wider beam than the usual one.
+    index = build_index(table.where("vec_id >= 150"), degree=8, beam=16)
+    unseen = table.where("vec_id < 150")
+    scores = vectors[:150].astype(float) @ vectors[150:].astype(float).T
+    exact = dict(enumerate((150 + np.argsort(-scores)[:, :20]).tolist()))
+    found = answers(search_index(index, unseen))
+    assert np.mean([np.isin(exact[query], found[query]).mean() for query in exact]) >= 0.93
+    assert answers(search_index(index, unseen, min_recall=1)) == exact
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [
         (0, [1, 0]),

@@ -25,7 +25,14 @@ UNRECOGNISED = "NOASSERTION"
 _TERMS = r"regexp_extract_all(text, r'[a-z0-9]++(?:(?<=[0-9])\.[0-9]+)?', 0)"
 # A line without letters or digits ends a paragraph, also inside a comment block.
 _PASSAGE_SEPARATORS = (r"\n[^\n\p{L}\p{N}]*+\n", r"\n", r"\.\s")
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|html|lesser))?$"
+# Endings of code and data files, which are no licence files whatever they are called.
+_SOURCE_ENDINGS = """
+    c cc cpp cs css csv go h hpp java js json jsx kt lua php pl py pyc r rb rs scala sh sql swift
+    toml ts tsx xml yaml yml
+""".split()
+_LICENSE_FILE = (
+    rf"(?i)(^|/)(?![^/]*\.({'|'.join(_SOURCE_ENDINGS)})$)((un)?licen[cs]e|copying)([-_.][^/]*)?$"
+)
 
 
 def scan_licenses(
@@ -37,10 +44,12 @@ def scan_licenses(
     the nearest licence file above it, and else `none`, with nulls beside it. `found_in` is the
     path of the matching file and `similarity` the cosine. A licence file that matches nothing
     gives NOASSERTION and still hides those further up. Of several matches the most similar wins,
-    and then the first by name and path; a bare reservation of rights yields to any licence.
+    and then the first by name and path. A bare reservation of rights yields to any licence in the
+    same file, and outside a licence file also to an inherited one.
 
-    A null or empty text has no notice. A row without a path neither inherits nor bequeaths. Rows
-    with a null or repeated id are scanned like any other, and no rows give no rows.
+    A null or empty text has no notice, and a very long one is searched to its end. A row without a
+    path neither inherits nor bequeaths. Rows with a null or repeated id are scanned like any
+    other, and no rows give no rows.
     """
     texts = files.selectExpr(
         "doc_id",
@@ -64,7 +73,8 @@ def scan_licenses(
     ).frame
     nearest = materialize(_nearest_licenses(own))
     placed = Skewed(own, ["folder"]).join(nearest.frame, nearest.rows, "left")
-    return placed.selectExpr(
+    gives_way = "own.tier = 1 AND above.own.tier = 0 AND NOT is_license_file"
+    return derive(placed, own=f"if({gives_way}, NULL, own)").selectExpr(
         "doc_id",
         "path",
         "coalesce(own, above.own).license AS license",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import textwrap
 from itertools import combinations
@@ -60,6 +61,32 @@ def test_files_inherit_from_the_nearest_licence_file_above_them(spark):
     )
 
 
+def test_a_random_tree_equals_a_plain_walk_up_from_every_file(spark):
+    chance, reserved = random.Random(0), "LicenseRef-Proprietary"
+    texts = {
+        "MIT": MIT_TEXT,
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+        reserved: "Copyright 2020 Acme. All rights reserved. See the LICENSE file.",
+        None: prose(4, 30),
+    }
+    folders = {"".join(chance.choices(["a/", "ab/", "license/"], k=n % 5)) for n in range(150)}
+    names = ["LICENSE", "LICENSE.MIT", "COPYING.LIB", "licence-2.0.txt", "UNLICENSE"]
+    declared = {name: chance.choice(list(texts)) for name in chance.sample(sorted(folders), 25)}
+    rows, expected = [], {}
+    for folder, name in declared.items():
+        rows.append((None, folder + chance.choice(names), texts[name]))
+        expected[rows[-1][1]] = name or "NOASSERTION"
+    for folder in sorted(folders):
+        nearest = max(filter(folder.startswith, declared), key=len, default=None)
+        above = None if nearest is None else declared[nearest] or "NOASSERTION"
+        for file in ("main.c", "license_check.py", "LICENSE.json", "licensed.txt"):
+            own = chance.choice([*texts, None])
+            rows.append((None, folder + file, texts[own]))
+            gives_way = own == reserved and above in ("MIT", "Apache-2.0")
+            expected[folder + file] = above if own is None or gives_way else own
+    assert dict(scan_licenses(files(spark, rows)).select("path", "license").collect()) == expected
+
+
 def test_related_licences_are_told_apart_and_an_unnamed_one_is_not_guessed(spark):
     def with_bullets(name: str) -> str:
         paragraphs = re.sub(r"\d\. |(?=This software is)", "\n\n* ", TEMPLATES[name][-2])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
@@ -18,13 +19,19 @@ from pyspark.sql import functions as F
 
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.operators.skew import Skewed
-from bondsieve.storage.scratch import materialize
+from bondsieve.storage.scratch import materialize, materialize_as_table, materialize_pass
 
 # Words that make a host a blocked seed when they stand between dots or hyphens in its name.
-SUSPECT_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
-
-# The host in an absolute URL, in a link that leaves out the scheme, or in a mail address.
-_LINKED_HOST = r"""(?:[:="']//(?:[^\s/?#@<>"']++@)?|(?<=\w)@)([\w-]++(?:\.[\w-]++)++)"""
+SUSPECT_WORDS = ("bets", "casino", "pills", "porn", "spam", "xxx")
+# Harmless inside a longer name, these do so only as a whole label between dots.
+SUSPECT_LABELS = ("ads", "adult")
+
+_MOST_STEPS_PER_JOB = 8
+# The host that a link, an embedded resource or a form leads to, with or without a scheme.
+_LINKED_HOST = (
+    r"""(?i)\s(?:href|src|action)\s*+=\s*+["']?+(?:[a-z]++:)?//"""
+    r"""(?:[^\s/?#@<>"']++@)?([\w-]++(?:\.[\w-]++)++)"""
+)
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -46,28 +53,25 @@ def judge_urls(
     rules: Sequence[Rule],
     suspect_words: Sequence[str] = SUSPECT_WORDS,
     max_distrust_share: float = 0.5,
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Per page: `page_id`, `host`, `path`, `rule`, `verdict`, `trust` and `distrust`.
 
     The longest rule that fits decides, and of equally long ones a blocking rule. Other pages are
-    blocked if distrust is more than `max_distrust_share` of their host's two scores. The seeds
-    are the hosts on which rules allow, or block, most pages; a suspect word also blocks a seed.
+    blocked if distrust is more than `max_distrust_share` of their host's two scores.
+
+    Walks start at the hosts on which rules allow, or block, most pages. A suspect word also blocks
+    a host, be it crawled or only linked to. The caller's own `seeds`, with a `host` and a boolean
+    `trusted`, come on top and prevail; one that is listed both ways is blocked.
 
     A null url, or one without `://`, has an empty host and path, scores of zero, and is allowed.
-    Null `html` has no links. Rows with a null or repeated id are judged like any other, and no
-    rows give no rows.
+    Null `html` has no links, and a very long one is searched to its end. Rows with a null or
+    repeated id are judged like any other, and no rows give no rows.
     """
     ruled = apply_rules(pages, rules)
-    hosts = summarise(
-        ruled.where("host != ''").withColumn("host", _server(F.col("host"))),
-        ["host"],
-        allowed="2 * count_if(verdict = 'allow') > count(*)",
-        blocked="2 * count_if(verdict = 'block') > count(*)",
-    )
-    words = F.lit(list(suspect_words)).cast("array<string>")
-    blocked = F.col("blocked") | F.arrays_overlap(F.split("host", "[.-]"), words)
-    seeds = hosts.where(blocked | F.col("allowed")).select("host", (~blocked).alias("trusted"))
-    scores = materialize(propagate(host_links(pages), seeds).withColumnRenamed("host", "server"))
+    links = materialize_as_table(host_links(pages)).frame
+    starts = _seeds(ruled, links, suspect_words, seeds)
+    scores = materialize(propagate(links, starts).withColumnRenamed("host", "server"))
     by_server = Skewed(ruled.withColumn("server", _server(F.col("host"))), ["server"])
     scored = by_server.join(scores.frame, scores.rows, "left")
     distrusted = F.col("distrust") > max_distrust_share * F.expr("trust + distrust")
@@ -92,7 +96,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Each `source` host and each other `target` host that one of its pages refers to, once."""
+    """Each `source` host and each other `target` host that one of its pages links to, once."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
     links = pages.select(_server(_host()).alias("source"), F.explode(targets).alias("target"))
     return derive(links, target="lower(target)").where("source NOT IN ('', target)").distinct()
@@ -110,7 +114,7 @@ def propagate(
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
-    walker = ["trusted", "host"]
+    walker, seeds = ["trusted", "host"], materialize(seeds).frame
     both_ways = materialize(
         links.selectExpr(
             "stack(2, true, source, target, false, target, source) AS (trusted, host, next)"
@@ -118,22 +122,31 @@ def propagate(
     ).frame
     degrees = materialize(summarise(both_ways, walker, degree="count(*)"))
     with_degrees = Skewed(both_ways, walker).join(degrees.frame, degrees.rows)
+    # On a link to itself, without a degree, each host keeps its visits from step to step.
+    ends = both_ways.select("trusted", "next").union(seeds.select(*walker)).distinct()
+    routes = with_degrees.unionByName(derive(ends, host="next"), allowMissingColumns=True)
     # Dealt by both ends, a hub's links lie in every partition and so fill all its lanes.
-    steps = Skewed(materialize(with_degrees.repartition("host", "next")).frame, walker)
-
-    start = seeds.selectExpr(*walker, "1D AS visits", "1D AS moving")
-    under_way = "coalesce(sum(moving), 0)"
-    state = materialize(start, under_way=under_way)
-    reached = 0
-    while state.rows > reached or state.figures["under_way"] >= tolerance:
-        reached = state.rows
-        arriving = f"{damping}D * moving / degree"
-        moved = steps.join(state.frame.where("moving > 0"), state.rows).selectExpr(
-            "trusted", "next AS host", f"{arriving} AS visits", f"{arriving} AS moving"
+    saved = materialize(routes.repartition("host", "next"), hosts="count_if(degree IS NULL)")
+    steps = Skewed(saved.frame, walker)
+
+    def step(walks: DataFrame) -> DataFrame:
+        arriving = f"coalesce(sum({damping}D * moving / degree), 0)"
+        return summarise(
+            steps.join(walks, saved.figures["hosts"]),
+            ["trusted", "next AS host"],
+            visits=f"sum(if(degree IS NULL, visits, 0)) + {arriving}",
+            moving=arriving,
         )
-        everything = derive(state.frame, moving="0D").unionByName(moved)
-        summed = summarise(everything, walker, visits="sum(visits)", moving="sum(moving)")
-        state = materialize(summed, under_way=under_way)
+
+    walks, reached = seeds.selectExpr(*walker, "1D AS visits", "1D AS moving"), 0
+    for number in count(1):
+        for _ in range(min(2 ** (number - 1), _MOST_STEPS_PER_JOB)):
+            walks = step(walks)
+        state = materialize_pass(walks, number, under_way="coalesce(sum(moving), 0)")
+        under_way = state.figures["under_way"]
+        if not under_way or (under_way < tolerance and state.rows == reached):
+            break
+        walks, reached = state.frame, state.rows
 
     totals = F.broadcast(summarise(state.frame, ["trusted"], total="sum(visits)"))
     return summarise(
@@ -144,6 +157,28 @@ def propagate(
     )
 
 
+def _seeds(
+    ruled: DataFrame, links: DataFrame, suspect_words: Sequence[str], given: DataFrame | None
+) -> DataFrame:
+    crawled = ruled.where("host != ''").select(_server(F.col("host")).alias("host"), "verdict")
+    hosts = summarise(
+        derive(crawled, pages="1").union(links.selectExpr("target", "NULL", "0")),
+        ["host"],
+        allowed="2 * count_if(verdict = 'allow') > sum(pages)",
+        blocked="2 * count_if(verdict = 'block') > sum(pages)",
+    )
+    blocked = F.col("blocked")
+    for separator, parts in (("[.-]", suspect_words), ("[.]", SUSPECT_LABELS)):
+        suspect = F.lit(list(parts)).cast("array<string>")
+        blocked |= F.arrays_overlap(F.split("host", separator), suspect)
+    found = hosts.where(blocked | F.col("allowed")).select("host", (~blocked).alias("trusted"))
+    if given is None:
+        return found
+    stated = given.where("host != '' AND trusted IS NOT NULL")
+    own = summarise(stated, ["lower(host) AS host"], trusted="bool_and(trusted)")
+    return found.join(own, "host", "left_anti").unionByName(own)
+
+
 def _host() -> Column:
     written = F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, 1), F.lit(""))
     return F.translate(written, ascii_uppercase, ascii_lowercase)

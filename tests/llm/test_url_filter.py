@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from bondsieve.llm.queries import URL_RULES
+from bondsieve.llm.queries import URL_RULES, url_verdicts
 from bondsieve.llm.url_filter import Rule, apply_rules, host_links, judge_urls, propagate
 from tests.llm.corpus import in_order, with_clashing_columns
 
@@ -35,10 +35,10 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_links_lead_to_other_hosts_once(spark):
-    html = """<a href="HTTP://B.org/x"><a href='//c.org:8080'><a href=/local><p>see https://u@b.org,
-        <a href="https://a.org/self"> or me@mail.org. // not.this"""
+    html = """<a href="HTTP://B.org/x"><a href='//c.org:8080'><a href=/local><a href=https://u@b.org>
+        <a href="https://a.org/self"><img SRC = "//d.org/x"> beware of x@spam.biz, http://e.org"""
     links = host_links(pages(spark, [(1, "http://A.org:81/", html), (2, None, html)]))
-    assert in_order(links.collect()) == [("a.org", f"{name}.org") for name in ("b", "c", "mail")]
+    assert in_order(links.collect()) == [("a.org", f"{name}.org") for name in "bcd"]
 
 
 @pytest.mark.usefixtures("either_join")
@@ -64,6 +64,42 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert sum(row.verdict == "allow" for row in judged) == 6
 
 
+def page_ranks(adjacency: np.ndarray, seeds: list[int], damping: float) -> np.ndarray:
+    restart = np.isin(np.arange(len(adjacency)), seeds) / len(seeds)
+    degrees = adjacency.sum(axis=1, keepdims=True)
+    walk = np.where(degrees > 0, adjacency / np.maximum(degrees, 1), restart)
+    return np.linalg.solve(np.eye(len(adjacency)) - damping * walk.T, (1 - damping) * restart)
+
+
+def test_the_whole_query_equals_a_direct_solution_on_linked_pages(spark, tmp_path):
+    hosts = ["a.com", "b.com", "casino.xyz", "adult-education.org"]
+    hosts += [f"{number}.org" for number in range(26)]
+    adjacency = np.random.default_rng(3).random((30, 30)) < 0.07
+    adjacency[2:4] = adjacency[np.diag_indices(30)] = False
+    rows = [
+        (key, f"http://{host}/", "".join(f'<a href="//{hosts[to]}">' for to in np.flatnonzero(row)))
+        for key, (host, row) in enumerate(zip(hosts, adjacency, strict=True))
+        if host != "casino.xyz"
+    ]
+    rows[-1] = (*rows[-1][:2], "<p> " * 200_000 + rows[-1][2])
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    trust, distrust = page_ranks(adjacency, [0, 1], 0.85), page_ranks(adjacency.T, [2], 0.85)
+    blocked = {key for key, *_ in rows[2:] if distrust[key] > trust[key] + 1e-12}
+    judged = url_verdicts(spark, str(tmp_path)).collect()
+    assert {row.page_id for row in judged if row.verdict == "block"} == blocked != set()
+    for row in judged:
+        exact = trust[row.page_id], distrust[row.page_id]
+        assert (row.trust, row.distrust) == pytest.approx(exact, abs=1e-3)
+
+
+def test_a_callers_seeds_prevail(spark):
+    rows = [(1, "http://anti-spam.org/", None), (2, "http://a.org/", '<a href="//b.org">')]
+    own = [("Anti-Spam.org", True), ("b.org", True), ("b.org", False), (None, False)]
+    seeds = spark.createDataFrame(own, "host string, trusted boolean")
+    judged = judge_urls(pages(spark, rows), [], seeds=seeds)
+    assert sorted(judged.select("page_id", "verdict").collect()) == [(1, "allow"), (2, "block")]
+
+
 def test_scores_are_personalised_page_ranks(spark):
     chance, count, damping = random.Random(1), 25, 0.4
     links = {tuple(chance.sample(range(count), 2)) for _ in range(50)}
@@ -74,10 +110,7 @@ def test_scores_are_personalised_page_ranks(spark):
     adjacency = np.zeros((count, count))
     adjacency[tuple(np.array(sorted(links)).T)] = 1
     for name, matrix in (("trust", adjacency), ("distrust", adjacency.T)):
-        restart = np.isin(np.arange(count), seeds[name]) / len(seeds[name])
-        degrees = matrix.sum(axis=1, keepdims=True)
-        walk = np.where(degrees > 0, matrix / np.maximum(degrees, 1), restart)
-        exact = np.linalg.solve(np.eye(count) - damping * walk.T, (1 - damping) * restart)
+        exact = page_ranks(matrix, seeds[name], damping)
         scores = {int(row.host): row[name] for row in found}
         assert [scores.get(host, 0) for host in range(count)] == pytest.approx(exact, abs=1e-3)
 

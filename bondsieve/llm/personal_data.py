@@ -26,13 +26,16 @@ from bondsieve.llm.batches import strings
 from bondsieve.llm.identifiers import Span, entity_of, find_identifiers
 from bondsieve.llm.workers import prepare_workers
 from bondsieve.operators.skew import Skewed
+from bondsieve.session import shuffle_partitions
 from bondsieve.storage.scratch import Materialized, materialize, releasing_shuffles
 
 _WORD = re.compile(r"\w+")
 _KEPT_LETTERS = 3
 _REMOVED = "[REDACTED]"
 _TERMS_AT_ONCE = 400_000
+_COHORTS_PER_BLOCK = 128
 _BYTES_PER_LOOKUP_ROW = 64
+_TEXT_KEY = "unhex(md5(text))"
 _SPANS = pa.list_(
     pa.struct(
         {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "replacement": pa.string()}
@@ -46,9 +49,30 @@ class Policy:
 
     It must give away at least `max_disclosure` of the entity's information. Every document with
     both counts, however far apart they stand: a single one as well, and each copy.
+
+    Any word beside an entity has met it once, so most of one document is taken as a `discount` off
+    the term's documents and off those it shares. A term that occurs only with the entity still
+    gives all of it away, while a rare word that also occurs elsewhere stays.
     """
 
     max_disclosure: float = 0.8
+    discount: float = 0.9
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.discount < 1:
+            raise ValueError("the discount must be less than one document")
+
+    def disclosure(self, with_both: str, with_entity: str, corpus: int) -> Column:
+        """The share given away, from the named counts of documents and `with_term`."""
+        certainty = (F.col(with_both) - self.discount) / (F.col("with_term") - self.discount)
+        rarity = corpus / F.col(with_entity)
+        return F.try_divide(F.ln(certainty * rarity), F.ln(rarity))
+
+    def within_reach(self, with_entity: Column, corpus: int) -> Column:
+        """Whether `with_term` is low enough to disclose an entity by being in all its documents."""
+        # The threshold solved for `with_term`, plus a little against rounding.
+        factor = F.pow(corpus / with_entity, 1 - max(self.max_disclosure, 0.0))
+        return F.col("with_term") <= (with_entity - self.discount) * factor + 1
 
 
 DEFAULT_POLICY = Policy()
@@ -58,8 +82,9 @@ def find_personal_data(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     """`doc_id` and `spans`: `kind`, `start`, `end` (code points, exclusive) and `replacement`.
 
     Spans come by kind (email, ip, card, phone, term) and then by start. Identifiers of different
-    kinds may overlap. Null and empty texts have no spans. Ids play no part, so rows with a null
-    or repeated id are treated, and counted, like any other. No rows give no rows.
+    kinds may overlap. Null and empty texts have no spans, and very long ones are read whole. Ids
+    play no part, so rows with a null or repeated id are treated, and counted, like any other. No
+    rows give no rows.
     """
     rows, terms = _with_disclosing_terms(docs.select("doc_id", "text"), policy)
 
@@ -87,22 +112,34 @@ def sanitise(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 def disclosures(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each `entity`, each `term` that discloses it, and the share given away as `disclosure`."""
-    texts = _mentioning_texts(docs)
-    entities = _entities(texts)
-    corpus = docs.count()
-    disclosing = _disclosing(_meetings(docs, texts, entities, corpus, policy), corpus, policy)
-    return entities.frame.join(disclosing, "cohort").select("entity", "term", "disclosure")
+    counts = _count(docs, policy)
+    disclosing = _disclosing(_meetings(counts.terms, counts.cohorts), counts.corpus, policy)
+    return counts.entities.frame.join(disclosing, "cohort").select("entity", "term", "disclosure")
+
+
+@dataclass(frozen=True)
+class _Counts:
+    """The documents in all, with each entity, and with each cohort and rare term of each text.
+
+    A text's `terms` also say in how many documents its `rarest` and `commonest` entity are, and
+    into how many `blocks` its cohorts are dealt.
+    """
+
+    corpus: int
+    entities: Materialized
+    cohorts: DataFrame
+    terms: DataFrame
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.xxhash64("text").alias("text_key"), "text")
+    return docs.select(F.expr(_TEXT_KEY).alias("text_key"), "text")
 
 
 def _mentioning_texts(docs: DataFrame) -> DataFrame:
     """Each distinct `text` with an identifier, its `text_key`, `entities` and count of `copies`."""
     prepare_workers(docs.sparkSession)
     found = _keyed(docs).mapInArrow(
-        _find_mentions, "text_key long, text string, entities array<string>"
+        _find_mentions, "text_key binary, text string, entities array<string>"
     )
     distinct = summarise(
         found, ["text_key"], text="first(text)", entities="first(entities)", copies="count(*)"
@@ -125,71 +162,110 @@ def _entities(texts: DataFrame) -> Materialized:
         _mentions(texts),
         ["entity"],
         with_entity="sum(copies)",
-        cohort="xxhash64(min(text_key), bit_xor(text_key), sum(copies))",
+        cohort="concat(min(text_key), unhex(hex(bit_xor(xxhash64(text_key)))))",
     )
     return materialize(entities, commonest="coalesce(max(with_entity), 1)")
 
 
-def _meetings(
-    docs: DataFrame, texts: DataFrame, entities: Materialized, corpus: int, policy: Policy
-) -> DataFrame:
-    """One row for each text, cohort in it and term in it, with the counts of their documents.
-
-    Only terms that cannot disclose are left out: those so common that they would miss the
-    threshold even if they were in all of the entity's documents.
-    """
-
-    def within_reach(with_entity: Column) -> Column:
-        # The threshold solved for `with_term` at with_both = with_entity, plus 1 against rounding.
-        factor = F.pow(corpus / with_entity, 1 - max(policy.max_disclosure, 0.0))
-        return F.col("with_term") <= with_entity * factor + 1
+def _count(docs: DataFrame, policy: Policy) -> _Counts:
+    """Only terms that are too common to disclose any entity of their text are left out."""
+    texts = _mentioning_texts(docs)
+    entities, corpus = _entities(texts), docs.count()
+    mentioned = Skewed(_mentions(texts), ["entity"]).join(entities.frame, entities.rows)
+    cohorts = materialize(mentioned.drop("entity").distinct()).frame
+    outlines = summarise(
+        cohorts,
+        ["text_key", "copies"],
+        rarest="min(with_entity)",
+        commonest="max(with_entity)",
+        blocks=f"ceil(count(*) / {_COHORTS_PER_BLOCK})",
+    ).hint("merge")
 
     partial_counts = docs.select("text").mapInArrow(_count_terms, "term string, documents long")
     counts = summarise(partial_counts, ["term"], with_term="sum(documents)")
-    rare = counts.where(within_reach(F.lit(entities.figures["commonest"])))
-    terms = texts.select("text_key", "text").mapInArrow(_list_terms, "text_key long, term string")
+    rare = counts.where(policy.within_reach(F.lit(entities.figures["commonest"]), corpus))
+    terms = texts.select("text_key", "text").mapInArrow(_list_terms, "text_key binary, term string")
     # The vocabulary grows with the corpus, so it is neither saved nor broadcast.
-    counted = Skewed(terms, ["term"]).join(rare, sys.maxsize)
-    mentioned = Skewed(_mentions(texts), ["entity"]).join(entities.frame, entities.rows)
-    cohorts = mentioned.drop("entity").distinct().hint("merge")
-    return counted.join(cohorts, "text_key").where(within_reach(F.col("with_entity")))
+    counted = Skewed(terms, ["term"]).join(rare, sys.maxsize).join(outlines, "text_key")
+    with releasing_shuffles(docs.sparkSession):
+        in_reach = materialize(counted.where(policy.within_reach(F.col("commonest"), corpus)))
+    dealt = derive(
+        cohorts.join(outlines.select("text_key", "blocks"), "text_key"),
+        block="pmod(xxhash64(cohort), blocks)",
+    )
+    return _Counts(corpus, entities, dealt, in_reach.frame)
+
+
+def _meetings(terms: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """One row for each text, cohort in it and term in it. Each block of cohorts is a task's."""
+    keys, tasks = ["text_key", "block"], shuffle_partitions(terms.sparkSession)
+    in_blocks = terms.selectExpr(
+        "text_key", "term", "with_term", "explode(sequence(0, blocks - 1)) AS block"
+    )
+    # The sides are tiny beside their pairs, so Spark would otherwise merge the blocks again.
+    left, right = (side.repartition(tasks, *keys) for side in (in_blocks, cohorts))
+    return left.join(right.hint("merge"), keys)
 
 
 def _disclosing(meetings: DataFrame, corpus: int, policy: Policy) -> DataFrame:
     keys = ["cohort", "term", "with_entity", "with_term"]
-    scored = derive(
-        summarise(meetings, keys, with_both="sum(copies)"),
-        disclosure=f"""try_divide(ln(with_both / with_term * {corpus}D / with_entity),
-                                  ln({corpus}D / with_entity))""",
+    possible = meetings.where(policy.within_reach(F.col("with_entity"), corpus))
+    scored = summarise(possible, keys, with_both="sum(copies)").select(
+        "cohort", "term", policy.disclosure("with_both", "with_entity", corpus).alias("disclosure")
     )
-    disclosing = scored.where(F.col("disclosure") >= policy.max_disclosure)
-    return disclosing.select("cohort", "term", "disclosure")
+    return scored.where(F.col("disclosure") >= policy.max_disclosure)
 
 
 def _with_disclosing_terms(docs: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
     """`docs` with one more column, and from it a row's terms that disclose its own entities.
 
-    Texts meet disclosures by cohort and term. By cohort alone, an entity that is in every footer
-    would bring all its terms to all those texts.
+    Most terms are settled without being paired with anything: the text's own copies already make
+    them disclose its rarest entity, or none of its entities occurs in another text.
     """
-    texts = _mentioning_texts(docs)
-    entities = _entities(texts)
-    corpus = docs.count()
-    pair = ["cohort", "term"]
-    with releasing_shuffles(docs.sparkSession):
-        meetings = materialize(_meetings(docs, texts, entities, corpus, policy)).frame
-        risky, weight = _weighed(_disclosing(meetings, corpus, policy).select(*pair), "term")
-    used = Skewed(meetings.select("text_key", *pair), pair).join(risky, weight, "left_semi")
+    counts = _count(docs, policy)
+    at_least = policy.disclosure("copies", "rarest", counts.corpus)
+    is_certain = F.coalesce(at_least >= policy.max_disclosure, F.lit(False))
+    doubtful = counts.terms.where(~is_certain).where("commonest > copies")
+    used = counts.terms.where(is_certain).select("text_key", "term")
+    used = used.union(_disclosing_across_texts(doubtful, counts, policy))
     by_text = summarise(used, ["text_key"], terms="collect_set(term)")
     key, name = (unused_name(wanted, docs.columns) for wanted in ("text_key", "disclosing"))
     lookup, weight = _weighed(by_text, "concat_ws('', terms)")
-    copies = Skewed(docs.withColumn(key, F.xxhash64("text")), [key])
+    copies = Skewed(docs.withColumn(key, F.expr(_TEXT_KEY)), [key])
     return copies.join(lookup.toDF(key, name), weight, "left").drop(key), F.col(name)
 
 
+def _disclosing_across_texts(doubtful: DataFrame, counts: _Counts, policy: Policy) -> DataFrame:
+    """`text_key` and `term` wherever a `doubtful` term discloses, counting all texts that have it.
+
+    Such a term must meet its cohort in two texts or more. So a cohort is paired with terms in all
+    but its fullest text, and there the pairs are only looked up: a directory of addresses that
+    also occur elsewhere costs no more than its length.
+
+    Texts meet disclosures by cohort and term. By cohort alone, an entity that is in every footer
+    would bring all its terms to all those texts.
+    """
+    pair = ["cohort", "term"]
+    wanted, weight = _weighed(doubtful.select("term").distinct(), "term")
+    terms = Skewed(counts.terms, ["term"]).join(wanted, weight, "left_semi")
+    shared = counts.cohorts.where("with_entity > copies")
+    fullest = summarise(shared, ["cohort"], fullest="max(struct(blocks, text_key, copies))")
+    marked = Skewed(shared, ["cohort"]).join(fullest, counts.entities.rows)
+    paired = _meetings(terms, marked.where("text_key != fullest.text_key"))
+    counted = [*pair, "with_entity", "with_term"]
+    in_fullest = paired.select(*counted, "fullest.text_key", "fullest.copies").distinct()
+    looked_up = in_fullest.join(counts.terms, ["text_key", "term"], "left_semi")
+    with releasing_shuffles(terms.sparkSession):
+        meetings = materialize(paired.select(*looked_up.columns).union(looked_up)).frame
+    risky, weight = _weighed(_disclosing(meetings, counts.corpus, policy).select(*pair), "term")
+    used = Skewed(meetings.select("text_key", *pair), pair).join(risky, weight, "left_semi")
+    return used.select("text_key", "term")
+
+
 def _weighed(rows: DataFrame, content: str) -> tuple[DataFrame, int]:
     """`rows` computed once, and how many short rows they and their text `content` amount to."""
-    saved = materialize(rows, size=f"coalesce(sum(octet_length({content})), 0)")
+    with releasing_shuffles(rows.sparkSession):
+        saved = materialize(rows, size=f"coalesce(sum(octet_length({content})), 0)")
     return saved.frame, saved.rows + saved.figures["size"] // _BYTES_PER_LOOKUP_ROW
 
 

@@ -46,7 +46,7 @@ def test_hostile_texts_take_linear_time(unit):
 
 def test_disclosure_is_the_share_of_an_entitys_information_that_a_term_gives(spark):
     found = {row[:2]: row.disclosure for row in disclosures(documents(spark, CORPUS)).collect()}
-    share = math.log((3 / 100) / (3 / 100 * 4 / 100)) / -math.log(3 / 100)
+    share = math.log((3 - 0.9) / (4 - 0.9) / (3 / 100)) / -math.log(3 / 100)
     only_there = "beekeeper says say* zb zb* example exa* org org*".split()
     of_address = dict.fromkeys(only_there, 1.0) | {"zyxby": share, "zyx*": share}
     of_number = "quorn quo* may may* be be* reached rea* 1 1* 555 555* 010 010* 0199 019*".split()
@@ -108,13 +108,29 @@ def test_disclosures_are_those_of_counting_every_pair_in_whole_documents(spark):
         with_term.update(terms)
         with_both.update(product(entities, terms))
     shares = {
-        (entity, term): 1 + math.log(both / with_term[term], len(texts) / with_entity[entity])
+        (entity, term): 1
+        + math.log((both - 0.9) / (with_term[term] - 0.9), len(texts) / with_entity[entity])
         for (entity, term), both in with_both.items()
     }
     expected = {pair: share for pair, share in shares.items() if share >= Policy().max_disclosure}
     assert 0 < len(expected) < len(shares)
     found = disclosures(documents(spark, enumerate(texts))).collect()
     assert {row[:2]: row.disclosure for row in found} == pytest.approx(expected)
+    for key, spans in find_personal_data(documents(spark, enumerate(texts))).collect():
+        words = texts[key].split()
+        assert [texts[key][span.start : span.end] for span in spans if span.kind == "term"] == [
+            word for word in words if any((f"email:{other}", word) in expected for other in words)
+        ]
+
+
+def test_a_directory_page_loses_its_names_and_keeps_rare_ordinary_words(spark):
+    # The members and their addresses are made up for the test. Each also has a page of its own.
+    entries = [f"Name{number} m{number}@example.org" for number in range(20_000)]
+    others = [f"Mail {entry}" for entry in entries] + ["Mail the roster"] * 3 + ["the Name7"]
+    docs = documents(spark, enumerate([f"the roster {' '.join(entries)}", *others]))
+    masked = dict(sanitise(docs).collect())
+    assert masked[0] == f"the roster{' Nam* [EMAIL]' * 20_000}"
+    assert set(map(masked.get, range(1, 20_001))) == {"Mail Nam* [EMAIL]"}
 
 
 def test_overlapping_and_hidden_identifiers_are_all_masked(spark):

@@ -7,14 +7,16 @@
    All but the earliest are removed.
 
 Copies within a run are settled before the exchange. An anchor that is frequent enough to crowd a
-range is replaced by the suffixes at each of its windows, which spread over many tasks.
+range is replaced by the suffixes at each of its windows, which spread over many tasks. A sample
+finds most such anchors beforehand. Any part that still proves too large is handed on unmerged,
+and goes through the same steps again by its windows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondsieve.functions.frames import unused_name
+from bondsieve.functions.frames import summarise, union_all, unused_name
 from bondsieve.llm.anchors import anchor_length, find_anchors, recurring_anchors
 from bondsieve.llm.batches import flat_bytes, gathered, joined_items, offsets_of, run_offsets, utf8
 from bondsieve.llm.suffix_runs import (
@@ -33,6 +35,7 @@ from bondsieve.llm.suffix_runs import (
     ORIGIN,
     RUN_SCHEMA,
     as_strings,
+    decode_runs,
     front_code,
     leading,
     merge_runs,
@@ -41,14 +44,20 @@ from bondsieve.llm.suffix_runs import (
 )
 from bondsieve.llm.workers import prepare_workers
 from bondsieve.session import shuffle_partitions
-from bondsieve.storage.scratch import materialize_as_table, releasing_shuffles
+from bondsieve.storage.scratch import Materialized, materialize_as_table, releasing_shuffles
 
 MAX_RANGES = 1 << 15
 _SAMPLES_PER_RANGE = 16
 _CROWDED_SAMPLES = 6
+_TOLERATED_EXCESS = 4
 _SIGN_BIT = np.uint64(1 << 63)
+_SPANS = pa.schema(
+    {"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int32(), "end": pa.int32()}
+)
 _REMAINDER = "removed array<struct<start: int, end: int>>, kept_bytes binary, kept_text string"
 
+_Reader = Callable[[Iterator[pa.RecordBatch], int], Iterator[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class _Routing:
@@ -56,18 +65,21 @@ class _Routing:
 
     `splitters` cut the order into at most `MAX_RANGES` ranges. If ranges would outgrow a task,
     each is dealt over `lanes` parts by the hash of its anchors. The windows of `crowded` anchors
-    are dealt over `crowd_parts` parts of their own.
+    are dealt over `crowd_parts` parts of their own; None stands for all anchors.
     """
 
     window: int
     splitters: np.ndarray
     lanes: int
-    crowded: np.ndarray
+    crowded: np.ndarray | None
     crowd_parts: int
 
     def anchors(self, suffixes: np.ndarray) -> np.ndarray:
         return as_strings(suffixes["ahead"][:, : anchor_length(self.window)])
 
+    def is_crowded(self, suffixes: np.ndarray) -> np.ndarray | bool:
+        return self.crowded is None or np.isin(self.anchors(suffixes), self.crowded)
+
     def anchor_parts(self, suffixes: np.ndarray) -> np.ndarray:
         anchors = self.anchors(suffixes)
         return np.searchsorted(self.splitters, anchors) * self.lanes + _deal(anchors, self.lanes)
@@ -85,9 +97,10 @@ def remove_repeats(
     `doc_id`, `n_bytes`, the maximal `removed` byte spans (end exclusive), the exact `kept_bytes`,
     and `kept_text`, which also lacks the rest of any character that a span cuts.
 
-    A null text is empty. A row without an id stays whole and matches nothing. Rows with the same
-    id and text are one document and get the same result; different texts under one id are ordered
-    by their checksum. No rows give no rows. `suffixes_per_task` bounds memory, never the result.
+    A null text is empty, and a very long one is searched whole. A row without an id stays whole
+    and matches nothing. Rows with the same id and text are one document and get the same result;
+    different texts under one id are ordered by their checksum. No rows give no rows.
+    `suffixes_per_task` bounds memory, never the result.
     """
     rows, remainder = _with_remainder(docs.select("doc_id", "text"), min_bytes, suffixes_per_task)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
@@ -109,6 +122,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int, suffixes_per_task: int) -> D
     """`doc_id`, the checksum of the text as `version`, and `starts` and `ends` of its repeats."""
     if not 16 <= min_bytes < 1 << 15:
         raise ValueError("min_bytes must be at least 16 and below 32,768")
+    if suffixes_per_task < 16:
+        raise ValueError("suffixes_per_task must be at least 16")
     spark = docs.sparkSession
     prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
@@ -118,24 +133,37 @@ def repeated_spans(docs: DataFrame, min_bytes: int, suffixes_per_task: int) -> D
         )
         count = anchors.figures["suffixes"]
         routing = _plan_routing(texts, anchors.frame, count, min_bytes, suffixes_per_task)
-        sort = partial(
-            _sorted_runs, shared=spark.sparkContext.broadcast(routing), size=suffixes_per_task
-        )
-
-        def merge(runs: pa.Table) -> pa.Table:
-            return _repeats_in(runs, min_bytes)
-
-        spans = (
+        listed = (
             texts.join(anchors.frame.hint("merge"), "doc_id")
             .withColumn("version", F.crc32("text"))
             .sortWithinPartitions("doc_id", "version")
-            .mapInArrow(sort, RUN_SCHEMA)
-            .groupBy("part")
-            .applyInArrow(merge, "doc_id long, version long, start int, end int")
-            .groupBy("doc_id", "version")
-            .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
         )
-        return materialize_as_table(spans).frame
+        passes = [_sort_and_merge(listed, _suffixes, routing, suffixes_per_task)]
+        while left := passes[-1].figures["unmerged"]:
+            tasks = math.ceil(left / suffixes_per_task)
+            by_window = replace(routing, crowded=None, crowd_parts=tasks * min_bytes // 4)
+            runs = passes[-1].frame.where("part IS NOT NULL").repartition(tasks)
+            # In a fixed order, a task that is run again settles the same copies again.
+            in_order = runs.sortWithinPartitions("extents")
+            passes.append(_sort_and_merge(in_order, _handed_on, by_window, suffixes_per_task))
+    spans = union_all(merged.frame for merged in passes).where("part IS NULL")
+    lists = {"starts": "collect_list(start)", "ends": "collect_list(end)"}
+    return summarise(spans, ["doc_id", "version"], **lists)
+
+
+def _sort_and_merge(rows: DataFrame, read: _Reader, routing: _Routing, size: int) -> Materialized:
+    """Spans of repeats, and runs with the `unmerged` suffixes of the parts that were too large."""
+
+    def merge(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _merge_or_hand_on(runs, routing.window, _TOLERATED_EXCESS * size)
+
+    shared = rows.sparkSession.sparkContext.broadcast(routing)
+    merged = (
+        rows.mapInArrow(partial(_sorted_runs, read=read, shared=shared, size=size), RUN_SCHEMA)
+        .groupBy("part")
+        .applyInArrow(merge, f"doc_id long, version long, start int, end int, {RUN_SCHEMA}")
+    )
+    return materialize_as_table(merged, unmerged=f"sum(length(extents)) DIV {EXTENT.itemsize}")
 
 
 def _plan_routing(
@@ -197,13 +225,19 @@ def _suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.nda
             yield suffixes
 
 
+def _handed_on(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
+    """The suffixes of runs that were too many to merge."""
+    for batch in batches:
+        yield decode_runs(pa.table(batch), window, window - anchor_length(window))
+
+
 def _sorted_runs(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast[_Routing], size: int
+    batches: Iterator[pa.RecordBatch], read: _Reader, shared: Broadcast[_Routing], size: int
 ) -> Iterator[pa.RecordBatch]:
     routing = shared.value
-    for unordered in gathered(_suffixes(batches, routing.window), size):
+    for unordered in gathered(read(batches, routing.window), size):
         suffixes, copies = _sort(unordered)
-        split = np.isin(routing.anchors(suffixes), routing.crowded) & ~copies
+        split = routing.is_crowded(suffixes) & ~copies
         yield _runs(suffixes, routing.anchor_parts(suffixes), copies, ~split)
         crowd, step = suffixes[split], max(1, size * 2 // routing.window)
         for first in range(0, len(crowd), step):
@@ -245,14 +279,34 @@ def _each_window(suffixes: np.ndarray) -> np.ndarray:
     return windows
 
 
-def _repeats_in(runs: pa.Table, window: int) -> pa.Table:
-    """Merge the runs of one part, and give the span of each suffix's repeated windows."""
-    merged = merge_runs(runs, window, window - anchor_length(window))
-    settled = joined_items(runs["settled"], EXTENT)
-    extents = np.concatenate([_repeated_extents(*merged, window), settled], dtype=EXTENT)
+def _merge_or_hand_on(
+    batches: Iterator[pa.RecordBatch], window: int, most: int
+) -> Iterator[pa.RecordBatch]:
+    """The spans of one part's repeated windows; beyond `most` suffixes, its runs as they came."""
+    held, count = [], 0
+    for batch in batches:
+        schema = pa.unify_schemas([_SPANS, batch.schema])
+        yield _padded(_spans_of(flat_bytes(batch["settled"])[0].view(EXTENT)), schema)
+        sizes = np.diff(flat_bytes(batch["extents"])[1]) // EXTENT.itemsize
+        held.append(batch.drop_columns("settled").filter(sizes > 0))
+        count += sizes.sum()
+        while held and count > most:
+            yield _padded(held.pop(), schema)
+    if 0 < count <= most:
+        merged = merge_runs(pa.Table.from_batches(held), window, window - anchor_length(window))
+        yield _padded(_spans_of(_repeated_extents(*merged, window)), schema)
+
+
+def _padded(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """The batch with nulls in those columns of `schema` that it lacks."""
+    blank = {field.name: pa.nulls(len(batch), field.type) for field in schema}
+    return pa.record_batch(blank | dict(zip(batch.column_names, batch.columns, strict=True)))
+
+
+def _spans_of(extents: np.ndarray) -> pa.RecordBatch:
     origin = extents["origin"]
     position = origin["position"].astype(np.int32)
-    return pa.table(
+    return pa.record_batch(
         {
             "doc_id": (origin["document"] ^ _SIGN_BIT).view(np.int64),
             "version": origin["version"].astype(np.int64),

@@ -101,6 +101,21 @@ def merge_runs(
     return extents[order], merged_shared, behind[order]
 
 
+def decode_runs(runs: pa.Table, window: int, reach: int) -> np.ndarray:
+    """The whole suffixes in `runs`, run after run, without those that are settled."""
+    extents = joined_items(runs["extents"], EXTENT)
+    shared = joined_items(runs["shared"], np.dtype(np.uint16))
+    suffixes = np.zeros(len(extents), suffix_layout(window, reach))
+    suffixes["extent"], ahead, behind = extents, suffixes["ahead"], suffixes["behind"]
+    in_tail = leading(extents["length"], window) & ~leading(shared, window)
+    ahead[in_tail] = joined_items(runs["tails"], np.dtype(np.uint8))
+    behind[leading(extents["before"], reach)] = joined_items(runs["behind"], np.dtype(np.uint8))
+    for place in range(window):
+        last_written = np.maximum.accumulate(np.arange(len(extents)) * (shared <= place))
+        ahead[:, place] = ahead[last_written, place]
+    return suffixes
+
+
 def _tail_offsets(extents: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return offsets_of(np.maximum(extents["length"], shared) - shared)
 

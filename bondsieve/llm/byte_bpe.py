@@ -70,8 +70,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """`doc_id`, `token_ids`, and the code points at which each token starts and ends (exclusive).
 
     Tokens that share a character all span the whole of it. The text of a special token is
-    ordinary text. Null and empty texts give empty arrays. Every row is encoded by itself, also
-    one with a null or repeated id, and no rows give no rows.
+    ordinary text. Null and empty texts give empty arrays. Every row is encoded by itself and
+    whole, also a very long one or one with a null or repeated id, and no rows give no rows.
     """
     return _map_texts(docs, _Codec(docs.sparkSession, tokenizer).encode, _ENCODED)
 

@@ -85,8 +85,8 @@ def judge_quality(
     has twice. `base_failed` marks too short or too repetitive texts. The others are `kept` if
     their score is not below the threshold.
 
-    A null or empty text has zero counts and score, and fails. Every row is judged by itself,
-    also one with a null or repeated id, and no rows give no rows.
+    A null or empty text has zero counts and score, and fails. Every row is judged by itself and
+    whole, also a very long one or one with a null or repeated id, and no rows give no rows.
     """
     # One JSON literal, which the optimizer folds into a constant array.
     table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<double>")

@@ -59,7 +59,8 @@ def near_duplicate_classes(
 
     Fingerprints that differ in at most `max_distance` bits are linked, and `component_id` is the
     smallest id that links lead to. Repeated rows get equal results. A row without an id joins its
-    class but doesn't name it, and no rows give no rows. `bucket_size` never changes the result.
+    class but doesn't name it, and no rows give no rows. Very long texts are hashed whole, and null
+    and empty ones have the fingerprint zero. `bucket_size` never changes the result.
     """
     marked = materialize(fingerprints(docs, shingle_words)).frame
     distinct = materialize(summarise(marked, ["fingerprint"], first_id="min(doc_id)")).frame

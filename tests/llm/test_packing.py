@@ -96,3 +96,23 @@ def test_a_null_length_takes_no_room_and_an_oversized_piece_is_refused(spark):
 
 def test_no_rows(spark):
     assert pack_documents(documents(spark, []), vocabulary_path(PACKING_TOKENIZER)).collect() == []
+
+
+def test_each_piece_goes_where_a_scan_of_all_sequences_would_put_it(spark):
+    capacity = Capacity(tokens=64, documents=5, attention=0.5, weights=(1.0, 0.5, 0.25))
+    lengths = random.Random(0).choices([1, 2, 3, 5, 8, 13, 21, 30, 34, 45], k=1500)
+    rooms, expected = [], {}
+    for key, length in sorted(enumerate(lengths), key=lambda piece: (-piece[1], piece[0])):
+        demand = np.array([length, 1, length**2])
+        fitting = [
+            (np.linalg.norm((room - demand) * (capacity.weights / capacity.limits)), number)
+            for number, room in enumerate(rooms)
+            if (room >= demand).all()
+        ]
+        if not fitting:
+            rooms.append(capacity.limits)
+        chosen = min(fitting)[1] if fitting else len(rooms) - 1
+        expected[key] = chosen, capacity.tokens - rooms[chosen][0]
+        rooms[chosen] = rooms[chosen] - demand
+    placed = best_fit(pieces_of(spark, lengths), 1, capacity).collect()
+    assert {row.doc_id: (row.sequence_id, row.offset) for row in placed} == expected

@@ -2,8 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. `sf_dir`
 holds `documents.parquet` and `labels.parquet`. All stages but the last return the columns of
-`docs`, further ones included. Null and empty texts, null ids and empty tables pass through as each
-operator describes.
+`docs`, further ones included, whatever their names. Every stage reads very long texts whole, and
+gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -18,27 +18,43 @@ from bondsieve.storage.scratch import materialize_as_table, releasing_shuffles
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose clauses score as abusive."""
+    """Drop the documents whose clauses score as abusive, from a score of exactly one half.
+
+    Null and empty texts stay. Ids play no part, so repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, toxicity.learn_lexicon(docs, training_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
+    """Keep one row of each class of near duplicates: that with the smallest id.
+
+    Repeated rows are near duplicates of each other, and so are all texts without a word.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 100 bytes or more that has occurred before."""
+    """Cut every passage of 100 bytes or more that occurred under a smaller id or further up.
+
+    No row goes. Null texts stay null, rows without an id stay whole, and repeated rows agree.
+    """
     return _recount(suffix_dedup.without_repeats(docs, min_bytes=100))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that disclose them."""
+    """Mask identifiers and the terms that disclose them. Overlapping ones are masked as one.
+
+    No row goes. Null and empty texts stay as they are, and repeated rows count as documents.
+    """
     return _recount(personal_data.sanitise(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is one end token, and repeated rows are each packed. Equally long pieces
+    are placed in order of id, each in the earliest of equally good sequences.
+    """
     return packing.pack_documents(docs, vocabulary_path(PACKING_TOKENIZER))
 
 

@@ -105,8 +105,10 @@ def month_end_yields(yields: DataFrame, names: DataFrame) -> DataFrame:
 
     `yields` is the result of `yields.yields_and_durations`. Bond-months without a grade go.
     """
+    # Pushed below the yields, the filter would repeat their whole derivation in every halving.
+    solved = materialize(yields.select(*BOND_DAY, "mtrty_dt", "gross_yield")).frame
     latest = summarise(
-        yields.filter("gross_yield IS NOT NULL"),
+        solved.filter("gross_yield IS NOT NULL"),
         ["cusip_id", MONTH_START],
         last="max(struct(trd_exctn_dt, mtrty_dt, gross_yield))",
     ).select("cusip_id", "month_start", "last.*")

@@ -151,10 +151,7 @@ def test_a_long_compressed_file_is_parsed_by_many_tasks(spark, tmp_path):
 
 
 def test_only_tasks_open_the_files_of_a_large_delivery(spark, tmp_path):
-    def bytes_read(by_tasks: bool) -> int:
-        if by_tasks:
-            spark._jsc.sc().listenerBus().waitUntilEmpty()
-            return spark._jsc.sc().statusStore().executorSummary("driver").totalInputBytes()
+    def bytes_read() -> int:
         systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
         return sum(system.getBytesRead() for system in systems)
 
@@ -164,11 +161,12 @@ def test_only_tasks_open_the_files_of_a_large_delivery(spark, tmp_path):
     numbers = range(10_000, 12_000)
     files = {f"2011/0044-corp-academic-{n}.txt": texts[n % 2].format(padding, n) for n in numbers}
     listing = delivery.list_files(spark, deliver(tmp_path, files))
-    outside_tasks = bytes_read(False) - bytes_read(True)
+    before = bytes_read()
     with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 8}):
         loaded = delivery.academic_pre_loader().read(listing)
     assert values(loaded.rows, "rec_ct_nb", "note") == [(n, "new" * (n % 2)) for n in numbers]
-    assert bytes_read(False) - bytes_read(True) - outside_tasks < 0.1 * len(files) * len(padding)
+    # Tasks read each file twice, to describe and to parse it. Nothing else reads a header.
+    assert 2 < (bytes_read() - before) / (len(files) * len(padding)) < 2.3
 
 
 def test_an_extract_survives_the_trip_through_csv(spark, tiny_dir, tmp_path):

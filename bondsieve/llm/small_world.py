@@ -69,12 +69,17 @@ class SmallWorld:
         return self._explore(self.layers[0], queries, entries, beam)
 
     def widened(self, beam: int, trials: np.ndarray, count: int, min_recall: float) -> int:
-        """`beam`, doubled until it finds `min_recall` of the `count` nearest to the `trials`."""
+        """`beam`, doubled until it finds `min_recall` of the `count` nearest to the `trials`.
+
+        Rather than follow two links per node of the graph, it becomes as wide as the whole graph.
+        """
         if min_recall >= 1:
             return len(self.vectors)
         nearest = self.search(trials, len(self.vectors))[:, :count, None]
         while (nearest == self.search(trials, beam)[:, None, :count]).any(2).mean() < min_recall:
             beam *= 2
+            if beam * self.layers[0].shape[1] >= 2 * len(self.vectors):
+                return len(self.vectors)
         return beam
 
     def _insert(self, new: np.ndarray, top: int, degree: int, beam: int) -> None:

@@ -8,6 +8,7 @@ layer is a matrix with each node's neighbours in a row, padded with -1.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -15,6 +16,7 @@ from bondsieve.llm.batches import offsets_of, run_offsets
 
 _EXPANSIONS_PER_STEP = 4
 _COMPONENTS_AT_ONCE = 1 << 14
+_OWNERS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class SmallWorld:
         """All layers as one array, which `from_flat` reads."""
         return np.concatenate([layer.ravel() for layer in self.layers])
 
-    @property
+    @cached_property
     def wave(self) -> int:
         """How many searches to run in step, so that memory doesn't grow with the dimension."""
         return int(np.clip(_COMPONENTS_AT_ONCE // self.vectors.shape[1], 8, 256))
@@ -99,28 +101,41 @@ class SmallWorld:
         nodes = entries[:, None]
         scores = self._scores(queries, nodes)
         is_open = np.ones(nodes.shape, bool)
-        # The last column stands for the padding, which counts as seen.
+        # The first column stands for the padding, which counts as seen.
         seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, -1] = seen[rows, nodes] = True
-        while is_open.any():
+        seen[:, 0] = seen[rows, nodes + 1] = True
+        found, searching = np.full((len(queries), beam), -1, np.int32), rows
+        while len(searching):
             reached = []
             for _ in range(min(beam, _EXPANSIONS_PER_STEP)):
                 best_open = is_open.argmax(axis=1)[:, None]
                 is_open[rows, best_open] = False
                 near = layer[nodes[rows, best_open][:, 0]]
-                reached.append(np.where(seen[rows, near], -1, near))
-                seen[rows, near] = True
-            fresh = np.hstack(reached)
+                cells = near + (searching * (len(layer) + 1) + 1)
+                reached.append(np.where(seen.take(cells), -1, near))
+                seen.put(cells, True)
+            fresh = np.sort(np.hstack(reached), axis=1)
+            fresh = fresh[:, (fresh >= 0).any(axis=0)]
             scores = np.hstack([scores, self._scores(queries, fresh)])
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :beam]
-            scores = scores[rows, order]
-            nodes = np.hstack([nodes, fresh])[rows, order]
-            is_open = np.hstack([is_open, fresh >= 0])[rows, order]
-        return nodes
+            order = np.argsort(-scores, axis=1, kind="stable")[:, :beam] + rows * scores.shape[1]
+            scores = scores.take(order)
+            nodes = np.hstack([nodes, fresh]).take(order)
+            is_open = np.hstack([is_open, fresh >= 0]).take(order)
+            if not (going := is_open.any(axis=1)).all():
+                found[searching[~going, 0], : nodes.shape[1]] = nodes[~going]
+                state = searching, queries, nodes, scores, is_open
+                searching, queries, nodes, scores, is_open = (part[going] for part in state)
+                rows = rows[: len(searching)]
+        return found
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        products = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
-        return np.where(nodes >= 0, products, -np.inf)
+        """The product of each query with each of its `nodes`, in pieces that fit a cache."""
+        scores, cells = np.full(nodes.shape, -np.inf), np.flatnonzero(nodes >= 0)
+        for first in range(0, len(cells), 2 * self.wave):
+            some = cells[first : first + 2 * self.wave]
+            pairs = self.vectors.take(nodes.take(some), 0), queries.take(some // nodes.shape[1], 0)
+            scores.put(some, np.einsum("ij,ij->i", *pairs))
+        return scores
 
     def _diverse(self, owners: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """`count` candidates per owner: first those nearer to it than to any chosen before."""
@@ -128,8 +143,11 @@ class SmallWorld:
         scores = self._scores(self.vectors[owners], candidates)
         order = np.argsort(-scores, axis=1, kind="stable")
         candidates, scores = candidates[rows, order], scores[rows, order]
-        points = self.vectors.take(candidates, axis=0)
-        covers = points @ points.transpose(0, 2, 1) > scores[:, None, :]
+        covers = np.empty((*candidates.shape, candidates.shape[1]), bool)
+        for first in range(0, len(owners), _OWNERS_AT_ONCE):
+            some = slice(first, first + _OWNERS_AT_ONCE)
+            points = self.vectors.take(candidates[some], axis=0)
+            covers[some] = points @ points.transpose(0, 2, 1).copy() > scores[some, None, :]
         covered = candidates < 0
         for place in range(candidates.shape[1] - 1):
             covered[:, place + 1 :] |= covers[:, place, place + 1 :] & ~covered[:, place, None]

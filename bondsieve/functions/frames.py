@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_AT_ONCE = 1 << 16
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, whatever characters it has."""
@@ -48,6 +50,15 @@ def summarise(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Da
     )
 
 
+def repeated(frame: DataFrame, times: str) -> DataFrame:
+    """Each row as often as the SQL `times` says, without ever holding that many copies."""
+    left, copy = (unused_name(name, frame.columns) for name in ("_left", "_copy"))
+    countdown = f"IF({times} > 0, sequence(BIGINT({times}), 1L, -{_COPIES_AT_ONCE}L), NULL)"
+    blocks = derive(frame, **{left: f"explode({countdown})"})
+    copies = derive(blocks, **{copy: f"explode(sequence(1, least({left}, {_COPIES_AT_ONCE})))"})
+    return copies.drop(left, copy)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)

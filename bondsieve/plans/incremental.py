@@ -9,7 +9,7 @@ delivery can influence is computed again:
 3. Any of these days can move the nine-day medians around it, so all days within that reach are
    priced again. That in turn needs the same two steps of surrounding days, unchanged, as context.
 
-New trades are appended to the store, and only a slot that loses a trade is rewritten.
+Only the trades and prices that differ from the stored ones are written.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from bondsieve import schemas
 from bondsieve.functions.concurrency import side_by_side
-from bondsieve.functions.frames import derive
+from bondsieve.functions.frames import derive, repeated, summarise
 from bondsieve.functions.trades import is_regular
 from bondsieve.operators import enhanced
 from bondsieve.operators.calendar import NINE_DAY_FRAME, Calendar
@@ -72,22 +72,24 @@ def apply_delivery(
     else:
         cleaned, reach = clean_again(), None
 
-    def price_again() -> Change:
+    def price_again() -> dict[str, Change]:
         if reach is None:
-            return Change(_price(cleaned, holidays, cutoff, number), ENHANCED_SLOT)
+            return {DAILY_PRICES: Change(_price(cleaned, holidays, cutoff, number), ENHANCED_SLOT)}
         unchanged = reach.lookup.filter("NOT touched")
         context = join_on(tables.read(_TRADES, reach.slots), unchanged, BOND_DAY, "semi")
         prices = _price(materialize(context.union(cleaned)).frame, holidays, cutoff, number)
-        return Change(_restate(tables, prices, reach), ENHANCED_SLOT, reach.slots)
+        return _restate(tables, prices, reach)
 
     traded_days = cleaned.selectExpr(*BOND_DAY).distinct()
-    updates = {
-        DAILY_PRICES: price_again,
-        _TRADES: partial(_update_touched, tables, _TRADES, cleaned, touched),
-        _TRADED_DAYS: partial(_update_touched, tables, _TRADED_DAYS, traded_days, touched),
-    }
-    changes = dict(zip(updates, side_by_side(reports.sparkSession, updates.values()), strict=True))
-    tables.commit(label, {_REPORTS: Change(reports, ENHANCED_SLOT), **changes})
+    updates = [
+        price_again,
+        partial(_update_touched, tables, _TRADES, cleaned, touched),
+        partial(_update_touched, tables, _TRADED_DAYS, traded_days, touched),
+    ]
+    changes = {_REPORTS: Change(reports, ENHANCED_SLOT)}
+    for update in side_by_side(reports.sparkSession, updates):
+        changes |= update
+    tables.commit(label, changes)
     return tables
 
 
@@ -132,27 +134,40 @@ def _reach(tables: LiveTables, touched: SlottedRows, holidays: DataFrame) -> Slo
     return with_slots(needed, ENHANCED_SLOT)
 
 
-def _restate(tables: LiveTables, prices: DataFrame, reach: SlottedRows) -> DataFrame:
-    """All rows of the slots in `reach`: new `prices` where repriced, the stored rows elsewhere."""
+def _restate(tables: LiveTables, prices: DataFrame, reach: SlottedRows) -> dict[str, Change]:
+    """The least changes after which the repriced bond-days have the new `prices`."""
     repriced = reach.lookup.filter("repriced")
     fresh = join_on(prices, repriced, BOND_DAY, "semi")
-    stored = tables.read(DAILY_PRICES, reach.slots)
+    stored = join_on(tables.read(DAILY_PRICES, reach.slots), repriced, BOND_DAY, "semi")
     same_count = [*BOND_DAY, "transaction_number"]
     since = stored.selectExpr(*same_count, "count_changed_in AS since")
     dated = derive(
         join_on(fresh, since, same_count, "left"),
         count_changed_in="coalesce(since, count_changed_in)",
     )
-    return join_on(stored, repriced, BOND_DAY, "anti").union(dated.drop("since"))
+    return _exchange(tables, DAILY_PRICES, stored, dated.drop("since"))
 
 
 def _update_touched(
     tables: LiveTables, table: str, rows: DataFrame, touched: SlottedRows
-) -> Change:
-    """The least change after which a table has `rows` on the touched bond-days."""
+) -> dict[str, Change]:
+    """The least changes after which a table has `rows` on the touched bond-days."""
     if tables.slots(table).isdisjoint(touched.slots):
-        return Change(rows, ENHANCED_SLOT)
+        return {table: Change(rows, ENHANCED_SLOT)}
     before = join_on(tables.read(table, touched.slots), touched.lookup, BOND_DAY, "semi")
-    gone = with_slots(before.exceptAll(rows), ENHANCED_SLOT)
-    rewritten = tables.read_like(table, rows, gone.slots).exceptAll(gone.frame)
-    return Change(rewritten.union(rows.exceptAll(before)), ENHANCED_SLOT, gone.slots)
+    return _exchange(tables, table, before, rows)
+
+
+def _exchange(
+    tables: LiveTables, table: str, before: DataFrame, after: DataFrame
+) -> dict[str, Change]:
+    """Put the rows `after` in place of the stored rows `before`, leaving alone what they share.
+
+    A strike hides all copies of a row, so those that are to stay are added again.
+    """
+    both = derive(before, is_new="false").unionByName(derive(after, is_new="true"))
+    counts = summarise(both, after.columns, old="count_if(NOT is_new)", new="count_if(is_new)")
+    differing = with_slots(counts.filter("old != new"), ENHANCED_SLOT, mark="new < old")
+    gone = differing.frame.filter("new < old").select(after.columns)
+    added = repeated(differing.frame, "IF(new < old, new, new - old)").select(after.columns)
+    return tables.striking(table, gone, differing.marked, Change(added, ENHANCED_SLOT))

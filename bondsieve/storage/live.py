@@ -5,8 +5,10 @@ slots of which folders are current. The manifest appears whole or not at all. So
 all tables at the same change, a stop leaves the last state intact, and a change that is offered a
 second time is recognised by its label. There must be one writer at a time.
 
-A *slot* is one day of one bucket of bonds. New rows are appended, and a slot is rewritten only
-when a row has to leave it.
+A *slot* is one day of one bucket of bonds. New rows are appended, and so is the key of a row that
+has to leave: such a *strike* hides the earlier rows with that key from every reader. A slot is
+rewritten only once a quarter of its rows are hidden, so in the long run at most three rows are
+copied for each that leaves, however large the slots are.
 """
 
 from __future__ import annotations
@@ -20,11 +22,13 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.dates import date_number, real_date
-from bondsieve.functions.frames import derive
+from bondsieve.functions.frames import derive, summarise
+from bondsieve.operators.sieve import sieve_out, sieved_join
 from bondsieve.storage.files import Folder
 from bondsieve.storage.scratch import Materialized, broadcast_if_small, materialize, observed
 
@@ -32,10 +36,14 @@ BOND_BUCKETS = 16
 
 _MANIFESTS = "manifests"
 _SLOTS_IN_A_FILTER = 1_000
+_STRIKES = "_strikes"
+_MOST_HIDDEN = 0.25
+_IS_HIDDEN = "((_slot < _struck) IS TRUE)"
 
 # A slot is a bucket's two digits and a day's eight. In `_slot`, the change's number comes first.
 SLOTS_PER_BUCKET = 10**8
 _SLOTS_PER_CHANGE = 100 * SLOTS_PER_BUCKET
+_STORED_SLOT = f"(_slot % {_SLOTS_PER_CHANGE})"
 
 
 @dataclass(frozen=True)
@@ -108,12 +116,31 @@ class LiveTables:
 
     def read(self, table: str, slots: Collection[int] | None = None) -> DataFrame:
         """A table's current rows, or those in some slots."""
-        return self._read_slots(table, slots).drop("_slot")
+        return self._standing(table, slots).drop("_slot")
 
     def read_like(self, table: str, model: DataFrame, slots: Collection[int]) -> DataFrame:
         """As `read`, but a table without such rows reads as empty, with the columns of `model`."""
         return model.limit(0) if self.slots(table).isdisjoint(slots) else self.read(table, slots)
 
+    def striking(
+        self, table: str, keys: DataFrame, slots: Collection[int], added: Change
+    ) -> dict[str, Change]:
+        """The changes by which a table loses its rows with some `keys`, and then gains `added`.
+
+        The keys lie in `slots`. They have the same columns at every call, among them those that
+        give a row its slot. A null equals a null, and a key may be repeated or match nothing.
+        """
+        hidden = self._hidden_shares(table, keys, slots)
+        worn = {slot for slot, share in hidden.items() if share >= _MOST_HIDDEN}
+        rows, strikes = added.rows, table + _STRIKES
+        if worn:
+            rows = sieve_out(self.read(table, worn), keys, keys.columns).unionByName(rows)
+        changes = {table: Change(rows, added.slot, worn.union(added.replaced))}
+        if len(worn) < len(hidden) or not worn.isdisjoint(self.slots(strikes)):
+            lasting = _in_slots(keys, added.slot, hidden.keys() - worn)
+            changes[strikes] = Change(lasting.distinct(), added.slot, worn)
+        return changes
+
     def commit(self, label: str, changes: Mapping[str, Change], supersedes: str = "") -> None:
         """Apply changes to several tables as one step. The label `supersedes` is forgotten."""
         number = self._manifest["change"] + 1
@@ -131,11 +158,10 @@ class LiveTables:
 
     def compact(self) -> None:
         """Rewrite each table's current rows into one folder, which leaves all others unused."""
-        slot = f"_slot % {_SLOTS_PER_CHANGE}"
-        changes = {
-            table: Change(self._read_slots(table, None), slot, self.slots(table))
-            for table in self._manifest["tables"]
-        }
+        changes = {}
+        for table in self._manifest["tables"]:
+            rows = self._standing(table, () if table.endswith(_STRIKES) else None)
+            changes[table] = Change(rows, _STORED_SLOT, self.slots(table))
         if changes:
             self.commit("compaction", changes, supersedes="compaction")
 
@@ -151,6 +177,33 @@ class LiveTables:
     def _segments(self, table: str) -> list[dict[str, Any]]:
         return self._manifest["tables"].get(table, {}).get("segments", [])
 
+    def _standing(self, table: str, slots: Collection[int] | None) -> DataFrame:
+        """The stored rows that no strike hides. Only those that one may hide are ever shuffled."""
+        rows, struck = self._read_slots(table, slots), self.slots(table + _STRIKES)
+        if not struck or slots is not None and struck.isdisjoint(slots):
+            return rows
+        marked = _with_last_strike(rows, self._read_slots(table + _STRIKES, slots))
+        return marked.filter(f"NOT {_IS_HIDDEN}").drop("_struck")
+
+    def _hidden_shares(
+        self, table: str, keys: DataFrame, slots: Collection[int]
+    ) -> dict[int, float]:
+        """For each slot in which `keys` match a row, the share of its rows hidden after them."""
+        if self.slots(table).isdisjoint(slots):
+            return {}
+        now = f"{(self._manifest['change'] + 1) * _SLOTS_PER_CHANGE}L"
+        strikes = derive(keys, _slot=now)
+        if not self.slots(table + _STRIKES).isdisjoint(slots):
+            strikes = strikes.unionByName(self._read_slots(table + _STRIKES, slots))
+        marked = _with_last_strike(self._read_slots(table, slots).select(strikes.columns), strikes)
+        shares = summarise(
+            marked,
+            [f"{_STORED_SLOT} AS slot"],
+            share=f"avg(INT({_IS_HIDDEN}))",
+            matched=f"any(_struck = {now})",
+        )
+        return dict(shares.filter("matched").select("slot", "share").collect())
+
     def _read_slots(self, table: str, slots: Collection[int] | None) -> DataFrame:
         if table not in self._manifest["tables"]:
             raise LookupError(f"nothing has been written to {self._folder.path_of(table)} yet")
@@ -166,17 +219,14 @@ class LiveTables:
         ]
         if len(current) == sum(segment["written"] for segment in segments):
             return rows
-        if len(current) <= _SLOTS_IN_A_FILTER:
-            return rows.filter(f"_slot IN ({', '.join(map(str, current))})")
-        listed = self._spark.createDataFrame(pa.table({"_slot": current}))
-        return rows.join(broadcast_if_small(listed, len(current)), "_slot", "semi")
+        return _in_slots(rows, "_slot", current)
 
     def _write(self, table: str, change: Change, number: int) -> dict[str, Any]:
         folder = f"{table}/{number:010d}-{uuid.uuid4().hex[:8]}"
         slotted = derive(change.rows, _slot=f"{number * _SLOTS_PER_CHANGE}L + {change.slot}")
         clustered, observation = observed(
             slotted.hint("rebalance", "_slot").sortWithinPartitions("_slot"),
-            slots=f"to_json(collect_set(_slot % {_SLOTS_PER_CHANGE}))",
+            slots=f"to_json(collect_set({_STORED_SLOT}))",
         )
         clustered.write.parquet(self._folder.path_of(folder))
         slots = sorted(json.loads(observation.get["slots"]))
@@ -190,3 +240,17 @@ class LiveTables:
             "schema": slotted.schema.jsonValue(),
             "segments": [segment for segment in segments if segment["slots"]],
         }
+
+
+def _in_slots(rows: DataFrame, slot: str, slots: Collection[int]) -> DataFrame:
+    """The rows for which the SQL `slot` is one of `slots`."""
+    if len(slots) <= _SLOTS_IN_A_FILTER:
+        return rows.filter(f"{slot} IN ({', '.join(map(str, slots)) or 'NULL'})")
+    listed = rows.sparkSession.createDataFrame(pa.table({"_listed": list(slots)}))
+    return rows.join(broadcast_if_small(listed, len(slots)), F.expr(f"{slot} = _listed"), "semi")
+
+
+def _with_last_strike(rows: DataFrame, strikes: DataFrame) -> DataFrame:
+    """Add `_struck`, the `_slot` of the last strike of a row's key, which is larger if later."""
+    keys = strikes.drop("_slot").columns
+    return sieved_join(rows, summarise(strikes, keys, _struck="max(_slot)"), keys, "left")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.trades import HAS_POSITIVE_TERMS, is_regular
 from bondsieve.operators import academic_post, enhanced_post
 from bondsieve.operators.daily import daily_prices
-from bondsieve.operators.joins import without_match
-from bondsieve.schemas import ENHANCED
+from bondsieve.operators.joins import join_on, without_match
+from bondsieve.schemas import BOND_DAY, ENHANCED
 from bondsieve.storage.live import (
     ACADEMIC_SLOT,
     ENHANCED_SLOT,
@@ -20,6 +21,7 @@ from bondsieve.storage.live import (
     SlottedRows,
     with_slots,
 )
+from bondsieve.storage.scratch import broadcast_if_small
 from bondsieve.streaming.merging import start_merging
 
 TRADES = "trades"
@@ -60,45 +62,45 @@ def start_daily_prices(
 
 def _merge_academic(tables: LiveTables, reports: DataFrame) -> dict[str, Change]:
     batch = with_slots(reports, ACADEMIC_SLOT, mark=academic_post.IS_WITHDRAWAL)
-    return _withdraw(
-        tables,
-        academic_post.trades(batch.frame),
-        academic_post.withdrawals(batch.frame),
-        academic_post.CONTROL_KEY,
-        ACADEMIC_SLOT,
-        batch,
-    )
+    withdrawals = academic_post.withdrawals(batch.frame)
+    trades = _not_withdrawn(tables, academic_post.trades(batch.frame), withdrawals, batch)
+    return _record(tables, trades, withdrawals, ACADEMIC_SLOT, batch)
 
 
 def _merge_enhanced(tables: LiveTables, reports: DataFrame) -> dict[str, Change]:
     batch = with_slots(reports, ENHANCED_SLOT, mark="NOT is_trade")
-    changes = _withdraw(
-        tables,
-        batch.frame.filter("is_trade").drop("is_trade"),
-        batch.frame.filter("NOT is_trade").drop("is_trade"),
-        enhanced_post.MESSAGE_KEY,
-        ENHANCED_SLOT,
-        batch,
-    )
-    # Summing the touched slots anew, rather than subtracting, leaves no floating-point residue.
-    written = changes[TRADES].rows
-    standing = tables.read_like(TRADES, written, batch.slots - batch.marked).unionByName(written)
-    changes[DAILY_PRICES] = Change(daily_prices(standing), ENHANCED_SLOT, batch.slots)
-    return changes
-
-
-def _withdraw(
-    tables: LiveTables,
-    trades: DataFrame,
-    withdrawals: DataFrame,
-    keys: Sequence[str],
-    slot: str,
-    batch: SlottedRows,
+    withdrawals = batch.frame.filter("NOT is_trade").drop("is_trade")
+    reported = batch.frame.filter("is_trade").drop("is_trade")
+    trades = _not_withdrawn(tables, reported, withdrawals, batch)
+    record = partial(_record, tables, trades, withdrawals, ENHANCED_SLOT, batch)
+    price_again = partial(_price_again, tables, trades, withdrawals, batch)
+    recorded, priced = side_by_side(reports.sparkSession, [record, price_again])
+    return recorded | priced
+
+
+def _not_withdrawn(
+    tables: LiveTables, trades: DataFrame, withdrawals: DataFrame, batch: SlottedRows
+) -> DataFrame:
+    """The trades of a batch that neither its own nor any earlier withdrawal takes back."""
+    so_far = tables.read_like(WITHDRAWALS, withdrawals, batch.slots).unionByName(withdrawals)
+    return without_match(trades, so_far, withdrawals.columns)
+
+
+def _record(
+    tables: LiveTables, trades: DataFrame, withdrawals: DataFrame, slot: str, batch: SlottedRows
+) -> dict[str, Change]:
+    """Strike the stored trades that a batch withdraws, and append its trades and withdrawals."""
+    changes = tables.striking(TRADES, withdrawals, batch.marked, Change(trades, slot))
+    return {**changes, WITHDRAWALS: Change(withdrawals.distinct(), slot)}
+
+
+def _price_again(
+    tables: LiveTables, trades: DataFrame, withdrawals: DataFrame, batch: SlottedRows
 ) -> dict[str, Change]:
-    """Append a batch's trades that stand, and rewrite only the slots that its withdrawals mark."""
-    at_risk = tables.read_like(TRADES, trades, batch.marked).unionByName(trades)
-    withdrawn = tables.read_like(WITHDRAWALS, withdrawals, batch.slots).unionByName(withdrawals)
-    return {
-        TRADES: Change(without_match(at_risk, withdrawn, keys), slot, batch.marked),
-        WITHDRAWALS: Change(withdrawals.distinct(), slot),
-    }
+    """Sum a batch's bond-days anew, since subtracting would leave a floating-point residue."""
+    days = batch.frame.select(*BOND_DAY).distinct()
+    stored = tables.read_like(TRADES, trades, batch.slots)
+    for keys, how in [(days, "semi"), (withdrawals.distinct(), "anti")]:
+        stored = join_on(stored, broadcast_if_small(keys, batch.rows), keys.columns, how)
+    prices = Change(daily_prices(stored.unionByName(trades)), ENHANCED_SLOT)
+    return tables.striking(DAILY_PRICES, days, batch.slots, prices)

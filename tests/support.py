@@ -57,6 +57,11 @@ def rows_written_last(store: Path, table: str) -> int:
     return pq.read_table(max((store / table).iterdir())).num_rows
 
 
+def rows_written(store: Path) -> int:
+    """How many rows all changes so far wrote to all live tables of a store."""
+    return sum(pq.read_metadata(file).num_rows for file in store.glob("*/*/*.parquet"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for a while."""

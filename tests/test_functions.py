@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from bondsieve.functions import dates, parsing
+from bondsieve.functions.frames import repeated
 from tests.builders import table
 
 
@@ -68,3 +69,9 @@ def test_only_the_first_date_of_a_name_counts(spark):
         "data-latest.txt": None,
     }
     assert evaluate(spark, parsing.first_date_in("x"), "string", expected) == expected
+
+
+def test_rows_are_repeated_as_often_as_asked(spark):
+    times = [None, -1, 0, 1, 65_536, 65_537, 200_000]
+    copies = repeated(spark.createDataFrame(zip(times), "_left long"), "_left")
+    assert dict(copies.groupBy("_left").count().collect()) == {each: each for each in times[3:]}

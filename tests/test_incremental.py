@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from bondsieve.plans.incremental import DAILY_PRICES, apply_delivery
 from bondsieve.queries import enhanced_sql
 from tests.builders import enhanced_post_reports, values
-from tests.support import assert_same_rows, rows_written_last, run_sql
+from tests.support import assert_same_rows, rows_written, run_sql
 
 MONDAY = date(2013, 7, 8)
 
@@ -97,11 +97,16 @@ def test_deliveries_restate_the_days_they_can_influence(spark, holidays, tmp_pat
     assert_same_rows(again.read(DAILY_PRICES), stored)
 
 
-def test_a_delivery_rewrites_only_the_bucket_that_loses_a_trade(spark, holidays, tmp_path):
+def test_a_delivery_writes_in_proportion_to_what_it_changes(spark, holidays, tmp_path):
     def deliver(number, *reports):
+        before = rows_written(tmp_path)
         apply_delivery(str(tmp_path), number, enhanced_post_reports(spark, *reports), holidays)
-        return rows_written_last(tmp_path, "trades")
-
-    assert deliver(1, *(trade(f"bond {number}", 0, 100) for number in range(320))) == 320
-    assert deliver(2, trade("bond 0", 0, 101, 2)) == 1
-    assert 0 < deliver(3, cancel("bond 1", 0, 100)) < 40
+        return rows_written(tmp_path) - before
+
+    # A bond-day's only trade is a report, a trade, a traded day and a price.
+    assert deliver(1, *(trade(f"bond {number}", 0, 100) for number in range(2000))) == 4 * 2000
+    # A further one is a report, a trade, and a price that strikes the last.
+    assert deliver(2, trade("bond 0", 0, 101, 2)) == 4
+    assert deliver(3, *(cancel(f"bond {number}", 0, 100) for number in range(1, 101))) == 4 * 100
+    # A report that comes again is a second copy of its trade, which leaves the first in place.
+    assert deliver(4, trade("bond 101", 0, 100)) == 4

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from bondsieve.storage.live import Change, LiveTables
-from bondsieve.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from bondsieve.storage.scratch import (
+    BROADCAST_ROWS_SETTING,
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_folder,
+)
 from bondsieve.storage.stages import Stages, write_csv_per_value
 from tests.builders import table, values
+from tests.support import rows_written, run_and_list_shuffles, settings
 
 
 def days(spark, *rows):
@@ -18,6 +26,11 @@ def days(spark, *rows):
     return table(spark, layout, [dict(zip(layout, row, strict=True)) for row in rows])
 
 
+def strike(tables, keys, added):
+    slots = {row.day for row in keys.collect()}
+    tables.commit("change", tables.striking("t", keys, slots, Change(added, "day")))
+
+
 def test_scratch_data_goes_to_the_sessions_shared_folder(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     before = set(shared.glob("*/rdd-*"))
@@ -118,6 +131,45 @@ def test_compaction_keeps_the_rows_in_one_folder(spark, tmp_path):
     assert len({Path(file).parent for file in tables.read("t").inputFiles()}) == 1
 
 
+def test_random_strikes_and_additions_equal_a_plain_list(spark, tmp_path):
+    chance, tables = random.Random(0), LiveTables(spark, str(tmp_path))
+    possible = [(day, note) for day in (1, 2, 3) for note in [None, *map(str, range(15))]]
+    expected = []
+    for additions in (90, 6, 0, 6, 6):
+        keys, added = chance.choices(possible, k=5), chance.choices(possible, k=additions)
+        added += keys[:1]
+        strike(tables, days(spark, *keys), days(spark, *added))
+        expected = [row for row in expected if row not in keys] + added
+        assert Counter(LiveTables(spark, str(tmp_path)).read("t").collect()) == Counter(expected)
+    assert Counter(tables.read("t", [2]).collect()) == Counter(r for r in expected if r[0] == 2)
+    tables.compact()
+    assert Counter(tables.read("t").collect()) == Counter(expected)
+    assert len({Path(file).parent for file in tables.read("t").inputFiles()}) == 1
+
+
+def test_a_slot_is_rewritten_once_a_quarter_of_it_is_hidden(spark, tmp_path):
+    tables, rows = LiveTables(spark, str(tmp_path)), [(1, str(note)) for note in range(100)]
+    strike(tables, days(spark), days(spark, *rows, (2, "0")))
+    strike(tables, days(spark, *rows[:24], (2, "none"), (3, "none")), days(spark))
+    assert rows_written(tmp_path) == 101 + 24
+    strike(tables, days(spark, rows[24]), days(spark))
+    assert rows_written(tmp_path) == 101 + 24 + 75
+    assert values(tables.read("t"), "day", "note") == sorted([*rows[25:], (2, "0")])
+    assert not any("strikes" in Path(file).parts[-3] for file in tables.read("t").inputFiles())
+
+
+def test_reading_past_strikes_shuffles_only_the_rows_that_they_may_hide(spark, tmp_path):
+    tables = LiveTables(spark, str(tmp_path))
+    rows = spark.range(50_000).selectExpr("id % 3 AS day", "id", "string(id) AS note")
+    tables.commit("one", {"t": Change(rows, "day")})
+    with settings(spark, {BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        strike(tables, rows.filter("id < 300").drop("note"), rows.filter("id = 7"))
+        standing = tables.read("t")
+        assert max(count for _, count in run_and_list_shuffles(standing)) < 1000
+        assert standing.columns == rows.columns
+        assert values(standing, "id") == [7, *range(300, 50_000)]
+
+
 def test_tables_refuse_a_writer_with_other_settings(spark, tmp_path):
     LiveTables(spark, str(tmp_path), cutoff=0.1).commit("one", {})
     assert LiveTables(spark, str(tmp_path), cutoff=0.1).applied == ["one"]

@@ -17,7 +17,7 @@ from bondsieve.storage.live import LiveTables
 from bondsieve.streaming import alerts, ingest, monitoring
 from bondsieve.streaming import trades as live_trades
 from tests.builders import enhanced_post_reports, post_reports, trades, values
-from tests.support import rows_written_last
+from tests.support import rows_written, rows_written_last
 
 
 def age(path: Path, days: int) -> None:
@@ -127,6 +127,27 @@ def test_only_the_bucket_that_a_withdrawal_hits_is_rewritten(spark, tmp_path):
     assert rows_written_last(tmp_path / "store", live_trades.TRADES) < 40
 
 
+def test_withdrawals_in_every_bucket_write_in_proportion_to_the_batch(spark, tmp_path, monkeypatch):
+    feed = Feed(live_trades.start_standing_trades, tmp_path, live_trades.TRADES)
+    day = [{"cusip_id": f"bond {at % 1000}", "systm_cntrl_nb": at} for at in range(5000)]
+    feed.send(post_reports(spark, *day))
+    cancels = ({**trade, "trd_st_cd": "X"} for trade in day[:100])
+    feed.send_and_stop(post_reports(spark, *cancels), monkeypatch)
+    standing = feed.send(post_reports(spark, day[0], day[100]))
+    assert values(standing, "systm_cntrl_nb") == [100, *range(100, 5000)]
+    assert rows_written(tmp_path / "store") == 5000 + 2 * 100 + 1
+
+
+def test_only_the_bond_days_of_a_batch_are_priced_again(spark, tmp_path):
+    feed = Feed(live_trades.start_daily_prices, tmp_path, live_trades.DAILY_PRICES)
+    day = [{"cusip_id": f"bond {at % 2000}", "msg_seq_nb": at} for at in range(6000)]
+    feed.send(enhanced_post_reports(spark, *day))
+    cancels = ({**trade, "trc_st": "X"} for trade in day[:100])
+    prices = feed.send(enhanced_post_reports(spark, *cancels))
+    assert values(prices, "transaction_number") == [2] * 100 + [3] * 1900
+    assert rows_written(tmp_path / "store") == 6000 + 2000 + 4 * 100
+
+
 def test_a_file_a_year_older_than_the_newest_is_streamed_once(spark, tmp_path):
     inbox, store = tmp_path / "inbox", tmp_path / "store"
     inbox.mkdir()

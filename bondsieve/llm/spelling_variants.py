@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from bondsieve.functions.frames import derive, let, summarise
 from bondsieve.operators.pointers import follow_pointers
 from bondsieve.operators.skew import Skewed
-from bondsieve.storage.scratch import Materialized, materialize
+from bondsieve.storage.scratch import Materialized, materialize, releasing_shuffles
 
 LATIN_LETTERS = r"A-Za-zÀ-ÿ"
 
@@ -123,29 +123,32 @@ def group_variants(
     if ratio <= 1:
         raise ValueError("a form must be more frequent than its variants")
     counted = vocabulary.where("word IS NOT NULL AND n > 0")
-    words = materialize(
-        derive(summarise(counted, ["word"], n="sum(n)"), signatures=scheme.signatures("word"))
+    signed = derive(summarise(counted, ["word"], n="sum(n)"), signatures=scheme.signatures("word"))
+    with releasing_shuffles(vocabulary.sparkSession):
+        words = materialize(signed).frame
+        forms = materialize(_forms(words, _near_pairs(words, scheme, block_size), ratio)).frame
+    pointers = forms.where("form IS NOT NULL").selectExpr("word AS node", "form AS target")
+    roots = follow_pointers(pointers, []).selectExpr("node AS word", "target")
+    return forms.join(roots, "word", "left").selectExpr(
+        "word", "form", "coalesce(target, word) AS root", "n", "n_near", "form_n"
     )
-    both_ways = _near_pairs(words.frame, scheme, block_size).selectExpr(
+
+
+def _forms(words: DataFrame, pairs: DataFrame, ratio: int) -> DataFrame:
+    """Each word's `n`, `n_near`, `form` and `form_n`, from the near `pairs`."""
+    both_ways = pairs.selectExpr(
         "stack(2, word, other, other_n, other, word, n) AS (word, other, other_n)"
     )
     neighbours = summarise(
         both_ways, ["word"], n_near="count(*)", best="min(struct(-other_n AS rarity, other))"
     )
     has_form = f"-best.rarity >= {ratio} * n"
-    forms = materialize(
-        words.frame.join(neighbours, "word", "left").selectExpr(
-            "word",
-            "n",
-            "coalesce(n_near, 0) AS n_near",
-            f"IF({has_form}, best.other, NULL) AS form",
-            f"IF({has_form}, -best.rarity, NULL) AS form_n",
-        )
-    ).frame
-    pointers = forms.where("form IS NOT NULL").selectExpr("word AS node", "form AS target")
-    roots = follow_pointers(pointers, []).selectExpr("node AS word", "target")
-    return forms.join(roots, "word", "left").selectExpr(
-        "word", "form", "coalesce(target, word) AS root", "n", "n_near", "form_n"
+    return words.join(neighbours, "word", "left").selectExpr(
+        "word",
+        "n",
+        "coalesce(n_near, 0) AS n_near",
+        f"IF({has_form}, best.other, NULL) AS form",
+        f"IF({has_form}, -best.rarity, NULL) AS form_n",
     )
 
 
@@ -158,10 +161,11 @@ def _near_pairs(words: DataFrame, scheme: PartEnum, block_size: int) -> DataFram
         longer="length(word) > size",
         signature=f"explode(IF(length(word) > size, array({few}), signatures))",
     ).selectExpr("block ^ signature AS key", "word", "n", "longer")
-    partners = signed.toDF("key", "other", "other_n", "grown")
-    matches = signed.where("NOT longer").join(partners, "key")
-    near = matches.where("(grown OR word < other) AND levenshtein(word, other, 1) = 1")
-    return near.select("word", "n", "other", "other_n").distinct()
+    # The sides share a single shuffle as long as neither is renamed or filtered on its own.
+    matches = signed.alias("one").join(signed.alias("two").hint("merge"), "key")
+    in_order = "IF(two.longer, NOT one.longer, NOT one.longer AND one.word < two.word)"
+    near = matches.where(f"{in_order} AND levenshtein(one.word, two.word, 1) = 1")
+    return near.selectExpr("one.word", "one.n", "two.word AS other", "two.n AS other_n").distinct()
 
 
 def _in_blocks(words: DataFrame, block_size: int) -> DataFrame:

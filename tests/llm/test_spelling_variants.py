@@ -8,9 +8,12 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from bondsieve.llm import spelling_variants
 from bondsieve.llm.spelling_variants import PartEnum, count_words, group_variants, letter_runs
+from bondsieve.storage.scratch import materialize
 from tests.llm import plain
 from tests.llm.corpus import documents, in_order, prose, with_clashing_columns
+from tests.support import run_and_list_shuffles
 
 OWN_NAMES = "best block crowd form head key other root signatures size tail".split()
 SCHEMES = [PartEnum(), PartEnum(1, 6), PartEnum(2, 3), PartEnum(3, 1)]
@@ -46,6 +49,16 @@ def test_a_dense_vocabulary_of_anagrams_loses_no_pair_when_blocks_split(spark, e
     assert in_order(found) == in_order(plain.spelling_variants(counts))
 
 
+def test_both_sides_of_the_signature_join_share_one_shuffle(spark):
+    counts, scheme = [("".join(word), 2) for word in product("abc", repeat=5)], PartEnum()
+    signatures = f"{scheme.signatures('word')} AS signatures"
+    words = materialize(vocabulary(spark, counts).selectExpr("word", "n", signatures)).frame
+    pairs = spelling_variants._near_pairs(words, scheme, block_size=100)
+    assert sum("key" in columns for columns, _ in run_and_list_shuffles(pairs)) == 1
+    # Each of a word's five letters can be replaced in two ways.
+    assert pairs.count() == len(counts) * 5 * 2 // 2
+
+
 def test_forms_ties_and_roots_with_odd_rows(spark):
     long = prose(3, 1500)
     rows = [

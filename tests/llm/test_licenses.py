@@ -6,7 +6,9 @@ import math
 import random
 import re
 import textwrap
+from collections import Counter
 from itertools import combinations
+from statistics import median
 
 import pytest
 
@@ -26,6 +28,60 @@ def as_comment(text: str) -> str:
     return textwrap.indent(textwrap.fill(" ".join(text.split()), 200), "# ")
 
 
+def term_counts(text: str) -> Counter[str]:
+    return Counter(re.findall(r"[a-z0-9]*[0-9]\.[0-9]+|[a-z0-9]+", text.lower()))
+
+
+def best_notices(texts: list[str]) -> list[tuple[str | None, float | None]]:
+    """Each text's licence and similarity, from the cosine of every passage to every template."""
+    wordings = [(name, text) for name, variants in TEMPLATES.items() for text in variants]
+    in_files = Counter(term for text in texts for term in term_counts(text))
+    in_templates = Counter(term for _, text in wordings for term in term_counts(text))
+    idf = {
+        term: (1 + math.log((len(texts) + 1) / (in_files[term] + 1)))
+        * math.log(1 + len(wordings) / count)
+        for term, count in in_templates.items()
+    }
+    usual = median(idf.values())
+
+    def vector(text: str) -> dict[str, float]:
+        weights = {t: (1 + math.log(n)) * idf.get(t, usual) for t, n in term_counts(text).items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    templates = [(name, name.lower().split("-")[0], vector(text)) for name, text in wordings]
+
+    def matches(text: str):
+        for separator in (r"\n[^\n\w]*\n", r"\n", r"\.\s"):
+            for passage in map(vector, re.split(separator, text)):
+                lone_word = len(passage) == 1 and min(passage).isalpha()
+                for name, word, template in templates:
+                    cosine = round(sum(w * template.get(t, 0) for t, w in passage.items()), 9)
+                    named = word in passage or word not in template
+                    if cosine >= 0.6 and named and (cosine == 1 or not lone_word):
+                        yield name == "LicenseRef-Proprietary", -cosine, name
+
+    best = (min(matches(text), default=None) for text in texts)
+    return [(match[2], -match[1]) if match else (None, None) for match in best]
+
+
+def test_damaged_notices_score_as_in_a_comparison_of_all_passages_with_all_templates(spark):
+    chance, texts = random.Random(5), []
+    wordings = [text for variants in TEMPLATES.values() for text in variants]
+    for key in range(300):
+        # The notices are made up by dropping words from templates and breaking their lines.
+        share = chance.uniform(0.3, 1)
+        words = [word for word in chance.choice(wordings).split() if chance.random() < share]
+        notice = "".join(word + chance.choice([" "] * 20 + ["\n", "\n\n"]) for word in words)
+        texts.append(f"{prose(key, 20)}\n\n{notice}{prose(-key, key % 3)}\n\n{prose(key + 1, 20)}")
+    rows = [(key, f"{key}/a.txt", text) for key, text in enumerate(texts)]
+    found = sorted(scan_licenses(files(spark, rows)).collect())
+    names, similarities = zip(*best_notices(texts), strict=True)
+    assert 30 < names.count(None) < 270
+    assert tuple(row.license for row in found) == names
+    assert [row.similarity for row in found] == pytest.approx(list(similarities))
+
+
 def test_every_template_is_found_in_a_header_below_a_reservation_of_rights(spark):
     cases = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
     rows = [

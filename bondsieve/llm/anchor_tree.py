@@ -40,6 +40,13 @@ class Windows:
     highs: np.ndarray
 
 
+def exact_type(anchors: Points, candidates: Points) -> type:
+    """The fastest type in which inner products are exact. The norms bound every partial sum."""
+    largest = anchors.norms.max(initial=0) * candidates.norms.max(initial=0)
+    floats = (np.float32, np.float64)
+    return next((kind for kind in floats if largest < 2 ** np.finfo(kind).nmant), np.int64)
+
+
 def spanning_tree(vectors: np.ndarray) -> list[list[int]]:
     """Each row's children in a minimum spanning tree from row 0, the largest subtree first."""
     points = vectors.astype(float)
@@ -91,7 +98,8 @@ class WindowSearch:
         largest subtree comes last, so only a logarithmic number of such arrays is ever held.
         """
         vectors = self._anchors.vectors
-        zeros = np.zeros(len(candidates.ids))
+        kind = exact_type(self._anchors, candidates)
+        matrix, zeros = candidates.vectors.astype(kind), np.zeros(len(candidates.ids))
         # Every tree hangs from the origin, where all scores are zero.
         waiting = [(root, 0, zeros, zeros) for root in self._roots]
         while waiting:
@@ -100,9 +108,9 @@ class WindowSearch:
             walked = walked + np.linalg.norm(vectors[anchor] - parent_vector) * _EDGE_MARGIN
             chosen = self._overlapping(anchor, candidates, known, walked * candidates.norms)
             if len(chosen):
-                scores = candidates.vectors[chosen] @ vectors[anchor]
+                scores = matrix.take(chosen, axis=0) @ vectors[anchor].astype(kind)
                 self.rescored += len(chosen)
-                self._keep_best(anchor, candidates.ids[chosen], scores)
+                self._keep_best(anchor, candidates.ids[chosen], scores.astype(np.int64))
                 known[chosen], walked[chosen] = scores, 0
             waiting += [(child, vectors[anchor], known, walked) for child in self._children[anchor]]
 
@@ -119,7 +127,9 @@ class WindowSearch:
 
     def _keep_best(self, anchor: int, ids: np.ndarray, scores: np.ndarray) -> None:
         for window, low, high in self._open_windows(anchor):
-            inside = (scores >= low) & (scores <= high)
+            inside = np.flatnonzero((scores >= low) & (scores <= high))
+            if not len(inside):
+                continue
             all_scores = np.concatenate([self.scores[window], scores[inside]])
             all_ids = np.concatenate([self.ids[window], ids[inside]])
             best = np.lexsort((all_ids, ~all_scores))[: self.scores.shape[1]]

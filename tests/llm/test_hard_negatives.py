@@ -58,6 +58,17 @@ def test_bounds_spare_products_among_close_anchors_and_lose_nothing(spread, most
     assert 0 < search.rescored < most_rescored * 400 * 3000
 
 
+@pytest.mark.parametrize("bits", [10, 11, 12, 25, 26, 27, 29])
+def test_scores_that_differ_by_one_stay_apart_at_every_magnitude(bits):
+    large, ids = 2**bits - 1, np.arange(40)
+    anchor = Points(np.array([-1]), np.array([0]), np.array([[large, large, 1]]))
+    everything = Windows(np.array([0, 1]), np.array([0]), np.array([2**62]))
+    search = WindowSearch(anchor, everything, 40, same_label=True)
+    search.offer(Points(ids, ids * 0, np.array([[large, large, last] for last in ids])))
+    assert search.scores[0].tolist() == [2 * large**2 + last for last in reversed(range(40))]
+    assert search.ids[0].tolist() == ids[::-1].tolist()
+
+
 def test_blocks_and_lanes_merge_with_a_hot_label_and_a_third_of_equal_vectors(spark):
     vectors = clustered(1, 9000, 0.5).astype(np.float32)
     vectors[::3] = vectors[0]

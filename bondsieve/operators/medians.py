@@ -53,9 +53,9 @@ _PUBLIC_NAMES = {
 class Medians:
     """Per bond-day and price column `p`: `p_day`, `p_window` and the window's count `p_trades`."""
 
-    rows: DataFrame
     ordinary_days: DataFrame
-    heavy_days: Materialized | None
+    heavy_days: Materialized | None = None
+    heavy_rows: DataFrame | None = None
 
     def per_day(self) -> DataFrame:
         days = self.ordinary_days.drop("members")
@@ -64,7 +64,7 @@ class Medians:
     def per_row(self) -> DataFrame:
         """The input rows with their day's medians. Ordinary days need no join for this."""
         ordinary = self.ordinary_days.selectExpr("* EXCEPT (members)", "inline_outer(members)")
-        return self._with_heavy(ordinary, self.rows)
+        return self._with_heavy(ordinary, self.heavy_rows)
 
     def joined_to(self, trades: DataFrame) -> DataFrame:
         """Wider rows with their day's medians. The heavy days are joined on their own."""
@@ -74,7 +74,7 @@ class Medians:
         joined = join_on(ordinary, self.ordinary_days.drop("members"), BOND_DAY)
         return self._with_heavy(joined, trades)
 
-    def _with_heavy(self, ordinary: DataFrame, rows: DataFrame) -> DataFrame:
+    def _with_heavy(self, ordinary: DataFrame, rows: DataFrame | None) -> DataFrame:
         if self.heavy_days is None:
             return ordinary
         return ordinary.unionByName(join_on(rows, self.heavy_days.lookup, BOND_DAY))
@@ -95,21 +95,21 @@ def take_medians(
 
     Each of the `prices` columns is `rptd_pr` on the rows that count for it, and null elsewhere.
     Rows that come partitioned by the `BLOCK` of their bond and month are gathered where they are.
+    Those around a crowded month are set aside once, so no step of the selection reads all rows.
     """
     if crowded is None:
-        return Medians(rows.drop(BLOCK), _array_medians(rows, calendar, prices), None)
-    nearby = materialize(_days_around(crowded, calendar)).lookup
-    uncrowded = join_on(rows, nearby.filter("steps = 0"), BOND_DAY, "anti")
-    days = _array_medians(uncrowded, calendar, prices)
-    ordinary_days = join_on(days, nearby.filter("steps <= 1"), BOND_DAY, "anti")
+        return Medians(_array_medians(rows, calendar, prices))
+    nearby = materialize(_days_around(crowded, calendar))
+    uncrowded = join_on(rows, nearby.lookup, BOND_DAY, "left").filter("steps IS DISTINCT FROM 0")
+    days = _array_medians(uncrowded, calendar, prices).filter("steps IS DISTINCT FROM 1")
 
-    counts = ", ".join(f"'{price}', count({price})" for price in prices)
-    levels = summarise(
-        join_on(rows, nearby, BOND_DAY), [*PRICE_LEVEL, "steps"], counts=f"map({counts})"
-    ).selectExpr("* EXCEPT (counts)", "explode(counts) AS (series, trades)")
-    banded = materialize(derive(levels, band=_PRICE_BAND)).frame
-    heavy_days = materialize(_selected_medians(banded, calendar, prices))
-    return Medians(rows.drop(BLOCK), ordinary_days, heavy_days)
+    steps = [
+        partial(materialize, join_on(rows.drop(BLOCK), nearby.lookup, BOND_DAY)),
+        partial(materialize, _member_days(nearby.frame.filter("steps <= 1"), calendar)),
+    ]
+    aside, members = side_by_side(rows.sparkSession, steps)
+    heavy_days = materialize(_selected_medians(aside.frame, members.lookup, prices))
+    return Medians(days.drop("steps"), heavy_days, aside.frame.drop("steps"))
 
 
 def bond_day_medians(trades: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def _array_medians(rows: DataFrame, calendar: Calendar, prices: Sequence[str]) -
         lower, upper = f"(size({array}) - 1) DIV 2", f"size({array}) DIV 2"
         return f"get({array}, INT({lower})) / 2 + get({array}, INT({upper})) / 2"
 
-    keys = [column for column in rows.columns if column in (*BOND_DAY, BLOCK)]
+    keys = [column for column in rows.columns if column in (*BOND_DAY, BLOCK, "steps")]
     details = ", ".join(column for column in rows.columns if column not in keys)
     days = summarise(
         rows,
@@ -230,9 +230,30 @@ def _with_merged_windows(days: DataFrame, calendar: Calendar, arrays: Sequence[s
     return derive(spread, **merged).filter(f"stretch = {own}")
 
 
-def _selected_medians(levels: DataFrame, calendar: Calendar, prices: Sequence[str]) -> DataFrame:
-    """The heavy days' medians, from the `trades` of each `series` per bond, day and price."""
-    brackets = materialize(_middle_bands(levels, calendar), largest="coalesce(max(levels), 0)")
+def _member_days(centres: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each bond-day as a `centre`, with the dates that count for its median of either `scope`."""
+    days = bond_day_windows(centres, calendar).selectExpr(
+        "cusip_id",
+        "trd_exctn_dt AS centre",
+        "explode(sequence(window_start, window_end)) AS trd_exctn_dt",
+    )
+    scopes = "explode(IF(trd_exctn_dt = centre, array('day', 'window'), array('window')))"
+    return derive(days, scope=scopes)
+
+
+def _counted(rows: DataFrame, keys: Sequence[str], prices: Sequence[str]) -> DataFrame:
+    """Per `keys` and price `band`: the `size` in rows, and the `trades` of each price `series`."""
+    counts = ", ".join(f"'{price}', count({price})" for price in prices)
+    banded = derive(rows, band=_PRICE_BAND)
+    grouped = summarise(banded, [*keys, "band"], size="count(*)", counts=f"map({counts})")
+    return grouped.selectExpr("* EXCEPT (counts)", "explode(counts) AS (series, trades)")
+
+
+def _selected_medians(rows: DataFrame, members: DataFrame, prices: Sequence[str]) -> DataFrame:
+    """The medians of those centres of `members` on which there are `rows`."""
+    middle = _middle_bands(_counted(rows, BOND_DAY, prices), members)
+    brackets = materialize(middle, largest="coalesce(max(size), 0)")
+    levels = _counted(rows, PRICE_LEVEL, prices)
     inside = join_on(levels, brackets.lookup, [*BOND_DAY, "series", "band"])
     candidates = inside.select(*_TARGET, "band", "below", "total", "rptd_pr", "trades")
     in_band = Ordering([*_TARGET, "band"], ["rptd_pr"])
@@ -249,30 +270,24 @@ def _selected_medians(levels: DataFrame, calendar: Calendar, prices: Sequence[st
             )
             results[f"{price}_{scope}"] = f"{lower} / 2 + {upper} / 2"
         results[f"{price}_trades"] = f"max(IF(series = '{price}', total, 0))"
-    return summarise(ranked, ["cusip_id", "centre AS trd_exctn_dt"], **results)
+    keys = ["cusip_id", "centre AS trd_exctn_dt"]
+    centres = summarise(ranked, keys, traded="any(scope = 'day')", **results)
+    return centres.filter("traded").drop("traded")
 
 
-def _middle_bands(levels: DataFrame, calendar: Calendar) -> DataFrame:
+def _middle_bands(daily: DataFrame, members: DataFrame) -> DataFrame:
     """For each median and each day that counts for it, the price bands that hold the middle.
 
-    Of the median's `total` trades, so many lie `below` the band, and it has so many `levels`.
+    Of the median's `total` trades, so many lie `below` the band, which has `size` rows.
     """
-    days = bond_day_windows(levels.filter("steps <= 1"), calendar).selectExpr(
-        "cusip_id",
-        "trd_exctn_dt AS centre",
-        "explode(sequence(window_start, window_end)) AS trd_exctn_dt",
-    )
-    scopes = "explode(IF(trd_exctn_dt = centre, array('day', 'window'), array('window')))"
-    members = materialize(derive(days, scope=scopes)).lookup
-    daily = summarise(levels, [*BOND_DAY, "series", "band"], trades="sum(trades)", size="count(*)")
     bands = summarise(
         join_on(daily, members, BOND_DAY).repartition(*_TARGET),
         [*_TARGET, "band"],
         trades="sum(trades)",
-        levels="sum(size)",
+        size="sum(size)",
     )
     ranked = with_running_totals(bands, Ordering(_TARGET, ["band"]), ["trades"])
     placed = derive(ranked, below="trades_so_far - trades", total="trades_total")
     middle = placed.filter("total BETWEEN 2 * below AND 2 * trades_so_far")
-    brackets = middle.select(*_TARGET, "band", "below", "total", "levels")
+    brackets = middle.select(*_TARGET, "band", "below", "total", "size")
     return join_on(brackets, members, ["cusip_id", "centre", "scope"])

@@ -14,7 +14,7 @@ from bondsieve.operators import calendar, daily, medians, optional_filters, pric
 from bondsieve.operators.ordering import GROUP_ROWS_SETTING
 from bondsieve.schemas import ENHANCED, HOLIDAYS
 from tests.builders import table, trades, values
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 
 CLOSED = ["2013-07-04"]
 
@@ -135,6 +135,19 @@ def test_a_crowded_month_leaves_other_days_ordinary_and_sorts_few_prices(
         assert median == statistics.median(around)
 
 
+def test_rows_around_a_crowded_month_are_set_aside_and_not_read_again(
+    spark, holidays, tmp_path, capsys
+):
+    trades(spark, *random_trades(400)).select(*prices.TICK).write.parquet(str(tmp_path / "ticks"))
+    ticks, days = spark.read.parquet(str(tmp_path / "ticks")), calendar.Calendar(holidays)
+    with settings(spark, {GROUP_ROWS_SETTING: 150}):
+        taken = medians.take_medians(ticks, days, medians.crowded_months(ticks))
+    assert 0 < taken.heavy_days.rows
+    taken.per_row().explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert_same_rows(taken.per_row(), medians.take_medians(ticks, days, None).per_row())
+
+
 def test_approximate_medians_stay_within_their_rank_error(spark, holidays):
     sizes = [1, 2, 3, 100, 127, 128, 129, 130, 131, 200, 255, 257, 385, 1_000, 40_000]
     rows = random_trades(15_000) + [

@@ -22,10 +22,17 @@ DEFAULT_FILTER_BYTES = 32 << 20
 
 # With four keys to a word, about one row in 200 passes in vain.
 _KEYS_PER_WORD = 4
+# With more than this, over half of all rows pass.
+_MOST_KEYS_PER_WORD = 29
 _BITS_PER_KEY = 4
 _WORDS_PER_PAGE = 4096
 
 
+def is_selective(table: Materialized) -> bool:
+    """Whether the largest allowed filter would hold back most of the keys that `table` lacks."""
+    return table.rows <= _MOST_KEYS_PER_WORD * _most_words(table.frame.sparkSession)
+
+
 def might_contain(table: Materialized, keys: Sequence[str]) -> Column:
     """A test of a row's own `keys` that is true if `table` has them, and else nearly always false.
 

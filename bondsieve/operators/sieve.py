@@ -3,7 +3,8 @@
 Half a percent of a large table is too much to broadcast, and no reason to shuffle the rest. So a
 Bloom filter sets the possible matches apart where they are read. Only these meet the exact join,
 in which a frequent key is split over lanes. All other rows stay in their tasks, at the price of a
-second scan, so they should come from a stored table.
+second scan, so they should come from a stored table. Keys that would saturate the largest filter
+get none: it would spare little of the shuffle, and still cost that scan.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondsieve.operators.bloom import might_contain
+from bondsieve.operators.bloom import is_selective, might_contain
 from bondsieve.operators.joins import join_on
 from bondsieve.operators.skew import Skewed
 from bondsieve.storage.scratch import Materialized, broadcast_limit, is_small, materialize
@@ -36,7 +37,9 @@ def sieved_join(
         table = materialize(table)
     if table.rows <= broadcast_limit(rows.sparkSession):
         return join_on(rows, table.lookup, keys, how, only)
-    may_match = F.expr(f"({only}) IS TRUE") & might_contain(table, keys)
+    may_match = F.expr(f"({only}) IS TRUE")
+    if is_selective(table):
+        may_match &= might_contain(table, keys)
     joined = Skewed(rows.filter(may_match), keys).join_on(table.frame, how)
     if how in ("inner", "semi"):
         return joined

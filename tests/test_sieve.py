@@ -29,9 +29,12 @@ def table(rows):
     return materialize(chosen.distinct().selectExpr("*", "explode(array('a', 'b')) AS note"))
 
 
-@pytest.mark.parametrize("filter_bytes", [DEFAULT_FILTER_BYTES, 8], ids=["roomy", "saturated"])
+@pytest.mark.parametrize("kind", ["roomy", "saturated", "left out"])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_the_sieve_changes_no_result(spark, rows, table, how, filter_bytes):
+def test_the_sieve_changes_no_result(spark, rows, table, how, kind, monkeypatch):
+    filter_bytes = DEFAULT_FILTER_BYTES if kind == "roomy" else 8
+    if kind == "saturated":
+        monkeypatch.setattr("bondsieve.operators.sieve.is_selective", lambda table: True)
     only = "nullif(number % 3, 1) != 0"
     with settings(spark, {**NOTHING_IS_SMALL, FILTER_BYTES_SETTING: filter_bytes}):
         sieved = sieved_join(rows, table, KEYS, how, only)
@@ -63,6 +66,15 @@ def test_few_rows_besides_the_matches_reach_the_exchange(spark):
     assert kept.count() == 199_000
 
 
+@pytest.mark.parametrize(("filter_bytes", "scans"), [(400, 2), (200, 1)])
+def test_too_many_keys_for_a_filter_spare_the_second_scan(spark, capsys, filter_bytes, scans):
+    with settings(spark, {**NOTHING_IS_SMALL, FILTER_BYTES_SETTING: filter_bytes}):
+        kept = sieved_join(spark.range(20_000), spark.range(0, 20_000, 20), ["id"], "anti")
+    kept.explain()
+    assert capsys.readouterr().out.count("Range (0, 20000, step=1,") == scans
+    assert kept.count() == 19_000
+
+
 def test_an_empty_side(spark, rows, table):
     with settings(spark, NOTHING_IS_SMALL):
         assert sieved_join(rows, table.frame.limit(0), KEYS, "anti").count() == 6000

@@ -23,7 +23,13 @@ from bondsieve.session import shuffle_partitions
 
 # An anchor at `at` in a batch's bytes, and the starts of the first and last window that it serves.
 ANCHOR = np.dtype([("hash", "u8"), ("row", "i4"), ("at", "i4"), ("first", "i4"), ("last", "i4")])
-_SIGHTING = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("position", "i4"), ("repeated", "?")])
+# Equal anchors in a row, as periodic text has them, are one sighting over `span` further bytes.
+_SIGHTING = np.dtype(
+    [("hash", "u8"), ("doc_id", "i8"), ("position", "i4"), ("span", "u2"), ("repeated", "?")]
+)
+
+SPAN_BITS = 16
+"""A range of anchors is one number: its first position, followed by its span in so many bits."""
 
 _BLOCK_WINDOWS = 1 << 15
 _PLACE_BITS = np.uint64((1 << 17) - 1)
@@ -53,7 +59,7 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator
 
 
 def recurring_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """`doc_id` and the byte `positions` of its anchors whose substring may occur more than once."""
+    """`doc_id` and the `ranges` of its anchors whose substring may occur more than once."""
     corpus_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     needed = math.ceil(corpus_bytes * 4 / window / _SIGHTINGS_AT_ONCE)
     buckets = max(needed, shuffle_partitions(docs.sparkSession))
@@ -63,10 +69,25 @@ def recurring_anchors(docs: DataFrame, window: int) -> DataFrame:
     return (
         ordered.mapInArrow(deal, "bucket long, sightings binary")
         .groupBy("bucket")
-        .applyInArrow(_keep_recurring, "doc_id long, position int")
+        .applyInArrow(_keep_recurring, "doc_id long, range long")
         .groupBy("doc_id")
-        .agg(F.collect_set("position").alias("positions"))
+        .agg(F.collect_set("range").alias("ranges"))
+    )
+
+
+def listed_anchors(
+    data: np.ndarray, offsets: np.ndarray, window: int, ranges: pa.ListArray
+) -> Iterator[np.ndarray]:
+    """Those of `find_anchors` that lie in their text's `ranges` from `recurring_anchors`."""
+    owners = ranges.value_parent_indices().to_numpy()
+    positions, spans = np.divmod(ranges.flatten().to_numpy(), 1 << SPAN_BITS)
+    starts, ends = (
+        np.sort(np.minimum(offsets[owners] + edges, offsets[owners + 1]))
+        for edges in (positions, positions + spans + 1)
     )
+    for found in find_anchors(data, offsets, window):
+        places = found["at"].astype(np.int64)
+        yield found[starts.searchsorted(places, "right") > ends.searchsorted(places, "right")]
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -96,10 +117,14 @@ def _sightings(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.nd
         data, offsets = flat_bytes(batch["text"])
         doc_ids = batch["doc_id"].to_numpy()
         for anchors in find_anchors(data, offsets, window):
-            sightings = np.zeros(len(anchors), _SIGHTING)
-            sightings["hash"] = anchors["hash"]
-            sightings["doc_id"] = doc_ids[anchors["row"]]
-            sightings["position"] = anchors["at"] - offsets[anchors["row"]]
+            runs = run_offsets(anchors[["hash", "row"]])
+            firsts = anchors[runs[:-1]]
+            sightings = np.zeros(len(firsts), _SIGHTING)
+            sightings["hash"] = firsts["hash"]
+            sightings["doc_id"] = doc_ids[firsts["row"]]
+            sightings["position"] = firsts["at"] - offsets[firsts["row"]]
+            sightings["span"] = anchors["at"][runs[1:] - 1] - firsts["at"]
+            sightings["repeated"] = sightings["span"] > 0
             yield sightings
 
 
@@ -123,8 +148,9 @@ def _deal_sightings(
 
 def _keep_recurring(bucket: pa.Table) -> pa.Table:
     sightings, _ = _mark_repeated(joined_items(bucket["sightings"], _SIGHTING))
-    recurring = sightings["repeated"]
-    return pa.table({name: sightings[name][recurring] for name in ("doc_id", "position")})
+    recurring = sightings[sightings["repeated"]]
+    ranges = recurring["position"].astype(np.int64) << SPAN_BITS | recurring["span"]
+    return pa.table({"doc_id": recurring["doc_id"].copy(), "range": ranges})
 
 
 def _mark_repeated(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

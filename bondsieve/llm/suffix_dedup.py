@@ -10,6 +10,8 @@ Copies within a run are settled before the exchange. An anchor that is frequent
 range is replaced by the suffixes at each of its windows, which spread over many tasks. A sample
 finds most such anchors beforehand. Any part that still proves too large is handed on unmerged,
 and goes through the same steps again by its windows.
+
+A text is shuffled only if it may have a repeat. Bloom filters keep the others in their tasks.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondsieve.functions.frames import summarise, union_all, unused_name
-from bondsieve.llm.anchors import anchor_length, find_anchors, recurring_anchors
-from bondsieve.llm.batches import flat_bytes, gathered, joined_items, offsets_of, run_offsets, utf8
+from bondsieve.functions.frames import derive, summarise, union_all, unused_name
+from bondsieve.llm.anchors import SPAN_BITS, anchor_length, listed_anchors, recurring_anchors
+from bondsieve.llm.batches import flat_bytes, gathered, offsets_of, run_offsets, utf8
 from bondsieve.llm.suffix_runs import (
     EXTENT,
     ORIGIN,
@@ -43,6 +45,7 @@ from bondsieve.llm.suffix_runs import (
     suffix_layout,
 )
 from bondsieve.llm.workers import prepare_workers
+from bondsieve.operators.bloom import is_selective, might_contain
 from bondsieve.session import shuffle_partitions
 from bondsieve.storage.scratch import Materialized, materialize_as_table, releasing_shuffles
 
@@ -50,6 +53,8 @@ MAX_RANGES = 1 << 15
 _SAMPLES_PER_RANGE = 16
 _CROWDED_SAMPLES = 6
 _TOLERATED_EXCESS = 4
+_SUFFIXES_PER_PARTITION = 1 << 19
+_STRETCH_BYTES = 1 << 16
 _SIGN_BIT = np.uint64(1 << 63)
 _SPANS = pa.schema(
     {"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int32(), "end": pa.int32()}
@@ -74,6 +79,10 @@ class _Routing:
     crowded: np.ndarray | None
     crowd_parts: int
 
+    @property
+    def parts(self) -> int:
+        return (len(self.splitters) + 1) * self.lanes + self.crowd_parts
+
     def anchors(self, suffixes: np.ndarray) -> np.ndarray:
         return as_strings(suffixes["ahead"][:, : anchor_length(self.window)])
 
@@ -118,7 +127,7 @@ def without_repeats(
     return cut.drop(*rows.columns[len(docs.columns) :])
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int, suffixes_per_task: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_bytes: int, suffixes_per_task: int) -> Materialized:
     """`doc_id`, the checksum of the text as `version`, and `starts` and `ends` of its repeats."""
     if not 16 <= min_bytes < 1 << 15:
         raise ValueError("min_bytes must be at least 16 and below 32,768")
@@ -129,12 +138,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int, suffixes_per_task: int) -> D
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     with releasing_shuffles(spark):
         anchors = materialize_as_table(
-            recurring_anchors(texts, min_bytes), suffixes="coalesce(sum(size(positions)), 0)"
+            recurring_anchors(texts, min_bytes), suffixes="coalesce(sum(size(ranges)), 0)"
         )
         count = anchors.figures["suffixes"]
         routing = _plan_routing(texts, anchors.frame, count, min_bytes, suffixes_per_task)
         listed = (
-            texts.join(anchors.frame.hint("merge"), "doc_id")
+            texts.where(_may_be_among(anchors))
+            .join(anchors.frame.hint("merge"), "doc_id")
             .withColumn("version", F.crc32("text"))
             .sortWithinPartitions("doc_id", "version")
         )
@@ -146,21 +156,32 @@ def repeated_spans(docs: DataFrame, min_bytes: int, suffixes_per_task: int) -> D
             # In a fixed order, a task that is run again settles the same copies again.
             in_order = runs.sortWithinPartitions("extents")
             passes.append(_sort_and_merge(in_order, _handed_on, by_window, suffixes_per_task))
-    spans = union_all(merged.frame for merged in passes).where("part IS NULL")
-    lists = {"starts": "collect_list(start)", "ends": "collect_list(end)"}
-    return summarise(spans, ["doc_id", "version"], **lists)
+        spans = union_all(merged.frame for merged in passes).where("part IS NULL")
+        lists = {"starts": "collect_list(start)", "ends": "collect_list(end)"}
+        return materialize_as_table(summarise(spans, ["doc_id", "version"], **lists))
+
+
+def _may_be_among(documents: Materialized) -> Column:
+    """True for every row whose `doc_id` is among `documents`, and for few others."""
+    return might_contain(documents, ["doc_id"]) if is_selective(documents) else F.lit(True)
 
 
 def _sort_and_merge(rows: DataFrame, read: _Reader, routing: _Routing, size: int) -> Materialized:
     """Spans of repeats, and runs with the `unmerged` suffixes of the parts that were too large."""
 
     def merge(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _merge_or_hand_on(runs, routing.window, _TOLERATED_EXCESS * size)
-
-    shared = rows.sparkSession.sparkContext.broadcast(routing)
+        batches = (batch.drop_columns("task") for batch in runs)
+        yield from _merge_or_hand_on(batches, shared.value.window, _TOLERATED_EXCESS * size)
+
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast(routing)
+    tasks = max(shuffle_partitions(spark), routing.parts * size // _SUFFIXES_PER_PARTITION)
+    sent = rows.mapInArrow(partial(_sorted_runs, read=read, shared=shared, size=size), RUN_SCHEMA)
+    # The parts are dealt in turn. By their hash, several would meet in one task and none in others.
     merged = (
-        rows.mapInArrow(partial(_sorted_runs, read=read, shared=shared, size=size), RUN_SCHEMA)
-        .groupBy("part")
+        derive(sent, task=f"INT(pmod(part, {tasks}))")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "part")
         .applyInArrow(merge, f"doc_id long, version long, start int, end int, {RUN_SCHEMA}")
     )
     return materialize_as_table(merged, unmerged=f"sum(length(extents)) DIV {EXTENT.itemsize}")
@@ -174,9 +195,10 @@ def _plan_routing(
     ranges = min(parts, MAX_RANGES)
     wanted = ranges * _SAMPLES_PER_RANGE
     drawn = (
-        anchors.select("doc_id", F.explode("positions").alias("position"))
+        anchors.select("doc_id", F.explode("ranges").alias("range"))
         .sample(min(1.0, wanted / max(count, 1)), seed=0)
         .limit(2 * wanted)
+        .selectExpr("doc_id", f"INT(shiftright(range, {SPAN_BITS})) AS position")
     )
     prefixes = texts.join(F.broadcast(drawn), "doc_id").selectExpr(
         f"substring(CAST(text AS BINARY), position + 1, {anchor_length(window)})"
@@ -201,18 +223,13 @@ def _deal(keys: np.ndarray, count: int) -> np.ndarray:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
-    """The suffixes at the listed `positions` of each text."""
+    """The suffixes in the listed `ranges` of each text."""
     reach = window - anchor_length(window)
     for batch in batches:
         data, offsets = flat_bytes(batch["text"])
-        owners = batch["positions"].value_parent_indices().to_numpy()
-        places = offsets[owners] + batch["positions"].flatten().to_numpy()
-        listed = np.zeros(len(data), bool)
-        listed[places[places < offsets[owners + 1]]] = True
         surroundings = sliding_window_view(np.pad(data, (reach, window)), reach + window)
         documents = batch["doc_id"].to_numpy().view(np.uint64) ^ _SIGN_BIT
-        for found in find_anchors(data, offsets, window):
-            anchors = found[listed[found["at"]]]
+        for anchors in listed_anchors(data, offsets, window, batch["ranges"]):
             suffixes = np.empty(len(anchors), suffix_layout(window, reach))
             extent, around = suffixes["extent"], surroundings[anchors["at"]]
             extent["length"] = anchors["last"] + window - anchors["at"]
@@ -255,9 +272,14 @@ def _sort(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _runs(
     suffixes: np.ndarray, parts: np.ndarray, copies: np.ndarray, chosen: np.ndarray
 ) -> pa.RecordBatch:
-    """The runs of the `chosen` suffixes. Copies need no partner and are spread over all runs."""
-    used = np.unique(parts)
-    parts = np.where(copies, np.resize(used, len(parts)), parts)
+    """The runs of the `chosen` suffixes.
+
+    Copies need no partner. They go to any run, by stretches of text, so that their spans join up.
+    """
+    used, origin = np.unique(parts), suffixes["extent"]["origin"]
+    stretch = origin["version"].astype(np.int64) + origin["position"] // _STRETCH_BYTES
+    stretch += (origin["document"] % np.uint64(len(used))).astype(np.int64)
+    parts = np.where(copies, used[stretch % len(used)], parts)
     order = np.flatnonzero(chosen)[np.argsort(parts[chosen], kind="stable")]
     return front_code(suffixes[order], parts[order], copies[order])
 
@@ -304,16 +326,18 @@ def _padded(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _spans_of(extents: np.ndarray) -> pa.RecordBatch:
+    """The bytes that the extents cover. Those of one text that overlap or touch are one span."""
     origin = extents["origin"]
-    position = origin["position"].astype(np.int32)
-    return pa.record_batch(
-        {
-            "doc_id": (origin["document"] ^ _SIGN_BIT).view(np.int64),
-            "version": origin["version"].astype(np.int64),
-            "start": position - extents["before"],
-            "end": position + extents["length"],
-        }
-    )
+    doc_ids = (origin["document"] ^ _SIGN_BIT).view(np.int64)
+    versions, position = origin["version"].astype(np.int64), origin["position"].astype(np.int32)
+    starts, ends = position - extents["before"], position + extents["length"]
+    by_start, by_end = (np.lexsort((edges, versions, doc_ids)) for edges in (starts, ends))
+    doc_ids, versions, starts = doc_ids[by_start], versions[by_start], starts[by_start]
+    ends = ends[by_end]
+    opens = np.ones(len(extents), bool)
+    opens[1:] = (np.diff(doc_ids) != 0) | (np.diff(versions) != 0) | (starts[1:] > ends[:-1])
+    columns = [doc_ids[opens], versions[opens], starts[opens], ends[np.roll(opens, -1)]]
+    return pa.record_batch(columns, schema=_SPANS)
 
 
 def _repeated_extents(
@@ -345,11 +369,13 @@ def _with_remainder(
 ) -> tuple[DataFrame, Column]:
     """`docs` with a last column of their repeats, and what is left of each text without them."""
     name = unused_name("repeats", docs.columns)
-    spans = repeated_spans(docs, min_bytes, suffixes_per_task).select(F.struct("*").alias(name))
-    found = F.col(name)
+    spans = repeated_spans(docs, min_bytes, suffixes_per_task)
+    may_repeat, found = _may_be_among(spans), F.col(name)
     same_row = (F.col("doc_id") == found["doc_id"]) & (F.crc32("text") == found["version"])
     remainder = F.arrow_udf(_remainders, _REMAINDER)("text", found["starts"], found["ends"])
-    return docs.join(spans.hint("merge"), same_row, "left"), remainder
+    packed = spans.frame.select(F.struct("*").alias(name))
+    joined = docs.where(may_repeat).join(packed.hint("merge"), same_row, "left")
+    return joined.union(docs.where(~may_repeat).withColumn(name, F.lit(None))), remainder
 
 
 def _remainders(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ that band are sorted. The other days of the same bond stay ordinary.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,13 +29,14 @@ from bondsieve.operators.calendar import (
 from bondsieve.operators.joins import join_on
 from bondsieve.operators.ordering import BLOCK, Ordering, crowded_groups, with_running_totals
 from bondsieve.schemas import BOND_DAY
-from bondsieve.storage.scratch import Materialized, materialize
+from bondsieve.storage.scratch import Materialized, broadcast_if_small, materialize
 
 PRICE_LEVEL = (*BOND_DAY, "rptd_pr")
 
 SUMMARY_POINTS = 128
 """The quantiles that stand for a day in `approximate_window_medians`."""
 
+_BOND_MONTH = ("cusip_id", "month_start")
 _SKETCH_ACCURACY = 2000
 _STRETCH_TRADING_DAYS = 32
 # Rises with the price, by one for each hundredth of a percent.
@@ -90,21 +91,27 @@ def take_medians(
     calendar: Calendar,
     crowded: DataFrame | None,
     prices: Sequence[str] = ("rptd_pr",),
+    prepare: Callable[[DataFrame], DataFrame] = lambda months: months.drop("month_start"),
 ) -> Medians:
     """Medians of narrow `rows`, whose `crowded_months` are given.
 
     Each of the `prices` columns is `rptd_pr` on the rows that count for it, and null elsewhere.
     Rows that come partitioned by the `BLOCK` of their bond and month are gathered where they are.
     Those around a crowded month are set aside once, so no step of the selection reads all rows.
+    `prepare` gets whole bond-months after that parting, so a crowded month passes it only once.
     """
     if crowded is None:
-        return Medians(_array_medians(rows, calendar, prices))
+        return Medians(_array_medians(prepare(rows), calendar, prices))
+    dated = rows if "month_start" in rows.columns else rows.selectExpr("*", MONTH_START)
     nearby = materialize(_days_around(crowded, calendar))
-    uncrowded = join_on(rows, nearby.lookup, BOND_DAY, "left").filter("steps IS DISTINCT FROM 0")
-    days = _array_medians(uncrowded, calendar, prices).filter("steps IS DISTINCT FROM 1")
+    uncrowded = prepare(join_on(dated, crowded, _BOND_MONTH, "anti"))
+    marked = join_on(uncrowded, nearby.lookup, BOND_DAY, "left")
+    days = _array_medians(marked, calendar, prices).filter("steps IS DISTINCT FROM 1")
 
+    months = broadcast_if_small(nearby.frame.selectExpr("cusip_id", MONTH_START), nearby.rows)
+    around = prepare(join_on(dated, months, _BOND_MONTH, "semi")).drop(BLOCK)
     steps = [
-        partial(materialize, join_on(rows.drop(BLOCK), nearby.lookup, BOND_DAY)),
+        partial(materialize, join_on(around, nearby.lookup, BOND_DAY)),
         partial(materialize, _member_days(nearby.frame.filter("steps <= 1"), calendar)),
     ]
     aside, members = side_by_side(rows.sparkSession, steps)

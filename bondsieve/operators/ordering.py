@@ -105,13 +105,14 @@ def in_blocks(rows: DataFrame, ordering: Ordering) -> DataFrame:
     return derive(pieces, **{BLOCK: f"xxhash64({', '.join(ordering.block_keys)}, _piece)"})
 
 
-def with_adjacent(
+def adjacency(
     blocked: DataFrame, ordering: Ordering, value: str, before: str, after: str
-) -> DataFrame:
-    """Add to the rows of `in_blocks` the `value` of the row `before` and `after` each, or null.
+) -> Callable[[DataFrame], DataFrame]:
+    """A step for any whole blocks of `in_blocks`: add the `value` `before` and `after` each row.
 
     What lies beyond each block's edges is found first and joined in. So all rows are shuffled just
     once, by `BLOCK`, or not at all if they are stored by it, and a later step can use that too.
+    Crowded blocks take the step apart from the others, so then the edges are saved for both.
     """
     keys = [*ordering.block_keys, "_piece"]
     nulls_last = (f"{name} IS NULL, {name}" for name in map(quoted, ordering.order))
@@ -124,12 +125,18 @@ def with_adjacent(
         f"lag(_last._value) {across} AS {before}",
         f"lead(_first._value) {across} AS {after}",
     )
+    if ordering.crowded is not None:
+        beyond = materialize(beyond).frame.hint("merge")
     within = over([BLOCK, *keys], ordering.order)
     adjacent = {
         name: f"IF({look}(true) {within}, {look}({value}) {within}, {name})"
         for name, look in [(before, "lag"), (after, "lead")]
     }
-    return derive(join_by_route(blocked, beyond, BLOCK, keys, "left"), **adjacent).drop("_piece")
+
+    def with_adjacent(blocks: DataFrame) -> DataFrame:
+        return derive(join_by_route(blocks, beyond, BLOCK, keys, "left"), **adjacent).drop("_piece")
+
+    return with_adjacent
 
 
 def with_nearest_values(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:

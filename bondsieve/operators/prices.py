@@ -22,13 +22,13 @@ from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.frames import derive, summarise
 from bondsieve.operators.calendar import MONTH_START, Calendar
 from bondsieve.operators.joins import join_on, with_match
-from bondsieve.operators.medians import PRICE_LEVEL, crowded_months, take_medians, with_medians
+from bondsieve.operators.medians import Medians, crowded_months, take_medians, with_medians
 from bondsieve.operators.ordering import (
     BLOCK,
     Ordering,
+    adjacency,
     group_limit,
     in_blocks,
-    with_adjacent,
     with_neighbours,
     with_row_numbers,
 )
@@ -162,9 +162,8 @@ def filter_prices(
         crowded = materialize(large).lookup
 
     tested = trades.filter(passes)
-    adjacent = adjacent_ticks(tested, crowded, None if is_small(trades) else store)
-    calm = adjacent.selectExpr(*TICK, BLOCK, f"IF({is_spike(cutoff)}, NULL, rptd_pr) AS calm")
-    judged = take_medians(calm, calendar, crowded, ["calm"]).per_row()
+    store = None if is_small(trades) else store
+    judged = calm_medians(tested, calendar, crowded, {"calm": cutoff}, store).per_row()
     failing = judged.filter(f"calm IS NULL OR NOT {is_near(['calm_window', 'calm_day'], cutoff)}")
     verdict = "IF(calm <=> rptd_pr, 'median', 'reversal') AS dropped_by"
     rejected = materialize(
@@ -181,14 +180,24 @@ def filter_prices(
     return FilteredTrades(tested, replace(rejected, frame=rejected.frame.drop("copies")), figures)
 
 
-def adjacent_ticks(
-    trades: DataFrame, crowded: DataFrame | None, store: TickStore | None = None
-) -> DataFrame:
-    """All ticks with their `price_before` and `price_after`, partitioned by `BLOCK`."""
+def calm_medians(
+    trades: DataFrame,
+    calendar: Calendar,
+    crowded: DataFrame | None,
+    cutoffs: Mapping[str, float],
+    store: TickStore | None = None,
+) -> Medians:
+    """Medians of the ticks, with a price column per named cutoff that is null on its spikes."""
     ticks, ordering = _in_trade_order(trades.selectExpr(*TICK), crowded)
     arrange = partial(in_blocks, ticks, ordering)
     blocked = arrange() if store is None else store(arrange, BLOCK, ordering.order)
-    return with_adjacent(blocked, ordering, "rptd_pr", "price_before", "price_after")
+    with_adjacent = adjacency(blocked, ordering, "rptd_pr", "price_before", "price_after")
+    calm = [f"IF({is_spike(cutoff)}, NULL, rptd_pr) AS {name}" for name, cutoff in cutoffs.items()]
+
+    def with_calm_prices(months: DataFrame) -> DataFrame:
+        return with_adjacent(months).selectExpr(*TICK, BLOCK, *calm)
+
+    return take_medians(blocked, calendar, crowded, list(cutoffs), with_calm_prices)
 
 
 def spikes_until_none(trades: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
@@ -230,12 +239,7 @@ def cutoff_sweep(
     """
     crowded = crowded_months(trades)
     cutoffs = {f"calm_{percent}": percent / 100 for percent in percentages}
-    calm = adjacent_ticks(trades, crowded).selectExpr(
-        *PRICE_LEVEL,
-        BLOCK,
-        *(f"IF({is_spike(cutoff)}, NULL, rptd_pr) AS {name}" for name, cutoff in cutoffs.items()),
-    )
-    tested = take_medians(calm, Calendar(holidays), crowded, list(cutoffs)).per_row()
+    tested = calm_medians(trades, Calendar(holidays), crowded, cutoffs).per_row()
 
     per_day, overall, rows = {"trades": "count(*)"}, {}, []
     for percent, (name, cutoff) in zip(percentages, cutoffs.items(), strict=True):

@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from bondsieve.operators import academic_post, enhanced_pre, interdealer, medians
-from bondsieve.operators.calendar import Calendar
-from bondsieve.operators.prices import adjacent_ticks, filter_prices
+from bondsieve.operators.calendar import MONTH_START, Calendar
+from bondsieve.operators.ordering import GROUP_ROWS_SETTING
+from bondsieve.operators.prices import calm_medians, filter_prices
 from bondsieve.queries import academic, enhanced_sql, prices
 from bondsieve.sources.tables import Tables
 from bondsieve.storage.scratch import BROADCAST_ROWS_SETTING, materialize
@@ -17,6 +18,7 @@ from bondsieve.storage.stages import Stages
 from tests.support import assert_same_rows, run_and_list_shuffles, run_sql, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+CUTOFFS = {"calm": 0.1}
 
 
 def plan_of(frame, capsys, mode="simple"):
@@ -99,13 +101,29 @@ def test_only_dealer_buys_that_may_stay_meet_the_join_with_the_lots(spark, small
     assert_same_rows(once, interdealer.drop_mirrored_buys(trades))
 
 
+def test_ticks_of_crowded_months_are_not_ordered_again_for_the_ordinary_days(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    calendar = Calendar(tables.holidays)
+    with settings(spark, {GROUP_ROWS_SETTING: 25}):
+        crowded = medians.crowded_months(tables.trades)
+        taken = calm_medians(tables.trades, calendar, crowded, CUTOFFS)
+    dated = tables.trades.selectExpr("*", MONTH_START)
+    others = dated.join(crowded, crowded.columns, "anti").count()
+    shuffles = run_and_list_shuffles(taken.ordinary_days)
+    moved = sum(rows for columns, rows in shuffles if "trd_exctn_tm" in columns)
+    assert moved == others < tables.trades.count()
+    assert sum("trd_exctn_dt" in columns for columns, _ in shuffles) == 2
+    plain = calm_medians(tables.trades, calendar, None, CUTOFFS)
+    assert_same_rows(taken.per_row(), plain.per_row())
+
+
 def test_saved_ticks_are_ordered_and_gathered_by_day_without_a_shuffle(spark, small_dir, tmp_path):
     tables = Tables(spark, small_dir)
 
     def tick_shuffles(stages):
         store = partial(stages.bucketed, "ticks") if stages else None
-        ticks = adjacent_ticks(tables.trades, None, store)
-        judged = medians.take_medians(ticks, Calendar(tables.holidays), None).per_row()
+        taken = calm_medians(tables.trades, Calendar(tables.holidays), None, CUTOFFS, store)
+        judged = taken.per_row()
         return sum("trd_exctn_tm" in columns for columns, _ in run_and_list_shuffles(judged))
 
     first, restarted = (Stages(spark, str(tmp_path / "it's 100% odd")) for _ in range(2))

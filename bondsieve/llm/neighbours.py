@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by inner product, with one small-world graph per shard.
 
 The index is an ordinary table with a row of flat arrays per shard, so it can be written as Parquet
-and searched again. Queries visit every shard in blocks, and the shards' answers are merged.
+and searched again. A shard holds vectors of one of the `cells`, and a crowded cell has many shards.
+A query visits as many cells as the measured recall needs, and the shards' answers are merged.
+Vectors that don't have the commonest length share one more cell, which has no centroid.
 
 Rows have a `vec_id` and an `embedding`. One takes no part if its id is null, or its vector is null,
 empty, zero, or has a null or non-finite component. Of rows that share an id, the one with the
@@ -11,60 +13,119 @@ smallest vector counts. Only vectors of the same length are compared. No rows gi
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondsieve.functions.frames import derive
-from bondsieve.llm.batches import offsets_of
+from bondsieve.functions.frames import derive, summarise
+from bondsieve.llm.batches import gathered, offsets_of
+from bondsieve.llm.cells import fit_centroids, own_cells, probing_places
 from bondsieve.llm.small_world import SmallWorld
 from bondsieve.llm.workers import prepare_workers
 from bondsieve.session import shuffle_partitions
-from bondsieve.storage.scratch import materialize_as_table
+from bondsieve.storage.scratch import materialize_as_table, releasing_shuffles
 
-INDEX_SCHEMA = """shard int, dimension int, degree int, vectors binary, neighbours array<int>,
-    vec_ids array<long>, id_offsets array<long>"""
-_BLOCK_SCHEMA = "block int, dimension int, query_ids array<long>, queries binary"
+INDEX_SCHEMA = """shard int, dimension int, cell int, centroid binary, degree int, vectors binary,
+    neighbours array<int>, vec_ids array<long>, id_offsets array<long>"""
+MAX_CELLS = 4096
+_VISIT_SCHEMA = "first_shard int, last_shard int, dimension int, block int, queries binary"
+_OTHER_LENGTHS = -1
+_SAMPLES_PER_CELL = 32
 _TRIAL_QUERIES = 64
+_PROBING_TRIALS = 256
+# The part of the tolerated misses that may come from cells which a query passes over.
+_PROBING_MISSES = 0.2
 _SHARD_KEY = ("shard", "dimension")
-_USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
-    AND forall(embedding, x -> abs(x) < double('inf'))"""
+_USABLE = f"""vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
+    AND forall(embedding, x -> abs(x) <= {sys.float_info.max}D)"""
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The `cells` of an index that have `centroids`, and each cell's first and last `shards`."""
+
+    cells: list[int]
+    centroids: np.ndarray
+    shards: dict[int, tuple[int, int]]
+
+    @classmethod
+    def of(cls, index: DataFrame) -> _Layout:
+        ranges = summarise(index, ["cell", "centroid"], low="min(shard)", high="max(shard)")
+        rows = sorted(ranges.collect())
+        centroids = {row.cell: np.frombuffer(row.centroid, "<f8") for row in rows if row.centroid}
+        shards = {row.cell: (row.low, row.high) for row in rows}
+        return cls(list(centroids), np.array(list(centroids.values()), ndmin=2), shards)
+
+    @property
+    def dimension(self) -> int:
+        return self.centroids.shape[1]
+
+    def visitors(self, queries: np.ndarray, probes: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell that any of the `queries` visit, and which of them do."""
+        if queries["vector"].shape[1] == self.dimension:
+            probed = probing_places(queries["vector"], self.centroids) < probes
+            for place in np.flatnonzero(probed.any(axis=0)):
+                yield self.cells[place], queries[probed[:, place]]
+        elif _OTHER_LENGTHS in self.shards:
+            yield _OTHER_LENGTHS, queries
 
 
 def build_index(
-    vectors: DataFrame, shard_size: int = 8192, degree: int = 16, beam: int = 96
+    vectors: DataFrame,
+    shard_size: int = 8192,
+    degree: int = 16,
+    beam: int = 96,
+    sample_components: int = 1 << 22,
 ) -> DataFrame:
     """Index every usable row, in shards of about `shard_size` rows.
 
     A node gets `degree` links from a search `beam` nodes wide, and up to as many again from later
     nodes. Equal vectors are one node: node i stands for `vec_ids[id_offsets[i]:id_offsets[i + 1]]`.
+
+    The centroids are fitted on a sample of about `sample_components` numbers. Where that, or
+    `MAX_CELLS`, allows fewer cells than shards, each cell has several.
     """
     if not 2 <= degree <= beam:
         raise ValueError("degree must be at least 2 and at most the beam")
 
+    def cells_of(embeddings: pa.Array) -> pa.Array:
+        cells = np.full(len(embeddings), _OTHER_LENGTHS, np.int32)
+        fits = embeddings.value_lengths().to_numpy() == centroids.value.shape[1]
+        if fits.any():
+            cells[fits] = own_cells(_matrix(embeddings.filter(fits)), centroids.value)
+        return pa.array(cells)
+
     def index_shard(rows: pa.Table) -> pa.Table:
-        ids, matrix = _one_vector_per_id(rows)
-        distinct, owner = np.unique(matrix, axis=0, return_inverse=True)
+        members, cell = _one_vector_per_id(rows), rows["cell"][0].as_py()
+        distinct, owner = np.unique(members["vector"], axis=0, return_inverse=True)
         order = np.random.default_rng(0).permutation(len(distinct))
         node = np.argsort(order)[owner]
         graph = SmallWorld.build(distinct[order], degree, beam)
         return pa.table(
             {
-                "shard": rows["group"][:1],
-                "dimension": rows["dimension"][:1],
+                **{name: rows[name][:1] for name in (*_SHARD_KEY, "cell")},
+                "centroid": [b"" if cell == _OTHER_LENGTHS else centroids.value[cell].tobytes()],
                 "degree": pa.array([degree], pa.int32()),
                 "vectors": [graph.vectors.tobytes()],
                 "neighbours": [graph.flat()],
-                "vec_ids": [ids[np.argsort(node, kind="stable")]],
+                "vec_ids": [members["id"][np.argsort(node, kind="stable")]],
                 "id_offsets": [offsets_of(np.bincount(node))],
             }
         )
 
-    shards = _in_groups(vectors, shard_size)
-    return materialize_as_table(shards.applyInArrow(index_shard, INDEX_SCHEMA)).frame
+    spark, usable = vectors.sparkSession, _usable(vectors)
+    centroids = spark.sparkContext.broadcast(_centroids(usable, shard_size, sample_components))
+    single = summarise(usable, ["vec_id", "dimension"], embedding="min(embedding)")
+    with releasing_shuffles(spark):
+        placed = single.withColumn("cell", F.arrow_udf(cells_of, "int")("embedding"))
+        shards = _in_shards(materialize_as_table(placed).frame, shard_size).groupBy(*_SHARD_KEY)
+        return materialize_as_table(shards.applyInArrow(index_shard, INDEX_SCHEMA)).frame
 
 
 def search_index(
@@ -80,81 +141,180 @@ def search_index(
     Returns `query_id`, `rank` from 1, `vec_id` and the exact inner product in double precision as
     `score`. Ties go to the smaller id.
 
-    In every shard, some queries of every block are also answered by brute force, and the `beam` is
-    widened until it finds `min_recall` of those answers. With 1, the whole search is exact.
+    Some queries are also answered by brute force: over the whole index to choose how many cells to
+    probe, and in every shard and block to widen the `beam`. Both together find `min_recall` of
+    those answers. With 1, the whole search is exact.
     """
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = None
-        for row in (row for batch in batches for row in batch.to_struct_array()):
-            if not row["block"].is_valid:
-                shard = row
-            elif shard is not None and all(row[key] == shard[key] for key in _SHARD_KEY):
-                yield from _search_shard(shard, row, count, max(beam, 2 * count), min_recall)
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for (_, dimension), group in groupby(rows, _shard_key):
+            if (shard := next(group))["block"].is_valid:
+                continue
+            asked = (np.frombuffer(row["queries"].as_py(), _member(dimension)) for row in group)
+            for block in gathered(asked, block_size):
+                yield from _search_shard(shard, block, count, max(beam, 2 * count), shard_recall)
 
+    visits, shard_recall = plan_visits(index, queries, count, min_recall, block_size)
     shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
-    blocks = _in_groups(queries, block_size).applyInArrow(_pack_block, _BLOCK_SCHEMA)
-    visits = derive(blocks, shard=f"explode(sequence(0, {shards - 1}))")
     # Each graph reaches its task once, and the blocks of queries stream in behind it.
     found = (
         _spread(index.unionByName(visits, allowMissingColumns=True), "shard", shards)
         .sortWithinPartitions(*_SHARD_KEY, "block")
         .mapInArrow(search_shards, "query_id long, vec_id long, score double")
     )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
-    ranked = derive(found, rank=rank).where(F.col("rank") <= count)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return _best(found, count).select("query_id", "rank", "vec_id", "score")
 
 
-def _spread(rows: DataFrame, number: str, count: int) -> DataFrame:
-    """Deal the `count` values of the column `number` evenly over tasks, however small they are."""
-    return rows.repartitionById(min(count, shuffle_partitions(rows.sparkSession)), number)
+def plan_visits(
+    index: DataFrame, queries: DataFrame, count: int, min_recall: float, block_size: int
+) -> tuple[DataFrame, float]:
+    """The packed `queries` of each `block` for each `shard`, and the recall needed in a shard."""
 
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        keys = [rows[name][0].as_py() for name in ("dimension", "block")]
+        for cell, visitors in layout.value.visitors(_one_vector_per_id(rows), probes):
+            numbers = np.array([*layout.value.shards[cell], *keys], np.int32)
+            names = ["first_shard", "last_shard", "dimension", "block", "queries"]
+            yield pa.record_batch([*numbers[:, None], [visitors.tobytes()]], names)
 
-def _in_groups(vectors: DataFrame, size: int) -> GroupedData:
-    """The usable rows, dealt by id into groups of about `size`."""
+    usable, cells = _usable(queries), _Layout.of(index)
+    probes, reached = _probes_needed(index, usable, cells, count, min_recall)
+    layout = index.sparkSession.sparkContext.broadcast(cells)
+    blocks = max(1, math.ceil(usable.count() / block_size))
+    dealt = _spread(derive(usable, block=f"INT(pmod(xxhash64(vec_id), {blocks}))"), "block", blocks)
+    visits = dealt.groupBy("block", "dimension").applyInArrow(visit, _VISIT_SCHEMA)
+    shard = "explode(sequence(first_shard, last_shard)) AS shard"
+    return visits.selectExpr(shard, "dimension", "block", "queries"), min_recall / reached
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
     prepare_workers(vectors.sparkSession)
-    usable = vectors.where(_USABLE).selectExpr(
+    return vectors.where(_USABLE).selectExpr(
         "bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS dimension"
     )
-    groups = max(1, math.ceil(usable.count() / size))
-    dealt = derive(usable, group=f"int(pmod(xxhash64(vec_id), {groups}))")
-    return _spread(dealt, "group", groups).groupBy("group", "dimension")
 
 
-def _one_vector_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and their vectors as the rows of a matrix."""
-    components = rows["embedding"].combine_chunks().flatten().to_numpy()
-    matrix = components.astype("<f8").reshape(len(rows), -1)
-    order = np.lexsort(matrix.T[::-1])
-    ids, first = np.unique(rows["vec_id"].to_numpy()[order], return_index=True)
-    return ids, matrix[order[first]]
+def _centroids(usable: DataFrame, shard_size: int, sample_components: int) -> np.ndarray:
+    """A centroid per shard of the vectors of the commonest length, as far as a sample allows."""
+    commonest = usable.groupBy("dimension").count().orderBy(F.desc("count"), "dimension").first()
+    if commonest is None:
+        return np.empty((0, 0))
+    dimension, rows = commonest
+    cells = min(MAX_CELLS, math.ceil(rows / shard_size))
+    wanted = max(_SAMPLES_PER_CELL, min(sample_components // dimension, cells * shard_size // 4))
+    drawn = f"dimension = {dimension} AND pmod(xxhash64(0, vec_id), {rows}) < {wanted}"
+    sample = usable.where(drawn).limit(2 * wanted).toArrow()["embedding"].combine_chunks()
+    if not len(sample):
+        return np.empty((0, 0))
+    return fit_centroids(_matrix(sample), min(cells, wanted // _SAMPLES_PER_CELL))
+
+
+def _in_shards(placed: DataFrame, size: int) -> DataFrame:
+    """Deal each cell's rows by id over as many consecutive shards of about `size` as it fills."""
+    counts = np.zeros(MAX_CELLS + 1, np.int64)
+    for cell, rows in placed.groupBy("cell").count().collect():
+        counts[cell - _OTHER_LENGTHS] = max(1, round(rows / size))
+    firsts = offsets_of(counts[: max(1, len(np.trim_zeros(counts, "b")))])
+    listed = f"array({', '.join(map(str, firsts))})"
+    first, end = (f"{listed}[cell + {step - _OTHER_LENGTHS}]" for step in (0, 1))
+    dealt = derive(placed, shard=f"INT({first} + pmod(xxhash64(vec_id), {end} - {first}))")
+    return _spread(dealt, "shard", max(1, int(firsts[-1])))
+
+
+def _probes_needed(
+    index: DataFrame, queries: DataFrame, layout: _Layout, count: int, min_recall: float
+) -> tuple[int, float]:
+    """How many cells a query must probe, and the share of the trials' true answers in those.
+
+    Passing over less than half of the cells isn't worth any miss, so then all are probed.
+    """
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (row for batch in batches for row in batch.to_struct_array()):
+            yield _nearest_nodes(shard, trials, count + 1)
 
+    everywhere = len(layout.cells), 1.0
+    if min_recall >= 1 or len(layout.cells) < 2:
+        return everywhere
+    placed = f"dimension = {layout.dimension}"
+    drawn = queries.where(placed).orderBy(F.xxhash64("vec_id"), "embedding").limit(_PROBING_TRIALS)
+    if not len(sample := drawn.toArrow()):
+        return everywhere
+    trials = _one_vector_per_id(sample)
+    graphless = index.where(placed).drop("neighbours")
+    found = graphless.mapInArrow(answer, "query_id long, vec_id long, score double, cell long")
+    best = _best(found.where("vec_id != query_id"), count).toArrow()
+    if not len(best):
+        return everywhere
+    trial = np.searchsorted(trials["id"], best["query_id"].to_numpy())
+    cell = np.searchsorted(layout.cells, best["cell"].to_numpy())
+    places = probing_places(trials["vector"], layout.centroids)[trial, cell]
+    reached = np.cumsum(np.bincount(places)) / len(places)
+    probes = 1 + int(np.argmax(reached >= 1 - _PROBING_MISSES * (1 - min_recall)))
+    return everywhere if 2 * probes > len(layout.cells) else (probes, float(reached[probes - 1]))
 
-def _pack_block(rows: pa.Table) -> pa.Table:
-    ids, matrix = _one_vector_per_id(rows)
-    return pa.table(
+
+def _nearest_nodes(shard: pa.StructScalar, queries: np.ndarray, count: int) -> pa.RecordBatch:
+    """The `count` nearest nodes of a shard to each query by brute force, under their first ids."""
+    scores = queries["vector"] @ _vectors_of(shard).T
+    nodes = np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count]
+    vec_ids, id_offsets = (shard[name].values.to_numpy() for name in ("vec_ids", "id_offsets"))
+    return pa.record_batch(
         {
-            "block": rows["group"][:1],
-            "dimension": rows["dimension"][:1],
-            "query_ids": [ids],
-            "queries": [matrix.tobytes()],
+            "query_id": np.repeat(queries["id"], nodes.shape[1]),
+            "vec_id": vec_ids[id_offsets[nodes.ravel()]],
+            "score": np.take_along_axis(scores, nodes, axis=1).ravel(),
+            "cell": np.full(nodes.size, shard["cell"].as_py()),
         }
     )
 
 
+def _best(found: DataFrame, count: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
+    return derive(found, rank=rank).where(F.col("rank") <= count)
+
+
+def _spread(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Deal the `count` values of the column `number` evenly over tasks, however small they are."""
+    return rows.repartitionById(min(count, shuffle_partitions(rows.sparkSession)), number)
+
+
+def _shard_key(row: pa.StructScalar) -> list[int]:
+    return [row[name].as_py() for name in _SHARD_KEY]
+
+
+def _member(dimension: int) -> np.dtype:
+    return np.dtype([("id", "<i8"), ("vector", "<f8", (dimension,))])
+
+
+def _matrix(embeddings: pa.ListArray) -> np.ndarray:
+    return embeddings.flatten().to_numpy().astype("<f8").reshape(len(embeddings), -1)
+
+
+def _vectors_of(shard: pa.StructScalar) -> np.ndarray:
+    return np.frombuffer(shard["vectors"].as_py(), "<f8").reshape(-1, shard["dimension"].as_py())
+
+
+def _one_vector_per_id(rows: pa.Table) -> np.ndarray:
+    """Each distinct `id`, in order, with its `vector`."""
+    matrix = _matrix(rows["embedding"].combine_chunks())
+    order = np.lexsort(matrix.T[::-1])
+    ids, first = np.unique(rows["vec_id"].to_numpy()[order], return_index=True)
+    members = np.empty(len(ids), _member(matrix.shape[1]))
+    members["id"], members["vector"] = ids, matrix[order[first]]
+    return members
+
+
 def _search_shard(
-    shard: pa.StructScalar, block: pa.StructScalar, count: int, beam: int, min_recall: float
+    shard: pa.StructScalar, block: np.ndarray, count: int, beam: int, min_recall: float
 ) -> Iterator[pa.RecordBatch]:
     """The `count` best rows of one shard for each query of one block."""
-    vectors, queries = (
-        np.frombuffer(packed.as_py(), "<f8").reshape(-1, shard["dimension"].as_py())
-        for packed in (shard["vectors"], block["queries"])
-    )
+    vectors, query_ids, queries = _vectors_of(shard), block["id"], block["vector"].copy()
     neighbours, vec_ids, id_offsets = (
         shard[name].values.to_numpy() for name in ("neighbours", "vec_ids", "id_offsets")
     )
-    query_ids = block["query_ids"].values.to_numpy()
     graph = SmallWorld.from_flat(vectors, neighbours, shard["degree"].as_py())
     trials = np.random.default_rng(0).permutation(queries)[:_TRIAL_QUERIES]
     beam = graph.widened(beam, trials, count + 1, min_recall)

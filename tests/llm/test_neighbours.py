@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from bondsieve.llm.neighbours import build_index, search_index
+from bondsieve.llm.neighbours import build_index, plan_visits, search_index
 from bondsieve.llm.small_world import SmallWorld
 from tests.llm import plain
 from tests.llm.corpus import with_clashing_columns
@@ -67,6 +67,33 @@ def test_the_beam_widens_until_a_full_shard_of_long_vectors_keeps_its_recall(spa
     assert answers(search_index(index, unseen, min_recall=1)) == exact
 
 
+def test_visits_grow_with_a_clustered_table_and_not_with_its_square(spark):
+    visited = []
+    for size in (2000, 8000):
+        chance, ids = np.random.default_rng(size), np.arange(size)
+        topics = chance.normal(size=(size // 50, 24))
+        vectors = chance.choice(topics, size) + 0.2 * chance.normal(size=(size, 24))
+        vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype("f4")
+        table = embeddings(spark, ids, vectors)
+        index, queries = build_index(table, shard_size=200), table.where("vec_id % 20 = 0")
+        found = answers(search_index(index, queries))
+        hits = [np.isin(plain.nearest(ids, vectors, key, 20), found[key]) for key in ids[::20]]
+        assert np.mean(hits) >= 0.95
+        visits, _ = plan_visits(index, queries, 20, 0.95, 2048)
+        visited.append(visits.selectExpr("sum(length(queries))").first()[0])
+    assert visited[1] <= 4**1.5 * visited[0]
+
+
+def test_a_crowded_cell_is_split_and_a_small_sample_still_indexes_every_row(spark):
+    vectors = np.random.default_rng(3).normal(size=(1200, 8)).astype("f4")
+    vectors[::2] = vectors[0]
+    index = build_index(embeddings(spark, range(1200), vectors), 100, sample_components=1024)
+    shards = index.select("cell", "vec_ids").collect()
+    assert len({row.cell for row in shards}) == 4
+    assert max(len(row.vec_ids) for row in shards) < 170
+    assert sorted(key for row in shards for key in row.vec_ids) == list(range(1200))
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [
         (0, [1, 0]),

@@ -14,7 +14,7 @@ from bondsieve.storage.csv_files import FILE, read_csv_files, write_csv_files
 from bondsieve.storage.files import Folder
 from bondsieve.storage.publishing import Publication
 from tests.builders import deliver, enhanced_post_reports, post_reports, pre_reports, table, values
-from tests.support import settings, stopping_at_move
+from tests.support import run_and_list_shuffles, settings, stopping_at_move
 
 OLD = {"kept/part": "old", "replaced/part": "old", "withdrawn/part": "old", "file.csv": "old"}
 NEW = {"replaced/other": "new", "added/part": "new", "file.csv": "new"}
@@ -122,3 +122,14 @@ def test_a_stopped_release_keeps_its_files_whole_and_is_finished(spark, holidays
     assert {file.name for file in output.glob("*.csv")} == {*DAILY_FILES, TRADES_FILE}
     assert released("enhanced_clean.csv") == sorted(released(TRADES_FILE)) == both
     assert released("academic_clean_100k.csv") == []
+
+
+def test_records_are_numbered_across_splits_and_files_without_a_shuffle(spark, tmp_path):
+    sizes = {"long.csv": 900, "short.csv": 3, "empty.csv": 0}
+    places = {name: range(1, size + 1) for name, size in sizes.items()}
+    deliver(tmp_path, {name: "\n".join(["number", *map(str, places[name]), ""]) for name in sizes})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        read = read_csv_files(spark, [f"{tmp_path}/{name}" for name in sizes], {"number": "int"})
+        assert not any("number" in columns for columns, _ in run_and_list_shuffles(read))
+    expected = [(name, place, place) for name in sorted(sizes) for place in places[name]]
+    assert values(read, "file_name", "row_no", "number") == expected

@@ -79,3 +79,13 @@ def test_an_empty_side(spark, rows, table):
     with settings(spark, NOTHING_IS_SMALL):
         assert sieved_join(rows, table.frame.limit(0), KEYS, "anti").count() == 6000
         assert sieved_join(rows.limit(0), table, KEYS, "left").isEmpty()
+
+
+def test_a_row_is_hashed_once_for_all_its_bits(spark, rows, table, capsys):
+    stored = materialize(rows.selectExpr("*", "'own' AS _digest")).frame
+    with settings(spark, NOTHING_IS_SMALL):
+        kept = sieved_join(stored, table, KEYS, "anti")
+    kept.explain()
+    probes = [line for line in capsys.readouterr().out.splitlines() if "shiftleft(" in line]
+    assert len(probes) == 2 and not any("xxhash64(" in probe for probe in probes)
+    assert kept.columns == stored.columns

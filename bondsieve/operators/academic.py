@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from bondsieve.functions.dates import real_date
-from bondsieve.functions.frames import aside_names, derive, quoted
+from bondsieve.functions.frames import aside_names, derive_once, quoted
 from bondsieve.operators import academic_post, academic_pre
 from bondsieve.operators.interdealer import LOT, drop_mirrored_sells
 from bondsieve.operators.parties import add_locked_in_sides, drop_wash_trades
@@ -96,7 +96,7 @@ def distinct_deals(pre_reports: DataFrame, post_reports: DataFrame) -> DataFrame
 
 def with_real_dates(trades: DataFrame) -> DataFrame:
     """Turn the execution date into a date, or into null where it is impossible."""
-    return derive(trades, trd_exctn_dt=real_date("trd_exctn_dt"))
+    return derive_once(trades, "trd_exctn_dt", real_date("trd_exctn_dt"))
 
 
 def _unified(trades: DataFrame, names: Mapping[str, str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bondsieve.functions.dates import real_date
 from bondsieve.operators import academic, academic_post, academic_pre, interdealer
 from bondsieve.operators.ordering import GROUP_ROWS_SETTING
 from bondsieve.storage.scratch import materialize
@@ -154,3 +155,14 @@ def test_each_dealer_buy_removes_the_earliest_mirrored_sell(spark):
     assert values(interdealer.drop_mirrored_sells(both_sides), "rec_ct_nb") == expected
     with settings(spark, {GROUP_ROWS_SETTING: 2}):
         assert values(interdealer.drop_mirrored_sells(both_sides), "rec_ct_nb") == expected
+
+
+def test_a_date_is_converted_once_however_often_it_is_tested(spark, capsys):
+    days = [20110228, 20110231, None]
+    stored = materialize(pre_reports(spark, *({"trd_exctn_dt": day} for day in days))).frame
+    dated = academic.with_real_dates(stored)
+    assert dated.columns == stored.columns
+    assert values(dated, "STRING(trd_exctn_dt)") == ["2011-02-28", None, None]
+    dated.filter("trd_exctn_dt IS NOT NULL AND weekday(trd_exctn_dt) < 5").explain()
+    once = real_date("trd_exctn_dt").count("make_date(")
+    assert capsys.readouterr().out.count("make_date(") == once

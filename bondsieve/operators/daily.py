@@ -21,17 +21,7 @@ def daily_prices(trades: DataFrame, keys: Sequence[str] = BOND_DAY, **further: s
     A sum with a missing term is unknown: one null volume makes the volume and the price null, and
     one null price makes the price null. So does a total volume of 0.
     """
-    value = "rptd_pr * entrd_vol_qt"
-    return summarise(
-        trades,
-        keys,
-        clean_price=(
-            f"IF(count({value}) = count(*), try_divide(sum({value}), sum(entrd_vol_qt)), NULL)"
-        ),
-        volume="IF(count(entrd_vol_qt) = count(*), sum(entrd_vol_qt), NULL)",
-        transaction_number="count(*)",
-        **further,
-    )
+    return summarise(trades, keys, **_daily_figures(), **further)
 
 
 def regular_trades(trades: DataFrame, feed: Feed) -> DataFrame:
@@ -61,9 +51,31 @@ def sample_rules(feed: Feed) -> dict[str, str]:
 
 
 def daily_samples(trades: DataFrame, feed: Feed) -> DataFrame:
-    """`daily_prices` of all eight samples, told apart by `sample`, in one scan and one shuffle."""
-    labels = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in sample_rules(feed).items())
-    labelled = trades.selectExpr(
-        f"explode(array({labels})) AS sample", *BOND_DAY, "rptd_pr", "entrd_vol_qt"
-    )
-    return daily_prices(labelled.filter("sample IS NOT NULL"), ["sample", *BOND_DAY])
+    """`daily_prices` of all eight samples, told apart by `sample`, in one scan and one shuffle.
+
+    A bond-day is one group with the sums of all samples, and becomes a row per sample afterwards.
+    """
+    rules = sample_rules(feed)
+    admissions = (f"{test} AS in_{name}" for name, test in rules.items())
+    tested = trades.selectExpr(*BOND_DAY, "rptd_pr", "entrd_vol_qt", *admissions)
+
+    def sample(name: str) -> str:
+        figures = _daily_figures(f"FILTER (WHERE in_{name})")
+        fields = ", ".join(f"{sql} AS {figure}" for figure, sql in figures.items())
+        return f"struct('{name}' AS sample, {fields})"
+
+    days = summarise(tested, BOND_DAY, samples=f"array({', '.join(map(sample, rules))})")
+    traded = days.selectExpr(*BOND_DAY, "inline(samples)").filter("transaction_number > 0")
+    return traded.select("sample", *BOND_DAY, *_daily_figures())
+
+
+def _daily_figures(only: str = "") -> dict[str, str]:
+    """The SQL aggregates of `daily_prices`, over `only` the trades that a FILTER clause admits."""
+    value, trades = "rptd_pr * entrd_vol_qt", f"count(*) {only}"
+    volume = f"sum(entrd_vol_qt) {only}"
+    price = f"try_divide(sum({value}) {only}, {volume})"
+    return {
+        "clean_price": f"IF(count({value}) {only} = {trades}, {price}, NULL)",
+        "volume": f"IF(count(entrd_vol_qt) {only} = {trades}, {volume}, NULL)",
+        "transaction_number": trades,
+    }

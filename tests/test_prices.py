@@ -14,7 +14,7 @@ from bondsieve.operators import calendar, daily, medians, optional_filters, pric
 from bondsieve.operators.ordering import GROUP_ROWS_SETTING
 from bondsieve.schemas import ENHANCED, HOLIDAYS
 from tests.builders import table, trades, values
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, run_and_list_shuffles, settings
 
 CLOSED = ["2013-07-04"]
 
@@ -269,3 +269,14 @@ def test_settlement_lag_counts_trading_days_or_falls_back(spark, holidays):
     kept = optional_filters.drop_unusual_settlement(rows, holidays)
     expected = [(20130231, 2), (20130702, 0), (20130704, 1), (20130707, 2)]
     assert values(kept, "stlmnt_dt", "settlement_lag") == expected
+
+
+def test_a_bond_day_is_shuffled_once_and_a_null_spoils_only_its_own_samples(spark):
+    rows = trades(spark, {"entrd_vol_qt": 100_000}, {"entrd_vol_qt": None}).coalesce(1)
+    samples = daily.daily_samples(rows.union(trades(spark, {"cusip_id": "other"})), ENHANCED)
+    assert sum(moved for _, moved in run_and_list_shuffles(samples)) == 2
+    own = samples.filter("cusip_id != 'other' AND sample IN ('complete', 'clean', 'clean_sell')")
+    assert values(own, "sample", "clean_price", "volume", "transaction_number") == [
+        ("clean", 100, 100_000, 1),
+        ("complete", None, None, 2),
+    ]

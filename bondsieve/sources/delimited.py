@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bondsieve.functions.frames import derive, quoted, summarise
+from bondsieve.functions.frames import derive, let, quoted, summarise
 from bondsieve.functions.parsing import parse
 from bondsieve.operators.ordering import group_limit
 from bondsieve.schemas import Layout
@@ -30,6 +30,7 @@ ORIGIN = ("folder", "file_name")
 _TAKEN_NAME = re.compile("(delivered_)*(_.*|folder|file_name|file_year|file_date)")
 _REJECT_COLUMNS = (*ORIGIN, "fault", "line_text")
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
 # Data lines have dates or amounts. If a file's only line without is its header, it has no copy.
 _HAS_NUMBER = "RLIKE '[0-9]{4}'"
 
@@ -42,20 +43,20 @@ class Dialect:
     quoting: bool = False
 
     def split(self, line: str) -> str:
-        """The raw fields, or null if the line misuses quotes."""
-        plain = rf"split({line}, r'\{self.separator}')"
+        """The raw fields, less any needless quotes, or null if the line misuses quotes."""
+        separator = rf"r'\{self.separator}'"
         if not self.quoting:
-            return plain
-        return rf"""CASE WHEN NOT contains({line}, '"') THEN {plain}
-            WHEN {line} RLIKE r'^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z'
-            THEN regexp_extract_all({line} || ',', r'({_CSV_FIELD}),') END"""
+            return f"split({line}, {separator})"
+        keeps_spaces = f"""contains({line}, '" ') OR contains({line}, ' "')"""
+        bare = f"""IF({keeps_spaces}, {line}, replace({line}, '"'))"""
+        return f"IF({_commas_separate(line)}, split({bare}, {separator}), {_quoted_fields(line)})"
 
     def width(self, line: str) -> str:
         """The number of fields: 0 if the line is empty, and -1 if it misuses quotes."""
         count = f"octet_length({line}) - octet_length(replace({line}, '{self.separator}')) + 1"
         if self.quoting:
-            fields = f"coalesce(array_size({self.split(line)}), -1)"
-            count = f"""IF(contains({line}, '"'), {fields}, {count})"""
+            fields = f"coalesce(array_size({_quoted_fields(line)}), -1)"
+            count = f"IF({_commas_separate(line)}, {count}, {fields})"
         return f"IF({line} = '', 0, {count})"
 
     def fault(self) -> str:
@@ -138,11 +139,11 @@ def read_files(
     for header in json.loads(figures["further"]):
         found[header["folder"]].update(filter(None, header.get("names") or ()))
     further = {name: _column_name(name) for name in sorted(set().union(*found.values()))}
-    headers = described.lookup.select("uri", *ORIGIN, "header_text", "names")
+    headers = described.lookup.select("uri", *ORIGIN, "header_text", "names", "is_regular")
     files = _with_places(headers, [*layout, *further])
 
     def checked(lines: DataFrame) -> DataFrame:
-        return derive(lines.join(files, "uri"), fault=dialect.fault())
+        return derive(lines.join(files, "uri"), fault=f"IF(is_regular, NULL, {dialect.fault()})")
 
     bulky, irregular = (json.loads(figures[kind]) for kind in ("bulky", "irregular"))
     lines = _read_lines(spark, sorted(set(paths).difference(bulky)))
@@ -195,6 +196,18 @@ def parse_lines(files: DataFrame, lines: DataFrame, dialect: Dialect, layout: La
     )
 
 
+def _commas_separate(line: str) -> str:
+    """SQL: no field of a CSV line holds a comma or a quote, so the line divides at every comma."""
+    simple = rf"^{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
+    return f"""(NOT contains({line}, '"') OR {line} RLIKE r'{simple}')"""
+
+
+def _quoted_fields(line: str) -> str:
+    """SQL for the raw fields of any CSV line, matched one by one; null if it misuses quotes."""
+    return rf"""IF({line} RLIKE r'^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z',
+        regexp_extract_all({line} || ',', r'({_CSV_FIELD}),'), NULL)"""
+
+
 def _column_name(delivered: str) -> str:
     """What a further column is called here. No two get the same name, whichever files they meet."""
     return f"delivered_{delivered}" if _TAKEN_NAME.fullmatch(delivered) else delivered
@@ -255,13 +268,12 @@ def _repeated_headers(lines: DataFrame) -> DataFrame:
 
 
 def _typed(lines: DataFrame, dialect: Dialect, columns: Layout) -> DataFrame:
-    texts = (
-        f"{dialect.text(f'get(fields, places[{number}])')} AS {quoted(name)}"
-        for number, name in enumerate(columns)
-    )
+    # One loop cleans all fields. Code for each of them would be too long for the JVM to compile.
+    cleaned = f"transform(places, place -> {dialect.text('get(fields, place)')})"
+    texts = (f"get(texts, {number}) AS {quoted(name)}" for number, name in enumerate(columns))
     values = (f"{parse(quoted(name), kind)} AS {quoted(name)}" for name, kind in columns.items())
     unparsed = (f"{name} AS {text}" for name, text in text_columns(columns).items())
-    split = derive(lines, fields=dialect.split("line_text"))
+    split = derive(lines, texts=let("fields", dialect.split("line_text"), cleaned))
     return split.selectExpr(*ORIGIN, *texts).selectExpr(*ORIGIN, *values, *unparsed)
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import bz2
 import gzip
+import re
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -281,3 +283,26 @@ def test_an_export_takes_the_place_of_the_last_when_the_delivery_changes(spark,
     assert result.report.paths["csv"] == str(tmp_path / "out/csv")
     written = spark.read.csv(str(tmp_path / "out/csv"), header=True, recursiveFileLookup=True)
     assert values(written, "cusip_id") == ["A", "B"]
+
+
+def test_the_code_that_parses_an_extract_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    loader = delivery.enhanced_loader(clock_times=True)
+    lines = [",".join(loader.layout), ",".join(['"2013"'] * len(loader.layout))]
+    root = deliver(tmp_path, {"enhanced/enhanced.csv": "\n".join(lines)})
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        loader.read(delivery.list_files(spark, root)).parsed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
+def test_simple_and_intricate_quoting_give_the_same_fields(spark):
+    meant = {"": "", " a ": "a", '""': "", '"é"': "é", '" a"': " a", '"a "': "a "}
+    meant |= {'","': ",", '""""': '"', '"a"",""b"': 'a","b'}
+    cases = {",".join(raw): [meant[field] for field in raw] for raw in product(meant, repeat=3)}
+    cases |= dict.fromkeys(['"a', 'a"b,c', '"a"b,c', ' "a",b', '"a" ,b'])
+    dialect = delivery.enhanced_loader().dialect
+    fields = f"transform({dialect.split('line')}, field -> {dialect.text('field')})"
+    lines = table(spark, {"line": "string"}, [{"line": line} for line in cases])
+    found = lines.selectExpr("line", fields, dialect.width("line")).collect()
+    assert {line: texts for line, texts, _ in found} == cases
+    assert all(width == (3 if texts else -1) for _, texts, width in found)

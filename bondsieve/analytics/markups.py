@@ -4,10 +4,12 @@ Dealers differ in what they trade, so their mean markups mislead. Here a markup
 plus that of its *cell*, a bond and size class, fitted by least squares. The cells' effects are
 eliminated, and conjugate gradients solve for the dealers' without ever forming their equations,
 which would pair all dealers of a cell. Each step is one job over a row per dealer and cell.
+These rows are stored by cell, so a step moves none of them while the dealers can be broadcast.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,22 +17,33 @@ from pyspark.sql import DataFrame
 from bondsieve.analytics.network import components
 from bondsieve.functions.concurrency import side_by_side
 from bondsieve.functions.frames import derive, summarise
-from bondsieve.functions.trades import is_dealer, weighted_price
+from bondsieve.functions.trades import is_dealer
 from bondsieve.operators.daily import sample_rules
+from bondsieve.operators.ordering import group_limit
 from bondsieve.operators.skew import Skewed
-from bondsieve.schemas import ACADEMIC, BOND_DAY
+from bondsieve.schemas import ACADEMIC, ACADEMIC_TRADE_COLUMNS, BOND_DAY
+from bondsieve.session import shuffle_partitions
+from bondsieve.storage.buckets import Buckets
 from bondsieve.storage.scratch import (
     Materialized,
     broadcast_if_small,
     materialize,
     materialize_as_table,
     materialize_pass,
+    scratch_folder,
 )
 
 TOLERANCE = 1e-12
 """The fit ends when no dealer's equation, divided by its weight, is off by more than this."""
 
+TRADE_COLUMNS = ACADEMIC_TRADE_COLUMNS[: ACADEMIC_TRADE_COLUMNS.index("lckd_in_fl") + 1]
+"""What the cleaning has to carry. Later columns only break ties between sells of equal markup."""
+
+_IN_DAY = f"OVER (PARTITION BY {', '.join(BOND_DAY)})"
 _IN_CELL = "OVER (PARTITION BY cusip_id, is_large)"
+_IN_NUMBERED_CELL = "OVER (PARTITION BY cell)"
+# So many pairs of a dealer's number and a value take the bytes of one ordinary broadcast row.
+_PAIRS_PER_ROW = 3
 
 
 def customer_markups(trades: DataFrame) -> DataFrame:
@@ -41,19 +54,27 @@ def customer_markups(trades: DataFrame) -> DataFrame:
     """
     rules = sample_rules(ACADEMIC)
     clean = trades.filter(f"{rules['clean']} AND rptd_pr > 0 AND {is_dealer('rptg_party_id')}")
-    between_dealers = clean.filter(is_dealer("cntra_party_id"))
-    bases = summarise(between_dealers, BOND_DAY, base=weighted_price("true"))
+    is_case = "(cntra_party_id = 'C' AND rpt_side_cd IN ('B', 'S'))"
+    used = clean.filter(f"{is_case} OR {is_dealer('cntra_party_id')}").dropna(subset=BOND_DAY)
     side = "IF(rpt_side_cd = 'S', 1, -1)"
     # The base enters after the trades are folded, so a crowded bond-day meets it once per dealer.
+    # The day's trades between dealers fold into its one row without a `dealer_id`.
     days = summarise(
-        clean.filter("cntra_party_id = 'C' AND rpt_side_cd IN ('B', 'S')"),
-        [*BOND_DAY, "rptg_party_id AS dealer_id", f"({rules['clean_100k']}) AS is_large"],
+        used,
+        [
+            *BOND_DAY,
+            f"IF({is_case}, rptg_party_id, NULL) AS dealer_id",
+            f"({is_case} AND {rules['clean_100k']}) AS is_large",
+        ],
         trades="count(*)",
         net_sales=f"sum({side})",
         net_level=f"sum({side} * ln(rptd_pr))",
+        base_value=f"sum(IF({is_case}, NULL, rptd_pr * entrd_vol_qt))",
+        base_volume=f"sum(IF({is_case}, NULL, entrd_vol_qt))",
     )
+    based = derive(days, base=f"try_divide(sum(base_value) {_IN_DAY}, sum(base_volume) {_IN_DAY})")
     return summarise(
-        days.join(bases, list(BOND_DAY)),
+        based.filter("dealer_id IS NOT NULL AND base IS NOT NULL"),
         ["dealer_id", "cusip_id", "is_large"],
         trades="sum(trades)",
         markup="sum(net_level - net_sales * ln(base))",
@@ -66,32 +87,31 @@ def dealer_effects(markups: DataFrame, tolerance: float = TOLERANCE) -> DataFram
     Only dealers linked by a chain of shared cells can be compared. They form a group, named after
     its lowest dealer, over whose trades the effects average zero.
     """
-    links = materialize_as_table(
-        derive(
-            markups,
-            cell_trades=f"sum(trades) {_IN_CELL}",
-            cell_markup=f"sum(markup) {_IN_CELL}",
-            first_dealer=f"min(dealer_id) {_IN_CELL}",
-        )
-    ).frame
-    dealers = materialize(
-        summarise(
-            links,
-            ["dealer_id"],
-            trades="sum(trades)",
-            raw_factor="exp(sum(markup) / sum(trades))",
-            weight="sum(trades / cell_trades * (cell_trades - trades))",
-            residual="sum(markup - trades / cell_trades * cell_markup)",
-        )
+    in_cells = derive(
+        markups,
+        cell_trades=f"sum(trades) {_IN_CELL}",
+        cell_markup=f"sum(markup) {_IN_CELL}",
+        first_dealer=f"min(dealer_id) {_IN_CELL}",
     )
-    shared = links.filter("trades < cell_trades")
+    numbered = derive(in_cells, cell="monotonically_increasing_id()")
+    links = materialize_as_table(derive(numbered, cell=f"min(cell) {_IN_CELL}"))
+    totals = summarise(
+        links.frame,
+        ["dealer_id"],
+        trades="sum(trades)",
+        raw_factor="exp(sum(markup) / sum(trades))",
+        weight="sum(trades / cell_trades * (cell_trades - trades))",
+        residual="sum(markup - trades / cell_trades * cell_markup)",
+    )
+    dealers = materialize(derive(totals, dealer="monotonically_increasing_id()"))
+    shared = links.frame.filter("trades < cell_trades")
     edges = shared.filter("dealer_id > first_dealer").select("dealer_id", "first_dealer").distinct()
     steps = [
-        partial(_solve, shared, dealers, tolerance),
+        lambda: _solve(_stored_by_cell(shared, links.rows, dealers), dealers, tolerance),
         partial(components, dealers.frame, edges, dealers.rows),
     ]
     effects, groups = side_by_side(markups.sparkSession, steps)
-    fitted = dealers.frame.join(groups, "dealer_id").join(effects, "dealer_id", "left")
+    fitted = dealers.frame.join(groups, "dealer_id").join(effects, "dealer", "left")
     saved = materialize(fitted.fillna({"effect": 0.0})).frame
     centres = summarise(saved, ["component_id"], centre="sum(effect * trades) / sum(trades)")
     return (
@@ -107,26 +127,37 @@ def dealer_effects(markups: DataFrame, tolerance: float = TOLERANCE) -> DataFram
     )
 
 
-def _solve(shared: DataFrame, dealers: Materialized, tolerance: float) -> DataFrame:
-    """An `effect` for each dealer that shares a cell, right up to a constant per group.
+def _stored_by_cell(shared: DataFrame, at_most: int, dealers: Materialized) -> Skewed:
+    """The `at_most` so many `shared` links as `cell`, `dealer` and `trades`, bucketed by cell."""
+    spark = shared.sparkSession
+    named = Skewed(shared.select("cell", "dealer_id", "trades"), ["dealer_id"])
+    links = named.join(dealers.frame.select("dealer_id", "dealer"), dealers.rows).drop("dealer_id")
+    count = min(at_most // max(group_limit(spark), 1) + 1, shuffle_partitions(spark))
+    buckets, path = Buckets(count, "cell", []), f"{scratch_folder(spark, 'links')}/rows"
+    buckets.write(links, path)
+    return Skewed(buckets.read(spark, path, links.schema), ["dealer"])
+
+
+def _solve(links: Skewed, dealers: Materialized, tolerance: float) -> DataFrame:
+    """An `effect` for each `dealer` that shares a cell, right up to a constant per group.
 
     The order of the steps is that of Chronopoulos and Gear (1989), in which both inner products
     come from the same pass.
     """
-    links = Skewed(shared.select("dealer_id", "cusip_id", "is_large", "trades"), ["dealer_id"])
-    linked = dealers.frame.filter("weight > 0").select("dealer_id", "weight", "residual")
+    as_rows = math.ceil(dealers.rows / _PAIRS_PER_ROW)
+    linked = dealers.frame.filter("weight > 0").select("dealer", "weight", "residual")
     state = derive(linked, effect="0D", direction="0D", response="0D")
     previous_size, step = None, None
     # Without rounding errors, there would be at most one step per dealer.
     for number in range(1, 10 * dealers.rows + 100):
-        trial = state.selectExpr("dealer_id", "residual / weight AS trial")
+        trial = state.selectExpr("dealer", "residual / weight AS trial")
         in_cells = derive(
-            links.join(trial, dealers.rows),
-            cell_mean=f"sum(trades * trial) {_IN_CELL} / sum(trades) {_IN_CELL}",
+            links.join(trial, as_rows),
+            cell_mean=f"sum(trades * trial) {_IN_NUMBERED_CELL} / sum(trades) {_IN_NUMBERED_CELL}",
         )
-        pulls = summarise(in_cells, ["dealer_id"], pull="sum(trades * (trial - cell_mean))")
+        pulls = summarise(in_cells, ["dealer"], pull="sum(trades * (trial - cell_mean))")
         saved = materialize_pass(
-            state.join(broadcast_if_small(pulls, dealers.rows), "dealer_id"),
+            state.join(broadcast_if_small(pulls, as_rows), "dealer"),
             number,
             size="sum(residual * residual / weight)",
             curvature="sum(pull * residual / weight)",
@@ -134,7 +165,7 @@ def _solve(shared: DataFrame, dealers: Materialized, tolerance: float) -> DataFr
         )
         size, curvature, worst = (saved.figures[name] for name in ("size", "curvature", "worst"))
         if worst <= tolerance:
-            return saved.frame.select("dealer_id", "effect")
+            return saved.frame.select("dealer", "effect")
         carried = size / previous_size if previous_size else 0.0
         step = size / (curvature - carried * size / step if step else curvature)
         turned = derive(

@@ -46,7 +46,7 @@ def dealer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def dealer_markup_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more or less each dealer charges than others do for the same bond and trade size."""
     tables, stages = Tables(spark, data_dir), Stages(spark, scratch_folder(spark, "markups"))
-    job = AcademicJob(stages, tables.academic_pre, tables.academic_post)
+    job = AcademicJob(stages, tables.academic_pre, tables.academic_post, markups.TRADE_COLUMNS)
     trades = filtered_trades(stages, job.deduped(), tables.holidays, DEFAULT_OPTIONS)
     return markups.dealer_effects(markups.customer_markups(trades))
 

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 
 from bondsieve.analytics import markups
+from bondsieve.operators.ordering import GROUP_ROWS_SETTING
 from bondsieve.queries import dealers, dealers_sql
+from bondsieve.storage.scratch import BROADCAST_ROWS_SETTING, materialize_pass
 from tests.builders import table
-from tests.support import run_sql
+from tests.support import run_and_list_shuffles, run_sql, settings
 
 LINKS = {
     "dealer_id": "string",
@@ -65,3 +67,25 @@ def test_a_chain_with_a_dominant_dealer_a_separate_pair_and_a_loner(spark):
     assert_least_squares(found, links)
     assert {row.group_id for row in found} == {"alone", "d0", "x"}
     assert markups.dealer_effects(rows.limit(0)).isEmpty()
+
+
+def test_no_step_of_the_fit_shuffles_the_links(spark, monkeypatch):
+    links = [
+        (f"d{(bond + step) % 4}", f"B{bond}", False, 1 + step, 0.01 * (bond % 5 - step))
+        for bond in range(30)
+        for step in range(3)
+    ]
+    shuffled = []
+
+    def watched(frame, number, **figures):
+        shuffled.extend(columns for columns, _ in run_and_list_shuffles(frame))
+        return materialize_pass(frame, number, **figures)
+
+    monkeypatch.setattr(markups, "materialize_pass", watched)
+    rows = table(spark, LINKS, [dict(zip(LINKS, link, strict=True)) for link in links])
+    with settings(spark, {GROUP_ROWS_SETTING: 25}):
+        found = markups.dealer_effects(rows).collect()
+    assert shuffled and not any("trades" in columns for columns in shuffled)
+    assert_least_squares(found, links)
+    with settings(spark, {BROADCAST_ROWS_SETTING: 0}):
+        assert_least_squares(markups.dealer_effects(rows).collect(), links)
